@@ -1,0 +1,22 @@
+"""Independent Spark actions side by side, so that small jobs do not leave the cluster idle."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+_MAX_CONCURRENT_ACTIONS = 8
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run the actions and return their results in order. They keep the caller's job group and tags."""
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in started]

@@ -1,0 +1,25 @@
+"""The Spark session that the command line runs jobs in."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+# No result depends on these settings, so the library also runs in a session made elsewhere.
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+
+def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return a session; without `master`, whatever `spark-submit` names is used."""
+    builder = SparkSession.builder.appName("chartloom").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    if master:
+        builder = builder.master(master)
+    return builder.getOrCreate()

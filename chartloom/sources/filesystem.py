@@ -1,0 +1,51 @@
+"""The few file operations that DataFrames lack, on whichever file system a path names."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path on any file system that the session can read: local, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def uri(self) -> str:
+        return self._system.makeQualified(self._path).toString()
+
+    def absolute_path(self) -> str:
+        """The path from the root of its file system, without scheme or host."""
+        return self._system.makeQualified(self._path).toUri().getPath()
+
+    def children(self) -> list[str]:
+        """The names in a folder, sorted; none if there is no such folder."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
+
+    def rename(self, target: str) -> None:
+        if not self._system.rename(self._path, Location(self._spark, target)._path):
+            raise OSError(f"could not rename {self._path.toString()} to {target}")
+
+
+class OwnFolder(Location):
+    """A folder that this run creates under a new random name. Only such a folder can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/chartloom-{uuid4().hex}"
+        super().__init__(spark, self.path)
+        self._system.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._path)

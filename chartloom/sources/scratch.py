@@ -1,0 +1,63 @@
+"""Intermediate tables, kept in the cluster's shared checkpoint folder so that they outlive executors."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from chartloom.sources.filesystem import OwnFolder
+
+_run_folders: dict[tuple[str, str], OwnFolder] = {}
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if spark.sparkContext.master.startswith("local"):
+        return tempfile.gettempdir()
+    raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+
+
+def _run_folder(spark: SparkSession) -> OwnFolder:
+    parent = _shared_folder(spark)
+    key = (spark.sparkContext.applicationId, parent)
+    if key not in _run_folders:
+        _run_folders[key] = OwnFolder(spark, parent)
+        _run_folders[key].remove_at_exit()
+    return _run_folders[key]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path that nothing uses yet, valid until the enclosing `scratch_scope` or the application ends."""
+    return f"{(_scope.get() or _run_folder(spark)).path}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back the space of everything staged inside the block, so that long-running jobs do not fill up."""
+    folder = OwnFolder(spark, _run_folder(spark).path)
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
+def stage(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute `rows` once and return them as a written table.
+
+    Besides cutting the lineage, Parquet lets each later reader skip the columns it does not need and
+    tells the optimiser the true size.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    return spark.read.schema(rows.schema).parquet(path)
