@@ -27,22 +27,23 @@ _COLUMNS = (
 )
 
 
-def judge_entities(records: DataFrame) -> DataFrame:
+def judge_entities(records: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
     """The entity records with their `destination` and, if rejected, the `reason`.
 
     Every patient's file repeats the organizations and practitioners it mentions, so only the first
-    copy of each loads and the others are duplicates. Repeated Patients all load.
+    copy of each loads and the others are duplicates, as is any copy of an entity `loaded` before.
+    Repeated Patients all load.
     """
     entities = records.where("kind = 'entity'")
     identity = ["resource_type", "resource_id"]
-    first_copies = (
-        entities.where("resource_type <> 'Patient' AND fault IS NULL")
-        .groupBy(*identity)
-        .agg(*exprs("min(struct(file_path, pos)) AS first_copy"))
-    )
+    new_copy = "struct(true AS is_new, file_path, pos)"
+    copies = entities.selectExpr(*identity, f"{new_copy} AS copy")
+    if loaded is not None:
+        copies = copies.union(loaded.selectExpr(*identity, "struct(false AS is_new, file_path, pos)"))
+    first_copies = copies.where("resource_type <> 'Patient'").groupBy(*identity).agg(*exprs("min(copy) AS first_copy"))
     destination = f"""CASE
         WHEN fault IS NOT NULL THEN 'rejected'
-        WHEN first_copy <> struct(file_path, pos) THEN 'duplicate'
+        WHEN first_copy <> {new_copy} THEN 'duplicate'
         ELSE {translate("resource_type", _TABLES)} END"""
     compared = lookup(entities, first_copies, identity)
     return compared.selectExpr(*_COLUMNS, f"{destination} AS destination", "fault AS reason")
@@ -108,7 +109,10 @@ def provider_rows(entities: DataFrame, concept: DataFrame) -> DataFrame:
 
 
 def number_addresses(entities: DataFrame) -> DataFrame:
-    """(location_id, address): addresses have no ids, so care sites with equal ones share a location."""
+    """(location_id, address): addresses have no ids, so care sites with equal ones share a location.
+
+    Locations count in the order of their first care site, so later sites never change an earlier id.
+    """
     sites = entities.where("destination = 'care_site' AND concat_ws('', address.*) <> ''")
     addresses = sites.groupBy("address").agg(*exprs("min(row_id) AS first_site"))
     return number_rows(addresses, "location_id", ["first_site"]).drop("first_site")

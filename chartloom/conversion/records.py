@@ -26,11 +26,14 @@ from chartloom.schemas.fhir import (
     RACE_EXTENSIONS,
     RESOURCE_SCHEMAS,
 )
+from chartloom.schemas.ledger import ADDRESS
 
 # These members have different JSON types in different resources. The shared parse keeps them as text.
 _AMBIGUOUS_MEMBERS = ("name", "type")
 
 _LINKS = ("patient", "visit", "provider", "care_site")
+# Nearly every record has these two. The others stay pointers until the visits, which alone have them.
+_KEYED_LINKS = ("patient", "visit")
 
 _VALUE_TYPES = {
     "is_excluded": "boolean",
@@ -53,14 +56,13 @@ _VALUE_TYPES = {
     "ethnicity_source_value": "string",
     "entity_name": "string",
     "npi": "string",
-    "address": """struct<
-        address_1: string, city: string, state: string, zip: string, country_source_value: string>""",
+    "address": ADDRESS,
 }
 
 
 def _typed(resource_type: str, member: str) -> str:
     """An ambiguous member, read as one resource type declares it."""
-    return f"from_json({member}, {literal(RESOURCE_SCHEMAS[resource_type][member])})"
+    return f"from_json(doc.{member}, {literal(RESOURCE_SCHEMAS[resource_type][member])})"
 
 
 def _coded(member: str) -> dict[str, str]:
@@ -74,7 +76,7 @@ def _did_not_happen(status: str, *denied: str) -> str:
 
 def _extension_text(urls: Sequence[str]) -> str:
     """The first wording given under a race or ethnicity extension."""
-    extensions = f"filter(extension, parent -> {one_of('parent.url', urls)})"
+    extensions = f"filter(doc.extension, parent -> {one_of('parent.url', urls)})"
     children = f"flatten(array_compact({extensions}.extension))"
     worded = f"filter({children}, child -> child.url IN ('text', 'ombCategory'))"
     wording = "if(child.url = 'text', child.valueString, child.valueCoding.display)"
@@ -88,96 +90,96 @@ def _practitioner_name() -> str:
 
 _SOURCES = {
     "Patient": {
-        "birth_text": first_given("birthDate"),
-        "gender_source_value": "gender",
+        "birth_text": first_given("doc.birthDate"),
+        "gender_source_value": "doc.gender",
         "race_source_value": _extension_text(RACE_EXTENSIONS),
         "ethnicity_source_value": _extension_text(ETHNICITY_EXTENSIONS),
     },
     "Organization": {
-        "entity_name": "name",
+        "entity_name": "doc.name",
         "source_value": first_code(f"get({_typed('Organization', 'type')}, 0)"),
-        "address": """get(transform(address, each -> struct(
+        "address": """get(transform(doc.address, each -> struct(
             get(each.line, 0) AS address_1, each.city AS city, each.state AS state, each.postalCode AS zip,
             each.country AS country_source_value)), 0)""",
     },
     "Practitioner": {
         "entity_name": _practitioner_name(),
-        "gender_source_value": "gender",
-        "npi": f"get(filter(identifier, each -> {one_of('each.system', NPI_SYSTEMS)}), 0).value",
+        "gender_source_value": "doc.gender",
+        "npi": f"get(filter(doc.identifier, each -> {one_of('each.system', NPI_SYSTEMS)}), 0).value",
     },
     "Encounter": {
-        "patient": "subject.reference",
-        "provider": "get(participant, 0).individual.reference",
-        "care_site": "serviceProvider.reference",
-        "is_excluded": _did_not_happen("status", "cancelled", "planned"),
-        "start_text": first_given("period.start"),
-        "end_text": first_given("period.end"),
-        "source_value": "class.code",
+        "patient": "doc.subject.reference",
+        "provider": "get(doc.participant, 0).individual.reference",
+        "care_site": "doc.serviceProvider.reference",
+        "is_excluded": _did_not_happen("doc.status", "cancelled", "planned"),
+        "start_text": first_given("doc.period.start"),
+        "end_text": first_given("doc.period.end"),
+        "source_value": "doc.class.code",
     },
     "Condition": {
-        "patient": "subject.reference",
-        "is_excluded": _did_not_happen(first_code("verificationStatus"), "refuted"),
-        "start_text": first_given("onsetDateTime", "recordedDate"),
-        "end_text": first_given("abatementDateTime"),
-        "start_is_fallback": f"{first_given('onsetDateTime')} IS NULL",
-        "status_source_value": first_code("clinicalStatus"),
-        **_coded("code"),
+        "patient": "doc.subject.reference",
+        "is_excluded": _did_not_happen(first_code("doc.verificationStatus"), "refuted"),
+        "start_text": first_given("doc.onsetDateTime", "doc.recordedDate"),
+        "end_text": first_given("doc.abatementDateTime"),
+        "start_is_fallback": f"{first_given('doc.onsetDateTime')} IS NULL",
+        "status_source_value": first_code("doc.clinicalStatus"),
+        **_coded("doc.code"),
     },
     "Observation": {
-        "patient": "subject.reference",
-        "visit": "encounter.reference",
-        "is_excluded": _did_not_happen("status", "cancelled"),
-        "start_text": first_given("effectiveDateTime", "issued"),
-        "value_as_number": "valueQuantity.value",
-        "value_source_value": f"""CASE WHEN valueQuantity.value IS NULL
-            THEN coalesce({first_given(first_code("valueCodeableConcept"))}, valueString) END""",
-        "unit_code": "valueQuantity.code",
-        "unit_source_value": "valueQuantity.unit",
-        **_coded("code"),
+        "patient": "doc.subject.reference",
+        "visit": "doc.encounter.reference",
+        "is_excluded": _did_not_happen("doc.status", "cancelled"),
+        "start_text": first_given("doc.effectiveDateTime", "doc.issued"),
+        "value_as_number": "doc.valueQuantity.value",
+        "value_source_value": f"""CASE WHEN doc.valueQuantity.value IS NULL
+            THEN coalesce({first_given(first_code("doc.valueCodeableConcept"))}, doc.valueString) END""",
+        "unit_code": "doc.valueQuantity.code",
+        "unit_source_value": "doc.valueQuantity.unit",
+        **_coded("doc.code"),
     },
     "MedicationRequest": {
-        "patient": "subject.reference",
-        "visit": "encounter.reference",
-        "is_excluded": _did_not_happen("status", "draft", "cancelled"),
-        "start_text": first_given("authoredOn"),
-        "stop_reason": "if(status = 'stopped', status, NULL)",
-        **_coded("medicationCodeableConcept"),
+        "patient": "doc.subject.reference",
+        "visit": "doc.encounter.reference",
+        "is_excluded": _did_not_happen("doc.status", "draft", "cancelled"),
+        "start_text": first_given("doc.authoredOn"),
+        "stop_reason": "if(doc.status = 'stopped', 'stopped', NULL)",
+        **_coded("doc.medicationCodeableConcept"),
     },
     "Procedure": {
-        "patient": "subject.reference",
-        "visit": "encounter.reference",
-        "is_excluded": _did_not_happen("status", "not-done", "stopped"),
-        "start_text": first_given("performedPeriod.start", "performedDateTime"),
-        "end_text": first_given("performedPeriod.end"),
-        **_coded("code"),
+        "patient": "doc.subject.reference",
+        "visit": "doc.encounter.reference",
+        "is_excluded": _did_not_happen("doc.status", "not-done", "stopped"),
+        "start_text": first_given("doc.performedPeriod.start", "doc.performedDateTime"),
+        "end_text": first_given("doc.performedPeriod.end"),
+        **_coded("doc.code"),
     },
     "Immunization": {
-        "patient": "patient.reference",
-        "visit": "encounter.reference",
-        "is_excluded": _did_not_happen("status", "not-done"),
-        "start_text": first_given("occurrenceDateTime"),
-        "lot_number": "lotNumber",
-        **_coded("vaccineCode"),
+        "patient": "doc.patient.reference",
+        "visit": "doc.encounter.reference",
+        "is_excluded": _did_not_happen("doc.status", "not-done"),
+        "start_text": first_given("doc.occurrenceDateTime"),
+        "lot_number": "doc.lotNumber",
+        **_coded("doc.vaccineCode"),
     },
     "MedicationAdministration": {
-        "patient": "subject.reference",
-        "visit": f"if({has_members('context')}, context['reference'], encounter.reference)",
-        "is_excluded": _did_not_happen("status", "not-done", "cancelled"),
-        "start_text": first_given("effectiveDateTime", "effectivePeriod.start"),
-        **_coded("medicationCodeableConcept"),
+        "patient": "doc.subject.reference",
+        "visit": f"if({has_members('doc.context')}, doc.context['reference'], doc.encounter.reference)",
+        "is_excluded": _did_not_happen("doc.status", "not-done", "cancelled"),
+        "start_text": first_given("doc.effectiveDateTime", "doc.effectivePeriod.start"),
+        **_coded("doc.medicationCodeableConcept"),
     },
     "AllergyIntolerance": {
-        "patient": "patient.reference",
-        "is_excluded": _did_not_happen(first_code("verificationStatus"), "refuted"),
-        "start_text": first_given("recordedDate", "onsetDateTime"),
-        "value_source_value": "criticality",
-        **_coded("code"),
+        "patient": "doc.patient.reference",
+        "is_excluded": _did_not_happen(first_code("doc.verificationStatus"), "refuted"),
+        "start_text": first_given("doc.recordedDate", "doc.onsetDateTime"),
+        "value_source_value": "doc.criticality",
+        **_coded("doc.code"),
     },
     "Device": {
-        "patient": "patient.reference",
-        "is_excluded": _did_not_happen("status"),
-        "start_text": first_given("manufactureDate"),
-        "unique_device_id": "get(udiCarrier, 0).deviceIdentifier",
+        "patient": "doc.patient.reference",
+        "is_excluded": _did_not_happen("doc.status"),
+        "start_text": first_given("doc.manufactureDate"),
+        "unique_device_id": "get(doc.udiCarrier, 0).deviceIdentifier",
         **_coded(_typed("Device", "type")),
     },
 }
@@ -241,12 +243,12 @@ def extract_records(texts: DataFrame, types: Sequence[str] | None = None) -> Dat
     return (
         picked.selectExpr(
             "*",
-            *(f"{pointer_key(link)} AS {link}_key" for link in _LINKS),
+            *(f"{pointer_key(link)} AS {link}_key" for link in _KEYED_LINKS),
             f"{written_date('start_text')} AS start_date",
             f"{written_date('end_text')} AS end_date",
             f"{plain_system('code_system')} AS plain_system",
             f"{_KIND} AS kind",
         )
         .selectExpr("*", f"{vocabulary_of('plain_system')} AS vocabulary_id", f"{_FAULT} AS fault")
-        .drop(*_LINKS, "malformed", "is_excluded", "start_text", "end_text", "plain_system")
+        .drop(*_KEYED_LINKS, "malformed", "is_excluded", "start_text", "end_text", "plain_system")
     )

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.literals import ddl, literal, one_of
 from chartloom.functions.references import has_members, pointer_form, pointer_key, pointer_text
-from chartloom.functions.text import has_content
+from chartloom.functions.text import first_given, has_content
+from chartloom.operators.sizes import spread_if_small
 from chartloom.schemas.fhir import ANY_OBJECT
 from chartloom.sources.deliveries import Deliveries
 
@@ -32,24 +33,19 @@ _LINK_MEMBERS = ("subject", "patient", "encounter", "context", "serviceProvider"
 
 
 def parse_objects(rows: DataFrame, column: str, members: Mapping[str, str]) -> DataFrame:
-    """Parse a column of JSON text once, adding the given members as columns, and `malformed`.
+    """Parse a column of JSON text once, into the struct `doc` with the given members.
 
-    Text that is not exactly one JSON object is malformed and has no members. A member of an unexpected
-    type is null and spoils nothing else.
+    `doc` is null unless the text is exactly one JSON object. A member of an unexpected type is null and
+    spoils nothing else.
     """
     # The parser ignores whatever follows a complete value. Inside a wrapper, trailing text such as a
     # second resource on the same line is a syntax error instead of a silent loss.
-    wrapped = F.expr(f"""concat('{{"document":', {column}, ',"is_whole":true}}')""")
-    schema = f"document struct<{ddl(members)}>, is_whole boolean, parse_trouble string"
-    malformed = f"""document IS NULL OR is_whole IS NULL
-        OR (parse_trouble IS NOT NULL AND json_object_keys({column}) IS NULL)"""
+    wrapped = F.expr(f"""concat('{{"parsed":', {column}, ',"is_whole":true}}')""")
+    schema = f"parsed struct<{ddl(members)}>, is_whole boolean, parse_trouble string"
+    is_object = f"is_whole AND (parse_trouble IS NULL OR json_object_keys({column}) IS NOT NULL)"
     # No filter can be pushed below a generator, so none gets a parse of its own.
     parsed = rows.select("*", F.inline(F.array(F.from_json(wrapped, schema, _STRICT_JSON))))
-    return (
-        parsed.selectExpr("*", f"{malformed} AS malformed")
-        .selectExpr(*rows.columns, "malformed", "if(malformed, NULL, document) AS document")
-        .selectExpr(*rows.columns, "malformed", "document.*")
-    )
+    return parsed.selectExpr(*rows.columns, f"if({is_object}, parsed, NULL) AS doc")
 
 
 def line_texts(lines: DataFrame, *keep: str) -> DataFrame:
@@ -64,7 +60,7 @@ def file_texts(files: DataFrame) -> DataFrame:
     Only the outer Bundle is opened. An entry without a resource gives no row but keeps its place.
     """
     members = {"resourceType": "string", "entry": "array<struct<resource: string>>"}
-    contents = "if(resourceType = 'Bundle', entry.resource, array(body))"
+    contents = "if(doc.resourceType = 'Bundle', doc.entry.resource, array(body))"
     return (
         parse_objects(files.select("file_path", "body"), "body", members)
         .selectExpr("file_path", f"posexplode({contents}) AS (index, json)")
@@ -75,14 +71,19 @@ def file_texts(files: DataFrame) -> DataFrame:
 
 def resource_texts(deliveries: Deliveries) -> DataFrame:
     """(file_path, pos, json) for everything delivered, however it was packed."""
-    return line_texts(deliveries.lines).union(file_texts(deliveries.source_files))
+    texts = line_texts(deliveries.lines).union(file_texts(deliveries.source_files))
+    return spread_if_small(texts, LOAD_ORDER)
 
 
 def parse_resources(texts: DataFrame, members: Mapping[str, str] | None = None) -> DataFrame:
-    """Add `malformed`, the given members, `resource_type` and `resource_id` to resource texts."""
+    """Add to resource texts the `doc` of `parse_objects`, `resource_type`, `resource_id` and `malformed`."""
     parsed = parse_objects(texts, "json", {"resourceType": "string", "id": "string", **(members or {})})
-    named = parsed.selectExpr("*", "nullif(resourceType, '') AS resource_type", "nullif(id, '') AS resource_id")
-    return named.drop("resourceType", "id")
+    return parsed.selectExpr(
+        "*",
+        f"{first_given('doc.resourceType')} AS resource_type",
+        f"{first_given('doc.id')} AS resource_id",
+        "doc IS NULL AS malformed",
+    )
 
 
 def select_resources(
@@ -105,7 +106,7 @@ def link_keys(texts: DataFrame) -> DataFrame:
     A logical reference names its target by a business identifier only, so it has no key to join on.
     """
     link = f"struct<reference: variant, identifier: {ANY_OBJECT}>"
-    pairs = ", ".join(f"'{member}', {member}" for member in _LINK_MEMBERS)
+    pairs = ", ".join(f"'{member}', doc.{member}" for member in _LINK_MEMBERS)
     is_logical = f"coalesce(string(link.reference), '') = '' AND {has_members('link.identifier')}"
     return (
         parse_resources(texts, dict.fromkeys(_LINK_MEMBERS, link))

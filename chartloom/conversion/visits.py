@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from chartloom.conversion.records import ORIGIN
 from chartloom.functions.literals import translate
+from chartloom.functions.references import pointer_key
+from chartloom.operators.frames import with_exprs
 from chartloom.operators.joins import lookup
 from chartloom.schemas.concepts import EHR_RECORD, EMERGENCY_VISIT, INPATIENT_VISIT, OUTPATIENT_VISIT
 
@@ -22,10 +24,15 @@ VISIT_CONCEPTS = {
 }
 
 
+def with_staff_keys(records: DataFrame) -> DataFrame:
+    """Add the keys of the clinician and the site that a record points at."""
+    return with_exprs(records, provider_key=pointer_key("provider"), care_site_key=pointer_key("care_site"))
+
+
 def judge_visits(records: DataFrame, persons: DataFrame) -> DataFrame:
     """The Encounter records with their person, `destination` and, if rejected, the `reason`."""
     return (
-        lookup(records.where("kind = 'visit'"), persons, ["patient_key"])
+        lookup(with_staff_keys(records.where("kind = 'visit'")), persons, ["patient_key"])
         .selectExpr("*", "if(person_id IS NULL, 'unknown_patient', fault) AS reason")
         .selectExpr(
             *ORIGIN,

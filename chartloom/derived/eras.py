@@ -15,7 +15,7 @@ from chartloom.sources.database import Tables
 PERSISTENCE_DAYS = 30
 
 ERA_KEY = ("person_id", "concept_id")
-_ERA_ORDER = (*ERA_KEY, "start_date", "end_date")
+ERA_ORDER = (*ERA_KEY, "start_date", "end_date")
 
 # An era before it is given an id and the column names of its table.
 RUN_COLUMNS = {
@@ -88,12 +88,12 @@ def condition_runs(conditions: DataFrame, gap_days: int = PERSISTENCE_DAYS) -> D
 
 def drug_era_rows(runs: DataFrame) -> DataFrame:
     """The `drug_era` table from `drug_runs`."""
-    return number_rows(runs, "drug_era_id", _ERA_ORDER).selectExpr("drug_era_id", *DRUG_ERA_COLUMNS)
+    return number_rows(runs, "drug_era_id", ERA_ORDER).selectExpr("drug_era_id", *DRUG_ERA_COLUMNS)
 
 
 def condition_era_rows(runs: DataFrame) -> DataFrame:
     """The `condition_era` table from `condition_runs`."""
-    return number_rows(runs, "condition_era_id", _ERA_ORDER).selectExpr("condition_era_id", *CONDITION_ERA_COLUMNS)
+    return number_rows(runs, "condition_era_id", ERA_ORDER).selectExpr("condition_era_id", *CONDITION_ERA_COLUMNS)
 
 
 def summarise_ingredients(runs: DataFrame, concept: DataFrame) -> DataFrame:

@@ -71,14 +71,14 @@ def search_completeness(files: DataFrame) -> DataFrame:
     pages = files.where("kind = 'search_page' AND search_patient IS NOT NULL AND search_type IS NOT NULL")
     return (
         parse_objects(pages, "body", _SEARCH_PAGE)
-        .selectExpr("*", "resourceType <=> 'Bundle' AS is_page")
+        .selectExpr("*", "doc.resourceType <=> 'Bundle' AS is_page")
         .groupBy("search_patient", "search_type")
         .agg(
             *exprs(
                 "count(*) AS pages",
                 "count_if(NOT is_page) AS bad_pages",
-                "sum(if(is_page AND entry IS NOT NULL, size(entry), 0)) AS received",
-                "min_by(if(is_page, total, NULL), file_path) FILTER (WHERE page_no = 1) AS expected",
+                "sum(if(is_page AND doc.entry IS NOT NULL, size(doc.entry), 0)) AS received",
+                "min_by(if(is_page, doc.total, NULL), file_path) FILTER (WHERE page_no = 1) AS expected",
             )
         )
         .selectExpr("*", "received = expected AS complete")
@@ -100,7 +100,7 @@ def manifest_findings(deliveries: Deliveries) -> DataFrame:
         .agg(*exprs(f"count_if({has_content('line_text')}) AS received"))
         .selectExpr(f"{folder_name('file_path')} AS folder", f"{base_name('file_path')} AS file_name", "received")
     )
-    listed = contents.selectExpr("manifest_path", "inline(output)").selectExpr(
+    listed = contents.selectExpr("manifest_path", "inline(doc.output)").selectExpr(
         "manifest_path", f"{base_name('url')} AS file_name", "count AS expected", "true AS is_listed"
     )
     verdict = """CASE
@@ -109,16 +109,16 @@ def manifest_findings(deliveries: Deliveries) -> DataFrame:
         WHEN expected IS NULL THEN 'no_count'
         WHEN expected <> received THEN 'mismatch'
         ELSE 'ok' END"""
-    readable = contents.where("NOT malformed").select("manifest_path", "folder")
+    readable = contents.where("doc IS NOT NULL").select("manifest_path", "folder")
     beside_manifest = lookup(landed, readable, ["folder"], "inner")
     compared = listed.join(beside_manifest, ["manifest_path", "file_name"], "full").selectExpr(
         "manifest_path", "file_name", "expected", "received", f"{verdict} AS verdict"
     )
-    complaints = contents.selectExpr("manifest_path", "inline(error)").selectExpr(
+    complaints = contents.selectExpr("manifest_path", "inline(doc.error)").selectExpr(
         "manifest_path", f"{base_name('url')} AS file_name", "'error_file' AS verdict"
     )
-    void = contents.where("output IS NULL OR size(output) = 0").selectExpr(
-        "manifest_path", "if(malformed, 'unreadable', 'empty') AS verdict"
+    void = contents.where("doc.output IS NULL OR size(doc.output) = 0").selectExpr(
+        "manifest_path", "if(doc IS NULL, 'unreadable', 'empty') AS verdict"
     )
     return union_all([compared, complaints, void])
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 
 from chartloom.conversion.resources import resource_texts, select_resources
 from chartloom.functions.dates import is_after
@@ -14,7 +14,7 @@ from chartloom.functions.text import on_one_line
 from chartloom.operators.frames import exprs, literal_table
 from chartloom.schemas.fhir import MAPPED_TYPES, META
 from chartloom.sources.deliveries import Deliveries
-from chartloom.sources.filesystem import Location
+from chartloom.sources.text_files import name_parts, write_text
 
 _COUNTS = {"exported": "is_changed", "unchanged": "NOT is_changed", "undated": "is_changed IS NULL"}
 
@@ -28,7 +28,7 @@ def export_by_type(
     exported, how many were unchanged, and how many could not be judged for lack of a readable instant.
     """
     spark = deliveries.lines.sparkSession
-    is_changed = "true" if since is None else is_after("meta.lastUpdated", since)
+    is_changed = "true" if since is None else is_after("doc.meta.lastUpdated", since)
     resources = select_resources(resource_texts(deliveries), types, {"meta": META})
     tallies = (
         f"count_if(resource_type = {literal(name)} AND {test}) AS {count}_{n}"
@@ -37,26 +37,11 @@ def export_by_type(
     )
     # Counting while writing saves a second pass over all the JSON.
     tally = Observation()
-    (
-        resources.selectExpr("resource_type", "json", f"{is_changed} AS is_changed")
-        .observe(tally, *exprs(*tallies))
-        .where("is_changed")
-        .selectExpr("resource_type", f"{on_one_line('json')} AS line")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("resource_type")
-        .text(f"{output}/ndjson")
-    )
-    _name_files(spark, f"{output}/ndjson", types)
+    judged = resources.selectExpr("resource_type", "json", f"{is_changed} AS is_changed")
+    changed = judged.observe(tally, *exprs(*tallies)).where("is_changed")
+    folder = f"{output}/ndjson"
+    write_text(changed.selectExpr("resource_type", on_one_line("json")), folder, split_by="resource_type")
+    name_parts(spark, folder, lambda resource_type, number: f"{resource_type}.{number}.ndjson")
     counts = tally.get
     rows = [(name, *(counts[f"{count}_{n}"] for count in _COUNTS)) for n, name in enumerate(types)]
     return literal_table(spark, rows, {"resource_type": "string", **dict.fromkeys(_COUNTS, "bigint")})
-
-
-def _name_files(spark: SparkSession, folder: str, types: Sequence[str]) -> None:
-    """Give the part files just written the names of a bulk export: <Type>.<n>.ndjson."""
-    for name in types:
-        of_type = f"{folder}/resource_type={name}"
-        parts = (part for part in Location(spark, of_type).children() if part.startswith("part-"))
-        for number, part in enumerate(parts, start=1):
-            Location(spark, f"{of_type}/{part}").rename(f"{of_type}/{name}.{number}.ndjson")

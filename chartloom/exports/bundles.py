@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.conversion.records import extract_records
 from chartloom.conversion.resources import LOAD_ORDER, resource_texts
@@ -15,6 +15,7 @@ from chartloom.operators.joins import lookup
 from chartloom.schemas.fhir import CLINICAL_TYPES, SHARED_TYPES
 from chartloom.sources.deliveries import Deliveries
 from chartloom.sources.scratch import stage
+from chartloom.sources.text_files import name_parts, write_text
 
 # A Bundle of up to this size is assembled in memory and written as one line.
 MAX_LINE_BYTES = 16 * 1024 * 1024
@@ -71,10 +72,14 @@ def bundle_entries(deliveries: Deliveries) -> DataFrame:
     return union_all([own, lookup(wanted, available, ["target"])]).select("patient_id", "section", *_CONTENT)
 
 
-def _write_lines(entries: DataFrame, path: str) -> None:
+def _write_whole(entries: DataFrame, path: str, file_per_patient: bool) -> None:
     ordered = f"sort_array(collect_list(struct({', '.join(_ENTRY_ORDER)}, {_ENTRY_TEXT} AS text)))"
     bundles = entries.groupBy("patient_id").agg(*exprs(f"array_join({ordered}.text, '') || {_CLOSING_TEXT} AS bundle"))
-    bundles.select("bundle").write.mode("overwrite").text(path)
+    if file_per_patient:
+        write_text(bundles, path, split_by="patient_id")
+        name_parts(entries.sparkSession, path, lambda patient, number: "bundle.json")
+    else:
+        write_text(bundles.select("bundle"), path)
 
 
 def _write_pieces(entries: DataFrame, patients: DataFrame, path: str) -> None:
@@ -86,15 +91,16 @@ def _write_pieces(entries: DataFrame, patients: DataFrame, path: str) -> None:
     )
     order = ("patient_id", *_ENTRY_ORDER)
     ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order).select("patient_id", "text")
-    ordered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("patient_id").text(path)
+    write_text(ordered, path, split_by="patient_id")
 
 
-def export_bundles(deliveries: Deliveries, output: str, max_line_bytes: int = MAX_LINE_BYTES) -> DataFrame:
+def export_bundles(deliveries: Deliveries, output: str, file_per_patient: bool = False, max_line_bytes: int = MAX_LINE_BYTES) -> DataFrame:
     """Write every patient's Bundle, replacing earlier ones, and return the entry counts per patient.
 
-    `<output>/bundles` has one Bundle per line. A record above `max_line_bytes` is never held by one task:
-    its Bundle is written in parallel to `<output>/large_bundles/patient_id=<id>`, as part files that are
-    one JSON document when joined in the order of their numbers. `<output>/census` counts the entries by type.
+    `<output>/bundles` has one Bundle per line, or, for a population small enough to have a file each,
+    one per file that a conversion can read. A record above `max_line_bytes` is never held by one task: its
+    Bundle is written in parallel to `<output>/large_bundles/patient_id=<id>`, as part files that are one
+    JSON document when joined in the order of their numbers.
     """
     entries = bundle_entries(deliveries)
     sizes = stage(
@@ -116,9 +122,15 @@ def export_bundles(deliveries: Deliveries, output: str, max_line_bytes: int = MA
     run_together(
         entries.sparkSession,
         [
-            lambda: _write_lines(sized.where("is_large IS NULL"), f"{output}/bundles"),
+            lambda: _write_whole(sized.where("is_large IS NULL"), f"{output}/bundles", file_per_patient),
             lambda: _write_pieces(sized.where("is_large"), large, f"{output}/large_bundles"),
             lambda: census.write.json(f"{output}/census", mode="overwrite"),
         ],
     )
     return sizes.drop("is_large")
+
+
+def read_census(spark: SparkSession, output: str) -> DataFrame:
+    """The entries of all Bundles in an export by type, most common first."""
+    census = spark.read.json(f"{output}/census", "resource_type string, resources bigint")
+    return census.orderBy(census.resources.desc(), "resource_type")

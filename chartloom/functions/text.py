@@ -5,7 +5,7 @@ from __future__ import annotations
 
 def first_given(*columns: str) -> str:
     """The first of `columns` that is neither null nor empty."""
-    return "coalesce(" + ", ".join(f"nullif({column}, '')" for column in columns) + ")"
+    return "CASE " + " ".join(f"WHEN {column} <> '' THEN {column}" for column in columns) + " END"
 
 
 def has_content(column: str) -> str:

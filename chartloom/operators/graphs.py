@@ -36,11 +36,12 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """(node, target, hops): the closest of the distinct `targets` (column `node`), the lowest on a tie.
 
-    Nodes that reach no target give no row. A node keeps either its answer or, while it has none, only
+    Targets, and nodes that reach none, give no row. A node keeps either its answer or, while it has none, only
     the far ends of its longest walks, so a long chain never grows into all its pairs.
     """
     marked = targets.selectExpr("node AS target", "true AS arrived")
-    steps = lookup(edges.where("source <> target").distinct(), marked, ["target"])
+    leaving = lookup(edges.where("source <> target"), targets.selectExpr("node AS source"), ["source"], "left_anti")
+    steps = lookup(leaving.distinct(), marked, ["target"])
     walks = stage(_settled(steps.selectExpr("source", "target", "1 AS hops", "arrived")), "walks")
     reach = 1
     # Distances have no gaps, so once a pass brings no node home, no later pass can.

@@ -7,15 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartloom.operators.sizes import fits_broadcast
 from chartloom.sources.scratch import stage
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is known to be within `spark.sql.autoBroadcastJoinThreshold`."""
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
     """The table, and whether it may be broadcast.
 

@@ -42,7 +42,7 @@ FILLED_TABLES = (
 )
 _VOCABULARY_TABLES = (*VOCABULARY_COLUMNS, "drug_strength")
 # Checks and cohorts read these, so they are written even when there is no vocabulary to fill them.
-_NEEDED_VOCABULARY_TABLES = ("concept", "concept_relationship", "concept_ancestor")
+CORE_VOCABULARY = ("concept", "concept_relationship", "concept_ancestor")
 
 
 @dataclass(frozen=True)
@@ -99,7 +99,7 @@ def surrounding_tables(output: Database, vocabulary: Tables, release: Release, t
     spark = output.spark
     leftovers = [name for name in (*_VOCABULARY_TABLES, *STATISTICS_COLUMNS) if name in output]
     columns = DECLARED_COLUMNS | STATISTICS_COLUMNS
-    blank = [name for name in (*CDM_COLUMNS, *_NEEDED_VOCABULARY_TABLES, *leftovers) if name not in FILLED_TABLES]
+    blank = [name for name in (*CDM_COLUMNS, *CORE_VOCABULARY, *leftovers) if name not in FILLED_TABLES]
     tables = {name: literal_table(spark, [], columns[name]) for name in blank}
     for name in _VOCABULARY_TABLES:
         if name in vocabulary:
@@ -175,9 +175,9 @@ def check(output: Database, today: date) -> dict[str, DataFrame]:
     results = builtin.violations(spark, output, builtin.all_checks(output, today))
     output.write("etl_checks", results.selectExpr("*", "violations = 0 AS passed"))
     return {
-        "load summary": output["etl_summary"],
+        "load summary": output["etl_summary"].orderBy("section", "name"),
         "first rejects": earliest_rejects(output["etl_rejects"]),
         "most frequent issues": most_frequent(output["etl_issues"]),
-        "unmapped rates": builtin.unmapped_rates(spark, output),
+        "unmapped rates": builtin.unmapped_rates(spark, output).orderBy("field"),
         "checks": output["etl_checks"],
     }

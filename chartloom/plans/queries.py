@@ -14,6 +14,7 @@ from chartloom.cohorts.definitions import SCREENED_HYPERTENSION, STUDY_COHORTS
 from chartloom.operators.frames import exprs, literal_table, union_all
 from chartloom.plans import cohorts, convert, vocabulary
 from chartloom.plans.dashboard import run_dashboard
+from chartloom.plans.incremental import IncrementalCdm
 from chartloom.quality import dashboard
 from chartloom.quality.common import REPORT_DATE
 from chartloom.schemas.cdm import EVENT_TABLES
@@ -65,6 +66,19 @@ def convert_without_vocabulary(spark: SparkSession, folder: str, output: str | N
     )
 
 
+def convert_incrementally(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Bring a CDM up to date with the deliveries, and report what each update did to each table.
+
+    A new CDM is first built from everything but the export that landed last, which then comes as an update.
+    """
+    deliveries = Deliveries.from_tables(spark, folder)
+    cdm = IncrementalCdm(spark, _target(spark, output).folder, Database(spark, folder))
+    if not cdm.files.batches():
+        cdm.update(deliveries.without(deliveries.latest_export_paths()))
+    cdm.update(deliveries)
+    return cdm.history()
+
+
 def load_vocabulary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Validate the vocabulary downloads and write the sound ones as typed tables."""
     downloads = Downloads(Database(spark, folder)["vocab_lines"])

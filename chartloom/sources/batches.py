@@ -19,7 +19,9 @@ from chartloom.sources.filesystem import Location
 class AppendTable:
     """A table to which each batch adds rows."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str], split_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, columns: Mapping[str, str], split_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self.columns = dict(columns)
@@ -37,9 +39,11 @@ class AppendTable:
             ids.pop()
         return ids
 
-    def write(self, batch_id: int, rows: DataFrame) -> None:
-        writer = conform(rows, self.columns).write.mode("overwrite").partitionBy(*self._split_by)
-        writer.parquet(self._folder(batch_id))
+    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Write the rows of a batch, and return them as written."""
+        writer = conform(rows, self.columns).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*self._split_by).parquet(self._folder(batch_id))
+        return self.read_batches([batch_id]).select(*self.columns)
 
     def read_batches(self, ids: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its `batch_id`."""
@@ -61,30 +65,40 @@ class UpsertTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: Mapping[str, str], keys: Sequence[str], snapshot_every: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Mapping[str, str],
+        keys: Sequence[str],
+        snapshot_every: int = 32,
     ):
         self.columns = dict(columns)
         self.keys = list(keys)
-        self._changes = AppendTable(spark, f"{path}/changes", {**columns, "is_removed": "boolean"})
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", self._changes.columns)
+        self.changes = AppendTable(spark, f"{path}/changes", {**columns, "is_removed": "boolean"})
+        self._snapshots = AppendTable(spark, f"{path}/snapshots", self.changes.columns)
         self._snapshot_every = snapshot_every
 
-    def upsert(self, batch_id: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
-        """Write the new rows of their keys. Keys in `cleared` that have no new rows end up with none."""
+    def upsert(self, batch_id: int, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
+        """Write the new rows of their keys, and return them. Keys in `cleared` lose their old rows too."""
         if cleared is not None:
-            rows = union_all([rows, cleared.selectExpr(*self.keys, "true AS is_removed")])
-        self._changes.write(batch_id, rows)
+            rows = union_all([rows, cleared.selectExpr("*", "true AS is_removed")])
+        written = self.changes.write(batch_id, rows)
         if (batch_id + 1) % self._snapshot_every == 0:
             self._snapshots.write(batch_id, self._merged(self._snapshots.batches(batch_id)[-1:], batch_id + 1))
+        return written.where("is_removed IS NULL").select(*self.columns)
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those current `before` a batch; with `only`, just those of its keys."""
+        """The current rows, or those current `before` a batch.
+
+        With `only`, a frame that has some or all of the key columns, just the rows that match it are
+        merged and returned.
+        """
         return self._merged(self._snapshots.batches(before)[-1:], before, only)
 
     def fold(self, batch_id: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert what `combine` makes of a batch's rows together with the stored rows of their keys."""
         news = combine(rows)
-        if not self._changes.batches(before=batch_id):
+        if not self.changes.batches(before=batch_id):
             self.upsert(batch_id, news)
             return
         news.persist()
@@ -94,12 +108,13 @@ class UpsertTable:
             news.unpersist()
 
     def _merged(self, snapshot: list[int], before: int | None, only: DataFrame | None = None) -> DataFrame:
-        changes = [batch_id for batch_id in self._changes.batches(before) if batch_id > max(snapshot, default=-1)]
-        rows = self._changes.read_batches(changes)
+        changes = [batch_id for batch_id in self.changes.batches(before) if batch_id > max(snapshot, default=-1)]
+        rows = self.changes.read_batches(changes)
         if snapshot:
             rows = rows.unionByName(self._snapshots.read_batches(snapshot))
-        if only is not None:
-            rows = lookup(rows, only.select(*self.keys).distinct(), self.keys, "left_semi")
+        if only is not None and (snapshot or changes):
+            keys = [key for key in self.keys if key in only.columns]
+            rows = lookup(rows, only.select(*keys).distinct(), keys, "left_semi")
         if len(snapshot) + len(changes) > 1:
             latest = f"batch_id = max(batch_id) OVER (PARTITION BY {', '.join(self.keys)}) AS is_latest"
             rows = rows.selectExpr("*", latest).where("is_latest")

@@ -6,11 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.functions.text import base_name
+from chartloom.functions.text import base_name, folder_name
 from chartloom.operators.frames import conform
+from chartloom.operators.joins import lookup
 from chartloom.schemas.landing import LANDING_COLUMNS
 from chartloom.sources.database import Database
-from chartloom.sources.filesystem import Location
 from chartloom.sources.text_files import read_lines, read_whole_files
 
 # Saved server searches are filed as search/<patient id>/<resource type>-<page number>.json.
@@ -49,7 +49,7 @@ class Deliveries:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Deliveries:
         """The landing tables in `folder` if it has them, else its raw files."""
-        has_tables = Location(spark, Database(spark, folder).path("export_lines")).exists()
+        has_tables = "export_lines" in Database(spark, folder)
         return cls.from_tables(spark, folder) if has_tables else cls.from_folder(spark, folder)
 
     @property
@@ -57,6 +57,17 @@ class Deliveries:
         """The JSON files that hold records to convert."""
         return self.files.where("kind = 'source'")
 
+    def without(self, paths: DataFrame) -> Deliveries:
+        """All but the files that `paths` names as `file_path`."""
+        return Deliveries(*(lookup(rows, paths, ["file_path"], "left_anti") for rows in (self.lines, self.files)))
+
+    def latest_export_paths(self) -> DataFrame:
+        """The distinct `file_path` of the NDJSON files in the folder that received a file last."""
+        files = self.lines.selectExpr("file_path", "received_at").distinct()
+        files = files.selectExpr("*", f"{folder_name('file_path')} AS export")
+        latest = files.selectExpr("max(struct(received_at, export)).export").scalar()
+        return files.where(files.export == latest).select("file_path").distinct()
+
     def source_paths(self) -> DataFrame:
         """The distinct `file_path` of every file with records, readable or not."""
         return self.lines.select("file_path").union(self.source_files.select("file_path")).distinct()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.operators.frames import exprs, literal_table
@@ -63,3 +65,19 @@ def read_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFram
     scanned = spark.read.load(str(folder), "binaryFile", **options).selectExpr("_metadata.file_path AS uri")
     empty = listed.selectExpr(path_of_uri).join(scanned.selectExpr(path_of_uri), "file_path", "left_anti")
     return files.unionByName(empty.selectExpr("*", "'' AS body", "current_timestamp() AS received_at"))
+
+
+def write_text(lines: DataFrame, folder: str, split_by: str | None = None) -> None:
+    """Replace `folder` with the one text column of `lines`, in a subfolder per value of `split_by`."""
+    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (writer.partitionBy(split_by) if split_by else writer).text(folder)
+
+
+def name_parts(spark: SparkSession, folder: str, name: Callable[[str, int], str]) -> None:
+    """Rename the files of a split `write_text`, which Spark always ends in `.txt`, by value and number."""
+    for child in Location(spark, folder).children():
+        if "=" in child:
+            parts = (part for part in Location(spark, f"{folder}/{child}").children() if part.startswith("part-"))
+            for number, part in enumerate(parts, start=1):
+                target = name(child.partition("=")[2], number)
+                Location(spark, f"{folder}/{child}/{part}").rename(f"{folder}/{child}/{target}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from chartloom.derived import eras
 from chartloom.derived.events import events_of
@@ -11,26 +11,19 @@ from chartloom.operators.frames import union_all
 from chartloom.operators.intervals import collapse_intervals
 from chartloom.schemas.cdm import CDM_COLUMNS, DRUG
 from chartloom.sources.batches import AppendTable, UpsertTable
-from chartloom.sources.database import Database, Tables
+from chartloom.sources.database import Database
 from chartloom.sources.scratch import stage
-from chartloom.streaming.job import StreamJob
-
-
-def event_stream(cdm: Database, files_per_batch: int | None = None) -> DataFrame:
-    """The arriving rows of every table that bounds an observation period, as one stream."""
-    tables = [table for table in PERIOD_SOURCES if table.name in cdm]
-    streams = {table.name: cdm.stream(table.name, files_per_batch) for table in tables}
-    return union_all(events_of(streams, table, "loaded_at") for table in tables)
+from chartloom.streaming.job import StreamJob, Streams
 
 
 class CurrentPeriods(StreamJob):
-    """Keeps each person's inferred observation period in `periods`, from an `event_stream`.
+    """Keeps each person's inferred observation period in `periods`, from all the event tables.
 
     The state is one small row per person, and each batch writes only the persons it touched.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, source: Database, folder: str):
+        super().__init__(source, folder)
         columns = {
             "person_id": "bigint",
             "period_start": "date",
@@ -38,10 +31,13 @@ class CurrentPeriods(StreamJob):
             "events": "bigint",
             "last_loaded_at": "timestamp",
         }
-        self.periods = UpsertTable(spark, f"{self.folder}/periods", columns, ["person_id"])
+        self.periods = UpsertTable(self.spark, f"{self.folder}/periods", columns, ["person_id"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return event_spans(stream, "count(*) AS events", "max(loaded_at) AS last_loaded_at")
+    def prepare(self, streams: Streams) -> DataFrame:
+        tables = [table for table in PERIOD_SOURCES if table.name in self.source]
+        arriving = {table.name: streams(table.name) for table in tables}
+        events = union_all(events_of(arriving, table, "loaded_at") for table in tables)
+        return event_spans(events, "count(*) AS events", "max(loaded_at) AS last_loaded_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.periods.upsert(batch_id, batch)
@@ -57,11 +53,14 @@ class CurrentDrugEras(StreamJob):
     ingredients, never with their earlier exposures. The outcome replaces all eras of those keys.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, vocabulary: Tables):
-        super().__init__(spark, folder)
-        self._ingredients = stage(eras.ingredients_by_product(vocabulary), "ingredients")
-        self.quarantine = AppendTable(spark, f"{self.folder}/quarantine", CDM_COLUMNS[DRUG.name])
-        self.runs = UpsertTable(spark, f"{self.folder}/eras", eras.RUN_COLUMNS, eras.ERA_KEY)
+    def __init__(self, source: Database, folder: str):
+        super().__init__(source, folder)
+        self._ingredients = stage(eras.ingredients_by_product(source), "ingredients")
+        self.quarantine = AppendTable(self.spark, f"{self.folder}/quarantine", CDM_COLUMNS[DRUG.name])
+        self.runs = UpsertTable(self.spark, f"{self.folder}/eras", eras.RUN_COLUMNS, eras.ERA_KEY)
+
+    def prepare(self, streams: Streams) -> DataFrame:
+        return streams(DRUG.name)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_reversed = f"coalesce({DRUG.end} < {DRUG.start}, false)"

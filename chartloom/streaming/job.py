@@ -3,27 +3,32 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from chartloom.sources.database import Database
 from chartloom.sources.scratch import scratch_scope
 
+Streams = Callable[[str], DataFrame]
+
 
 class StreamJob(ABC):
-    """Keeps tables in `folder` up to date from a stream.
+    """Keeps tables in `folder` up to date as files arrive in the tables of `source`.
 
     The folder also holds the stream's checkpoint. Started again on it, a job goes on where it stopped,
     and a batch that was cut short runs again with the same id and overwrites its own output.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+    def __init__(self, source: Database, folder: str):
+        self.spark = source.spark
+        self.source = source
         self.folder = str(folder).rstrip("/")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that runs inside the streaming query."""
-        return stream
+    @abstractmethod
+    def prepare(self, streams: Streams) -> DataFrame:
+        """The streaming query, given a function that opens a table of the source as a stream."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -33,11 +38,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's answer for everything applied so far."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Process what has arrived and stop; or, given an interval such as '1 minute', keep watching."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.prepare(stream)
+            self.prepare(lambda table: self.source.stream(table, files_per_batch))
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._apply_once)
@@ -45,9 +50,9 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, files_per_batch: int | None = None) -> DataFrame:
         """Process what has arrived, and return the `result`."""
-        self.start(stream).awaitTermination()
+        self.start(files_per_batch=files_per_batch).awaitTermination()
         return self.result()
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from chartloom.conversion.records import extract_records
 from chartloom.conversion.resources import line_texts, parse_resources
@@ -12,32 +12,32 @@ from chartloom.operators.frames import exprs, union_all
 from chartloom.operators.joins import lookup
 from chartloom.schemas.fhir import FACT_TYPES, META
 from chartloom.sources.batches import AppendTable, UpsertTable
-from chartloom.sources.database import Tables
+from chartloom.sources.database import Database
 from chartloom.sources.scratch import stage
-from chartloom.streaming.job import StreamJob
+from chartloom.streaming.job import StreamJob, Streams
 from chartloom.vocabulary.codes import code_map, resolve_codes
 
 _LINE = {"file_path": "string", "line_no": "bigint", "received_at": "timestamp"}
 _RESOURCE = {"resource_type": "string", "resource_id": "string", **_LINE, "json": "string"}
 
 
-def _texts(lines: DataFrame) -> DataFrame:
-    return line_texts(lines, "line_no", "received_at").drop("pos")
+def _texts(streams: Streams) -> DataFrame:
+    return line_texts(streams("export_lines"), "line_no", "received_at").drop("pos")
 
 
 class IngestResources(StreamJob):
     """Appends resources to `staged`, split by type, and lines that are no JSON object to `quarantine`."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.staged = AppendTable(spark, f"{self.folder}/staged", _RESOURCE, split_by=["resource_type"])
-        self.quarantine = AppendTable(spark, f"{self.folder}/quarantine", {**_LINE, "line_text": "string"})
+    def __init__(self, source: Database, folder: str):
+        super().__init__(source, folder)
+        self.staged = AppendTable(self.spark, f"{self.folder}/staged", _RESOURCE, split_by=["resource_type"])
+        self.quarantine = AppendTable(self.spark, f"{self.folder}/quarantine", {**_LINE, "line_text": "string"})
         keys = {"received_day": "date", "resource_type": "string"}
         counts = {"n_lines": "bigint", "without_id": "bigint", "last_received_at": "timestamp"}
-        self.arrivals = UpsertTable(spark, f"{self.folder}/arrivals", keys | counts, list(keys))
+        self.arrivals = UpsertTable(self.spark, f"{self.folder}/arrivals", keys | counts, list(keys))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_resources(_texts(stream))
+    def prepare(self, streams: Streams) -> DataFrame:
+        return parse_resources(_texts(streams)).drop("doc")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.staged.write(batch_id, batch.where("NOT malformed"))
@@ -63,17 +63,17 @@ class CurrentResources(StreamJob):
     # The newest version wins, an undated one never; then the latest arrival, then the last in load order.
     _RANKED = ("last_updated", "received_at", "file_path", "line_no", "version_id", "json")
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, source: Database, folder: str):
+        super().__init__(source, folder)
         columns = {**_RESOURCE, "last_updated": "timestamp", "version_id": "string", "deliveries": "bigint"}
-        self.current = UpsertTable(spark, f"{self.folder}/current", columns, ["resource_type", "resource_id"])
+        self.current = UpsertTable(self.spark, f"{self.folder}/current", columns, ["resource_type", "resource_id"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, streams: Streams) -> DataFrame:
         return (
-            parse_resources(_texts(stream), {"meta": META})
+            parse_resources(_texts(streams), {"meta": META})
             .where("resource_type IS NOT NULL AND resource_id IS NOT NULL")
             .selectExpr(
-                *_RESOURCE, f"{instant('meta.lastUpdated')} AS last_updated", "meta.versionId AS version_id", "1L AS deliveries"
+                *_RESOURCE, f"{instant('doc.meta.lastUpdated')} AS last_updated", "doc.meta.versionId AS version_id", "1L AS deliveries"
             )
         )
 
@@ -97,16 +97,16 @@ class AwaitPatients(StreamJob):
     can have more of them than a task could hold.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, source: Database, folder: str):
+        super().__init__(source, folder)
         fact = {**_LINE, "patient_key": "string", "resource": "string"}
-        self.held = AppendTable(spark, f"{self.folder}/held", fact)
-        self.released = AppendTable(spark, f"{self.folder}/released", fact)
+        self.held = AppendTable(self.spark, f"{self.folder}/held", fact)
+        self.released = AppendTable(self.spark, f"{self.folder}/released", fact)
         arrival = {"patient_key": "string", "arrived_at": "timestamp"}
-        self.patients = UpsertTable(spark, f"{self.folder}/patients", arrival, ["patient_key"])
+        self.patients = UpsertTable(self.spark, f"{self.folder}/patients", arrival, ["patient_key"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        records = extract_records(_texts(stream).selectExpr("*", "json AS resource"), ["Patient", *FACT_TYPES])
+    def prepare(self, streams: Streams) -> DataFrame:
+        records = extract_records(_texts(streams).selectExpr("*", "json AS resource"), ["Patient", *FACT_TYPES])
         return records.where("kind = 'fact' OR fault IS NULL").selectExpr(
             *_LINE, "if(kind = 'fact', patient_key, resource_id) AS patient_key", "resource", "kind"
         )
@@ -139,15 +139,15 @@ class AwaitPatients(StreamJob):
 class WatchUnmappedRates(StreamJob):
     """Keeps in `rates` the share of facts whose code has no standard concept, per day, type and vocabulary."""
 
-    def __init__(self, spark: SparkSession, folder: str, vocabulary: Tables):
-        super().__init__(spark, folder)
-        self._codes = stage(code_map(vocabulary["concept"], vocabulary["concept_relationship"]), "code-map")
+    def __init__(self, source: Database, folder: str):
+        super().__init__(source, folder)
+        self._codes = stage(code_map(source["concept"], source["concept_relationship"]), "code-map")
         keys = {"received_day": "date", "resource_type": "string", "vocabulary_id": "string"}
         counts = {"facts": "bigint", "unmapped": "bigint", "pct": "double"}
-        self.rates = UpsertTable(spark, f"{self.folder}/rates", keys | counts, list(keys))
+        self.rates = UpsertTable(self.spark, f"{self.folder}/rates", keys | counts, list(keys))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        facts = extract_records(_texts(stream), FACT_TYPES)
+    def prepare(self, streams: Streams) -> DataFrame:
+        facts = extract_records(_texts(streams), FACT_TYPES)
         return facts.selectExpr(f"{utc_day('received_at')} AS received_day", "resource_type", "vocabulary_id", "source_value")
 
     def _totals(self, counts: DataFrame) -> DataFrame:

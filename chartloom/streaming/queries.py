@@ -14,37 +14,35 @@ from chartloom.streaming import derived, landing
 
 def stream_ingest_resources(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Stage export lines by type as they land, quarantine bad ones, and count arrivals per day."""
-    job = landing.IngestResources(spark, state or scratch_path(spark, "ingest"))
-    return job.catch_up(Database(spark, folder).stream("export_lines"))
+    job = landing.IngestResources(Database(spark, folder), state or scratch_path(spark, "ingest"))
+    return job.catch_up()
 
 
 def stream_upsert_resources(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Keep the current version of every resource while repeated exports arrive out of order."""
-    job = landing.CurrentResources(spark, state or scratch_path(spark, "current"))
-    return job.catch_up(Database(spark, folder).stream("export_lines"))
+    job = landing.CurrentResources(Database(spark, folder), state or scratch_path(spark, "current"))
+    return job.catch_up()
 
 
 def stream_link_late_patients(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Hold facts until their patient has arrived, so that files landing out of order reject nothing."""
-    job = landing.AwaitPatients(spark, state or scratch_path(spark, "waiting"))
-    return job.catch_up(Database(spark, folder).stream("export_lines"))
+    job = landing.AwaitPatients(Database(spark, folder), state or scratch_path(spark, "waiting"))
+    return job.catch_up()
 
 
 def stream_unmapped_rates(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Watch the share of unmapped codes per day, type and vocabulary."""
-    tables = Database(spark, folder)
-    job = landing.WatchUnmappedRates(spark, state or scratch_path(spark, "rates"), tables)
-    return job.catch_up(tables.stream("export_lines"))
+    job = landing.WatchUnmappedRates(Database(spark, folder), state or scratch_path(spark, "rates"))
+    return job.catch_up()
 
 
 def stream_observation_periods(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Keep each person's inferred observation period current, however late events arrive."""
-    job = derived.CurrentPeriods(spark, state or scratch_path(spark, "periods"))
-    return job.catch_up(derived.event_stream(Database(spark, folder)))
+    job = derived.CurrentPeriods(Database(spark, folder), state or scratch_path(spark, "periods"))
+    return job.catch_up()
 
 
 def stream_drug_eras(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Keep drug eras current, joining those that a late exposure bridges."""
-    tables = Database(spark, folder)
-    job = derived.CurrentDrugEras(spark, state or scratch_path(spark, "eras"), tables)
-    return job.catch_up(tables.stream("drug_exposure"))
+    job = derived.CurrentDrugEras(Database(spark, folder), state or scratch_path(spark, "eras"))
+    return job.catch_up()

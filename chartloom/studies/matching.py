@@ -81,29 +81,27 @@ def match_on_score(people: DataFrame, caliper: float) -> DataFrame:
 def standardised_differences(features: DataFrame, people: DataFrame) -> DataFrame:
     """Per feature: its mean in each arm and their standardised difference, before and after matching.
 
-    A flag that someone lacks is 0; a quantity that they lack is unknown. Below 0.1 counts as balanced.
+    A feature that someone lacks is 0 for them. A difference within 0.1 of zero counts as balanced.
     """
     phases = {"before": "true", "after": "is_matched"}
-    groups = {f"{arm}_{phase}": f"{in_arm} AND {kept}" for phase, kept in phases.items() for arm, in_arm in _ARMS.items()}
-    sizes = people.selectExpr(f"struct({', '.join(f'count_if({test}) AS {name}' for name, test in groups.items())})")
-    moments = (
-        f"struct(count_if({test}) AS n, avg(if({test}, value, NULL)) AS mean, var_pop(if({test}, value, NULL)) AS var) AS {name}"
-        for name, test in groups.items()
-    )
-    means = [f"if(is_flag, try_divide({name}.n, sizes.{name}), {name}.mean) AS mean_{name}" for name in groups]
+    groups = {f"{arm}_{phase}": f"{_ARMS[arm]} AND {phases[phase]}" for phase in phases for arm in _ARMS}
+    sizes = ", ".join(f"count_if({test}) AS {group}" for group, test in groups.items())
+    sums = (f"sum(if({test}, value, 0)) AS sum_{group}" for group, test in groups.items())
+    squares = (f"sum(if({test}, value * value, 0)) AS squares_{group}" for group, test in groups.items())
 
     def difference(phase: str) -> str:
-        names = [f"{arm}_{phase}" for arm in _ARMS]
-        variances = " + ".join(f"if(is_flag, mean_{name} * (1 - mean_{name}), {name}.var)" for name in names)
-        return f"try_divide(mean_{names[0]} - mean_{names[1]}, sqrt(({variances}) / 2)) AS difference_{phase}"
+        arms = [f"{arm}_{phase}" for arm in _ARMS]
+        variances = " + ".join(f"try_divide(squares_{arm}, sizes.{arm}) - power(mean_{arm}, 2)" for arm in arms)
+        spread = f"sqrt(greatest({variances}, 0) / 2)"
+        return f"try_divide(mean_{arms[0]} - mean_{arms[1]}, {spread}) AS difference_{phase}"
 
     return (
         lookup(features, people.select("person_id", "treated", "is_matched"), ["person_id"], "inner")
-        .groupBy("feature", "is_flag")
-        .agg(*exprs(*moments))
-        .withColumn("sizes", sizes.scalar())
-        .selectExpr("*", *means)
-        .selectExpr("feature", *(f"mean_{name}" for name in groups), *map(difference, phases))
+        .groupBy("feature")
+        .agg(*exprs(*sums, *squares))
+        .withColumn("sizes", people.selectExpr(f"struct({sizes})").scalar())
+        .selectExpr("*", *(f"try_divide(sum_{group}, sizes.{group}) AS mean_{group}" for group in groups))
+        .selectExpr("feature", *(f"mean_{group}" for group in groups), *map(difference, phases))
     )
 
 
@@ -234,8 +232,8 @@ class MatchedStudy:
         return match_on_score(stage(self.model.score(self.features, self.new_users), "scored"), self.question.caliper)
 
     def balance(self) -> DataFrame:
-        """`standardised_differences` for the features of the propensity model."""
-        return standardised_differences(lookup(self.features, self.model.terms, ["feature"], "left_semi"), self.people)
+        """`standardised_differences` for the features as the propensity model sees them."""
+        return standardised_differences(self.model.scaled(self.features), self.people)
 
     def estimates(self) -> DataFrame:
         """One row for the outcome and one per negative control, each with the study's diagnostics."""

@@ -114,14 +114,16 @@ class RiskModel:
         terms = [(*term, coefficient) for term, coefficient in zip(chosen, fit.coefficients, strict=True)]
         return cls(literal_table(spark, [(_INTERCEPT, 0.0, 1.0, fit.intercept), *terms], _TERM_COLUMNS))
 
+    def scaled(self, features: DataFrame) -> DataFrame:
+        """(person_id, feature, value, coefficient) for the model's features, centred, scaled and clipped."""
+        known = lookup(features, self.terms, ["feature"], "inner")
+        return known.selectExpr("person_id", "feature", f"{_SCALED} AS value", "coefficient")
+
     def score(self, features: DataFrame, people: DataFrame) -> DataFrame:
         """Add `log_odds` and `risk` to `people`, which has one row per `person_id`."""
         constant = people.selectExpr("person_id", f"{literal(_INTERCEPT)} AS feature", "1D AS value")
-        log_odds = (
-            lookup(union_all([features, constant]), self.terms, ["feature"], "inner")
-            .groupBy("person_id")
-            .agg(*exprs(f"sum(coefficient * {_SCALED}) AS log_odds"))
-        )
+        terms = self.scaled(union_all([features, constant]))
+        log_odds = terms.groupBy("person_id").agg(*exprs("sum(coefficient * value) AS log_odds"))
         return people.join(log_odds, "person_id").selectExpr("*", f"{probability('log_odds')} AS risk")
 
     def save(self, folder: str) -> None:

@@ -11,6 +11,7 @@ from chartloom.operators.frames import exprs
 from chartloom.operators.graphs import nearest_targets, shortest_paths
 from chartloom.operators.joins import lookup
 from chartloom.sources.database import Tables
+from chartloom.sources.scratch import stage
 
 
 def concept_sets(vocabulary: Tables, roots: Mapping[int, Sequence[int]]) -> DataFrame:
@@ -103,6 +104,7 @@ def successors(vocabulary: Tables) -> DataFrame:
         .groupBy(*exprs("concept_id AS node"))
         .agg(*exprs("any(standard_concept <=> 'S') AS is_standard", "any(invalid_reason IS NOT NULL) AS is_retired"))
     )
+    standing = stage(standing, "standing")
     reached = nearest_targets(_edges(vocabulary, "Concept replaced by"), standing.where("is_standard"))
     return (
         standing.where("is_retired AND NOT is_standard")
