@@ -5,247 +5,92 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from chartloom import commands
 from chartloom.cohorts.definitions import COHORTS_BY_NAME, STUDY_COHORTS
-from chartloom.exports import audits, bulk, bundles
-from chartloom.plans import cohorts, convert, vocabulary
-from chartloom.plans.dashboard import run_dashboard, save_results
-from chartloom.plans.incremental import IncrementalCdm
-from chartloom.quality import catalogue, dashboard
+from chartloom.plans.convert import Release
 from chartloom.queries import all_queries
 from chartloom.schemas.fhir import MAPPED_TYPES
 from chartloom.session import get_session
-from chartloom.sources.database import Database
-from chartloom.sources.deliveries import Deliveries, read_download
-from chartloom.sources.scratch import stage
-from chartloom.streaming import derived, landing
-from chartloom.studies import prediction
-from chartloom.studies.risk_model import RiskModel
-from chartloom.vocabulary.downloads import Downloads
-from chartloom.vocabulary.profile import largest_vocabularies
 
-# A command does its work and says whether all is well.
-Command = Callable[[SparkSession, argparse.Namespace], bool]
 
-_ROWS_SHOWN = 50
-
-_STREAM_JOBS = {
-    "ingest": landing.IngestResources,
-    "current-resources": landing.CurrentResources,
-    "late-patients": landing.AwaitPatients,
-    "unmapped-rates": landing.WatchUnmappedRates,
-    "periods": derived.CurrentPeriods,
-    "drug-eras": derived.CurrentDrugEras,
+def _folder(purpose: str) -> dict:
+    return {"metavar": "FOLDER", "help": purpose}
+
+
+def _switch(purpose: str) -> dict:
+    return {"action": "store_true", "help": purpose}
+
+
+_ARGUMENTS = {
+    "--source": _folder("raw .json and .ndjson files, or the landing tables"),
+    "--download": _folder("the .csv files of a vocabulary download"),
+    "--vocabulary": _folder("the stored vocabulary"),
+    "--cdm": _folder("the CDM tables"),
+    "--tables": _folder("the input tables"),
+    "--state": _folder("what the job keeps between runs"),
+    "--model": _folder("the saved model"),
+    "--results": _folder("where to save the results"),
+    "--output": _folder("where to write"),
+    "--publish": _folder("also write the result there as a plain CDM database"),
+    "--copy-from": _folder("start from a copy of this vocabulary"),
+    "--name": {"default": Release.name, "help": "the data source's name, for cdm_source"},
+    "--abbreviation": {"default": Release.abbreviation, "help": "its short name"},
+    "--holder": {"default": Release.holder, "help": "who holds the data"},
+    "--today": {"type": date.fromisoformat, "default": date.today(), "help": "the day to judge dates by"},
+    "--download-id": {"type": int, "help": "a number that only this download has, such as its date"},
+    "--cohorts": {"nargs": "+", "choices": COHORTS_BY_NAME, "default": [each.name for each in STUDY_COHORTS]},
+    "--overrides": {"metavar": "CSV", "help": "check_name, field, tolerance_pct, bound, reason"},
+    "--lifetime-records": _switch("accept dates back to 1850"),
+    "--exclude": {"nargs": "+", "default": (), "metavar": "TABLE", "help": "tables not to check"},
+    "--catalogue": _switch("check every table, field and concept"),
+    "--types": {"nargs": "+", "default": MAPPED_TYPES, "metavar": "TYPE", "help": "the resource types"},
+    "--since": {"type": datetime.fromisoformat, "help": "only what changed after this instant"},
+    "--file-per-patient": _switch("instead of one Bundle per line"),
+    "--every": {"metavar": "INTERVAL", "help": "keep watching, such as '1 minute'; else catch up and stop"},
+    "--files-per-batch": {"type": int, "help": "the most files of a table that one batch takes"},
+    "job": {"choices": commands.STREAM_JOBS},
+    "query": {"choices": all_queries(), "metavar": "query", "help": "one of: %(choices)s"},
 }
 
-
-def _print(reports: Mapping[str, DataFrame]) -> None:
-    for title, rows in reports.items():
-        print(f"== {title}")
-        rows.show(_ROWS_SHOWN, truncate=False)
-
-
-def _release(args: argparse.Namespace) -> convert.Release:
-    return convert.Release(args.name, args.abbreviation, args.holder)
-
-
-def _convert(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Convert deliveries into a CDM database, then check it."""
-    terms = convert.open_vocabulary(spark, args.vocabulary)
-    convert.convert(Deliveries.open(spark, args.source), terms, Database(spark, args.cdm), _release(args))
-    return _check(spark, args)
-
-
-def _check(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Report on a converted database and run the built-in checks on it."""
-    report = convert.check(Database(spark, args.cdm), args.today)
-    _print(report)
-    failed = report["checks"].where("NOT passed").count()
-    print(f"FAIL: {failed} checks have violations" if failed else "PASS")
-    return not failed
-
-
-def _update(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Apply newly landed files to a CDM that is kept up to date."""
-    cdm = IncrementalCdm(spark, args.state, convert.open_vocabulary(spark, args.vocabulary))
-    if not cdm.update(Deliveries.open(spark, args.source)):
-        print("no new files")
-    if args.publish:
-        cdm.publish(Database(spark, args.publish), _release(args))
-    _print({"latest update": cdm.history().where(f"update = {len(cdm.files.batches())}").orderBy("destination")})
-    return True
-
-
-def _load_vocabulary(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Load an unpacked vocabulary download, replacing the stored vocabulary."""
-    target = Database(spark, args.vocabulary)
-    report = vocabulary.load(Downloads(read_download(spark, args.download, vocabulary.BASE_DOWNLOAD)), target)
-    _print({"files": report.drop("download_id").orderBy("table_name")})
-    accepted = not report.where("accepted").isEmpty()
-    if accepted:
-        _print({"largest vocabularies": largest_vocabularies(target["concept"])})
-    return accepted
-
-
-def _merge_vocabulary(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Top up the stored vocabulary with the new rows of a later download."""
-    target = Database(spark, args.vocabulary)
-    if args.copy_from:
-        vocabulary.copy(Database(spark, args.copy_from), target)
-    merged = vocabulary.merge(Downloads(read_download(spark, args.download, args.download_id)), target)
-    _print({"merged": merged.orderBy("table_name"), "largest vocabularies": largest_vocabularies(target["concept"])})
-    return not merged.isEmpty()
-
-
-def _cohorts(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Generate cohorts into the cohort table, leaving other cohorts as they are."""
-    chosen = [COHORTS_BY_NAME[name] for name in dict.fromkeys(args.cohorts)]
-    sizes = cohorts.write_cohorts(Database(spark, args.cdm), Database(spark, args.results or args.cdm), chosen)
-    _print({"cohorts": sizes.orderBy("cohort_definition_id")})
-    return True
-
-
-def _dashboard(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Run the quality checks that have tolerances, and save their results."""
-    cdm = Database(spark, args.cdm, as_stored=True)
-    overrides = [dashboard.LIFETIME_RECORDS] if args.lifetime_records else []
-    overrides += dashboard.read_overrides(spark, args.overrides) if args.overrides else []
-    if args.catalogue:
-        results = stage(catalogue.run_catalogue(spark, cdm, args.today, overrides, args.exclude), "catalogue")
-        save_results(results, args.results)
-    else:
-        results = run_dashboard(spark, cdm, args.results, args.today, overrides, args.exclude)
-    troubled = results.where("failed OR error IS NOT NULL").orderBy("check_name", "field")
-    _print({"failed or errored": troubled.drop("note"), "summary": dashboard.summarise(results)})
-    return troubled.isEmpty()
-
-
-def _reconcile(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Check bulk exports against their manifests, and saved searches against their totals."""
-    deliveries = Deliveries.open(spark, args.source)
-    findings = stage(audits.manifest_findings(deliveries), "findings")
-    exports = audits.export_verdicts(findings)
-    searches = audits.search_completeness(deliveries.files).where("NOT complete")
-    _print({"exports": exports, "files in question": findings.where("verdict <> 'ok'"), "short searches": searches})
-    return exports.where("NOT complete").isEmpty() and searches.isEmpty()
-
-
-def _export(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Export resources as NDJSON files, split by type."""
-    _print({"export": bulk.export_by_type(Deliveries.open(spark, args.source), args.output, args.types, args.since)})
-    return True
-
-
-def _bundles(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Export one self-contained Bundle per patient."""
-    sizes = bundles.export_bundles(Deliveries.open(spark, args.source), args.output, args.file_per_patient)
-    totals = sizes.selectExpr("count(*) AS bundles", "sum(n_entries) AS entries", "sum(n_missing) AS missing")
-    _print({"bundles": totals, "resources written": bundles.read_census(spark, args.output)})
-    return True
-
-
-def _watch(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Run a streaming job over a folder of tables."""
-    job = _STREAM_JOBS[args.job](Database(spark, args.tables), args.state)
-    job.start(args.every, args.files_per_batch).awaitTermination()
-    _print({args.job: job.result()})
-    return True
-
-
-def _train(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Learn and save the five-year diabetes model."""
-    scored = prediction.train(Database(spark, args.cdm), prediction.DIABETES_IN_FIVE_YEARS, args.model)
-    print("held out:", prediction.assess(scored.where("held_out")))
-    return True
-
-
-def _score(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Apply a saved diabetes model to another site's tables."""
-    model = RiskModel.load(spark, args.model)
-    results = Database(spark, args.output)
-    results.write("risk", prediction.apply_model(Database(spark, args.cdm), prediction.DIABETES_IN_FIVE_YEARS, model))
-    print("at this site:", prediction.assess(results["risk"]))
-    return True
-
-
-def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Run one of the ready-made queries over a folder of tables."""
-    rows = all_queries()[args.query](spark, args.tables)
-    if args.output:
-        results = Database(spark, args.output)
-        results.write(args.query, rows)
-        rows = results[args.query]
-    _print({args.query: rows})
-    return True
+_RELEASE = "--name --abbreviation --holder"
+
+# Each command with its required and its optional arguments.
+_COMMANDS = (
+    (commands.convert, "--source --cdm", f"--vocabulary --today {_RELEASE}"),
+    (commands.check, "--cdm", "--today"),
+    (commands.update, "--source --state", f"--vocabulary --publish {_RELEASE}"),
+    (commands.load_vocabulary, "--download --vocabulary", ""),
+    (commands.merge_vocabulary, "--download --download-id --vocabulary", "--copy-from"),
+    (commands.cohorts, "--cdm", "--cohorts --results"),
+    (commands.dashboard, "--cdm --results", "--overrides --lifetime-records --exclude --catalogue --today"),
+    (commands.flatten, "--source --output", ""),
+    (commands.reconcile, "--source", "--results"),
+    (commands.export, "--source --output", "--types --since"),
+    (commands.bundles, "--source --output", "--file-per-patient"),
+    (commands.watch, "job --tables --state", "--every --files-per-batch"),
+    (commands.train, "--cdm --model", ""),
+    (commands.score, "--cdm --model --output", ""),
+    (commands.query, "query --tables", "--output"),
+)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chartloom", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
-    commands = parser.add_subparsers(required=True, metavar="command")
-    folders = {
-        "source": "raw .json and .ndjson files, or the landing tables",
-        "cdm": "the CDM tables",
-        "download": "the .csv files of a vocabulary download",
-        "vocabulary": "the stored vocabulary",
-        "state": "what the job keeps between runs",
-        "results": "where to save the results",
-        "output": "where to write",
-        "tables": "the input tables",
-        "model": "the saved model",
-    }
-
-    def command(run: Command, *required: str, optional: Sequence[str] = ()) -> argparse.ArgumentParser:
-        name, summary = run.__name__.lstrip("_").replace("_", "-"), inspect.getdoc(run)
-        options = commands.add_parser(name, help=summary, description=summary)
-        options.set_defaults(run=run)
-        for folder in (*required, *optional):
-            options.add_argument(f"--{folder}", required=folder in required, metavar="FOLDER", help=folders[folder])
-        return options
-
-    converting = command(_convert, "source", "cdm", optional=["vocabulary"])
-    checking = command(_check, "cdm")
-    updating = command(_update, "source", "state", optional=["vocabulary"])
-    updating.add_argument("--publish", metavar="FOLDER", help="also write the result as a plain CDM database")
-    for options in (converting, updating):
-        for label in ("name", "abbreviation", "holder"):
-            options.add_argument(f"--{label}", default=getattr(convert.Release, label), help="recorded in cdm_source")
-
-    command(_load_vocabulary, "download", "vocabulary")
-    merging = command(_merge_vocabulary, "download", "vocabulary")
-    merging.add_argument("--download-id", type=int, required=True, help="a number of its own, such as its date")
-    merging.add_argument("--copy-from", metavar="FOLDER", help="start from a copy of this vocabulary")
-
-    generating = command(_cohorts, "cdm", optional=["results"])
-    generating.add_argument("--cohorts", nargs="+", choices=COHORTS_BY_NAME, default=[c.name for c in STUDY_COHORTS])
-
-    auditing = command(_dashboard, "cdm", "results")
-    auditing.add_argument("--overrides", metavar="CSV", help="check_name, field, tolerance_pct, bound, reason")
-    auditing.add_argument("--lifetime-records", action="store_true", help="accept dates back to 1850")
-    auditing.add_argument("--exclude", nargs="+", default=(), metavar="TABLE", help="tables not to check")
-    auditing.add_argument("--catalogue", action="store_true", help="check every table, field and concept")
-    for options in (converting, checking, auditing):
-        options.add_argument("--today", type=date.fromisoformat, default=date.today(), help="the day to judge by")
-
-    command(_reconcile, "source")
-    exporting = command(_export, "source", "output")
-    exporting.add_argument("--types", nargs="+", default=MAPPED_TYPES, metavar="TYPE")
-    exporting.add_argument("--since", type=datetime.fromisoformat, help="only what changed after this instant")
-    bundling = command(_bundles, "source", "output")
-    bundling.add_argument("--file-per-patient", action="store_true", help="instead of one Bundle per line")
-
-    watching = command(_watch, "tables", "state")
-    watching.add_argument("job", choices=_STREAM_JOBS)
-    watching.add_argument("--every", metavar="INTERVAL", help="keep watching, such as '1 minute'; else catch up and stop")
-    watching.add_argument("--files-per-batch", type=int)
-
-    command(_train, "cdm", "model")
-    command(_score, "cdm", "model", "output")
-    command(_query, "tables", optional=["output"]).add_argument("query", choices=all_queries(), metavar="query")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    for run, required, optional in _COMMANDS:
+        summary = inspect.getdoc(run)
+        command = subparsers.add_parser(run.__name__.replace("_", "-"), help=summary, description=summary)
+        command.set_defaults(run=run)
+        for name in required.split():
+            command.add_argument(name, **_ARGUMENTS[name]).required = True
+        for name in optional.split():
+            command.add_argument(name, **_ARGUMENTS[name])
     return parser
 
 

@@ -45,7 +45,10 @@ def included_spans(entries: DataFrame, cohort: Cohort) -> DataFrame:
 def cohort_rows(entries: DataFrame, cohort: Cohort) -> DataFrame:
     """The rows of the `cohort` table that follow from `entry_days`."""
     spans = included_spans(entries, cohort)
-    merged = stages.first_entries(spans) if cohort.enters_once else collapse_intervals(spans, ["person_id"], cohort.pad_days)
+    if cohort.enters_once:
+        merged = stages.first_entries(spans)
+    else:
+        merged = collapse_intervals(spans, ["person_id"], cohort.pad_days)
     return merged.selectExpr(f"{cohort.cohort_id} AS cohort_definition_id", *SPAN_COLUMNS)
 
 
@@ -67,7 +70,9 @@ def index_first(cdm: Tables, cohort: Cohort) -> DataFrame:
         .join(cdm["person"].select("person_id", "year_of_birth").distinct(), "person_id")
         .join(observed, "person_id", "left_semi")
         .selectExpr(
-            "person_id AS subject_id", "start_date AS index_date", "year(start_date) - year_of_birth AS age_at_index"
+            "person_id AS subject_id",
+            "start_date AS index_date",
+            "year(start_date) - year_of_birth AS age_at_index",
         )
         .where(f"age_at_index >= {cohort.min_age or 0}")
     )
@@ -81,7 +86,10 @@ def compare_orders(cdm: Tables, cohort: Cohort) -> DataFrame:
     firsts = stages.first_occurrences(stages.matching_events(cdm, cohort.table, cohort.roots))
     members = generate(cdm, cohort).selectExpr("subject_id", "cohort_start_date AS first_qualifying_date")
     shift = "datediff(first_qualifying_date, first_diagnosis_date)"
-    membership = f"CASE WHEN {shift} = 0 THEN 'both' WHEN {shift} > 0 THEN 'filter_first_only' ELSE 'neither' END"
+    membership = f"""CASE
+        WHEN {shift} = 0 THEN 'both'
+        WHEN {shift} > 0 THEN 'filter_first_only'
+        ELSE 'neither' END"""
     return (
         firsts.selectExpr("person_id AS subject_id", "start_date AS first_diagnosis_date")
         .join(members, "subject_id", "left")

@@ -71,7 +71,9 @@ def with_rule_masks(entries: DataFrame, cdm: Tables, rules: Sequence[Rule]) -> D
     if not rules:
         return with_exprs(entries, rule_mask="0L")
     entries = stage(entries, "entries")
-    hits = union_all(rule(entries, cdm).selectExpr(*_DAY, f"{1 << n}L AS bit") for n, rule in enumerate(rules))
+    hits = union_all(
+        rule(entries, cdm).selectExpr(*_DAY, f"{1 << n}L AS bit") for n, rule in enumerate(rules)
+    )
     masks = hits.groupBy(*_DAY).agg(*exprs("bit_or(bit) AS rule_mask"))
     return entries.join(masks, _DAY, "left").fillna(0, ["rule_mask"])
 
@@ -82,9 +84,12 @@ def ranked_days(masked: DataFrame) -> DataFrame:
     The best meets most rules; ties go to the lowest first rule met, then to the earliest.
     """
     earlier = "OVER (PARTITION BY person_id ORDER BY start_date ROWS UNBOUNDED PRECEDING)"
-    by_merit = "OVER (PARTITION BY person_id ORDER BY bit_count(rule_mask) DESC, rule_mask & -rule_mask, start_date)"
+    merit = "bit_count(rule_mask) DESC, rule_mask & -rule_mask, start_date"
+    by_merit = f"OVER (PARTITION BY person_id ORDER BY {merit})"
     return masked.selectExpr(
-        "*", f"sum(events) {earlier} - events + 1 AS first_event_id", f"row_number() {by_merit} = 1 AS is_best"
+        "*",
+        f"sum(events) {earlier} - events + 1 AS first_event_id",
+        f"row_number() {by_merit} = 1 AS is_best",
     )
 
 
@@ -122,7 +127,8 @@ def _events_where(condition: str) -> str:
 
 
 def _totals(rule_count: int) -> tuple[str, str]:
-    return "sum(person_count) AS base_count", f"{_events_where(f'rule_mask = {full_mask(rule_count)}')} AS final_count"
+    meeting_all = _events_where(f"rule_mask = {full_mask(rule_count)}")
+    return "sum(person_count) AS base_count", f"{meeting_all} AS final_count"
 
 
 def attrition_summary(mask_counts: DataFrame, rule_count: int) -> DataFrame:

@@ -52,13 +52,14 @@ def cohort_order_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def cohort_from_source_files(spark: SparkSession, folder: str) -> DataFrame:
     """The adult hypertension cohort straight from raw deliveries, without writing a CDM first."""
     tables = Database(spark, folder)
-    conversion = Conversion.of(Deliveries.from_tables(spark, folder), tables, CLINICAL_TYPES)
+    conversion = Conversion.of(Deliveries.open(spark, folder), tables, CLINICAL_TYPES)
     cdm = conversion.clinical_preview()
     spans = periods.event_spans(pooled_events(cdm, periods.PERIOD_SOURCES))
     cdm["observation_period"] = spans.selectExpr(*periods.PERIOD_COLUMNS)
     cdm.update({name: tables[name] for name in ("concept", "concept_ancestor")})
     patients = cdm["person"].selectExpr("person_id AS subject_id", "person_source_value")
-    return patients.join(generate.generate(cdm, HYPERTENSION_ADULTS), "subject_id").drop("cohort_definition_id")
+    members = generate.generate(cdm, HYPERTENSION_ADULTS).drop("cohort_definition_id")
+    return patients.join(members, "subject_id")
 
 
 def cohort_collapsed_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +92,8 @@ def cohort_with_inclusion_rules(spark: SparkSession, folder: str) -> DataFrame:
     """People from their earliest hypertension entry event that meets all three inclusion rules."""
     spans = generate.included_spans(_screened_entries(spark, folder), SCREENED_HYPERTENSION)
     subject, *dates = generate.SPAN_COLUMNS
-    return stages.first_entries(spans, "first_event_id").selectExpr(subject, "first_event_id AS event_id", *dates)
+    firsts = stages.first_entries(spans, "first_event_id")
+    return firsts.selectExpr(subject, "first_event_id AS event_id", *dates)
 
 
 def cohort_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,13 @@ from chartloom.schemas.concepts import FEMALE, MALE
 
 _TABLES = {"Patient": "person", "Organization": "care_site", "Practitioner": "provider"}
 
+_LINK_KEYS = {
+    "person": "patient_key",
+    "provider": "provider_key",
+    "care_site": "care_site_key",
+    "visit_occurrence": "visit_key",
+}
+
 _COLUMNS = (
     *ORIGIN,
     "birth_text",
@@ -40,7 +47,8 @@ def judge_entities(records: DataFrame, loaded: DataFrame | None = None) -> DataF
     copies = entities.selectExpr(*identity, f"{new_copy} AS copy")
     if loaded is not None:
         copies = copies.union(loaded.selectExpr(*identity, "struct(false AS is_new, file_path, pos)"))
-    first_copies = copies.where("resource_type <> 'Patient'").groupBy(*identity).agg(*exprs("min(copy) AS first_copy"))
+    copies = copies.where("resource_type <> 'Patient'")
+    first_copies = copies.groupBy(*identity).agg(*exprs("min(copy) AS first_copy"))
     destination = f"""CASE
         WHEN fault IS NOT NULL THEN 'rejected'
         WHEN first_copy <> {new_copy} THEN 'duplicate'
@@ -49,13 +57,14 @@ def judge_entities(records: DataFrame, loaded: DataFrame | None = None) -> DataF
     return compared.selectExpr(*_COLUMNS, f"{destination} AS destination", "fault AS reason")
 
 
-def crosswalk(numbered: DataFrame, table: str, key: str) -> DataFrame:
-    """(key, <table>_id): one row per source id, so a join with it never doubles a row.
+def crosswalk(numbered: DataFrame, table: str) -> DataFrame:
+    """The key by which records point at `table`, and its id. One row per key, so joins double nothing.
 
     Where several rows loaded under one source id, the last one receives the links.
     """
     rows = numbered.where(f"destination = '{table}' AND resource_id IS NOT NULL")
-    return rows.groupBy(*exprs(f"resource_id AS {key}")).agg(*exprs(f"max(row_id) AS {table}_id"))
+    by_key = rows.groupBy(*exprs(f"resource_id AS {_LINK_KEYS[table]}"))
+    return by_key.agg(*exprs(f"max(row_id) AS {table}_id"))
 
 
 def resolve_gender(entities: DataFrame, concept: DataFrame) -> DataFrame:

@@ -43,6 +43,10 @@ class Route:
     type_concept: int = EHR_RECORD
     rejects_other_domains: bool = False
 
+    def table_of_domain(self) -> str:
+        """The table for a fact's `domain_id` as SQL; null if this route has none for it."""
+        return translate("domain_id", {table.domain: table.name for table in (self.home, *self.elsewhere)})
+
 
 ROUTES = {
     "Condition": Route(CONDITION, (OBSERVATION, MEASUREMENT, PROCEDURE, DRUG), rejects_other_domains=True),
@@ -84,14 +88,9 @@ def resolve_units(facts: DataFrame, code_map: DataFrame, keys_like: DataFrame |
 
 def route_by_domain(facts: DataFrame) -> DataFrame:
     """Give linked and translated facts their `destination`, and the values that table takes."""
-    domain_table = choose(
-        "resource_type",
-        {
-            name: translate("domain_id", {table.domain: table.name for table in (route.home, *route.elsewhere)})
-            for name, route in ROUTES.items()
-        },
-    )
-    is_strict = one_of("resource_type", (name for name, route in ROUTES.items() if route.rejects_other_domains))
+    domain_table = choose("resource_type", {name: route.table_of_domain() for name, route in ROUTES.items()})
+    strict_types = [name for name, route in ROUTES.items() if route.rejects_other_domains]
+    is_strict = one_of("resource_type", strict_types)
     reason = f"""CASE
         WHEN person_id IS NULL THEN 'unknown_patient'
         WHEN fault IS NOT NULL THEN fault

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chartloom.conversion.entities import resolve_gender
 from chartloom.conversion.facts import HOME_TABLE
+from chartloom.functions.literals import stack
 from chartloom.operators.frames import exprs
 
 
@@ -28,7 +29,11 @@ _GENDER = ("gender_source_value",)
 ENTITY_ISSUES = (
     Issue("gender_absent", f"{_NO_GENDER} AND gender_source_value IS NULL"),
     Issue("gender_not_in_vocabulary", f"{_NO_GENDER} AND named_gender IS NOT NULL", _GENDER),
-    Issue("gender_unmapped", f"{_IS_PERSON} AND named_gender IS NULL AND gender_source_value IS NOT NULL", _GENDER),
+    Issue(
+        "gender_unmapped",
+        f"{_IS_PERSON} AND named_gender IS NULL AND gender_source_value IS NOT NULL",
+        _GENDER,
+    ),
     Issue("birth_year_only", f"{_IS_PERSON} AND length(birth_text) = 4"),
     Issue("birth_day_missing", f"{_IS_PERSON} AND length(birth_text) = 7"),
     Issue("race_absent", f"{_IS_PERSON} AND race_source_value IS NULL"),
@@ -49,10 +54,14 @@ FACT_ISSUES = (
     Issue("unknown_code_system", "outcome = 'unknown_code_system'", ("code_system",)),
     Issue("code_not_found", "outcome = 'code_not_found'", ("vocabulary_id", "source_value")),
     Issue("no_standard_target", "outcome = 'no_standard_target'", ("source_concept_id",)),
-    Issue("mapped_to_standard", "outcome = 'mapped_to_standard'", ("source_concept_id", "resolved_concept_id")),
+    Issue(
+        "mapped_to_standard", "outcome = 'mapped_to_standard'", ("source_concept_id", "resolved_concept_id")
+    ),
     Issue("domain_refused", "concept_id <> resolved_concept_id", ("resolved_concept_id", "domain_id")),
     Issue(
-        "rerouted", f"resource_type IN ('Condition', 'Procedure') AND destination <> {HOME_TABLE}", ("destination",)
+        "rerouted",
+        f"resource_type IN ('Condition', 'Procedure') AND destination <> {HOME_TABLE}",
+        ("destination",),
     ),
     Issue("drug_duration_unknown", "resource_type = 'MedicationRequest'"),
     Issue("device_date_is_manufacture", "resource_type = 'Device'"),
@@ -71,7 +80,7 @@ def count_issues(rows: DataFrame, issues: tuple[Issue, ...]) -> DataFrame:
 
     return (
         rows.where("reason IS NULL")
-        .selectExpr(f"stack({len(issues)}, {', '.join(map(raised, issues))}) AS (issue, detail)")
+        .selectExpr(stack([raised(issue) for issue in issues], "issue, detail"))
         .where("detail IS NOT NULL")
         .groupBy("issue", "detail")
         .agg(*exprs("count(*) AS n"))
@@ -80,7 +89,8 @@ def count_issues(rows: DataFrame, issues: tuple[Issue, ...]) -> DataFrame:
 
 def count_entity_issues(entities: DataFrame, visits: DataFrame, concept: DataFrame) -> DataFrame:
     """The notes on persons, providers and visits."""
-    return count_issues(resolve_gender(entities, concept), ENTITY_ISSUES).union(count_issues(visits, VISIT_ISSUES))
+    on_entities = count_issues(resolve_gender(entities, concept), ENTITY_ISSUES)
+    return on_entities.union(count_issues(visits, VISIT_ISSUES))
 
 
 def most_frequent(issues: DataFrame, k: int = 10) -> DataFrame:

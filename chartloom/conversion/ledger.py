@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,7 @@ from chartloom.conversion.facts import fact_rows
 from chartloom.conversion.records import ORIGIN
 from chartloom.conversion.resources import LOAD_ORDER
 from chartloom.conversion.visits import visit_rows
+from chartloom.functions.dates import timestamp_literal
 from chartloom.functions.text import base_name
 from chartloom.operators.frames import exprs, union_all
 from chartloom.schemas.cdm import FACT_TABLES
@@ -40,7 +42,9 @@ class Ledger:
     def rejects(self) -> DataFrame:
         """Everything refused, with its place and the first reason that applies."""
         rejected = self.outcomes().where("reason IS NOT NULL")
-        return rejected.selectExpr(*LOAD_ORDER, "resource_type", "coalesce(resource_id, '?') AS source_id", "reason")
+        return rejected.selectExpr(
+            *LOAD_ORDER, "resource_type", "coalesce(resource_id, '?') AS source_id", "reason"
+        )
 
     def routing(self) -> DataFrame:
         """(resource_type, destination, n) over all readable resources."""
@@ -51,8 +55,9 @@ class Ledger:
             .agg(*exprs("count(*) AS n"))
         )
 
-    def provenance(self) -> DataFrame:
-        """For every loaded row, the file and resource that produced it."""
+    def provenance(self, loaded_at: datetime | None = None) -> DataFrame:
+        """For every loaded row, the file and resource that produced it, and the time of loading if given."""
+        stamp = [f"{timestamp_literal(loaded_at)} AS loaded_at"] if loaded_at else []
         parts = (self.entities, self.visits, self.facts)
         return (
             union_all(part.select(*ORIGIN, "destination", "row_id") for part in parts)
@@ -63,6 +68,7 @@ class Ledger:
                 f"{base_name('file_path')} AS source_file",
                 "resource_type AS source_resource",
                 "coalesce(resource_id, '<no id>') AS source_id",
+                *stamp,
             )
         )
 
@@ -93,7 +99,9 @@ def health_system_tables(entities: DataFrame, concept: DataFrame) -> dict[str, D
 def judge_others(records: DataFrame) -> DataFrame:
     """Malformed input is rejected; resources of unmapped types are ignored."""
     others = records.where("kind = 'other'")
-    return others.selectExpr(*ORIGIN, "if(fault IS NULL, 'ignored', 'rejected') AS destination", "fault AS reason")
+    return others.selectExpr(
+        *ORIGIN, "if(fault IS NULL, 'ignored', 'rejected') AS destination", "fault AS reason"
+    )
 
 
 def earliest_rejects(rejects: DataFrame, k: int = 8) -> DataFrame:

@@ -1,44 +1,44 @@
-"""Each stage of the conversion as a query over a folder with the landing and vocabulary tables."""
+"""Each stage of the conversion as a query over a folder with the landing and vocabulary tables.
+
+Those that write tables take an `output` folder; without one they write to scratch space.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.conversion import entities, issues, resources
-from chartloom.conversion.facts import fact_records
+from chartloom.conversion import entities, issues
+from chartloom.conversion.facts import fact_records, fact_rows
 from chartloom.conversion.ledger import earliest_rejects
-from chartloom.conversion.records import ORIGIN
-from chartloom.conversion.resources import LOAD_ORDER
+from chartloom.conversion.resources import LOAD_ORDER, link_keys, resource_texts
 from chartloom.conversion.run import Conversion
 from chartloom.conversion.visits import visit_rows
-from chartloom.quality import builtin, tracing
+from chartloom.plans.deliveries import stage_resources
+from chartloom.quality import mapping, tracing
+from chartloom.schemas.cdm import FACT_TABLES
 from chartloom.schemas.fhir import CLINICAL_TYPES, ENTITY_TYPES, FACT_TYPES
 from chartloom.sources.database import Database
 from chartloom.sources.deliveries import Deliveries
-from chartloom.sources.scratch import stage
 from chartloom.vocabulary import codes
 
 _MAPPED_COLUMNS = ("concept_id", "source_concept_id", "source_value", "type_concept_id", "start_date")
 
 
-def _texts(spark: SparkSession, folder: str) -> DataFrame:
-    return resources.resource_texts(Deliveries.from_tables(spark, folder))
-
-
 def _conversion(spark: SparkSession, folder: str, types: Sequence[str] | None = None) -> Conversion:
-    return Conversion.of(Deliveries.from_tables(spark, folder), Database(spark, folder), types)
+    return Conversion.of(Deliveries.open(spark, folder), Database(spark, folder), types)
 
 
-def read_resources(spark: SparkSession, folder: str) -> DataFrame:
-    """Every delivered resource with its place, type and id; unreadable input is flagged, not dropped."""
-    return resources.parse_resources(_texts(spark, folder)).select(*ORIGIN, "malformed")
+def read_resources(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Stage every delivered resource, and list its place, type and id; unreadable input is flagged."""
+    return stage_resources(Deliveries.open(spark, folder), Database.for_output(spark, output)).drop("json")
 
 
 def reference_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The join key and the written form of every link to a patient, visit or site."""
-    return resources.link_keys(_texts(spark, folder))
+    return link_keys(resource_texts(Deliveries.open(spark, folder)))
 
 
 def resolve_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +52,7 @@ def resolve_codes(spark: SparkSession, folder: str) -> DataFrame:
 def load_persons(spark: SparkSession, folder: str) -> DataFrame:
     """Patients as rows of `person`."""
     conversion = _conversion(spark, folder, ["Patient"])
-    return entities.person_rows(conversion.entities, conversion.vocabulary_table("concept"))
+    return entities.person_rows(conversion.entities, conversion.vocabulary["concept"])
 
 
 def load_locations(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +70,7 @@ def load_care_sites(spark: SparkSession, folder: str) -> DataFrame:
 def load_providers(spark: SparkSession, folder: str) -> DataFrame:
     """The first copy of each practitioner as a row of `provider`."""
     conversion = _conversion(spark, folder, ["Practitioner"])
-    return entities.provider_rows(conversion.entities, conversion.vocabulary_table("concept"))
+    return entities.provider_rows(conversion.entities, conversion.vocabulary["concept"])
 
 
 def load_visits(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +86,8 @@ def link_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _loaded(facts: DataFrame, *columns: str) -> DataFrame:
-    return facts.where("reason IS NULL").selectExpr(*LOAD_ORDER, "destination AS cdm_table", "person_id", *columns)
+    loaded = facts.where("reason IS NULL")
+    return loaded.selectExpr(*LOAD_ORDER, "destination AS cdm_table", "person_id", *columns)
 
 
 def _mapped(spark: SparkSession, folder: str, resource_type: str, *values: str) -> DataFrame:
@@ -106,8 +107,8 @@ def map_conditions(spark: SparkSession, folder: str) -> DataFrame:
 
 def map_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Observations as measurements or observations, with their values and units."""
-    values = ("value_as_number", "value_source_value", "value_as_string", "unit_concept_id", "unit_source_value")
-    return _mapped_with_visit(spark, folder, "Observation", *values)
+    values = ("value_as_number", "value_source_value", "value_as_string")
+    return _mapped_with_visit(spark, folder, "Observation", *values, "unit_concept_id", "unit_source_value")
 
 
 def map_prescriptions(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,10 +141,12 @@ def map_devices(spark: SparkSession, folder: str) -> DataFrame:
     return _mapped(spark, folder, "Device", "unique_device_id")
 
 
-def assemble_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """The facts of all types in their six tables, each table with one gapless id sequence."""
-    loaded = _conversion(spark, folder, CLINICAL_TYPES).facts.where("reason IS NULL")
-    return loaded.selectExpr(
+def assemble_facts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the six clinical tables, each with one gapless id sequence, and list their rows."""
+    facts = _conversion(spark, folder, CLINICAL_TYPES).facts
+    tables = {table.name: fact_rows(facts, table) for table in FACT_TABLES}
+    Database.for_output(spark, output).write_all(tables)
+    return facts.where("reason IS NULL").selectExpr(
         "destination AS cdm_table",
         "row_id",
         "resource_type",
@@ -158,25 +161,27 @@ def assemble_facts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def write_provenance(spark: SparkSession, folder: str) -> DataFrame:
-    """For every loaded row, the file and resource that produced it."""
-    return _conversion(spark, folder).ledger().provenance()
+def write_provenance(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write, for every loaded row, the file and resource that produced it."""
+    provenance = _conversion(spark, folder).ledger().provenance(datetime.now(UTC))
+    return Database.for_output(spark, output).write("etl_provenance", provenance).drop("loaded_at")
 
 
-def rejected_resources(spark: SparkSession, folder: str) -> DataFrame:
-    """Everything that the conversion refuses, each with its place and one reason."""
-    return _conversion(spark, folder).dry_run().rejects()
+def rejected_resources(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write everything that the conversion refuses, each with its place and one reason."""
+    rejects = _conversion(spark, folder).dry_run().rejects()
+    return Database.for_output(spark, output).write("etl_rejects", rejects)
 
 
 def first_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The first eight rejects in load order, and how many there are in all."""
-    return earliest_rejects(stage(rejected_resources(spark, folder), "rejects"))
+    return earliest_rejects(rejected_resources(spark, folder))
 
 
 def entity_issues(spark: SparkSession, folder: str) -> DataFrame:
     """How often each note was raised on loaded persons, providers and visits."""
     conversion = _conversion(spark, folder, ["Patient", "Practitioner", "Encounter"])
-    concept = conversion.vocabulary_table("concept")
+    concept = conversion.vocabulary["concept"]
     return issues.count_entity_issues(conversion.entities, conversion.judged_visits, concept)
 
 
@@ -199,7 +204,7 @@ def routing_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def unmapped_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The share of converted rows left on concept 0, per concept field."""
     conversion = _conversion(spark, folder, CLINICAL_TYPES)
-    return builtin.unmapped_rates(spark, conversion.clinical_preview())
+    return mapping.unmapped_rates(spark, conversion.clinical_preview())
 
 
 def trace_suspect_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,9 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.literals import ddl, literal, one_of
+from chartloom.functions.literals import ddl, one_of, stack
 from chartloom.functions.references import has_members, pointer_form, pointer_key, pointer_text
-from chartloom.functions.text import first_given, has_content
+from chartloom.functions.text import first_given, has_content, may_mention
 from chartloom.operators.sizes import spread_if_small
 from chartloom.schemas.fhir import ANY_OBJECT
 from chartloom.sources.deliveries import Deliveries
@@ -89,14 +89,9 @@ def parse_resources(texts: DataFrame, members: Mapping[str, str] | None = None)
 def select_resources(
     texts: DataFrame, types: Sequence[str], members: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """`parse_resources` for the resources of some types only.
-
-    A text that spells none of the type names, and escapes no letter, cannot be of those types and is
-    dropped unparsed.
-    """
+    """`parse_resources` for the resources of some types only. Most others are dropped unparsed."""
     if len(types) <= _MAX_PREFILTERED_TYPES:
-        needles = [f'{name}"' for name in types] + ["\\u00"]
-        texts = texts.where(" OR ".join(f"contains(json, {literal(needle)})" for needle in needles))
+        texts = texts.where(may_mention("json", (f'{name}"' for name in types)))
     return parse_resources(texts, members).where(one_of("resource_type", types))
 
 
@@ -106,11 +101,11 @@ def link_keys(texts: DataFrame) -> DataFrame:
     A logical reference names its target by a business identifier only, so it has no key to join on.
     """
     link = f"struct<reference: variant, identifier: {ANY_OBJECT}>"
-    pairs = ", ".join(f"'{member}', doc.{member}" for member in _LINK_MEMBERS)
+    links = [f"'{member}', doc.{member}" for member in _LINK_MEMBERS]
     is_logical = f"coalesce(string(link.reference), '') = '' AND {has_members('link.identifier')}"
     return (
         parse_resources(texts, dict.fromkeys(_LINK_MEMBERS, link))
-        .selectExpr(*LOAD_ORDER, f"stack({len(_LINK_MEMBERS)}, {pairs}) AS (field, link)")
+        .selectExpr(*LOAD_ORDER, stack(links, "field, link"))
         .where("link IS NOT NULL")
         .selectExpr("*", f"{pointer_text('link.reference')} AS pointer")
         .selectExpr(

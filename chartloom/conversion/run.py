@@ -18,6 +18,7 @@ from chartloom.operators.concurrency import run_together
 from chartloom.operators.frames import with_exprs
 from chartloom.operators.joins import lookup
 from chartloom.operators.numbering import number_rows
+from chartloom.schemas.vocabulary import CORE_TABLES
 from chartloom.sources.database import Tables, table_or_empty
 from chartloom.sources.deliveries import Deliveries
 from chartloom.sources.scratch import stage
@@ -34,7 +35,7 @@ class Conversion:
     def __init__(self, records: DataFrame, vocabulary: Tables):
         self.spark = records.sparkSession
         self.records = records
-        self._vocabulary = vocabulary
+        self.vocabulary = {name: table_or_empty(self.spark, vocabulary, name) for name in CORE_TABLES}
 
     @classmethod
     def of(cls, deliveries: Deliveries, vocabulary: Tables, types: Sequence[str] | None = None) -> Conversion:
@@ -42,14 +43,10 @@ class Conversion:
         records = extract_records(resource_texts(deliveries), types)
         return cls(stage(records, "records", partition_by=["kind"]), vocabulary)
 
-    def vocabulary_table(self, name: str) -> DataFrame:
-        return table_or_empty(self.spark, self._vocabulary, name)
-
     @cached_property
     def code_map(self) -> DataFrame:
         """The translations of the codes in use, which are few however many facts carry them."""
-        tables = map(self.vocabulary_table, ("concept", "concept_relationship"))
-        return stage(code_map_for(codes_in_use(fact_records(self.records)), *tables), "code-map")
+        return stage(code_map_for(codes_in_use(fact_records(self.records)), self.vocabulary), "code-map")
 
     @cached_property
     def entities(self) -> DataFrame:
@@ -57,7 +54,7 @@ class Conversion:
 
     @cached_property
     def person_keys(self) -> DataFrame:
-        return crosswalk(self.entities, "person", "patient_key")
+        return crosswalk(self.entities, "person")
 
     @cached_property
     def judged_visits(self) -> DataFrame:
@@ -65,8 +62,8 @@ class Conversion:
 
     @cached_property
     def visits(self) -> DataFrame:
-        providers = crosswalk(self.entities, "provider", "provider_key")
-        care_sites = crosswalk(self.entities, "care_site", "care_site_key")
+        providers = crosswalk(self.entities, "provider")
+        care_sites = crosswalk(self.entities, "care_site")
         linked = link_staff_and_site(self.judged_visits, providers, care_sites)
         return number_rows(linked, "row_id", LOAD_ORDER, within="destination")
 
@@ -76,7 +73,7 @@ class Conversion:
 
     def link_visits(self, facts: DataFrame) -> DataFrame:
         """Add `visit_occurrence_id`. A fact whose visit did not load is still a fact, so that is null."""
-        visit_keys = crosswalk(self.visits, "visit_occurrence", "visit_key")
+        visit_keys = crosswalk(self.visits, "visit_occurrence")
         return lookup(facts, visit_keys, ["visit_key"], keys_like=fact_records(self.records))
 
     @cached_property
@@ -99,19 +96,19 @@ class Conversion:
 
     def dry_run(self) -> Ledger:
         """Where everything would go, without the sorts that give visits and facts their ids."""
-        unassigned = "CAST(NULL AS bigint)"
-        return self._ledger(
-            with_exprs(self.judged_facts, row_id=unassigned, visit_occurrence_id=unassigned),
-            with_exprs(self.judged_visits, row_id=unassigned, provider_id=unassigned, care_site_id=unassigned),
-        )
+        no_id = "CAST(NULL AS bigint)"
+        facts = with_exprs(self.judged_facts, row_id=no_id, visit_occurrence_id=no_id)
+        visits = with_exprs(self.judged_visits, row_id=no_id, provider_id=no_id, care_site_id=no_id)
+        return self._ledger(facts, visits)
 
     def clinical_preview(self) -> dict[str, DataFrame]:
         """The clinical tables without visit and fact ids, for questions that need no written CDM."""
         ledger = self.dry_run()
-        return replace(ledger, facts=stage(ledger.facts, "facts", partition_by=["destination"])).clinical_tables()
+        facts = stage(ledger.facts, "facts", partition_by=["destination"])
+        return replace(ledger, facts=facts).clinical_tables()
 
     def _ledger(self, facts: DataFrame, visits: DataFrame) -> Ledger:
-        return Ledger(self.entities, visits, facts, judge_others(self.records), self.vocabulary_table("concept"))
+        return Ledger(self.entities, visits, facts, judge_others(self.records), self.vocabulary["concept"])
 
     def _prepare(self, *steps: str) -> None:
         """Run steps that do not depend on each other at the same time."""

@@ -52,7 +52,8 @@ def judge_visits(records: DataFrame, persons: DataFrame) -> DataFrame:
 def link_staff_and_site(visits: DataFrame, providers: DataFrame, care_sites: DataFrame) -> DataFrame:
     """Add `provider_id` and `care_site_id`, null where the visit names none that loaded."""
     staffed = lookup(visits, providers, ["provider_key"])
-    return lookup(staffed, care_sites, ["care_site_key"], keys_like=visits).drop("provider_key", "care_site_key")
+    placed = lookup(staffed, care_sites, ["care_site_key"], keys_like=visits)
+    return placed.drop("provider_key", "care_site_key")
 
 
 def visit_rows(visits: DataFrame) -> DataFrame:

@@ -30,4 +30,6 @@ def statement(name: str) -> str:
             parts[part] = text
 
     add(name)
-    return "WITH " + ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items()) + f"\nSELECT * FROM {name}"
+    return "WITH " + ",\n".join(
+        f"{part} AS (\n{text})" for part, text in parts.items()
+    ) + f"\nSELECT * FROM {name}"

@@ -61,7 +61,8 @@ def ingredient_exposures(exposures: DataFrame, ingredients: DataFrame) -> DataFr
 
     A combination product gives several rows, and a product without an ingredient none.
     """
-    return lookup(exposures.where("drug_concept_id <> 0"), ingredients, ["drug_concept_id"], "inner").selectExpr(
+    mapped = exposures.where("drug_concept_id <> 0")
+    return lookup(mapped, ingredients, ["drug_concept_id"], "inner").selectExpr(
         "drug_exposure_id",
         "concept_id",
         "person_id",
@@ -72,7 +73,8 @@ def ingredient_exposures(exposures: DataFrame, ingredients: DataFrame) -> DataFr
 
 def drug_runs(exposures: DataFrame, vocabulary: Tables, gap_days: int = PERSISTENCE_DAYS) -> DataFrame:
     """Drug eras without ids, in the columns of `collapse_intervals`."""
-    return collapse_intervals(ingredient_exposures(exposures, ingredients_by_product(vocabulary)), ERA_KEY, gap_days)
+    intervals = ingredient_exposures(exposures, ingredients_by_product(vocabulary))
+    return collapse_intervals(intervals, ERA_KEY, gap_days)
 
 
 def condition_runs(conditions: DataFrame, gap_days: int = PERSISTENCE_DAYS) -> DataFrame:
@@ -93,7 +95,8 @@ def drug_era_rows(runs: DataFrame) -> DataFrame:
 
 def condition_era_rows(runs: DataFrame) -> DataFrame:
     """The `condition_era` table from `condition_runs`."""
-    return number_rows(runs, "condition_era_id", ERA_ORDER).selectExpr("condition_era_id", *CONDITION_ERA_COLUMNS)
+    numbered = number_rows(runs, "condition_era_id", ERA_ORDER)
+    return numbered.selectExpr("condition_era_id", *CONDITION_ERA_COLUMNS)
 
 
 def summarise_ingredients(runs: DataFrame, concept: DataFrame) -> DataFrame:
@@ -121,15 +124,25 @@ def count_switches(runs: DataFrame, within_days: int = PERSISTENCE_DAYS) -> Data
     eras = runs.where("start_date <= end_date")
     ending = day_bin("end_date", within_days)
     endings = eras.selectExpr(
-        "person_id", "concept_id AS from_concept_id", "end_date", f"explode(array({ending}, {ending} + 1)) AS bin"
+        "person_id",
+        "concept_id AS from_concept_id",
+        "end_date",
+        f"explode(array({ending}, {ending} + 1)) AS bin",
     )
     starts = eras.selectExpr(
-        "person_id", "concept_id AS to_concept_id", "start_date", f"{day_bin('start_date', within_days)} AS bin"
+        "person_id",
+        "concept_id AS to_concept_id",
+        "start_date",
+        f"{day_bin('start_date', within_days)} AS bin",
     )
     gap = "datediff(start_date, end_date)"
     return (
         endings.join(starts, ["person_id", "bin"])
         .where(f"from_concept_id <> to_concept_id AND {gap} BETWEEN 1 AND {within_days}")
         .groupBy("from_concept_id", "to_concept_id")
-        .agg(*exprs("count(*) AS switches", "count(DISTINCT person_id) AS persons", f"avg({gap}) AS mean_gap_days"))
+        .agg(
+            *exprs(
+                "count(*) AS switches", "count(DISTINCT person_id) AS persons", f"avg({gap}) AS mean_gap_days"
+            )
+        )
     )

@@ -16,6 +16,8 @@ from chartloom.sources.database import Tables
 # The tables whose dates bound a period. A device, for one, is dated by its manufacture, not by care.
 PERIOD_SOURCES = (*CORE_EVENT_TABLES, OBSERVATION)
 
+SPAN_COLUMNS = {"person_id": "bigint", "period_start": "date", "period_end": "date"}
+
 PERIOD_COLUMNS = (
     "person_id",
     "period_start AS observation_period_start_date",
@@ -26,7 +28,10 @@ PERIOD_COLUMNS = (
 
 def event_spans(events: DataFrame, *aggregates: str) -> DataFrame:
     """(person_id, period_start, period_end) from the earliest to the latest date, in batch or stream."""
-    span = ("min(least(start_date, end_date)) AS period_start", "max(greatest(start_date, end_date)) AS period_end")
+    span = (
+        "min(least(start_date, end_date)) AS period_start",
+        "max(greatest(start_date, end_date)) AS period_end",
+    )
     return events.groupBy("person_id").agg(*exprs(*span, *aggregates))
 
 

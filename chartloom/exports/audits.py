@@ -20,7 +20,8 @@ _SEARCH_PAGE = {"resourceType": "string", "total": "bigint", "entry": "array<str
 def census(resources: DataFrame) -> DataFrame:
     """Per resource type: how many there are, in how many files, and how many ids are missing or repeated."""
     typed = resources.where("NOT malformed").selectExpr(
-        "coalesce(resource_type, '?') AS resource_type", "stack(2, true, resource_id, false, file_path) AS (is_id, value)"
+        "coalesce(resource_type, '?') AS resource_type",
+        "stack(2, true, resource_id, false, file_path) AS (is_id, value)",
     )
     return (
         typed.groupBy("resource_type", "is_id", "value")
@@ -45,7 +46,8 @@ def undelivered_targets(resources: DataFrame) -> DataFrame:
 
     Each resource reports both what it is and what it points at, so one aggregation replaces a join.
     """
-    itself = f"if({one_of('resource_type', SHARED_TYPES)}, array(resource_type || '/' || resource_id), array())"
+    is_shared = one_of("resource_type", SHARED_TYPES)
+    itself = f"if({is_shared}, array(resource_type || '/' || resource_id), array())"
     roles = f"stack(3, 'mention', targets, 'resource', array_distinct(targets), 'delivered', {itself})"
     return (
         resources.where("NOT malformed")
@@ -98,7 +100,9 @@ def manifest_findings(deliveries: Deliveries) -> DataFrame:
     landed = (
         deliveries.lines.groupBy("file_path")
         .agg(*exprs(f"count_if({has_content('line_text')}) AS received"))
-        .selectExpr(f"{folder_name('file_path')} AS folder", f"{base_name('file_path')} AS file_name", "received")
+        .selectExpr(
+            f"{folder_name('file_path')} AS folder", f"{base_name('file_path')} AS file_name", "received"
+        )
     )
     listed = contents.selectExpr("manifest_path", "inline(doc.output)").selectExpr(
         "manifest_path", f"{base_name('url')} AS file_name", "count AS expected", "true AS is_listed"

@@ -14,7 +14,8 @@ from chartloom.functions.text import on_one_line
 from chartloom.operators.frames import exprs, literal_table
 from chartloom.schemas.fhir import MAPPED_TYPES, META
 from chartloom.sources.deliveries import Deliveries
-from chartloom.sources.text_files import name_parts, write_text
+from chartloom.sources.filesystem import replacing
+from chartloom.sources.text_files import name_parts
 
 _COUNTS = {"exported": "is_changed", "unchanged": "NOT is_changed", "undated": "is_changed IS NULL"}
 
@@ -40,7 +41,7 @@ def export_by_type(
     judged = resources.selectExpr("resource_type", "json", f"{is_changed} AS is_changed")
     changed = judged.observe(tally, *exprs(*tallies)).where("is_changed")
     folder = f"{output}/ndjson"
-    write_text(changed.selectExpr("resource_type", on_one_line("json")), folder, split_by="resource_type")
+    replacing(changed.selectExpr("resource_type", on_one_line("json")), ["resource_type"]).text(folder)
     name_parts(spark, folder, lambda resource_type, number: f"{resource_type}.{number}.ndjson")
     counts = tally.get
     rows = [(name, *(counts[f"{count}_{n}"] for count in _COUNTS)) for n, name in enumerate(types)]

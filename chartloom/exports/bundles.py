@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.conversion.records import extract_records
-from chartloom.conversion.resources import LOAD_ORDER, resource_texts
-from chartloom.functions.literals import one_of
-from chartloom.functions.references import nested_targets
+from chartloom.conversion.resources import LOAD_ORDER, resource_texts, select_resources
+from chartloom.functions.literals import one_of, translate
+from chartloom.functions.references import nested_targets, pointer_key, pointer_text
 from chartloom.functions.text import on_one_line
 from chartloom.operators.concurrency import run_together
 from chartloom.operators.frames import exprs, union_all
 from chartloom.operators.joins import lookup
-from chartloom.schemas.fhir import CLINICAL_TYPES, SHARED_TYPES
+from chartloom.schemas.fhir import CLINICAL_TYPES, REFERENCE, RESOURCE_SCHEMAS, SHARED_TYPES
 from chartloom.sources.deliveries import Deliveries
+from chartloom.sources.filesystem import replacing
 from chartloom.sources.scratch import stage
-from chartloom.sources.text_files import name_parts, write_text
+from chartloom.sources.text_files import name_parts
 
 # A Bundle of up to this size is assembled in memory and written as one line.
 MAX_LINE_BYTES = 16 * 1024 * 1024
@@ -25,7 +25,8 @@ _ENTRY_ORDER = ("section", *LOAD_ORDER)
 _CONTENT = (*LOAD_ORDER, "resource_type", "resource", "bytes")
 
 _OPENING_TEXT = """'{"resourceType":"Bundle","type":"collection","entry":['"""
-_ENTRY_TEXT = f"""concat(if(section = {_PATIENT}, {_OPENING_TEXT}, ','), '{{"resource":', resource, '}}')"""
+_ENTRY_TEXT = f"""concat(
+    if(section = {_PATIENT}, {_OPENING_TEXT}, ','), '{{"resource":', {on_one_line("resource")}, '}}')"""
 _CLOSING_TEXT = "']}'"
 
 
@@ -35,30 +36,35 @@ def _one_copy(resources: DataFrame, key: str, pick: str, columns: tuple[str, ...
     return resources.where("resource_id IS NOT NULL").groupBy(*exprs(key)).agg(*exprs(*chosen))
 
 
+def _bundled_resources(deliveries: Deliveries) -> DataFrame:
+    """The resources that can be entries, with their section, patient and the shared `targets` they name."""
+    by_patient = (name for name, members in RESOURCE_SCHEMAS.items() if "patient" in members)
+    pointer = f"if({one_of('resource_type', by_patient)}, doc.patient, doc.subject).reference"
+    sections = {"Patient": _PATIENT, **dict.fromkeys(SHARED_TYPES, _SHARED)}
+    links = {"subject": REFERENCE, "patient": REFERENCE}
+    return (
+        select_resources(resource_texts(deliveries), (*CLINICAL_TYPES, *SHARED_TYPES), links)
+        .selectExpr("*", f"{pointer_text(pointer)} AS pointer")
+        .selectExpr(
+            *LOAD_ORDER,
+            "resource_type",
+            "resource_id",
+            f"{pointer_key('pointer')} AS patient_id",
+            "json AS resource",
+            "octet_length(json) AS bytes",
+            f"{nested_targets('json', SHARED_TYPES)} AS targets",
+            f"{translate('resource_type', sections, _CLINICAL)} AS section",
+        )
+    )
+
+
 def bundle_entries(deliveries: Deliveries) -> DataFrame:
     """One row per `patient_id` and entry; `resource` is null for a shared resource that exists nowhere.
 
     A Bundle holds the Patient's last copy, all their encounters and facts whatever their status, and the
     first copy of each shared resource that those point at. Pointers in shared resources are not followed.
     """
-    texts = resource_texts(deliveries).selectExpr("*", f"{on_one_line('json')} AS resource")
-    resources = stage(
-        extract_records(texts)
-        .where(one_of("resource_type", (*CLINICAL_TYPES, *SHARED_TYPES)))
-        .selectExpr(
-            *LOAD_ORDER,
-            "resource_type",
-            "resource_id",
-            "patient_key AS patient_id",
-            "resource",
-            "octet_length(resource) AS bytes",
-            f"{nested_targets('resource', SHARED_TYPES)} AS targets",
-            f"""CASE WHEN resource_type = 'Patient' THEN {_PATIENT}
-                WHEN {one_of("resource_type", SHARED_TYPES)} THEN {_SHARED} ELSE {_CLINICAL} END AS section""",
-        ),
-        "resources",
-        partition_by=["section"],
-    )
+    resources = stage(_bundled_resources(deliveries), "resources", partition_by=["section"])
     patients, clinical, shared = (resources.where(f"section = {n}") for n in (_PATIENT, _CLINICAL, _SHARED))
     known = patients.selectExpr("resource_id AS patient_id").distinct()
     own = union_all(
@@ -73,16 +79,19 @@ def bundle_entries(deliveries: Deliveries) -> DataFrame:
 
 
 def _write_whole(entries: DataFrame, path: str, file_per_patient: bool) -> None:
+    """Assemble each Bundle in memory. Only for patients whose entries are known to be small in all."""
     ordered = f"sort_array(collect_list(struct({', '.join(_ENTRY_ORDER)}, {_ENTRY_TEXT} AS text)))"
-    bundles = entries.groupBy("patient_id").agg(*exprs(f"array_join({ordered}.text, '') || {_CLOSING_TEXT} AS bundle"))
+    whole = f"array_join({ordered}.text, '') || {_CLOSING_TEXT}"
+    bundles = entries.groupBy("patient_id").agg(*exprs(f"{whole} AS bundle"))
     if file_per_patient:
-        write_text(bundles, path, split_by="patient_id")
+        replacing(bundles, ["patient_id"]).text(path)
         name_parts(entries.sparkSession, path, lambda patient, number: "bundle.json")
     else:
-        write_text(bundles.select("bundle"), path)
+        replacing(bundles.select("bundle")).text(path)
 
 
 def _write_pieces(entries: DataFrame, patients: DataFrame, path: str) -> None:
+    """Sort the lines of the Bundles into ranges, and let each task write its range."""
     lines = union_all(
         [
             entries.selectExpr("patient_id", *_ENTRY_ORDER, f"{_ENTRY_TEXT} AS text"),
@@ -91,10 +100,12 @@ def _write_pieces(entries: DataFrame, patients: DataFrame, path: str) -> None:
     )
     order = ("patient_id", *_ENTRY_ORDER)
     ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order).select("patient_id", "text")
-    write_text(ordered, path, split_by="patient_id")
+    replacing(ordered, ["patient_id"]).text(path)
 
 
-def export_bundles(deliveries: Deliveries, output: str, file_per_patient: bool = False, max_line_bytes: int = MAX_LINE_BYTES) -> DataFrame:
+def export_bundles(
+    deliveries: Deliveries, output: str, file_per_patient: bool = False, max_line_bytes: int = MAX_LINE_BYTES
+) -> DataFrame:
     """Write every patient's Bundle, replacing earlier ones, and return the entry counts per patient.
 
     `<output>/bundles` has one Bundle per line, or, for a population small enough to have a file each,
@@ -119,11 +130,13 @@ def export_bundles(deliveries: Deliveries, output: str, file_per_patient: bool =
     present = entries.where("bytes IS NOT NULL")
     sized = lookup(present, large, ["patient_id"])
     census = present.groupBy("resource_type").agg(*exprs("count(*) AS resources"))
+    # Most populations have no large record, and then the entries need not be read a second time.
+    pieces = sized.limit(0) if large.isEmpty() else sized.where("is_large")
     run_together(
         entries.sparkSession,
         [
             lambda: _write_whole(sized.where("is_large IS NULL"), f"{output}/bundles", file_per_patient),
-            lambda: _write_pieces(sized.where("is_large"), large, f"{output}/large_bundles"),
+            lambda: _write_pieces(pieces, large, f"{output}/large_bundles"),
             lambda: census.write.json(f"{output}/census", mode="overwrite"),
         ],
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.conversion.resources import parse_resources, resource_texts
 from chartloom.exports import audits, bulk, bundles
+from chartloom.plans.deliveries import reconcile_exports
 from chartloom.sources.database import Database
 from chartloom.sources.deliveries import Deliveries
 from chartloom.sources.scratch import scratch_path
@@ -16,7 +17,7 @@ START_OF_2020 = datetime(2020, 1, 1, tzinfo=UTC)
 
 
 def _resources(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_resources(resource_texts(Deliveries.from_tables(spark, folder)))
+    return parse_resources(resource_texts(Deliveries.open(spark, folder)))
 
 
 def resource_census(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,22 +35,22 @@ def reconcile_search_totals(spark: SparkSession, folder: str) -> DataFrame:
     return audits.search_completeness(Database(spark, folder)["json_files"])
 
 
-def reconcile_manifests(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file of every bulk export against what its manifest lists."""
-    return audits.manifest_findings(Deliveries.from_tables(spark, folder))
+def reconcile_manifests(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every file of every bulk export against what its manifest lists, saved with a verdict per export."""
+    return reconcile_exports(Deliveries.open(spark, folder), Database.for_output(spark, output))
 
 
 def export_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """For each bulk export, the lines received and whether it is complete."""
-    return audits.export_verdicts(reconcile_manifests(spark, folder))
+    return audits.export_verdicts(audits.manifest_findings(Deliveries.open(spark, folder)))
 
 
 def bulk_export_by_type(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export as NDJSON what changed since the start of 2020, and count per type what was and was not."""
-    deliveries = Deliveries.from_tables(spark, folder)
+    deliveries = Deliveries.open(spark, folder)
     return bulk.export_by_type(deliveries, output or scratch_path(spark, "export"), since=START_OF_2020)
 
 
 def export_patient_bundles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write one self-contained Bundle per patient, and count what each holds and lacks."""
-    return bundles.export_bundles(Deliveries.from_tables(spark, folder), output or scratch_path(spark, "bundles"))
+    return bundles.export_bundles(Deliveries.open(spark, folder), output or scratch_path(spark, "bundles"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 
@@ -36,6 +36,11 @@ def translate(column: str, table: Mapping[str | int, str | int], default: str |
     return choose(column, {key: literal(value) for key, value in table.items()}, literal(default))
 
 
+def stack(rows: Sequence[str], columns: str) -> str:
+    """A generator that turns each input row into `rows`, each a comma-separated list of expressions."""
+    return f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})"
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """A schema string from column names and types."""
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())

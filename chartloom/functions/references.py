@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from chartloom.functions.literals import literal, one_of
-from chartloom.functions.text import base_name, strip
+from chartloom.functions.text import base_name, may_mention, strip
 
 _URN_PREFIXES = ("urn:uuid:", "urn:oid:")
 
@@ -66,11 +66,12 @@ def nested_pointers(json: str) -> str:
         regexp_extract_all({json}, {literal(member)}), raw -> if(contains(raw, '\\'), {unescaped}, raw))"""
 
 
-def nested_targets(json: str, types: Iterable[str]) -> str:
+def nested_targets(json: str, types: Sequence[str]) -> str:
     """The `Type/id` of each pointer in a JSON text that names one of `types`, repeats included."""
     path = _unversioned("pointer")
     local = f"if(startswith(pointer, 'http'), substring_index({path}, '/', -2), {path})"
     wanted = one_of("substring_index(target, '/', 1)", types)
+    pointers = f"if({may_mention(json, types)}, {nested_pointers(json)}, array())"
     return f"""filter(
-        transform(filter({nested_pointers(json)}, pointer -> contains(pointer, '/')), pointer -> {local}),
+        transform(filter({pointers}, pointer -> contains(pointer, '/')), pointer -> {local}),
         target -> {wanted})"""

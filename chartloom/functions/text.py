@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+from chartloom.functions.literals import literal
+
 
 def first_given(*columns: str) -> str:
     """The first of `columns` that is neither null nor empty."""
@@ -36,3 +40,9 @@ def folder_name(path: str) -> str:
 def on_one_line(json: str) -> str:
     """A valid JSON text without line breaks. They occur only between tokens, so its value is unchanged."""
     return rf"replace(replace({json}, '\r', ''), '\n', '')"
+
+
+def may_mention(json: str, words: Iterable[str]) -> str:
+    """False only if a JSON text cannot hold any of the words: it spells none, and it escapes no letter."""
+    needles = (*words, "\\u00")
+    return "(" + " OR ".join(f"contains({json}, {literal(needle)})" for needle in needles) + ")"

@@ -18,5 +18,6 @@ _MAX_CONCURRENT_ACTIONS = 8
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run the actions and return their results in order. They keep the caller's job group and tags."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        targets = (inheritable_thread_target(spark)(action) for action in actions)
+        started = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in started]

@@ -18,7 +18,8 @@ def _extended(paths: DataFrame, onward: DataFrame) -> DataFrame:
     heads = paths.selectExpr("source AS origin", "target AS source", "hops AS head_hops")
     carried = [column for column in onward.columns if column not in ("source", "hops")]
     joined = lookup(heads, onward, ["source"], "inner")
-    return joined.selectExpr("origin AS source", "head_hops + hops AS hops", *carried).where("source <> target")
+    longer = joined.selectExpr("origin AS source", "head_hops + hops AS hops", *carried)
+    return longer.where("source <> target")
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -36,12 +37,12 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """(node, target, hops): the closest of the distinct `targets` (column `node`), the lowest on a tie.
 
-    Targets, and nodes that reach none, give no row. A node keeps either its answer or, while it has none, only
-    the far ends of its longest walks, so a long chain never grows into all its pairs.
+    Targets, and nodes that reach none, give no row. A node keeps either its answer or, while it has none,
+    only the far ends of its longest walks, so a long chain never grows into all its pairs.
     """
     marked = targets.selectExpr("node AS target", "true AS arrived")
-    leaving = lookup(edges.where("source <> target"), targets.selectExpr("node AS source"), ["source"], "left_anti")
-    steps = lookup(leaving.distinct(), marked, ["target"])
+    leaving = lookup(edges, targets.selectExpr("node AS source"), ["source"], "left_anti")
+    steps = lookup(leaving.where("source <> target").distinct(), marked, ["target"])
     walks = stage(_settled(steps.selectExpr("source", "target", "1 AS hops", "arrived")), "walks")
     reach = 1
     # Distances have no gaps, so once a pass brings no node home, no later pass can.
@@ -55,4 +56,5 @@ def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
 def _settled(walks: DataFrame) -> DataFrame:
     """For a source with an arrived walk only its best one; for any other source all its walks."""
     best = walks.where("arrived").groupBy("source").agg(*exprs("min(struct(hops, target)) AS best"))
-    return walks.join(best, "source", "left").where("best IS NULL OR best = struct(hops, target)").drop("best")
+    compared = walks.join(best, "source", "left")
+    return compared.where("best IS NULL OR best = struct(hops, target)").drop("best")

@@ -103,7 +103,11 @@ def count_overlapping_pairs(intervals: DataFrame, keys: Sequence[str]) -> DataFr
     # A reversed interval meets the condition only with a forward one that holds both its dates.
     shapes = intervals.groupBy(*keys, "start_date", "end_date").count()
     reversed_shapes = shapes.where("end_date < start_date").selectExpr(
-        *keys, f"{day_bin('end_date', _BIN_DAYS)} AS bin", "end_date AS low", "start_date AS high", "count AS n"
+        *keys,
+        f"{day_bin('end_date', _BIN_DAYS)} AS bin",
+        "end_date AS low",
+        "start_date AS high",
+        "count AS n",
     )
     backward = (
         reversed_shapes.join(_binned(shapes.where("start_date <= end_date")), [*keys, "bin"])

@@ -39,7 +39,8 @@ def lookup(
     table, is_small = _measured(table)
     if is_small:
         return rows.join(F.broadcast(table), list(keys), how)
-    return _salted_join(rows, table, keys, how, _frequent_keys(rows if keys_like is None else keys_like, keys))
+    frequent = _frequent_keys(rows if keys_like is None else keys_like, keys)
+    return _salted_join(rows, table, keys, how, frequent)
 
 
 def prune(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -25,7 +25,7 @@ def probability(log_odds: str) -> str:
     return f"1 / (1 + exp(-({log_odds})))"
 
 
-def fit_logistic(examples: DataFrame, width: int, penalty: float) -> LogisticFit:
+def fit_logistic(examples: DataFrame, width: int, penalty: float, tolerance: float = 1e-6) -> LogisticFit:
     """Minimise the summed log loss plus `penalty` / 2 times the sum of squared coefficients.
 
     `examples` has `features` (an array of `width` doubles), a boolean `label`, and as `weight` the number
@@ -40,8 +40,15 @@ def fit_logistic(examples: DataFrame, width: int, penalty: float) -> LogisticFit
     if not width:
         return LogisticFit(math.log(positive / (total - positive)), [])
     estimator = LogisticRegression(
-        weightCol="weight", regParam=penalty / total, standardization=False, maxIter=500, tol=1e-12, family="binomial"
+        weightCol="weight",
+        regParam=penalty / total,
+        standardization=False,
+        maxIter=500,
+        tol=tolerance,
+        family="binomial",
+    )
+    numeric = examples.select(
+        array_to_vector("features").alias("features"), F.expr("double(label) AS label"), "weight"
     )
-    numeric = examples.select(array_to_vector("features").alias("features"), F.expr("double(label) AS label"), "weight")
     model = estimator.fit(numeric)
     return LogisticFit(float(model.intercept), model.coefficients.toArray().tolist())

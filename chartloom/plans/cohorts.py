@@ -16,30 +16,19 @@ from chartloom.cohorts.definitions import Cohort
 from chartloom.functions.literals import ddl
 from chartloom.operators.concurrency import run_together
 from chartloom.operators.frames import conform, with_exprs
-from chartloom.schemas.cdm import CDM_COLUMNS
-from chartloom.sources.database import Database, Tables
+from chartloom.sources.database import DECLARED_COLUMNS, Database, Tables
 from chartloom.sources.scratch import stage
 
-_OF_MODE = {"cohort_definition_id": "int", "mode_id": "int"}
-_TOTALS = {"base_count": "bigint", "final_count": "bigint"}
-
-STATISTICS_COLUMNS = {
-    "cohort_inclusion_result": {**_OF_MODE, "rule_mask": "bigint", "person_count": "bigint"},
-    "cohort_inclusion_stats": {**_OF_MODE, "rule_sequence": "int", "person_count": "bigint", "gain_count": "bigint", **_TOTALS},
-    "cohort_summary_stats": {**_OF_MODE, **_TOTALS},
-}
-_COLUMNS = {"cohort": CDM_COLUMNS["cohort"], **STATISTICS_COLUMNS}
-
 
 def read_results(results: Database, table: str, cohort_id: int | None = None) -> DataFrame:
     """The `cohort` table or one of the statistics tables, for all cohorts or for one."""
     folder = results.path(table) + ("" if cohort_id is None else f"/cohort_definition_id={cohort_id}")
-    return results.spark.read.schema(ddl(_COLUMNS[table])).parquet(folder, recursiveFileLookup=True)
+    return results.spark.read.schema(ddl(DECLARED_COLUMNS[table])).parquet(folder, recursiveFileLookup=True)
 
 
 def replace_results(results: Database, table: str, cohort_id: int, rows: DataFrame) -> DataFrame:
     """Replace one cohort's rows in a table, and return them as written."""
-    rows = conform(with_exprs(rows, cohort_definition_id=str(cohort_id)), _COLUMNS[table])
+    rows = conform(with_exprs(rows, cohort_definition_id=str(cohort_id)), DECLARED_COLUMNS[table])
     rows.write.parquet(f"{results.path(table)}/cohort_definition_id={cohort_id}", mode="overwrite")
     results.refresh(table)
     return read_results(results, table, cohort_id)

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from functools import partial
 
@@ -14,21 +13,22 @@ from chartloom.conversion.issues import most_frequent
 from chartloom.conversion.ledger import Ledger, earliest_rejects, health_system_tables
 from chartloom.conversion.run import Conversion
 from chartloom.derived import eras, periods
-from chartloom.functions.dates import timestamp_literal
 from chartloom.functions.literals import literal, one_of
 from chartloom.operators.concurrency import run_together
 from chartloom.operators.frames import exprs, literal_table, union_all
-from chartloom.plans.cohorts import STATISTICS_COLUMNS
 from chartloom.quality import builtin
+from chartloom.quality.mapping import unmapped_rates
 from chartloom.schemas.cdm import CDM_COLUMNS, EVENT_TABLES
 from chartloom.schemas.concepts import CDM_VERSION_5_4
 from chartloom.schemas.fhir import MAPPED_TYPES
-from chartloom.schemas.vocabulary import VOCABULARY_COLUMNS
-from chartloom.sources.database import DECLARED_COLUMNS, Database, Tables, table_or_empty
+from chartloom.schemas.reports import FINDING_COLUMNS, LOAD_COLUMNS, STATISTICS_COLUMNS
+from chartloom.schemas.vocabulary import CORE_TABLES, VOCABULARY_COLUMNS
+from chartloom.sources.database import Database, Tables, empty_table, table_or_empty
 from chartloom.sources.deliveries import Deliveries
 
 log = logging.getLogger(__name__)
 
+# The CDM tables whose rows come from the deliveries.
 FILLED_TABLES = (
     "person",
     "location",
@@ -40,9 +40,7 @@ FILLED_TABLES = (
     "condition_era",
     "etl_provenance",
 )
-_VOCABULARY_TABLES = (*VOCABULARY_COLUMNS, "drug_strength")
-# Checks and cohorts read these, so they are written even when there is no vocabulary to fill them.
-CORE_VOCABULARY = ("concept", "concept_relationship", "concept_ancestor")
+_COPIED_TABLES = (*VOCABULARY_COLUMNS, "drug_strength")
 
 
 @dataclass(frozen=True)
@@ -53,28 +51,19 @@ class Release:
     abbreviation: str = "FHIR"
     holder: str = "unknown"
     description: str | None = None
-    loaded_at: datetime | None = None
+    loaded_at: datetime = field(default_factory=lambda: datetime.now(UTC))
 
 
 def open_vocabulary(spark: SparkSession, folder: str | None) -> Tables:
     """The vocabulary tables in `folder`. Without any, the conversion goes on, so this only warns."""
     vocabulary = Database(spark, folder) if folder else {}
     if "concept" not in vocabulary:
-        log.warning("no vocabulary at %s: every code will load as concept 0, with its source value kept", folder)
+        where = f"at {folder}" if folder else "given"
+        log.warning("no vocabulary %s: every code will load as concept 0, with its source value kept", where)
     return vocabulary
 
 
-def write_tables(output: Database, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> None:
-    """Write several tables side by side. One given as a function is also computed side by side."""
-
-    def write(name: str) -> None:
-        rows = tables[name]
-        output.write(name, rows if isinstance(rows, DataFrame) else rows())
-
-    run_together(output.spark, (partial(write, name) for name in tables))
-
-
-def source_row(spark: SparkSession, vocabulary: Tables, release: Release, today: date) -> DataFrame:
+def source_row(spark: SparkSession, vocabulary: Tables, release: Release) -> DataFrame:
     """The one row of `cdm_source`, from which other tools learn the CDM and vocabulary versions."""
     versions = table_or_empty(spark, vocabulary, "vocabulary").where("vocabulary_id = 'None'")
     return versions.selectExpr(
@@ -82,102 +71,122 @@ def source_row(spark: SparkSession, vocabulary: Tables, release: Release, today:
         f"{literal(release.abbreviation)} AS cdm_source_abbreviation",
         f"{literal(release.holder)} AS cdm_holder",
         f"string({literal(release.description)}) AS source_description",
-        f"{literal(today)} AS source_release_date",
-        f"{literal(today)} AS cdm_release_date",
+        f"{literal(release.loaded_at.date())} AS source_release_date",
+        f"{literal(release.loaded_at.date())} AS cdm_release_date",
         "'CDM v5.4' AS cdm_version",
         f"{CDM_VERSION_5_4}L AS cdm_version_concept_id",
         "coalesce(max(vocabulary_version), 'unknown') AS vocabulary_version",
     )
 
 
-def surrounding_tables(output: Database, vocabulary: Tables, release: Release, today: date) -> dict[str, DataFrame]:
+def surrounding_tables(output: Database, vocabulary: Tables, release: Release) -> dict[str, DataFrame]:
     """Everything in a CDM that does not come from the deliveries.
 
     Tables without a source are written empty, since tools take a missing one for an error. So is whatever
-    an earlier run left that no longer holds: its vocabulary, and statistics on its cohorts.
+    an earlier run left that no longer holds: its vocabulary, check results and cohort statistics.
     """
-    spark = output.spark
-    leftovers = [name for name in (*_VOCABULARY_TABLES, *STATISTICS_COLUMNS) if name in output]
-    columns = DECLARED_COLUMNS | STATISTICS_COLUMNS
-    blank = [name for name in (*CDM_COLUMNS, *CORE_VOCABULARY, *leftovers) if name not in FILLED_TABLES]
-    tables = {name: literal_table(spark, [], columns[name]) for name in blank}
-    for name in _VOCABULARY_TABLES:
-        if name in vocabulary:
-            tables[name] = vocabulary[name]
-            if isinstance(vocabulary, Database) and vocabulary.is_same_folder(output):
-                del tables[name]
-    return tables | {"cdm_source": source_row(spark, vocabulary, release, today)}
-
-
-def audit_tables(ledger: Ledger, loaded_at: datetime) -> dict[str, DataFrame]:
+    given = [name for name in _COPIED_TABLES if name in vocabulary]
+    leftovers = [name for name in (*_COPIED_TABLES, *STATISTICS_COLUMNS, *FINDING_COLUMNS) if name in output]
+    blank = {*CDM_COLUMNS, *CORE_TABLES, *leftovers} - {*FILLED_TABLES, *given, "cdm_source"}
+    tables = {name: empty_table(output.spark, name) for name in sorted(blank)}
+    if not output.is_same_as(vocabulary):
+        tables |= {name: vocabulary[name] for name in given}
+    return tables | {"cdm_source": source_row(output.spark, vocabulary, release)}
+
+
+def audit_tables(ledger: Ledger, release: Release) -> dict[str, DataFrame]:
     """The provenance of loaded rows, the rejects with their reasons, and the counts of issues."""
     return {
-        "etl_provenance": ledger.provenance().selectExpr("*", f"{timestamp_literal(loaded_at)} AS loaded_at"),
+        "etl_provenance": ledger.provenance(release.loaded_at),
         "etl_rejects": ledger.rejects(),
         "etl_issues": ledger.issues(),
     }
 
 
-def load_summary(output: Database, resources: DataFrame, paths: DataFrame) -> DataFrame:
-    """(section, name, n): resources 'seen' per type, rows 'written' per table, and three 'total's."""
-    counted = {
-        **{("written", name): output[name].selectExpr("1L AS n") for name in FILLED_TABLES},
-        ("total", "files"): paths.selectExpr("1L AS n"),
-        ("total", "rejected"): output["etl_rejects"].selectExpr("1L AS n"),
-        ("total", "ingredient_pairs"): output["drug_era"].selectExpr("drug_exposure_count AS n"),
+def withdraw_summary(output: Database) -> None:
+    """Empty the summary of an earlier run, so that a half-replaced database never looks complete."""
+    if "etl_summary" in output:
+        output.write("etl_summary", empty_table(output.spark, "etl_summary"))
+
+
+def write_summary(output: Database, resources: DataFrame, paths: DataFrame) -> DataFrame:
+    """Write (section, name, n): resources 'seen' per type, rows 'written' per table, and three 'total's."""
+    counted = [
+        *(("written", name, output[name], "1L") for name in FILLED_TABLES),
+        ("total", "files", paths, "1L"),
+        ("total", "rejected", output["etl_rejects"], "1L"),
+        ("total", "ingredient_pairs", output["drug_era"], "drug_exposure_count"),
+    ]
+    zeros = [("seen", name, 0) for name in MAPPED_TYPES] + [(*line[:2], 0) for line in counted]
+    mapped = resources.where(one_of("resource_type", MAPPED_TYPES))
+    parts = [
+        literal_table(output.spark, zeros, LOAD_COLUMNS["etl_summary"]),
+        mapped.selectExpr("'seen' AS section", "resource_type AS name", "1L AS n"),
+    ]
+    for section, name, rows, weight in counted:
+        parts.append(rows.selectExpr(f"'{section}' AS section", f"'{name}' AS name", f"{weight} AS n"))
+    return output.write("etl_summary", union_all(parts).groupBy("section", "name").agg(*exprs("sum(n) AS n")))
+
+
+def _write_clinical(conversion: Conversion, output: Database, release: Release) -> None:
+    ledger = conversion.ledger()
+    cdm = ledger.clinical_tables()
+    drugs, conditions = cdm["drug_exposure"], cdm["condition_occurrence"]
+    derived = {
+        "drug_era": lambda: eras.drug_era_rows(eras.drug_runs(drugs, conversion.vocabulary)),
+        "condition_era": lambda: eras.condition_era_rows(eras.condition_runs(conditions)),
+        "observation_period": lambda: periods.infer_periods(cdm),
     }
-    lines = [*(("seen", name) for name in MAPPED_TYPES), *counted]
-    zeros = literal_table(output.spark, [(*line, 0) for line in lines], DECLARED_COLUMNS["etl_summary"])
-    seen = resources.where(one_of("resource_type", MAPPED_TYPES)).selectExpr("'seen' AS section", "resource_type AS name", "1L AS n")
-    labelled = (rows.selectExpr(f"'{section}' AS section", f"'{name}' AS name", "n") for (section, name), rows in counted.items())
-    return union_all([zeros, seen, *labelled]).groupBy("section", "name").agg(*exprs("sum(n) AS n"))
+    output.write_all(derived | audit_tables(ledger, release) | cdm)
 
 
-def convert(deliveries: Deliveries, vocabulary: Tables, output: Database, release: Release = Release()) -> DataFrame:
-    """Replace every table of `output` with the conversion of `deliveries`, and return the `load_summary`.
+def _write_converted(
+    deliveries: Deliveries, vocabulary: Tables, output: Database, release: Release
+) -> Conversion:
+    conversion = Conversion.of(deliveries, vocabulary)
+    entities, concept = conversion.entities, conversion.vocabulary["concept"]
+    writes = [
+        lambda: _write_clinical(conversion, output, release),
+        lambda: output.write_all(health_system_tables(entities, concept)),
+    ]
+    run_together(output.spark, writes)
+    return conversion
 
-    Besides the CDM's tables and the vocabulary, it writes `etl_provenance`, `etl_rejects`, `etl_issues`
-    and, last of all, `etl_summary`.
-    """
-    loaded_at = release.loaded_at or datetime.now(UTC)
-
-    def write_clinical(conversion: Conversion) -> None:
-        ledger = conversion.ledger()
-        cdm = ledger.clinical_tables()
-        hierarchy = {name: conversion.vocabulary_table(name) for name in ("concept", "concept_ancestor")}
-        derived = {
-            "drug_era": lambda: eras.drug_era_rows(eras.drug_runs(cdm["drug_exposure"], hierarchy)),
-            "condition_era": lambda: eras.condition_era_rows(eras.condition_runs(cdm["condition_occurrence"])),
-            "observation_period": lambda: periods.infer_periods(cdm),
-        }
-        write_tables(output, derived | audit_tables(ledger, loaded_at) | cdm)
-
-    def write_converted() -> DataFrame:
-        conversion = Conversion.of(deliveries, vocabulary)
-        entities, concept = conversion.entities, conversion.vocabulary_table("concept")
-        run_together(
-            output.spark,
-            [lambda: write_clinical(conversion), lambda: write_tables(output, health_system_tables(entities, concept))],
-        )
-        return conversion.records
 
-    def write_surrounding() -> None:
-        write_tables(output, surrounding_tables(output, vocabulary, release, loaded_at.date()))
+def convert(
+    deliveries: Deliveries, vocabulary: Tables, output: Database, release: Release | None = None
+) -> DataFrame:
+    """Replace every table of `output` with the conversion of `deliveries`, and return its summary.
 
-    records, _ = run_together(output.spark, [write_converted, write_surrounding])
-    output.write("etl_summary", load_summary(output, records, deliveries.source_paths()))
-    return output["etl_summary"]
+    Besides the CDM's tables and the vocabulary, it writes `etl_provenance`, `etl_rejects` and `etl_issues`.
+    `etl_summary` comes last: a database is complete if that has rows.
+    """
+    release = release or Release()
+    withdraw_summary(output)
+    writes = [
+        partial(_write_converted, deliveries, vocabulary, output, release),
+        lambda: output.write_all(surrounding_tables(output, vocabulary, release)),
+    ]
+    conversion, _ = run_together(output.spark, writes)
+    return write_summary(output, conversion.records, deliveries.source_paths())
 
 
 def check(output: Database, today: date) -> dict[str, DataFrame]:
-    """Run the built-in checks on a converted database, save them as `etl_checks`, and return its report."""
+    """Run the built-in checks on a converted database, save the findings in it, and return its report."""
     spark = output.spark
-    results = builtin.violations(spark, output, builtin.all_checks(output, today))
-    output.write("etl_checks", results.selectExpr("*", "violations = 0 AS passed"))
+    checks = builtin.violations(spark, output, builtin.all_checks(output, today))
+    output.write_all(
+        {
+            "etl_checks": checks.selectExpr("*", "violations = 0 AS passed"),
+            "etl_unmapped_rates": lambda: unmapped_rates(spark, output),
+            "etl_first_rejects": earliest_rejects(output["etl_rejects"]),
+            "etl_top_issues": most_frequent(output["etl_issues"]),
+        }
+    )
     return {
         "load summary": output["etl_summary"].orderBy("section", "name"),
-        "first rejects": earliest_rejects(output["etl_rejects"]),
-        "most frequent issues": most_frequent(output["etl_issues"]),
-        "unmapped rates": builtin.unmapped_rates(spark, output).orderBy("field"),
+        "first rejects": output["etl_first_rejects"],
+        "most frequent issues": output["etl_top_issues"],
+        "unmapped rates": output["etl_unmapped_rates"].orderBy("field"),
         "checks": output["etl_checks"],
     }

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.operators.concurrency import run_together
 from chartloom.quality import dashboard
+from chartloom.quality.catalogue import Catalogue
 from chartloom.schemas.cdm import CORE_EVENT_TABLES, EVENT_TABLES
 from chartloom.sources.database import Tables
+from chartloom.sources.scratch import stage
 
 
 def save_results(results: DataFrame, folder: str) -> None:
@@ -35,8 +37,22 @@ def run_dashboard(
 ) -> DataFrame:
     """Evaluate the dashboard on the core event tables and any others that `cdm` has, and save the results."""
     events = [table for table in EVENT_TABLES if table in CORE_EVENT_TABLES or table.name in cdm]
-    checks = dashboard.tailor(dashboard.dashboard_checks(today, overrides, events), overrides, excluded)
-    results = dashboard.evaluate(spark, cdm, checks)
-    results = results.select("check_name", "field", *dashboard.VERDICT_COLUMNS, "note", "error")
+    checks = dashboard.dashboard_checks(today, overrides, events)
+    kept = [check for check in checks if not any(test.table in excluded for test in check.tests)]
+    results = dashboard.evaluate(spark, cdm, kept, overrides)
+    save_results(results, results_folder)
+    return results
+
+
+def run_catalogue(
+    spark: SparkSession,
+    cdm: Tables,
+    results_folder: str,
+    today: date,
+    overrides: Sequence[dashboard.Override] = (),
+    excluded: Collection[str] = (),
+) -> DataFrame:
+    """Like `run_dashboard`, but with every kind of check on every table, field and concept."""
+    results = stage(Catalogue(cdm, today, overrides, excluded).run(spark), "catalogue")
     save_results(results, results_folder)
     return results

@@ -9,8 +9,6 @@ the files in the order they were applied, and a person, visit or fact keeps its
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +26,7 @@ from chartloom.operators.joins import lookup
 from chartloom.operators.numbering import number_rows
 from chartloom.plans import convert
 from chartloom.schemas.ledger import ENTITY_COLUMNS, FACT_COLUMNS, OUTCOME_COLUMNS, VISIT_COLUMNS
+from chartloom.schemas.vocabulary import CORE_TABLES
 from chartloom.sources.batches import AppendTable, UpsertTable
 from chartloom.sources.database import Database, Tables, table_or_empty
 from chartloom.sources.deliveries import Deliveries
@@ -35,22 +34,45 @@ from chartloom.sources.scratch import scratch_scope, stage
 from chartloom.vocabulary.codes import code_map_for
 
 _EVENT_KEY = ("person_id", *LOAD_ORDER)
-_ENTITY_LINKS = {"person": "patient_key", "provider": "provider_key", "care_site": "care_site_key"}
+_ERA_KEY = ("destination", *eras.ERA_KEY)
+_ERA_COLUMNS = {"destination": "string", "row_id": "bigint", **eras.RUN_COLUMNS}
 
 
 def _last_ids(table: AppendTable, before: int) -> dict[str, int]:
-    """The highest id that earlier batches gave out for each destination."""
+    """The highest id that earlier batches gave out, for each of the few destinations."""
     if before == 0:
         return {}
-    return dict(table.read(before).where("row_id IS NOT NULL").groupBy("destination").max("row_id").collect())
-
-
-def _pointing_at(records: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:
-    """The records that have, in any of the key columns, a key of that column's crosswalk."""
-    marked = records
-    for key, keys in targets.items():
-        marked = lookup(marked, keys.selectExpr(key, f"true AS has_{key}"), [key], keys_like=records)
-    return marked.where(" OR ".join(f"has_{key}" for key in targets)).select(*records.columns)
+    return dict(table.read(before).groupBy("destination").max("row_id").collect())
+
+
+def _to_judge(records: AppendTable, batch: int, kind: str, arrivals: Sequence[DataFrame]) -> DataFrame:
+    """A batch's records of one kind, and the earlier ones that point into a crosswalk of `arrivals`."""
+    own = records.read_batches([batch]).where(f"kind = '{kind}'").select(*records.columns)
+    if batch == 0:
+        return own
+    marked = earlier = with_staff_keys(records.read(before=batch).where(f"kind = '{kind}'"))
+    for arrived in arrivals:
+        marked = lookup(marked, arrived, arrived.columns[:1], keys_like=earlier)
+    is_concerned = " OR ".join(f"{arrived.columns[1]} IS NOT NULL" for arrived in arrivals)
+    return stage(own.union(marked.where(is_concerned).select(*records.columns)), f"{kind}-records")
+
+
+def _upsert_keeping_ids(table: UpsertTable, batch: int, judged: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Upsert judged records. One that was in its table before keeps its id; the others get the next ones."""
+    if batch == 0:
+        return table.upsert(batch, number_rows(judged, "row_id", order, within="destination"))
+    judged = stage(judged, "judged")
+    stored = table.read(before=batch, only=judged.select(*LOAD_ORDER))
+    previous = stage(stored.select(*_EVENT_KEY, "destination", "row_id"), "previous")
+    compared = judged.join(previous.drop("person_id"), [*LOAD_ORDER, "destination"], "left")
+    numbered = number_rows(
+        with_exprs(compared, id_source="if(row_id IS NULL, destination, 'kept')"),
+        "next_id",
+        order,
+        within="id_source",
+        after=_last_ids(table.changes, batch),
+    )
+    return table.upsert(batch, with_exprs(numbered, row_id="coalesce(row_id, next_id)"), cleared=previous)
 
 
 class IncrementalCdm:
@@ -62,25 +84,17 @@ class IncrementalCdm:
 
     def __init__(self, spark: SparkSession, folder: str, vocabulary: Tables):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
-        self._given_vocabulary = vocabulary
-        self._vocabulary = {name: table_or_empty(spark, vocabulary, name) for name in convert.CORE_VOCABULARY}
-
-        def appended(name: str, columns: Mapping[str, str]) -> AppendTable:
-            return AppendTable(spark, f"{self.folder}/{name}", columns)
-
-        def upserted(name: str, columns: Mapping[str, str], keys: Sequence[str]) -> UpsertTable:
-            return UpsertTable(spark, f"{self.folder}/{name}", columns, keys)
-
-        self.files = appended("files", {"file_path": "string"})
-        self._others = appended("others", OUTCOME_COLUMNS)
-        self._entities = appended("entities", ENTITY_COLUMNS)
-        self._visits = upserted("visits", VISIT_COLUMNS, _EVENT_KEY)
-        self._facts = upserted("facts", FACT_COLUMNS, _EVENT_KEY)
-        span = {"person_id": "bigint", "period_start": "date", "period_end": "date"}
-        self._periods = upserted("periods", span, ["person_id"])
-        era = {"destination": "string", "row_id": "bigint", **eras.RUN_COLUMNS}
-        self._eras = upserted("eras", era, ["destination", *eras.ERA_KEY])
+        self.folder = folder
+        self._vocabulary = vocabulary
+        self._core_vocabulary = {name: table_or_empty(spark, vocabulary, name) for name in CORE_TABLES}
+
+        self.files = AppendTable(spark, f"{folder}/files", {"file_path": "string"})
+        self._others = AppendTable(spark, f"{folder}/others", OUTCOME_COLUMNS)
+        self._entities = AppendTable(spark, f"{folder}/entities", ENTITY_COLUMNS)
+        self._visits = UpsertTable(spark, f"{folder}/visits", VISIT_COLUMNS, _EVENT_KEY)
+        self._facts = UpsertTable(spark, f"{folder}/facts", FACT_COLUMNS, _EVENT_KEY)
+        self._periods = UpsertTable(spark, f"{folder}/periods", periods.SPAN_COLUMNS, ["person_id"])
+        self._eras = UpsertTable(spark, f"{folder}/eras", _ERA_COLUMNS, _ERA_KEY)
 
     def update(self, deliveries: Deliveries) -> bool:
         """Apply the files that have not been applied yet. Returns whether there were any."""
@@ -90,97 +104,88 @@ class IncrementalCdm:
             paths = stage(news.source_paths(), "paths")
             if paths.isEmpty():
                 return False
-            self._apply(batch, extract_records(resource_texts(news)))
+            extracted = extract_records(resource_texts(news))
+            records = AppendTable(self.spark, f"{self.folder}/records", dict(extracted.dtypes), ["kind"])
+            fresh = records.write(batch, extracted)
+
+            self._others.write(batch, judge_others(fresh))
+            new_entities = self._add_entities(batch, fresh)
+            new_visits = self._update_visits(batch, records, new_entities)
+            self._update_facts(batch, records, new_entities, new_visits)
+            self._update_periods_and_eras(batch)
             self.files.write(batch, paths)
         return True
 
-    def _apply(self, batch: int, extracted: DataFrame) -> None:
-        records = AppendTable(self.spark, f"{self.folder}/records", dict(extracted.dtypes), split_by=["kind"])
-        fresh = records.write(batch, extracted)
-        self._others.write(batch, judge_others(fresh))
-
+    def _add_entities(self, batch: int, fresh: DataFrame) -> DataFrame:
         judged = judge_entities(fresh, loaded=self._entities.read(before=batch))
-        numbered = number_rows(judged, "row_id", LOAD_ORDER, "destination", _last_ids(self._entities, batch))
-        new_entities = self._entities.write(batch, numbered)
-        arrived = {key: crosswalk(new_entities, table, key) for table, key in _ENTITY_LINKS.items()}
-        entities = self._entities.read(before=batch + 1)
-        persons, providers, sites = (crosswalk(entities, table, key) for table, key in _ENTITY_LINKS.items())
-
-        def concerned(kind: str, targets: Mapping[str, DataFrame]) -> DataFrame:
-            own, earlier = (rows.where(f"kind = '{kind}'") for rows in (fresh, records.read(before=batch)))
-            return stage(union_all([own, _pointing_at(with_staff_keys(earlier), targets)]), kind) if batch else own
-
-        visits = link_staff_and_site(judge_visits(concerned("visit", arrived), persons), providers, sites)
-        new_visits = self._replace(self._visits, batch, visits, LOAD_ORDER)
-
-        visit_keys = partial(crosswalk, table="visit_occurrence", key="visit_key")
-        facts = concerned("fact", {"patient_key": arrived["patient_key"], "visit_key": visit_keys(new_visits)})
-        codes = code_map_for(codes_in_use(facts), self._vocabulary["concept"], self._vocabulary["concept_relationship"])
-        routed = judge_facts(facts, persons, stage(codes, "code-map"))
-        linked = lookup(routed, visit_keys(self._visits.read(before=batch + 1)), ["visit_key"], keys_like=facts)
-        self._replace(self._facts, batch, linked, FACT_ORDER)
-
-        changes = (table.changes.read_batches([batch]).select("person_id") for table in (self._visits, self._facts))
-        self._derive(batch, union_all(changes))
-
-    def _replace(self, table: UpsertTable, batch: int, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Upsert judged records. One that was in its table before keeps its id; the others get the next."""
-        if not batch:
-            return table.upsert(batch, number_rows(rows, "row_id", order, "destination"))
-        rows = stage(rows, "judged")
-        previous = stage(
-            table.read(before=batch, only=rows.select(*LOAD_ORDER)).select(*_EVENT_KEY, "destination", "row_id"),
-            "previous",
-        )
-        compared = rows.join(previous.drop("person_id"), [*LOAD_ORDER, "destination"], "left")
-        compared = with_exprs(compared, id_source="if(row_id IS NULL, destination, 'kept')")
-        numbered = number_rows(compared, "next_id", order, "id_source", _last_ids(table.changes, batch))
-        return table.upsert(batch, with_exprs(numbered, row_id="coalesce(row_id, next_id)"), cleared=previous)
+        last_ids = _last_ids(self._entities, batch)
+        return self._entities.write(batch, number_rows(judged, "row_id", LOAD_ORDER, "destination", last_ids))
 
-    def _derive(self, batch: int, persons: DataFrame) -> None:
-        """Derive the periods and eras of `persons` again, from all their current rows."""
+    def _update_visits(self, batch: int, records: AppendTable, new_entities: DataFrame) -> DataFrame:
+        targets = ("person", "provider", "care_site")
+        entities = self._entities.read(before=batch + 1)
+        persons, providers, care_sites = (crosswalk(entities, table) for table in targets)
+        encounters = _to_judge(records, batch, "visit", [crosswalk(new_entities, table) for table in targets])
+        visits = link_staff_and_site(judge_visits(encounters, persons), providers, care_sites)
+        return _upsert_keeping_ids(self._visits, batch, visits, LOAD_ORDER)
+
+    def _update_facts(
+        self, batch: int, records: AppendTable, new_entities: DataFrame, new_visits: DataFrame
+    ) -> None:
+        arrivals = [crosswalk(new_entities, "person"), crosswalk(new_visits, "visit_occurrence")]
+        facts = _to_judge(records, batch, "fact", arrivals)
+        code_map = stage(code_map_for(codes_in_use(facts), self._core_vocabulary), "code-map")
+        persons = crosswalk(self._entities.read(before=batch + 1), "person")
+        visits = crosswalk(self._visits.read(before=batch + 1), "visit_occurrence")
+        linked = lookup(judge_facts(facts, persons, code_map), visits, ["visit_key"], keys_like=facts)
+        _upsert_keeping_ids(self._facts, batch, linked, FACT_ORDER)
+
+    def _update_periods_and_eras(self, batch: int) -> None:
+        """Derive them again for everyone who gained or lost a row, from all the rows they now have."""
+        changes = (table.changes.read_batches([batch]) for table in (self._visits, self._facts))
+        persons = union_all(rows.select("person_id") for rows in changes)
         cdm = self._ledger(batch + 1, only=persons if batch else None).clinical_tables()
 
-        def write_periods() -> None:
+        def update_periods() -> None:
             spans = periods.event_spans(pooled_events(cdm, periods.PERIOD_SOURCES))
             self._periods.upsert(batch, spans, cleared=self._periods.read(before=batch, only=persons))
 
-        def write_eras() -> None:
-            runs = union_all(
-                [
-                    with_exprs(eras.drug_runs(cdm["drug_exposure"], self._vocabulary), destination="'drug_era'"),
-                    with_exprs(eras.condition_runs(cdm["condition_occurrence"]), destination="'condition_era'"),
-                ]
-            )
+        def update_eras() -> None:
+            runs = {
+                "drug_era": eras.drug_runs(cdm["drug_exposure"], self._core_vocabulary),
+                "condition_era": eras.condition_runs(cdm["condition_occurrence"]),
+            }
+            both = union_all(with_exprs(rows, destination=f"'{table}'") for table, rows in runs.items())
             last_ids = _last_ids(self._eras.changes, batch)
-            numbered = number_rows(runs, "row_id", eras.ERA_ORDER, "destination", last_ids)
+            numbered = number_rows(both, "row_id", eras.ERA_ORDER, "destination", last_ids)
             self._eras.upsert(batch, numbered, cleared=self._eras.read(before=batch, only=persons))
 
-        run_together(self.spark, [write_periods, write_eras])
+        run_together(self.spark, [update_periods, update_eras])
 
     def _ledger(self, before: int, only: DataFrame | None = None) -> Ledger:
         visits, facts = (table.read(before, only) for table in (self._visits, self._facts))
         if only is not None:
             visits, facts = stage(visits, "visits"), stage(facts, "facts")
-        return Ledger(self._entities.read(before), visits, facts, self._others.read(before), self._vocabulary["concept"])
+        entities, others = self._entities.read(before), self._others.read(before)
+        return Ledger(entities, visits, facts, others, self._core_vocabulary["concept"])
 
     def ledger(self, updates: int | None = None) -> Ledger:
         """What has become of every resource, now or after the first `updates` updates."""
         return self._ledger(len(self.files.batches(updates)))
 
-    def tables(self, updates: int | None = None) -> dict[str, DataFrame]:
+    def tables(self, updates: int | None = None) -> Mapping[str, DataFrame]:
         """The clinical, derived, provenance and vocabulary tables, ready for cohorts, checks and studies."""
         before = len(self.files.batches(updates))
         ledger, runs = self._ledger(before), self._eras.read(before)
+        period_id = "person_id AS observation_period_id"
 
         def era_table(name: str, columns: Sequence[str]) -> DataFrame:
             return runs.where(f"destination = '{name}'").selectExpr(f"row_id AS {name}_id", *columns)
 
-        spans = self._periods.read(before)
         return {
-            **self._vocabulary,
+            **self._core_vocabulary,
             **ledger.clinical_tables(),
-            "observation_period": spans.selectExpr("person_id AS observation_period_id", *periods.PERIOD_COLUMNS),
+            "observation_period": self._periods.read(before).selectExpr(period_id, *periods.PERIOD_COLUMNS),
             "drug_era": era_table("drug_era", eras.DRUG_ERA_COLUMNS),
             "condition_era": era_table("condition_era", eras.CONDITION_ERA_COLUMNS),
             "etl_provenance": ledger.provenance(),
@@ -194,22 +199,23 @@ class IncrementalCdm:
         applied = self.files.batches()
         logs = [self._others, self._entities, self._visits.changes, self._facts.changes, self._eras.changes]
         spans = with_exprs(self._periods.changes.read_batches(applied), destination="'observation_period'")
+        rows_after = "sum(written - replaced) OVER (PARTITION BY destination ORDER BY update)"
         return (
             union_all([spans, *(log.read_batches(applied) for log in logs)])
             .groupBy(*exprs("int(batch_id + 1) AS update", "destination"))
             .agg(*exprs("count_if(is_removed IS NULL) AS written", "count(is_removed) AS replaced"))
-            .selectExpr("*", "sum(written - replaced) OVER (PARTITION BY destination ORDER BY update) AS rows_after")
+            .selectExpr("*", f"{rows_after} AS rows_after")
         )
 
-    def publish(self, output: Database, release: convert.Release = convert.Release()) -> None:
+    def publish(self, output: Database, release: convert.Release | None = None) -> None:
         """Write the current state as a plain CDM database, laid out like that of a full conversion."""
-        ledger, loaded_at = self.ledger(), release.loaded_at or datetime.now(UTC)
+        ledger, release = self.ledger(), release or convert.Release()
         converted = {name: rows for name, rows in self.tables().items() if name in convert.FILLED_TABLES}
-        convert.write_tables(
-            output,
-            convert.surrounding_tables(output, self._given_vocabulary, release, loaded_at.date())
+        convert.withdraw_summary(output)
+        output.write_all(
+            convert.surrounding_tables(output, self._vocabulary, release)
             | health_system_tables(ledger.entities, ledger.concept)
             | converted
-            | convert.audit_tables(ledger, loaded_at),
+            | convert.audit_tables(ledger, release)
         )
-        output.write("etl_summary", convert.load_summary(output, ledger.outcomes(), self.files.read()))
+        convert.write_summary(output, ledger.outcomes(), self.files.read())

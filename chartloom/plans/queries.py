@@ -11,94 +11,59 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.cohorts import generate
 from chartloom.cohorts.definitions import SCREENED_HYPERTENSION, STUDY_COHORTS
-from chartloom.operators.frames import exprs, literal_table, union_all
 from chartloom.plans import cohorts, convert, vocabulary
 from chartloom.plans.dashboard import run_dashboard
-from chartloom.plans.incremental import IncrementalCdm
 from chartloom.quality import dashboard
 from chartloom.quality.common import REPORT_DATE
-from chartloom.schemas.cdm import EVENT_TABLES
+from chartloom.quality.mapping import mapping_profile
 from chartloom.sources.database import Database
 from chartloom.sources.deliveries import Deliveries
 from chartloom.sources.scratch import scratch_path
 from chartloom.vocabulary.downloads import Downloads
 
 
-def _target(spark: SparkSession, output: str | None) -> Database:
-    return Database(spark, output or scratch_path(spark, "output"))
-
-
 def convert_to_cdm(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Convert all deliveries into a complete CDM, and report what was read, written and rejected."""
-    return convert.convert(Deliveries.from_tables(spark, folder), Database(spark, folder), _target(spark, output))
+    cdm = Database.for_output(spark, output)
+    return convert.convert(Deliveries.open(spark, folder), Database(spark, folder), cdm)
 
 
-def convert_and_check(spark: SparkSession, folder: str, output: str | None = None, today: date = REPORT_DATE) -> DataFrame:
+def convert_and_check(
+    spark: SparkSession, folder: str, output: str | None = None, today: date = REPORT_DATE
+) -> DataFrame:
     """Convert, then run all built-in checks on the tables as written."""
-    cdm = _target(spark, output)
-    convert.convert(Deliveries.from_tables(spark, folder), Database(spark, folder), cdm)
+    cdm = Database.for_output(spark, output)
+    convert.convert(Deliveries.open(spark, folder), Database(spark, folder), cdm)
     return convert.check(cdm, today)["checks"]
 
 
 def convert_without_vocabulary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Convert with no vocabulary at hand, and show that rows and source values survive as concept 0."""
-    cdm = _target(spark, output)
-    convert.convert(Deliveries.from_tables(spark, folder), convert.open_vocabulary(spark, None), cdm)
-    main_fields = {
-        "person": ("gender_concept_id", "gender_source_value"),
-        **{table.name: (table.concept, table.source_value) for table in EVENT_TABLES},
-        **dict.fromkeys(("observation_period", "drug_era", "condition_era"), ("bigint(NULL)", "string(NULL)")),
-    }
-    rows = (
-        cdm[name].selectExpr(f"'{name}' AS cdm_table", "person_id", f"{concept} AS concept_id", f"{source} AS source_value")
-        for name, (concept, source) in main_fields.items()
-    )
-    return (
-        union_all([literal_table(spark, zip(main_fields), {"cdm_table": "string"}), *rows])
-        .groupBy("cdm_table")
-        .agg(
-            *exprs(
-                "count(person_id) AS n_rows",
-                "count_if(concept_id = 0) AS unmapped",
-                "count(DISTINCT source_value) AS source_values",
-            )
-        )
-    )
-
-
-def convert_incrementally(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Bring a CDM up to date with the deliveries, and report what each update did to each table.
-
-    A new CDM is first built from everything but the export that landed last, which then comes as an update.
-    """
-    deliveries = Deliveries.from_tables(spark, folder)
-    cdm = IncrementalCdm(spark, _target(spark, output).folder, Database(spark, folder))
-    if not cdm.files.batches():
-        cdm.update(deliveries.without(deliveries.latest_export_paths()))
-    cdm.update(deliveries)
-    return cdm.history()
+    cdm = Database.for_output(spark, output)
+    convert.convert(Deliveries.open(spark, folder), convert.open_vocabulary(spark, None), cdm)
+    return mapping_profile(spark, cdm)
 
 
 def load_vocabulary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Validate the vocabulary downloads and write the sound ones as typed tables."""
     downloads = Downloads(Database(spark, folder)["vocab_lines"])
-    return vocabulary.load(downloads, _target(spark, output)).drop("cause")
+    return vocabulary.load(downloads, Database.for_output(spark, output)).drop("cause")
 
 
 def merge_vocabulary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Top up a copy of the stored vocabulary from the downloads, and count what each added."""
-    stored, target = Database(spark, folder), _target(spark, output)
+    stored, target = Database(spark, folder), Database.for_output(spark, output)
     vocabulary.copy(stored, target)
     return vocabulary.merge(Downloads(stored["vocab_lines"]), target)
 
 
 def build_cohorts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Generate the three study cohorts into one cohort table and report their sizes."""
-    return cohorts.write_cohorts(Database(spark, folder), _target(spark, output), STUDY_COHORTS)
+    return cohorts.write_cohorts(Database(spark, folder), Database.for_output(spark, output), STUDY_COHORTS)
 
 
 def _attrition(spark: SparkSession, folder: str, output: str | None, table: str) -> DataFrame:
-    results, cohort = _target(spark, output), SCREENED_HYPERTENSION
+    results, cohort = Database.for_output(spark, output), SCREENED_HYPERTENSION
     cohorts.write_attrition(results, cohort, generate.entry_days(Database(spark, folder), cohort))
     return cohorts.read_results(results, table, cohort.cohort_id).drop("cohort_definition_id")
 
@@ -123,11 +88,15 @@ def _dashboard(spark: SparkSession, folder: str, output: str | None, today: date
     return run_dashboard(spark, Database(spark, folder), results_folder, today, [dashboard.LIFETIME_RECORDS])
 
 
-def quality_dashboard(spark: SparkSession, folder: str, output: str | None = None, today: date = REPORT_DATE) -> DataFrame:
+def quality_dashboard(
+    spark: SparkSession, folder: str, output: str | None = None, today: date = REPORT_DATE
+) -> DataFrame:
     """Run the checks that have tolerances, save the results, and say which exceed theirs."""
     return _dashboard(spark, folder, output, today).drop("note", "error")
 
 
-def quality_summary(spark: SparkSession, folder: str, output: str | None = None, today: date = REPORT_DATE) -> DataFrame:
+def quality_summary(
+    spark: SparkSession, folder: str, output: str | None = None, today: date = REPORT_DATE
+) -> DataFrame:
     """The dashboard in a few lines: totals by status, and failures by category and by check."""
     return dashboard.summarise(_dashboard(spark, folder, output, today))

@@ -6,6 +6,7 @@ Stored tables are partitioned by the `download_id` that brought each row.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,8 +16,9 @@ from chartloom.operators.concurrency import run_together
 from chartloom.operators.frames import conform, exprs, union_all, with_exprs
 from chartloom.schemas.vocabulary import REQUIRED_TABLES, VOCABULARY_COLUMNS
 from chartloom.sources.database import Database, Tables, table_or_empty
-from chartloom.sources.filesystem import Location
+from chartloom.sources.filesystem import Location, replacing
 from chartloom.vocabulary.downloads import Downloads
+from chartloom.vocabulary.profile import largest_vocabularies
 from chartloom.vocabulary.top_up import additions
 
 log = logging.getLogger(__name__)
@@ -24,14 +26,25 @@ log = logging.getLogger(__name__)
 # The `download_id` of rows that were there before any download was merged.
 BASE_DOWNLOAD = -1
 
+_STORED_COLUMNS = {
+    table: {**columns, "download_id": "bigint"} for table, columns in VOCABULARY_COLUMNS.items()
+}
+
+
+def _read(target: Database, table: str) -> DataFrame:
+    return conform(table_or_empty(target.spark, target, table), _STORED_COLUMNS[table])
+
 
 def _write(target: Database, table: str, rows: DataFrame, keep_other_downloads: bool = False) -> None:
-    columns = {**VOCABULARY_COLUMNS[table], "download_id": "bigint"}
-    writer = conform(rows, columns).write.mode("overwrite").partitionBy("download_id")
-    writer.option("partitionOverwriteMode", "dynamic" if keep_other_downloads else "static").parquet(target.path(table))
+    writer = replacing(conform(rows, _STORED_COLUMNS[table]), ["download_id"], keep_other_downloads)
+    writer.parquet(target.path(table))
     target.refresh(table)
 
 
+def _for_every_table(target: Database, action: Callable[[str], None]) -> None:
+    run_together(target.spark, (partial(action, table) for table in VOCABULARY_COLUMNS))
+
+
 def _accepted_ids(downloads: Downloads) -> list[int]:
     """The accepted downloads, in order. Each refused one is reported with its cause."""
     verdicts = sorted(downloads.report.select("download_id", "cause").distinct().collect())
@@ -44,27 +57,26 @@ def _accepted_ids(downloads: Downloads) -> list[int]:
 def load(downloads: Downloads, target: Database) -> DataFrame:
     """Replace the tables of `target` with the accepted downloads, and return `Downloads.report`.
 
-    If every download is refused, `target` is left as it is.
+    The report and a profile of the largest vocabularies are saved beside them. If every download is
+    refused, `target` is left as it is.
     """
     if _accepted_ids(downloads):
-        run_together(
-            target.spark,
-            (lambda table=table: _write(target, table, downloads.accepted_rows(table)) for table in VOCABULARY_COLUMNS),
-        )
+        _for_every_table(target, lambda table: _write(target, table, downloads.accepted_rows(table)))
+        profile = largest_vocabularies(target["concept"])
+        target.write_all({"vocabulary_profile": profile, "download_report": downloads.report})
     return downloads.report
 
 
 def copy(stored: Tables, target: Database) -> None:
     """Make `target` a copy of a vocabulary that was written elsewhere, so that it can be topped up."""
+    if target.is_same_as(stored):
+        raise ValueError(f"{target.folder} cannot be a copy of itself")
 
     def copy_table(table: str) -> None:
-        _write(target, table, with_exprs(table_or_empty(target.spark, stored, table), download_id=str(BASE_DOWNLOAD)))
+        rows = table_or_empty(target.spark, stored, table)
+        _write(target, table, with_exprs(rows, download_id=str(BASE_DOWNLOAD)))
 
-    run_together(target.spark, (partial(copy_table, table) for table in VOCABULARY_COLUMNS))
-
-
-def _stored(target: Database, table: str) -> DataFrame:
-    return conform(table_or_empty(target.spark, target, table), {**VOCABULARY_COLUMNS[table], "download_id": "bigint"})
+    _for_every_table(target, copy_table)
 
 
 def merge(downloads: Downloads, target: Database) -> DataFrame:
@@ -76,29 +88,34 @@ def merge(downloads: Downloads, target: Database) -> DataFrame:
     """
     if not all(table in target for table in REQUIRED_TABLES):
         raise FileNotFoundError(f"no vocabulary to merge into at {target.folder}; load or copy one first")
-    for table in VOCABULARY_COLUMNS:
-        if any(name.endswith(".parquet") for name in Location(target.spark, target.path(table)).children()):
-            raise ValueError(f"{target.path(table)} is not split by download; merge into a copy of it")
+    for path in map(target.path, VOCABULARY_COLUMNS):
+        if any(name.endswith(".parquet") for name in Location(target.spark, path).children()):
+            raise ValueError(f"{path} is not split by download; merge into a copy of it")
 
     accepted = _accepted_ids(downloads)
-    is_merged_now = one_of("download_id", accepted)
 
     def top_up(table: str) -> None:
-        others = _stored(target, table).where(f"NOT {is_merged_now}")
-        _write(target, table, additions(table, downloads.accepted_rows(table), others), keep_other_downloads=True)
+        others = _read(target, table).where(f"NOT {one_of('download_id', accepted)}")
+        added = additions(table, downloads.accepted_rows(table), others)
+        _write(target, table, added, keep_other_downloads=True)
 
     if accepted:
-        run_together(target.spark, (partial(top_up, table) for table in VOCABULARY_COLUMNS))
+        _for_every_table(target, top_up)
+    return _merge_report(downloads, target, accepted)
 
-    written = union_all(
-        _stored(target, table).selectExpr(f"'{table}' AS table_name", f"if({is_merged_now}, download_id, NULL) AS download_id")
-        for table in VOCABULARY_COLUMNS
-    )
+
+def _merge_report(downloads: Downloads, target: Database, merged: list[int]) -> DataFrame:
+    """Count the tables as written. Rows of any other download count as having been there first."""
+    download_id = f"if({one_of('download_id', merged)}, download_id, NULL) AS download_id"
+    written = [
+        _read(target, name).selectExpr(download_id, f"'{name}' AS table_name") for name in _STORED_COLUMNS
+    ]
     offers = downloads.report.where("accepted").selectExpr("download_id", "table_name", "n_rows AS offered")
+    rows_after = "sum(added) OVER (PARTITION BY table_name ORDER BY download_id NULLS FIRST)"
     return (
-        union_all([written, offers])
+        union_all([*written, offers])
         .groupBy("download_id", "table_name")
         .agg(*exprs("sum(offered) AS offered", "count_if(offered IS NULL) AS added"))
-        .selectExpr("*", "sum(added) OVER (PARTITION BY table_name ORDER BY download_id NULLS FIRST) AS rows_after")
+        .selectExpr("*", f"{rows_after} AS rows_after")
         .where("offered IS NOT NULL")
     )

@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.derived.periods import recorded_periods
-from chartloom.functions.ratios import percent
 from chartloom.operators.frames import exprs, union_all
 from chartloom.operators.intervals import boundaries, count_overlapping_pairs
 from chartloom.quality.checks import (
@@ -31,19 +30,20 @@ from chartloom.quality.common import (
     VISIT_SPAN,
     dangling,
     ends_before_start,
+    not_an_ingredient,
     outside_domain,
-    unmapped,
 )
 from chartloom.schemas.cdm import CONDITION, DRUG, MEASUREMENT, OBSERVATION, PROCEDURE, VISIT, EventTable
 from chartloom.sources.database import Tables
 
 _OLDEST_AGE = 120
 
-PERSON_CONCEPT_FIELDS = [("person", f"{trait}_concept_id") for trait in ("gender", "race", "ethnicity")]
-
 
 def _checks(category: str, **tests: Test | list[Test]) -> list[Check]:
-    return [Check(name, category, tuple(test) if isinstance(test, list) else (test,)) for name, test in tests.items()]
+    return [
+        Check(name, category, tuple(test) if isinstance(test, list) else (test,))
+        for name, test in tests.items()
+    ]
 
 
 def _unknown_person(table: str) -> LinkTest:
@@ -65,7 +65,8 @@ def _reversed(table: EventTable) -> RowTest:
 def person_checks(today: date) -> list[Check]:
     """Identity, gender and date of birth."""
     parts_differ = """birth_datetime IS NOT NULL AND (year(birth_datetime) <> year_of_birth
-        OR month(birth_datetime) IS DISTINCT FROM month_of_birth OR day(birth_datetime) IS DISTINCT FROM day_of_birth)"""
+        OR month(birth_datetime) IS DISTINCT FROM month_of_birth
+        OR day(birth_datetime) IS DISTINCT FROM day_of_birth)"""
     birth_years = f"{today.year - _OLDEST_AGE} AND {today.year}"
     return [
         *_checks(
@@ -96,7 +97,10 @@ def link_checks() -> list[Check]:
             visit_fk_resolves=dangling(MEASUREMENT.name, VISIT.id, VISIT_SPAN),
             visit_fk_resolves_conditions=dangling(CONDITION.name, VISIT.id, VISIT_SPAN),
         ),
-        *_checks(COMPLETENESS, every_person_has_observation_period=CoverageTest("observation_period", every_copy=True)),
+        *_checks(
+            COMPLETENESS,
+            every_person_has_observation_period=CoverageTest("observation_period", every_copy=True),
+        ),
     ]
 
 
@@ -138,7 +142,10 @@ def _conditions_outside_periods(cdm: Tables) -> DataFrame:
     return (
         timeline.groupBy("person_id", "day")
         .agg(*exprs(*sums))
-        .selectExpr(f"conditions * ({every_period} - {open_periods}) AS violating", f"conditions * {every_period} AS total")
+        .selectExpr(
+            f"conditions * ({every_period} - {open_periods}) AS violating",
+            f"conditions * {every_period} AS total",
+        )
     )
 
 
@@ -152,7 +159,12 @@ def date_checks() -> list[Check]:
         visit_end_after_start=_reversed(VISIT),
         drug_end_not_before_start=_reversed(DRUG),
         condition_start_after_birth=LinkTest(
-            CONDITION.name, "person_id", PERSON, "year(day) < year_of_birth", day=year_start, weight="parent_rows"
+            CONDITION.name,
+            "person_id",
+            PERSON,
+            "year(day) < year_of_birth",
+            day=year_start,
+            weight="parent_rows",
         ),
         events_within_observation_period=QueryTest(CONDITION.name, _conditions_outside_periods),
     )
@@ -160,7 +172,9 @@ def date_checks() -> list[Check]:
 
 def _overlapping_drug_eras(cdm: Tables) -> DataFrame:
     keys = ["person_id", "drug_concept_id"]
-    eras = cdm["drug_era"].selectExpr(*keys, "drug_era_start_date AS start_date", "drug_era_end_date AS end_date")
+    eras = cdm["drug_era"].selectExpr(
+        *keys, "drug_era_start_date AS start_date", "drug_era_end_date AS end_date"
+    )
     return count_overlapping_pairs(eras, keys).selectExpr("pairs AS violating", "pairs AS total")
 
 
@@ -169,16 +183,16 @@ def era_checks() -> list[Check]:
     return [
         *_checks(
             PLAUSIBILITY,
-            drug_era_end_after_start=ends_before_start("drug_era", "drug_era_start_date", "drug_era_end_date"),
+            drug_era_end_after_start=ends_before_start(
+                "drug_era", "drug_era_start_date", "drug_era_end_date"
+            ),
             condition_era_end_after_start=ends_before_start(
                 "condition_era", "condition_era_start_date", "condition_era_end_date"
             ),
         ),
         *_checks(
             CONFORMANCE,
-            drug_era_concept_is_ingredient=LinkTest(
-                "drug_era", "drug_concept_id", CONCEPT, "concept_class_id <> 'Ingredient'"
-            ),
+            drug_era_concept_is_ingredient=not_an_ingredient("drug_era"),
             eras_do_not_overlap=QueryTest("drug_era", _overlapping_drug_eras),
             era_person_fk=[_unknown_person("drug_era"), _unknown_person("condition_era")],
         ),
@@ -201,19 +215,16 @@ def full_cdm_checks() -> list[Check]:
 
 
 def all_checks(cdm: Tables, today: date) -> list[Check]:
-    return [*person_checks(today), *link_checks(), *concept_checks(cdm), *date_checks(), *era_checks(), *full_cdm_checks()]
+    return [
+        *person_checks(today),
+        *link_checks(),
+        *concept_checks(cdm),
+        *date_checks(),
+        *era_checks(),
+        *full_cdm_checks(),
+    ]
 
 
 def violations(spark: SparkSession, cdm: Tables, checks: Sequence[Check]) -> DataFrame:
     """(check_name, category, violations) for each of `checks`."""
     return measure(spark, cdm, checks).selectExpr("check_name", "category", "violating AS violations")
-
-
-def unmapped_rates(spark: SparkSession, cdm: Tables) -> DataFrame:
-    """(field, unmapped, total, pct). Concept 0 violates no check, yet a study cannot see such a row."""
-    events = (CONDITION, MEASUREMENT, OBSERVATION, DRUG, VISIT, PROCEDURE)
-    fields = PERSON_CONCEPT_FIELDS + [(table.name, table.concept) for table in events]
-    checks = [Check("unmapped", COMPLETENESS, (unmapped(*field),), ".".join(field)) for field in fields]
-    return measure(spark, cdm, checks).selectExpr(
-        "field", "violating AS unmapped", "total", f"{percent('violating', 'total')} AS pct"
-    )

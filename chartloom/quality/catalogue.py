@@ -11,17 +11,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.derived.events import events_of
 from chartloom.derived.periods import recorded_periods
-from chartloom.operators.frames import exprs, literal_table, union_all
+from chartloom.operators.frames import exprs, literal_table, union_all, with_exprs
 from chartloom.operators.intervals import collapse_intervals
-from chartloom.operators.joins import lookup
-from chartloom.quality import dashboard
+from chartloom.quality import common, dashboard, per_concept
 from chartloom.quality.checks import (
     COMPLETENESS,
     CONFORMANCE,
     PLAUSIBILITY,
     Check,
+    CoverageTest,
     LinkTest,
     Parent,
     QueryTest,
@@ -29,21 +28,13 @@ from chartloom.quality.checks import (
     Test,
     ValueTest,
 )
-from chartloom.quality.common import (
-    CONCEPT,
-    PERSON,
-    VISIT_SPAN,
-    before_birth,
-    dangling,
-    ends_before_start,
-    outside_domain,
-    unmapped,
-)
+from chartloom.quality.common import CONCEPT, PERSON, VISIT_SPAN
 from chartloom.schemas.cdm import CDM_FIELDS, CONDITION, DRUG, EVENT_TABLES, FACT_TABLES, MEASUREMENT, Field
 from chartloom.sources.database import Tables
 
 # The category of each kind of check, and the percentage of violating rows that it tolerates.
 _KINDS = {
+    **dashboard.KINDS,
     "cdmTable": (CONFORMANCE, 0),
     "cdmField": (CONFORMANCE, 0),
     "cdmDatatype": (CONFORMANCE, 0),
@@ -61,7 +52,6 @@ _KINDS = {
     "sourceValueCompleteness": (COMPLETENESS, 10),
     "measureConditionEraCompleteness": (COMPLETENESS, 0),
     "plausibleStartBeforeEnd": (PLAUSIBILITY, 1),
-    "plausibleAfterBirth": (PLAUSIBILITY, 1),
     "plausibleBeforeDeath": (PLAUSIBILITY, 1),
     "measureObservationPeriodOverlap": (PLAUSIBILITY, 0),
     "plausibleUnitConceptIds": (PLAUSIBILITY, 5),
@@ -69,7 +59,11 @@ _KINDS = {
 
 _STANDARD_TABLES = [table for table in CDM_FIELDS if table != "etl_provenance"]
 
-_TYPE_FAMILIES = ({"tinyint", "smallint", "int", "bigint"}, {"float", "double", "decimal"}, {"timestamp", "timestamp_ntz"})
+_TYPE_FAMILIES = (
+    {"tinyint", "smallint", "int", "bigint"},
+    {"float", "double", "decimal"},
+    {"timestamp", "timestamp_ntz"},
+)
 
 # The domain of a concept field, by the ending of its name.
 _DOMAINS = {
@@ -82,16 +76,14 @@ _DOMAINS = {
 _RANGES = {"month_of_birth": (1, 12), "day_of_birth": (1, 31), "days_supply": (1, 365), "refills": (0, 24)}
 
 # Paperwork may trail a death by two months, and lie a week to either side of a visit.
-_DAYS_AFTER_DEATH = 60
-_DAYS_AROUND_VISIT = 7
+_LONG_AFTER_DEATH = "day > date_add(death_date, 60)"
+_FAR_FROM_VISIT = "day NOT BETWEEN date_sub(first_day, 7) AND date_add(last_day, 7)"
 
 _DEATH = Parent("death", "person_id", ("max(death_date) AS death_date",))
 _DESCRIBED_PARENTS = {parent.table: parent for parent in (PERSON, VISIT_SPAN)}
 
-
-def _check(name: str, field: str, test: Test) -> Check:
-    category, tolerance = _KINDS[name]
-    return Check(name, category, (test,), field, tolerance)
+# The kind of a check, and its test.
+NamedTest = tuple[str, Test]
 
 
 def _is_compatible(stored: str, declared: str) -> bool:
@@ -99,76 +91,19 @@ def _is_compatible(stored: str, declared: str) -> bool:
     return plain == declared or any({plain, declared} <= family for family in _TYPE_FAMILIES)
 
 
-def _layout_results(spark: SparkSession, stored: dict[str, dict[str, str]], tables: Sequence[str]) -> DataFrame:
-    """Whether each table and field exists with a fitting type. This reads no rows."""
-    verdicts = [("cdmTable", table, table in stored) for table in tables]
-    for table in stored.keys() & tables:
-        for field in CDM_FIELDS[table]:
-            label, kind = f"{table}.{field.name}", stored[table].get(field.name)
-            verdicts.append(("cdmField", label, kind is not None))
-            if kind:
-                verdicts.append(("cdmDatatype", label, _is_compatible(kind, field.type)))
-    rows = [(name, label, *_KINDS[name], int(not holds), 1) for name, label, holds in verdicts]
-    labels = {"check_name": "string", "field": "string", "category": "string", "tolerance_pct": "int"}
-    return literal_table(spark, rows, {**labels, "violating": "bigint", "total": "bigint"})
-
-
-def _concept_checks(table: str, column: str) -> Iterator[Check]:
-    label = f"{table}.{column}"
-    yield _check("isForeignKey", label, dangling(table, column, CONCEPT))
+def _concept_tests(table: str, column: str) -> Iterator[NamedTest]:
+    yield "isForeignKey", common.dangling(table, column, CONCEPT)
     if column.endswith("source_concept_id"):
-        yield _check("sourceConceptRecordCompleteness", label, unmapped(table, column))
+        yield "sourceConceptRecordCompleteness", common.unmapped(table, column)
         return
-    yield dashboard.concept_completeness(table, column)
+    yield "standardConceptRecordCompleteness", common.unmapped(table, column)
     is_unusable = "key <> 0 AND NOT (is_standard AND is_valid)"
-    yield _check("isStandardValidConcept", label, LinkTest(table, column, CONCEPT, is_unusable))
+    yield "isStandardValidConcept", LinkTest(table, column, CONCEPT, is_unusable)
     for ending, domain in _DOMAINS.items():
         if column.endswith(ending):
-            yield _check("fkDomain", label, outside_domain(table, column, domain))
+            yield "fkDomain", common.outside_domain(table, column, domain)
     if table in ("drug_era", "dose_era") and column == "drug_concept_id":
-        yield _check("fkClass", label, LinkTest(table, column, CONCEPT, "concept_class_id <> 'Ingredient'"))
-
-
-def _timing_checks(table: str, column: str, usable: dict[str, list[str]]) -> Iterator[Check]:
-    """A date of a person's record against the record's other dates, its visit, and birth and death."""
-    label, columns = f"{table}.{column}", usable[table]
-    yield _check("plausibleAfterBirth", label, before_birth(table, column))
-    if "death" in usable and table != "death":
-        too_late = f"day > date_add(death_date, {_DAYS_AFTER_DEATH})"
-        yield _check("plausibleBeforeDeath", label, LinkTest(table, "person_id", _DEATH, too_late, day=column))
-    start = next(name for name in columns if name.endswith("_date"))
-    if column != start:
-        yield _check("plausibleStartBeforeEnd", label, ends_before_start(table, start, column))
-    elif VISIT_SPAN.key in columns and VISIT_SPAN.table in usable and table != VISIT_SPAN.table:
-        astray = f"day NOT BETWEEN first_day - {_DAYS_AROUND_VISIT} AND last_day + {_DAYS_AROUND_VISIT}"
-        yield _check("withinVisitDates", label, LinkTest(table, VISIT_SPAN.key, VISIT_SPAN, astray, day=column))
-
-
-def _field_checks(
-    table: str, field: Field, usable: dict[str, list[str]], today: date, overrides: Sequence[dashboard.Override]
-) -> Iterator[Check]:
-    column, label = field.name, f"{table}.{field.name}"
-    yield _check("isRequired" if field.required else "measureValueCompleteness", label, RowTest(table, f"`{column}` IS NULL"))
-
-    target = column.removesuffix("_id")
-    if target == table:
-        yield _check("isPrimaryKey", label, ValueTest(table, column))
-    elif column in usable.get(target, ()):
-        parent = _DESCRIBED_PARENTS.get(target, Parent(target, column))
-        yield _check("isForeignKey", label, dangling(table, column, parent))
-    elif "concept_id" in column:
-        yield from _concept_checks(table, column)
-
-    concept = column.replace("_source_value", "_concept_id")
-    if concept != column and concept in usable[table]:
-        yield _check("sourceValueCompleteness", label, ValueTest(table, column, f"{concept} = 0", allowed=0))
-
-    if field.type == "date" and "person_id" in usable[table]:
-        yield from dashboard.date_bound_checks([(table, column)], today, overrides)
-        yield from _timing_checks(table, column, usable)
-    ranges = {**_RANGES, "year_of_birth": (dashboard.LIFETIME_DATE_FLOOR.year, today.year)}
-    for name, bound in zip(("plausibleValueLow", "plausibleValueHigh"), ranges.get(column, ()), strict=False):
-        yield dashboard.bound_check(name, table, column, bound, overrides)
+        yield "fkClass", common.not_an_ingredient(table)
 
 
 def _persons_with_touching_periods(cdm: Tables) -> DataFrame:
@@ -179,86 +114,118 @@ def _persons_with_touching_periods(cdm: Tables) -> DataFrame:
 def _diagnosed_persons_without_era(cdm: Tables) -> DataFrame:
     diagnosed = cdm[CONDITION.name].where(f"{CONDITION.concept} <> 0").select("person_id").distinct()
     with_era = cdm["condition_era"].selectExpr("person_id", "true AS has_era").distinct()
-    return diagnosed.join(with_era, "person_id", "left").selectExpr("bigint(has_era IS NULL) AS violating", "1L AS total")
-
-
-def _table_checks(table: str, columns: Sequence[str]) -> Iterator[Check]:
-    if "person_id" in columns and table != "person":
-        yield dashboard.person_completeness(table)
-    if table == "observation_period":
-        yield _check("measureObservationPeriodOverlap", table, QueryTest(table, _persons_with_touching_periods))
-    if table == "condition_era":
-        yield _check("measureConditionEraCompleteness", table, QueryTest(table, _diagnosed_persons_without_era))
-
-
-def _per_concept(name: str, counts: DataFrame, violates: str) -> DataFrame:
-    """One result per (field, concept_id), from `counts` of rows that agree on what `violates` reads."""
-    category, tolerance = _KINDS[name]
-    return (
-        counts.groupBy("field", "concept_id")
-        .agg(*exprs(f"{violates} AS violating", "sum(count) AS total"))
-        .selectExpr("*", f"'{name}' AS check_name", f"'{category}' AS category", f"{tolerance} AS tolerance_pct")
-    )
-
-
-def _concept_results(cdm: Tables, usable: dict[str, list[str]]) -> Iterator[DataFrame]:
-    """Checks with one result for each concept in use.
-
-    They ask whether its rows agree with the mapping of their source concept, whether concept sets can
-    reach it, and, for a test, how many results come in another unit than its most common one.
-    """
-
-    def has(table: str, *columns: str) -> bool:
-        return set(columns) <= set(usable.get(table, ()))
-
-    facts = [t for t in FACT_TABLES if has(t.name, t.id, "person_id", t.concept, t.source_concept, *t.dates)]
-    if not facts:
-        return
-    usage = (
-        union_all(events_of(cdm, t, f"'{t.name}.{t.concept}' AS field", f"{t.source_concept} AS source") for t in facts)
-        .where("concept_id <> 0")
-        .groupBy("cdm_table", "field", "concept_id", "source")
-        .count()
-    )
-    if "concept_relationship" in cdm:
-        mappings = cdm["concept_relationship"].where("relationship_id = 'Maps to'")
-        mappings = mappings.selectExpr("concept_id_1 AS source", "concept_id_2 AS concept_id", "true AS is_mapped")
-        sourced = usage.where("source <> 0").join(mappings.distinct(), ["source", "concept_id"], "left")
-        yield _per_concept("conceptFollowsSourceMapping", sourced, "sum(if(is_mapped OR source = concept_id, 0, count))")
-    if "concept_ancestor" in cdm:
-        placed = cdm["concept_ancestor"].selectExpr("descendant_concept_id AS concept_id", "true AS is_placed")
-        grouped = usage.where(f"cdm_table IN ('{CONDITION.name}', '{DRUG.name}')")
-        yield _per_concept("conceptInHierarchy", lookup(grouped, placed.distinct(), ["concept_id"]), "sum(if(is_placed, 0, count))")
-    if has(MEASUREMENT.name, MEASUREMENT.concept, "unit_concept_id"):
-        units = (
-            cdm[MEASUREMENT.name]
-            .selectExpr("'measurement.unit_concept_id' AS field", f"{MEASUREMENT.concept} AS concept_id", "unit_concept_id")
-            .where("concept_id <> 0 AND unit_concept_id <> 0")
+    compared = diagnosed.join(with_era, "person_id", "left")
+    return compared.selectExpr("bigint(has_era IS NULL) AS violating", "1L AS total")
+
+
+class Catalogue:
+    """The checks that apply to a CDM, given which of its tables and fields exist with a fitting type."""
+
+    def __init__(
+        self,
+        cdm: Tables,
+        today: date,
+        overrides: Sequence[dashboard.Override] = (),
+        excluded: Collection[str] = (),
+    ):
+        self._cdm = cdm
+        self._today = today
+        self._overrides = overrides
+        self._tables = [table for table in _STANDARD_TABLES if table not in excluded]
+        self._stored = {table: dict(cdm[table].dtypes) for table in self._tables if table in cdm}
+        self._usable = {
+            table: {f.name: f for f in CDM_FIELDS[table] if _is_compatible(types.get(f.name, ""), f.type)}
+            for table, types in self._stored.items()
+        }
+
+    def _has(self, table: str, *columns: str) -> bool:
+        return all(column in self._usable.get(table, ()) for column in columns)
+
+    def _layout_counts(self, spark: SparkSession) -> DataFrame:
+        """Whether each table and field exists with a fitting type. This reads no rows."""
+        verdicts = [("cdmTable", table, table in self._stored) for table in self._tables]
+        for table, types in self._stored.items():
+            for field in CDM_FIELDS[table]:
+                verdicts.append(("cdmField", f"{table}.{field.name}", field.name in types))
+                if field.name in types:
+                    verdicts.append(("cdmDatatype", f"{table}.{field.name}", self._has(table, field.name)))
+        columns = {"check_name": "string", "field": "string", "violating": "bigint", "total": "bigint"}
+        return literal_table(spark, [(*names, int(not holds), 1) for *names, holds in verdicts], columns)
+
+    def _table_tests(self, table: str) -> Iterator[NamedTest]:
+        if self._has(table, "person_id") and table != "person":
+            yield "measurePersonCompleteness", CoverageTest(table)
+        if table == "observation_period":
+            yield "measureObservationPeriodOverlap", QueryTest(table, _persons_with_touching_periods)
+        if table == "condition_era":
+            yield "measureConditionEraCompleteness", QueryTest(table, _diagnosed_persons_without_era)
+
+    def _field_tests(self, table: str, field: Field) -> Iterator[NamedTest]:
+        column = field.name
+        is_null = RowTest(table, f"`{column}` IS NULL")
+        yield ("isRequired" if field.required else "measureValueCompleteness"), is_null
+
+        target = column.removesuffix("_id")
+        if target == table:
+            yield "isPrimaryKey", ValueTest(table, column)
+        elif self._has(target, column):
+            parent = _DESCRIBED_PARENTS.get(target, Parent(target, column))
+            yield "isForeignKey", common.dangling(table, column, parent)
+        elif "concept_id" in column:
+            yield from _concept_tests(table, column)
+
+        concept = column.replace("_source_value", "_concept_id")
+        if concept != column and self._has(table, concept):
+            yield "sourceValueCompleteness", ValueTest(table, column, f"{concept} = 0", allowed=0)
+
+        ranges = {**_RANGES, "year_of_birth": (dashboard.LIFETIME_DATE_FLOOR.year, self._today.year)}
+        if column in ranges:
+            yield from dashboard.bound_tests(table, column, ranges[column], self._overrides)
+        if field.type == "date" and self._has(table, "person_id"):
+            bounds = dashboard.date_range(self._today)
+            yield from dashboard.bound_tests(table, column, bounds, self._overrides)
+            yield from self._timing_tests(table, column)
+
+    def _timing_tests(self, table: str, column: str) -> Iterator[NamedTest]:
+        """A date of a person's record against birth and death, the record's start, and its visit."""
+        yield "plausibleAfterBirth", common.before_birth(table, column)
+        if self._has("death", "death_date") and table != "death":
+            yield "plausibleBeforeDeath", LinkTest(table, "person_id", _DEATH, _LONG_AFTER_DEATH, day=column)
+        start = next(field.name for field in self._usable[table].values() if field.type == "date")
+        has_visits = self._has(table, VISIT_SPAN.key) and self._has(VISIT_SPAN.table, VISIT_SPAN.key)
+        if column != start:
+            yield "plausibleStartBeforeEnd", common.ends_before_start(table, start, column)
+        elif has_visits and table != VISIT_SPAN.table:
+            yield "withinVisitDates", LinkTest(table, VISIT_SPAN.key, VISIT_SPAN, _FAR_FROM_VISIT, day=column)
+
+    def checks(self) -> Iterator[Check]:
+        """The checks on tables and fields."""
+        for table, fields in self._usable.items():
+            tests = {table: self._table_tests(table)}
+            tests |= {f"{table}.{name}": self._field_tests(table, field) for name, field in fields.items()}
+            for label, named_tests in tests.items():
+                for kind, test in named_tests:
+                    yield Check(kind, _KINDS[kind][0], (test,), label)
+
+    def _concept_counts(self) -> Iterator[tuple[str, DataFrame]]:
+        cdm = self._cdm
+        coded = [table for table in FACT_TABLES if self._has(table.name, table.concept, table.source_concept)]
+        in_sets = [table for table in coded if table in (CONDITION, DRUG)]
+        if coded and "concept_relationship" in cdm:
+            yield "conceptFollowsSourceMapping", per_concept.against_source_mapping(cdm, coded)
+        if in_sets and "concept_ancestor" in cdm:
+            yield "conceptInHierarchy", per_concept.outside_hierarchy(cdm, in_sets)
+        if self._has(MEASUREMENT.name, MEASUREMENT.concept, "unit_concept_id"):
+            yield "plausibleUnitConceptIds", per_concept.in_unusual_units(cdm[MEASUREMENT.name])
+
+    def run(self, spark: SparkSession) -> DataFrame:
+        """One row per check, as `dashboard.evaluate` gives it; `concept_id` is set on per-concept checks."""
+        counts = union_all(
+            [
+                with_exprs(self._layout_counts(spark), concept_id="CAST(NULL AS bigint)"),
+                dashboard.measure_what_runs(spark, self._cdm, list(self.checks())),
+                *(with_exprs(rows, check_name=f"'{kind}'") for kind, rows in self._concept_counts()),
+            ]
         )
-        yield _per_concept("plausibleUnitConceptIds", units.groupBy(*units.columns).count(), "sum(count) - max(count)")
-
-
-def run_catalogue(
-    spark: SparkSession,
-    cdm: Tables,
-    today: date,
-    overrides: Sequence[dashboard.Override] = (),
-    excluded: Collection[str] = (),
-) -> DataFrame:
-    """One row per check, as `dashboard.evaluate` gives it; `concept_id` is set on per-concept checks."""
-    tables = [table for table in _STANDARD_TABLES if table not in excluded]
-    stored = {table: dict(cdm[table].dtypes) for table in tables if table in cdm}
-    fields = {
-        table: [f for f in CDM_FIELDS[table] if f.name in types and _is_compatible(types[f.name], f.type)]
-        for table, types in stored.items()
-    }
-    usable = {table: [field.name for field in sound] for table, sound in fields.items()}
-
-    checks = [check for table, columns in usable.items() for check in _table_checks(table, columns)]
-    for table, sound in fields.items():
-        checks += (check for field in sound for check in _field_checks(table, field, usable, today, overrides))
-
-    measured = dashboard.evaluate(spark, cdm, dashboard.tailor(checks, overrides))
-    others = union_all([_layout_results(spark, stored, tables), *_concept_results(cdm, usable)])
-    results = union_all([measured.selectExpr("*", "CAST(NULL AS bigint) AS concept_id"), dashboard.with_verdicts(others)])
-    return results.select("check_name", "field", "concept_id", *dashboard.VERDICT_COLUMNS, "note", "error")
+        results = dashboard.with_verdicts(counts, _KINDS, self._overrides)
+        return results.select("check_name", "field", "concept_id", *dashboard.VERDICT_COLUMNS)

@@ -1,7 +1,9 @@
 """Declare checks, and measure many of them in a few scans.
 
 A check is a name and one or more tests. Tests of one kind share their work: all row tests of a table are
-one aggregation, and all tests against one parent table are one join.
+one aggregation, and all tests against one parent table are one join. To that end every kind of test has a
+`batch`, equal for tests that can share, and a `measure` that returns (slot, violating, total) for a batch,
+`slot` being the test's place in it.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartloom.functions.literals import stack
 from chartloom.operators.frames import exprs, literal_table, union_all
 from chartloom.sources.database import Tables
 
@@ -41,7 +44,7 @@ class RowTest:
 
     @staticmethod
     def measure(cdm: Tables, tests: Sequence[RowTest]) -> DataFrame:
-        counts = [(f"count_if(({test.among}) AND ({test.violates}))", f"count_if({test.among})") for test in tests]
+        counts = [(f"count_if(({t.among}) AND ({t.violates}))", f"count_if({t.among})") for t in tests]
         return _by_slot(cdm[tests[0].table], counts)
 
 
@@ -77,29 +80,35 @@ class LinkTest:
     def batch(self) -> Hashable:
         return self.parent
 
-    @staticmethod
-    def measure(cdm: Tables, tests: Sequence[LinkTest]) -> DataFrame:
-        links = list(dict.fromkeys((test.table, test.column, test.day) for test in tests))
-        rules = list(dict.fromkeys((test.violates, test.weight) for test in tests))
+    @property
+    def link(self) -> tuple[str, str, str]:
+        """What the test reads of its table. Tests with one link share a count of its rows."""
+        return self.table, self.column, self.day
 
-        def pointers(table: str) -> DataFrame:
-            own = [f"{n}, bigint({key}), date({day})" for n, (name, key, day) in enumerate(links) if name == table]
-            return cdm[table].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (link, key, day)")
+    @property
+    def rule(self) -> str:
+        """The test's aggregate over those counts. Tests with one rule share that too."""
+        return f"sum(if({self.violates}, count * {self.weight}, 0))"
 
-        sums = ", ".join(f"sum(if({violates}, count * {weight}, 0))" for violates, weight in rules)
-        wanted = ", ".join(
-            f"{slot}, {links.index((test.table, test.column, test.day))}, {rules.index((test.violates, test.weight))}"
-            for slot, test in enumerate(tests)
-        )
+    @staticmethod
+    def measure(cdm: Tables, tests: Sequence[LinkTest]) -> DataFrame:
+        links = list(dict.fromkeys(test.link for test in tests))
+        rules = list(dict.fromkeys(test.rule for test in tests))
+        wanted = [f"{slot}, {links.index(t.link)}, {rules.index(t.rule)}" for slot, t in enumerate(tests)]
+        pointers = defaultdict(list)
+        for link, (table, column, day) in enumerate(links):
+            pointers[table].append(f"{link}, bigint({column}), date({day})")
+
+        rows = (cdm[table].selectExpr(stack(own, "link, key, day")) for table, own in pointers.items())
         # Rows are counted per key before the join, so a frequent key is one row per link and day.
         return (
-            union_all(map(pointers, dict.fromkeys(test.table for test in tests)))
+            union_all(rows)
             .groupBy("link", "key", "day")
             .count()
             .join(tests[0].parent.describe(cdm), "key", "left")
             .groupBy("link")
-            .agg(*exprs(f"array({sums}) AS by_rule", "sum(count) AS total"))
-            .selectExpr("*", f"stack({len(tests)}, {wanted}) AS (slot, slot_link, slot_rule)")
+            .agg(*exprs(f"array({', '.join(rules)}) AS by_rule", "sum(count) AS total"))
+            .selectExpr("*", stack(wanted, "slot, slot_link, slot_rule"))
             .where("link = slot_link")
             .selectExpr("slot", "by_rule[slot_rule] AS violating", "total")
         )
@@ -119,8 +128,8 @@ class CoverageTest:
     @staticmethod
     def measure(cdm: Tables, tests: Sequence[CoverageTest]) -> DataFrame:
         sightings = [
-            cdm[test.table].where(test.among).selectExpr(f"{test.column} AS person_id", f"{1 << slot}L AS bit")
-            for slot, test in enumerate(tests)
+            cdm[t.table].where(t.among).selectExpr(f"{t.column} AS person_id", f"{1 << slot}L AS bit")
+            for slot, t in enumerate(tests)
         ]
         persons = (
             union_all([cdm["person"].selectExpr("person_id", "0L AS bit"), *sightings])
@@ -128,10 +137,11 @@ class CoverageTest:
             .agg(*exprs("count_if(bit = 0) AS copies", "bit_or(bit) AS seen"))
             .where("copies > 0")
         )
-        weights = ["copies" if test.every_copy else "1" for test in tests]
-        return _by_slot(
-            persons, [(f"sum((1 - getbit(seen, {n})) * {weight})", f"sum({weight})") for n, weight in enumerate(weights)]
-        )
+        counts = []
+        for slot, test in enumerate(tests):
+            weight = "copies" if test.every_copy else "1"
+            counts.append((f"sum((1 - getbit(seen, {slot})) * {weight})", f"sum({weight})"))
+        return _by_slot(persons, counts)
 
 
 @dataclass(frozen=True)
@@ -186,37 +196,35 @@ Test = RowTest | LinkTest | CoverageTest | ValueTest | QueryTest
 
 @dataclass(frozen=True)
 class Check:
-    """A named check, whose counts are the sums over its tests. `note` travels with the result."""
+    """A named check, whose counts are the sums over its tests."""
 
     name: str
     category: str
     tests: tuple[Test, ...]
     field: str | None = None
-    tolerance_pct: int = 0
-    note: str | None = None
 
 
-_LABELS = {"check_name": "string", "field": "string", "category": "string", "tolerance_pct": "int", "note": "string"}
+_LABELS = {"check_name": "string", "field": "string", "category": "string"}
 
 
-def label_table(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
+def labels(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
     """What describes each check, under its place in `checks` as `check_no`."""
-    rows = [(n, c.name, c.field, c.category, c.tolerance_pct, c.note) for n, c in enumerate(checks)]
+    rows = [(n, check.name, check.field, check.category) for n, check in enumerate(checks)]
     return literal_table(spark, rows, {"check_no": "int", **_LABELS})
 
 
 def measure(spark: SparkSession, cdm: Tables, checks: Sequence[Check]) -> DataFrame:
-    """One row per check: (check_name, field, category, tolerance_pct, note, violating, total)."""
+    """One row per check: (check_name, field, category, violating, total)."""
     batches: dict[Hashable, dict[Test, list[int]]] = defaultdict(lambda: defaultdict(list))
     for check_no, check in enumerate(checks):
         for test in check.tests:
             batches[type(test), test.batch][test].append(check_no)
 
-    counts = [label_table(spark, checks).selectExpr("*", "0L AS violating", "0L AS total")]
+    counts = [labels(spark, checks).selectExpr("*", "0L AS violating", "0L AS total")]
     for (kind, _), checks_by_test in batches.items():
         owners = ", ".join(f"array({', '.join(map(str, numbers))})" for numbers in checks_by_test.values())
-        measured = kind.measure(cdm, list(checks_by_test))
-        counts.append(measured.selectExpr(f"explode(array({owners})[slot]) AS check_no", "violating", "total"))
-    labels = (f"max({label}) AS {label}" for label in _LABELS)
-    totals = union_all(counts).groupBy("check_no").agg(*exprs(*labels, "sum(violating) AS violating", "sum(total) AS total"))
-    return totals.drop("check_no")
+        owner = f"explode(array({owners})[slot]) AS check_no"
+        counts.append(kind.measure(cdm, list(checks_by_test)).selectExpr(owner, "violating", "total"))
+    totals = [f"max({label}) AS {label}" for label in _LABELS]
+    totals += [f"sum({count}) AS {count}" for count in ("violating", "total")]
+    return union_all(counts).groupBy("check_no").agg(*exprs(*totals)).drop("check_no")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
+from chartloom.functions.literals import literal
 from chartloom.quality.checks import LinkTest, Parent, RowTest
 from chartloom.schemas.cdm import EventTable
 
@@ -16,9 +17,13 @@ REPORT_DATE = date(2026, 2, 1)
 BIRTH_DATE = """coalesce(
     date(birth_datetime), if(year_of_birth BETWEEN -99999 AND 99999, make_date(year_of_birth, 6, 1), NULL))"""
 
-PERSON = Parent("person", "person_id", ("min(year_of_birth) AS year_of_birth", f"min({BIRTH_DATE}) AS birth_date"))
+PERSON = Parent(
+    "person", "person_id", ("min(year_of_birth) AS year_of_birth", f"min({BIRTH_DATE}) AS birth_date")
+)
 VISIT_SPAN = Parent(
-    "visit_occurrence", "visit_occurrence_id", ("min(visit_start_date) AS first_day", "max(visit_end_date) AS last_day")
+    "visit_occurrence",
+    "visit_occurrence_id",
+    ("min(visit_start_date) AS first_day", "max(visit_end_date) AS last_day"),
 )
 CONCEPT = Parent(
     "concept",
@@ -44,6 +49,10 @@ def outside_domain(table: str, column: str, domain: str) -> LinkTest:
     return LinkTest(table, column, CONCEPT, f"key <> 0 AND domain_id <> '{domain}'")
 
 
+def not_an_ingredient(table: str) -> LinkTest:
+    return LinkTest(table, "drug_concept_id", CONCEPT, "concept_class_id <> 'Ingredient'")
+
+
 def before_birth(table: str, column: str) -> LinkTest:
     return LinkTest(table, "person_id", PERSON, "day < birth_date", day=column)
 
@@ -52,9 +61,9 @@ def ends_before_start(table: str, start: str, end: str) -> RowTest:
     return RowTest(table, f"{end} < {start}")
 
 
-def beyond(table: str, column: str, comparison: str, bound: str) -> RowTest:
-    """The non-null values on the wrong side of a bound. The bound itself passes."""
-    return RowTest(table, f"{column} {comparison} {bound}", among=f"{column} IS NOT NULL")
+def beyond(table: str, column: str, side: str, bound: date | int) -> RowTest:
+    """The non-null values on the wrong `side`, '<' or '>', of a bound. The bound itself passes."""
+    return RowTest(table, f"{column} {side} {literal(bound)}", among=f"{column} IS NOT NULL")
 
 
 def unmapped(table: str, column: str) -> RowTest:
@@ -65,3 +74,9 @@ def date_fields(events: Iterable[EventTable]) -> list[tuple[str, str]]:
     """(table, column) of the start and end of observation periods and of the given event tables."""
     of_periods = [("observation_period", column) for column in PERIOD_DATES]
     return of_periods + [(table.name, column) for table in events for column in table.dates]
+
+
+def concept_fields(events: Iterable[EventTable]) -> list[tuple[str, str]]:
+    """(table, column) of a person's gender, race and ethnicity and of each event table's main concept."""
+    of_persons = [("person", f"{trait}_concept_id") for trait in ("gender", "race", "ethnicity")]
+    return of_persons + [(table.name, table.concept) for table in events]

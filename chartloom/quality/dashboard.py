@@ -6,8 +6,8 @@ Check names follow those that the OMOP community uses, so that results compare a
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from py4j.protocol import Py4JJavaError
@@ -15,19 +15,27 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.functions.literals import literal
+from chartloom.functions.literals import literal, translate
 from chartloom.functions.ratios import percent
-from chartloom.operators.frames import exprs, union_all
-from chartloom.quality.builtin import PERSON_CONCEPT_FIELDS
-from chartloom.quality.checks import COMPLETENESS, PLAUSIBILITY, Check, CoverageTest, label_table, measure
-from chartloom.quality.common import before_birth, beyond, date_fields, unmapped
+from chartloom.operators.frames import exprs, union_all, with_exprs
+from chartloom.quality import common
+from chartloom.quality.checks import COMPLETENESS, PLAUSIBILITY, Check, CoverageTest, Test, labels, measure
 from chartloom.schemas.cdm import CORE_EVENT_TABLES, EventTable
 from chartloom.sources.database import Tables
 from chartloom.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
-VERDICT_COLUMNS = ("category", "violating", "total", "pct", "tolerance_pct", "failed")
+# The category of each kind of check, and the percentage of violating rows that it tolerates.
+KINDS = {
+    "plausibleValueLow": (PLAUSIBILITY, 1),
+    "plausibleValueHigh": (PLAUSIBILITY, 1),
+    "plausibleAfterBirth": (PLAUSIBILITY, 1),
+    "measurePersonCompleteness": (COMPLETENESS, 95),
+    "standardConceptRecordCompleteness": (COMPLETENESS, 5),
+}
+
+VERDICT_COLUMNS = ("category", "violating", "total", "pct", "tolerance_pct", "failed", "note", "error")
 
 DEFAULT_DATE_FLOOR = date(1950, 1, 1)
 LIFETIME_DATE_FLOOR = date(1850, 1, 1)
@@ -44,13 +52,22 @@ class Override:
     reason: str
     field: str | None = None
     tolerance_pct: int | None = None
-    bound: str | None = None
+    bound: date | int | None = None
+
+    def matches(self) -> str:
+        """Whether it concerns a row of results, as SQL. A date bound for all fields concerns only dates."""
+        tests = [f"check_name = {literal(self.check_name)}"]
+        if self.field is not None:
+            tests.append(f"field = {literal(self.field)}")
+        elif self.bound is not None:
+            tests.append(f"endswith(field, '_date') = {isinstance(self.bound, date)}")
+        return " AND ".join(tests)
 
 
 LIFETIME_RECORDS = Override(
     "plausibleValueLow",
     "The records cover whole lifetimes, so clinical dates before 1950 are real.",
-    bound=LIFETIME_DATE_FLOOR.isoformat(),
+    bound=LIFETIME_DATE_FLOOR,
 )
 
 
@@ -58,114 +75,115 @@ def read_overrides(spark: SparkSession, path: str) -> list[Override]:
     """Read a CSV file whose header names some of the fields of `Override`. Later lines win."""
     overrides = []
     for line in spark.read.csv(str(path), header=True, escape='"', mode="FAILFAST").collect():
-        values = line.asDict()
-        if not values.get("check_name") or not values.get("reason"):
+        values = {name: text for name, text in line.asDict().items() if text}
+        if not {"check_name", "reason"} <= values.keys():
             raise ValueError(f"every override in {path} needs a check_name and a reason: {values}")
-        tolerance = values.pop("tolerance_pct", None)
-        overrides.append(Override(**values, tolerance_pct=None if tolerance is None else int(tolerance)))
+        for name in values.keys() & {"tolerance_pct", "bound"}:
+            is_date = "-" in values[name][1:]
+            values[name] = date.fromisoformat(values[name]) if is_date else int(values[name])
+        overrides.append(Override(**values))
     return overrides
 
 
-def _overrides_for(name: str, field: str | None, overrides: Iterable[Override]) -> list[Override]:
-    return [override for override in overrides if override.check_name == name and override.field in (None, field)]
-
-
-def bound_check(
-    name: str, table: str, column: str, bound: date | int, overrides: Iterable[Override] = ()
-) -> Check:
-    """A 'plausibleValueLow' or 'plausibleValueHigh' check, against an overriding bound if there is one."""
-    field = f"{table}.{column}"
-    for override in _overrides_for(name, field, overrides):
-        # An override for every field moves only the bounds of its own sort: dates, or numbers.
-        if override.bound and override.bound.lstrip("-").isdigit() != isinstance(bound, date):
-            bound = date.fromisoformat(override.bound) if isinstance(bound, date) else int(override.bound)
-    test = beyond(table, column, "<" if name == "plausibleValueLow" else ">", literal(bound))
-    return Check(name, PLAUSIBILITY, (test,), field, tolerance_pct=1)
-
-
-def date_bound_checks(
-    fields: Iterable[tuple[str, str]], today: date, overrides: Sequence[Override] = ()
-) -> list[Check]:
-    """A floor and a ceiling for each (table, column). Tomorrow passes, since somewhere it is today."""
-    bounds = {"plausibleValueLow": DEFAULT_DATE_FLOOR, "plausibleValueHigh": today + timedelta(days=1)}
-    return [bound_check(name, *field, bound, overrides) for field in fields for name, bound in bounds.items()]
+def date_range(today: date) -> tuple[date, date]:
+    """The plausible dates of a record. Tomorrow passes, since somewhere it is today."""
+    return DEFAULT_DATE_FLOOR, today + timedelta(days=1)
 
 
-def person_completeness(table: str) -> Check:
-    return Check("measurePersonCompleteness", COMPLETENESS, (CoverageTest(table),), table, tolerance_pct=95)
+def bound_tests(
+    table: str, column: str, bounds: tuple[date, date] | tuple[int, int], overrides: Sequence[Override]
+) -> Iterator[tuple[str, Test]]:
+    """The tests of a field against its floor and its ceiling, as far as overrides have not moved them."""
+    for kind, side, bound in zip(("plausibleValueLow", "plausibleValueHigh"), "<>", bounds, strict=True):
+        for override in overrides:
+            is_concerned = override.check_name == kind and override.field in (None, f"{table}.{column}")
+            if is_concerned and isinstance(override.bound, type(bound)):
+                bound = override.bound
+        yield kind, common.beyond(table, column, side, bound)
 
 
-def concept_completeness(table: str, column: str) -> Check:
-    test = unmapped(table, column)
-    return Check("standardConceptRecordCompleteness", COMPLETENESS, (test,), f"{table}.{column}", tolerance_pct=5)
+def _check(kind: str, test: Test, field: str) -> Check:
+    return Check(kind, KINDS[kind][0], (test,), field)
 
 
-def completeness_checks(events: Sequence[EventTable] = CORE_EVENT_TABLES) -> list[Check]:
+def completeness_checks(events: Sequence[EventTable] = CORE_EVENT_TABLES) -> Iterator[Check]:
     """Persons without rows in each table, and rows on concept 0 in each main concept field."""
-    fields = [*PERSON_CONCEPT_FIELDS, *((table.name, table.concept) for table in events), ("measurement", "unit_concept_id")]
-    tables = ["observation_period", *(table.name for table in events)]
-    return [*map(person_completeness, tables), *(concept_completeness(*field) for field in fields)]
+    for name in ("observation_period", *(table.name for table in events)):
+        yield _check("measurePersonCompleteness", CoverageTest(name), name)
+    for field in (*common.concept_fields(events), ("measurement", "unit_concept_id")):
+        yield _check("standardConceptRecordCompleteness", common.unmapped(*field), ".".join(field))
 
 
 def dashboard_checks(
     today: date, overrides: Sequence[Override] = (), events: Sequence[EventTable] = CORE_EVENT_TABLES
-) -> list[Check]:
+) -> Iterator[Check]:
     """Date bounds, dates before birth and completeness for the given event tables."""
-    after_birth = [
-        Check("plausibleAfterBirth", PLAUSIBILITY, (before_birth(table.name, table.start),), table.name, tolerance_pct=1)
-        for table in events
-    ]
-    return [*date_bound_checks(date_fields(events), today, overrides), *after_birth, *completeness_checks(events)]
-
-
-def tailor(checks: Iterable[Check], overrides: Sequence[Override], excluded: Collection[str] = ()) -> list[Check]:
-    """Leave out the checks on `excluded` tables, and give the others their overrides' tolerance and reason."""
-    tailored = []
-    for check in checks:
-        for override in _overrides_for(check.name, check.field, overrides):
-            tolerance = check.tolerance_pct if override.tolerance_pct is None else override.tolerance_pct
-            check = replace(check, tolerance_pct=tolerance, note=" ".join(filter(None, (check.note, override.reason))))
-        if all(test.table not in excluded for test in check.tests):
-            tailored.append(check)
-    return tailored
-
-
-def _measure_what_runs(spark: SparkSession, cdm: Tables, checks: Sequence[Check]) -> DataFrame:
+    for table, column in common.date_fields(events):
+        for kind, test in bound_tests(table, column, date_range(today), overrides):
+            yield _check(kind, test, f"{table}.{column}")
+    for event in events:
+        yield _check("plausibleAfterBirth", common.before_birth(event.name, event.start), event.name)
+    yield from completeness_checks(events)
+
+
+def measure_what_runs(spark: SparkSession, cdm: Tables, checks: Sequence[Check]) -> DataFrame:
     """`measure`, with an `error` in place of the counts for checks that cannot run.
 
     All checks are tried together. Only a failure splits them: by table, then by halves.
     """
     try:
-        return stage(measure(spark, cdm, checks), "checks").selectExpr("*", "CAST(NULL AS string) AS error")
+        return with_exprs(stage(measure(spark, cdm, checks), "checks"), error="CAST(NULL AS string)")
     except (PySparkException, Py4JJavaError, KeyError) as failure:
         if len(checks) == 1:
-            message = f"{type(failure).__name__}: {failure}".splitlines()[0]
-            log.warning("check %s on %s could not run: %s", checks[0].name, checks[0].field, message)
-            blank = (f"CAST(NULL AS bigint) AS {count}" for count in ("violating", "total"))
-            return label_table(spark, checks).drop("check_no").selectExpr("*", *blank).withColumn("error", F.lit(message))
+            return _errored(spark, checks[0], failure)
     tables = dict.fromkeys(check.tests[0].table for check in checks)
     parts = [[check for check in checks if check.tests[0].table == table] for table in tables]
     if len(parts) == 1:
         parts = [checks[: len(checks) // 2], checks[len(checks) // 2 :]]
-    return union_all(_measure_what_runs(spark, cdm, part) for part in parts)
+    return union_all(measure_what_runs(spark, cdm, part) for part in parts)
+
 
+def _errored(spark: SparkSession, check: Check, failure: Exception) -> DataFrame:
+    message = f"{type(failure).__name__}: {failure}".splitlines()[0]
+    log.warning("check %s on %s could not run: %s", check.name, check.field, message)
+    unknown = F.lit(None).cast("bigint")
+    row = labels(spark, [check]).drop("check_no")
+    return row.withColumns({"violating": unknown, "total": unknown, "error": F.lit(message)})
 
-def with_verdicts(counts: DataFrame) -> DataFrame:
-    """Add `pct` and `failed` to measured checks. Exactly the tolerated share still passes."""
-    return counts.selectExpr(
-        "*",
-        f"if(total IS NULL, NULL, {percent('violating', 'total')}) AS pct",
-        "coalesce(100 * violating > tolerance_pct * total, false) AS failed",
+
+def with_verdicts(
+    counts: DataFrame, kinds: Mapping[str, tuple[str, int]] = KINDS, overrides: Sequence[Override] = ()
+) -> DataFrame:
+    """Judge measured checks by the tolerance of their kind, or of an override, whose reason is the `note`.
+
+    Exactly the tolerated share still passes. A check of no listed kind tolerates nothing.
+    """
+    category = translate("check_name", {name: kind[0] for name, kind in kinds.items()})
+    tolerance = translate("check_name", {name: kind[1] for name, kind in kinds.items()}, default=0)
+    for override in overrides:
+        if override.tolerance_pct is not None:
+            tolerance = f"if({override.matches()}, {override.tolerance_pct}, {tolerance})"
+    reasons = "".join(f", if({each.matches()}, {literal(each.reason)}, NULL)" for each in overrides)
+    judged = with_exprs(
+        counts,
+        category=f"coalesce(category, {category})",
+        tolerance_pct=tolerance,
+        note=f"nullif(concat_ws(' '{reasons}), '')",
+        pct=f"if(total IS NULL, NULL, {percent('violating', 'total')})",
     )
+    return with_exprs(judged, failed="coalesce(100 * violating > tolerance_pct * total, false)")
 
 
-def evaluate(spark: SparkSession, cdm: Tables, checks: Sequence[Check]) -> DataFrame:
+def evaluate(
+    spark: SparkSession, cdm: Tables, checks: Sequence[Check], overrides: Sequence[Override] = ()
+) -> DataFrame:
     """One row per check with its counts and verdict. A check that cannot run does not stop the others."""
-    return with_verdicts(_measure_what_runs(spark, cdm, checks))
+    results = with_verdicts(measure_what_runs(spark, cdm, checks), overrides=overrides)
+    return results.select("check_name", "field", *VERDICT_COLUMNS)
 
 
 def summarise(results: DataFrame, top: int = 15) -> DataFrame:
-    """(section, name, n): the 'total' of each status, failures by 'category' and the `top` failing 'check's."""
+    """(section, name, n): the 'total' of each status, and failures by 'category' and by `top` 'check'."""
     statuses = """stack(3, 'passed', count_if(NOT failed AND error IS NULL), 'failed', count_if(failed),
         'errored', count(error)) AS (name, n)"""
 

@@ -10,8 +10,8 @@ from chartloom.derived import eras
 from chartloom.operators.concurrency import run_together
 from chartloom.operators.frames import exprs
 from chartloom.quality import builtin, catalogue, dashboard, tracing
-from chartloom.quality.checks import measure
-from chartloom.quality.common import REPORT_DATE, date_fields
+from chartloom.quality.checks import PLAUSIBILITY, Check, measure
+from chartloom.quality.common import REPORT_DATE, beyond, date_fields
 from chartloom.schemas.cdm import CORE_EVENT_TABLES
 from chartloom.sources.database import Database
 from chartloom.sources.scratch import stage
@@ -41,38 +41,35 @@ def check_dates(spark: SparkSession, folder: str) -> DataFrame:
 def check_eras(spark: SparkSession, folder: str) -> DataFrame:
     """Derive drug and condition eras, then count their violations of the built-in checks."""
     cdm = Database(spark, folder)
-    derived = {
-        "drug_era": eras.drug_runs(cdm["drug_exposure"], cdm).selectExpr(*eras.DRUG_ERA_COLUMNS),
-        "condition_era": eras.condition_runs(cdm["condition_occurrence"]).selectExpr(*eras.CONDITION_ERA_COLUMNS),
-    }
-    staged = run_together(spark, (lambda name=name: stage(derived[name], name) for name in derived))
-    tables = {"person": cdm["person"], "concept": cdm["concept"], **dict(zip(derived, staged, strict=True))}
+    drugs = eras.drug_runs(cdm["drug_exposure"], cdm).selectExpr(*eras.DRUG_ERA_COLUMNS)
+    conditions = eras.condition_runs(cdm["condition_occurrence"]).selectExpr(*eras.CONDITION_ERA_COLUMNS)
+    tables = {"person": cdm["person"], "concept": cdm["concept"]}
+    tables["drug_era"], tables["condition_era"] = run_together(
+        spark, [lambda: stage(drugs, "drug-eras"), lambda: stage(conditions, "condition-eras")]
+    )
     return builtin.violations(spark, tables, builtin.era_checks())
 
 
 def date_bounds(spark: SparkSession, folder: str, today: date = REPORT_DATE) -> DataFrame:
     """Per date field: the values before the default floor, before the lifetime floor and after tomorrow."""
-    fields = date_fields(CORE_EVENT_TABLES)
-    lifetime = [dashboard.LIFETIME_RECORDS]
-    checks = dashboard.date_bound_checks(fields, today)
-    checks += dashboard.tailor(dashboard.date_bound_checks(fields, today, lifetime), lifetime)
-    return (
-        measure(spark, Database(spark, folder), checks)
-        .groupBy("field")
-        .agg(
-            *exprs(
-                "max(total) AS total",
-                "max(violating) FILTER (WHERE check_name = 'plausibleValueLow' AND note IS NULL) AS below_1950",
-                "max(violating) FILTER (WHERE note IS NOT NULL) AS below_1850",
-                "max(violating) FILTER (WHERE check_name = 'plausibleValueHigh') AS above_ceiling",
-            )
-        )
-    )
+    floor, ceiling = dashboard.date_range(today)
+    bounds = {
+        "below_1950": ("<", floor),
+        "below_1850": ("<", dashboard.LIFETIME_DATE_FLOOR),
+        "above_ceiling": (">", ceiling),
+    }
+    checks = [
+        Check(name, PLAUSIBILITY, (beyond(*field, *bound),), ".".join(field))
+        for field in date_fields(CORE_EVENT_TABLES)
+        for name, bound in bounds.items()
+    ]
+    counts = (f"max(violating) FILTER (WHERE check_name = '{name}') AS {name}" for name in bounds)
+    return measure(spark, Database(spark, folder), checks).groupBy("field", "total").agg(*exprs(*counts))
 
 
 def completeness_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The share of persons without rows in each table, and of rows on concept 0 in each field."""
-    counts = measure(spark, Database(spark, folder), dashboard.completeness_checks())
+    counts = measure(spark, Database(spark, folder), list(dashboard.completeness_checks()))
     return dashboard.with_verdicts(counts).select("check_name", "field", "violating", "total", "pct")
 
 
@@ -83,4 +80,5 @@ def events_before_birth(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_check_catalogue(spark: SparkSession, folder: str, today: date = REPORT_DATE) -> DataFrame:
     """Conformance, completeness and plausibility of every table, field and concept in use."""
-    return catalogue.run_catalogue(spark, Database(spark, folder, as_stored=True), today, [dashboard.LIFETIME_RECORDS])
+    cdm = Database(spark, folder, as_stored=True)
+    return catalogue.Catalogue(cdm, today, [dashboard.LIFETIME_RECORDS]).run(spark)

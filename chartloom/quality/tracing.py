@@ -17,11 +17,15 @@ SOURCE_COLUMNS = ("source_file", "source_resource", "source_id")
 
 def dated_before_birth(cdm: Tables, tables: Iterable[EventTable] = CORE_EVENT_TABLES) -> DataFrame:
     """The events that start before their person's birth; `birth_assumed` if only its year is relied on."""
-    births = cdm["person"].selectExpr("person_id", f"{BIRTH_DATE} AS birth_date", "birth_datetime IS NULL AS birth_assumed")
+    births = cdm["person"].selectExpr(
+        "person_id", f"{BIRTH_DATE} AS birth_date", "birth_datetime IS NULL AS birth_assumed"
+    )
     return (
         lookup(pooled_events(cdm, tables), births.distinct(), ["person_id"], "inner")
         .where("start_date < birth_date")
-        .selectExpr("cdm_table", "row_id", "person_id", "start_date AS event_date", "birth_date", "birth_assumed")
+        .selectExpr(
+            "cdm_table", "row_id", "person_id", "start_date AS event_date", "birth_date", "birth_assumed"
+        )
     )
 
 

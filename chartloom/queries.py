@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_AREAS = ("plans", "conversion", "exports", "vocabulary", "derived", "cohorts", "quality", "studies", "streaming")
+_AREAS = (
+    "plans", "conversion", "exports", "vocabulary", "derived", "cohorts", "quality", "studies", "streaming"
+)
 
 
 def all_queries() -> dict[str, Query]:
@@ -20,5 +22,7 @@ def all_queries() -> dict[str, Query]:
         name: function
         for module in modules
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.isfunction(
+            function
+        ) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -1,14 +1,38 @@
-"""The tables in which a conversion reports on itself, beside those of the CDM."""
+"""The tables in which jobs report on themselves, beside those of the CDM."""
 
-REPORT_COLUMNS = {
+_REJECT = {
+    "file_path": "string",
+    "pos": "bigint",
+    "resource_type": "string",
+    "source_id": "string",
+    "reason": "string",
+}
+_ISSUE = {"issue": "string", "detail": "string", "n": "bigint"}
+
+# Written by a conversion.
+LOAD_COLUMNS = {
     "etl_summary": {"section": "string", "name": "string", "n": "bigint"},
-    "etl_rejects": {
-        "file_path": "string",
-        "pos": "bigint",
-        "resource_type": "string",
-        "source_id": "string",
-        "reason": "string",
-    },
-    "etl_issues": {"issue": "string", "detail": "string", "n": "bigint"},
+    "etl_rejects": _REJECT,
+    "etl_issues": _ISSUE,
+}
+
+# Written by the check of a converted database.
+FINDING_COLUMNS = {
     "etl_checks": {"check_name": "string", "category": "string", "violations": "bigint", "passed": "boolean"},
+    "etl_unmapped_rates": {"field": "string", "unmapped": "bigint", "total": "bigint", "pct": "double"},
+    "etl_first_rejects": {**_REJECT, "total": "bigint"},
+    "etl_top_issues": _ISSUE,
 }
+
+_OF_MODE = {"cohort_definition_id": "int", "mode_id": "int"}
+_TOTALS = {"base_count": "bigint", "final_count": "bigint"}
+_OF_RULE = {"rule_sequence": "int", "person_count": "bigint", "gain_count": "bigint"}
+
+# Written with each cohort that has inclusion rules.
+STATISTICS_COLUMNS = {
+    "cohort_inclusion_result": {**_OF_MODE, "rule_mask": "bigint", "person_count": "bigint"},
+    "cohort_inclusion_stats": {**_OF_MODE, **_OF_RULE, **_TOTALS},
+    "cohort_summary_stats": {**_OF_MODE, **_TOTALS},
+}
+
+REPORT_COLUMNS = {**LOAD_COLUMNS, **FINDING_COLUMNS, **STATISTICS_COLUMNS}

@@ -69,3 +69,6 @@ VOCABULARY_KEYS = {
 
 # No code can be translated without these two.
 REQUIRED_TABLES = ("concept", "concept_relationship")
+
+# The tables that conversions, checks and cohorts read.
+CORE_TABLES = (*REQUIRED_TABLES, "concept_ancestor")

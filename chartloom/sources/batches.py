@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartloom.functions.literals import ddl
 from chartloom.operators.frames import conform, literal_table, union_all
 from chartloom.operators.joins import lookup
-from chartloom.sources.filesystem import Location
+from chartloom.sources.filesystem import Location, replacing
 
 
 class AppendTable:
@@ -41,8 +41,7 @@ class AppendTable:
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Write the rows of a batch, and return them as written."""
-        writer = conform(rows, self.columns).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*self._split_by).parquet(self._folder(batch_id))
+        replacing(conform(rows, self.columns), self._split_by).parquet(self._folder(batch_id))
         return self.read_batches([batch_id]).select(*self.columns)
 
     def read_batches(self, ids: Sequence[int]) -> DataFrame:
@@ -84,7 +83,8 @@ class UpsertTable:
             rows = union_all([rows, cleared.selectExpr("*", "true AS is_removed")])
         written = self.changes.write(batch_id, rows)
         if (batch_id + 1) % self._snapshot_every == 0:
-            self._snapshots.write(batch_id, self._merged(self._snapshots.batches(batch_id)[-1:], batch_id + 1))
+            last_snapshot = self._snapshots.batches(before=batch_id)[-1:]
+            self._snapshots.write(batch_id, self._merged(last_snapshot, before=batch_id + 1))
         return written.where("is_removed IS NULL").select(*self.columns)
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
@@ -108,7 +108,7 @@ class UpsertTable:
             news.unpersist()
 
     def _merged(self, snapshot: list[int], before: int | None, only: DataFrame | None = None) -> DataFrame:
-        changes = [batch_id for batch_id in self.changes.batches(before) if batch_id > max(snapshot, default=-1)]
+        changes = [later for later in self.changes.batches(before) if later > max(snapshot, default=-1)]
         rows = self.changes.read_batches(changes)
         if snapshot:
             rows = rows.unionByName(self._snapshots.read_batches(snapshot))

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.functions.literals import ddl
+from chartloom.operators.concurrency import run_together
 from chartloom.operators.frames import conform, literal_table
 from chartloom.schemas.cdm import CDM_COLUMNS
 from chartloom.schemas.landing import LANDING_COLUMNS
 from chartloom.schemas.reports import REPORT_COLUMNS
 from chartloom.schemas.vocabulary import VOCABULARY_COLUMNS
-from chartloom.sources.filesystem import Location
+from chartloom.sources.filesystem import Location, replacing
+from chartloom.sources.scratch import scratch_path
 
 # Jobs take their inputs as tables by name: a `Database`, or a plain dict of DataFrames.
 Tables = Mapping[str, DataFrame]
@@ -20,9 +23,13 @@ Tables = Mapping[str, DataFrame]
 DECLARED_COLUMNS = {**LANDING_COLUMNS, **VOCABULARY_COLUMNS, **CDM_COLUMNS, **REPORT_COLUMNS}
 
 
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table with its declared columns and no rows."""
+    return literal_table(spark, [], DECLARED_COLUMNS[name])
+
+
 def table_or_empty(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
-    """A table if it exists, else its declared columns without rows."""
-    return tables[name] if name in tables else literal_table(spark, [], DECLARED_COLUMNS[name])
+    return tables[name] if name in tables else empty_table(spark, name)
 
 
 class Database(Tables):
@@ -38,10 +45,18 @@ class Database(Tables):
         self._as_stored = as_stored
         self._opened: dict[str, DataFrame] = {}
 
+    @classmethod
+    def for_output(cls, spark: SparkSession, folder: str | None) -> Database:
+        """The tables in `folder`, or, for a trial run without one, in new scratch space."""
+        return cls(spark, folder or scratch_path(spark, "output"))
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def is_same_folder(self, other: Database) -> bool:
+    def is_same_as(self, other: Tables) -> bool:
+        """Whether `other` is this very folder, so that writing here would destroy what it reads."""
+        if not isinstance(other, Database):
+            return False
         return Location(self.spark, self.folder).uri() == Location(self.spark, other.folder).uri()
 
     def __contains__(self, name: object) -> bool:
@@ -71,13 +86,26 @@ class Database(Tables):
         # A stream refuses a plain file but takes a pattern, which matches a file and a folder alike.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
-    def write(self, name: str, rows: DataFrame) -> None:
-        """Replace a table. A known table gets its declared columns, in order, null where not given."""
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table and return it as written.
+
+        A known table gets its declared columns, in order, null where not given.
+        """
         if name in DECLARED_COLUMNS:
             rows = conform(rows, DECLARED_COLUMNS[name])
-        rows.write.parquet(self.path(name), mode="overwrite")
-        self.refresh(name)
+        replacing(rows).parquet(self.path(name))
+        self._opened[name] = self.spark.read.schema(rows.schema).parquet(self.path(name))
+        return self._opened[name]
+
+    def write_all(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> None:
+        """Replace several tables side by side. One given as a function is also computed side by side."""
+
+        def write(name: str) -> None:
+            rows = tables[name]
+            self.write(name, rows if isinstance(rows, DataFrame) else rows())
+
+        run_together(self.spark, (partial(write, name) for name in tables))
 
     def refresh(self, name: str) -> None:
-        """Forget what was known about the files of a table that has just been written."""
+        """Forget what was known about the files of a table that was written by other means than `write`."""
         self._opened.pop(name, None)

@@ -6,13 +6,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.functions.text import base_name, folder_name
+from chartloom.functions.text import base_name
 from chartloom.operators.frames import conform
 from chartloom.operators.joins import lookup
 from chartloom.schemas.landing import LANDING_COLUMNS
-from chartloom.sources.database import Database
+from chartloom.sources.database import Database, table_or_empty
 from chartloom.sources.text_files import read_lines, read_whole_files
 
+_LANDING_TABLES = ("export_lines", "json_files")
+
 # Saved server searches are filed as search/<patient id>/<resource type>-<page number>.json.
 _SEARCH_PAGE = r"r'(?:^|/)search/([^/]+)/([A-Za-z]+)-(\d{1,9})[^/]*\.json\z'"
 
@@ -27,7 +29,7 @@ class Deliveries:
     @classmethod
     def from_tables(cls, spark: SparkSession, folder: str) -> Deliveries:
         landed = Database(spark, folder)
-        return cls(landed["export_lines"], landed["json_files"])
+        return cls(*(table_or_empty(spark, landed, name) for name in _LANDING_TABLES))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Deliveries:
@@ -49,7 +51,7 @@ class Deliveries:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Deliveries:
         """The landing tables in `folder` if it has them, else its raw files."""
-        has_tables = "export_lines" in Database(spark, folder)
+        has_tables = any(name in Database(spark, folder) for name in _LANDING_TABLES)
         return cls.from_tables(spark, folder) if has_tables else cls.from_folder(spark, folder)
 
     @property
@@ -59,14 +61,8 @@ class Deliveries:
 
     def without(self, paths: DataFrame) -> Deliveries:
         """All but the files that `paths` names as `file_path`."""
-        return Deliveries(*(lookup(rows, paths, ["file_path"], "left_anti") for rows in (self.lines, self.files)))
-
-    def latest_export_paths(self) -> DataFrame:
-        """The distinct `file_path` of the NDJSON files in the folder that received a file last."""
-        files = self.lines.selectExpr("file_path", "received_at").distinct()
-        files = files.selectExpr("*", f"{folder_name('file_path')} AS export")
-        latest = files.selectExpr("max(struct(received_at, export)).export").scalar()
-        return files.where(files.export == latest).select("file_path").distinct()
+        lines, files = (lookup(rows, paths, ["file_path"], "left_anti") for rows in (self.lines, self.files))
+        return Deliveries(lines, files)
 
     def source_paths(self) -> DataFrame:
         """The distinct `file_path` of every file with records, readable or not."""
@@ -75,6 +71,9 @@ class Deliveries:
 
 def read_download(spark: SparkSession, folder: str, download_id: int) -> DataFrame:
     """An unpacked vocabulary download, in the layout of the landing table `vocab_lines`."""
-    return read_lines(spark, folder, "*.csv").selectExpr(
-        f"{int(download_id)}L AS download_id", f"{base_name('file_path')} AS file_name", "line_no", "line_text"
+    return read_lines(spark, folder, "*.csv", separator=None).selectExpr(
+        f"{int(download_id)}L AS download_id",
+        f"{base_name('file_path')} AS file_name",
+        "line_no",
+        "line_text",
     )

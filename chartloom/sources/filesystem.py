@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+
+def replacing(rows: DataFrame, split_by: Sequence[str] = (), keep_others: bool = False) -> DataFrameWriter:
+    """A writer that replaces a table, or with `keep_others` only the partitions that `rows` has.
+
+    Which of the two is meant is stated here, so that it does not hang on a setting of the session.
+    """
+    extent = "dynamic" if keep_others else "static"
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", extent).partitionBy(*split_by)
 
 
 class Location:

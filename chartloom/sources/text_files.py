@@ -18,13 +18,14 @@ def _relative_path(spark: SparkSession, folder: str, uri: str) -> str:
     return f"substr({decoded}, {len(Location(spark, folder).absolute_path().rstrip('/')) + 2})"
 
 
-def read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, pattern: str, separator: str | None = "\n") -> DataFrame:
     """(file_path, line_no, line_text, received_at) for every line of the files that match `pattern`.
 
     Large files are read in parallel blocks. A line's number is its place in its block plus the lines
-    of the file's earlier blocks, so no file passes through one task.
+    of the file's earlier blocks, so no file passes through one task. Without a `separator`, lines may also
+    end in a carriage return.
     """
-    scan = spark.read.text(str(folder), lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
+    scan = spark.read.text(str(folder), lineSep=separator, pathGlobFilter=pattern, recursiveFileLookup=True)
     lines = stage(
         scan.selectExpr(
             "_metadata.file_path AS uri",
@@ -67,17 +68,10 @@ def read_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFram
     return files.unionByName(empty.selectExpr("*", "'' AS body", "current_timestamp() AS received_at"))
 
 
-def write_text(lines: DataFrame, folder: str, split_by: str | None = None) -> None:
-    """Replace `folder` with the one text column of `lines`, in a subfolder per value of `split_by`."""
-    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    (writer.partitionBy(split_by) if split_by else writer).text(folder)
-
-
 def name_parts(spark: SparkSession, folder: str, name: Callable[[str, int], str]) -> None:
-    """Rename the files of a split `write_text`, which Spark always ends in `.txt`, by value and number."""
+    """Rename partitioned text files just written, which Spark always ends in `.txt`, by value and number."""
     for child in Location(spark, folder).children():
-        if "=" in child:
-            parts = (part for part in Location(spark, f"{folder}/{child}").children() if part.startswith("part-"))
-            for number, part in enumerate(parts, start=1):
-                target = name(child.partition("=")[2], number)
-                Location(spark, f"{folder}/{child}/{part}").rename(f"{folder}/{child}/{target}")
+        _, is_partition, value = child.partition("=")
+        files = Location(spark, f"{folder}/{child}").children() if is_partition else []
+        for number, part in enumerate((file for file in files if file.startswith("part-")), start=1):
+            Location(spark, f"{folder}/{child}/{part}").rename(f"{folder}/{child}/{name(value, number)}")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from chartloom.derived import eras
 from chartloom.derived.events import events_of
-from chartloom.derived.periods import PERIOD_SOURCES, event_spans
+from chartloom.derived.periods import PERIOD_SOURCES, SPAN_COLUMNS, event_spans
 from chartloom.operators.frames import union_all
 from chartloom.operators.intervals import collapse_intervals
 from chartloom.schemas.cdm import CDM_COLUMNS, DRUG
@@ -24,13 +26,7 @@ class CurrentPeriods(StreamJob):
 
     def __init__(self, source: Database, folder: str):
         super().__init__(source, folder)
-        columns = {
-            "person_id": "bigint",
-            "period_start": "date",
-            "period_end": "date",
-            "events": "bigint",
-            "last_loaded_at": "timestamp",
-        }
+        columns = {**SPAN_COLUMNS, "events": "bigint", "last_loaded_at": "timestamp"}
         self.periods = UpsertTable(self.spark, f"{self.folder}/periods", columns, ["person_id"])
 
     def prepare(self, streams: Streams) -> DataFrame:
@@ -47,7 +43,7 @@ class CurrentPeriods(StreamJob):
 
 
 class CurrentDrugEras(StreamJob):
-    """Keeps drug eras in `runs`, from a stream of exposures. Those that end before they start go to `quarantine`.
+    """Keeps drug eras in `runs`. Exposures that end before they start go to `quarantine` instead.
 
     Merging intervals is associative, so a batch is merged with the stored eras of its persons and
     ingredients, never with their earlier exposures. The outcome replaces all eras of those keys.
@@ -66,7 +62,8 @@ class CurrentDrugEras(StreamJob):
         is_reversed = f"coalesce({DRUG.end} < {DRUG.start}, false)"
         self.quarantine.write(batch_id, batch.where(is_reversed))
         exposures = eras.ingredient_exposures(batch.where(f"NOT {is_reversed}"), self._ingredients)
-        self.runs.fold(batch_id, exposures, lambda rows: collapse_intervals(rows, eras.ERA_KEY, eras.PERSISTENCE_DAYS))
+        merge = partial(collapse_intervals, keys=eras.ERA_KEY, gap_days=eras.PERSISTENCE_DAYS)
+        self.runs.fold(batch_id, exposures, merge)
 
     def result(self) -> DataFrame:
         return self.runs.read().selectExpr(*eras.DRUG_ERA_COLUMNS)

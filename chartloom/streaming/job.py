@@ -21,6 +21,9 @@ class StreamJob(ABC):
     and a batch that was cut short runs again with the same id and overwrites its own output.
     """
 
+    # Set by jobs whose batches are costly to prepare and feed several tables.
+    reads_batch_repeatedly = False
+
     def __init__(self, source: Database, folder: str):
         self.spark = source.spark
         self.source = source
@@ -56,7 +59,8 @@ class StreamJob(ABC):
         return self.result()
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        if self.reads_batch_repeatedly:
+            batch.persist()
         try:
             with scratch_scope(self.spark):
                 self.apply(batch, batch_id)

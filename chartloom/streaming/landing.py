@@ -18,6 +18,7 @@ from chartloom.streaming.job import StreamJob, Streams
 from chartloom.vocabulary.codes import code_map, resolve_codes
 
 _LINE = {"file_path": "string", "line_no": "bigint", "received_at": "timestamp"}
+_UNREADABLE = {**_LINE, "line_text": "string"}
 _RESOURCE = {"resource_type": "string", "resource_id": "string", **_LINE, "json": "string"}
 
 
@@ -28,10 +29,12 @@ def _texts(streams: Streams) -> DataFrame:
 class IngestResources(StreamJob):
     """Appends resources to `staged`, split by type, and lines that are no JSON object to `quarantine`."""
 
+    reads_batch_repeatedly = True
+
     def __init__(self, source: Database, folder: str):
         super().__init__(source, folder)
         self.staged = AppendTable(self.spark, f"{self.folder}/staged", _RESOURCE, split_by=["resource_type"])
-        self.quarantine = AppendTable(self.spark, f"{self.folder}/quarantine", {**_LINE, "line_text": "string"})
+        self.quarantine = AppendTable(self.spark, f"{self.folder}/quarantine", _UNREADABLE)
         keys = {"received_day": "date", "resource_type": "string"}
         counts = {"n_lines": "bigint", "without_id": "bigint", "last_received_at": "timestamp"}
         self.arrivals = UpsertTable(self.spark, f"{self.folder}/arrivals", keys | counts, list(keys))
@@ -49,7 +52,11 @@ class IngestResources(StreamJob):
             "bigint(resource_id IS NULL) AS without_id",
             "received_at AS last_received_at",
         )
-        totals = exprs("sum(n_lines) AS n_lines", "sum(without_id) AS without_id", "max(last_received_at) AS last_received_at")
+        totals = exprs(
+            "sum(n_lines) AS n_lines",
+            "sum(without_id) AS without_id",
+            "max(last_received_at) AS last_received_at",
+        )
         self.arrivals.fold(batch_id, lines, lambda rows: rows.groupBy(*self.arrivals.keys).agg(*totals))
 
     def result(self) -> DataFrame:
@@ -66,14 +73,18 @@ class CurrentResources(StreamJob):
     def __init__(self, source: Database, folder: str):
         super().__init__(source, folder)
         columns = {**_RESOURCE, "last_updated": "timestamp", "version_id": "string", "deliveries": "bigint"}
-        self.current = UpsertTable(self.spark, f"{self.folder}/current", columns, ["resource_type", "resource_id"])
+        keys = ["resource_type", "resource_id"]
+        self.current = UpsertTable(self.spark, f"{self.folder}/current", columns, keys)
 
     def prepare(self, streams: Streams) -> DataFrame:
         return (
             parse_resources(_texts(streams), {"meta": META})
             .where("resource_type IS NOT NULL AND resource_id IS NOT NULL")
             .selectExpr(
-                *_RESOURCE, f"{instant('doc.meta.lastUpdated')} AS last_updated", "doc.meta.versionId AS version_id", "1L AS deliveries"
+                *_RESOURCE,
+                f"{instant('doc.meta.lastUpdated')} AS last_updated",
+                "doc.meta.versionId AS version_id",
+                "1L AS deliveries",
             )
         )
 
@@ -97,6 +108,8 @@ class AwaitPatients(StreamJob):
     can have more of them than a task could hold.
     """
 
+    reads_batch_repeatedly = True
+
     def __init__(self, source: Database, folder: str):
         super().__init__(source, folder)
         fact = {**_LINE, "patient_key": "string", "resource": "string"}
@@ -106,7 +119,8 @@ class AwaitPatients(StreamJob):
         self.patients = UpsertTable(self.spark, f"{self.folder}/patients", arrival, ["patient_key"])
 
     def prepare(self, streams: Streams) -> DataFrame:
-        records = extract_records(_texts(streams).selectExpr("*", "json AS resource"), ["Patient", *FACT_TYPES])
+        texts = _texts(streams).selectExpr("*", "json AS resource")
+        records = extract_records(texts, ["Patient", *FACT_TYPES])
         return records.where("kind = 'fact' OR fault IS NULL").selectExpr(
             *_LINE, "if(kind = 'fact', patient_key, resource_id) AS patient_key", "resource", "kind"
         )
@@ -114,10 +128,12 @@ class AwaitPatients(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         key = ["patient_key"]
         arrivals = batch.where("kind = 'entity'").selectExpr("patient_key", "received_at AS arrived_at")
-        self.patients.fold(batch_id, arrivals, lambda rows: rows.groupBy(key).agg(*exprs("min(arrived_at) AS arrived_at")))
+        earliest = exprs("min(arrived_at) AS arrived_at")
+        self.patients.fold(batch_id, arrivals, lambda rows: rows.groupBy(key).agg(*earliest))
 
         # A patient is new in exactly one batch, so whatever waited for them is released exactly once.
-        newcomers = arrivals.select(key).distinct().join(self.patients.read(before=batch_id), key, "left_anti")
+        known = self.patients.read(before=batch_id)
+        newcomers = arrivals.select(key).distinct().join(known, key, "left_anti")
         woken = lookup(self.held.read(before=batch_id), newcomers, key, "left_semi")
         facts = lookup(batch.where("kind = 'fact'"), self.patients.read(before=batch_id + 1), key)
         self.released.write(batch_id, union_all([facts.where("arrived_at IS NOT NULL"), woken]))
@@ -130,28 +146,33 @@ class AwaitPatients(StreamJob):
     def result(self) -> DataFrame:
         """For every fact, whether it was on time, waited or is still an orphan, and when it could go on."""
         released = lookup(self.released.read(), self.patients.read(), ["patient_key"], "inner").selectExpr(
-            "*", "if(arrived_at > received_at, 'waited', 'on_time') AS state", "greatest(arrived_at, received_at) AS released_at"
+            "*",
+            "if(arrived_at > received_at, 'waited', 'on_time') AS state",
+            "greatest(arrived_at, received_at) AS released_at",
         )
         facts = union_all([released, self.waiting().selectExpr("*", "'orphan' AS state")])
         return facts.select("file_path", "line_no", "patient_key", "state", "released_at")
 
 
 class WatchUnmappedRates(StreamJob):
-    """Keeps in `rates` the share of facts whose code has no standard concept, per day, type and vocabulary."""
+    """Keeps in `rates` the share of facts without a standard concept, per day, type and vocabulary."""
 
     def __init__(self, source: Database, folder: str):
         super().__init__(source, folder)
-        self._codes = stage(code_map(source["concept"], source["concept_relationship"]), "code-map")
+        self._codes = stage(code_map(source), "code-map")
         keys = {"received_day": "date", "resource_type": "string", "vocabulary_id": "string"}
         counts = {"facts": "bigint", "unmapped": "bigint", "pct": "double"}
         self.rates = UpsertTable(self.spark, f"{self.folder}/rates", keys | counts, list(keys))
 
     def prepare(self, streams: Streams) -> DataFrame:
         facts = extract_records(_texts(streams), FACT_TYPES)
-        return facts.selectExpr(f"{utc_day('received_at')} AS received_day", "resource_type", "vocabulary_id", "source_value")
+        return facts.selectExpr(
+            f"{utc_day('received_at')} AS received_day", "resource_type", "vocabulary_id", "source_value"
+        )
 
     def _totals(self, counts: DataFrame) -> DataFrame:
-        summed = counts.groupBy(*self.rates.keys).agg(*exprs("sum(facts) AS facts", "sum(unmapped) AS unmapped"))
+        sums = exprs("sum(facts) AS facts", "sum(unmapped) AS unmapped")
+        summed = counts.groupBy(*self.rates.keys).agg(*sums)
         return summed.selectExpr("*", f"{percent('unmapped', 'facts')} AS pct")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -34,7 +34,9 @@ def exposure_by_case(periods: DataFrame, event_days: DataFrame, eras: DataFrame)
     days = (
         union_all(
             [
-                boundaries(periods, ["person_id"]).selectExpr("person_id", "day", "opened - closed AS change"),
+                boundaries(periods, ["person_id"]).selectExpr(
+                    "person_id", "day", "opened - closed AS change"
+                ),
                 event_days.selectExpr("person_id", "day", "1 AS events"),
                 edges.select("person_id", "day"),
             ]
@@ -99,7 +101,9 @@ def rate_ratios(cases: DataFrame) -> DataFrame:
     """
     counts = ("exposed_days", "unexposed_days", "event_days", "exposed_event_days")
     sums = [f"sum({column}) AS {column}" for column in counts]
-    moments = ", ".join(f"sum(event_days * power(deviation, {power})) AS m{power}" for power in range(_MOMENTS))
+    moments = ", ".join(
+        f"sum(event_days * power(deviation, {power})) AS m{power}" for power in range(_MOMENTS)
+    )
     middle = "(bracket.low + bracket.high) / 2"
     solution = f"""aggregate(
         sequence(1, {_HALVINGS}),

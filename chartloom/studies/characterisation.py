@@ -56,13 +56,16 @@ def prevalence(cdm: Tables, observed_days: int = 365) -> DataFrame:
     """
     listed = cdm["person"].selectExpr("person_id", "true AS is_person", "false AS is_observed")
     population = (
-        listed.union(recorded_periods(cdm).selectExpr("person_id", "false", f"{_SPAN} >= {int(observed_days)}"))
+        listed.union(
+            recorded_periods(cdm).selectExpr("person_id", "false", f"{_SPAN} >= {int(observed_days)}")
+        )
         .groupBy("person_id")
         .agg(*exprs("any(is_person) AS is_person", "any(is_observed) AS is_observed"))
         .where("is_person")
     )
     sizes = population.selectExpr("struct(count(*) AS everyone, count_if(is_observed) AS observed)")
-    diagnoses = events_of(cdm, CONDITION).where("concept_id <> 0").select("person_id", "concept_id").distinct()
+    mapped = events_of(cdm, CONDITION).where("concept_id <> 0")
+    diagnoses = mapped.select("person_id", "concept_id").distinct()
     return (
         with_families(lookup(diagnoses, population, ["person_id"], "inner"), cdm["concept_ancestor"])
         .select("family_id", "person_id", "is_observed")
@@ -134,12 +137,12 @@ def population_by_year(cdm: Tables) -> DataFrame:
     """
     spans = collapse_intervals(recorded_periods(cdm).where("start_date <= end_date"), ["person_id"], 0)
     persons = cdm["person"].select("person_id", "gender_concept_id", "year_of_birth")
-    in_year = "datediff(least(end_date, make_date(year, 12, 31)), greatest(start_date, make_date(year, 1, 1))) + 1"
+    first, last = "greatest(start_date, make_date(year, 1, 1))", "least(end_date, make_date(year, 12, 31))"
     age_group = "if(year < year_of_birth, -1, int((year - year_of_birth) div 10 * 10))"
     return (
         spans.selectExpr("*", "explode(sequence(year(start_date), year(end_date))) AS year")
         .groupBy("person_id", "year")
-        .agg(*exprs(f"sum({in_year}) AS days"))
+        .agg(*exprs(f"sum(datediff({last}, {first}) + 1) AS days"))
         .join(persons.where("year_of_birth IS NOT NULL").distinct(), "person_id")
         .groupBy(*exprs("year AS calendar_year", "gender_concept_id", f"{age_group} AS age_group"))
         .agg(*exprs("count(*) AS persons", "sum(days) AS person_days"))
@@ -150,7 +153,9 @@ def result_distributions(measurement: DataFrame) -> DataFrame:
     """The count, range and approximate quantiles of the numeric results of every test in every unit."""
     shares = ", ".join(f"{percentile / 100}D" for percentile in _PERCENTILES)
     return (
-        measurement.where("measurement_concept_id <> 0 AND value_as_number IS NOT NULL AND NOT isnan(value_as_number)")
+        measurement.where(
+            "measurement_concept_id <> 0 AND value_as_number IS NOT NULL AND NOT isnan(value_as_number)"
+        )
         .groupBy(*exprs("measurement_concept_id", "coalesce(unit_concept_id, 0) AS unit_concept_id"))
         .agg(
             *exprs(

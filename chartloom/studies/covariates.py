@@ -15,13 +15,27 @@ from chartloom.sources.database import Tables
 
 BASELINE_DAYS = 365
 
+# A row of a cohort table as an anchor: a person and the date from which to look back.
+MEMBER_AS_ANCHOR = ("subject_id AS person_id", "cohort_start_date AS index_date")
+
+
+def demographics(cdm: Tables) -> DataFrame:
+    """(person_id, year_of_birth, gender_concept_id), once per person however often their row is repeated."""
+    return cdm["person"].select("person_id", "year_of_birth", "gender_concept_id").distinct()
+
 
 def history(cdm: Tables) -> DataFrame:
     """Mapped diagnoses, ingredients and measurements as (kind, person_id, concept_id, start_date, ...)."""
-    exposures = ingredient_exposures(cdm["drug_exposure"], ingredients_by_product(cdm))
+    conditions = events_of(cdm, CONDITION, "'condition' AS kind")
     measurements = events_of(cdm, MEASUREMENT, "'measurement' AS kind", "value_as_number", "unit_concept_id")
-    coded = union_all([events_of(cdm, CONDITION, "'condition' AS kind"), measurements]).where("concept_id <> 0")
-    return union_all([coded, exposures.selectExpr("'ingredient' AS kind", "person_id", "concept_id", "start_date")])
+    exposures = ingredient_exposures(cdm["drug_exposure"], ingredients_by_product(cdm))
+    return union_all(
+        [
+            conditions.where("concept_id <> 0"),
+            measurements.where("concept_id <> 0"),
+            exposures.selectExpr("'ingredient' AS kind", "person_id", "concept_id", "start_date"),
+        ]
+    )
 
 
 def before_index(events: DataFrame, anchors: DataFrame, days: int | None = BASELINE_DAYS) -> DataFrame:
@@ -38,14 +52,17 @@ def before_index(events: DataFrame, anchors: DataFrame, days: int | None = BASEL
 
 def summarise_history(recent: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key: the number of records, the days since the last, and the latest numeric value."""
-    latest_value = "max_by(value_as_number, struct(start_date, row_id)) FILTER (WHERE value_as_number IS NOT NULL)"
-    return recent.groupBy(*keys).agg(
-        *exprs("count(*) AS records", "min(days_before) AS days_since_last", f"{latest_value} AS latest_value")
+    summaries = exprs(
+        "count(*) AS records",
+        "min(days_before) AS days_since_last",
+        """max_by(value_as_number, struct(start_date, row_id))
+            FILTER (WHERE value_as_number IS NOT NULL) AS latest_value""",
     )
+    return recent.groupBy(*keys).agg(*summaries)
 
 
 def baseline(cdm: Tables, members: DataFrame) -> DataFrame:
     """For each row of a cohort table, one row per concept recorded in the year before entry."""
-    anchors = members.selectExpr("cohort_definition_id", "subject_id AS person_id", "cohort_start_date AS index_date")
-    keys = ["cohort_definition_id", "person_id", "kind", "concept_id"]
-    return summarise_history(before_index(history(cdm), anchors), keys).withColumnRenamed("person_id", "subject_id")
+    anchors = members.selectExpr("cohort_definition_id", *MEMBER_AS_ANCHOR)
+    recent = before_index(history(cdm), anchors).withColumnRenamed("person_id", "subject_id")
+    return summarise_history(recent, ["cohort_definition_id", "subject_id", "kind", "concept_id"])

@@ -1,72 +1,33 @@
-"""Estimate a drug's effect by comparing its new users with similar new users of another drug.
-
-People are matched one to one on their propensity to get the drug. Two diagnostics say whether to believe
-the result: the balance of every covariate after matching, and negative controls, outcomes that the drug
-should not affect and whose estimates therefore show the bias that remains.
-"""
+"""Match treated people one to one with untreated ones of a like score, and see how alike they then are."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from chartloom.cohorts.stages import matching_events, under_observation
-from chartloom.derived.eras import ingredient_exposures, ingredients_by_product
-from chartloom.derived.events import events_of
-from chartloom.functions.literals import literal, one_of
-from chartloom.operators.concurrency import run_together
-from chartloom.operators.frames import exprs, literal_table, union_all
-from chartloom.operators.joins import lookup, prune
+from chartloom.functions.literals import literal
+from chartloom.operators.frames import exprs
+from chartloom.operators.joins import lookup
 from chartloom.operators.numbering import number_rows
-from chartloom.schemas.cdm import CONDITION
-from chartloom.schemas.concepts import HYDROCHLOROTHIAZIDE, HYPERTENSION, TYPE_2_DIABETES
-from chartloom.sources.database import Tables
-from chartloom.sources.scratch import stage
-from chartloom.studies.risk_model import RiskModel, describe_people
-from chartloom.vocabulary.hierarchy import concept_sets
-
-# The half-width of a 95% interval, in standard errors.
-_Z = 1.959964
 
-_ARMS = {"treated": "treated", "comparator": "NOT treated"}
+# The two arms of a study, and who is in each.
+ARMS = {"treated": "treated", "comparator": "NOT treated"}
 
-
-@dataclass(frozen=True)
-class EffectQuestion:
-    """Does starting the ingredient `drug`, rather than `comparator`, change the rate of `outcome`?
-
-    Attributes:
-        indication: the diagnosis that both drugs treat.
-        comparator: by default, the ingredient whose use goes most with the indication.
-        negative_controls: diagnoses that neither drug should cause. A study should name them; by default
-            they are the `control_count` most widespread ones outside the indication and the outcome.
-        caliper: the widest distance between partners, in standard deviations of the score's log odds.
-    """
-
-    drug: int
-    indication: int
-    outcome: int
-    comparator: int | None = None
-    negative_controls: tuple[int, ...] | None = None
-    control_count: int = 20
-    caliper: float = 0.2
-
-
-THIAZIDE_AND_DIABETES = EffectQuestion(HYDROCHLOROTHIAZIDE, HYPERTENSION, TYPE_2_DIABETES)
+_PHASES = {"before": "true", "after": "is_matched"}
 
 
 def match_on_score(people: DataFrame, caliper: float) -> DataFrame:
     """Add `is_matched`, `stratum` and `pair` to people with `treated` and `log_odds`.
 
-    The scale is cut into strata one caliper wide. In each, both arms are lined up in an order that is
-    repeatable but unrelated to anything about them, and the n-th of one is paired with the n-th of the
-    other. Positions come from one distributed sort, so a stratum may be as large as it likes.
+    The scale is cut into strata that are `caliper` standard deviations wide. In each, both arms are lined
+    up in an order that is repeatable but unrelated to anything about them, and the n-th of one is paired
+    with the n-th of the other. Positions come from one distributed sort, so a stratum may be of any size.
     """
-    spread = people.selectExpr(f"nullif({literal(caliper)} * stddev_pop(log_odds), 0)").scalar()
-    stratified = people.withColumn("width", spread).selectExpr(*people.columns, "coalesce(floor(log_odds / width), 0) AS stratum")
+    width = people.selectExpr(f"nullif({literal(caliper)} * stddev_pop(log_odds), 0)").scalar()
+    stratified = (
+        people.withColumn("width", width)
+        .selectExpr("*", "coalesce(floor(log_odds / width), 0) AS stratum")
+        .drop("width")
+    )
     lined_up = number_rows(stratified, "position", ["stratum", "treated", "xxhash64(person_id)", "person_id"])
     strata = lined_up.groupBy("stratum").agg(
         *exprs("min(position) AS first", "count_if(NOT treated) AS comparators", "count_if(treated) AS users")
@@ -78,196 +39,28 @@ def match_on_score(people: DataFrame, caliper: float) -> DataFrame:
     )
 
 
+def _standardised_difference(phase: str) -> str:
+    groups = [f"{arm}_{phase}" for arm in ARMS]
+    variances = [f"try_divide(squares_{group}, sizes.{group}) - power(mean_{group}, 2)" for group in groups]
+    spread = f"sqrt(greatest({' + '.join(variances)}, 0) / 2)"
+    return f"try_divide(mean_{groups[0]} - mean_{groups[1]}, {spread}) AS difference_{phase}"
+
+
 def standardised_differences(features: DataFrame, people: DataFrame) -> DataFrame:
     """Per feature: its mean in each arm and their standardised difference, before and after matching.
 
     A feature that someone lacks is 0 for them. A difference within 0.1 of zero counts as balanced.
     """
-    phases = {"before": "true", "after": "is_matched"}
-    groups = {f"{arm}_{phase}": f"{_ARMS[arm]} AND {phases[phase]}" for phase in phases for arm in _ARMS}
+    groups = {f"{arm}_{phase}": f"{ARMS[arm]} AND {_PHASES[phase]}" for phase in _PHASES for arm in ARMS}
     sizes = ", ".join(f"count_if({test}) AS {group}" for group, test in groups.items())
-    sums = (f"sum(if({test}, value, 0)) AS sum_{group}" for group, test in groups.items())
-    squares = (f"sum(if({test}, value * value, 0)) AS squares_{group}" for group, test in groups.items())
-
-    def difference(phase: str) -> str:
-        arms = [f"{arm}_{phase}" for arm in _ARMS]
-        variances = " + ".join(f"try_divide(squares_{arm}, sizes.{arm}) - power(mean_{arm}, 2)" for arm in arms)
-        spread = f"sqrt(greatest({variances}, 0) / 2)"
-        return f"try_divide(mean_{arms[0]} - mean_{arms[1]}, {spread}) AS difference_{phase}"
-
+    sums = [f"sum(if({test}, value, 0)) AS sum_{group}" for group, test in groups.items()]
+    squares = [f"sum(if({test}, value * value, 0)) AS squares_{group}" for group, test in groups.items()]
+    means = {f"mean_{group}": f"try_divide(sum_{group}, sizes.{group})" for group in groups}
     return (
         lookup(features, people.select("person_id", "treated", "is_matched"), ["person_id"], "inner")
         .groupBy("feature")
         .agg(*exprs(*sums, *squares))
         .withColumn("sizes", people.selectExpr(f"struct({sizes})").scalar())
-        .selectExpr("*", *(f"try_divide(sum_{group}, sizes.{group}) AS mean_{group}" for group in groups))
-        .selectExpr("feature", *(f"mean_{group}" for group in groups), *map(difference, phases))
-    )
-
-
-def compare_rates(people: DataFrame, onsets: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Per row of `outcomes`: cases and days at risk in each arm, and the log rate ratio with its variance.
-
-    `onsets` has the first `onset_date` of each person and `outcome_concept_id`. Everyone is at risk from
-    the index date to the end of observation, less the time after an onset; an onset by the index date
-    takes all of it. So only those with an onset are joined, not everyone with every outcome.
-    """
-    follow_up = people.selectExpr(
-        "struct(" + ", ".join(f"sum(if({test}, datediff(end_date, index_date), 0)) AS {arm}" for arm, test in _ARMS.items()) + ")"
+        .selectExpr("*", *(f"{mean} AS {name}" for name, mean in means.items()))
+        .selectExpr("feature", *means, *map(_standardised_difference, _PHASES))
     )
-    days_lost = "datediff(end_date, greatest(onset_date, index_date))"
-    affected = (
-        lookup(onsets, people, ["person_id"], "inner")
-        .where("onset_date <= end_date")
-        .groupBy("outcome_concept_id")
-        .agg(
-            *exprs(*(f"count_if({test} AND onset_date > index_date) AS {arm}_cases" for arm, test in _ARMS.items())),
-            *exprs(*(f"sum(if({test}, {days_lost}, 0)) AS {arm}_lost" for arm, test in _ARMS.items())),
-        )
-    )
-    ratio = "try_divide(treated_cases * double(comparator_days), comparator_cases * double(treated_days))"
-    return (
-        outcomes.join(affected, "outcome_concept_id", "left")
-        .fillna(0)
-        .withColumn("follow_up", follow_up.scalar())
-        .selectExpr(
-            *outcomes.columns,
-            *(f"{arm}_cases" for arm in _ARMS),
-            *(f"coalesce(follow_up.{arm}, 0) - {arm}_lost AS {arm}_days" for arm in _ARMS),
-        )
-        .selectExpr("*", f"ln({ratio}) AS log_ratio", "try_divide(1, treated_cases) + try_divide(1, comparator_cases) AS variance")
-    )
-
-
-def with_intervals(estimates: DataFrame) -> DataFrame:
-    """Turn `compare_rates` into rate ratios with 95% intervals, plain and calibrated.
-
-    The negative controls' weighted mean is taken as the study's bias, and their scatter beyond chance as
-    its systematic error. Calibration removes the one and widens the interval by the other.
-    """
-    controls = estimates.where("is_negative_control AND log_ratio IS NOT NULL").selectExpr("log_ratio AS y", "1 / variance AS w")
-    excess = "sum(w * y * y) - power(sum(w * y), 2) / sum(w) - (count(*) - 1)"
-    scatter = f"if(count(*) > 1, greatest(0, ({excess}) / (sum(w) - sum(w * w) / sum(w))), 0)"
-    bias = controls.selectExpr(f"struct(sum(w * y) / sum(w) AS mean, {scatter} + 1 / sum(w) AS variance)")
-
-    def interval(prefix: str, centre: str, variance: str) -> list[str]:
-        reaches = {"rate_ratio": 0, "ci_low": -_Z, "ci_high": _Z}
-        return [f"exp({centre} + {reach}D * sqrt({variance})) AS {prefix}{name}" for name, reach in reaches.items()]
-
-    return (
-        estimates.withColumn("bias", bias.scalar())
-        .selectExpr(
-            "*",
-            *interval("", "log_ratio", "variance"),
-            *interval("calibrated_", "log_ratio - bias.mean", "variance + bias.variance"),
-        )
-        .drop("bias", "log_ratio", "variance")
-    )
-
-
-class MatchedStudy:
-    """The steps of one study. A step runs when first asked for, and only once."""
-
-    def __init__(self, cdm: Tables, question: EffectQuestion):
-        self.cdm = cdm
-        self.question = question
-        self._exposures = ingredient_exposures(cdm["drug_exposure"], ingredients_by_product(cdm))
-
-    @cached_property
-    def comparator(self) -> int | None:
-        """Unless named, the ingredient with the greatest surplus of users with the indication over others."""
-        if self.question.comparator is not None:
-            return self.question.comparator
-        indicated = matching_events(self.cdm, CONDITION, [self.question.indication])
-        users = self._exposures.where(f"concept_id <> {self.question.drug}").select("person_id", "concept_id").distinct()
-        best = (
-            lookup(users, indicated.selectExpr("person_id", "1 AS vote").distinct(), ["person_id"])
-            .groupBy("concept_id")
-            .agg(*exprs("sum(coalesce(vote, -1)) AS surplus"))
-            .orderBy(F.desc("surplus"), "concept_id")
-            .first()
-        )
-        return best and best.concept_id
-
-    @cached_property
-    def negative_controls(self) -> tuple[int, ...]:
-        if self.question.negative_controls is not None:
-            return self.question.negative_controls
-        related = concept_sets(self.cdm, {0: [self.question.indication, self.question.outcome]})
-        widespread = (
-            events_of(self.cdm, CONDITION)
-            .where("concept_id <> 0")
-            .groupBy("concept_id")
-            .agg(*exprs("count(DISTINCT person_id) AS persons"))
-            .join(related, "concept_id", "left_anti")
-            .orderBy(F.desc("persons"), "concept_id")
-        )
-        return tuple(row.concept_id for row in widespread.take(self.question.control_count))
-
-    @cached_property
-    def new_users(self) -> DataFrame:
-        """People at their first-ever dose of either drug, after a year of observation and not of both."""
-        drug = self.question.drug
-        firsts = (
-            self._exposures.where(one_of("concept_id", [drug, self.comparator]))
-            .groupBy("person_id")
-            .agg(*exprs(*(f"min(if(concept_id {test} {drug}, start_date, NULL)) AS {name}" for name, test in (("own", "="), ("other", "<>")))))
-            .where("own IS DISTINCT FROM other")
-            .selectExpr("person_id", "least(own, other) AS start_date", "own <=> least(own, other) AS treated")
-        )
-        observed = under_observation(firsts, self.cdm, prior_days=365)
-        return stage(observed.selectExpr("person_id", "treated", "start_date AS index_date", "op_end_date AS end_date"), "new-users")
-
-    @cached_property
-    def features(self) -> DataFrame:
-        return describe_people(self.cdm, self.new_users)
-
-    @cached_property
-    def model(self) -> RiskModel:
-        return RiskModel.fit(self.features, self.new_users.selectExpr("person_id", "treated AS label"))
-
-    @cached_property
-    def people(self) -> DataFrame:
-        """The new users with their propensity score and whether they found a partner."""
-        return match_on_score(stage(self.model.score(self.features, self.new_users), "scored"), self.question.caliper)
-
-    def balance(self) -> DataFrame:
-        """`standardised_differences` for the features as the propensity model sees them."""
-        return standardised_differences(self.model.scaled(self.features), self.people)
-
-    def estimates(self) -> DataFrame:
-        """One row for the outcome and one per negative control, each with the study's diagnostics."""
-        spark = self._exposures.sparkSession
-        people, controls = run_together(spark, [lambda: self.people, lambda: self.negative_controls])
-        matched = people.where("is_matched")
-        outcome = self.question.outcome
-        diagnoses = union_all(
-            [
-                matching_events(self.cdm, CONDITION, [outcome]).selectExpr("*", f"{outcome}L AS concept_id"),
-                events_of(self.cdm, CONDITION).where(one_of("concept_id", controls)),
-            ]
-        )
-        onsets = (
-            prune(diagnoses, self.new_users, ["person_id"])
-            .groupBy(*exprs("person_id", "concept_id AS outcome_concept_id"))
-            .agg(*exprs("min(start_date) AS onset_date"))
-        )
-        outcomes = literal_table(
-            spark,
-            [(concept, concept != outcome, self.question.drug, self.comparator) for concept in (outcome, *controls)],
-            {
-                "outcome_concept_id": "bigint",
-                "is_negative_control": "boolean",
-                "drug_concept_id": "bigint",
-                "comparator_concept_id": "bigint",
-            },
-        )
-        worst = self.balance().selectExpr(
-            "struct(max(abs(difference_before)) AS max_difference_before, max(abs(difference_after)) AS max_difference_after)"
-        )
-        return (
-            with_intervals(stage(compare_rates(matched, onsets, outcomes), "rates"))
-            .withColumns({"matched_pairs": matched.selectExpr("count_if(treated)").scalar(), "worst": worst.scalar()})
-            .selectExpr("*", "worst.*")
-            .drop("worst")
-        )

@@ -51,7 +51,9 @@ def people_at_risk(cdm: Tables, question: OnsetQuestion) -> DataFrame:
         .join(followed.select("person_id").distinct(), "person_id", "left_semi")
         .join(onsets, "person_id", "left")
         .where(f"start_date IS NULL OR start_date >= {index_date}")
-        .selectExpr("person_id", f"{index_date} AS index_date", f"coalesce(start_date <= {horizon}, false) AS outcome")
+        .selectExpr(
+            "person_id", f"{index_date} AS index_date", f"coalesce(start_date <= {horizon}, false) AS outcome"
+        )
     )
 
 

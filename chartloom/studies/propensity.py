@@ -15,23 +15,26 @@ from chartloom.schemas.cdm import CONDITION, DRUG, VISIT, EventTable
 from chartloom.schemas.concepts import FEMALE, TYPE_2_DIABETES
 from chartloom.sources.database import Tables
 from chartloom.sources.scratch import stage
-from chartloom.studies.covariates import before_index
+from chartloom.studies.covariates import MEMBER_AS_ANCHOR, before_index, demographics
 
 _TERMS = ("age / 10D", "double(female)", "double(prior_diabetes)", "log1p(prior_visits)")
 
 
-def treatment_choices(cdm: Tables, members: DataFrame, drug_roots: Sequence[int], grace_days: int = 90) -> DataFrame:
-    """The members with no exposure before entry, whether they start within `grace_days`, and covariates."""
+def _first_date(cdm: Tables, table: EventTable, roots: Sequence[int], name: str) -> DataFrame:
+    firsts = first_occurrences(matching_events(cdm, table, roots))
+    return firsts.selectExpr("person_id", f"start_date AS {name}")
 
-    def first_date(table: EventTable, roots: Sequence[int], name: str) -> DataFrame:
-        return first_occurrences(matching_events(cdm, table, roots)).selectExpr("person_id", f"start_date AS {name}")
 
-    anchors = stage(members.selectExpr("subject_id AS person_id", "cohort_start_date AS index_date"), "members")
+def treatment_choices(
+    cdm: Tables, members: DataFrame, drug_roots: Sequence[int], grace_days: int = 90
+) -> DataFrame:
+    """The members with no exposure before entry, whether they start within `grace_days`, and covariates."""
+    anchors = stage(members.selectExpr(*MEMBER_AS_ANCHOR), "members")
     visits = before_index(events_of(cdm, VISIT), anchors).groupBy("person_id").count()
     return (
-        anchors.join(cdm["person"].select("person_id", "year_of_birth", "gender_concept_id").distinct(), "person_id")
-        .join(first_date(DRUG, drug_roots, "first_dose"), "person_id", "left")
-        .join(first_date(CONDITION, [TYPE_2_DIABETES], "first_diabetes"), "person_id", "left")
+        anchors.join(demographics(cdm), "person_id")
+        .join(_first_date(cdm, DRUG, drug_roots, "first_dose"), "person_id", "left")
+        .join(_first_date(cdm, CONDITION, [TYPE_2_DIABETES], "first_diabetes"), "person_id", "left")
         .join(visits, "person_id", "left")
         .where("first_dose IS NULL OR first_dose >= index_date")
         .selectExpr(
@@ -51,7 +54,10 @@ def with_scores(choices: DataFrame, penalty: float = 1.0) -> DataFrame:
     People with equal covariates enter the fit as one weighted row, so it costs next to nothing.
     """
     choices = stage(choices, "choices")
-    cells = choices.groupBy(*exprs(f"array({', '.join(_TERMS)}) AS features", "treated AS label"))
-    fit = fit_logistic(cells.agg(*exprs("count(*) AS weight")), len(_TERMS), penalty)
-    terms = (f"{literal(coefficient)} * ({term})" for coefficient, term in zip(fit.coefficients, _TERMS, strict=True))
-    return choices.selectExpr("*", f"{probability(' + '.join((literal(fit.intercept), *terms)))} AS score")
+    examples = choices.selectExpr(f"array({', '.join(_TERMS)}) AS features", "treated AS label")
+    cells = examples.groupBy("features", "label").agg(*exprs("count(*) AS weight"))
+    fit = fit_logistic(cells, len(_TERMS), penalty, tolerance=1e-12)
+    log_odds = literal(fit.intercept)
+    for coefficient, term in zip(fit.coefficients, _TERMS, strict=True):
+        log_odds += f" + {literal(coefficient)} * ({term})"
+    return choices.selectExpr("*", f"{probability(log_odds)} AS score")

@@ -12,7 +12,7 @@ from chartloom.derived.periods import recorded_periods
 from chartloom.schemas.concepts import EMERGENCY_VISIT
 from chartloom.sources.database import Database
 from chartloom.sources.scratch import scratch_path, stage
-from chartloom.studies import case_series, characterisation, covariates, matching, prediction, propensity, rates
+from chartloom.studies import case_series, characterisation, covariates, effect, prediction, propensity, rates
 
 
 def observation_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,9 +90,9 @@ def predict_diabetes_onset(spark: SparkSession, folder: str, model_folder: str |
 
 def matched_effect_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """The study drug's effect on new diabetes in matched new users, beside negative controls."""
-    return matching.MatchedStudy(Database(spark, folder), matching.THIAZIDE_AND_DIABETES).estimates()
+    return effect.MatchedStudy(Database(spark, folder), effect.THIAZIDE_AND_DIABETES).estimates()
 
 
 def covariate_balance(spark: SparkSession, folder: str) -> DataFrame:
     """How alike the two arms of the matched study are in every covariate, before and after matching."""
-    return matching.MatchedStudy(Database(spark, folder), matching.THIAZIDE_AND_DIABETES).balance()
+    return effect.MatchedStudy(Database(spark, folder), effect.THIAZIDE_AND_DIABETES).balance()

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.derived.events import events_of
@@ -20,10 +20,11 @@ from chartloom.schemas.cdm import VISIT
 from chartloom.schemas.concepts import FEMALE
 from chartloom.sources.database import Tables
 from chartloom.sources.scratch import stage
-from chartloom.studies.covariates import BASELINE_DAYS, before_index, history, summarise_history
+from chartloom.studies.covariates import BASELINE_DAYS, before_index, demographics, history, summarise_history
 from chartloom.vocabulary.hierarchy import with_families
 
-_TERM_COLUMNS = {"feature": "string", "centre": "double", "scale": "double", "coefficient": "double"}
+_SCALE_COLUMNS = {"feature": "string", "centre": "double", "scale": "double"}
+_TERM_COLUMNS = {**_SCALE_COLUMNS, "coefficient": "double"}
 _INTERCEPT = "(intercept)"
 
 # The interquartile range of a normal distribution, in standard deviations.
@@ -47,30 +48,72 @@ def describe_people(cdm: Tables, anchors: DataFrame) -> DataFrame:
     visits = events_of(cdm, VISIT).selectExpr("'visit' AS kind", "person_id", "start_date")
     earlier = before_index(union_all([history(cdm), visits]), anchors, days=None)
     earlier = earlier.where(f"kind <> 'visit' OR days_before <= {BASELINE_DAYS}")
-    past = stage(summarise_history(earlier, ["person_id", "kind", "concept_id", "unit_concept_id"]), "history")
+    past = stage(summarise_history(earlier, ["person_id", "kind", "concept_id", "unit_concept_id"]), "past")
 
-    families = with_families(past.where("kind = 'condition'"), cdm["concept_ancestor"])
-    others = past.where("kind <> 'condition'").selectExpr(
+    diagnoses = (
+        with_families(past.where("kind = 'condition'"), cdm["concept_ancestor"])
+        .select("person_id", "family_id")
+        .distinct()
+        .selectExpr("person_id", "'condition ' || family_id AS feature", "1D AS value", "true AS is_flag")
+    )
+    value = "CASE kind WHEN 'measurement' THEN asinh(latest_value) WHEN 'visit' THEN ln(records) ELSE 1D END"
+    other_records = past.where("kind <> 'condition'").selectExpr(
         "person_id",
         "concat_ws(' ', kind, concept_id, 'in unit ' || unit_concept_id) AS feature",
-        "CASE kind WHEN 'measurement' THEN asinh(latest_value) WHEN 'visit' THEN ln(records) ELSE 1D END AS value",
+        f"{value} AS value",
         "kind = 'ingredient' AS is_flag",
     )
-    traits = f"""stack(3,
-        'age', double(year(index_date) - year_of_birth), false,
-        'index year', double(year(index_date)), false,
-        'female', if(gender_concept_id = {FEMALE}, 1D, NULL), true) AS (feature, value, is_flag)"""
-    persons = cdm["person"].select("person_id", "year_of_birth", "gender_concept_id").distinct()
-    features = union_all(
-        [
-            families.selectExpr("person_id", "'condition ' || family_id AS feature", "1D AS value", "true AS is_flag").distinct(),
-            others,
-            anchors.join(persons, "person_id").selectExpr("person_id", traits),
-        ]
+    traits = anchors.join(demographics(cdm), "person_id").selectExpr(
+        "person_id",
+        f"""stack(3,
+            'age', double(year(index_date) - year_of_birth), false,
+            'index year', double(year(index_date)), false,
+            'female', if(gender_concept_id = {FEMALE}, 1D, NULL), true) AS (feature, value, is_flag)""",
     )
+    features = union_all([diagnoses, other_records, traits])
     return stage(features.where("abs(value) < double('infinity')"), "features")
 
 
+def _most_widespread(training: DataFrame, max_features: int, min_persons: int) -> list[Row]:
+    """(feature, centre, scale) for the features that most people have and that vary among them.
+
+    Quantities are centred on their median and scaled by their interquartile range, both taken exactly over
+    the values cut to two decimals, of which there are few.
+    """
+    quartiles = "percentile(rint(value * 100) / 100, array(0.25, 0.5, 0.75))"
+    return (
+        training.groupBy("feature", "is_flag")
+        .agg(*exprs("count(*) AS persons", f"{quartiles} AS quartiles"))
+        .selectExpr(
+            "feature",
+            "if(is_flag, 0D, quartiles[1]) AS centre",
+            f"if(is_flag, 1D, (quartiles[2] - quartiles[0]) / {_IQR_IN_DEVIATIONS}D) AS scale",
+            "persons",
+        )
+        .where(f"persons >= {int(min_persons)} AND scale > 0")
+        .orderBy(F.desc("persons"), "feature")
+        .select(*_SCALE_COLUMNS)
+        .take(max_features)
+    )
+
+
+def _examples(training: DataFrame, labels: DataFrame, chosen: list[Row]) -> DataFrame:
+    """One row per labelled person, with the scaled values of the `chosen` features as an array."""
+    numbered = [(*feature, slot) for slot, feature in enumerate(chosen)]
+    slots = literal_table(training.sparkSession, numbered, {**_SCALE_COLUMNS, "slot": "int"})
+    filled = (
+        lookup(training, slots, ["feature"], "inner")
+        .groupBy("person_id")
+        .agg(*exprs(f"map_from_entries(collect_list(struct(slot, {_SCALED}))) AS filled"))
+    )
+    dense = f"transform(array_repeat(0D, {len(chosen)}), (zero, slot) -> coalesce(filled[slot], zero))"
+    return (
+        labels.join(filled, "person_id", "left")
+        .sortWithinPartitions("person_id")
+        .selectExpr(f"{dense} AS features", "label", "1L AS weight")
+    )
+
+
 @dataclass(frozen=True)
 class RiskModel:
     """`terms` has a centre, scale and coefficient per feature. A feature that someone lacks counts as 0."""
@@ -79,40 +122,23 @@ class RiskModel:
 
     @classmethod
     def fit(
-        cls, features: DataFrame, labels: DataFrame, max_features: int = 200, min_persons: int = 10, penalty: float = 50.0
+        cls,
+        features: DataFrame,
+        labels: DataFrame,
+        max_features: int = 200,
+        min_persons: int = 10,
+        penalty: float = 50.0,
     ) -> RiskModel:
         """Learn from the people in `labels` (person_id, label) and from no one else.
 
-        The model uses the most widespread features. Quantities are centred on their median and scaled by
-        their interquartile range, both taken exactly over values cut to two decimals, of which there are
-        few. The default penalty expects a single feature to move the log odds by about 0.14.
+        The default penalty expects a single feature to move the log odds by about 0.14.
         """
         training = lookup(features, labels.select("person_id"), ["person_id"], "left_semi")
-        chosen = (
-            training.groupBy("feature", "is_flag")
-            .agg(*exprs("count(*) AS persons", "percentile(rint(value * 100) / 100, array(0.25, 0.5, 0.75)) AS q"))
-            .where(f"persons >= {int(min_persons)} AND (is_flag OR q[2] > q[0])")
-            .orderBy(F.desc("persons"), "feature")
-            .limit(max_features)
-            .selectExpr(
-                "feature",
-                "if(is_flag, 0D, q[1]) AS centre",
-                f"if(is_flag, 1D, (q[2] - q[0]) / {_IQR_IN_DEVIATIONS}D) AS scale",
-            )
-            .collect()
-        )
-        spark = features.sparkSession
-        slots = literal_table(spark, [(*term, None, n) for n, term in enumerate(chosen)], {**_TERM_COLUMNS, "slot": "int"})
-        filled = (
-            lookup(training, slots, ["feature"], "inner")
-            .groupBy("person_id")
-            .agg(*exprs(f"map_from_entries(collect_list(struct(slot, {_SCALED}))) AS filled"))
-        )
-        dense = f"transform(array_repeat(0D, {len(chosen)}), (zero, slot) -> coalesce(filled[slot], zero))"
-        examples = labels.join(filled, "person_id", "left").selectExpr(f"{dense} AS features", "label", "1L AS weight")
-        fit = fit_logistic(stage(examples, "examples"), len(chosen), penalty)
-        terms = [(*term, coefficient) for term, coefficient in zip(chosen, fit.coefficients, strict=True)]
-        return cls(literal_table(spark, [(_INTERCEPT, 0.0, 1.0, fit.intercept), *terms], _TERM_COLUMNS))
+        chosen = _most_widespread(training, max_features, min_persons)
+        fit = fit_logistic(stage(_examples(training, labels, chosen), "examples"), len(chosen), penalty)
+        terms = [(_INTERCEPT, 0.0, 1.0, fit.intercept)]
+        terms += [(*feature, weight) for feature, weight in zip(chosen, fit.coefficients, strict=True)]
+        return cls(literal_table(features.sparkSession, terms, _TERM_COLUMNS))
 
     def scaled(self, features: DataFrame) -> DataFrame:
         """(person_id, feature, value, coefficient) for the model's features, centred, scaled and clipped."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from chartloom.functions.codes import plain_system
 from chartloom.operators.frames import exprs, with_exprs
 from chartloom.operators.joins import lookup
+from chartloom.sources.database import Tables
 
 CODE_KEY = ["vocabulary_id", "concept_code"]
 RESOLUTION = ("source_concept_id", "concept_id", "domain_id", "outcome")
@@ -16,31 +17,34 @@ def concepts_by_code(concept: DataFrame) -> DataFrame:
     """The one concept that each code stands for. Of several, a standard one wins, then the lowest id."""
     ranking = "struct(standard_concept IS DISTINCT FROM 'S' AS is_nonstandard, concept_id, domain_id)"
     return (
-        concept.groupBy(*CODE_KEY)
+        concept.where("concept_id IS NOT NULL")
+        .groupBy(*CODE_KEY)
         .agg(*exprs(f"min({ranking}) AS best"))
         .selectExpr(*CODE_KEY, "best.concept_id", "NOT best.is_nonstandard AS is_standard", "best.domain_id")
     )
 
 
-def code_map(concept: DataFrame, relationship: DataFrame) -> DataFrame:
+def code_map(vocabulary: Tables) -> DataFrame:
     """One row per code, with its own concept and the standard concept to analyse it by.
 
     A non-standard concept follows one 'Maps to' edge, to the lowest standard target. Validity is
     ignored on purpose: old records rightly carry codes that have since been retired.
     """
-    return _map_to_standard(concepts_by_code(concept), concept, relationship)
+    return _map_to_standard(concepts_by_code(vocabulary["concept"]), vocabulary)
 
 
-def code_map_for(codes: DataFrame, concept: DataFrame, relationship: DataFrame) -> DataFrame:
+def code_map_for(codes: DataFrame, vocabulary: Tables) -> DataFrame:
     """`code_map` for just the given (vocabulary_id, concept_code)."""
-    return _map_to_standard(concepts_by_code(concept.join(codes, CODE_KEY, "left_semi")), concept, relationship)
+    in_use = vocabulary["concept"].join(codes, CODE_KEY, "left_semi")
+    return _map_to_standard(concepts_by_code(in_use), vocabulary)
 
 
-def _map_to_standard(sources: DataFrame, concept: DataFrame, relationship: DataFrame) -> DataFrame:
-    standard = concept.where("standard_concept = 'S'").selectExpr("concept_id AS concept_id_2", "domain_id")
+def _map_to_standard(sources: DataFrame, vocabulary: Tables) -> DataFrame:
+    standard = vocabulary["concept"].where("standard_concept = 'S'")
     targets = (
-        relationship.where("relationship_id = 'Maps to'")
-        .join(standard, "concept_id_2")
+        vocabulary["concept_relationship"]
+        .where("relationship_id = 'Maps to'")
+        .join(standard.selectExpr("concept_id AS concept_id_2", "domain_id"), "concept_id_2")
         .groupBy(*exprs("concept_id_1 AS concept_id"))
         .agg(*exprs("min(struct(concept_id_2 AS concept_id, domain_id)) AS target"))
     )
@@ -63,21 +67,22 @@ def _map_to_standard(sources: DataFrame, concept: DataFrame, relationship: DataF
 
 def resolve_codes(rows: DataFrame, codes: DataFrame) -> DataFrame:
     """Add the `RESOLUTION` columns of a code map to rows with `vocabulary_id` and `source_value`."""
+    by_source_value = codes.withColumnRenamed("concept_code", "source_value")
     return with_exprs(
-        lookup(rows, codes.withColumnRenamed("concept_code", "source_value"), ["vocabulary_id", "source_value"]),
+        lookup(rows, by_source_value, ["vocabulary_id", "source_value"]),
         source_concept_id="coalesce(source_concept_id, 0)",
         concept_id="coalesce(concept_id, 0)",
         outcome="coalesce(outcome, if(vocabulary_id IS NULL, 'unknown_code_system', 'code_not_found'))",
     )
 
 
-def system_coverage(facts: DataFrame, concept: DataFrame, relationship: DataFrame) -> DataFrame:
+def system_coverage(facts: DataFrame, vocabulary: Tables) -> DataFrame:
     """Per code system in use: how much of it the vocabulary has, and how many facts it translates."""
     system = f"coalesce({plain_system('code_system')}, '') AS code_system"
     usage = facts.groupBy(*exprs(system, "vocabulary_id", "source_value AS concept_code")).count()
-    loaded = concept.groupBy("vocabulary_id").agg(*exprs("count(*) AS concepts"))
+    loaded = vocabulary["concept"].groupBy("vocabulary_id").agg(*exprs("count(*) AS concepts"))
     return (
-        usage.join(code_map(concept, relationship), CODE_KEY, "left")
+        usage.join(code_map(vocabulary), CODE_KEY, "left")
         .groupBy("code_system", "vocabulary_id")
         .agg(
             *exprs(
@@ -102,19 +107,16 @@ def system_coverage(facts: DataFrame, concept: DataFrame, relationship: DataFram
 
 def changed_translations(facts: DataFrame, old_map: DataFrame, new_map: DataFrame) -> DataFrame:
     """The codes in use that two code maps translate differently, and how many facts carry each."""
-    compared = (
-        facts.where("vocabulary_id IS NOT NULL AND source_value IS NOT NULL")
-        .groupBy("vocabulary_id", "source_value")
-        .agg(*exprs("count(*) AS facts"))
-    )
+    usage = facts.selectExpr("vocabulary_id", "source_value AS concept_code").dropna()
+    compared = usage.groupBy(*CODE_KEY).agg(*exprs("count(*) AS facts"))
     ids = []
     for age, codes in (("old", old_map), ("new", new_map)):
         renamed = {name: f"{age}_{name}" for name in ("source_concept_id", "concept_id")}
-        side = codes.select(*CODE_KEY, *renamed).withColumnsRenamed({**renamed, "concept_code": "source_value"})
-        compared = compared.join(side, ["vocabulary_id", "source_value"], "left")
+        translations = codes.select(*CODE_KEY, *renamed).withColumnsRenamed(renamed)
+        compared = compared.join(translations, CODE_KEY, "left")
         ids += renamed.values()
     return (
         compared.fillna(0, ids)
         .where("old_source_concept_id <> new_source_concept_id OR old_concept_id <> new_concept_id")
-        .select("vocabulary_id", "source_value", *ids, "facts")
+        .selectExpr("vocabulary_id", "concept_code AS source_value", *ids, "facts")
     )

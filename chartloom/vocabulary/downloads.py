@@ -11,7 +11,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from chartloom.functions.dates import compact_date
-from chartloom.functions.literals import choose, literal
+from chartloom.functions.literals import choose, literal, translate
+from chartloom.functions.text import first_given
 from chartloom.operators.frames import exprs
 from chartloom.operators.joins import lookup
 from chartloom.schemas.vocabulary import REQUIRED_TABLES, VOCABULARY_COLUMNS
@@ -22,27 +23,33 @@ _FIELDS = r"split(line_text, '\t', -1) AS fields"
 
 
 def _is_file_of(table: str) -> str:
-    return rf"file_name RLIKE r'^(?i:{table})\.csv\z'"
+    return rf"(octet_length(file_name) = {len(table) + 4} AND file_name RLIKE r'^(?i:{table})\.csv')"
 
 
-def _value(index: int, kind: str) -> str:
+def _value(index: int | str, kind: str) -> str:
     """A field as its declared type; null if it is empty or does not have that type."""
     text = f"get(fields, {index})"
     if kind == "string":
-        return f"nullif({text}, '')"
+        return first_given(text)
     if kind == "date":
         return compact_date(text)
     return rf"CASE WHEN {text} RLIKE r'^[+-]?\d+\z' THEN try_cast({text} AS {kind}) END"
 
 
-def _is_well_formed(table: str) -> str:
-    kinds = list(VOCABULARY_COLUMNS[table].values())
-    typed = (
-        f"(get(fields, {index}) = '' OR {_value(index, kind)} IS NOT NULL)"
-        for index, kind in enumerate(kinds)
-        if kind != "string"
-    )
-    return " AND ".join([f"size(fields) = {len(kinds)}", *typed])
+def _indexes(table: str, kind: str) -> str:
+    """The places of a table's columns of one type, as an array."""
+    places = (str(index) for index, found in enumerate(VOCABULARY_COLUMNS[table].values()) if found == kind)
+    return f"array({', '.join(places)})"
+
+
+def _is_well_formed() -> str:
+    """Whether `fields` are as many as `table_name` has columns, and each is empty or of its column's type."""
+    widths = {table: len(columns) for table, columns in VOCABULARY_COLUMNS.items()}
+    tests = [f"size(fields) = {translate('table_name', widths)}"]
+    for kind in ("bigint", "int", "date"):
+        indexes = choose("table_name", {table: _indexes(table, kind) for table in VOCABULARY_COLUMNS})
+        tests.append(f"forall({indexes}, n -> get(fields, n) = '' OR {_value('n', kind)} IS NOT NULL)")
+    return " AND ".join(tests)
 
 
 class Downloads:
@@ -59,7 +66,7 @@ class Downloads:
         concept 0 without any error. `cause` says why one was refused.
         """
         table_name = " ".join(f"WHEN {_is_file_of(table)} THEN '{table}'" for table in VOCABULARY_COLUMNS)
-        is_sound = choose("table_name", {table: _is_well_formed(table) for table in VOCABULARY_COLUMNS})
+        is_sound = f"if({_IS_DATA}, {_is_well_formed()}, NULL)"
         of_download = "OVER (PARTITION BY download_id)"
         required = f"array({', '.join(map(literal, REQUIRED_TABLES))})"
         cause = """CASE
@@ -67,7 +74,7 @@ class Downloads:
             WHEN size(damaged) > 0 THEN 'malformed lines in ' || array_join(sort_array(damaged), ', ') END"""
         report = (
             self._lines.selectExpr("*", f"CASE {table_name} END AS table_name", _FIELDS)
-            .selectExpr("download_id", "table_name", "fields", f"if({_IS_DATA}, {is_sound}, NULL) AS is_sound")
+            .selectExpr("download_id", "table_name", "fields", f"{is_sound} AS is_sound")
             .groupBy("download_id", "table_name")
             .agg(
                 *exprs(
@@ -91,8 +98,6 @@ class Downloads:
         accepted = self.report.where(f"accepted AND table_name = '{table}'").select("download_id")
         lines = self._lines.where(f"{_is_file_of(table)} AND {_IS_DATA}")
         columns = enumerate(VOCABULARY_COLUMNS[table].items())
-        return (
-            lookup(lines, accepted, ["download_id"], "left_semi")
-            .selectExpr("download_id", _FIELDS)
-            .selectExpr(*(f"{_value(index, kind)} AS {name}" for index, (name, kind) in columns), "download_id")
-        )
+        values = [f"{_value(index, kind)} AS {name}" for index, (name, kind) in columns]
+        offered = lookup(lines, accepted, ["download_id"], "left_semi")
+        return offered.selectExpr("download_id", _FIELDS).selectExpr(*values, "download_id")

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from chartloom.functions.literals import one_of
+from chartloom.functions.literals import one_of, stack
 from chartloom.operators.frames import exprs
 from chartloom.operators.graphs import nearest_targets, shortest_paths
 from chartloom.operators.joins import lookup
@@ -24,11 +24,11 @@ def concept_sets(vocabulary: Tables, roots: Mapping[int, Sequence[int]]) -> Data
         .selectExpr("descendant_concept_id AS concept_id", "ancestor_concept_id AS root")
         .join(concept.where("invalid_reason IS NULL"), "concept_id", "left_semi")
     )
-    themselves = concept.where(one_of("concept_id", every_root)).selectExpr("concept_id", "concept_id AS root")
-    tests = ", ".join(f"{int(codeset)}, {one_of('root', members)}" for codeset, members in roots.items())
+    themselves = concept.selectExpr("concept_id", "concept_id AS root").where(one_of("root", every_root))
+    tests = [f"{int(codeset)}, {one_of('root', members)}" for codeset, members in roots.items()]
     return (
         descendants.union(themselves)
-        .selectExpr("concept_id", f"stack({len(roots)}, {tests}) AS (codeset_id, belongs)")
+        .selectExpr("concept_id", stack(tests, "codeset_id, belongs"))
         .where("belongs")
         .select("codeset_id", "concept_id")
         .distinct()
@@ -53,13 +53,13 @@ def with_families(rows: DataFrame, concept_ancestor: DataFrame) -> DataFrame:
 
 def ancestors_of(concepts: DataFrame, vocabulary: Tables) -> DataFrame:
     """Everything above each distinct `concept_id`, with its name and distance."""
-    names = vocabulary["concept"].selectExpr("concept_id AS ancestor_concept_id", "concept_name AS ancestor_name")
-    return (
-        vocabulary["concept_ancestor"]
-        .withColumnRenamed("descendant_concept_id", "concept_id")
-        .join(concepts.select("concept_id").distinct(), "concept_id", "left_semi")
-        .join(names, "ancestor_concept_id")
-        .selectExpr("concept_id", "ancestor_concept_id", "ancestor_name", "min_levels_of_separation AS levels")
+    names = vocabulary["concept"].selectExpr(
+        "concept_id AS ancestor_concept_id", "concept_name AS ancestor_name"
+    )
+    pairs = vocabulary["concept_ancestor"].withColumnRenamed("descendant_concept_id", "concept_id")
+    above = pairs.join(concepts.select("concept_id").distinct(), "concept_id", "left_semi")
+    return lookup(above, names, ["ancestor_concept_id"], "inner").selectExpr(
+        "concept_id", "ancestor_concept_id", "ancestor_name", "min_levels_of_separation AS levels"
     )
 
 
@@ -71,7 +71,11 @@ def descendants_of(concepts: DataFrame, vocabulary: Tables) -> DataFrame:
         .withColumnRenamed("descendant_concept_id", "concept_id")
         .join(vocabulary["concept"], "concept_id")
         .selectExpr(
-            "ancestor_concept_id", "concept_id", "concept_name", "invalid_reason", "min_levels_of_separation AS levels"
+            "ancestor_concept_id",
+            "concept_id",
+            "concept_name",
+            "invalid_reason",
+            "min_levels_of_separation AS levels",
         )
     )
 
@@ -102,7 +106,12 @@ def successors(vocabulary: Tables) -> DataFrame:
         vocabulary["concept"]
         .where("concept_id IS NOT NULL")
         .groupBy(*exprs("concept_id AS node"))
-        .agg(*exprs("any(standard_concept <=> 'S') AS is_standard", "any(invalid_reason IS NOT NULL) AS is_retired"))
+        .agg(
+            *exprs(
+                "any(standard_concept <=> 'S') AS is_standard",
+                "any(invalid_reason IS NOT NULL) AS is_retired",
+            )
+        )
     )
     standing = stage(standing, "standing")
     reached = nearest_targets(_edges(vocabulary, "Concept replaced by"), standing.where("is_standard"))

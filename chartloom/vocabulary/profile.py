@@ -11,7 +11,9 @@ from chartloom.operators.frames import exprs
 def largest_vocabularies(concept: DataFrame, k: int = 15) -> DataFrame:
     """The `k` vocabularies with most concepts, beside the totals over all of them."""
     counts = exprs("count(*) AS concepts", "count_if(standard_concept = 'S') AS standard_concepts")
-    totals = concept.agg(*counts).selectExpr("struct(concepts AS all_concepts, standard_concepts AS all_standard)")
+    totals = concept.agg(*counts).selectExpr(
+        "struct(concepts AS all_concepts, standard_concepts AS all_standard)"
+    )
     return (
         concept.groupBy("vocabulary_id")
         .agg(*counts)
@@ -30,5 +32,7 @@ def largest_vocabularies(concept: DataFrame, k: int = 15) -> DataFrame:
 
 def describe(rows: DataFrame, concept: DataFrame) -> DataFrame:
     """Add to each `concept_id` whether the vocabulary has it, and its name, domain and standing."""
-    known = concept.selectExpr("concept_id", "true AS in_vocabulary", "concept_name", "domain_id", "standard_concept")
+    known = concept.selectExpr(
+        "concept_id", "true AS in_vocabulary", "concept_name", "domain_id", "standard_concept"
+    )
     return rows.join(known, "concept_id", "left").fillna(False, ["in_vocabulary"])

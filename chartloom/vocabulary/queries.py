@@ -17,7 +17,7 @@ from chartloom.vocabulary.downloads import Downloads
 
 
 def _delivered_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return extract_records(resource_texts(Deliveries.from_tables(spark, folder)), FACT_TYPES)
+    return extract_records(resource_texts(Deliveries.open(spark, folder)), FACT_TYPES)
 
 
 def _topped_up(tables: Database, *names: str) -> dict[str, DataFrame]:
@@ -31,14 +31,12 @@ def lookup_concepts(spark: SparkSession, folder: str) -> DataFrame:
 
 def standard_code_map(spark: SparkSession, folder: str) -> DataFrame:
     """Every code of the vocabulary with its own concept and the standard concept to analyse it by."""
-    tables = Database(spark, folder)
-    return codes.code_map(tables["concept"], tables["concept_relationship"])
+    return codes.code_map(Database(spark, folder))
 
 
 def code_system_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The code systems that deliveries use against the vocabularies loaded, to see what is lacking."""
-    tables = Database(spark, folder)
-    return codes.system_coverage(_delivered_facts(spark, folder), tables["concept"], tables["concept_relationship"])
+    return codes.system_coverage(_delivered_facts(spark, folder), Database(spark, folder))
 
 
 def vocabulary_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +70,8 @@ def concept_descendants(spark: SparkSession, folder: str) -> DataFrame:
     tables = Database(spark, folder)
     products = hierarchy.descendants_of(tables["concept"].where("concept_class_id = 'Ingredient'"), tables)
     usage = tables["drug_exposure"].groupBy(*exprs("drug_concept_id AS concept_id")).count()
-    return products.join(usage, "concept_id", "left").selectExpr(*products.columns, "coalesce(count, 0) AS exposures")
+    used = products.join(usage, "concept_id", "left")
+    return used.selectExpr(*products.columns, "coalesce(count, 0) AS exposures")
 
 
 def concept_sets(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,23 +84,22 @@ def concept_sets(spark: SparkSession, folder: str) -> DataFrame:
 def vocabulary_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The revisions of stored concepts that an insert-only top-up would pass over in silence."""
     tables = Database(spark, folder)
-    return top_up.ignored_revisions(Downloads(tables["vocab_lines"]).accepted_rows("concept"), tables["concept"])
+    offered = Downloads(tables["vocab_lines"]).accepted_rows("concept")
+    return top_up.ignored_revisions(offered, tables["concept"])
 
 
 def remap_after_top_up(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered codes that translate differently after a top-up, and how many facts that touches."""
     stored = Database(spark, folder)
     merged = _topped_up(stored, "concept", "concept_relationship")
-    return codes.changed_translations(
-        _delivered_facts(spark, folder),
-        codes.code_map(stored["concept"], stored["concept_relationship"]),
-        codes.code_map(merged["concept"].where("concept_id IS NOT NULL"), merged["concept_relationship"]),
-    )
+    facts = _delivered_facts(spark, folder)
+    return codes.changed_translations(facts, codes.code_map(stored), codes.code_map(merged))
 
 
 def ancestor_closure_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The ancestor pairs that the topped-up hierarchy implies but its shipped closure lacks."""
-    return hierarchy.closure_gaps(_topped_up(Database(spark, folder), "concept_relationship", "concept_ancestor"))
+    merged = _topped_up(Database(spark, folder), "concept_relationship", "concept_ancestor")
+    return hierarchy.closure_gaps(merged)
 
 
 def replacement_chains(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from chartloom.functions.literals import stack
+from chartloom.operators.concurrency import run_together
 from chartloom.operators.frames import exprs
 from chartloom.operators.joins import lookup
 from chartloom.schemas.vocabulary import VOCABULARY_COLUMNS, VOCABULARY_KEYS
 from chartloom.sources.database import Tables
+from chartloom.sources.scratch import stage
 from chartloom.vocabulary.downloads import Downloads
 
 
@@ -31,28 +35,26 @@ def additions(table: str, offered: DataFrame, stored: DataFrame) -> DataFrame:
     return added.select(*offered.columns)
 
 
-def topped_up(stored: Tables, downloads: Downloads, tables: Iterable[str]) -> dict[str, DataFrame]:
-    """The named tables as they would be after merging the accepted downloads. Nothing is written."""
-    merged = {}
-    for table in tables:
-        added = additions(table, downloads.accepted_rows(table), stored[table])
+def topped_up(stored: Tables, downloads: Downloads, tables: Sequence[str]) -> dict[str, DataFrame]:
+    """The named tables as they would be after merging the accepted downloads. `stored` is not changed."""
+
+    def merged(table: str) -> DataFrame:
         columns = list(VOCABULARY_COLUMNS[table])
-        merged[table] = stored[table].select(columns).union(added.select(columns))
-    return merged
+        added = additions(table, downloads.accepted_rows(table), stored[table])
+        return stored[table].select(columns).union(stage(added.select(columns), "additions"))
+
+    frames = run_together(downloads.report.sparkSession, (partial(merged, table) for table in tables))
+    return dict(zip(tables, frames, strict=True))
 
 
 def ignored_revisions(offered: DataFrame, concept: DataFrame) -> DataFrame:
     """Each value of a stored concept that a download would change, were top-ups not insert-only."""
     attributes = [name for name in VOCABULARY_COLUMNS["concept"] if name != "concept_id"]
-    pairs = ", ".join(f"'{name}', string(stored.{name}), string({name})" for name in attributes)
+    pairs = [f"'{name}', string(stored.{name}), string({name})" for name in attributes]
+    stored = concept.selectExpr("concept_id", f"struct({', '.join(attributes)}) AS stored")
     return (
-        offered.distinct()
-        .join(concept.selectExpr("concept_id", f"struct({', '.join(attributes)}) AS stored"), "concept_id")
-        .selectExpr(
-            "download_id",
-            "concept_id",
-            f"stack({len(attributes)}, {pairs}) AS (column_name, stored_value, offered_value)",
-        )
+        lookup(offered, stored, ["concept_id"], "inner")
+        .selectExpr("download_id", "concept_id", stack(pairs, "column_name, stored_value, offered_value"))
         .where("stored_value IS DISTINCT FROM offered_value")
         .distinct()
     )

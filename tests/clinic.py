@@ -1,4 +1,4 @@
-"""A tiny vocabulary and builders of resources. All people, codes and identifiers are made up for the tests."""
+"""A tiny vocabulary and builders of resources. All people and codes are made up for the tests."""
 
 from __future__ import annotations
 
@@ -36,7 +36,9 @@ _CONCEPTS = [
     (0, "none", "Metadata", None),
 ]
 _MAPS_TO = [(OLD, HISTORY), (OLD, DISEASE), (OLD, 100), (DEAD_END, OLD)]
-_ANCESTORS = [(INGREDIENT_A, PILL), (INGREDIENT_A, COMBINATION), (INGREDIENT_B, COMBINATION), (VACCINE, VACCINE)]
+_ANCESTORS = [
+    (INGREDIENT_A, PILL), (INGREDIENT_A, COMBINATION), (INGREDIENT_B, COMBINATION), (VACCINE, VACCINE)
+]
 
 
 def vocabulary(spark: SparkSession) -> dict[str, DataFrame]:
@@ -53,9 +55,14 @@ def vocabulary(spark: SparkSession) -> dict[str, DataFrame]:
     ]
     rows = {
         "concept": concepts,
-        "concept_relationship": [{"concept_id_1": a, "concept_id_2": b, "relationship_id": "Maps to"} for a, b in _MAPS_TO],
+        "concept_relationship": [
+            {"concept_id_1": a, "concept_id_2": b, "relationship_id": "Maps to"} for a, b in _MAPS_TO
+        ],
         "concept_ancestor": [{"ancestor_concept_id": a, "descendant_concept_id": b} for a, b in _ANCESTORS],
-        "vocabulary": [{"vocabulary_id": "None", "vocabulary_version": "v9"}, {"vocabulary_id": "X", "vocabulary_version": "w"}],
+        "vocabulary": [
+            {"vocabulary_id": "None", "vocabulary_version": "v9"},
+            {"vocabulary_id": "X", "vocabulary_version": "w"},
+        ],
     }
     return {name: table(spark, name, content) for name, content in rows.items()}
 
@@ -77,7 +84,11 @@ def patient(identity: str | None, **members) -> dict:
 
 
 def encounter(identity: str, who: str = "ann", **members) -> dict:
-    usual = {"subject": ref(f"Patient/{who}"), "class": {"code": "AMB"}, "period": {"start": "2015-01-01", "end": "2015-01-03"}}
+    usual = {
+        "subject": ref(f"Patient/{who}"),
+        "class": {"code": "AMB"},
+        "period": {"start": "2015-01-01", "end": "2015-01-03"},
+    }
     return resource("Encounter", identity, **usual | members)
 
 
@@ -93,7 +104,14 @@ _FACT_MEMBERS = {
 }
 
 
-def fact(resource_type: str, identity: str | None, value: str, who: str = "ann", when: str | None = "2015-01-02", **members) -> dict:
+def fact(
+    resource_type: str,
+    identity: str | None,
+    value: str,
+    who: str = "ann",
+    when: str | None = "2015-01-02",
+    **members,
+) -> dict:
     """A fact with the code `value`, its patient and date in the members that its type keeps them in."""
     usual = dict(zip(_FACT_MEMBERS[resource_type], (ref(f"Patient/{who}"), coded(value), when), strict=True))
     return resource(resource_type, identity, **usual | members)
@@ -112,7 +130,10 @@ def deliver(spark: SparkSession, files: Mapping[str, Iterable | dict | str]) ->
     lines, whole = [], []
     for path, content in files.items():
         if path.endswith(".ndjson"):
-            lines += [{"file_path": path, "line_no": n, "line_text": _text(line)} for n, line in enumerate(content, 1)]
+            lines += [
+                {"file_path": path, "line_no": n, "line_text": _text(line)}
+                for n, line in enumerate(content, 1)
+            ]
         else:
             kind = "manifest" if path.endswith("manifest.json") else "source"
             whole.append({"file_path": path, "kind": kind, "body": _text(content)})
@@ -124,6 +145,8 @@ def write_files(folder: Path, files: Mapping[str, Iterable | dict | str]) -> str
     for name, content in files.items():
         path = folder / name
         path.parent.mkdir(parents=True, exist_ok=True)
-        text = "".join(f"{_text(line)}\n" for line in content) if isinstance(content, list) else _text(content)
+        text = "".join(
+            f"{_text(line)}\n" for line in content
+        ) if isinstance(content, list) else _text(content)
         path.write_bytes(text.encode())
     return str(folder)

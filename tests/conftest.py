@@ -13,8 +13,12 @@ from tests.support import Sql
 
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.01", help="the folder within TEST_DATA_DIR to run the queries on")
-    parser.addoption("--no-broadcast", action="store_true", help="treat every table as too large to broadcast")
+    parser.addoption(
+        "--tables", default="sf0.01", help="the folder within TEST_DATA_DIR to run the queries on"
+    )
+    parser.addoption(
+        "--no-broadcast", action="store_true", help="treat every table as too large to broadcast"
+    )
 
 
 @pytest.fixture(scope="session")

@@ -17,7 +17,13 @@ from tests.support import day
 
 Row = tuple[str, dict]
 
-_ALWAYS = ("person", "observation_period", "concept", "concept_ancestor", *(table.name for table in CORE_EVENT_TABLES))
+_ALWAYS = (
+    "person",
+    "observation_period",
+    "concept",
+    "concept_ancestor",
+    *(table.name for table in CORE_EVENT_TABLES),
+)
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -36,17 +42,28 @@ def person(person_id: int, born: int | None = 1970, **columns) -> Row:
 
 def period(person_id: int, start: int, end: int, **columns) -> Row:
     dates = {"observation_period_start_date": day(start), "observation_period_end_date": day(end)}
-    return "observation_period", {"person_id": person_id, "period_type_concept_id": EHR_RECORD, **dates, **columns}
-
-
-def event(table: EventTable, person_id: int, concept_id: int, start: int, end: int | None = None, **columns) -> Row:
-    values = {table.concept: concept_id, table.start: day(start), table.end: day(end), table.type_concept: EHR_RECORD}
+    return "observation_period", {
+        "person_id": person_id, "period_type_concept_id": EHR_RECORD, **dates, **columns
+    }
+
+
+def event(
+    table: EventTable, person_id: int, concept_id: int, start: int, end: int | None = None, **columns
+) -> Row:
+    values = {
+        table.concept: concept_id,
+        table.start: day(start),
+        table.end: day(end),
+        table.type_concept: EHR_RECORD,
+    }
     return table.name, {"person_id": person_id, **values, **columns}
 
 
 def concept(concept_id: int, domain: str = "Condition", standard: str | None = "S", **columns) -> Row:
     usual = {"concept_class_id": "Ingredient" if domain == "Drug" else "Other"}
-    return "concept", {"concept_id": concept_id, "domain_id": domain, "standard_concept": standard, **usual, **columns}
+    return "concept", {
+        "concept_id": concept_id, "domain_id": domain, "standard_concept": standard, **usual, **columns
+    }
 
 
 def below(ancestor: int, descendant: int) -> Row:

@@ -46,7 +46,9 @@ def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns and equal rows in any order, with floats equal to nine digits."""
-    actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
+    actual, expected = (
+        rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected)
+    )
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(tuples(actual), tuples(expected), strict=True):

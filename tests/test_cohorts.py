@@ -30,20 +30,50 @@ def dose(person_id, start, end=None, **columns):
 
 @pytest.fixture(scope="module")
 def cdm(spark, tmp_path_factory):
-    vocabulary = [*map(concept, (HYPERTENSION, SUBTYPE, TYPE_2_DIABETES, HYDROCHLOROTHIAZIDE)), below(HYPERTENSION, SUBTYPE)]
-    on_the_boundary = [person(1), person(1), period(1, 0, 900), diagnosis(1, 364), diagnosis(1, 365), diagnosis(1, 365)]
-    tested_later = [diagnosis(1, 700), event(MEASUREMENT, 1, 5, 520), event(CONDITION, 1, TYPE_2_DIABETES, 701)]
+    vocabulary = [
+        *map(concept, (HYPERTENSION, SUBTYPE, TYPE_2_DIABETES, HYDROCHLOROTHIAZIDE)),
+        below(HYPERTENSION, SUBTYPE),
+    ]
+    on_the_boundary = [
+        person(1), person(1), period(1, 0, 900), diagnosis(1, 364), diagnosis(1, 365), diagnosis(1, 365)
+    ]
+    tested_later = [
+        diagnosis(1, 700), event(MEASUREMENT, 1, 5, 520), event(CONDITION, 1, TYPE_2_DIABETES, 701)
+    ]
     turns_eighteen = [person(2, 1998), period(2, -400, 365), diagnosis(2, 364), diagnosis(2, 365)]
-    overlapping_periods = [person(3), period(3, 0, 900), period(3, 10, 600), period(3, 300, 500), diagnosis(3, 400)]
-    touching_periods = [person(4), period(4, 0, 300), period(4, 301, 900), period(4, 900, 0), diagnosis(4, 400)]
-    unknown_age = [person(5, None), period(5, 0, 900), diagnosis(5, 400), event(CONDITION, 5, TYPE_2_DIABETES, 400)]
-    doses = [dose(1, 100), dose(1, 400), dose(3, 400, 410), dose(3, 411, days_supply=9), dose(3, 420), dose(3, 550, 1)]
-    people = [*on_the_boundary, *tested_later, *turns_eighteen, *overlapping_periods, *touching_periods, *unknown_age]
+    overlapping_periods = [
+        person(3), period(3, 0, 900), period(3, 10, 600), period(3, 300, 500), diagnosis(3, 400)
+    ]
+    touching_periods = [
+        person(4), period(4, 0, 300), period(4, 301, 900), period(4, 900, 0), diagnosis(4, 400)
+    ]
+    unknown_age = [
+        person(5, None), period(5, 0, 900), diagnosis(5, 400), event(CONDITION, 5, TYPE_2_DIABETES, 400)
+    ]
+    doses = [
+        dose(1, 100),
+        dose(1, 400),
+        dose(3, 400, 410),
+        dose(3, 411, days_supply=9),
+        dose(3, 420),
+        dose(3, 550, 1),
+    ]
+    people = [
+        *on_the_boundary,
+        *tested_later,
+        *turns_eighteen,
+        *overlapping_periods,
+        *touching_periods,
+        *unknown_age,
+    ]
     return database(spark, tmp_path_factory.mktemp("cdm"), [*vocabulary, *people, *doses])
 
 
 def spans(cdm, cohort):
-    return [(subject, (start - day(0)).days, (end - day(0)).days) for _, subject, start, end in tuples(generate(cdm, cohort))]
+    return [
+        (subject, (start - day(0)).days, (end - day(0)).days)
+        for _, subject, start, end in tuples(generate(cdm, cohort))
+    ]
 
 
 def test_entry_is_the_first_event_that_passes_and_exit_the_first_period_to_end(cdm):
@@ -60,7 +90,9 @@ def test_a_new_user_whose_first_dose_fails_never_enters(cdm):
 
 @pytest.mark.parametrize(("pad", "merged"), [(0, [(3, 400, 410), (3, 411, 421)]), (1, [(3, 400, 421)])])
 def test_spans_on_consecutive_days_merge_only_with_a_pad(cdm, pad, merged):
-    recurring = replace(NEW_DRUG_USERS, first_ever_only=False, enters_once=False, ends_with_event=True, pad_days=pad)
+    recurring = replace(
+        NEW_DRUG_USERS, first_ever_only=False, enters_once=False, ends_with_event=True, pad_days=pad
+    )
     assert spans(cdm, recurring) == [(1, 400, 401), *merged, (3, 550, 600)]
 
 
@@ -94,4 +126,6 @@ def test_generating_a_cohort_replaces_its_rows_alone_even_with_none(spark, cdm,
     sizes = write_cohorts(cdm, results, [nobody, NEW_DRUG_USERS])
     assert tuples(sizes) == [(1, 0, 0, 0, None, None), (3, 1, 1, 200, day(400), day(400))]
     assert tuples(results["cohort"], "cohort_definition_id", "subject_id") == [(3, 3), (4, 1)]
-    assert tuples(read_results(results, "cohort_summary_stats")) == [(1, 0, 5, 0), (1, 1, 3, 0), (4, 0, 7, 1), (4, 1, 4, 1)]
+    assert tuples(read_results(results, "cohort_summary_stats")) == [
+        (1, 0, 5, 0), (1, 1, 3, 0), (4, 0, 7, 1), (4, 1, 4, 1)
+    ]

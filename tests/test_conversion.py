@@ -39,14 +39,30 @@ def administration(identity, **members):
 
 
 FACTS = [
-    observation("number", valueQuantity={"value": 0, "code": "mg", "unit": "milligram"}, valueString="unused", encounter=ref("urn:uuid:stay")),
-    observation("worded", "history", valueCodeableConcept=coded(""), valueString="x" * 5000, encounter=ref("Encounter/gone")),
+    observation(
+        "number",
+        valueQuantity={"value": 0, "code": "mg", "unit": "milligram"},
+        valueString="unused",
+        encounter=ref("urn:uuid:stay"),
+    ),
+    observation(
+        "worded",
+        "history",
+        valueCodeableConcept=coded(""),
+        valueString="x" * 5000,
+        encounter=ref("Encounter/gone"),
+    ),
     observation("coded", valueCodeableConcept=coded("positive"), valueQuantity={"code": "furlong"}),
     observation("misfiled", "surgery", when="", issued="2015-01-02T23:30:00-08:00"),
     observation("cancelled", status="cancelled", when=None),
     observation("odd-case", status="Cancelled"),
     "",
-    condition("plain", clinicalStatus=coded("active"), abatementDateTime="2015-01-11", encounter=ref("Encounter/stay")),
+    condition(
+        "plain",
+        clinicalStatus=coded("active"),
+        abatementDateTime="2015-01-11",
+        encounter=ref("Encounter/stay"),
+    ),
     condition("remapped", "old", when=None, recordedDate="2015-02-10"),
     condition("dead-end", "dead-end"),
     condition("padded", " disease"),
@@ -74,7 +90,14 @@ FACTS = [
     administration("by-context", context=ref("Encounter/twin"), effectivePeriod={"end": "never"}),
     administration("empty-context", context={"reference": None}),
     administration("worded-context", context={"display": "on the ward"}),
-    fact("AllergyIntolerance", "allergy", "history", onsetDateTime="2001-01-01", criticality="high", type="allergy"),
+    fact(
+        "AllergyIntolerance",
+        "allergy",
+        "history",
+        onsetDateTime="2001-01-01",
+        criticality="high",
+        type="allergy",
+    ),
     fact("Device", "pump", "pump", when="1999-01-01", udiCarrier=[{"deviceIdentifier": "0099"}]),
     fact("Device", "mistake", "pump", status="entered-in-error"),
     # A line cut off on purpose.
@@ -88,7 +111,10 @@ ENTITIES = [
         gender="Female",
         extension=[
             {"url": RACE},
-            {"url": RACE, "extension": [{"url": "detailed"}, {"url": "ombCategory", "valueCoding": {"display": "R"}}]},
+            {
+                "url": RACE,
+                "extension": [{"url": "detailed"}, {"url": "ombCategory", "valueCoding": {"display": "R"}}],
+            },
             {"url": ETHNICITY, "extension": [{"url": "text"}, {"url": "text", "valueString": "too late"}]},
         ],
     ),
@@ -98,7 +124,9 @@ ENTITIES = [
     patient("undated", birthDate=""),
     patient("impossible", birthDate="1981-02-29"),
     patient(None),
-    resource("Organization", "north", name="North", type=[coded("prov")], address=[MAIN_STREET, {"city": "Other"}]),
+    resource(
+        "Organization", "north", name="North", type=[coded("prov")], address=[MAIN_STREET, {"city": "Other"}]
+    ),
     resource("Organization", "north", name="Renamed", address=[{"city": "Moved"}]),
     resource("Organization", "south", address=[MAIN_STREET]),
     resource("Organization", "blank-state", address=[MAIN_STREET | {"state": ""}]),
@@ -108,22 +136,33 @@ ENTITIES = [
         "Practitioner",
         "doc",
         gender="other",
-        name=[{"prefix": ["Dr.", "Prof."], "given": ["Zoë", "", "B"], "family": "Quill"}, {"family": "Maiden"}],
-        identifier=[{"system": "other", "value": "1"}, {"system": "http://hl7.org/fhir/sid/us-npi", "value": "0002"}],
+        name=[
+            {"prefix": ["Dr.", "Prof."], "given": ["Zoë", "", "B"], "family": "Quill"}, {"family": "Maiden"}
+        ],
+        identifier=[
+            {"system": "other", "value": "1"}, {"system": "http://hl7.org/fhir/sid/us-npi", "value": "0002"}
+        ],
     ),
     resource("Practitioner", "north", name=[{"prefix": [""]}]),
-    encounter("stay", participant=[{"individual": ref("Practitioner/doc")}], serviceProvider=ref("south"), **{"class": {"code": "IMP"}}),
+    encounter(
+        "stay",
+        participant=[{"individual": ref("Practitioner/doc")}],
+        serviceProvider=ref("south"),
+        **{"class": {"code": "IMP"}},
+    ),
     encounter("twin", **{"class": {"code": "amb"}}),
     encounter("twin", period={"start": "2014-12-31T23:00:00+11:00", "end": ""}),
     encounter("planned", status="planned"),
     bundle(patient("nested")),
 ]
 
+ESCAPED = '{"resourceType": "\\u0050atient", "id": "escaped", "birthDate": "2000", "gender": "other"}'
+
 # The facts lie in a file that sorts before that of their patients.
 FILES = {
     "a/facts.ndjson": FACTS,
     "b/zoë + 100%.json": json.dumps(bundle(*ENTITIES), indent=1),
-    "c/single.json": '{"resourceType": "\\u0050atient", "id": "escaped", "birthDate": "2000", "gender": "other"}',
+    "c/single.json": ESCAPED,
     "c/empty.json": "",
     "c/blank.ndjson": [" \t\r"],
 }
@@ -132,7 +171,9 @@ FILES = {
 @pytest.fixture(scope="module")
 def cdm(spark, tmp_path_factory):
     output = Database(spark, tmp_path_factory.mktemp("cdm"))
-    convert(clinic.deliver(spark, FILES), clinic.vocabulary(spark), output, Release("O'Test", loaded_at=LOADED_AT))
+    convert(
+        clinic.deliver(spark, FILES), clinic.vocabulary(spark), output, Release("O'Test", loaded_at=LOADED_AT)
+    )
     return output
 
 
@@ -151,9 +192,12 @@ def loaded(sql):
     """Each loaded fact by its resource's id, under column names without the table's prefix."""
     rows = {}
     for table in FACT_TABLES:
-        traced = f"FROM {table.name} JOIN etl_provenance ON cdm_table = '{table.name}' AND cdm_pk = {table.id}"
+        is_its_origin = f"cdm_table = '{table.name}' AND cdm_pk = {table.id}"
+        traced = f"FROM {table.name} JOIN etl_provenance ON {is_its_origin}"
         plain = {table.concept: "concept", table.source_concept: "source", table.type_concept: "type"}
-        plain |= {table.start: "start", table.end: "end", table.source_value: "code", "visit_occurrence_id": "visit"}
+        plain |= {
+            table.start: "start", table.end: "end", table.source_value: "code", "visit_occurrence_id": "visit"
+        }
         for row in sql.run(traced).to_pylist():
             rows[row["source_id"]] = {plain.get(column, column): value for column, value in row.items()}
     return rows
@@ -162,13 +206,33 @@ def loaded(sql):
 CONDITIONS, MEASUREMENTS, OBSERVATIONS, DRUGS, PROCEDURES, DEVICES = (table.name for table in FACT_TABLES)
 
 EXPECTED_FACTS = {
-    "number": (MEASUREMENTS, {"value_as_number": 0, "value_source_value": None, "unit_concept_id": clinic.UNIT, "unit_source_value": "milligram", "visit": 1}),
+    "number": (
+        MEASUREMENTS,
+        {
+            "value_as_number": 0,
+            "value_source_value": None,
+            "unit_concept_id": clinic.UNIT,
+            "unit_source_value": "milligram",
+            "visit": 1,
+        },
+    ),
     "worded": (OBSERVATIONS, {"value_as_string": "x" * 5000, "unit_concept_id": 0, "visit": None}),
     "coded": (MEASUREMENTS, {"value_source_value": "positive", "unit_concept_id": 0}),
     "misfiled": (OBSERVATIONS, {"concept": 0, "source": clinic.SURGERY, "start": day(1)}),
     "odd-case": (MEASUREMENTS, {"concept": clinic.TEST, "type": 32817}),
-    "plain": (CONDITIONS, {"concept": clinic.DISEASE, "source": clinic.DISEASE, "end": day(10), "condition_status_source_value": "active", "visit": None}),
-    "remapped": (CONDITIONS, {"concept": clinic.DISEASE, "source": clinic.OLD, "start": day(40), "end": None}),
+    "plain": (
+        CONDITIONS,
+        {
+            "concept": clinic.DISEASE,
+            "source": clinic.DISEASE,
+            "end": day(10),
+            "condition_status_source_value": "active",
+            "visit": None,
+        },
+    ),
+    "remapped": (
+        CONDITIONS, {"concept": clinic.DISEASE, "source": clinic.OLD, "start": day(40), "end": None}
+    ),
     "dead-end": (CONDITIONS, {"concept": 0, "source": clinic.DEAD_END}),
     "padded": (CONDITIONS, {"concept": 0, "source": 0, "code": " disease"}),
     "local": (CONDITIONS, {"concept": 0, "source": 0, "code": "disease"}),
@@ -186,7 +250,10 @@ EXPECTED_FACTS = {
     "empty-context": (DRUGS, {"visit": 1}),
     "worded-context": (DRUGS, {"visit": None}),
     "allergy": (OBSERVATIONS, {"start": day(1), "value_as_string": "high", "value_source_value": "high"}),
-    "pump": (DEVICES, {"concept": clinic.PUMP, "unique_device_id": "0099", "end": None, "source_file": "facts.ndjson"}),
+    "pump": (
+        DEVICES,
+        {"concept": clinic.PUMP, "unique_device_id": "0099", "end": None, "source_file": "facts.ndjson"},
+    ),
 }
 
 
@@ -214,7 +281,8 @@ def test_each_reject_has_the_first_reason_that_applies(select):
 
 
 def test_persons_keep_partial_births_and_only_listed_genders(select):
-    columns = "person_id, person_source_value, gender_concept_id, COLUMNS('.*birth.*'), COLUMNS('^(race|eth).*value')"
+    columns = """person_id, person_source_value, gender_concept_id, year_of_birth, month_of_birth,
+        day_of_birth, birth_datetime, race_source_value, ethnicity_source_value"""
     assert select(f"SELECT {columns} FROM person") == [
         (1, "ann", 8532, 1970, 5, 6, datetime(1970, 5, 6), "R", None),
         (2, "twice", 0, 1980, None, None, None, None, None),
@@ -224,7 +292,8 @@ def test_persons_keep_partial_births_and_only_listed_genders(select):
 
 
 def test_first_copies_win_and_equal_addresses_share_a_location(select):
-    assert select("SELECT care_site_id, care_site_name, place_of_service_source_value, location_id FROM care_site") == [
+    columns = "care_site_id, care_site_name, place_of_service_source_value, location_id"
+    assert select(f"SELECT {columns} FROM care_site") == [
         (1, "North", "prov", 1),
         (2, None, None, 1),
         (3, None, None, 2),
@@ -236,11 +305,14 @@ def test_first_copies_win_and_equal_addresses_share_a_location(select):
         (2, "", "1 Main St Town 01234"),
         (3, None, "<no address>"),
     ]
-    assert select("SELECT provider_id, provider_name, npi FROM provider") == [(1, "Dr. Zoë B Quill", "0002"), (2, None, None)]
+    assert select("SELECT provider_id, provider_name, npi FROM provider") == [
+        (1, "Dr. Zoë B Quill", "0002"), (2, None, None)
+    ]
 
 
 def test_visits(select):
-    columns = "visit_occurrence_id, visit_concept_id, visit_start_date, visit_end_date, provider_id, care_site_id"
+    columns = """visit_occurrence_id, visit_concept_id, visit_start_date, visit_end_date,
+        provider_id, care_site_id"""
     assert select(f"SELECT {columns} FROM visit_occurrence") == [
         (1, 9201, day(0), day(2), 1, 2),
         (2, 0, day(0), day(2), None, None),
@@ -249,7 +321,9 @@ def test_visits(select):
 
 
 def test_periods_ignore_procedures_devices_and_ends_that_were_not_stored(select):
-    assert select("FROM observation_period") == [(1, 1, day(-1), day(365), 32882), (2, 3, day(1), day(1), 32882)]
+    assert select("FROM observation_period") == [
+        (1, 1, day(-1), day(365), 32882), (2, 3, day(1), day(1), 32882)
+    ]
 
 
 def test_eras_follow_ingredients_and_bridge_thirty_days(select):
@@ -310,7 +384,9 @@ def test_all_tables_are_written_in_order_without_null_in_a_required_column(sql):
 
 def test_the_database_describes_itself_and_carries_its_vocabulary(select):
     columns = "cdm_source_name, cdm_release_date, cdm_version, cdm_version_concept_id, vocabulary_version"
-    assert select(f"SELECT {columns} FROM cdm_source") == [("O'Test", date(2026, 2, 1), "CDM v5.4", 798878, "v9")]
+    assert select(f"SELECT {columns} FROM cdm_source") == [
+        ("O'Test", date(2026, 2, 1), "CDM v5.4", 798878, "v9")
+    ]
     assert select("SELECT DISTINCT epoch(loaded_at) FROM etl_provenance") == [(LOADED_AT.timestamp(),)]
     assert select("SELECT count(*) FROM concept_ancestor") == [(4,)]
 
@@ -323,7 +399,9 @@ def test_ids_depend_neither_on_row_order_nor_on_the_join_strategy(large_spark, c
 
 
 def test_a_folder_of_files_reads_like_the_landing_tables(spark, tmp_path):
-    folder = clinic.write_files(tmp_path / "in put", FILES | {"notes.txt": "no records", "a/manifest.json": {}})
+    folder = clinic.write_files(
+        tmp_path / "in put", FILES | {"notes.txt": "no records", "a/manifest.json": {}}
+    )
     from_folder, from_tables = (
         parse_resources(resource_texts(deliveries)).drop("doc")
         for deliveries in (Deliveries.open(spark, folder), clinic.deliver(spark, FILES))
@@ -335,24 +413,36 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     lines = ["" if n % 7 == 0 else f"line {n}\r" for n in range(1, 1500)]
-    read = read_lines(session, clinic.write_files(tmp_path, {"big.ndjson": lines, "small.ndjson": ["x"]}), "*.ndjson")
+    read = read_lines(
+        session, clinic.write_files(tmp_path, {"big.ndjson": lines, "small.ndjson": ["x"]}), "*.ndjson"
+    )
     expected = [("big.ndjson", *numbered) for numbered in enumerate(lines, 1)] + [("small.ndjson", 1, "x")]
     assert tuples(read, "file_path", "line_no", "line_text") == expected
 
 
 def test_selecting_a_type_finds_it_however_it_is_escaped(spark):
     patients = select_resources(resource_texts(clinic.deliver(spark, FILES)), ["Patient"])
-    assert {identity for (identity,) in tuples(patients, "resource_id")} == {"ann", "twice", "undated", "impossible", "escaped", None}
+    assert {identity for (identity,) in tuples(patients, "resource_id")} == {
+        "ann", "twice", "undated", "impossible", "escaped", None
+    }
 
 
-def test_the_command_passes_clean_data_and_a_rerun_without_vocabulary_replaces_everything(spark, cdm, tmp_path, capsys, caplog):
+def test_the_command_passes_clean_data_and_a_rerun_without_vocabulary_replaces_everything(
+    spark, cdm, tmp_path, capsys, caplog
+):
     clean = {"ann.json": bundle(patient("ann"), encounter("visit"), condition("plain"))}
     output = str(tmp_path / "cdm")
     arguments = ["convert", "--source", clinic.write_files(tmp_path / "clean", clean), "--cdm", output]
     assert main([*arguments, "--vocabulary", cdm.folder], spark) == 0
     assert capsys.readouterr().out.endswith("PASS\n")
 
-    faulty = {"bob.ndjson": [patient("bob"), condition("reversed", who="bob", abatementDateTime="2014-01-01"), condition("orphan")]}
+    faulty = {
+        "bob.ndjson": [
+            patient("bob"),
+            condition("reversed", who="bob", abatementDateTime="2014-01-01"),
+            condition("orphan"),
+        ]
+    }
     arguments[2] = clinic.write_files(tmp_path / "faulty", faulty)
     assert main([*arguments, "--vocabulary", str(tmp_path / "absent")], spark) == 1
     assert "no vocabulary" in caplog.text
@@ -360,6 +450,11 @@ def test_the_command_passes_clean_data_and_a_rerun_without_vocabulary_replaces_e
     assert all(part in report for part in ("unknown_patient", "code_not_found", "unmapped rates", "FAIL"))
 
     rerun = Sql(output)
-    assert tuples(rerun.run("SELECT condition_concept_id, condition_source_value FROM condition_occurrence")) == [(0, "disease")]
+    assert tuples(
+        rerun.run("SELECT condition_concept_id, condition_source_value FROM condition_occurrence")
+    ) == [(0, "disease")]
     assert tuples(rerun.run("SELECT vocabulary_version FROM cdm_source")) == [("unknown",)]
-    assert [rerun.run(f"FROM {name}").num_rows for name in ("person", "visit_occurrence", "condition_era", "vocabulary")] == [1, 0, 0, 0]
+    assert [
+        rerun.run(f"FROM {name}").num_rows
+        for name in ("person", "visit_occurrence", "condition_era", "vocabulary")
+    ] == [1, 0, 0, 0]

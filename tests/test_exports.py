@@ -35,36 +35,63 @@ def test_a_bulk_export_reads_back_unchanged_and_replaces_the_last(spark, tmp_pat
         "pretty.json": json.dumps(recent[1], indent=2),
         "bundle.json": bundle(recent[2]),
     }
-    assert main(["export", "--source", clinic.write_files(tmp_path / "in", files), "--output", str(tmp_path / "out")], spark) == 0
+    assert main(
+        ["export", "--source", clinic.write_files(tmp_path / "in", files), "--output", str(tmp_path / "out")],
+        spark,
+    ) == 0
     assert read_back(spark, tmp_path / "out") == recent + others
 
     types, since = ["Patient", "Observation", "Encounter", "Device"], datetime(2020, 1, 1, tzinfo=UTC)
     counts = bulk.export_by_type(clinic.deliver(spark, files), str(tmp_path / "out"), types, since)
-    assert tuples(counts) == [("Device", 0, 0, 0), ("Encounter", 0, 0, 1), ("Observation", 1, 0, 0), ("Patient", 2, 1, 0)]
+    assert tuples(counts) == [
+        ("Device", 0, 0, 0), ("Encounter", 0, 0, 1), ("Observation", 1, 0, 0), ("Patient", 2, 1, 0)
+    ]
     assert read_back(spark, tmp_path / "out") == recent
 
 
 ANN = patient("ann", birthDate=None, generalPractitioner=[ref("Practitioner/doc")])
 BIG = patient("big/one")
 DOC = resource("Practitioner", "doc", qualification=[{"issuer": ref("Organization/board")}])
-VISIT = encounter("visit", status="cancelled", participant=[{"individual": ref("Practitioner/doc")}], location=[ref("Location/gone")])
-RESULTS = [fact("Observation", f"result-{n}", "test", who="x", subject=ref("urn:uuid:big/one")) for n in range(300)]
+VISIT = encounter(
+    "visit",
+    status="cancelled",
+    participant=[{"individual": ref("Practitioner/doc")}],
+    location=[ref("Location/gone")],
+)
+RESULTS = [
+    fact("Observation", f"result-{n}", "test", who="x", subject=ref("urn:uuid:big/one")) for n in range(300)
+]
 POPULATION = {
-    "a.ndjson": [patient("ann"), VISIT, VISIT, DOC, resource("Organization", "board"), fact("Device", "lost", "pump", who="nobody")],
-    "b.json": bundle(ANN, resource("Practitioner", "doc"), resource("Claim", "claim", patient=ref("Patient/ann"))),
+    "a.ndjson": [
+        patient("ann"),
+        VISIT,
+        VISIT,
+        DOC,
+        resource("Organization", "board"),
+        fact("Device", "lost", "pump", who="nobody"),
+    ],
+    "b.json": bundle(
+        ANN, resource("Practitioner", "doc"), resource("Claim", "claim", patient=ref("Patient/ann"))
+    ),
     "c.ndjson": [*RESULTS, BIG],
 }
 
 
 def test_every_patient_gets_one_bundle_and_a_large_one_is_written_in_pieces(large_spark, tmp_path):
-    sizes = bundles.export_bundles(clinic.deliver(large_spark, POPULATION), str(tmp_path), max_line_bytes=5000)
+    sizes = bundles.export_bundles(
+        clinic.deliver(large_spark, POPULATION), str(tmp_path), max_line_bytes=5000
+    )
     assert tuples(sizes) == [("ann", 2, 1, 1, 4), ("big/one", 300, 0, 0, 301)]
 
-    lines = [json.loads(line) for part in tmp_path.glob("bundles/part-*") for line in part.read_text().splitlines()]
+    lines = [
+        json.loads(line) for part in tmp_path.glob("bundles/part-*") for line in part.read_text().splitlines()
+    ]
     assert lines == [bundle(ANN, VISIT, VISIT, DOC) | {"type": "collection"}]
     pieces = sorted(tmp_path.glob("large_bundles/*/part-*"))
     assert len(pieces) > 1
-    assert json.loads("".join(piece.read_text() for piece in pieces)) == bundle(BIG, *RESULTS) | {"type": "collection"}
+    assert json.loads("".join(piece.read_text() for piece in pieces)) == bundle(BIG, *RESULTS) | {
+        "type": "collection"
+    }
     census = dict(tuples(bundles.read_census(large_spark, str(tmp_path))))
     assert census == {"Patient": 2, "Encounter": 2, "Practitioner": 1, "Observation": 300}
 
@@ -72,7 +99,9 @@ def test_every_patient_gets_one_bundle_and_a_large_one_is_written_in_pieces(larg
 def test_bundles_in_files_of_their_own_replace_earlier_ones_and_can_be_converted(spark, tmp_path):
     bundles.export_bundles(clinic.deliver(spark, POPULATION), str(tmp_path / "out"), max_line_bytes=5000)
     source = clinic.write_files(tmp_path / "in", POPULATION)
-    assert main(["bundles", "--source", source, "--output", str(tmp_path / "out"), "--file-per-patient"], spark) == 0
+    assert main(
+        ["bundles", "--source", source, "--output", str(tmp_path / "out"), "--file-per-patient"], spark
+    ) == 0
     assert not list(tmp_path.glob("out/large_bundles/*/part-*"))
     expected = sorted([ANN, VISIT, VISIT, DOC, BIG, *RESULTS], key=lambda each: each["id"])
     assert read_back(spark, tmp_path / "out" / "bundles") == expected
@@ -84,7 +113,9 @@ def test_manifests_and_search_totals_expose_what_did_not_arrive(spark, tmp_path)
 
     # The cut-off manifest and the error page are made up for this test.
     files = {
-        "e1/manifest.json": {"output": [listed("a", 2), listed("a", 3), listed("b"), listed("c", 1)], "error": [listed("oops")]},
+        "e1/manifest.json": {
+            "output": [listed("a", 2), listed("a", 3), listed("b"), listed("c", 1)], "error": [listed("oops")]
+        },
         "e1/a.ndjson": ["{}", " ", "broken"],
         "e1/b.ndjson": ["{}"],
         "e1/extra.ndjson": ["{}"],

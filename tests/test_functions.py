@@ -16,7 +16,9 @@ def evaluate(spark, expression: str, cases: dict) -> dict:
 
 
 def texts(spark, lines):
-    return frame(spark, "file_path string, pos bigint, json string", [("f", n, line) for n, line in enumerate(lines)])
+    return frame(
+        spark, "file_path string, pos bigint, json string", [("f", n, line) for n, line in enumerate(lines)]
+    )
 
 
 def test_a_date_is_its_first_ten_characters_and_no_part_is_invented(spark):
@@ -37,7 +39,9 @@ def test_a_birth_date_may_be_partial_but_must_be_real(spark):
 
 
 def test_compact_dates(spark):
-    cases = {"20991231": date(2099, 12, 31), **dict.fromkeys(["20250231", "2025-01-31", "2025013", "202501311"])}
+    cases = {
+        "20991231": date(2099, 12, 31), **dict.fromkeys(["20250231", "2025-01-31", "2025013", "202501311"])
+    }
     assert evaluate(spark, dates.compact_date("text"), cases) == cases
 
 
@@ -94,7 +98,9 @@ def test_every_form_of_reference(spark):
 
 def test_only_exactly_one_json_object_is_a_resource(spark):
     # The broken lines are made up for this test.
-    broken = ['{"id": "a"', "[1]", '[{"id": "a"}]', "null", '"a"', "7", "", "<html>", "{'id': 'a'}", '{"id": "a",}']
+    broken = [
+        '{"id": "a"', "[1]", '[{"id": "a"}]', "null", '"a"', "7", "", "<html>", "{'id': 'a'}", '{"id": "a",}'
+    ]
     broken += ['{"id": "a"} x', '{"id": "a"}{"id": "b"}', '{"id": "a"}}', '{"id": "a", "meta": {"x": tru}}']
     sound = {'{"id": "a"}\r': "a", '{"\\u0069d": "\\u00e9"}': "é", '{"id": ""}': None, "{}": None}
     sound |= {'{"meta": [1], "id": "a"}': "a", '{"contained": [{"id": "inner"}]}': None}
@@ -105,7 +111,9 @@ def test_only_exactly_one_json_object_is_a_resource(spark):
 
 def test_targets_are_found_at_any_depth_but_never_inside_strings(spark):
     cases = {
-        '{"a": [{"b": {"reference" : "Location/1"}}, {"reference":"Location/1"}]}': ["Location/1", "Location/1"],
+        '{"a": [{"b": {"reference" : "Location/1"}}, {"reference":"Location/1"}]}': [
+            "Location/1", "Location/1"
+        ],
         '{"reference": "https://ehr.example/r4/Medication/2/_history/1"}': ["Medication/2"],
         '{"\\u0072efere\\u006Ece": "Organization\\/\\u00e9"}': ["Organization/é"],
         '{"note": "{\\"reference\\": \\"Location/1\\"}"}': [],

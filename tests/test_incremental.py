@@ -91,8 +91,16 @@ def by_source_id(table) -> str:
 
 COMPARISONS = {
     **{table.name: by_source_id(table) for table in EVENT_TABLES},
-    **{name: f"SELECT * EXCLUDE ({name}_id) FROM {name}" for name in ("observation_period", "drug_era", "condition_era")},
-    **{name: f"FROM {name}" for name in ("person", "provider", "care_site", "location", "etl_rejects", "etl_issues", "etl_summary")},
+    **{
+        name: f"SELECT * EXCLUDE ({name}_id) FROM {name}"
+        for name in ("observation_period", "drug_era", "condition_era")
+    },
+    **{
+        name: f"FROM {name}"
+        for name in (
+            "person", "provider", "care_site", "location", "etl_rejects", "etl_issues", "etl_summary"
+        )
+    },
 }
 
 

@@ -1,4 +1,4 @@
-"""The general operators against brute force, on random rows with a hot key, repeats and reversed intervals."""
+"""The general operators against brute force, on rows with a hot key, repeats and reversed intervals."""
 
 from __future__ import annotations
 
@@ -28,7 +28,9 @@ def random_intervals(seed: int, count: int = 600) -> list[tuple[int, int, int]]:
     chance = random.Random(seed)
     rows = []
     for _ in range(count):
-        key, start = chance.choice([0, chance.randrange(40), chance.randrange(40)]), chance.randrange(0, 4000, 10)
+        key, start = chance.choice(
+            [0, chance.randrange(40), chance.randrange(40)]
+        ), chance.randrange(0, 4000, 10)
         length = chance.choice([0, 0, 9, 10, 29, 40, -1, -30, -31, -200, 1500 if key else 20])
         rows += [(key, start, start + length)] * chance.choice([1, 1, 1, 3])
     return rows
@@ -56,7 +58,9 @@ def merge_one_by_one(rows, gap):
 @pytest.mark.parametrize("gap", [0, 30])
 def test_collapsing_equals_merging_one_by_one(spark, gap):
     rows = random_intervals(gap)
-    assert tuples(collapse_intervals(interval_frame(spark, rows), ["key"], gap)) == merge_one_by_one(rows, gap)
+    assert tuples(
+        collapse_intervals(interval_frame(spark, rows), ["key"], gap)
+    ) == merge_one_by_one(rows, gap)
 
 
 def test_a_gap_of_exactly_thirty_days_merges_and_a_long_interval_bridges_short_ones(spark):
@@ -81,13 +85,17 @@ def test_earliest_cover_is_the_least_end_among_intervals_that_hold_the_day(spark
     points = {(key, edge + step) for key, *edges in intervals[:150] for edge in edges for step in (-1, 0, 1)}
     ends = {point: [e for k, s, e in intervals if k == point[0] and s <= point[1] <= e] for point in points}
     covered = earliest_cover(day_frame(spark, points), "day", interval_frame(spark, intervals), ["key"])
-    assert tuples(covered) == sorted((key, day(d), day(min(found))) for (key, d), found in ends.items() if found)
+    assert tuples(covered) == sorted(
+        (key, day(d), day(min(found))) for (key, d), found in ends.items() if found
+    )
 
 
 def test_overlapping_pairs_are_counted_as_if_all_were_compared(spark):
     rows = random_intervals(3)
     pairs = sum(a[0] == b[0] and a[1] <= b[2] and b[1] <= a[2] for a, b in combinations(rows, 2))
-    assert tuples(count_overlapping_pairs(interval_frame(spark, [*rows, (0, 5, None)]), ["key"])) == [(pairs,)]
+    assert tuples(
+        count_overlapping_pairs(interval_frame(spark, [*rows, (0, 5, None)]), ["key"])
+    ) == [(pairs,)]
 
 
 @pytest.mark.parametrize(("first", "last"), [(-180, 0), (1, 30), (None, -10)])
@@ -100,7 +108,10 @@ def test_nearby_marks_are_counted_with_both_bounds_included(spark, first, last):
 
 
 def test_numbering_is_gapless_across_ranges_and_sequences(large_spark):
-    rows = [(random.Random(n).choice("aaabc"), random.Random(-n).choice(["Z", "a", "é", "𝒳"]), n) for n in range(900)]
+    rows = [
+        (random.Random(n).choice("aaabc"), random.Random(-n).choice(["Z", "a", "é", "𝒳"]), n)
+        for n in range(900)
+    ]
     unsorted = frame(large_spark, "part string, file string, pos int", rows).repartition(5)
     numbered = number_rows(unsorted, "id", ["file", "pos"], within="part", after={"b": 1000})
     counters, expected = Counter(b=1000), []
@@ -147,7 +158,9 @@ def test_rows_repeat_across_chunks(spark):
 def graph():
     """A chain of 20, a cycle with a way out, a closed cycle, a loop, a repeated edge and random forks."""
     chance = random.Random(6)
-    edges = [(n, n + 1) for n in range(100, 120)] + [(1, 2), (2, 3), (3, 1), (3, 4), (3, 4), (5, 6), (6, 5), (7, 7)]
+    edges = [(n, n + 1) for n in range(100, 120)] + [
+        (1, 2), (2, 3), (3, 1), (3, 4), (3, 4), (5, 6), (6, 5), (7, 7)
+    ]
     edges += [(chance.randrange(10, 60), chance.randrange(10, 60)) for _ in range(70)]
     onward, distances = defaultdict(list), {}
     for source, target in edges:
@@ -175,7 +188,9 @@ def test_the_nearest_target_is_the_lowest_of_the_closest(spark, graph):
     for (source, target), hops in distances.items():
         if target in targets and source not in targets:
             best[source] = min(best.get(source, (hops, target)), (hops, target))
-    found = nearest_targets(frame(spark, "source bigint, target bigint", edges), frame(spark, "node bigint", zip(targets)))
+    found = nearest_targets(
+        frame(spark, "source bigint, target bigint", edges), frame(spark, "node bigint", zip(targets))
+    )
     assert tuples(found) == sorted((node, target, hops) for node, (hops, target) in best.items())
 
 

@@ -34,8 +34,16 @@ def enrolled(person_id, born=1970, **columns):
 
 
 SOUND = [
-    *map(concept, (DISEASE, PILL, TEST, FINDING, SURGERY), ("Condition", "Drug", "Measurement", "Observation", "Procedure")),
-    *map(concept, (FEMALE, EHR_RECORD, OUTPATIENT_VISIT, GRAM, OUNCE), ("Gender", "Type Concept", "Visit", "Unit", "Unit")),
+    *map(
+        concept,
+        (DISEASE, PILL, TEST, FINDING, SURGERY),
+        ("Condition", "Drug", "Measurement", "Observation", "Procedure"),
+    ),
+    *map(
+        concept,
+        (FEMALE, EHR_RECORD, OUTPATIENT_VISIT, GRAM, OUNCE),
+        ("Gender", "Type Concept", "Visit", "Unit", "Unit"),
+    ),
     concept(0, "Metadata", None),
     concept(RETIRED, standard=None),
     concept(TABLET, "Drug", concept_class_id="Clinical Drug"),
@@ -66,7 +74,9 @@ FAULTS = {
     "day_of_birth_plausible": (enrolled(9, day_of_birth=0), 1),
     "birth_datetime_matches_birth_date_parts": (enrolled(10, birth_datetime=datetime(1970, 1, 1)), 1),
     "every_person_has_observation_period": (enrolled(11)[::2], 1),
-    "every_person_has_provenance": ([*enrolled(12)[:2], ("etl_provenance", {"cdm_table": "provider", "cdm_pk": 12})], 1),
+    "every_person_has_provenance": (
+        [*enrolled(12)[:2], ("etl_provenance", {"cdm_table": "provider", "cdm_pk": 12})], 1
+    ),
     "condition_person_fk": ([event(CONDITION, STRANGER, DISEASE, 0)], 1),
     "measurement_person_fk": ([event(MEASUREMENT, STRANGER, TEST, 0)] * 2, 2),
     "drug_person_fk": ([event(DRUG, STRANGER, PILL, 0)], 1),
@@ -107,7 +117,9 @@ def faulty(spark, tmp_path_factory):
 
 
 def violations(cdm):
-    return dict(tuples(builtin.violations(cdm.spark, cdm, builtin.all_checks(cdm, TODAY)), "check_name", "violations"))
+    return dict(
+        tuples(builtin.violations(cdm.spark, cdm, builtin.all_checks(cdm, TODAY)), "check_name", "violations")
+    )
 
 
 def test_sound_tables_pass_all_36_checks(sound):
@@ -128,7 +140,9 @@ def test_checks_that_cannot_run_are_errors_and_exactly_the_tolerance_passes(spar
         "no table": RowTest("specimen", "true"),
         "fails on a row": RowTest("person", "assert_true(person_id = 0) IS NULL"),
     }
-    results = dashboard.evaluate(spark, sound, [Check(name, PLAUSIBILITY, (test,), tolerance_pct=25) for name, test in tests.items()])
+    checks = [Check(name, PLAUSIBILITY, (test,)) for name, test in tests.items()]
+    overrides = [dashboard.Override(name, "One in four is usual here", tolerance_pct=25) for name in tests]
+    results = dashboard.evaluate(spark, sound, checks, overrides)
     assert tuples(results.selectExpr("check_name", "pct", "failed", "error IS NOT NULL AS errored")) == [
         ("at tolerance", 25.0, False, False),
         ("fails on a row", None, False, True),
@@ -156,14 +170,22 @@ def test_the_dashboard_command_applies_overrides_and_saves_their_reasons(spark,
     options = ["--overrides", str(overrides), "--exclude", "drug_exposure", "--today", "2015-04-09"]
     assert main(["dashboard", "--cdm", sound.folder, "--results", str(tmp_path), *options], spark) == 1
 
-    saved = [json.loads(line) for part in tmp_path.glob("results_json/*.json") for line in part.read_text().splitlines()]
+    saved = [
+        json.loads(line)
+        for part in tmp_path.glob("results_json/*.json")
+        for line in part.read_text().splitlines()
+    ]
     assert {(row["check_name"], row["field"], row["note"]) for row in saved if row["failed"]} == {
         ("plausibleValueLow", "visit_occurrence.visit_start_date", "The site opened then"),
         ("plausibleValueHigh", "condition_occurrence.condition_start_date", None),
         ("plausibleValueHigh", "observation_period.observation_period_end_date", None),
     }
     assert not [row for row in saved if row["field"].startswith("drug_exposure") or row["error"]]
-    as_csv = [row for part in tmp_path.glob("results_csv/*.csv") for row in csv.DictReader(part.read_text().splitlines())]
+    as_csv = [
+        row
+        for part in tmp_path.glob("results_csv/*.csv")
+        for row in csv.DictReader(part.read_text().splitlines())
+    ]
     assert len(as_csv) == len(saved)
     assert "Race, for one, is not coded" in {row["note"] for row in as_csv}
 
@@ -177,14 +199,20 @@ def test_an_override_without_a_reason_is_refused(spark, tmp_path):
 def test_the_catalogue_finds_faults_of_layout_fields_and_concepts(spark, tmp_path):
     extra = [
         ("death", {"person_id": 1, "death_date": day(39)}),
-        ("concept_relationship", {"concept_id_1": RETIRED, "concept_id_2": FINDING, "relationship_id": "Maps to"}),
+        (
+            "concept_relationship",
+            {"concept_id_1": RETIRED, "concept_id_2": FINDING, "relationship_id": "Maps to"},
+        ),
         event(DRUG, 1, PILL, 0, 0, days_supply=400, drug_exposure_id=1),
     ]
     database(spark, tmp_path, SOUND + [row for rows, _ in FAULTS.values() for row in rows] + extra)
-    observations = pq.read_table(tmp_path / "observation.parquet").drop_columns(["value_as_number", "provider_id"])
+    observations = pq.read_table(tmp_path / "observation.parquet").drop_columns(
+        ["value_as_number", "provider_id"]
+    )
     pq.write_table(observations.append_column("provider_id", [["a", "b"]]), tmp_path / "observation.parquet")
 
-    results = catalogue.run_catalogue(spark, Database(spark, tmp_path, as_stored=True), TODAY, excluded=["note"])
+    stored = Database(spark, tmp_path, as_stored=True)
+    results = catalogue.Catalogue(stored, TODAY, excluded=["note"]).run(spark)
     rows = tuples(results, "check_name", "field", "concept_id", "violating", "error")
     found = {row[:3]: row[3] for row in rows}
     expected = {

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from chartloom.schemas.cdm import CORE_EVENT_TABLES
+from chartloom.schemas.cdm import CORE_EVENT_TABLES, DRUG
 from chartloom.sources.database import Database
 from chartloom.streaming import derived, landing
 from tests.support import assert_same_rows, tuples
@@ -79,12 +79,14 @@ def test_unmapped_rates_add_up_over_batches(spark, sample, sample_sql, tmp_path)
 
 
 def test_late_events_widen_periods(spark, sample, sample_sql, tmp_path):
-    job = run_with_a_crash(derived.CurrentPeriods, spark, sample, tmp_path, [table.name for table in CORE_EVENT_TABLES])
+    job = run_with_a_crash(
+        derived.CurrentPeriods, spark, sample, tmp_path, [table.name for table in CORE_EVENT_TABLES]
+    )
     assert_same_rows(job.result(), sample_sql.expected("stream_observation_periods"))
 
 
 def test_late_exposures_join_eras_and_reversed_ones_are_set_aside(spark, sample, sample_sql, tmp_path):
     job = run_with_a_crash(derived.CurrentDrugEras, spark, sample, tmp_path, ["drug_exposure"])
     assert_same_rows(job.result(), sample_sql.expected("stream_drug_eras"))
-    backwards = "SELECT drug_exposure_id FROM drug_exposure WHERE drug_exposure_end_date < drug_exposure_start_date"
+    backwards = f"SELECT {DRUG.id} FROM {DRUG.name} WHERE {DRUG.end} < {DRUG.start}"
     assert_same_rows(job.quarantine.read().select("drug_exposure_id"), sample_sql.run(backwards))

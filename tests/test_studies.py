@@ -15,7 +15,7 @@ from chartloom.crosscheck import statement
 from chartloom.operators.regression import fit_logistic, probability
 from chartloom.schemas.cdm import CONDITION, DRUG, MEASUREMENT
 from chartloom.schemas.concepts import HYDROCHLOROTHIAZIDE, HYPERTENSION, TYPE_2_DIABETES
-from chartloom.studies import case_series, characterisation, matching, prediction, queries
+from chartloom.studies import case_series, characterisation, effect, prediction, queries
 from chartloom.studies.risk_model import RiskModel
 from tests.research import below, concept, database, event, period, person
 from tests.support import DAY_ZERO, assert_same_rows, day, frame, table, tuples
@@ -24,7 +24,9 @@ from tests.support import DAY_ZERO, assert_same_rows, day, frame, table, tuples
 def test_rate_ratios_solve_the_likelihood_equation_of_day_by_day_counts(spark, sample, sample_sql):
     counts = ("exposed_days", "unexposed_days", "event_days", "exposed_event_days")
     cases = defaultdict(list)
-    for ingredient, *days in tuples(sample_sql.expected("case_series_cases"), "ingredient_concept_id", *counts):
+    for ingredient, *days in tuples(
+        sample_sql.expected("case_series_cases"), "ingredient_concept_id", *counts
+    ):
         cases[ingredient].append(days)
 
     results = tuples(queries.self_controlled_case_series(spark, sample))
@@ -44,7 +46,9 @@ def test_days_count_once_and_only_under_observation(spark):
 
     periods = spans([(1, 0, 9), (1, 5, 19), (1, 30, 39), (1, 90, 50), (2, 0, 9), (3, 0, 9)])
     eras = spans([(1, 15, 30), (1, 8, 2), (2, -5, 20), (3, 0, 4)])
-    events = frame(spark, "person_id int, day date", [(1, day(d)) for d in (0, 15, 15, 25, 30, 31)] + [(2, day(1))])
+    events = frame(
+        spark, "person_id int, day date", [(1, day(d)) for d in (0, 15, 15, 25, 30, 31)] + [(2, day(1))]
+    )
     ((*totals, ratio),) = tuples(case_series.rate_ratios(case_series.exposure_by_case(periods, events, eras)))
     assert totals == [7, 1, 6, 24, 4, 2]
     assert ratio == pytest.approx((2 / 6) / (2 / 24), rel=1e-12)
@@ -56,7 +60,9 @@ def test_propensity_scores_are_those_of_newtons_method(spark, sample, sample_sql
 
     column = {name: scored[name].to_numpy().astype(float) for name in scored.column_names}
     terms = [column["age"] / 10, column["female"], column["prior_diabetes"], np.log1p(column["prior_visits"])]
-    design, ridge, weights = np.column_stack([np.ones(scored.num_rows), *terms]), np.diag([0, 1, 1, 1, 1]), np.zeros(5)
+    design, ridge, weights = np.column_stack([np.ones(scored.num_rows), *terms]), np.diag(
+        [0, 1, 1, 1, 1]
+    ), np.zeros(5)
     for _ in range(30):
         chance = 1 / (1 + np.exp(-design @ weights))
         gradient = design.T @ (chance - column["treated"]) + ridge @ weights
@@ -86,11 +92,21 @@ def test_sketched_counts_are_close_to_exact_ones(spark, sample, sample_sql):
 
 def test_quantiles_are_values_of_about_the_right_rank(spark):
     chance = random.Random(1)
-    groups = {(1, 0): [chance.lognormvariate(0, 2) for _ in range(6000)] + [-1.0, 1e9], (1, 5): [2.5], (2, 5): [1.0] * 9 + [3.0]}
-    rows = [(test, unit or chance.choice([0, None]), value) for (test, unit), values in groups.items() for value in values]
+    groups = {
+        (1, 0): [chance.lognormvariate(0, 2) for _ in range(6000)] + [-1.0, 1e9],
+        (1, 5): [2.5],
+        (2, 5): [1.0] * 9 + [3.0],
+    }
+    rows = [
+        (test, unit or chance.choice([0, None]), value)
+        for (test, unit), values in groups.items()
+        for value in values
+    ]
     rows += [(1, 5, None), (1, 5, "NaN"), (0, 5, 1.0), (3, 5, None)]
     columns = ("measurement_concept_id", "unit_concept_id", "value_as_number")
-    measurements = table(spark, "measurement", [dict(zip(columns, row, strict=True)) for row in rows]).repartition(5)
+    measurements = table(
+        spark, "measurement", [dict(zip(columns, row, strict=True)) for row in rows]
+    ).repartition(5)
 
     results = tuples(characterisation.result_distributions(measurements))
     assert [row[:2] for row in results] == list(groups)
@@ -107,7 +123,10 @@ CONTROLS = (70, 71, 72, 73)
 VOCABULARY = [
     row
     for concept_id in (HYPERTENSION, TYPE_2_DIABETES, HYDROCHLOROTHIAZIDE, OTHER_DRUG, UNRELATED_DRUG)
-    for row in (concept(concept_id, "Condition" if concept_id in (HYPERTENSION, TYPE_2_DIABETES) else "Drug"), below(concept_id, concept_id))
+    for row in (
+        concept(concept_id, "Condition" if concept_id in (HYPERTENSION, TYPE_2_DIABETES) else "Drug"),
+        below(concept_id, concept_id),
+    )
 ]
 
 
@@ -116,15 +135,27 @@ def population(seed: int, flip_held_out: bool = False) -> list:
     chance, rows = random.Random(seed), list(VOCABULARY)
     for n in range(1, 1201):
         age, sugar, is_hypertensive = chance.randrange(20, 85), chance.gauss(0, 1), chance.random() < 0.3
-        falls_ill = chance.random() < 1 / (1 + math.exp(2 - (age - 50) / 25 - 0.8 * sugar - 0.7 * is_hypertensive))
+        falls_ill = chance.random() < 1 / (
+            1 + math.exp(2 - (age - 50) / 25 - 0.8 * sugar - 0.7 * is_hypertensive)
+        )
         value = {0: 1e9, 1: None, 2: math.nan}.get(n % 50, 100 + 15 * sugar)
         rows += [person(n, None if n % 97 == 0 else 2018 - age), period(n, 0, 4000)]
         rows += [event(MEASUREMENT, n, SUGAR, INDEX - 30, value_as_number=value)]
         rows += [event(CONDITION, n, HYPERTENSION, INDEX - 400)] * is_hypertensive
         if falls_ill != (flip_held_out and n % 3 == 0):
-            rows += [event(CONDITION, n, TYPE_2_DIABETES, INDEX + n), event(MEASUREMENT, n, SUGAR, INDEX, value_as_number=300)]
+            rows += [
+                event(CONDITION, n, TYPE_2_DIABETES, INDEX + n),
+                event(MEASUREMENT, n, SUGAR, INDEX, value_as_number=300),
+            ]
     ineligible = [person(2001), period(2001, 0, 4000), event(CONDITION, 2001, TYPE_2_DIABETES, INDEX - 1)]
-    return [*rows, rows[len(VOCABULARY)], *ineligible, person(2002), period(2002, 0, 2000), period(2002, 2001, 4000)]
+    return [
+        *rows,
+        rows[len(VOCABULARY)],
+        *ineligible,
+        person(2002),
+        period(2002, 0, 2000),
+        period(2002, 2001, 4000),
+    ]
 
 
 def area_under_roc(scored) -> float:
@@ -150,13 +181,17 @@ def test_the_model_ranks_and_calibrates_held_out_people(trained):
 
 
 def test_held_out_outcomes_and_anything_from_the_index_date_on_change_no_risk(spark, trained, tmp_path):
-    flipped = queries.predict_diabetes_onset(spark, database(spark, tmp_path, population(1, flip_held_out=True)).folder)
+    flipped = queries.predict_diabetes_onset(
+        spark, database(spark, tmp_path, population(1, flip_held_out=True)).folder
+    )
     assert_same_rows(flipped.select("person_id", "risk"), trained[0].select("person_id", "risk"))
 
 
 def test_a_saved_model_scores_another_site(spark, trained, tmp_path):
     model = RiskModel.load(spark, str(trained[1]))
-    scored = prediction.apply_model(database(spark, tmp_path, population(2)), prediction.DIABETES_IN_FIVE_YEARS, model)
+    scored = prediction.apply_model(
+        database(spark, tmp_path, population(2)), prediction.DIABETES_IN_FIVE_YEARS, model
+    )
     assert area_under_roc(tuples(scored, "outcome", "risk")) > 0.72
 
 
@@ -173,11 +208,21 @@ def confounded(spark, tmp_path_factory):
             rate = math.exp((age - 60) / 15) / 6000 * (2 if treated and diagnosis == TYPE_2_DIABETES else 1)
             onset = 401 + int(chance.expovariate(rate))
             rows += [event(CONDITION, n, diagnosis, 50 if n % 40 == 0 else min(onset, 9000))]
-    both_at_once = [person(5001), period(5001, 0, 2000), event(DRUG, 5001, HYDROCHLOROTHIAZIDE, 400), event(DRUG, 5001, OTHER_DRUG, 400)]
-    too_early = [person(5002), period(5002, 0, 2000), event(DRUG, 5002, OTHER_DRUG, 300), event(DRUG, 5002, HYDROCHLOROTHIAZIDE, 400)]
+    both_at_once = [
+        person(5001),
+        period(5001, 0, 2000),
+        event(DRUG, 5001, HYDROCHLOROTHIAZIDE, 400),
+        event(DRUG, 5001, OTHER_DRUG, 400),
+    ]
+    too_early = [
+        person(5002),
+        period(5002, 0, 2000),
+        event(DRUG, 5002, OTHER_DRUG, 300),
+        event(DRUG, 5002, HYDROCHLOROTHIAZIDE, 400),
+    ]
     unrelated = [event(DRUG, n, UNRELATED_DRUG, 400) for n in range(6000, 9000)]
     cdm = database(spark, tmp_path_factory.mktemp("confounded"), rows + both_at_once + too_early + unrelated)
-    return matching.MatchedStudy(cdm, matching.THIAZIDE_AND_DIABETES)
+    return effect.MatchedStudy(cdm, effect.THIAZIDE_AND_DIABETES)
 
 
 def test_partners_come_from_both_arms_and_lie_within_the_caliper(confounded):
@@ -188,7 +233,9 @@ def test_partners_come_from_both_arms_and_lie_within_the_caliper(confounded):
         if row["is_matched"]:
             pairs[row["stratum"], row["pair"]][row["treated"]] = row["log_odds"]
     assert sum(row["is_matched"] for row in people) == 2 * len(pairs)
-    assert len(pairs) == sum(min(n, sizes[stratum, False]) for (stratum, treated), n in sizes.items() if treated)
+    assert len(pairs) == sum(
+        min(n, sizes[stratum, False]) for (stratum, treated), n in sizes.items() if treated
+    )
     caliper = 0.2 * np.std([row["log_odds"] for row in people])
     assert all(abs(pair[True] - pair[False]) <= caliper for pair in pairs.values())
 
@@ -208,9 +255,11 @@ def test_time_at_risk_ends_at_onset_and_a_prior_onset_takes_it_all(spark):
     dated = [(n, n < 5, day(0), day(100)) for n in range(1, 6)]
     people = frame(spark, "person_id int, treated boolean, index_date date, end_date date", dated)
     onsets = [(1, 7, day(0)), (2, 7, day(40)), (3, 7, day(101)), (5, 7, day(100)), (9, 7, day(5))]
-    rates = matching.compare_rates(
+    rates = effect.compare_rates(
         people,
         frame(spark, "person_id int, outcome_concept_id int, onset_date date", onsets),
         frame(spark, "outcome_concept_id int", [(7,), (8,)]),
     )
-    assert tuples(rates) == [(7, 1, 1, 240, 100, pytest.approx(math.log(100 / 240)), 2.0), (8, 0, 0, 400, 100, None, None)]
+    assert tuples(rates) == [
+        (7, 1, 1, 240, 100, pytest.approx(math.log(100 / 240)), 2.0), (8, 0, 0, 400, 100, None, None)
+    ]

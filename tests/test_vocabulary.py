@@ -1,4 +1,4 @@
-"""Loading and topping up the vocabulary. The downloads, damaged lines included, are made up for these tests."""
+"""Loading and topping up the vocabulary. The downloads and their damaged lines are made up."""
 
 from __future__ import annotations
 
@@ -20,7 +20,9 @@ def concept_line(concept_id, name="name", code="1", start="20200101"):
 
 
 def download(*concepts):
-    return {"CONCEPT.csv": ["header", *concepts], "concept_relationship.csv": ["header"], "readme.txt": ["\t"]}
+    return {
+        "CONCEPT.csv": ["header", *concepts], "concept_relationship.csv": ["header"], "readme.txt": ["\t"]
+    }
 
 
 def landed(spark, downloads):
@@ -34,7 +36,14 @@ def landed(spark, downloads):
 
 
 def test_any_malformed_line_or_missing_file_refuses_the_whole_download(spark):
-    damaged = ["1\tshort", concept_line(1) + "\t", concept_line("1.0"), concept_line(" 1"), concept_line(1, start="20200230"), " "]
+    damaged = [
+        "1\tshort",
+        concept_line(1) + "\t",
+        concept_line("1.0"),
+        concept_line(" 1"),
+        concept_line(1, start="20200230"),
+        " ",
+    ]
     downloads = {n: download(concept_line(9), line) for n, line in enumerate(damaged)}
     downloads |= {10: {"CONCEPT.csv": ["header"]}, 11: download(concept_line("", name="", start=""), "")}
     report = landed(spark, downloads).report.where("table_name = 'concept'").drop("table_name")
@@ -49,10 +58,26 @@ def test_the_commands_load_replace_refuse_and_top_up(spark, tmp_path, capsys):
     target = str(tmp_path / "vocabulary")
 
     def run(command, name, files, *options):
-        return main([command, "--download", clinic.write_files(tmp_path / name, files), "--vocabulary", target, *options], spark)
+        return main(
+            [
+                command,
+                "--download",
+                clinic.write_files(tmp_path / name, files),
+                "--vocabulary",
+                target,
+                *options,
+            ],
+            spark,
+        )
 
     def stored():
-        return tuples(Database(spark, target)["concept"], "concept_id", "concept_name", "concept_code", "valid_start_date")
+        return tuples(
+            Database(spark, target)["concept"],
+            "concept_id",
+            "concept_name",
+            "concept_code",
+            "valid_start_date",
+        )
 
     with pytest.raises(FileNotFoundError):
         run("merge-vocabulary", "early", download(concept_line(1)), "--download-id", "1")
@@ -62,17 +87,29 @@ def test_the_commands_load_replace_refuse_and_top_up(spark, tmp_path, capsys):
     assert run("load-vocabulary", "new", download(concept_line(1, awkward, "007"))) == 0
     assert "largest vocabularies" in capsys.readouterr().out
     assert run("load-vocabulary", "damaged", download("1\tshort")) == 1
-    assert run("merge-vocabulary", "also-damaged", download(concept_line(3), "short"), "--download-id", "1") == 1
+    assert run(
+        "merge-vocabulary", "also-damaged", download(concept_line(3), "short"), "--download-id", "1"
+    ) == 1
     assert stored() == [(1, awkward, "007", date(2020, 1, 1))]
 
-    assert run("merge-vocabulary", "later", download(concept_line(1, "revised"), concept_line(2)), "--download-id", "2") == 0
+    assert run(
+        "merge-vocabulary",
+        "later",
+        download(concept_line(1, "revised"), concept_line(2)),
+        "--download-id",
+        "2",
+    ) == 0
     assert [row[:2] for row in stored()] == [(1, awkward), (2, "name")]
 
 
 def test_merging_adds_new_keys_once_and_survives_a_stop(spark, tmp_path, monkeypatch):
     target = Database(spark, tmp_path)
-    vocabulary.copy({"concept": table(spark, "concept", [{"concept_id": 1, "concept_name": "stored"}])}, target)
-    first = download(concept_line(1, "revised"), concept_line(2, "a"), concept_line(2, "b"), concept_line("", "keyless"))
+    vocabulary.copy(
+        {"concept": table(spark, "concept", [{"concept_id": 1, "concept_name": "stored"}])}, target
+    )
+    first = download(
+        concept_line(1, "revised"), concept_line(2, "a"), concept_line(2, "b"), concept_line("", "keyless")
+    )
     second = download(concept_line(2, "c"), concept_line(3), concept_line("", "keyless"))
     downloads = landed(spark, {5: first, 6: second | {"DOMAIN.csv": ["header", "Drug\tDrug\t13"]}})
 
@@ -92,7 +129,9 @@ def test_merging_adds_new_keys_once_and_survives_a_stop(spark, tmp_path, monkeyp
     ]
     expected = [(None, "keyless"), (None, "keyless"), (1, "stored"), (2, "a"), (2, "b"), (3, "name")]
     assert tuples(target["concept"], "concept_id", "concept_name") == expected
-    assert tuples(vocabulary.merge(landed(spark, {7: first}), target).where("offered > 0")) == [(7, "concept", 4, 1, 7)]
+    assert tuples(vocabulary.merge(landed(spark, {7: first}), target).where("offered > 0")) == [
+        (7, "concept", 4, 1, 7)
+    ]
 
 
 def test_a_vocabulary_that_is_not_split_by_download_is_not_merged_into(spark, tmp_path):
@@ -105,6 +144,12 @@ def test_a_vocabulary_that_is_not_split_by_download_is_not_merged_into(spark, tm
 
 def test_a_concept_set_keeps_a_retired_root_but_no_retired_or_unknown_descendant(spark):
     concepts = [{"concept_id": n, "invalid_reason": "D" if n in (1, 3) else None} for n in (1, 2, 3, 5)]
-    pairs = [{"ancestor_concept_id": a, "descendant_concept_id": d} for a, d in [(1, 2), (1, 3), (1, 4), (9, 2), (9, 5)]]
-    tables = {"concept": table(spark, "concept", concepts), "concept_ancestor": table(spark, "concept_ancestor", pairs)}
+    pairs = [
+        {"ancestor_concept_id": a, "descendant_concept_id": d}
+        for a, d in [(1, 2), (1, 3), (1, 4), (9, 2), (9, 5)]
+    ]
+    tables = {
+        "concept": table(spark, "concept", concepts),
+        "concept_ancestor": table(spark, "concept_ancestor", pairs),
+    }
     assert tuples(concept_sets(tables, {1: [1], 2: [1, 9]})) == [(1, 1), (1, 2), (2, 1), (2, 2), (2, 5)]
