@@ -11,7 +11,8 @@ WITH spans AS (
     WHERE NOT EXISTS (
         FROM spans AS earlier
         WHERE earlier.codeset_id = spans.codeset_id AND earlier.person_id = spans.person_id
-            AND earlier.start_date < spans.start_date AND spans.start_date <= earlier.end_date + spans.pad_days
+            AND earlier.start_date < spans.start_date
+                AND spans.start_date <= earlier.end_date + spans.pad_days
     )
 ), members AS (
     SELECT spans.*, max(opened_on) AS cohort_start_date
@@ -19,6 +20,7 @@ WITH spans AS (
     WHERE opened_on <= start_date
     GROUP BY ALL
 )
-SELECT codeset_id, pad_days, person_id AS subject_id, cohort_start_date, max(end_date) AS cohort_end_date, count(*) AS events
+SELECT codeset_id, pad_days, person_id AS subject_id, cohort_start_date, max(end_date) AS cohort_end_date,
+    count(*) AS events
 FROM members
 GROUP BY ALL

@@ -9,7 +9,8 @@ WITH tested AS (
             coalesce(age >= 18, false),
             NOT EXISTS (
                 FROM set_events AS other
-                WHERE other.codeset_id = 2 AND other.person_id = entry.person_id AND other.start_date <= entry.start_date
+                WHERE other.codeset_id = 2 AND other.person_id = entry.person_id
+                    AND other.start_date <= entry.start_date
             ),
             EXISTS (
                 FROM measurement
@@ -22,5 +23,6 @@ WITH tested AS (
 SELECT
     * EXCLUDE (met),
     (met[1] + 2 * met[2] + 4 * met[3])::BIGINT AS rule_mask,
-    row_number() OVER (PARTITION BY person_id ORDER BY list_sum(met) DESC, list_position(met, 1), event_id) = 1 AS is_best
+    row_number() OVER (PARTITION BY person_id
+        ORDER BY list_sum(met) DESC, list_position(met, 1), event_id) = 1 AS is_best
 FROM tested

@@ -28,4 +28,5 @@ SELECT
     row_number() OVER (PARTITION BY destination ORDER BY file_path, pos) AS row_id,
     coalesce(concept_id, 0) AS gender_concept_id
 FROM judged
-LEFT JOIN concept ON concept_id = CASE lower(gender_source_value) WHEN 'male' THEN 8507 WHEN 'female' THEN 8532 END
+LEFT JOIN concept ON concept_id = CASE lower(gender_source_value) WHEN 'male' THEN 8507
+    WHEN 'female' THEN 8532 END

@@ -26,7 +26,8 @@ WITH homes(resource_type, home, type_concept_id, domains) AS (
         CASE
             WHEN person_id IS NULL THEN 'unknown_patient'
             WHEN fault IS NOT NULL THEN fault
-            WHEN resource_type = 'Condition' AND code.concept_id <> 0 AND NOT is_accepted THEN 'no_target_table'
+            WHEN resource_type = 'Condition' AND code.concept_id <> 0
+                AND NOT is_accepted THEN 'no_target_table'
         END AS reason,
         CASE WHEN reason IS NULL THEN CASE if(is_accepted, domain_id, home)
             WHEN 'Condition' THEN 'condition_occurrence'

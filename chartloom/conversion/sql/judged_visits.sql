@@ -5,7 +5,8 @@ FROM (
     SELECT *, if(person_id IS NULL, 'unknown_patient', fault) AS reason
     FROM (
         SELECT *, (
-            SELECT max(row_id) FROM delivered_entities WHERE destination = 'person' AND resource_id = patient_key
+            SELECT max(row_id) FROM delivered_entities
+            WHERE destination = 'person' AND resource_id = patient_key
         ) AS person_id
         FROM delivered_events
         WHERE resource_type = 'Encounter'

@@ -2,7 +2,8 @@
 SELECT DISTINCT
     * EXCLUDE (row_id),
     coalesce(
-        nullif(concat_ws(' ', nullif(address_1, ''), nullif(city, ''), nullif(state, ''), nullif(zip, '')), ''),
+        nullif(concat_ws(' ', nullif(address_1, ''), nullif(city, ''), nullif(state, ''), nullif(zip, '')),
+            ''),
         '<no address>'
     ) AS location_source_value
 FROM site_addresses

@@ -2,7 +2,8 @@
 WITH patients AS (
     SELECT * FROM delivered_entities WHERE destination = 'person'
 ), extensions AS (
-    SELECT row_id, unnest(doc -> '$.extension[*]') AS parent, generate_subscripts(doc -> '$.extension[*]', 1) AS n
+    SELECT row_id, unnest(doc -> '$.extension[*]') AS parent,
+        generate_subscripts(doc -> '$.extension[*]', 1) AS n
     FROM patients
 ), children AS (
     SELECT
@@ -37,5 +38,6 @@ SELECT
     0::BIGINT AS race_concept_id,
     0::BIGINT AS ethnicity_concept_id,
     (SELECT wording FROM wordings WHERE row_id = patients.row_id AND trait = 'race') AS race_source_value,
-    (SELECT wording FROM wordings WHERE row_id = patients.row_id AND trait = 'ethnicity') AS ethnicity_source_value
+    (SELECT wording FROM wordings WHERE row_id = patients.row_id AND trait = 'ethnicity')
+        AS ethnicity_source_value
 FROM patients

@@ -4,7 +4,8 @@ SELECT
     resource_id AS provider_source_value,
     nullif(array_to_string([
         word
-        FOR word IN [doc ->> '$.name[0].prefix[0]'] || (doc ->> '$.name[0].given[*]') || [doc ->> '$.name[0].family']
+        FOR word IN [doc ->> '$.name[0].prefix[0]'] || (doc ->> '$.name[0].given[*]')
+            || [doc ->> '$.name[0].family']
         IF word <> ''
     ], ' '), '') AS provider_name,
     [

@@ -2,7 +2,8 @@
 WITH targets AS (
     SELECT links.file_path, links.pos, destination, row_id
     FROM links JOIN delivered_entities ON resource_id = ref_key
-    WHERE (field, destination) IN (('participant[0].individual', 'provider'), ('serviceProvider', 'care_site'))
+    WHERE (field, destination) IN (('participant[0].individual', 'provider'),
+        ('serviceProvider', 'care_site'))
 )
 SELECT
     visit.row_id AS visit_occurrence_id,

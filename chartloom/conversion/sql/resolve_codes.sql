@@ -27,4 +27,5 @@ SELECT
     domain_id,
     coalesce(outcome, if(facts.vocabulary_id IS NULL, 'unknown_code_system', 'code_not_found')) AS outcome
 FROM facts
-LEFT JOIN standard_code_map AS codes ON codes.vocabulary_id = facts.vocabulary_id AND concept_code = source_value
+LEFT JOIN standard_code_map AS codes ON codes.vocabulary_id = facts.vocabulary_id
+    AND concept_code = source_value

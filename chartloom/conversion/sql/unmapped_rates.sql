@@ -11,7 +11,8 @@ WITH fields AS (
     UNION ALL SELECT 'person.race_concept_id', race_concept_id FROM load_persons
     UNION ALL SELECT 'person.ethnicity_concept_id', ethnicity_concept_id FROM load_persons
     UNION ALL SELECT 'visit_occurrence.visit_concept_id', visit_concept_id FROM load_visits
-    UNION ALL SELECT cdm_table || '.' || split_part(cdm_table, '_', 1) || '_concept_id', concept_id FROM judged_facts
+    UNION ALL SELECT cdm_table || '.' || split_part(cdm_table, '_', 1) || '_concept_id', concept_id
+    FROM judged_facts
 )
 SELECT
     field,

@@ -10,6 +10,7 @@ from chartloom.functions.references import nested_targets
 from chartloom.functions.text import base_name, folder_name, has_content
 from chartloom.operators.frames import exprs, union_all
 from chartloom.operators.joins import lookup
+from chartloom.operators.numbering import number_rows
 from chartloom.schemas.fhir import SHARED_TYPES
 from chartloom.sources.deliveries import Deliveries
 
@@ -23,7 +24,7 @@ def census(resources: DataFrame) -> DataFrame:
         "coalesce(resource_type, '?') AS resource_type",
         "stack(2, true, resource_id, false, file_path) AS (is_id, value)",
     )
-    return (
+    counts = (
         typed.groupBy("resource_type", "is_id", "value")
         .count()
         .groupBy("resource_type")
@@ -36,9 +37,9 @@ def census(resources: DataFrame) -> DataFrame:
                 "count_if(is_id AND value IS NOT NULL AND count > 1) AS repeated_ids",
             )
         )
-        # One row per type is left to rank, and FHIR has about 150 types.
-        .selectExpr("*", "row_number() OVER (ORDER BY resources DESC, resource_type) AS place")
     )
+    ranked = number_rows(counts, "rank", ["-resources", "resource_type"])
+    return ranked.selectExpr(*counts.columns, "int(rank) AS place")
 
 
 def undelivered_targets(resources: DataFrame) -> DataFrame:

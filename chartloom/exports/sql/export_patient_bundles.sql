@@ -6,7 +6,8 @@ WITH patients AS (
     QUALIFY row_number() OVER (PARTITION BY resource_id ORDER BY file_path DESC, pos DESC) = 1
 ), own AS (
     FROM patients
-    UNION ALL SELECT patient_key, file_path, pos FROM delivered_events SEMI JOIN patients ON patient_id = patient_key
+    UNION ALL SELECT patient_key, file_path, pos FROM delivered_events
+    SEMI JOIN patients ON patient_id = patient_key
 )
 SELECT
     patient_id,

@@ -1,5 +1,6 @@
 WITH pages AS (
-    SELECT *, CASE WHEN (TRY_CAST(body AS JSON) ->> '$.resourceType') = 'Bundle' THEN TRY_CAST(body AS JSON) END AS page
+    SELECT *, CASE
+        WHEN (TRY_CAST(body AS JSON) ->> '$.resourceType') = 'Bundle' THEN TRY_CAST(body AS JSON) END AS page
     FROM json_files
     WHERE kind = 'search_page' AND search_patient IS NOT NULL AND search_type IS NOT NULL
 )

@@ -1,4 +1,4 @@
-"""Decisions that depend on how large a table is, going by the optimiser's figure from its files' sizes."""
+"""Decisions that depend on how large a table is, going by the sizes of its files."""
 
 from __future__ import annotations
 
@@ -10,14 +10,22 @@ from pyspark.sql import DataFrame
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _scanned_bytes(rows: DataFrame) -> int:
+    """The whole size of every table that `rows` reads."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(scans.apply(n).stats().sizeInBytes()) for n in range(scans.size()))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is known to be within `spark.sql.autoBroadcastJoinThreshold`."""
+    """Whether the table is known to be within `spark.sql.autoBroadcastJoinThreshold`.
+
+    The optimiser's estimate allows for joins that multiply rows, but merely guesses what share of a file
+    the chosen columns are. So all the files that the table is made from must be within the limit too.
+    """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _size_in_bytes(table) <= limit
+    if _scanned_bytes(table) > limit:
+        return False
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
 def spread_if_small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -26,5 +34,5 @@ def spread_if_small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Larger input is returned as it is, so this never adds a shuffle at scale.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = _size_in_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES // 2
+    is_small = _scanned_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES // 2
     return rows.hint("rebalance", *keys) if is_small else rows

@@ -3,7 +3,8 @@
 WITH others AS (
     SELECT
         cdm_table, person_id, start_date, end_date, type_concept_id,
-        concept.domain_id, concept.concept_id IS NOT NULL AND standard_concept IS DISTINCT FROM 'S' AS is_nonstandard
+        concept.domain_id, concept.concept_id IS NOT NULL
+            AND standard_concept IS DISTINCT FROM 'S' AS is_nonstandard
     FROM judged_facts AS fact LEFT JOIN concept ON concept.concept_id = nullif(fact.concept_id, 0)
     WHERE cdm_table IN ('observation', 'procedure_occurrence')
 ), counts AS (
@@ -19,7 +20,8 @@ WITH others AS (
     FROM others WHERE cdm_table = 'procedure_occurrence' AND domain_id <> 'Procedure'
     UNION ALL SELECT 'procedure_person_fk', 'conformance', count(*)
     FROM others ANTI JOIN person USING (person_id) WHERE cdm_table = 'procedure_occurrence'
-    UNION ALL SELECT 'procedure_end_not_before_start', 'plausibility', count(*) FROM others WHERE end_date < start_date
+    UNION ALL SELECT 'procedure_end_not_before_start', 'plausibility', count(*) FROM others
+    WHERE end_date < start_date
     UNION ALL SELECT 'every_person_has_provenance', 'completeness', count(*)
     FROM person ANTI JOIN write_provenance ON cdm_table = 'person' AND cdm_pk = person_id
 )

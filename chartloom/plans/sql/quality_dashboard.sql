@@ -7,7 +7,8 @@ WITH counts(check_name, field, category, violating, total, tolerance_pct) AS (
         (SELECT count(*) FROM events_before_birth WHERE cdm_table = name),
         (SELECT count(*) FROM all_events WHERE cdm_table = name), 1
     FROM (SELECT unnest(['visit_occurrence', 'condition_occurrence', 'drug_exposure', 'measurement']) AS name)
-    UNION ALL SELECT check_name, field, 'completeness', violating, total, if(check_name LIKE '%Person%', 95, 5)
+    UNION ALL SELECT check_name, field, 'completeness', violating, total,
+        if(check_name LIKE '%Person%', 95, 5)
     FROM completeness_rates
 )
 SELECT

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartloom.derived import eras
 from chartloom.operators.concurrency import run_together
 from chartloom.operators.frames import exprs
-from chartloom.quality import builtin, catalogue, dashboard, tracing
+from chartloom.quality import anomalies, builtin, catalogue, dashboard, tracing
 from chartloom.quality.checks import PLAUSIBILITY, Check, measure
 from chartloom.quality.common import REPORT_DATE, beyond, date_fields
 from chartloom.schemas.cdm import CORE_EVENT_TABLES
@@ -78,6 +78,21 @@ def events_before_birth(spark: SparkSession, folder: str) -> DataFrame:
     return tracing.dated_before_birth(Database(spark, folder))
 
 
+def repeated_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The events that were recorded more than once under different ids, which inflates every count."""
+    return anomalies.repeated_events(Database(spark, folder))
+
+
+def facts_in_foreign_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts whose visit belongs to another person."""
+    return anomalies.in_visits_of_others(Database(spark, folder))
+
+
+def unmapped_source_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The source values left on concept 0, with how many records and people each would recover."""
+    return anomalies.unmapped_sources(Database(spark, folder))
+
+
 def quality_check_catalogue(spark: SparkSession, folder: str, today: date = REPORT_DATE) -> DataFrame:
     """Conformance, completeness and plausibility of every table, field and concept in use."""
     cdm = Database(spark, folder, as_stored=True)

@@ -6,7 +6,8 @@ WITH coded AS (
 ), types(concept_id) AS (
     SELECT type_concept_id FROM all_events UNION ALL SELECT period_type_concept_id FROM observation_period
 ), counts(check_name, violations) AS (
-    SELECT 'condition_concept_is_standard', count(*) FROM coded WHERE cdm_table = 'condition_occurrence' AND is_nonstandard
+    SELECT 'condition_concept_is_standard', count(*) FROM coded
+    WHERE cdm_table = 'condition_occurrence' AND is_nonstandard
     UNION ALL SELECT 'all_event_concepts_are_standard', count(*) FROM coded WHERE is_nonstandard
     UNION ALL SELECT 'condition_concept_in_condition_domain', count(*)
     FROM coded WHERE cdm_table = 'condition_occurrence' AND domain_id <> 'Condition'

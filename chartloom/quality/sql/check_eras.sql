@@ -2,7 +2,8 @@
 WITH drugs AS (FROM all_eras WHERE kind = 'drug'), conditions AS (FROM all_eras WHERE kind = 'condition')
 SELECT 'drug_era_end_after_start' AS check_name, 'plausibility' AS category, count(*) AS violations
 FROM drugs WHERE last_day < first_day
-UNION ALL SELECT 'condition_era_end_after_start', 'plausibility', count(*) FROM conditions WHERE last_day < first_day
+UNION ALL SELECT 'condition_era_end_after_start', 'plausibility', count(*) FROM conditions
+WHERE last_day < first_day
 UNION ALL SELECT 'drug_era_concept_is_ingredient', 'conformance', count(*)
 FROM drugs JOIN concept USING (concept_id) WHERE concept_class_id <> 'Ingredient'
 UNION ALL SELECT 'eras_do_not_overlap', 'conformance', count(*)

@@ -5,7 +5,8 @@ WITH described AS (
 SELECT unnest([
     ('person_id_unique', 'conformance', count(*) FILTER (copy = 2)),
     ('gender_concept_id_valid', 'conformance', count(*) - count(concept_id)),
-    ('gender_concept_in_gender_domain', 'conformance', count(*) FILTER (concept_id <> 0 AND domain_id <> 'Gender')),
+    ('gender_concept_in_gender_domain', 'conformance',
+        count(*) FILTER (concept_id <> 0 AND domain_id <> 'Gender')),
     ('birth_datetime_matches_birth_date_parts', 'conformance', count(birth_datetime) FILTER (
         [year(birth_datetime), month(birth_datetime), day(birth_datetime)]
         <> [ifnull(year_of_birth, year(birth_datetime)), ifnull(month_of_birth, -1), ifnull(day_of_birth, -1)]

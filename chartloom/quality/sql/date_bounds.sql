@@ -5,9 +5,12 @@ WITH fields(field, days) AS (
     FROM observation_period
     UNION ALL SELECT 'visit_occurrence.visit_start_date', list(visit_start_date) FROM visit_occurrence
     UNION ALL SELECT 'visit_occurrence.visit_end_date', list(visit_end_date) FROM visit_occurrence
-    UNION ALL SELECT 'condition_occurrence.condition_start_date', list(condition_start_date) FROM condition_occurrence
-    UNION ALL SELECT 'condition_occurrence.condition_end_date', list(condition_end_date) FROM condition_occurrence
-    UNION ALL SELECT 'drug_exposure.drug_exposure_start_date', list(drug_exposure_start_date) FROM drug_exposure
+    UNION ALL SELECT 'condition_occurrence.condition_start_date', list(condition_start_date)
+    FROM condition_occurrence
+    UNION ALL SELECT 'condition_occurrence.condition_end_date', list(condition_end_date)
+    FROM condition_occurrence
+    UNION ALL SELECT 'drug_exposure.drug_exposure_start_date', list(drug_exposure_start_date)
+    FROM drug_exposure
     UNION ALL SELECT 'drug_exposure.drug_exposure_end_date', list(drug_exposure_end_date) FROM drug_exposure
     UNION ALL SELECT 'measurement.measurement_date', list(measurement_date) FROM measurement
 )

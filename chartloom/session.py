@@ -18,6 +18,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One conversion generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Staged tables split into a handful of partitions, which need no sort to be written.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Sketches are kept per concept, of which a task meets far more than the default 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # State for every person of a large population does not fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

@@ -9,7 +9,9 @@ SELECT
     file_path,
     line_no,
     patient_key,
-    CASE WHEN arrived_at > received_at THEN 'waited' WHEN arrived_at IS NULL THEN 'orphan' ELSE 'on_time' END AS state,
+    CASE WHEN arrived_at > received_at THEN 'waited'
+        WHEN arrived_at IS NULL THEN 'orphan' ELSE 'on_time' END AS state,
     CASE state WHEN 'waited' THEN arrived_at WHEN 'on_time' THEN received_at END AS released_at
-FROM landed_lines JOIN delivered_events USING (file_path, pos, resource_type) LEFT JOIN arrivals USING (patient_key)
+FROM landed_lines JOIN delivered_events USING (file_path, pos, resource_type)
+LEFT JOIN arrivals USING (patient_key)
 WHERE resource_type <> 'Encounter'

@@ -190,7 +190,9 @@ class MatchedStudy:
 
     @cached_property
     def model(self) -> RiskModel:
-        return RiskModel.fit(self.features, self.new_users.selectExpr("person_id", "treated AS label"))
+        """The propensity model, which shrinks little: it is to balance these people, not predict others."""
+        labels = self.new_users.selectExpr("person_id", "treated AS label")
+        return RiskModel.fit(self.features, labels, penalty=1.0)
 
     @cached_property
     def people(self) -> DataFrame:

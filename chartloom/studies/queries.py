@@ -45,11 +45,20 @@ def population_profile(spark: SparkSession, folder: str) -> DataFrame:
     return characterisation.population_by_year(Database(spark, folder))
 
 
-def incidence_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """New type 2 diabetes per 1,000 person-years among hypertensive adults and among new drug users."""
+def _at_risk_of_diabetes(spark: SparkSession, folder: str) -> DataFrame:
     cdm = Database(spark, folder)
     onsets = first_occurrences(matching_events(cdm, TYPE2_DIABETES.table, TYPE2_DIABETES.roots))
-    return rates.incidence_by_entry_year(generate(cdm, HYPERTENSION_ADULTS, NEW_DRUG_USERS), onsets)
+    return rates.time_at_risk(generate(cdm, HYPERTENSION_ADULTS, NEW_DRUG_USERS), onsets)
+
+
+def incidence_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """New type 2 diabetes per 1,000 person-years among hypertensive adults and among new drug users."""
+    return rates.incidence_by_entry_year(_at_risk_of_diabetes(spark, folder))
+
+
+def diabetes_free_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """How the share without type 2 diabetes falls with time, among the same two cohorts."""
+    return rates.survival_curves(_at_risk_of_diabetes(spark, folder))
 
 
 def outcomes_by_provider(spark: SparkSession, folder: str) -> DataFrame:

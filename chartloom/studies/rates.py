@@ -1,4 +1,4 @@
-"""How often outcomes follow: incidence in cohorts, and readmission after hospital stays."""
+"""How often outcomes follow: incidence and survival in cohorts, and readmission after hospital stays."""
 
 from __future__ import annotations
 
@@ -10,8 +10,8 @@ from chartloom.operators.intervals import count_nearby
 from chartloom.schemas.concepts import INPATIENT_VISIT
 
 
-def incidence_by_entry_year(members: DataFrame, first_outcomes: DataFrame) -> DataFrame:
-    """New cases per 1,000 person-years, by cohort and year of entry.
+def time_at_risk(members: DataFrame, first_outcomes: DataFrame) -> DataFrame:
+    """The cohort members who could still get an outcome, with their `days` at risk and `is_case`.
 
     `first_outcomes` has each person's earliest outcome as `start_date`. Whoever had it by the day of
     entry cannot get it anew and is left out; the others are at risk until it comes or they leave.
@@ -20,18 +20,39 @@ def incidence_by_entry_year(members: DataFrame, first_outcomes: DataFrame) -> Da
     return (
         members.join(outcomes, "subject_id", "left")
         .where("outcome_date IS NULL OR outcome_date > cohort_start_date")
-        .groupBy(*exprs("cohort_definition_id", "year(cohort_start_date) AS entry_year"))
-        .agg(
-            *exprs(
-                "count(*) AS persons_at_risk",
-                "count_if(outcome_date <= cohort_end_date) AS cases",
-                "sum(datediff(least(outcome_date, cohort_end_date), cohort_start_date)) AS days_at_risk",
-            )
+        .selectExpr(
+            *members.columns,
+            "datediff(least(outcome_date, cohort_end_date), cohort_start_date) AS days",
+            "coalesce(outcome_date <= cohort_end_date, false) AS is_case",
         )
+    )
+
+
+def incidence_by_entry_year(at_risk: DataFrame) -> DataFrame:
+    """New cases per 1,000 person-years of `time_at_risk`, by cohort and year of entry."""
+    return (
+        at_risk.groupBy(*exprs("cohort_definition_id", "year(cohort_start_date) AS entry_year"))
+        .agg(*exprs("count(*) AS persons_at_risk", "count_if(is_case) AS cases", "sum(days) AS days_at_risk"))
         .selectExpr("*", f"try_divide({1000 * DAYS_PER_YEAR}D * cases, days_at_risk) AS rate_per_1000_years")
     )
 
 
+def survival_curves(at_risk: DataFrame) -> DataFrame:
+    """The Kaplan-Meier share of each cohort still free of the outcome, on every day that someone leaves it.
+
+    Members are counted per length of follow-up first, so the running product is over days, not people.
+    """
+    by_day = "OVER (PARTITION BY cohort_definition_id ORDER BY days)"
+    from_then_on = "OVER (PARTITION BY cohort_definition_id ORDER BY days DESC)"
+    survival = f"if(cases = at_risk, 0D, exp(sum(log1p(-cases / at_risk)) {by_day}))"
+    return (
+        at_risk.groupBy("cohort_definition_id", "days")
+        .agg(*exprs("count_if(is_case) AS cases", "count_if(NOT is_case) AS censored"))
+        .selectExpr("*", f"sum(cases + censored) {from_then_on} AS at_risk")
+        .selectExpr("cohort_definition_id", "days", "at_risk", "cases", "censored", f"{survival} AS survival")
+    )
+
+
 def readmissions_by_provider(visits: DataFrame, within_days: int = 30) -> DataFrame:
     """Length of stay and readmission per care site and provider, 0 standing for an unknown one.
 

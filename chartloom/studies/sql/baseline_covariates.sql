@@ -4,7 +4,8 @@ WITH history(kind, person_id, concept_id, day, row_id, value) AS (
     FROM measurement WHERE measurement_concept_id <> 0
     UNION ALL SELECT 'condition', person_id, condition_concept_id, condition_start_date, NULL, NULL
     FROM condition_occurrence WHERE condition_concept_id <> 0
-    UNION ALL SELECT 'ingredient', person_id, ingredient_concept_id, start_date, NULL, NULL FROM ingredient_rollup
+    UNION ALL SELECT 'ingredient', person_id, ingredient_concept_id, start_date, NULL, NULL
+    FROM ingredient_rollup
 )
 SELECT
     cohort_definition_id,

@@ -6,7 +6,8 @@ WITH days AS (
     ) AS is_event
     FROM observed_days
 ), people AS (
-    SELECT person_id, count(*) AS all_days, count(*) FILTER (is_event) AS event_days FROM days GROUP BY person_id
+    SELECT person_id, count(*) AS all_days, count(*) FILTER (is_event) AS event_days
+    FROM days GROUP BY person_id
 )
 SELECT
     drug_concept_id AS ingredient_concept_id,

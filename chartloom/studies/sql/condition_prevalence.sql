@@ -2,10 +2,12 @@
 WITH people AS (
     SELECT DISTINCT
         person_id,
-        person_id IN (SELECT person_id FROM recorded_periods WHERE period_end - period_start >= 365) AS is_observed
+        person_id IN (SELECT person_id FROM recorded_periods WHERE period_end - period_start >= 365)
+            AS is_observed
     FROM person
 ), sized AS (
-    SELECT *, count(*) OVER () AS population, count(*) FILTER (is_observed) OVER () AS observed_population FROM people
+    SELECT *, count(*) OVER () AS population, count(*) FILTER (is_observed) OVER () AS observed_population
+    FROM people
 )
 SELECT
     family_id AS concept_id,

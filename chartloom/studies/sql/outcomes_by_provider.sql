@@ -10,7 +10,8 @@ SELECT
 FROM (
     SELECT *, EXISTS (
         FROM stays AS later
-        WHERE later.person_id = stays.person_id AND later.visit_start_date - stays.visit_end_date BETWEEN 1 AND 30
+        WHERE later.person_id = stays.person_id
+            AND later.visit_start_date - stays.visit_end_date BETWEEN 1 AND 30
     ) AS is_readmitted
     FROM stays
 )

@@ -3,7 +3,8 @@
 SELECT DISTINCT
     subject_id,
     EXISTS (
-        FROM set_events WHERE codeset_id = 3 AND person_id = subject_id AND start_date - cohort_start_date <= 90
+        FROM set_events
+        WHERE codeset_id = 3 AND person_id = subject_id AND start_date - cohort_start_date <= 90
     ) AS treated,
     (year(cohort_start_date) - year_of_birth)::INTEGER AS age,
     gender_concept_id = 8532 AS female,
@@ -15,4 +16,5 @@ SELECT DISTINCT
         WHERE person_id = subject_id AND cohort_start_date - visit_start_date BETWEEN 1 AND 365
     ) AS prior_visits
 FROM cohort_hypertension_adults JOIN person ON person.person_id = subject_id
-WHERE NOT EXISTS (FROM set_events WHERE codeset_id = 3 AND person_id = subject_id AND start_date < cohort_start_date)
+WHERE NOT EXISTS (FROM set_events
+    WHERE codeset_id = 3 AND person_id = subject_id AND start_date < cohort_start_date)

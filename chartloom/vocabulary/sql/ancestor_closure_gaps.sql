@@ -8,7 +8,8 @@ WITH RECURSIVE edges AS (
     SELECT parent, child, 1 FROM edges
     UNION ALL SELECT DISTINCT parent, walk.descendant, walk.hops + 1
     FROM walk JOIN edges ON child = walk.ancestor
-    WHERE NOT EXISTS (FROM recurring.walk AS seen WHERE seen.ancestor = parent AND seen.descendant = walk.descendant)
+    WHERE NOT EXISTS (FROM recurring.walk AS seen
+        WHERE seen.ancestor = parent AND seen.descendant = walk.descendant)
 ), shipped(ancestor, descendant) AS (
     SELECT ancestor_concept_id, descendant_concept_id FROM concept_ancestor
     UNION SELECT TRY_CAST(fields[1] AS BIGINT), TRY_CAST(fields[2] AS BIGINT)

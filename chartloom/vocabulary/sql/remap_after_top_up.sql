@@ -1,8 +1,10 @@
 -- uses: resolve_codes, merged_concepts, merged_relationships
 WITH sources AS (
-    SELECT vocabulary_id, concept_code AS source_value, concept_id AS source, standard_concept = 'S' AS is_standard
+    SELECT vocabulary_id, concept_code AS source_value, concept_id AS source,
+        standard_concept = 'S' AS is_standard
     FROM merged_concepts
-    QUALIFY row_number() OVER (PARTITION BY vocabulary_id, concept_code ORDER BY is_standard IS NOT true, source) = 1
+    QUALIFY row_number() OVER (PARTITION BY vocabulary_id, concept_code
+        ORDER BY is_standard IS NOT true, source) = 1
 ), targets AS (
     SELECT concept_id_1 AS source, min(concept_id) AS target
     FROM merged_relationships JOIN merged_concepts ON concept_id = concept_id_2

@@ -14,4 +14,5 @@ WITH RECURSIVE standard AS (
     FROM walk WHERE reached IN (FROM standard)
     QUALIFY row_number() OVER (PARTITION BY concept_id ORDER BY hops, reached) = 1
 )
-SELECT concept_id, coalesce(reached, 0) AS successor_concept_id, hops FROM retired LEFT JOIN nearest USING (concept_id)
+SELECT concept_id, coalesce(reached, 0) AS successor_concept_id, hops FROM retired
+LEFT JOIN nearest USING (concept_id)

@@ -5,7 +5,8 @@ FROM (
         download_id,
         concept_id,
         unnest([
-            'concept_name', 'domain_id', 'vocabulary_id', 'concept_class_id', 'standard_concept', 'concept_code',
+            'concept_name', 'domain_id', 'vocabulary_id', 'concept_class_id', 'standard_concept',
+            'concept_code',
             'valid_start_date', 'valid_end_date', 'invalid_reason'
         ]) AS column_name,
         unnest([
