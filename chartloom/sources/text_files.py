@@ -25,6 +25,7 @@ def read_lines(spark: SparkSession, folder: str, pattern: str, separator: str |
     of the file's earlier blocks, so no file passes through one task. Without a `separator`, lines may also
     end in a carriage return.
     """
+    Location(spark, folder).require_readable_names()
     scan = spark.read.text(str(folder), lineSep=separator, pathGlobFilter=pattern, recursiveFileLookup=True)
     lines = stage(
         scan.selectExpr(
@@ -52,6 +53,7 @@ def read_lines(spark: SparkSession, folder: str, pattern: str, separator: str |
 
 def read_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """(file_path, body, received_at) for every file that matches `pattern`, empty ones included."""
+    Location(spark, folder).require_readable_names()
     options = {"pathGlobFilter": pattern, "recursiveFileLookup": True}
     scan = spark.read.text(str(folder), wholetext=True, **options)
     files = scan.selectExpr(
