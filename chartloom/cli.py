@@ -41,7 +41,7 @@ _ARGUMENTS = {
     "--name": {"default": Release.name, "help": "the data source's name, for cdm_source"},
     "--abbreviation": {"default": Release.abbreviation, "help": "its short name"},
     "--holder": {"default": Release.holder, "help": "who holds the data"},
-    "--today": {"type": date.fromisoformat, "default": date.today(), "help": "the day to judge dates by"},
+    "--today": {"type": date.fromisoformat, "default": date.today(), "help": "the day to assess dates by"},
     "--download-id": {"type": int, "help": "a number that only this download has, such as its date"},
     "--cohorts": {"nargs": "+", "choices": COHORTS_BY_NAME, "default": [each.name for each in STUDY_COHORTS]},
     "--overrides": {"metavar": "CSV", "help": "check_name, field, tolerance_pct, bound, reason"},

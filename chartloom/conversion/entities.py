@@ -34,7 +34,7 @@ _COLUMNS = (
 )
 
 
-def judge_entities(records: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+def triage_entities(records: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
     """The entity records with their `destination` and, if rejected, the `reason`.
 
     Every patient's file repeats the organizations and practitioners it mentions, so only the first

@@ -136,7 +136,7 @@ def route_by_domain(facts: DataFrame) -> DataFrame:
     )
 
 
-def judge_facts(records: DataFrame, persons: DataFrame, code_map: DataFrame) -> DataFrame:
+def triage_facts(records: DataFrame, persons: DataFrame, code_map: DataFrame) -> DataFrame:
     """The fact records with their person, concepts, `destination` and, if rejected, the `reason`."""
     facts = fact_records(records)
     translated = resolve_units(resolve_codes(facts, code_map), code_map, keys_like=facts)

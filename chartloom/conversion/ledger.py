@@ -96,7 +96,7 @@ def health_system_tables(entities: DataFrame, concept: DataFrame) -> dict[str, D
     }
 
 
-def judge_others(records: DataFrame) -> DataFrame:
+def triage_others(records: DataFrame) -> DataFrame:
     """Malformed input is rejected; resources of unmapped types are ignored."""
     others = records.where("kind = 'other'")
     return others.selectExpr(

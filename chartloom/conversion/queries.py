@@ -92,7 +92,7 @@ def _loaded(facts: DataFrame, *columns: str) -> DataFrame:
 
 def _mapped(spark: SparkSession, folder: str, resource_type: str, *values: str) -> DataFrame:
     conversion = _conversion(spark, folder, ["Patient", resource_type])
-    return _loaded(conversion.judged_facts, *_MAPPED_COLUMNS, *values)
+    return _loaded(conversion.triaged_facts, *_MAPPED_COLUMNS, *values)
 
 
 def _mapped_with_visit(spark: SparkSession, folder: str, resource_type: str, *values: str) -> DataFrame:
@@ -182,13 +182,13 @@ def entity_issues(spark: SparkSession, folder: str) -> DataFrame:
     """How often each note was raised on loaded persons, providers and visits."""
     conversion = _conversion(spark, folder, ["Patient", "Practitioner", "Encounter"])
     concept = conversion.vocabulary["concept"]
-    return issues.count_entity_issues(conversion.entities, conversion.judged_visits, concept)
+    return issues.count_entity_issues(conversion.entities, conversion.triaged_visits, concept)
 
 
 def fact_issues(spark: SparkSession, folder: str) -> DataFrame:
     """How often each note was raised on loaded facts, which shows the codes that need attention."""
     conversion = _conversion(spark, folder, ["Patient", *FACT_TYPES])
-    return issues.count_issues(conversion.judged_facts, issues.FACT_ISSUES)
+    return issues.count_issues(conversion.triaged_facts, issues.FACT_ISSUES)
 
 
 def top_issues(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,12 +8,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from chartloom.conversion.entities import crosswalk, judge_entities
-from chartloom.conversion.facts import FACT_ORDER, codes_in_use, fact_records, judge_facts
-from chartloom.conversion.ledger import Ledger, judge_others
+from chartloom.conversion.entities import crosswalk, triage_entities
+from chartloom.conversion.facts import FACT_ORDER, codes_in_use, fact_records, triage_facts
+from chartloom.conversion.ledger import Ledger, triage_others
 from chartloom.conversion.records import extract_records
 from chartloom.conversion.resources import LOAD_ORDER, resource_texts
-from chartloom.conversion.visits import judge_visits, link_staff_and_site
+from chartloom.conversion.visits import link_staff_and_site, triage_visits
 from chartloom.operators.concurrency import run_together
 from chartloom.operators.frames import with_exprs
 from chartloom.operators.joins import lookup
@@ -50,21 +50,21 @@ class Conversion:
 
     @cached_property
     def entities(self) -> DataFrame:
-        return number_rows(judge_entities(self.records), "row_id", LOAD_ORDER, within="destination")
+        return number_rows(triage_entities(self.records), "row_id", LOAD_ORDER, within="destination")
 
     @cached_property
     def person_keys(self) -> DataFrame:
         return crosswalk(self.entities, "person")
 
     @cached_property
-    def judged_visits(self) -> DataFrame:
-        return judge_visits(self.records, self.person_keys)
+    def triaged_visits(self) -> DataFrame:
+        return triage_visits(self.records, self.person_keys)
 
     @cached_property
     def visits(self) -> DataFrame:
         providers = crosswalk(self.entities, "provider")
         care_sites = crosswalk(self.entities, "care_site")
-        linked = link_staff_and_site(self.judged_visits, providers, care_sites)
+        linked = link_staff_and_site(self.triaged_visits, providers, care_sites)
         return number_rows(linked, "row_id", LOAD_ORDER, within="destination")
 
     def link_persons(self, facts: DataFrame) -> DataFrame:
@@ -77,14 +77,14 @@ class Conversion:
         return lookup(facts, visit_keys, ["visit_key"], keys_like=fact_records(self.records))
 
     @cached_property
-    def judged_facts(self) -> DataFrame:
+    def triaged_facts(self) -> DataFrame:
         self._prepare("code_map", "person_keys")
-        return judge_facts(self.records, self.person_keys, self.code_map)
+        return triage_facts(self.records, self.person_keys, self.code_map)
 
     @cached_property
     def linked_facts(self) -> DataFrame:
         self._prepare("code_map", "visits")
-        return self.link_visits(self.judged_facts).drop("visit_key")
+        return self.link_visits(self.triaged_facts).drop("visit_key")
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -97,8 +97,8 @@ class Conversion:
     def dry_run(self) -> Ledger:
         """Where everything would go, without the sorts that give visits and facts their ids."""
         no_id = "CAST(NULL AS bigint)"
-        facts = with_exprs(self.judged_facts, row_id=no_id, visit_occurrence_id=no_id)
-        visits = with_exprs(self.judged_visits, row_id=no_id, provider_id=no_id, care_site_id=no_id)
+        facts = with_exprs(self.triaged_facts, row_id=no_id, visit_occurrence_id=no_id)
+        visits = with_exprs(self.triaged_visits, row_id=no_id, provider_id=no_id, care_site_id=no_id)
         return self._ledger(facts, visits)
 
     def clinical_preview(self) -> dict[str, DataFrame]:
@@ -108,7 +108,7 @@ class Conversion:
         return replace(ledger, facts=facts).clinical_tables()
 
     def _ledger(self, facts: DataFrame, visits: DataFrame) -> Ledger:
-        return Ledger(self.entities, visits, facts, judge_others(self.records), self.vocabulary["concept"])
+        return Ledger(self.entities, visits, facts, triage_others(self.records), self.vocabulary["concept"])
 
     def _prepare(self, *steps: str) -> None:
         """Run steps that do not depend on each other at the same time."""

@@ -1,6 +1,6 @@
 -- Patients, organizations and practitioners, each with its destination and its id there.
 -- uses: delivered
-WITH judged AS (
+WITH triaged AS (
     SELECT
         *,
         nullif(doc ->> '$.birthDate', '') AS birth,
@@ -24,9 +24,9 @@ WITH judged AS (
     WHERE resource_type IN ('Patient', 'Organization', 'Practitioner')
 )
 SELECT
-    judged.*,
+    triaged.*,
     row_number() OVER (PARTITION BY destination ORDER BY file_path, pos) AS row_id,
     coalesce(concept_id, 0) AS gender_concept_id
-FROM judged
+FROM triaged
 LEFT JOIN concept ON concept_id = CASE lower(gender_source_value) WHEN 'male' THEN 8507
     WHEN 'female' THEN 8532 END

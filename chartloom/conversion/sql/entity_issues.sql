@@ -14,7 +14,7 @@ WITH raised(issue, detail) AS (
     UNION ALL SELECT 'ethnicity_absent', NULL FROM load_persons WHERE ethnicity_source_value IS NULL
     UNION ALL SELECT 'provider_gender_unmapped', gender_source_value
     FROM load_providers WHERE gender_concept_id = 0 AND gender_source_value <> ''
-    UNION ALL SELECT 'visit_end_defaulted', NULL FROM judged_visits WHERE reason IS NULL AND end_text IS NULL
+    UNION ALL SELECT 'visit_end_defaulted', NULL FROM triaged_visits WHERE reason IS NULL AND end_text IS NULL
     UNION ALL SELECT 'visit_class_unmapped', visit_source_value FROM load_visits WHERE visit_concept_id = 0
 )
 SELECT issue, coalesce(detail, '') AS detail, count(*) AS n FROM raised GROUP BY ALL

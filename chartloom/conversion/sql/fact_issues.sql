@@ -1,6 +1,6 @@
--- uses: judged_facts
+-- uses: triaged_facts
 WITH loaded AS (
-    SELECT * FROM judged_facts WHERE reason IS NULL
+    SELECT * FROM triaged_facts WHERE reason IS NULL
 ), raised(issue, detail) AS (
     SELECT outcome, CASE outcome
         WHEN 'unknown_code_system' THEN concat(code_system)

@@ -1,4 +1,4 @@
--- uses: judged_visits
+-- uses: triaged_visits
 WITH targets AS (
     SELECT links.file_path, links.pos, destination, row_id
     FROM links JOIN delivered_entities ON resource_id = ref_key
@@ -21,7 +21,7 @@ SELECT
     staff.row_id AS provider_id,
     site.row_id AS care_site_id,
     doc ->> '$.class.code' AS visit_source_value
-FROM judged_visits AS visit
+FROM triaged_visits AS visit
 LEFT JOIN (FROM targets WHERE destination = 'provider') AS staff USING (file_path, pos)
 LEFT JOIN (FROM targets WHERE destination = 'care_site') AS site USING (file_path, pos)
 WHERE reason IS NULL

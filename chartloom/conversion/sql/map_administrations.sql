@@ -1,6 +1,6 @@
--- uses: judged_facts
+-- uses: triaged_facts
 SELECT
     file_path, pos, cdm_table, person_id, visit_occurrence_id,
     concept_id, source_concept_id, source_value, type_concept_id, start_date, end_date
-FROM judged_facts
+FROM triaged_facts
 WHERE resource_type = 'MedicationAdministration' AND reason IS NULL

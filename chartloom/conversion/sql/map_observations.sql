@@ -1,4 +1,4 @@
--- uses: judged_facts
+-- uses: triaged_facts
 SELECT
     file_path, pos, cdm_table, person_id, visit_occurrence_id,
     concept_id, source_concept_id, source_value, type_concept_id, start_date,
@@ -12,5 +12,5 @@ SELECT
         WHERE unit.vocabulary_id = 'UCUM' AND unit.concept_code = (doc ->> '$.valueQuantity.code')
     ), 0) AS unit_concept_id,
     doc ->> '$.valueQuantity.unit' AS unit_source_value
-FROM judged_facts
+FROM triaged_facts
 WHERE resource_type = 'Observation' AND reason IS NULL

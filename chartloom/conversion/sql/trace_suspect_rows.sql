@@ -2,7 +2,7 @@
 WITH converted(cdm_table, cdm_pk, person_id, start_date, end_date) AS (
     SELECT 'visit_occurrence', visit_occurrence_id, person_id, visit_start_date, visit_end_date
     FROM load_visits
-    UNION ALL SELECT cdm_table, row_id, person_id, start_date, end_date FROM judged_facts WHERE reason IS NULL
+    UNION ALL SELECT cdm_table, row_id, person_id, start_date, end_date FROM triaged_facts WHERE reason IS NULL
 ), suspects AS (
     SELECT *, 'end_before_start' AS problem
     FROM converted JOIN load_persons USING (person_id) WHERE end_date < start_date

@@ -1,4 +1,4 @@
--- uses: judged_facts
+-- uses: triaged_facts
 WITH fields AS (
     SELECT unnest([
         'person.gender_concept_id', 'person.race_concept_id', 'person.ethnicity_concept_id',
@@ -12,7 +12,7 @@ WITH fields AS (
     UNION ALL SELECT 'person.ethnicity_concept_id', ethnicity_concept_id FROM load_persons
     UNION ALL SELECT 'visit_occurrence.visit_concept_id', visit_concept_id FROM load_visits
     UNION ALL SELECT cdm_table || '.' || split_part(cdm_table, '_', 1) || '_concept_id', concept_id
-    FROM judged_facts
+    FROM triaged_facts
 )
 SELECT
     field,

@@ -29,7 +29,7 @@ def with_staff_keys(records: DataFrame) -> DataFrame:
     return with_exprs(records, provider_key=pointer_key("provider"), care_site_key=pointer_key("care_site"))
 
 
-def judge_visits(records: DataFrame, persons: DataFrame) -> DataFrame:
+def triage_visits(records: DataFrame, persons: DataFrame) -> DataFrame:
     """The Encounter records with their person, `destination` and, if rejected, the `reason`."""
     return (
         lookup(with_staff_keys(records.where("kind = 'visit'")), persons, ["patient_key"])

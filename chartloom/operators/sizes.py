@@ -12,7 +12,7 @@ _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 def _scanned_bytes(rows: DataFrame) -> int:
     """The whole size of every table that `rows` reads."""
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     return sum(int(scans.apply(n).stats().sizeInBytes()) for n in range(scans.size()))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from chartloom.cohorts import generate, inclusion
 from chartloom.cohorts.definitions import Cohort
-from chartloom.functions.literals import ddl
+from chartloom.functions.literals import ddl, one_of
 from chartloom.operators.concurrency import run_together
 from chartloom.operators.frames import conform, with_exprs
 from chartloom.sources.database import DECLARED_COLUMNS, Database, Tables
@@ -47,6 +47,15 @@ def write_attrition(results: Database, cohort: Cohort, entries: DataFrame) -> No
     )
 
 
+def _require_own_folders(results: Database, cohort_ids: Sequence[int]) -> None:
+    """Refuse a cohort table from elsewhere in which these cohorts' rows could not be replaced."""
+    if "cohort" in results:
+        is_loose = "NOT contains(_metadata.file_path, '/cohort_definition_id=')"
+        rows = read_results(results, "cohort").where(one_of("cohort_definition_id", cohort_ids))
+        if not rows.where(is_loose).isEmpty():
+            raise ValueError(f"{results.path('cohort')} is not split by cohort; write the results elsewhere")
+
+
 def write_cohorts(cdm: Tables, results: Database, cohorts: Sequence[Cohort]) -> DataFrame:
     """Generate the cohorts, with attrition statistics for those that have rules, and return their sizes."""
 
@@ -57,5 +66,7 @@ def write_cohorts(cdm: Tables, results: Database, cohorts: Sequence[Cohort]) ->
             write_attrition(results, cohort, entries)
         replace_results(results, "cohort", cohort.cohort_id, generate.cohort_rows(entries, cohort))
 
+    cohort_ids = [cohort.cohort_id for cohort in cohorts]
+    _require_own_folders(results, cohort_ids)
     run_together(results.spark, (partial(write, cohort) for cohort in cohorts))
-    return generate.cohort_sizes(read_results(results, "cohort"), [cohort.cohort_id for cohort in cohorts])
+    return generate.cohort_sizes(read_results(results, "cohort"), cohort_ids)

@@ -16,7 +16,7 @@ from chartloom.sources.scratch import stage
 
 
 def save_results(results: DataFrame, folder: str) -> None:
-    """Save check results as JSON and CSV, and their summary as JSON, apart from the tables they judge."""
+    """Save check results as JSON and CSV, and their summary as JSON, apart from the tables they assess."""
     run_together(
         results.sparkSession,
         [

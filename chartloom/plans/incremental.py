@@ -12,12 +12,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.conversion.entities import crosswalk, judge_entities
-from chartloom.conversion.facts import FACT_ORDER, codes_in_use, judge_facts
-from chartloom.conversion.ledger import Ledger, health_system_tables, judge_others
+from chartloom.conversion.entities import crosswalk, triage_entities
+from chartloom.conversion.facts import FACT_ORDER, codes_in_use, triage_facts
+from chartloom.conversion.ledger import Ledger, health_system_tables, triage_others
 from chartloom.conversion.records import extract_records
 from chartloom.conversion.resources import LOAD_ORDER, resource_texts
-from chartloom.conversion.visits import judge_visits, link_staff_and_site, with_staff_keys
+from chartloom.conversion.visits import link_staff_and_site, triage_visits, with_staff_keys
 from chartloom.derived import eras, periods
 from chartloom.derived.events import pooled_events
 from chartloom.operators.concurrency import run_together
@@ -45,7 +45,7 @@ def _last_ids(table: AppendTable, before: int) -> dict[str, int]:
     return dict(table.read(before).groupBy("destination").max("row_id").collect())
 
 
-def _to_judge(records: AppendTable, batch: int, kind: str, arrivals: Sequence[DataFrame]) -> DataFrame:
+def _to_triage(records: AppendTable, batch: int, kind: str, arrivals: Sequence[DataFrame]) -> DataFrame:
     """A batch's records of one kind, and the earlier ones that point into a crosswalk of `arrivals`."""
     own = records.read_batches([batch]).where(f"kind = '{kind}'").select(*records.columns)
     if batch == 0:
@@ -57,14 +57,16 @@ def _to_judge(records: AppendTable, batch: int, kind: str, arrivals: Sequence[Da
     return stage(own.union(marked.where(is_concerned).select(*records.columns)), f"{kind}-records")
 
 
-def _upsert_keeping_ids(table: UpsertTable, batch: int, judged: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Upsert judged records. One that was in its table before keeps its id; the others get the next ones."""
+def _upsert_keeping_ids(
+    table: UpsertTable, batch: int, triaged: DataFrame, order: Sequence[str]
+) -> DataFrame:
+    """Upsert triaged records. One that was in its table before keeps its id; the others get the next ones."""
     if batch == 0:
-        return table.upsert(batch, number_rows(judged, "row_id", order, within="destination"))
-    judged = stage(judged, "judged")
-    stored = table.read(before=batch, only=judged.select(*LOAD_ORDER))
+        return table.upsert(batch, number_rows(triaged, "row_id", order, within="destination"))
+    triaged = stage(triaged, "triaged")
+    stored = table.read(before=batch, only=triaged.select(*LOAD_ORDER))
     previous = stage(stored.select(*_EVENT_KEY, "destination", "row_id"), "previous")
-    compared = judged.join(previous.drop("person_id"), [*LOAD_ORDER, "destination"], "left")
+    compared = triaged.join(previous.drop("person_id"), [*LOAD_ORDER, "destination"], "left")
     numbered = number_rows(
         with_exprs(compared, id_source="if(row_id IS NULL, destination, 'kept')"),
         "next_id",
@@ -108,7 +110,7 @@ class IncrementalCdm:
             records = AppendTable(self.spark, f"{self.folder}/records", dict(extracted.dtypes), ["kind"])
             fresh = records.write(batch, extracted)
 
-            self._others.write(batch, judge_others(fresh))
+            self._others.write(batch, triage_others(fresh))
             new_entities = self._add_entities(batch, fresh)
             new_visits = self._update_visits(batch, records, new_entities)
             self._update_facts(batch, records, new_entities, new_visits)
@@ -117,27 +119,31 @@ class IncrementalCdm:
         return True
 
     def _add_entities(self, batch: int, fresh: DataFrame) -> DataFrame:
-        judged = judge_entities(fresh, loaded=self._entities.read(before=batch))
+        triaged = triage_entities(fresh, loaded=self._entities.read(before=batch))
         last_ids = _last_ids(self._entities, batch)
-        return self._entities.write(batch, number_rows(judged, "row_id", LOAD_ORDER, "destination", last_ids))
+        return self._entities.write(
+            batch, number_rows(triaged, "row_id", LOAD_ORDER, "destination", last_ids)
+        )
 
     def _update_visits(self, batch: int, records: AppendTable, new_entities: DataFrame) -> DataFrame:
         targets = ("person", "provider", "care_site")
         entities = self._entities.read(before=batch + 1)
         persons, providers, care_sites = (crosswalk(entities, table) for table in targets)
-        encounters = _to_judge(records, batch, "visit", [crosswalk(new_entities, table) for table in targets])
-        visits = link_staff_and_site(judge_visits(encounters, persons), providers, care_sites)
+        encounters = _to_triage(
+            records, batch, "visit", [crosswalk(new_entities, table) for table in targets]
+        )
+        visits = link_staff_and_site(triage_visits(encounters, persons), providers, care_sites)
         return _upsert_keeping_ids(self._visits, batch, visits, LOAD_ORDER)
 
     def _update_facts(
         self, batch: int, records: AppendTable, new_entities: DataFrame, new_visits: DataFrame
     ) -> None:
         arrivals = [crosswalk(new_entities, "person"), crosswalk(new_visits, "visit_occurrence")]
-        facts = _to_judge(records, batch, "fact", arrivals)
+        facts = _to_triage(records, batch, "fact", arrivals)
         code_map = stage(code_map_for(codes_in_use(facts), self._core_vocabulary), "code-map")
         persons = crosswalk(self._entities.read(before=batch + 1), "person")
         visits = crosswalk(self._visits.read(before=batch + 1), "visit_occurrence")
-        linked = lookup(judge_facts(facts, persons, code_map), visits, ["visit_key"], keys_like=facts)
+        linked = lookup(triage_facts(facts, persons, code_map), visits, ["visit_key"], keys_like=facts)
         _upsert_keeping_ids(self._facts, batch, linked, FACT_ORDER)
 
     def _update_periods_and_eras(self, batch: int) -> None:

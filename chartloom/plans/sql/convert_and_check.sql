@@ -5,7 +5,7 @@ WITH others AS (
         cdm_table, person_id, start_date, end_date, type_concept_id,
         concept.domain_id, concept.concept_id IS NOT NULL
             AND standard_concept IS DISTINCT FROM 'S' AS is_nonstandard
-    FROM judged_facts AS fact LEFT JOIN concept ON concept.concept_id = nullif(fact.concept_id, 0)
+    FROM triaged_facts AS fact LEFT JOIN concept ON concept.concept_id = nullif(fact.concept_id, 0)
     WHERE cdm_table IN ('observation', 'procedure_occurrence')
 ), counts AS (
     FROM check_persons UNION ALL FROM check_references UNION ALL FROM check_concepts

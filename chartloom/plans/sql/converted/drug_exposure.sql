@@ -1,7 +1,7 @@
--- uses: judged_facts
+-- uses: triaged_facts
 SELECT
     row_id AS drug_exposure_id, person_id, concept_id AS drug_concept_id,
     start_date AS drug_exposure_start_date, end_date AS drug_exposure_end_date,
     type_concept_id AS drug_type_concept_id
-FROM judged_facts
+FROM triaged_facts
 WHERE cdm_table = 'drug_exposure'

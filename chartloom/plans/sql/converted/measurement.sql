@@ -1,6 +1,6 @@
--- uses: judged_facts
+-- uses: triaged_facts
 SELECT
     row_id AS measurement_id, person_id, concept_id AS measurement_concept_id, visit_occurrence_id,
     start_date AS measurement_date, type_concept_id AS measurement_type_concept_id
-FROM judged_facts
+FROM triaged_facts
 WHERE cdm_table = 'measurement'

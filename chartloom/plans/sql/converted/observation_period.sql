@@ -1,4 +1,4 @@
--- uses: judged_facts
+-- uses: triaged_facts
 SELECT
     row_number() OVER (ORDER BY person_id) AS observation_period_id,
     person_id,
@@ -8,6 +8,6 @@ SELECT
 FROM (
     SELECT person_id, unnest([visit_start_date, visit_end_date]) AS day FROM load_visits
     UNION ALL SELECT person_id, unnest([start_date, end_date])
-    FROM judged_facts WHERE cdm_table NOT IN ('procedure_occurrence', 'device_exposure')
+    FROM triaged_facts WHERE cdm_table NOT IN ('procedure_occurrence', 'device_exposure')
 )
 GROUP BY person_id

@@ -11,9 +11,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from chartloom.functions.literals import one_of
 from chartloom.operators.concurrency import run_together
 from chartloom.operators.frames import conform, exprs, union_all, with_exprs
+from chartloom.operators.joins import lookup
 from chartloom.schemas.vocabulary import REQUIRED_TABLES, VOCABULARY_COLUMNS
 from chartloom.sources.database import Database, Tables, table_or_empty
 from chartloom.sources.filesystem import Location, replacing
@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 # The `download_id` of rows that were there before any download was merged.
 BASE_DOWNLOAD = -1
 
+_REFUSALS_LOGGED = 20
+
 _STORED_COLUMNS = {
     table: {**columns, "download_id": "bigint"} for table, columns in VOCABULARY_COLUMNS.items()
 }
@@ -45,13 +47,12 @@ def _for_every_table(target: Database, action: Callable[[str], None]) -> None:
     run_together(target.spark, (partial(action, table) for table in VOCABULARY_COLUMNS))
 
 
-def _accepted_ids(downloads: Downloads) -> list[int]:
-    """The accepted downloads, in order. Each refused one is reported with its cause."""
-    verdicts = sorted(downloads.report.select("download_id", "cause").distinct().collect())
-    for download_id, cause in verdicts:
-        if cause:
-            log.warning("vocabulary download %s is refused: %s", download_id, cause)
-    return [download_id for download_id, cause in verdicts if not cause]
+def _any_accepted(downloads: Downloads) -> bool:
+    """Whether there is anything to write. The first refusals are logged; the report has them all."""
+    refusals = downloads.report.where("NOT accepted").select("download_id", "cause").distinct()
+    for download_id, cause in refusals.orderBy("download_id").take(_REFUSALS_LOGGED):
+        log.warning("vocabulary download %s is refused: %s", download_id, cause)
+    return not downloads.accepted_ids().isEmpty()
 
 
 def load(downloads: Downloads, target: Database) -> DataFrame:
@@ -60,7 +61,7 @@ def load(downloads: Downloads, target: Database) -> DataFrame:
     The report and a profile of the largest vocabularies are saved beside them. If every download is
     refused, `target` is left as it is.
     """
-    if _accepted_ids(downloads):
+    if _any_accepted(downloads):
         _for_every_table(target, lambda table: _write(target, table, downloads.accepted_rows(table)))
         profile = largest_vocabularies(target["concept"])
         target.write_all({"vocabulary_profile": profile, "download_report": downloads.report})
@@ -92,28 +93,30 @@ def merge(downloads: Downloads, target: Database) -> DataFrame:
         if any(name.endswith(".parquet") for name in Location(target.spark, path).children()):
             raise ValueError(f"{path} is not split by download; merge into a copy of it")
 
-    accepted = _accepted_ids(downloads)
-
     def top_up(table: str) -> None:
-        others = _read(target, table).where(f"NOT {one_of('download_id', accepted)}")
+        others = lookup(_read(target, table), downloads.accepted_ids(), ["download_id"], "left_anti")
         added = additions(table, downloads.accepted_rows(table), others)
         _write(target, table, added, keep_other_downloads=True)
 
-    if accepted:
+    if _any_accepted(downloads):
         _for_every_table(target, top_up)
-    return _merge_report(downloads, target, accepted)
+    return _merge_report(downloads, target)
 
 
-def _merge_report(downloads: Downloads, target: Database, merged: list[int]) -> DataFrame:
+def _merge_report(downloads: Downloads, target: Database) -> DataFrame:
     """Count the tables as written. Rows of any other download count as having been there first."""
-    download_id = f"if({one_of('download_id', merged)}, download_id, NULL) AS download_id"
-    written = [
-        _read(target, name).selectExpr(download_id, f"'{name}' AS table_name") for name in _STORED_COLUMNS
-    ]
+    merged = with_exprs(downloads.accepted_ids(), is_merged="true")
+    rows = union_all(
+        _read(target, table).selectExpr("download_id", f"'{table}' AS table_name")
+        for table in _STORED_COLUMNS
+    )
+    written = lookup(rows, merged, ["download_id"]).selectExpr(
+        "if(is_merged, download_id, NULL) AS download_id", "table_name"
+    )
     offers = downloads.report.where("accepted").selectExpr("download_id", "table_name", "n_rows AS offered")
     rows_after = "sum(added) OVER (PARTITION BY table_name ORDER BY download_id NULLS FIRST)"
     return (
-        union_all([*written, offers])
+        union_all([written, offers])
         .groupBy("download_id", "table_name")
         .agg(*exprs("sum(offered) AS offered", "count_if(offered IS NULL) AS added"))
         .selectExpr("*", f"{rows_after} AS rows_after")

@@ -9,7 +9,7 @@ from chartloom.functions.literals import literal
 from chartloom.quality.checks import LinkTest, Parent, RowTest
 from chartloom.schemas.cdm import EventTable
 
-# The day on which the ready-made queries judge the data, so that their results do not drift with the
+# The day on which the ready-made queries assess the data, so that their results do not drift with the
 # clock. Every suite takes the day as an argument, and the command line passes today's.
 REPORT_DATE = date(2026, 2, 1)
 

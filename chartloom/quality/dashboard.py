@@ -154,7 +154,7 @@ def _errored(spark: SparkSession, check: Check, failure: Exception) -> DataFrame
 def with_verdicts(
     counts: DataFrame, kinds: Mapping[str, tuple[str, int]] = KINDS, overrides: Sequence[Override] = ()
 ) -> DataFrame:
-    """Judge measured checks by the tolerance of their kind, or of an override, whose reason is the `note`.
+    """Assess measured checks by the tolerance of their kind, or of an override, whose reason is the `note`.
 
     Exactly the tolerated share still passes. A check of no listed kind tolerates nothing.
     """
@@ -164,14 +164,14 @@ def with_verdicts(
         if override.tolerance_pct is not None:
             tolerance = f"if({override.matches()}, {override.tolerance_pct}, {tolerance})"
     reasons = "".join(f", if({each.matches()}, {literal(each.reason)}, NULL)" for each in overrides)
-    judged = with_exprs(
+    assessed = with_exprs(
         counts,
         category=f"coalesce(category, {category})",
         tolerance_pct=tolerance,
         note=f"nullif(concat_ws(' '{reasons}), '')",
         pct=f"if(total IS NULL, NULL, {percent('violating', 'total')})",
     )
-    return with_exprs(judged, failed="coalesce(100 * violating > tolerance_pct * total, false)")
+    return with_exprs(assessed, failed="coalesce(100 * violating > tolerance_pct * total, false)")
 
 
 def evaluate(

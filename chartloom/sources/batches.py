@@ -15,6 +15,9 @@ from chartloom.operators.frames import conform, literal_table, union_all
 from chartloom.operators.joins import lookup
 from chartloom.sources.filesystem import Location, replacing
 
+# A batch counts once its folder has the success marker, which a cluster may have switched off.
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class AppendTable:
     """A table to which each batch adds rows."""
@@ -41,7 +44,8 @@ class AppendTable:
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Write the rows of a batch, and return them as written."""
-        replacing(conform(rows, self.columns), self._split_by).parquet(self._folder(batch_id))
+        writer = replacing(conform(rows, self.columns), self._split_by)
+        writer.option(_MARK_SUCCESS, True).parquet(self._folder(batch_id))
         return self.read_batches([batch_id]).select(*self.columns)
 
     def read_batches(self, ids: Sequence[int]) -> DataFrame:

@@ -21,7 +21,7 @@ from chartloom.studies.risk_model import RiskModel, describe_people
 
 log = logging.getLogger(__name__)
 
-# One person in this many is held out of training, so that the model is judged on people it never saw.
+# One person in this many is held out of training, so that the model is assessed on people it never saw.
 _HOLD_OUT_EVERY = 3
 
 
@@ -59,9 +59,8 @@ def people_at_risk(cdm: Tables, question: OnsetQuestion) -> DataFrame:
 
 def assess(scored: DataFrame) -> dict[str, float | None]:
     """Discrimination and calibration of `risk` against `outcome`. The area needs both outcomes to occur."""
-    quality = scored.selectExpr(
-        "double(count(*)) AS persons", "avg(double(outcome)) AS outcome_share", "avg(risk) AS mean_risk"
-    ).first().asDict()
+    means = ("double(count(*)) AS persons", "avg(double(outcome)) AS outcome_share", "avg(risk) AS mean_risk")
+    quality = scored.selectExpr(*means).first().asDict()
     quality["area_under_roc"] = None
     if quality["outcome_share"] not in (None, 0, 1):
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0)

@@ -16,7 +16,7 @@ from chartloom.studies import case_series, characterisation, covariates, effect,
 
 
 def observation_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """How long people are observed, by which to judge the denominator of any rate."""
+    """How long people are observed, by which to assess the denominator of any rate."""
     return characterisation.summarise_observation(Database(spark, folder))
 
 

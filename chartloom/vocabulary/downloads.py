@@ -93,11 +93,14 @@ class Downloads:
         )
         return stage(report.drop("absent", "damaged"), "download-report")
 
+    def accepted_ids(self) -> DataFrame:
+        """The `download_id` of each accepted download, once: every one of them has a concept table."""
+        return self.report.where("accepted AND table_name = 'concept'").select("download_id")
+
     def accepted_rows(self, table: str) -> DataFrame:
         """The typed rows that accepted downloads offer for a table, with their `download_id`."""
-        accepted = self.report.where(f"accepted AND table_name = '{table}'").select("download_id")
         lines = self._lines.where(f"{_is_file_of(table)} AND {_IS_DATA}")
         columns = enumerate(VOCABULARY_COLUMNS[table].items())
         values = [f"{_value(index, kind)} AS {name}" for index, (name, kind) in columns]
-        offered = lookup(lines, accepted, ["download_id"], "left_semi")
+        offered = lookup(lines, self.accepted_ids(), ["download_id"], "left_semi")
         return offered.selectExpr("download_id", _FIELDS).selectExpr(*values, "download_id")

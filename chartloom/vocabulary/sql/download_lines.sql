@@ -1,10 +1,10 @@
--- The lines of vocabulary files, split and judged. `kinds` has one letter per column: integer, date or text.
+-- The lines of vocabulary files, split and triaged. `kinds` has one letter per column: integer, date or text.
 WITH layouts(table_name, kinds, key_width) AS (
     VALUES
         ('concept', 'ittttttddt', 1), ('concept_relationship', 'iitddt', 3), ('concept_ancestor', 'iiii', 2),
         ('vocabulary', 'tttti', 1), ('domain', 'tti', 1), ('concept_class', 'tti', 1),
         ('relationship', 'ttttti', 1), ('concept_synonym', 'iti', 2)
-), judged AS (
+), triaged AS (
     SELECT
         download_id,
         table_name,
@@ -25,5 +25,5 @@ SELECT
     bool_or(table_name = 'concept') OVER download
         AND bool_or(table_name = 'concept_relationship') OVER download
         AND bool_and(is_sound IS NOT false) OVER download AS accepted
-FROM judged
+FROM triaged
 WINDOW download AS (PARTITION BY download_id)

@@ -145,8 +145,7 @@ def write_files(folder: Path, files: Mapping[str, Iterable | dict | str]) -> str
     for name, content in files.items():
         path = folder / name
         path.parent.mkdir(parents=True, exist_ok=True)
-        text = "".join(
-            f"{_text(line)}\n" for line in content
-        ) if isinstance(content, list) else _text(content)
-        path.write_bytes(text.encode())
+        if isinstance(content, list):
+            content = "".join(f"{_text(line)}\n" for line in content)
+        path.write_bytes(_text(content).encode())
     return str(folder)

@@ -30,43 +30,22 @@ def dose(person_id, start, end=None, **columns):
 
 @pytest.fixture(scope="module")
 def cdm(spark, tmp_path_factory):
-    vocabulary = [
-        *map(concept, (HYPERTENSION, SUBTYPE, TYPE_2_DIABETES, HYDROCHLOROTHIAZIDE)),
-        below(HYPERTENSION, SUBTYPE),
-    ]
-    on_the_boundary = [
-        person(1), person(1), period(1, 0, 900), diagnosis(1, 364), diagnosis(1, 365), diagnosis(1, 365)
-    ]
-    tested_later = [
-        diagnosis(1, 700), event(MEASUREMENT, 1, 5, 520), event(CONDITION, 1, TYPE_2_DIABETES, 701)
-    ]
-    turns_eighteen = [person(2, 1998), period(2, -400, 365), diagnosis(2, 364), diagnosis(2, 365)]
-    overlapping_periods = [
-        person(3), period(3, 0, 900), period(3, 10, 600), period(3, 300, 500), diagnosis(3, 400)
-    ]
-    touching_periods = [
-        person(4), period(4, 0, 300), period(4, 301, 900), period(4, 900, 0), diagnosis(4, 400)
-    ]
-    unknown_age = [
-        person(5, None), period(5, 0, 900), diagnosis(5, 400), event(CONDITION, 5, TYPE_2_DIABETES, 400)
-    ]
-    doses = [
-        dose(1, 100),
-        dose(1, 400),
-        dose(3, 400, 410),
-        dose(3, 411, days_supply=9),
-        dose(3, 420),
-        dose(3, 550, 1),
-    ]
-    people = [
-        *on_the_boundary,
-        *tested_later,
-        *turns_eighteen,
-        *overlapping_periods,
-        *touching_periods,
-        *unknown_age,
-    ]
-    return database(spark, tmp_path_factory.mktemp("cdm"), [*vocabulary, *people, *doses])
+    rows = [*map(concept, (HYPERTENSION, SUBTYPE, TYPE_2_DIABETES, HYDROCHLOROTHIAZIDE))]
+    rows += [below(HYPERTENSION, SUBTYPE)]
+    # Diagnosed a day too early, twice on the first day that counts, and again 180 days after a test.
+    rows += [person(1), person(1), period(1, 0, 900), *(diagnosis(1, d) for d in (364, 365, 365, 700))]
+    rows += [event(MEASUREMENT, 1, 5, 520), event(CONDITION, 1, TYPE_2_DIABETES, 701)]
+    rows += [dose(1, 100), dose(1, 400)]
+    # Reaches the year of turning eighteen on the last day of observation.
+    rows += [person(2, 1998), period(2, -400, 365), diagnosis(2, 364), diagnosis(2, 365)]
+    # Has overlapping periods, and doses that end in every way.
+    rows += [person(3), period(3, 0, 900), period(3, 10, 600), period(3, 300, 500), diagnosis(3, 400)]
+    rows += [dose(3, 400, 410), dose(3, 411, days_supply=9), dose(3, 420), dose(3, 550, 1)]
+    # Has periods that would be long enough only if they were joined.
+    rows += [person(4), period(4, 0, 300), period(4, 301, 900), period(4, 900, 0), diagnosis(4, 400)]
+    # Is of unknown age, and gets both diagnoses on one day.
+    rows += [person(5, None), period(5, 0, 900), diagnosis(5, 400), event(CONDITION, 5, TYPE_2_DIABETES, 400)]
+    return database(spark, tmp_path_factory.mktemp("cdm"), rows)
 
 
 def spans(cdm, cohort):
@@ -129,3 +108,10 @@ def test_generating_a_cohort_replaces_its_rows_alone_even_with_none(spark, cdm,
     assert tuples(read_results(results, "cohort_summary_stats")) == [
         (1, 0, 5, 0), (1, 1, 3, 0), (4, 0, 7, 1), (4, 1, 4, 1)
     ]
+
+
+def test_rows_that_could_not_be_replaced_are_not_doubled(spark, cdm, tmp_path):
+    results = Database(spark, tmp_path)
+    results.write("cohort", table(spark, "cohort", [{"cohort_definition_id": 3, "subject_id": 3}]))
+    with pytest.raises(ValueError, match="not split by cohort"):
+        write_cohorts(cdm, results, [NEW_DRUG_USERS])

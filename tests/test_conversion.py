@@ -399,9 +399,8 @@ def test_ids_depend_neither_on_row_order_nor_on_the_join_strategy(large_spark, c
 
 
 def test_a_folder_of_files_reads_like_the_landing_tables(spark, tmp_path):
-    folder = clinic.write_files(
-        tmp_path / "in put", FILES | {"notes.txt": "no records", "a/manifest.json": {}}
-    )
+    others = {"notes.txt": "no records", "a/manifest.json": {}}
+    folder = clinic.write_files(tmp_path / "in put", FILES | others)
     from_folder, from_tables = (
         parse_resources(resource_texts(deliveries)).drop("doc")
         for deliveries in (Deliveries.open(spark, folder), clinic.deliver(spark, FILES))
@@ -413,18 +412,16 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     lines = ["" if n % 7 == 0 else f"line {n}\r" for n in range(1, 1500)]
-    read = read_lines(
-        session, clinic.write_files(tmp_path, {"big.ndjson": lines, "small.ndjson": ["x"]}), "*.ndjson"
-    )
+    folder = clinic.write_files(tmp_path, {"big.ndjson": lines, "small.ndjson": ["x"]})
+    read = read_lines(session, folder, "*.ndjson")
     expected = [("big.ndjson", *numbered) for numbered in enumerate(lines, 1)] + [("small.ndjson", 1, "x")]
     assert tuples(read, "file_path", "line_no", "line_text") == expected
 
 
 def test_selecting_a_type_finds_it_however_it_is_escaped(spark):
     patients = select_resources(resource_texts(clinic.deliver(spark, FILES)), ["Patient"])
-    assert {identity for (identity,) in tuples(patients, "resource_id")} == {
-        "ann", "twice", "undated", "impossible", "escaped", None
-    }
+    found = {identity for (identity,) in tuples(patients, "resource_id")}
+    assert found == {"ann", "twice", "undated", "impossible", "escaped", None}
 
 
 def test_the_command_passes_clean_data_and_a_rerun_without_vocabulary_replaces_everything(
@@ -450,11 +447,8 @@ def test_the_command_passes_clean_data_and_a_rerun_without_vocabulary_replaces_e
     assert all(part in report for part in ("unknown_patient", "code_not_found", "unmapped rates", "FAIL"))
 
     rerun = Sql(output)
-    assert tuples(
-        rerun.run("SELECT condition_concept_id, condition_source_value FROM condition_occurrence")
-    ) == [(0, "disease")]
+    conditions = rerun.run("SELECT condition_concept_id, condition_source_value FROM condition_occurrence")
+    assert tuples(conditions) == [(0, "disease")]
     assert tuples(rerun.run("SELECT vocabulary_version FROM cdm_source")) == [("unknown",)]
-    assert [
-        rerun.run(f"FROM {name}").num_rows
-        for name in ("person", "visit_occurrence", "condition_era", "vocabulary")
-    ] == [1, 0, 0, 0]
+    sizes = {"person": 1, "visit_occurrence": 0, "condition_era": 0, "vocabulary": 0}
+    assert {name: rerun.run(f"FROM {name}").num_rows for name in sizes} == sizes

@@ -35,10 +35,8 @@ def test_a_bulk_export_reads_back_unchanged_and_replaces_the_last(spark, tmp_pat
         "pretty.json": json.dumps(recent[1], indent=2),
         "bundle.json": bundle(recent[2]),
     }
-    assert main(
-        ["export", "--source", clinic.write_files(tmp_path / "in", files), "--output", str(tmp_path / "out")],
-        spark,
-    ) == 0
+    source = clinic.write_files(tmp_path / "in", files)
+    assert main(["export", "--source", source, "--output", str(tmp_path / "out")], spark) == 0
     assert read_back(spark, tmp_path / "out") == recent + others
 
     types, since = ["Patient", "Observation", "Encounter", "Device"], datetime(2020, 1, 1, tzinfo=UTC)
@@ -99,9 +97,8 @@ def test_every_patient_gets_one_bundle_and_a_large_one_is_written_in_pieces(larg
 def test_bundles_in_files_of_their_own_replace_earlier_ones_and_can_be_converted(spark, tmp_path):
     bundles.export_bundles(clinic.deliver(spark, POPULATION), str(tmp_path / "out"), max_line_bytes=5000)
     source = clinic.write_files(tmp_path / "in", POPULATION)
-    assert main(
-        ["bundles", "--source", source, "--output", str(tmp_path / "out"), "--file-per-patient"], spark
-    ) == 0
+    folders = ["--source", source, "--output", str(tmp_path / "out")]
+    assert main(["bundles", *folders, "--file-per-patient"], spark) == 0
     assert not list(tmp_path.glob("out/large_bundles/*/part-*"))
     expected = sorted([ANN, VISIT, VISIT, DOC, BIG, *RESULTS], key=lambda each: each["id"])
     assert read_back(spark, tmp_path / "out" / "bundles") == expected

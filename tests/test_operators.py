@@ -58,9 +58,8 @@ def merge_one_by_one(rows, gap):
 @pytest.mark.parametrize("gap", [0, 30])
 def test_collapsing_equals_merging_one_by_one(spark, gap):
     rows = random_intervals(gap)
-    assert tuples(
-        collapse_intervals(interval_frame(spark, rows), ["key"], gap)
-    ) == merge_one_by_one(rows, gap)
+    runs = collapse_intervals(interval_frame(spark, rows), ["key"], gap)
+    assert tuples(runs) == merge_one_by_one(rows, gap)
 
 
 def test_a_gap_of_exactly_thirty_days_merges_and_a_long_interval_bridges_short_ones(spark):
@@ -93,9 +92,8 @@ def test_earliest_cover_is_the_least_end_among_intervals_that_hold_the_day(spark
 def test_overlapping_pairs_are_counted_as_if_all_were_compared(spark):
     rows = random_intervals(3)
     pairs = sum(a[0] == b[0] and a[1] <= b[2] and b[1] <= a[2] for a, b in combinations(rows, 2))
-    assert tuples(
-        count_overlapping_pairs(interval_frame(spark, [*rows, (0, 5, None)]), ["key"])
-    ) == [(pairs,)]
+    with_an_open_end = interval_frame(spark, [*rows, (0, 5, None)])
+    assert tuples(count_overlapping_pairs(with_an_open_end, ["key"])) == [(pairs,)]
 
 
 @pytest.mark.parametrize(("first", "last"), [(-180, 0), (1, 30), (None, -10)])

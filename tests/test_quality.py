@@ -135,7 +135,7 @@ def test_checks_that_cannot_run_are_errors_and_exactly_the_tolerance_passes(spar
     tests = {
         "at tolerance": RowTest("measurement", "measurement_id = 1"),
         "over tolerance": RowTest("measurement", "measurement_id <= 2"),
-        "nothing to judge": RowTest("measurement", "true", among="false"),
+        "nothing to assess": RowTest("measurement", "true", among="false"),
         "no column": RowTest("measurement", "no_such_column = 1"),
         "no table": RowTest("specimen", "true"),
         "fails on a row": RowTest("person", "assert_true(person_id = 0) IS NULL"),
@@ -148,7 +148,7 @@ def test_checks_that_cannot_run_are_errors_and_exactly_the_tolerance_passes(spar
         ("fails on a row", None, False, True),
         ("no column", None, False, True),
         ("no table", None, False, True),
-        ("nothing to judge", 0.0, False, False),
+        ("nothing to assess", 0.0, False, False),
         ("over tolerance", 50.0, True, False),
     ]
     assert tuples(dashboard.summarise(results)) == [

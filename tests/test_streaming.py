@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -49,44 +50,56 @@ def run_with_a_crash(job_type, spark, sample, folder: Path, streamed: list[str])
     return job
 
 
-def test_ingest_keeps_every_line_once(spark, sample, sample_sql, tmp_path):
-    job = run_with_a_crash(landing.IngestResources, spark, sample, tmp_path, ["export_lines"])
-    assert_same_rows(job.result(), sample_sql.expected("stream_ingest_resources"))
+JOBS = {
+    "stream_ingest_resources": (landing.IngestResources, ["export_lines"]),
+    "stream_upsert_resources": (landing.CurrentResources, ["export_lines"]),
+    "stream_link_late_patients": (landing.AwaitPatients, ["export_lines"]),
+    "stream_unmapped_rates": (landing.WatchUnmappedRates, ["export_lines"]),
+    "stream_observation_periods": (derived.CurrentPeriods, [table.name for table in CORE_EVENT_TABLES]),
+    "stream_drug_eras": (derived.CurrentDrugEras, [DRUG.name]),
+}
+
+
+@pytest.fixture(scope="module")
+def finished(spark, sample, tmp_path_factory):
+    """A job by name, once it has caught up. All of them run side by side."""
+    with ThreadPoolExecutor(len(JOBS)) as pool:
+        runs = {
+            name: pool.submit(run_with_a_crash, job, spark, sample, tmp_path_factory.mktemp(name), tables)
+            for name, (job, tables) in JOBS.items()
+        }
+    return lambda name: runs[name].result()
+
+
+@pytest.fixture(scope="module")
+def lines(sample_sql):
+    return tuples(sample_sql.run("SELECT file_path, line_no, line_text FROM export_lines"))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_order_batching_and_a_crash_change_nothing(name, finished, sample_sql):
+    assert_same_rows(finished(name).result(), sample_sql.expected(name))
+
+
+def test_ingest_keeps_every_line_once(finished, lines):
+    job = finished("stream_ingest_resources")
     assert job.staged.batches() == [0, 1, 2]
     staged = tuples(job.staged.read(), "file_path", "line_no", "json")
     quarantined = tuples(job.quarantine.read(), "file_path", "line_no", "line_text")
-    lines = tuples(sample_sql.run("SELECT file_path, line_no, line_text FROM export_lines"))
     assert sorted(staged + quarantined) == [line for line in lines if line[2].strip()]
     assert all(isinstance(json.loads(text), dict) for *_, text in staged)
 
 
-def test_the_newest_version_wins_whenever_it_arrives(spark, sample, sample_sql, tmp_path):
-    job = run_with_a_crash(landing.CurrentResources, spark, sample, tmp_path, ["export_lines"])
-    assert_same_rows(job.result(), sample_sql.expected("stream_upsert_resources"))
-    lines = set(tuples(sample_sql.run("SELECT file_path, line_no, line_text FROM export_lines")))
-    assert set(tuples(job.current.read(), "file_path", "line_no", "json")) <= lines
+def test_current_resources_carry_the_json_of_their_winning_line(finished, lines):
+    current = finished("stream_upsert_resources").current.read()
+    assert set(tuples(current, "file_path", "line_no", "json")) <= set(lines)
 
 
-def test_held_facts_are_released_once(spark, sample, sample_sql, tmp_path):
-    job = run_with_a_crash(landing.AwaitPatients, spark, sample, tmp_path, ["export_lines"])
-    assert_same_rows(job.result(), sample_sql.expected("stream_link_late_patients"))
+def test_some_held_facts_are_released_and_others_wait_on(finished):
+    job = finished("stream_link_late_patients")
     assert job.held.read().count() > job.waiting().count() > 0
 
 
-def test_unmapped_rates_add_up_over_batches(spark, sample, sample_sql, tmp_path):
-    job = run_with_a_crash(landing.WatchUnmappedRates, spark, sample, tmp_path, ["export_lines"])
-    assert_same_rows(job.result(), sample_sql.expected("stream_unmapped_rates"))
-
-
-def test_late_events_widen_periods(spark, sample, sample_sql, tmp_path):
-    job = run_with_a_crash(
-        derived.CurrentPeriods, spark, sample, tmp_path, [table.name for table in CORE_EVENT_TABLES]
-    )
-    assert_same_rows(job.result(), sample_sql.expected("stream_observation_periods"))
-
-
-def test_late_exposures_join_eras_and_reversed_ones_are_set_aside(spark, sample, sample_sql, tmp_path):
-    job = run_with_a_crash(derived.CurrentDrugEras, spark, sample, tmp_path, ["drug_exposure"])
-    assert_same_rows(job.result(), sample_sql.expected("stream_drug_eras"))
-    backwards = f"SELECT {DRUG.id} FROM {DRUG.name} WHERE {DRUG.end} < {DRUG.start}"
-    assert_same_rows(job.quarantine.read().select("drug_exposure_id"), sample_sql.run(backwards))
+def test_reversed_exposures_are_set_aside(finished, sample_sql):
+    backwards = sample_sql.run(f"SELECT {DRUG.id} FROM {DRUG.name} WHERE {DRUG.end} < {DRUG.start}")
+    assert_same_rows(finished("stream_drug_eras").quarantine.read().select(DRUG.id), backwards)

@@ -104,11 +104,9 @@ def test_quantiles_are_values_of_about_the_right_rank(spark):
     ]
     rows += [(1, 5, None), (1, 5, "NaN"), (0, 5, 1.0), (3, 5, None)]
     columns = ("measurement_concept_id", "unit_concept_id", "value_as_number")
-    measurements = table(
-        spark, "measurement", [dict(zip(columns, row, strict=True)) for row in rows]
-    ).repartition(5)
+    measurements = table(spark, "measurement", [dict(zip(columns, row, strict=True)) for row in rows])
 
-    results = tuples(characterisation.result_distributions(measurements))
+    results = tuples(characterisation.result_distributions(measurements.repartition(5)))
     assert [row[:2] for row in results] == list(groups)
     for test, unit, n, low, high, *quantiles in results:
         values = sorted(groups[test, unit])

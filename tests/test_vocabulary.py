@@ -87,18 +87,12 @@ def test_the_commands_load_replace_refuse_and_top_up(spark, tmp_path, capsys):
     assert run("load-vocabulary", "new", download(concept_line(1, awkward, "007"))) == 0
     assert "largest vocabularies" in capsys.readouterr().out
     assert run("load-vocabulary", "damaged", download("1\tshort")) == 1
-    assert run(
-        "merge-vocabulary", "also-damaged", download(concept_line(3), "short"), "--download-id", "1"
-    ) == 1
+    half_sound = download(concept_line(3), "short")
+    assert run("merge-vocabulary", "half-sound", half_sound, "--download-id", "1") == 1
     assert stored() == [(1, awkward, "007", date(2020, 1, 1))]
 
-    assert run(
-        "merge-vocabulary",
-        "later",
-        download(concept_line(1, "revised"), concept_line(2)),
-        "--download-id",
-        "2",
-    ) == 0
+    later = download(concept_line(1, "revised"), concept_line(2))
+    assert run("merge-vocabulary", "later", later, "--download-id", "2") == 0
     assert [row[:2] for row in stored()] == [(1, awkward), (2, "name")]
 
 
