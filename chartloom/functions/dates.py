@@ -11,6 +11,13 @@ from datetime import UTC, datetime
 _YEAR = r"(?!0000)\d{4}"
 _TIME_AND_ZONE = r"T\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)"
 
+_DAY_OF_ANY_YEAR = r"(?:0[1-9]|1[0-2])(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])(?:29|30)|(?:0[13578]|1[02])31"
+_MULTIPLE_OF_FOUR = r"(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_DAY = rf"(?:\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)0229"
+
+# Exactly the real dates written as YYYYMMDD.
+COMPACT_DATE_PATTERN = f"(?:{_YEAR}(?:{_DAY_OF_ANY_YEAR})|{_LEAP_DAY})"
+
 
 def written_date(text: str) -> str:
     """The first ten characters as a date; null unless they are a real YYYY-MM-DD."""
@@ -23,9 +30,9 @@ def is_partial_date(text: str) -> str:
 
 
 def compact_date(text: str) -> str:
-    """A real YYYYMMDD as a date, else null."""
-    dashed = f"concat_ws('-', left({text}, 4), substr({text}, 5, 2), substr({text}, 7))"
-    return rf"CASE WHEN {text} RLIKE r'^{_YEAR}\d{{4}}\z' THEN try_cast({dashed} AS date) END"
+    """Text that matches `COMPACT_DATE_PATTERN` as a date."""
+    dashed = f"concat(left({text}, 4), '-', substr({text}, 5, 2), '-', substr({text}, 7))"
+    return f"try_cast({dashed} AS date)"
 
 
 def instant(text: str) -> str:

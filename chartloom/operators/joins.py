@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.operators.sizes import fits_broadcast
+from chartloom.operators.sizes import fits_broadcast, is_plain_scan
 from chartloom.sources.scratch import stage
 
 
@@ -19,7 +19,7 @@ def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
     """
     if fits_broadcast(table):
         return table, True
-    written = stage(table, "lookup")
+    written = table if is_plain_scan(table) else stage(table, "lookup")
     return written, fits_broadcast(written)
 
 

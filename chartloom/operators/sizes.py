@@ -16,6 +16,11 @@ def _scanned_bytes(rows: DataFrame) -> int:
     return sum(int(scans.apply(n).stats().sizeInBytes()) for n in range(scans.size()))
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether `rows` is a stored table as it is, so that the size of its files is its true size."""
+    return rows._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is known to be within `spark.sql.autoBroadcastJoinThreshold`.
 

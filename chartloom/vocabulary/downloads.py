@@ -10,14 +10,22 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from chartloom.functions.dates import compact_date
-from chartloom.functions.literals import choose, literal, translate
+from chartloom.functions.dates import COMPACT_DATE_PATTERN, compact_date
+from chartloom.functions.literals import choose, literal
 from chartloom.functions.text import first_given
 from chartloom.operators.frames import exprs
 from chartloom.operators.joins import lookup
 from chartloom.schemas.vocabulary import REQUIRED_TABLES, VOCABULARY_COLUMNS
 from chartloom.sources.scratch import stage
 
+# What a field of each type looks like if it is not empty. Integers have no more digits than always fit.
+_FIELD_PATTERNS = {
+    "string": r"[^\t]++",
+    "bigint": r"[+-]?\d{1,18}+",
+    "int": r"[+-]?\d{1,9}+",
+    "date": COMPACT_DATE_PATTERN,
+}
+
 _IS_DATA = "line_no <> 1 AND line_text <> ''"
 _FIELDS = r"split(line_text, '\t', -1) AS fields"
 
@@ -26,30 +34,16 @@ def _is_file_of(table: str) -> str:
     return rf"(octet_length(file_name) = {len(table) + 4} AND file_name RLIKE r'^(?i:{table})\.csv')"
 
 
-def _value(index: int | str, kind: str) -> str:
-    """A field as its declared type; null if it is empty or does not have that type."""
-    text = f"get(fields, {index})"
-    if kind == "string":
-        return first_given(text)
-    if kind == "date":
-        return compact_date(text)
-    return rf"CASE WHEN {text} RLIKE r'^[+-]?\d+\z' THEN try_cast({text} AS {kind}) END"
-
+def _is_well_formed(table: str) -> str:
+    """Whether a line has one field for each column of the table, empty or of that column's type."""
+    fields = r"\t".join(f"(?:{_FIELD_PATTERNS[kind]})?" for kind in VOCABULARY_COLUMNS[table].values())
+    return rf"line_text RLIKE r'^{fields}\z'"
 
-def _indexes(table: str, kind: str) -> str:
-    """The places of a table's columns of one type, as an array."""
-    places = (str(index) for index, found in enumerate(VOCABULARY_COLUMNS[table].values()) if found == kind)
-    return f"array({', '.join(places)})"
 
-
-def _is_well_formed() -> str:
-    """Whether `fields` are as many as `table_name` has columns, and each is empty or of its column's type."""
-    widths = {table: len(columns) for table, columns in VOCABULARY_COLUMNS.items()}
-    tests = [f"size(fields) = {translate('table_name', widths)}"]
-    for kind in ("bigint", "int", "date"):
-        indexes = choose("table_name", {table: _indexes(table, kind) for table in VOCABULARY_COLUMNS})
-        tests.append(f"forall({indexes}, n -> get(fields, n) = '' OR {_value('n', kind)} IS NOT NULL)")
-    return " AND ".join(tests)
+def _value(index: int, kind: str) -> str:
+    """A field of a well-formed line as its type; null if it is empty."""
+    text = first_given(f"get(fields, {index})")
+    return compact_date(text) if kind == "date" else f"try_cast({text} AS {kind})"
 
 
 class Downloads:
@@ -58,6 +52,25 @@ class Downloads:
     def __init__(self, lines: DataFrame):
         self._lines = lines
 
+    def _line_counts(self) -> DataFrame:
+        table_name = " ".join(f"WHEN {_is_file_of(table)} THEN '{table}'" for table in VOCABULARY_COLUMNS)
+        is_sound = choose("table_name", {table: _is_well_formed(table) for table in VOCABULARY_COLUMNS})
+        return (
+            self._lines.selectExpr("*", f"CASE {table_name} END AS table_name", _FIELDS)
+            .selectExpr(
+                "download_id", "table_name", "fields", f"if({_IS_DATA}, {is_sound}, NULL) AS is_sound"
+            )
+            .groupBy("download_id", "table_name")
+            .agg(
+                *exprs(
+                    "count_if(is_sound) AS n_rows",
+                    "sum(if(is_sound, size(fields) - size(array_remove(fields, '')), 0)) AS null_fields",
+                    "count_if(NOT is_sound) AS n_malformed",
+                )
+            )
+            .where("table_name IS NOT NULL")
+        )
+
     @cached_property
     def report(self) -> DataFrame:
         """Per download and table: its rows, null fields and malformed lines, and the download's verdict.
@@ -65,25 +78,13 @@ class Downloads:
         A download is `accepted` as a whole or not at all, because half a vocabulary maps codes to
         concept 0 without any error. `cause` says why one was refused.
         """
-        table_name = " ".join(f"WHEN {_is_file_of(table)} THEN '{table}'" for table in VOCABULARY_COLUMNS)
-        is_sound = f"if({_IS_DATA}, {_is_well_formed()}, NULL)"
         of_download = "OVER (PARTITION BY download_id)"
         required = f"array({', '.join(map(literal, REQUIRED_TABLES))})"
         cause = """CASE
             WHEN size(absent) > 0 THEN 'no file for ' || array_join(absent, ', ')
             WHEN size(damaged) > 0 THEN 'malformed lines in ' || array_join(sort_array(damaged), ', ') END"""
         report = (
-            self._lines.selectExpr("*", f"CASE {table_name} END AS table_name", _FIELDS)
-            .selectExpr("download_id", "table_name", "fields", f"{is_sound} AS is_sound")
-            .groupBy("download_id", "table_name")
-            .agg(
-                *exprs(
-                    "count_if(is_sound) AS n_rows",
-                    "sum(if(is_sound, size(fields) - size(array_remove(fields, '')), 0)) AS null_fields",
-                    "count_if(NOT is_sound) AS n_malformed",
-                )
-            )
-            .where("table_name IS NOT NULL")
+            self._line_counts()
             .selectExpr(
                 "*",
                 f"array_except({required}, collect_list(table_name) {of_download}) AS absent",
@@ -93,14 +94,14 @@ class Downloads:
         )
         return stage(report.drop("absent", "damaged"), "download-report")
 
-    def accepted_ids(self) -> DataFrame:
-        """The `download_id` of each accepted download, once: every one of them has a concept table."""
-        return self.report.where("accepted AND table_name = 'concept'").select("download_id")
+    def accepted_ids(self, table: str = "concept") -> DataFrame:
+        """The `download_id` of each accepted download with a file for `table`. All have one for concepts."""
+        return self.report.where(f"accepted AND table_name = '{table}'").select("download_id")
 
     def accepted_rows(self, table: str) -> DataFrame:
         """The typed rows that accepted downloads offer for a table, with their `download_id`."""
         lines = self._lines.where(f"{_is_file_of(table)} AND {_IS_DATA}")
         columns = enumerate(VOCABULARY_COLUMNS[table].items())
         values = [f"{_value(index, kind)} AS {name}" for index, (name, kind) in columns]
-        offered = lookup(lines, self.accepted_ids(), ["download_id"], "left_semi")
+        offered = lookup(lines, self.accepted_ids(table), ["download_id"], "left_semi")
         return offered.selectExpr("download_id", _FIELDS).selectExpr(*values, "download_id")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import UTC, date, datetime
+from itertools import product
 
 from chartloom.conversion.resources import link_keys, parse_resources
 from chartloom.functions import dates, references
@@ -38,11 +40,18 @@ def test_a_birth_date_may_be_partial_but_must_be_real(spark):
     assert evaluate(spark, dates.is_partial_date("text"), cases) == cases
 
 
-def test_compact_dates(spark):
-    cases = {
-        "20991231": date(2099, 12, 31), **dict.fromkeys(["20250231", "2025-01-31", "2025013", "202501311"])
-    }
-    assert evaluate(spark, dates.compact_date("text"), cases) == cases
+def test_compact_dates_are_exactly_the_days_of_the_calendar(spark):
+    def real(*parts):
+        with suppress(ValueError):
+            return date(*parts)
+
+    days = product((0, 1900, 1996, 2000, 2024, 2099), range(14), range(33))
+    cases = {f"{year:04}{month:02}{day:02}": real(year, month, day) for year, month, day in days}
+    cases |= dict.fromkeys(["2025-01-31", "2025013", "202501311"])
+    matches = evaluate(spark, f"text RLIKE r'^{dates.COMPACT_DATE_PATTERN}$'", cases)
+    assert matches == {text: expected is not None for text, expected in cases.items()}
+    valid = {text: expected for text, expected in cases.items() if expected}
+    assert evaluate(spark, dates.compact_date("text"), valid) == valid
 
 
 def test_instants_compare_with_their_offset_and_every_fraction(spark):

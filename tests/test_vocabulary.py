@@ -82,7 +82,7 @@ def test_the_commands_load_replace_refuse_and_top_up(spark, tmp_path, capsys):
     with pytest.raises(FileNotFoundError):
         run("merge-vocabulary", "early", download(concept_line(1)), "--download-id", "1")
 
-    awkward = '5" gauze \\ '
+    awkward = '"5" gauze, #2 \\ '
     assert run("load-vocabulary", "old", download(concept_line(7))) == 0
     assert run("load-vocabulary", "new", download(concept_line(1, awkward, "007"))) == 0
     assert "largest vocabularies" in capsys.readouterr().out
