@@ -21,7 +21,7 @@ def matching_events(cdm: Tables, table: EventTable, roots: Sequence[int] | None
     supply = "days_supply" if table == DRUG else "CAST(NULL AS int)"
     events = events_of(cdm, table, f"{supply} AS supply")
     if roots is not None:
-        events = in_concept_set(events, "concept_id", cdm, roots)
+        events = in_concept_set(events, cdm, roots)
     end_date = "coalesce(end_date, date_add(start_date, coalesce(supply, 1)))"
     return events.selectExpr("row_id", "person_id", "start_date", f"{end_date} AS end_date")
 

@@ -29,8 +29,9 @@ def _run_folder(spark: SparkSession) -> OwnFolder:
     parent = _shared_folder(spark)
     key = (spark.sparkContext.applicationId, parent)
     if key not in _run_folders:
-        _run_folders[key] = OwnFolder(spark, parent)
-        _run_folders[key].remove_at_exit()
+        folder = OwnFolder(spark, parent)
+        folder.remove_at_exit()
+        _run_folders[key] = folder
     return _run_folders[key]
 
 

@@ -14,20 +14,24 @@ from chartloom.sources.database import Tables
 from chartloom.sources.scratch import stage
 
 
-def concept_sets(vocabulary: Tables, roots: Mapping[int, Sequence[int]]) -> DataFrame:
-    """(codeset_id, concept_id): each set's roots that exist, and their descendants that are not retired."""
+def _below_roots(vocabulary: Tables, roots: Sequence[int]) -> DataFrame:
+    """(concept_id, root), with repeats: each root that exists, and its descendants that are not retired."""
     concept = vocabulary["concept"]
-    every_root = sorted({root for members in roots.values() for root in members})
     descendants = (
         vocabulary["concept_ancestor"]
-        .where(one_of("ancestor_concept_id", every_root))
         .selectExpr("descendant_concept_id AS concept_id", "ancestor_concept_id AS root")
         .join(concept.where("invalid_reason IS NULL"), "concept_id", "left_semi")
     )
-    themselves = concept.selectExpr("concept_id", "concept_id AS root").where(one_of("root", every_root))
+    themselves = concept.selectExpr("concept_id", "concept_id AS root")
+    return descendants.union(themselves).where(one_of("root", roots))
+
+
+def concept_sets(vocabulary: Tables, roots: Mapping[int, Sequence[int]]) -> DataFrame:
+    """(codeset_id, concept_id): each set's roots that exist, and their descendants that are not retired."""
+    every_root = sorted({root for members in roots.values() for root in members})
     tests = [f"{int(codeset)}, {one_of('root', members)}" for codeset, members in roots.items()]
     return (
-        descendants.union(themselves)
+        _below_roots(vocabulary, every_root)
         .selectExpr("concept_id", stack(tests, "codeset_id, belongs"))
         .where("belongs")
         .select("codeset_id", "concept_id")
@@ -35,10 +39,9 @@ def concept_sets(vocabulary: Tables, roots: Mapping[int, Sequence[int]]) -> Data
     )
 
 
-def in_concept_set(rows: DataFrame, column: str, vocabulary: Tables, roots: Sequence[int]) -> DataFrame:
-    """The rows whose concept `column` is in the concept set with these roots."""
-    members = concept_sets(vocabulary, {0: roots}).selectExpr(f"concept_id AS {column}")
-    return lookup(rows, members, [column], "left_semi")
+def in_concept_set(events: DataFrame, vocabulary: Tables, roots: Sequence[int]) -> DataFrame:
+    """The events whose `concept_id` is in the concept set with these roots."""
+    return lookup(events, _below_roots(vocabulary, roots).select("concept_id"), ["concept_id"], "left_semi")
 
 
 def with_families(rows: DataFrame, concept_ancestor: DataFrame) -> DataFrame:
