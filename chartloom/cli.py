@@ -54,7 +54,7 @@ _ARGUMENTS = {
     "--every": {"metavar": "INTERVAL", "help": "keep watching, such as '1 minute'; else catch up and stop"},
     "--files-per-batch": {"type": int, "help": "the most files of a table that one batch takes"},
     "job": {"choices": commands.STREAM_JOBS},
-    "query": {"choices": all_queries(), "metavar": "query", "help": "one of: %(choices)s"},
+    "query": {"choices": all_queries(), "metavar": "query", "help": "one of those listed below"},
 }
 
 _RELEASE = "--name --abbreviation --holder"
@@ -91,6 +91,11 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(name, **_ARGUMENTS[name]).required = True
         for name in optional.split():
             command.add_argument(name, **_ARGUMENTS[name])
+        if run is commands.query:
+            command.formatter_class = argparse.RawDescriptionHelpFormatter
+            command.epilog = "\n".join(
+                f"{name}\n    {query.__doc__}" for name, query in all_queries().items()
+            )
     return parser
 
 

@@ -60,7 +60,10 @@ def file_texts(files: DataFrame) -> DataFrame:
     Only the outer Bundle is opened. An entry without a resource gives no row but keeps its place.
     """
     members = {"resourceType": "string", "entry": "array<struct<resource: string>>"}
-    contents = "if(doc.resourceType = 'Bundle', doc.entry.resource, array(body))"
+    # One entry that is no object voids the typed array, and must not take the others with it.
+    entries = "from_json(body, 'entry array<string>').entry"
+    one_by_one = f"transform({entries}, entry -> from_json(entry, 'resource string').resource)"
+    contents = f"if(doc.resourceType = 'Bundle', coalesce(doc.entry.resource, {one_by_one}), array(body))"
     return (
         parse_objects(files.select("file_path", "body"), "body", members)
         .selectExpr("file_path", f"posexplode({contents}) AS (index, json)")

@@ -14,8 +14,8 @@ from chartloom.sources.scratch import stage
 def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
     """The table, and whether it may be broadcast.
 
-    A small table may be made from large ones, so one that is not evidently small is written out and assessed
-    again by its real size.
+    A small table may be made from large ones, so one that is not evidently small is written out, which
+    gives its real size.
     """
     if fits_broadcast(table):
         return table, True

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from chartloom.derived.events import events_of, pooled_events
 from chartloom.derived.periods import recorded_periods
+from chartloom.functions.bitsets import id_bit, id_block
 from chartloom.functions.ratios import DAYS_PER_YEAR
 from chartloom.operators.frames import exprs
 from chartloom.operators.intervals import collapse_intervals
@@ -85,25 +86,37 @@ def prevalence(cdm: Tables, observed_days: int = 365) -> DataFrame:
     )
 
 
+def _person_sets(events: DataFrame, *keys: str) -> DataFrame:
+    """Per key and `block` of person ids: the `records`, and the `persons` who have them as bits."""
+    blocks = events.groupBy(*exprs(*keys, f"{id_block('person_id')} AS block"))
+    return blocks.agg(*exprs("count(*) AS records", f"bit_or({id_bit('person_id')}) AS persons"))
+
+
+def concept_usage(cdm: Tables) -> DataFrame:
+    """(cdm_table, concept_id, records, persons) for every main concept of the event tables, 0 included."""
+    totals = exprs("sum(records) AS records", "sum(bit_count(persons)) AS persons")
+    keys = ("cdm_table", "concept_id")
+    return _person_sets(pooled_events(cdm), *keys).groupBy(*keys).agg(*totals)
+
+
 def hierarchy_counts(cdm: Tables) -> DataFrame:
     """Exact records and people for every concept, alone and together with everything below it.
 
-    Records are summed per concept and person first, so that only those pairs fan out to the ancestors.
+    Events are first reduced to each concept's set of people, so that only those sets fan out to ancestors.
     """
-    pairs = pooled_events(cdm).where("concept_id <> 0").groupBy("concept_id", "person_id").count()
+    sets = _person_sets(pooled_events(cdm).where("concept_id <> 0"), "concept_id")
+    counts = {
+        "records": "sum(if(family_id = concept_id, records, 0))",
+        "persons": "sum(if(family_id = concept_id, bit_count(persons), 0))",
+        "family_records": "sum(records)",
+        "family_persons": "bit_count(bit_or(persons))",
+    }
     return (
-        with_families(pairs, cdm["concept_ancestor"])
-        .groupBy("family_id", "person_id")
-        .agg(*exprs("sum(if(family_id = concept_id, count, 0)) AS own", "sum(count) AS below"))
+        with_families(sets, cdm["concept_ancestor"])
+        .groupBy("family_id", "block")
+        .agg(*exprs(*(f"{count} AS {name}" for name, count in counts.items())))
         .groupBy(*exprs("family_id AS concept_id"))
-        .agg(
-            *exprs(
-                "sum(own) AS records",
-                "count_if(own > 0) AS persons",
-                "sum(below) AS family_records",
-                "count(*) AS family_persons",
-            )
-        )
+        .agg(*exprs(*(f"sum({name}) AS {name}" for name in counts)))
     )
 
 

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from chartloom.cohorts.definitions import STUDY_COHORTS
 from chartloom.conversion.records import extract_records
 from chartloom.conversion.resources import resource_texts
-from chartloom.derived.events import pooled_events
 from chartloom.operators.frames import exprs
 from chartloom.schemas.fhir import FACT_TYPES
 from chartloom.sources.database import Database
 from chartloom.sources.deliveries import Deliveries
+from chartloom.studies.characterisation import concept_usage
 from chartloom.vocabulary import codes, hierarchy, profile, top_up
 from chartloom.vocabulary.downloads import Downloads
 
@@ -47,13 +47,8 @@ def vocabulary_profile(spark: SparkSession, folder: str) -> DataFrame:
 def describe_concepts(spark: SparkSession, folder: str) -> DataFrame:
     """Every concept that an event table uses: what it is, and how many records and people have it."""
     tables = Database(spark, folder)
-    usage = (
-        pooled_events(tables)
-        .groupBy("cdm_table", "concept_id")
-        .agg(*exprs("count(*) AS records", "count(DISTINCT person_id) AS persons"))
-    )
     described = ("in_vocabulary", "concept_name", "domain_id", "standard_concept")
-    return profile.describe(usage, tables["concept"]).select(
+    return profile.describe(concept_usage(tables), tables["concept"]).select(
         "cdm_table", "concept_id", *described, "records", "persons"
     )
 

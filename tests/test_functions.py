@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
+import random
 from contextlib import suppress
 from datetime import UTC, date, datetime
 from itertools import product
 
-from chartloom.conversion.resources import link_keys, parse_resources
+from chartloom.conversion.records import extract_records
+from chartloom.conversion.resources import file_texts, link_keys, parse_resources
 from chartloom.functions import dates, references
 from chartloom.functions.literals import literal
-from chartloom.schemas.fhir import SHARED_TYPES
+from chartloom.schemas.fhir import RESOURCE_SCHEMAS, SHARED_TYPES
 from tests.support import frame, tuples
 
 
@@ -132,3 +135,32 @@ def test_targets_are_found_at_any_depth_but_never_inside_strings(spark):
         '{"reference": "Location/' + "x\\n" * 20_000 + '"}': ["Location/" + "x\n" * 20_000],
     }
     assert evaluate(spark, references.nested_targets("text", SHARED_TYPES), cases) == cases
+
+
+def test_members_of_any_wrong_type_never_cost_a_resource_its_identity(spark):
+    chance = random.Random(1)
+    names = sorted({member for members in RESOURCE_SCHEMAS.values() for member in members})
+    names += ["coding", "reference", "value", "line", "start", "id", "resourceType"]
+
+    def value(depth):
+        kind = chance.randrange(3 if depth else 1)
+        if kind == 1:
+            return [value(depth - 1) for _ in range(chance.randrange(4))]
+        if kind == 2:
+            return {name: value(depth - 1) for name in chance.sample(names[-9:], chance.randrange(4))}
+        return chance.choice([None, True, 7, 1.5, "", "text"])
+
+    expected, lines = [], []
+    for n in range(2000):
+        expected.append((n, chance.choice([*RESOURCE_SCHEMAS, "Claim"]), f"id-{n}"))
+        members = [(name, value(3)) for name in chance.sample(names[:-2], 6)]
+        members += zip(("resourceType", "id"), expected[-1][1:], strict=True)
+        lines.append(json.dumps(dict(chance.sample(members, len(members)))))
+    assert tuples(extract_records(texts(spark, lines)), "pos", "resource_type", "resource_id") == expected
+
+
+def test_an_entry_that_is_no_object_keeps_its_place_and_spoils_no_other(spark):
+    entries = [{"resource": {"id": "a"}}, "stray", None, [1], {}, {"resource": {"id": "b"}}]
+    body = json.dumps({"entry": entries, "resourceType": "Bundle"})
+    found = parse_resources(file_texts(frame(spark, "file_path string, body string", [("f", body)])))
+    assert tuples(found, "pos", "resource_id") == [(1, "a"), (6, "b")]
