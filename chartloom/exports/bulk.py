@@ -26,7 +26,7 @@ def export_by_type(
     """Replace `<output>/ndjson` with the resources of `types`, in files that a conversion can read.
 
     With `since`, only resources last updated after it are written. Returns, per type, how many were
-    exported, how many were unchanged, and how many could not be assessed for lack of a readable instant.
+    exported, how many were unchanged, and how many were left out for lack of a readable instant.
     """
     spark = deliveries.lines.sparkSession
     is_changed = "true" if since is None else is_after("doc.meta.lastUpdated", since)
@@ -38,8 +38,8 @@ def export_by_type(
     )
     # Counting while writing saves a second pass over all the JSON.
     tally = Observation()
-    assessed = resources.selectExpr("resource_type", "json", f"{is_changed} AS is_changed")
-    changed = assessed.observe(tally, *exprs(*tallies)).where("is_changed")
+    dated = resources.selectExpr("resource_type", "json", f"{is_changed} AS is_changed")
+    changed = dated.observe(tally, *exprs(*tallies)).where("is_changed")
     folder = f"{output}/ndjson"
     replacing(changed.selectExpr("resource_type", on_one_line("json")), ["resource_type"]).text(folder)
     name_parts(spark, folder, lambda resource_type, number: f"{resource_type}.{number}.ndjson")

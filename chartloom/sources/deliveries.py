@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartloom.functions.literals import literal
 from chartloom.functions.text import base_name
-from chartloom.operators.frames import conform
+from chartloom.operators.frames import conform, union_all, with_exprs
 from chartloom.operators.joins import lookup
 from chartloom.schemas.landing import LANDING_COLUMNS
-from chartloom.sources.database import Database, table_or_empty
+from chartloom.sources.database import Database, empty_table, table_or_empty
 from chartloom.sources.text_files import read_lines, read_whole_files
 
 _LANDING_TABLES = ("export_lines", "json_files")
@@ -70,10 +72,17 @@ class Deliveries:
 
 
 def read_download(spark: SparkSession, folder: str, download_id: int) -> DataFrame:
-    """An unpacked vocabulary download, in the layout of the landing table `vocab_lines`."""
-    return read_lines(spark, folder, "*.csv", separator=None).selectExpr(
-        f"{int(download_id)}L AS download_id",
-        f"{base_name('file_path')} AS file_name",
-        "line_no",
-        "line_text",
-    )
+    """The handful of files of an unpacked vocabulary download, in the layout of `vocab_lines`.
+
+    All that matters of a line's number here is whether it is the header's, so the others all get 2, which
+    spares a pass over the files. The header is the first row of the first block of a file's own scan.
+    """
+    line_no = "if(monotonically_increasing_id() = 0 AND _metadata.file_block_start = 0, 1L, 2L)"
+    files = [empty_table(spark, "vocab_lines")]
+    for uri in spark.read.text(str(folder), pathGlobFilter="*.csv", recursiveFileLookup=True).inputFiles():
+        path = unquote(uri)
+        lines = spark.read.text(path).selectExpr(f"{line_no} AS line_no", "value AS line_text")
+        files.append(
+            with_exprs(lines, download_id=f"{int(download_id)}L", file_name=base_name(literal(path)))
+        )
+    return union_all(files)

@@ -67,7 +67,7 @@ class IngestResources(StreamJob):
 class CurrentResources(StreamJob):
     """Keeps in `current` the newest version of every resource, in whatever order versions arrive."""
 
-    # The newest version wins, an undated one never; then the latest arrival, then the last in load order.
+    # The newest version wins, undated ones being oldest; then the latest arrival, then the last line.
     _RANKED = ("last_updated", "received_at", "file_path", "line_no", "version_id", "json")
 
     def __init__(self, source: Database, folder: str):

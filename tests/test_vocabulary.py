@@ -9,6 +9,7 @@ import pytest
 from chartloom.cli import main
 from chartloom.plans import vocabulary
 from chartloom.sources.database import Database
+from chartloom.sources.deliveries import read_download
 from chartloom.vocabulary.downloads import Downloads
 from chartloom.vocabulary.hierarchy import concept_sets
 from tests import clinic
@@ -54,6 +55,15 @@ def test_any_malformed_line_or_missing_file_refuses_the_whole_download(spark):
     ]
 
 
+def test_only_the_header_is_skipped_when_a_file_is_read_in_blocks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    files = download(*(concept_line(n) + "\r" for n in range(300)))
+    folder = clinic.write_files(tmp_path / "a + b 100%", files)
+    concepts = Downloads(read_download(session, folder, 1)).accepted_rows("concept")
+    assert tuples(concepts, "concept_id", "invalid_reason") == [(n, None) for n in range(300)]
+
+
 def test_the_commands_load_replace_refuse_and_top_up(spark, tmp_path, capsys):
     target = str(tmp_path / "vocabulary")
 
