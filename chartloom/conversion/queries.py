@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartloom.conversion import entities, issues
 from chartloom.conversion.facts import fact_records, fact_rows
 from chartloom.conversion.ledger import earliest_rejects
+from chartloom.conversion.records import extract_codes
 from chartloom.conversion.resources import LOAD_ORDER, link_keys, resource_texts
 from chartloom.conversion.run import Conversion
 from chartloom.conversion.visits import visit_rows
@@ -22,6 +23,7 @@ from chartloom.schemas.cdm import FACT_TABLES
 from chartloom.schemas.fhir import CLINICAL_TYPES, ENTITY_TYPES, FACT_TYPES
 from chartloom.sources.database import Database
 from chartloom.sources.deliveries import Deliveries
+from chartloom.sources.scratch import stage
 from chartloom.vocabulary import codes
 
 _MAPPED_COLUMNS = ("concept_id", "source_concept_id", "source_value", "type_concept_id", "start_date")
@@ -43,8 +45,9 @@ def reference_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The source and standard concept of every fact's code, whether or not the fact can load."""
-    conversion = _conversion(spark, folder, FACT_TYPES)
-    return codes.resolve_codes(conversion.records, conversion.code_map).select(
+    facts = stage(extract_codes(resource_texts(Deliveries.open(spark, folder))).drop("resource_id"), "codes")
+    in_use = facts.selectExpr("vocabulary_id", "source_value AS concept_code").distinct()
+    return codes.resolve_codes(facts, codes.code_map_for(in_use, Database(spark, folder))).select(
         *LOAD_ORDER, "resource_type", "code_system", "source_value", "vocabulary_id", *codes.RESOLUTION
     )
 

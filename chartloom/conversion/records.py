@@ -7,7 +7,8 @@ To map another type, declare its schema, add it here, and give it a route in `fa
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,7 @@ from chartloom.functions.dates import is_partial_date, written_date
 from chartloom.functions.literals import choose, literal, one_of
 from chartloom.functions.references import has_members, pointer_key, pointer_text
 from chartloom.functions.text import first_given, join_words
+from chartloom.operators.frames import with_exprs
 from chartloom.schemas.fhir import (
     ENTITY_TYPES,
     ETHNICITY_EXTENSIONS,
@@ -206,14 +208,42 @@ _FAULT = f"""CASE
 ORIGIN = ("file_path", "pos", "resource_type", "resource_id")
 
 
-def _members(types: Sequence[str]) -> dict[str, str]:
+def _members(sources: Mapping[str, Mapping[str, str]]) -> dict[str, str]:
+    """The members that the sources of some types read. The parser skips all others."""
     return {
-        member: "string" if member in _AMBIGUOUS_MEMBERS else kind
-        for resource_type in types
-        for member, kind in RESOURCE_SCHEMAS[resource_type].items()
+        member: "string" if member in _AMBIGUOUS_MEMBERS else RESOURCE_SCHEMAS[resource_type][member]
+        for resource_type, expressions in sources.items()
+        for member in re.findall(r"\bdoc\.(\w+)", " ".join(expressions.values()))
     }
 
 
+def _pick(texts: DataFrame, types: Sequence[str] | None, fields: Sequence[str]) -> DataFrame:
+    """Parse the texts of some types, or all, and replace `json` by the identity and the given fields."""
+    sources = {
+        name: {field: source for field, source in _SOURCES[name].items() if field in fields}
+        for name in types or MAPPED_TYPES
+    }
+    members = _members(sources)
+    resources = select_resources(texts, types, members) if types else parse_resources(texts, members)
+
+    def value(field: str) -> str:
+        by_type = {name: own[field] for name, own in sources.items() if field in own}
+        if field in _LINKS:
+            return pointer_text(choose("resource_type", by_type, "CAST(NULL AS variant)"))
+        return choose("resource_type", by_type, f"CAST(NULL AS {_VALUE_TYPES[field]})")
+
+    kept = [column for column in resources.columns if column not in ("json", "doc")]
+    return resources.selectExpr(*kept, *(f"{value(field)} AS {field}" for field in fields))
+
+
+def _with_vocabulary(rows: DataFrame) -> DataFrame:
+    return (
+        rows.selectExpr("*", f"{plain_system('code_system')} AS plain_system")
+        .selectExpr("*", f"{vocabulary_of('plain_system')} AS vocabulary_id")
+        .drop("plain_system")
+    )
+
+
 def extract_records(texts: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
     """One flat record per resource text, in batch or in a stream.
 
@@ -223,32 +253,29 @@ def extract_records(texts: DataFrame, types: Sequence[str] | None = None) -> Dat
     `kind` is entity, visit, fact or other. `fault` is what is wrong with the record taken by itself, if
     anything; whether its patient exists and where its code leads are decided later.
     """
-    mapped = types or MAPPED_TYPES
-    members = _members(mapped)
-    resources = select_resources(texts, types, members) if types else parse_resources(texts, members)
-
-    def source_of(field: str, kind: str) -> str:
-        sources = {name: _SOURCES[name][field] for name in mapped if field in _SOURCES[name]}
-        return choose("resource_type", sources, f"CAST(NULL AS {kind})")
-
-    kept = [column for column in texts.columns if column != "json"]
-    picked = resources.selectExpr(
-        *kept,
-        "resource_type",
-        "resource_id",
-        "malformed",
-        *(f"{pointer_text(source_of(link, 'variant'))} AS {link}" for link in _LINKS),
-        *(f"{source_of(field, kind)} AS {field}" for field, kind in _VALUE_TYPES.items()),
+    typed = _pick(texts, types, (*_LINKS, *_VALUE_TYPES)).selectExpr(
+        "*",
+        *(f"{pointer_key(link)} AS {link}_key" for link in _KEYED_LINKS),
+        f"{written_date('start_text')} AS start_date",
+        f"{written_date('end_text')} AS end_date",
+        f"{_KIND} AS kind",
     )
     return (
-        picked.selectExpr(
-            "*",
-            *(f"{pointer_key(link)} AS {link}_key" for link in _KEYED_LINKS),
-            f"{written_date('start_text')} AS start_date",
-            f"{written_date('end_text')} AS end_date",
-            f"{plain_system('code_system')} AS plain_system",
-            f"{_KIND} AS kind",
-        )
-        .selectExpr("*", f"{vocabulary_of('plain_system')} AS vocabulary_id", f"{_FAULT} AS fault")
-        .drop(*_KEYED_LINKS, "malformed", "is_excluded", "start_text", "end_text", "plain_system")
+        _with_vocabulary(typed)
+        .selectExpr("*", f"{_FAULT} AS fault")
+        .drop(*_KEYED_LINKS, "malformed", "is_excluded", "start_text", "end_text")
     )
+
+
+def extract_codes(texts: DataFrame) -> DataFrame:
+    """Just `code_system`, `source_value` and `vocabulary_id` of every fact, at far less cost than records."""
+    return _with_vocabulary(_pick(texts, FACT_TYPES, ("code_system", "source_value"))).drop("malformed")
+
+
+def extract_patient_keys(texts: DataFrame) -> DataFrame:
+    """Just the `patient_key` of every fact and Patient, and whether the latter `is_loadable`."""
+    return with_exprs(
+        _pick(texts, ("Patient", *FACT_TYPES), ("patient", "birth_text")),
+        patient_key=f"if(resource_type = 'Patient', resource_id, {pointer_key('patient')})",
+        is_loadable=f"resource_id IS NOT NULL AND {is_partial_date('birth_text')}",
+    ).drop("malformed", "patient", "birth_text")

@@ -15,6 +15,9 @@ from chartloom.operators.frames import exprs, repeat_rows, union_all
 
 # Joins of days with intervals compare only what lies in the same stretch of this many days.
 _BIN_DAYS = 1024
+# Dates before about 1950 share one stretch, as do those after about 2050, so that an interval with a
+# placeholder for an end is not copied thousands of times.
+_FIRST_BIN, _LAST_BIN = -8, 29
 
 
 def collapse_intervals(intervals: DataFrame, keys: Sequence[str], gap_days: int | str) -> DataFrame:
@@ -51,8 +54,12 @@ def collapse_intervals(intervals: DataFrame, keys: Sequence[str], gap_days: int
     )
 
 
+def _bin(day: str) -> str:
+    return f"greatest({_FIRST_BIN}, least({_LAST_BIN}, {day_bin(day, _BIN_DAYS)}))"
+
+
 def _binned(intervals: DataFrame) -> DataFrame:
-    bins = f"sequence({day_bin('start_date', _BIN_DAYS)}, {day_bin('end_date', _BIN_DAYS)})"
+    bins = f"sequence({_bin('start_date')}, {_bin('end_date')})"
     return intervals.selectExpr("*", f"explode({bins}) AS bin")
 
 
@@ -67,7 +74,7 @@ def earliest_cover(points: DataFrame, day: str, intervals: DataFrame, keys: Sequ
         .agg(*exprs("min(start_date) AS start_date"))
     ).selectExpr(*keys, "bin", "start_date AS cover_start", "end_date AS cover_end")
     return (
-        points.selectExpr("*", f"{day_bin(day, _BIN_DAYS)} AS bin")
+        points.selectExpr("*", f"{_bin(day)} AS bin")
         .join(covers, [*keys, "bin"])
         .where(f"{day} BETWEEN cover_start AND cover_end")
         .groupBy(*points.columns, "bin")
@@ -104,7 +111,7 @@ def count_overlapping_pairs(intervals: DataFrame, keys: Sequence[str]) -> DataFr
     shapes = intervals.groupBy(*keys, "start_date", "end_date").count()
     reversed_shapes = shapes.where("end_date < start_date").selectExpr(
         *keys,
-        f"{day_bin('end_date', _BIN_DAYS)} AS bin",
+        f"{_bin('end_date')} AS bin",
         "end_date AS low",
         "start_date AS high",
         "count AS n",

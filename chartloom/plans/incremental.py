@@ -9,6 +9,7 @@ the files in the order they were applied, and a person, visit or fact keeps its
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -110,14 +111,17 @@ class IncrementalCdm:
             records = AppendTable(self.spark, f"{self.folder}/records", dict(extracted.dtypes), ["kind"])
             fresh = records.write(batch, extracted)
 
-            self._others.write(batch, triage_others(fresh))
-            new_entities = self._add_entities(batch, fresh)
+            steps = [partial(self._add_entities, batch, fresh), partial(self._add_others, batch, fresh)]
+            new_entities, _ = run_together(self.spark, steps)
             new_visits = self._update_visits(batch, records, new_entities)
             self._update_facts(batch, records, new_entities, new_visits)
             self._update_periods_and_eras(batch)
             self.files.write(batch, paths)
         return True
 
+    def _add_others(self, batch: int, fresh: DataFrame) -> DataFrame:
+        return self._others.write(batch, triage_others(fresh))
+
     def _add_entities(self, batch: int, fresh: DataFrame) -> DataFrame:
         triaged = triage_entities(fresh, loaded=self._entities.read(before=batch))
         last_ids = _last_ids(self._entities, batch)
@@ -169,9 +173,12 @@ class IncrementalCdm:
         run_together(self.spark, [update_periods, update_eras])
 
     def _ledger(self, before: int, only: DataFrame | None = None) -> Ledger:
-        visits, facts = (table.read(before, only) for table in (self._visits, self._facts))
-        if only is not None:
-            visits, facts = stage(visits, "visits"), stage(facts, "facts")
+        """The state before a batch; with `only`, the visits and facts of those persons alone, written out."""
+
+        def read(table: UpsertTable) -> DataFrame:
+            return table.read(before) if only is None else stage(table.read(before, only), "concerned")
+
+        visits, facts = run_together(self.spark, [partial(read, self._visits), partial(read, self._facts)])
         entities, others = self._entities.read(before), self._others.read(before)
         return Ledger(entities, visits, facts, others, self._core_vocabulary["concept"])
 

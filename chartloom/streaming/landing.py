@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from chartloom.conversion.records import extract_records
+from chartloom.conversion.records import extract_codes, extract_patient_keys
 from chartloom.conversion.resources import line_texts, parse_resources
 from chartloom.functions.dates import instant, utc_day
 from chartloom.functions.ratios import percent
 from chartloom.operators.frames import exprs, union_all
 from chartloom.operators.joins import lookup
-from chartloom.schemas.fhir import FACT_TYPES, META
+from chartloom.schemas.fhir import META
 from chartloom.sources.batches import AppendTable, UpsertTable
 from chartloom.sources.database import Database
 from chartloom.sources.scratch import stage
@@ -120,14 +120,11 @@ class AwaitPatients(StreamJob):
 
     def prepare(self, streams: Streams) -> DataFrame:
         texts = _texts(streams).selectExpr("*", "json AS resource")
-        records = extract_records(texts, ["Patient", *FACT_TYPES])
-        return records.where("kind = 'fact' OR fault IS NULL").selectExpr(
-            *_LINE, "if(kind = 'fact', patient_key, resource_id) AS patient_key", "resource", "kind"
-        )
+        return extract_patient_keys(texts).drop("resource_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         key = ["patient_key"]
-        arrivals = batch.where("kind = 'entity'").selectExpr("patient_key", "received_at AS arrived_at")
+        arrivals = batch.where("is_loadable").selectExpr("patient_key", "received_at AS arrived_at")
         earliest = exprs("min(arrived_at) AS arrived_at")
         self.patients.fold(batch_id, arrivals, lambda rows: rows.groupBy(key).agg(*earliest))
 
@@ -135,7 +132,8 @@ class AwaitPatients(StreamJob):
         known = self.patients.read(before=batch_id)
         newcomers = arrivals.select(key).distinct().join(known, key, "left_anti")
         woken = lookup(self.held.read(before=batch_id), newcomers, key, "left_semi")
-        facts = lookup(batch.where("kind = 'fact'"), self.patients.read(before=batch_id + 1), key)
+        unlinked = batch.where("resource_type <> 'Patient'")
+        facts = lookup(unlinked, self.patients.read(before=batch_id + 1), key)
         self.released.write(batch_id, union_all([facts.where("arrived_at IS NOT NULL"), woken]))
         self.held.write(batch_id, facts.where("arrived_at IS NULL"))
 
@@ -165,7 +163,7 @@ class WatchUnmappedRates(StreamJob):
         self.rates = UpsertTable(self.spark, f"{self.folder}/rates", keys | counts, list(keys))
 
     def prepare(self, streams: Streams) -> DataFrame:
-        facts = extract_records(_texts(streams), FACT_TYPES)
+        facts = extract_codes(_texts(streams))
         return facts.selectExpr(
             f"{utc_day('received_at')} AS received_day", "resource_type", "vocabulary_id", "source_value"
         )

@@ -107,7 +107,7 @@ def system_coverage(facts: DataFrame, vocabulary: Tables) -> DataFrame:
 
 def changed_translations(facts: DataFrame, old_map: DataFrame, new_map: DataFrame) -> DataFrame:
     """The codes in use that two code maps translate differently, and how many facts carry each."""
-    usage = facts.selectExpr("vocabulary_id", "source_value AS concept_code").dropna()
+    usage = facts.selectExpr("vocabulary_id", "source_value AS concept_code")
     compared = usage.groupBy(*CODE_KEY).agg(*exprs("count(*) AS facts"))
     ids = []
     for age, codes in (("old", old_map), ("new", new_map)):

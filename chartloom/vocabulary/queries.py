@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.cohorts.definitions import STUDY_COHORTS
-from chartloom.conversion.records import extract_records
+from chartloom.conversion.records import extract_codes
 from chartloom.conversion.resources import resource_texts
 from chartloom.operators.frames import exprs
-from chartloom.schemas.fhir import FACT_TYPES
 from chartloom.sources.database import Database
 from chartloom.sources.deliveries import Deliveries
 from chartloom.studies.characterisation import concept_usage
@@ -17,7 +16,7 @@ from chartloom.vocabulary.downloads import Downloads
 
 
 def _delivered_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return extract_records(resource_texts(Deliveries.open(spark, folder)), FACT_TYPES)
+    return extract_codes(resource_texts(Deliveries.open(spark, folder)))
 
 
 def _topped_up(tables: Database, *names: str) -> dict[str, DataFrame]:

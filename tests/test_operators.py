@@ -80,7 +80,8 @@ def test_collapsed_parts_collapse_to_the_whole(spark):
 
 
 def test_earliest_cover_is_the_least_end_among_intervals_that_hold_the_day(spark):
-    intervals = random_intervals(2)
+    placeholders = [(0, -78_000, -77_000), (1, -78_000, 5), (2, 5, 2_900_000), (2, 31_000, 32_000)]
+    intervals = placeholders + random_intervals(2)
     points = {(key, edge + step) for key, *edges in intervals[:150] for edge in edges for step in (-1, 0, 1)}
     ends = {point: [e for k, s, e in intervals if k == point[0] and s <= point[1] <= e] for point in points}
     covered = earliest_cover(day_frame(spark, points), "day", interval_frame(spark, intervals), ["key"])
