@@ -67,7 +67,7 @@ def check(spark: SparkSession, args: Namespace) -> bool:
 def update(spark: SparkSession, args: Namespace) -> bool:
     """Apply newly landed files to a CDM that is kept up to date."""
     cdm = IncrementalCdm(spark, args.state, conversion.open_vocabulary(spark, args.vocabulary))
-    if cdm.update(Deliveries.open(spark, args.source)):
+    if cdm.update(Deliveries.open(spark, args.source, seen=cdm.files.read())):
         latest = cdm.history().where(f"update = {len(cdm.files.batches())}")
         _show("this update", latest.orderBy("destination"))
     else:

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.functions.literals import ddl
+from chartloom.functions.literals import ddl, literal
 
 _COPIES_PER_CHUNK = 100_000
 
@@ -44,6 +44,15 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: Mappin
     return table if records else table.limit(0)
 
 
+def within_range_of(values: DataFrame, column: str) -> str:
+    """Whether `column` lies between the least and the greatest value of a one-column frame, as SQL.
+
+    Unlike a join with the values, such a filter reaches the scan and lets it skip whole files.
+    """
+    low, high = values.toDF("value").selectExpr("min(value)", "max(value)").first()
+    return f"{column} >= {literal(low)} AND {column} <= {literal(high)}"
+
+
 def repeat_rows(rows: DataFrame, times: str, spread_by: Sequence[str] = ()) -> DataFrame:
     """Each row as often as the column `times` says (at least once), numbered from 1 in `copy`.
 

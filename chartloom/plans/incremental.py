@@ -100,14 +100,18 @@ class IncrementalCdm:
         self._eras = UpsertTable(spark, f"{folder}/eras", _ERA_COLUMNS, _ERA_KEY)
 
     def update(self, deliveries: Deliveries) -> bool:
-        """Apply the files that have not been applied yet. Returns whether there were any."""
+        """Apply the files that have not been applied yet. Returns whether there were any.
+
+        Files are known by their path, so deliveries must always be opened at the same root.
+        """
         batch = len(self.files.batches())
         with scratch_scope(self.spark):
-            news = deliveries.without(self.files.read()) if batch else deliveries
-            paths = stage(news.source_paths(), "paths")
+            paths = stage(
+                deliveries.source_paths().join(self.files.read(), "file_path", "left_anti"), "paths"
+            )
             if paths.isEmpty():
                 return False
-            extracted = extract_records(resource_texts(news))
+            extracted = extract_records(resource_texts(deliveries.only(paths) if batch else deliveries))
             records = AppendTable(self.spark, f"{self.folder}/records", dict(extracted.dtypes), ["kind"])
             fresh = records.write(batch, extracted)
 

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.functions.literals import literal
 from chartloom.functions.text import base_name
-from chartloom.operators.frames import conform, union_all, with_exprs
+from chartloom.operators.frames import conform, union_all, with_exprs, within_range_of
 from chartloom.operators.joins import lookup
 from chartloom.schemas.landing import LANDING_COLUMNS
 from chartloom.sources.database import Database, empty_table, table_or_empty
-from chartloom.sources.text_files import read_lines, read_whole_files
+from chartloom.sources.text_files import TextFiles
 
 _LANDING_TABLES = ("export_lines", "json_files")
 
@@ -34,13 +34,13 @@ class Deliveries:
         return cls(*(table_or_empty(spark, landed, name) for name in _LANDING_TABLES))
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> Deliveries:
+    def from_folder(cls, spark: SparkSession, folder: str, seen: DataFrame | None = None) -> Deliveries:
         """Every `.ndjson` and `.json` file at any depth. Manifests and search pages are told by name."""
         kind = f"""CASE
             WHEN {base_name("file_path")} = 'manifest.json' THEN 'manifest'
             WHEN file_path RLIKE {_SEARCH_PAGE} THEN 'search_page'
             ELSE 'source' END"""
-        files = read_whole_files(spark, folder, "*.json").selectExpr(
+        files = TextFiles(spark, folder, "*.json", seen).bodies().selectExpr(
             "*",
             f"{kind} AS kind",
             *(
@@ -48,23 +48,28 @@ class Deliveries:
                 for group, name in enumerate(("search_patient", "search_type", "page_no"), start=1)
             ),
         )
-        return cls(read_lines(spark, folder, "*.ndjson"), conform(files, LANDING_COLUMNS["json_files"]))
+        lines = TextFiles(spark, folder, "*.ndjson", seen).lines()
+        return cls(lines, conform(files, LANDING_COLUMNS["json_files"]))
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> Deliveries:
-        """The landing tables in `folder` if it has them, else its raw files."""
+    def open(cls, spark: SparkSession, folder: str, seen: DataFrame | None = None) -> Deliveries:
+        """The landing tables in `folder` if it has them, else its raw files.
+
+        Files whose `file_path` is in `seen` may be left out, to save reading them.
+        """
         has_tables = any(name in Database(spark, folder) for name in _LANDING_TABLES)
-        return cls.from_tables(spark, folder) if has_tables else cls.from_folder(spark, folder)
+        return cls.from_tables(spark, folder) if has_tables else cls.from_folder(spark, folder, seen)
 
     @property
     def source_files(self) -> DataFrame:
         """The JSON files that hold records to convert."""
         return self.files.where("kind = 'source'")
 
-    def without(self, paths: DataFrame) -> Deliveries:
-        """All but the files that `paths` names as `file_path`."""
-        lines, files = (lookup(rows, paths, ["file_path"], "left_anti") for rows in (self.lines, self.files))
-        return Deliveries(lines, files)
+    def only(self, paths: DataFrame) -> Deliveries:
+        """Just the files that `paths` names as `file_path`."""
+        in_range = within_range_of(paths, "file_path")
+        lines, files = (rows.where(in_range) for rows in (self.lines, self.files))
+        return Deliveries(*(lookup(rows, paths, ["file_path"], "left_semi") for rows in (lines, files)))
 
     def source_paths(self) -> DataFrame:
         """The distinct `file_path` of every file with records, readable or not."""

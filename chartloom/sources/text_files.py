@@ -6,67 +6,82 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.operators.frames import exprs, literal_table
+from chartloom.operators.frames import exprs, literal_table, within_range_of
 from chartloom.operators.joins import lookup
 from chartloom.sources.filesystem import Location
 from chartloom.sources.scratch import stage
 
 
-def _relative_path(spark: SparkSession, folder: str, uri: str) -> str:
-    """The path below `folder` that a file's URI names. In a URI a plus sign is not a space."""
-    decoded = f"url_decode(replace(regexp_replace({uri}, '^[^/]+:(//[^/]*)?', ''), '+', '%2B'))"
-    return f"substr({decoded}, {len(Location(spark, folder).absolute_path().rstrip('/')) + 2})"
+class TextFiles:
+    """The files at any depth of `folder` whose name matches `pattern`, known by their path below it.
 
+    `seen` may list, as `file_path`, files that the caller has no use for. Most of them are then not read.
+    """
 
-def read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """(file_path, line_no, line_text, received_at) for every line of the files that match `pattern`.
+    def __init__(self, spark: SparkSession, folder: str, pattern: str, seen: DataFrame | None = None):
+        location = Location(spark, folder)
+        location.require_readable_names()
+        self._spark = spark
+        self._folder = str(folder)
+        self._prefix_length = len(location.absolute_path().rstrip("/")) + 1
+        self._options = {"pathGlobFilter": pattern, "recursiveFileLookup": True}
+        self._own_path = self._path_of("_metadata.file_path")
+        self._is_wanted = "true"
+        if seen is not None:
+            unseen = self._listing().join(seen, "file_path", "left_anti")
+            self._is_wanted = within_range_of(unseen, self._own_path)
 
-    Large files are read in parallel blocks. A line's number is its place in its block plus the lines
-    of the file's earlier blocks, so no file passes through one task.
-    """
-    Location(spark, folder).require_readable_names()
-    scan = spark.read.text(str(folder), lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
-    lines = stage(
-        scan.selectExpr(
+    def _path_of(self, uri: str) -> str:
+        """The path below the folder that a file's URI names. In a URI a plus sign is not a space."""
+        decoded = f"url_decode(replace(regexp_replace({uri}, '^[^/]+:(//[^/]*)?', ''), '+', '%2B'))"
+        return f"substr({decoded}, {self._prefix_length + 1})"
+
+    def _scan(self, file_format: str, **options: str | bool) -> DataFrame:
+        scan = self._spark.read.load(self._folder, file_format, **self._options, **options)
+        return scan.where(self._is_wanted)
+
+    def _listing(self) -> DataFrame:
+        """The `file_path` of every file that Spark lists, which unlike a scan includes the empty ones."""
+        uris = self._spark.read.load(self._folder, "text", **self._options).inputFiles()
+        listed = literal_table(self._spark, zip(uris), {"uri": "string"})
+        return listed.selectExpr(f"{self._path_of('uri')} AS file_path")
+
+    def lines(self) -> DataFrame:
+        """(file_path, line_no, line_text, received_at) for every line.
+
+        Large files are read in parallel blocks. A line's number is its place in its block plus the lines
+        of the file's earlier blocks, so no file passes through one task.
+        """
+        placed = self._scan("text", lineSep="\n").selectExpr(
             "_metadata.file_path AS uri",
             "_metadata.file_block_start AS block",
             "_metadata.file_modification_time AS received_at",
             "monotonically_increasing_id() AS place",
             "value AS line_text",
-        ),
-        "lines",
-    )
-    blocks = (
-        lines.groupBy("uri", "block")
-        .agg(*exprs("min(place) AS first_place", "count(*) AS n"))
-        .selectExpr(
-            "uri",
-            "block",
-            f"{_relative_path(spark, folder, 'uri')} AS file_path",
-            "sum(n) OVER (PARTITION BY uri ORDER BY block) - n - first_place + 1 AS shift",
         )
-    )
-    numbered = lookup(lines, blocks, ["uri", "block"], "inner")
-    return numbered.selectExpr("file_path", "place + shift AS line_no", "line_text", "received_at")
-
-
-def read_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """(file_path, body, received_at) for every file that matches `pattern`, empty ones included."""
-    Location(spark, folder).require_readable_names()
-    options = {"pathGlobFilter": pattern, "recursiveFileLookup": True}
-    scan = spark.read.text(str(folder), wholetext=True, **options)
-    files = scan.selectExpr(
-        f"{_relative_path(spark, folder, '_metadata.file_path')} AS file_path",
-        "value AS body",
-        "_metadata.file_modification_time AS received_at",
-    )
-    # A scan passes over empty files in silence, but an empty delivery is a fault worth reporting.
-    # They are the listed files that a scan of paths alone, which reads no content, does not return.
-    path_of_uri = f"{_relative_path(spark, folder, 'uri')} AS file_path"
-    listed = literal_table(spark, [(uri,) for uri in scan.inputFiles()], {"uri": "string"})
-    scanned = spark.read.load(str(folder), "binaryFile", **options).selectExpr("_metadata.file_path AS uri")
-    empty = listed.selectExpr(path_of_uri).join(scanned.selectExpr(path_of_uri), "file_path", "left_anti")
-    return files.unionByName(empty.selectExpr("*", "'' AS body", "current_timestamp() AS received_at"))
+        lines = stage(placed, "lines")
+        shift = "sum(n) OVER (PARTITION BY uri ORDER BY block) - n - first_place + 1"
+        blocks = (
+            lines.groupBy("uri", "block")
+            .agg(*exprs("min(place) AS first_place", "count(*) AS n"))
+            .selectExpr("uri", "block", f"{self._path_of('uri')} AS file_path", f"{shift} AS shift")
+        )
+        numbered = lookup(lines, blocks, ["uri", "block"], "inner")
+        return numbered.selectExpr("file_path", "place + shift AS line_no", "line_text", "received_at")
+
+    def bodies(self) -> DataFrame:
+        """(file_path, body, received_at) for every file.
+
+        A scan passes over empty files in silence, but an empty delivery is a fault worth reporting. They are
+        the listed files that a scan of paths alone, which reads no content, does not return.
+        """
+        file_path = f"{self._own_path} AS file_path"
+        filled = self._scan("text", wholetext=True).selectExpr(
+            file_path, "value AS body", "_metadata.file_modification_time AS received_at"
+        )
+        scanned = self._spark.read.load(self._folder, "binaryFile", **self._options).selectExpr(file_path)
+        empty = self._listing().join(scanned, "file_path", "left_anti")
+        return filled.union(empty.selectExpr("file_path", "''", "current_timestamp()"))
 
 
 def name_parts(spark: SparkSession, folder: str, name: Callable[[str, int], str]) -> None:

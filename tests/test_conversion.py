@@ -15,10 +15,10 @@ from chartloom.plans.convert import Release, convert
 from chartloom.schemas.cdm import CDM_FIELDS, FACT_TABLES
 from chartloom.sources.database import Database
 from chartloom.sources.deliveries import Deliveries
-from chartloom.sources.text_files import read_lines
+from chartloom.sources.text_files import TextFiles
 from tests import clinic
 from tests.clinic import bundle, coded, encounter, fact, patient, ref, resource
-from tests.support import Sql, assert_same_rows, day, tuples
+from tests.support import Sql, assert_same_rows, day, frame, tuples
 
 RACE = "http://hl7.org/fhir/us/core/StructureDefinition/us-core-race"
 ETHNICITY = "http://profile.example/us-core-ethnicity"
@@ -413,11 +413,25 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     lines = ["" if n % 7 == 0 else f"line {n}\r" for n in range(1, 1500)]
     folder = clinic.write_files(tmp_path, {"big.ndjson": lines, "small.ndjson": ["x"]})
-    read = read_lines(session, folder, "*.ndjson")
+    read = TextFiles(session, folder, "*.ndjson").lines()
     expected = [("big.ndjson", *numbered) for numbered in enumerate(lines, 1)] + [("small.ndjson", 1, "x")]
     assert tuples(read, "file_path", "line_no", "line_text") == expected
 
 
+def test_files_seen_before_are_not_read_again(spark, tmp_path):
+    files = {"e1/a.ndjson": ["{}"], "e1/b.json": {}, "e2 +/a.ndjson": ["{}", "{}"], "e2 +/b.json": {}}
+    folder = clinic.write_files(tmp_path, files)
+
+    def unread(*seen):
+        deliveries = Deliveries.open(spark, folder, frame(spark, "file_path string", zip(seen)))
+        return tuples(resource_texts(deliveries), "file_path", "pos")
+
+    assert unread("e1/a.ndjson", "e1/b.json") == [
+        ("e2 +/a.ndjson", 1), ("e2 +/a.ndjson", 2), ("e2 +/b.json", 1)
+    ]
+    assert unread(*files) == []
+
+
 def test_selecting_a_type_finds_it_however_it_is_escaped(spark):
     patients = select_resources(resource_texts(clinic.deliver(spark, FILES)), ["Patient"])
     found = {identity for (identity,) in tuples(patients, "resource_id")}
