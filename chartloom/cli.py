@@ -14,8 +14,8 @@ from chartloom import commands
 from chartloom.cohorts.definitions import COHORTS_BY_NAME, STUDY_COHORTS
 from chartloom.plans.convert import Release
 from chartloom.queries import all_queries
+from chartloom.runtime.session import get_session
 from chartloom.schemas.fhir import MAPPED_TYPES
-from chartloom.session import get_session
 
 
 def _folder(purpose: str) -> dict:

@@ -15,9 +15,9 @@ from chartloom.cohorts.stages import matching_events, of_age
 from chartloom.operators.frames import exprs, literal_table, repeat_rows, union_all, with_exprs
 from chartloom.operators.intervals import count_nearby
 from chartloom.operators.joins import prune
+from chartloom.runtime.scratch import stage
 from chartloom.schemas.cdm import EventTable
 from chartloom.sources.database import Tables
-from chartloom.sources.scratch import stage
 
 # A rule takes entry days and the CDM, and returns the (person_id, start_date) that meet it.
 Rule = Callable[[DataFrame, Tables], DataFrame]

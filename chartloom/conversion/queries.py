@@ -19,11 +19,11 @@ from chartloom.conversion.run import Conversion
 from chartloom.conversion.visits import visit_rows
 from chartloom.plans.deliveries import stage_resources
 from chartloom.quality import mapping, tracing
+from chartloom.runtime.scratch import stage
 from chartloom.schemas.cdm import FACT_TABLES
 from chartloom.schemas.fhir import CLINICAL_TYPES, ENTITY_TYPES, FACT_TYPES
 from chartloom.sources.database import Database
 from chartloom.sources.deliveries import Deliveries
-from chartloom.sources.scratch import stage
 from chartloom.vocabulary import codes
 
 _MAPPED_COLUMNS = ("concept_id", "source_concept_id", "source_value", "type_concept_id", "start_date")

@@ -14,14 +14,14 @@ from chartloom.conversion.ledger import Ledger, triage_others
 from chartloom.conversion.records import extract_records
 from chartloom.conversion.resources import LOAD_ORDER, resource_texts
 from chartloom.conversion.visits import link_staff_and_site, triage_visits
-from chartloom.operators.concurrency import run_together
 from chartloom.operators.frames import with_exprs
 from chartloom.operators.joins import lookup
 from chartloom.operators.numbering import number_rows
+from chartloom.runtime.concurrency import run_together
+from chartloom.runtime.scratch import stage
 from chartloom.schemas.vocabulary import CORE_TABLES
 from chartloom.sources.database import Tables, table_or_empty
 from chartloom.sources.deliveries import Deliveries
-from chartloom.sources.scratch import stage
 from chartloom.vocabulary.codes import code_map_for
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.derived import eras, periods
+from chartloom.runtime.scratch import stage
 from chartloom.sources.database import Database
-from chartloom.sources.scratch import stage
 
 
 def derive_observation_periods(spark: SparkSession, folder: str) -> DataFrame:

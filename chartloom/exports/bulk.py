@@ -12,9 +12,9 @@ from chartloom.functions.dates import is_after
 from chartloom.functions.literals import literal
 from chartloom.functions.text import on_one_line
 from chartloom.operators.frames import exprs, literal_table
+from chartloom.runtime.filesystem import replacing
 from chartloom.schemas.fhir import MAPPED_TYPES, META
 from chartloom.sources.deliveries import Deliveries
-from chartloom.sources.filesystem import replacing
 from chartloom.sources.text_files import name_parts
 
 _COUNTS = {"exported": "is_changed", "unchanged": "NOT is_changed", "undated": "is_changed IS NULL"}

@@ -8,13 +8,13 @@ from chartloom.conversion.resources import LOAD_ORDER, resource_texts, select_re
 from chartloom.functions.literals import one_of, translate
 from chartloom.functions.references import nested_targets, pointer_key, pointer_text
 from chartloom.functions.text import on_one_line
-from chartloom.operators.concurrency import run_together
 from chartloom.operators.frames import exprs, union_all
 from chartloom.operators.joins import lookup
+from chartloom.runtime.concurrency import run_together
+from chartloom.runtime.filesystem import replacing
+from chartloom.runtime.scratch import stage
 from chartloom.schemas.fhir import CLINICAL_TYPES, REFERENCE, RESOURCE_SCHEMAS, SHARED_TYPES
 from chartloom.sources.deliveries import Deliveries
-from chartloom.sources.filesystem import replacing
-from chartloom.sources.scratch import stage
 from chartloom.sources.text_files import name_parts
 
 # A Bundle of up to this size is assembled in memory and written as one line.

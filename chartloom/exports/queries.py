@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from chartloom.conversion.resources import parse_resources, resource_texts
 from chartloom.exports import audits, bulk, bundles
 from chartloom.plans.deliveries import reconcile_exports
+from chartloom.runtime.scratch import scratch_path
 from chartloom.sources.database import Database
 from chartloom.sources.deliveries import Deliveries
-from chartloom.sources.scratch import scratch_path
 
 START_OF_2020 = datetime(2020, 1, 1, tzinfo=UTC)
 

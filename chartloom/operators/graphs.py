@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from chartloom.operators.frames import exprs
 from chartloom.operators.joins import lookup
-from chartloom.sources.scratch import stage
+from chartloom.runtime.scratch import stage
 
 
 def _extended(paths: DataFrame, onward: DataFrame) -> DataFrame:

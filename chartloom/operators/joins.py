@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.operators.sizes import fits_broadcast, is_plain_scan
-from chartloom.sources.scratch import stage
+from chartloom.runtime.scratch import stage
 
 
 def _measured(table: DataFrame) -> tuple[DataFrame, bool]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from chartloom.functions.literals import choose
 from chartloom.operators.frames import exprs
-from chartloom.sources.scratch import stage
+from chartloom.runtime.scratch import stage
 
 
 def number_rows(

@@ -14,22 +14,27 @@ from pyspark.sql import DataFrame
 from chartloom.cohorts import generate, inclusion
 from chartloom.cohorts.definitions import Cohort
 from chartloom.functions.literals import ddl, one_of
-from chartloom.operators.concurrency import run_together
 from chartloom.operators.frames import conform, with_exprs
+from chartloom.runtime.concurrency import run_together
+from chartloom.runtime.filesystem import Location, replacing
+from chartloom.runtime.scratch import stage
 from chartloom.sources.database import DECLARED_COLUMNS, Database, Tables
-from chartloom.sources.scratch import stage
+
+
+def _own_folder(results: Database, table: str, cohort_id: int) -> str:
+    return f"{results.path(table)}/cohort_definition_id={cohort_id}"
 
 
 def read_results(results: Database, table: str, cohort_id: int | None = None) -> DataFrame:
     """The `cohort` table or one of the statistics tables, for all cohorts or for one."""
-    folder = results.path(table) + ("" if cohort_id is None else f"/cohort_definition_id={cohort_id}")
+    folder = results.path(table) if cohort_id is None else _own_folder(results, table, cohort_id)
     return results.spark.read.schema(ddl(DECLARED_COLUMNS[table])).parquet(folder, recursiveFileLookup=True)
 
 
 def replace_results(results: Database, table: str, cohort_id: int, rows: DataFrame) -> DataFrame:
     """Replace one cohort's rows in a table, and return them as written."""
     rows = conform(with_exprs(rows, cohort_definition_id=str(cohort_id)), DECLARED_COLUMNS[table])
-    rows.write.parquet(f"{results.path(table)}/cohort_definition_id={cohort_id}", mode="overwrite")
+    replacing(rows).parquet(_own_folder(results, table, cohort_id))
     results.refresh(table)
     return read_results(results, table, cohort_id)
 
@@ -57,11 +62,12 @@ def _require_own_folders(results: Database, cohort_ids: Sequence[int]) -> None:
 
 
 def write_cohorts(cdm: Tables, results: Database, cohorts: Sequence[Cohort]) -> DataFrame:
-    """Generate the cohorts, with attrition statistics for those that have rules, and return their sizes."""
+    """Generate the cohorts, with attrition for those that have or had rules, and return their sizes."""
 
     def write(cohort: Cohort) -> None:
         entries = generate.entry_days(cdm, cohort)
-        if cohort.rules:
+        earlier_statistics = _own_folder(results, "cohort_inclusion_result", cohort.cohort_id)
+        if cohort.rules or Location(results.spark, earlier_statistics).exists():
             entries = stage(entries, "entries")
             write_attrition(results, cohort, entries)
         replace_results(results, "cohort", cohort.cohort_id, generate.cohort_rows(entries, cohort))

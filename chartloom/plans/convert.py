@@ -14,10 +14,10 @@ from chartloom.conversion.ledger import Ledger, earliest_rejects, health_system_
 from chartloom.conversion.run import Conversion
 from chartloom.derived import eras, periods
 from chartloom.functions.literals import literal, one_of
-from chartloom.operators.concurrency import run_together
 from chartloom.operators.frames import exprs, literal_table, union_all
 from chartloom.quality import builtin
 from chartloom.quality.mapping import unmapped_rates
+from chartloom.runtime.concurrency import run_together
 from chartloom.schemas.cdm import CDM_COLUMNS, EVENT_TABLES
 from chartloom.schemas.concepts import CDM_VERSION_5_4
 from chartloom.schemas.fhir import MAPPED_TYPES

@@ -7,12 +7,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.operators.concurrency import run_together
 from chartloom.quality import dashboard
 from chartloom.quality.catalogue import Catalogue
+from chartloom.runtime.concurrency import run_together
+from chartloom.runtime.scratch import stage
 from chartloom.schemas.cdm import CORE_EVENT_TABLES, EVENT_TABLES
 from chartloom.sources.database import Tables
-from chartloom.sources.scratch import stage
 
 
 def save_results(results: DataFrame, folder: str) -> None:

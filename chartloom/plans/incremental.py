@@ -21,17 +21,17 @@ from chartloom.conversion.resources import LOAD_ORDER, resource_texts
 from chartloom.conversion.visits import link_staff_and_site, triage_visits, with_staff_keys
 from chartloom.derived import eras, periods
 from chartloom.derived.events import pooled_events
-from chartloom.operators.concurrency import run_together
 from chartloom.operators.frames import exprs, union_all, with_exprs
 from chartloom.operators.joins import lookup
 from chartloom.operators.numbering import number_rows
 from chartloom.plans import convert
+from chartloom.runtime.concurrency import run_together
+from chartloom.runtime.scratch import scratch_scope, stage
 from chartloom.schemas.ledger import ENTITY_COLUMNS, FACT_COLUMNS, OUTCOME_COLUMNS, VISIT_COLUMNS
 from chartloom.schemas.vocabulary import CORE_TABLES
 from chartloom.sources.batches import AppendTable, UpsertTable
 from chartloom.sources.database import Database, Tables, table_or_empty
 from chartloom.sources.deliveries import Deliveries
-from chartloom.sources.scratch import scratch_scope, stage
 from chartloom.vocabulary.codes import code_map_for
 
 _EVENT_KEY = ("person_id", *LOAD_ORDER)

@@ -16,9 +16,9 @@ from chartloom.plans.dashboard import run_dashboard
 from chartloom.quality import dashboard
 from chartloom.quality.common import REPORT_DATE
 from chartloom.quality.mapping import mapping_profile
+from chartloom.runtime.scratch import scratch_path
 from chartloom.sources.database import Database
 from chartloom.sources.deliveries import Deliveries
-from chartloom.sources.scratch import scratch_path
 from chartloom.vocabulary.downloads import Downloads
 
 

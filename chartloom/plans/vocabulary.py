@@ -11,12 +11,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from chartloom.operators.concurrency import run_together
 from chartloom.operators.frames import conform, exprs, union_all, with_exprs
 from chartloom.operators.joins import lookup
+from chartloom.runtime.concurrency import run_together
+from chartloom.runtime.filesystem import Location, replacing
 from chartloom.schemas.vocabulary import REQUIRED_TABLES, VOCABULARY_COLUMNS
 from chartloom.sources.database import Database, Tables, table_or_empty
-from chartloom.sources.filesystem import Location, replacing
 from chartloom.vocabulary.downloads import Downloads
 from chartloom.vocabulary.profile import largest_vocabularies
 from chartloom.vocabulary.top_up import additions

@@ -20,9 +20,9 @@ from chartloom.functions.ratios import percent
 from chartloom.operators.frames import exprs, union_all, with_exprs
 from chartloom.quality import common
 from chartloom.quality.checks import COMPLETENESS, PLAUSIBILITY, Check, CoverageTest, Test, labels, measure
+from chartloom.runtime.scratch import stage
 from chartloom.schemas.cdm import CORE_EVENT_TABLES, EventTable
 from chartloom.sources.database import Tables
-from chartloom.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 

@@ -7,14 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.derived import eras
-from chartloom.operators.concurrency import run_together
 from chartloom.operators.frames import exprs
 from chartloom.quality import anomalies, builtin, catalogue, dashboard, tracing
 from chartloom.quality.checks import PLAUSIBILITY, Check, measure
 from chartloom.quality.common import REPORT_DATE, beyond, date_fields
+from chartloom.runtime.concurrency import run_together
+from chartloom.runtime.scratch import stage
 from chartloom.schemas.cdm import CORE_EVENT_TABLES
 from chartloom.sources.database import Database
-from chartloom.sources.scratch import stage
 
 
 def check_persons(spark: SparkSession, folder: str, today: date = REPORT_DATE) -> DataFrame:

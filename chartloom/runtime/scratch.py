@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.sources.filesystem import OwnFolder
+from chartloom.runtime.filesystem import OwnFolder
 
 _run_folders: dict[tuple[str, str], OwnFolder] = {}
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)

@@ -1 +1 @@
-"""Reading and writing: table folders, folders of raw files, and scratch space."""
+"""Reading and writing: table folders, folders of raw files, and tables that grow by batches."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartloom.functions.literals import ddl
 from chartloom.operators.frames import conform, literal_table, union_all
 from chartloom.operators.joins import lookup
-from chartloom.sources.filesystem import Location, replacing
+from chartloom.runtime.filesystem import Location, replacing
 
 # A batch counts once its folder has the success marker, which a cluster may have switched off.
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"

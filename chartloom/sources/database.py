@@ -8,14 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.functions.literals import ddl
-from chartloom.operators.concurrency import run_together
 from chartloom.operators.frames import conform, literal_table
+from chartloom.runtime.concurrency import run_together
+from chartloom.runtime.filesystem import Location, replacing
+from chartloom.runtime.scratch import scratch_path
 from chartloom.schemas.cdm import CDM_COLUMNS
 from chartloom.schemas.landing import LANDING_COLUMNS
 from chartloom.schemas.reports import REPORT_COLUMNS
 from chartloom.schemas.vocabulary import VOCABULARY_COLUMNS
-from chartloom.sources.filesystem import Location, replacing
-from chartloom.sources.scratch import scratch_path
 
 # Jobs take their inputs as tables by name: a `Database`, or a plain dict of DataFrames.
 Tables = Mapping[str, DataFrame]

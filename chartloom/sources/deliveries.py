@@ -40,14 +40,11 @@ class Deliveries:
             WHEN {base_name("file_path")} = 'manifest.json' THEN 'manifest'
             WHEN file_path RLIKE {_SEARCH_PAGE} THEN 'search_page'
             ELSE 'source' END"""
-        files = TextFiles(spark, folder, "*.json", seen).bodies().selectExpr(
-            "*",
-            f"{kind} AS kind",
-            *(
-                f"nullif(regexp_extract(file_path, {_SEARCH_PAGE}, {group}), '') AS {name}"
-                for group, name in enumerate(("search_patient", "search_type", "page_no"), start=1)
-            ),
-        )
+        search = [
+            f"nullif(regexp_extract(file_path, {_SEARCH_PAGE}, {group}), '') AS {name}"
+            for group, name in enumerate(("search_patient", "search_type", "page_no"), start=1)
+        ]
+        files = TextFiles(spark, folder, "*.json", seen).bodies().selectExpr("*", f"{kind} AS kind", *search)
         lines = TextFiles(spark, folder, "*.ndjson", seen).lines()
         return cls(lines, conform(files, LANDING_COLUMNS["json_files"]))
 
@@ -87,7 +84,5 @@ def read_download(spark: SparkSession, folder: str, download_id: int) -> DataFra
     for uri in spark.read.text(str(folder), pathGlobFilter="*.csv", recursiveFileLookup=True).inputFiles():
         path = unquote(uri)
         lines = spark.read.text(path).selectExpr(f"{line_no} AS line_no", "value AS line_text")
-        files.append(
-            with_exprs(lines, download_id=f"{int(download_id)}L", file_name=base_name(literal(path)))
-        )
-    return union_all(files)
+        files.append(with_exprs(lines, file_name=base_name(literal(path))))
+    return with_exprs(union_all(files), download_id=f"{int(download_id)}L")

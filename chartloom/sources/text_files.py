@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.operators.frames import exprs, literal_table, within_range_of
 from chartloom.operators.joins import lookup
-from chartloom.sources.filesystem import Location
-from chartloom.sources.scratch import stage
+from chartloom.runtime.filesystem import Location
+from chartloom.runtime.scratch import stage
 
 
 class TextFiles:

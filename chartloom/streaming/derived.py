@@ -11,10 +11,10 @@ from chartloom.derived.events import events_of
 from chartloom.derived.periods import PERIOD_SOURCES, SPAN_COLUMNS, event_spans
 from chartloom.operators.frames import union_all
 from chartloom.operators.intervals import collapse_intervals
+from chartloom.runtime.scratch import stage
 from chartloom.schemas.cdm import CDM_COLUMNS, DRUG
 from chartloom.sources.batches import AppendTable, UpsertTable
 from chartloom.sources.database import Database
-from chartloom.sources.scratch import stage
 from chartloom.streaming.job import StreamJob, Streams
 
 

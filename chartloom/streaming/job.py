@@ -8,8 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from chartloom.runtime.scratch import scratch_scope
 from chartloom.sources.database import Database
-from chartloom.sources.scratch import scratch_scope
 
 Streams = Callable[[str], DataFrame]
 

@@ -10,10 +10,10 @@ from chartloom.functions.dates import instant, utc_day
 from chartloom.functions.ratios import percent
 from chartloom.operators.frames import exprs, union_all
 from chartloom.operators.joins import lookup
+from chartloom.runtime.scratch import stage
 from chartloom.schemas.fhir import META
 from chartloom.sources.batches import AppendTable, UpsertTable
 from chartloom.sources.database import Database
-from chartloom.sources.scratch import stage
 from chartloom.streaming.job import StreamJob, Streams
 from chartloom.vocabulary.codes import code_map, resolve_codes
 

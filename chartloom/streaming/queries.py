@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartloom.runtime.scratch import scratch_path
 from chartloom.sources.database import Database
-from chartloom.sources.scratch import scratch_path
 from chartloom.streaming import derived, landing
 
 

@@ -17,13 +17,13 @@ from chartloom.cohorts.stages import matching_events, under_observation
 from chartloom.derived.eras import ingredient_exposures, ingredients_by_product
 from chartloom.derived.events import events_of
 from chartloom.functions.literals import one_of
-from chartloom.operators.concurrency import run_together
 from chartloom.operators.frames import exprs, literal_table, union_all, with_exprs
 from chartloom.operators.joins import lookup, prune
+from chartloom.runtime.concurrency import run_together
+from chartloom.runtime.scratch import stage
 from chartloom.schemas.cdm import CONDITION
 from chartloom.schemas.concepts import HYDROCHLOROTHIAZIDE, HYPERTENSION, TYPE_2_DIABETES
 from chartloom.sources.database import Tables
-from chartloom.sources.scratch import stage
 from chartloom.studies.matching import ARMS, match_on_score, standardised_differences
 from chartloom.studies.risk_model import RiskModel, describe_people
 from chartloom.vocabulary.hierarchy import concept_sets

@@ -13,10 +13,10 @@ from chartloom.cohorts.stages import first_occurrences, matching_events
 from chartloom.derived.periods import recorded_periods
 from chartloom.functions.literals import literal
 from chartloom.operators.frames import literal_table
+from chartloom.runtime.scratch import stage
 from chartloom.schemas.cdm import CONDITION
 from chartloom.schemas.concepts import TYPE_2_DIABETES
 from chartloom.sources.database import Tables
-from chartloom.sources.scratch import stage
 from chartloom.studies.risk_model import RiskModel, describe_people
 
 log = logging.getLogger(__name__)

@@ -11,10 +11,10 @@ from chartloom.derived.events import events_of
 from chartloom.functions.literals import literal
 from chartloom.operators.frames import exprs
 from chartloom.operators.regression import fit_logistic, probability
+from chartloom.runtime.scratch import stage
 from chartloom.schemas.cdm import CONDITION, DRUG, VISIT, EventTable
 from chartloom.schemas.concepts import FEMALE, TYPE_2_DIABETES
 from chartloom.sources.database import Tables
-from chartloom.sources.scratch import stage
 from chartloom.studies.covariates import MEMBER_AS_ANCHOR, before_index, demographics
 
 _TERMS = ("age / 10D", "double(female)", "double(prior_diabetes)", "log1p(prior_visits)")

@@ -9,9 +9,9 @@ from chartloom.cohorts.generate import generate
 from chartloom.cohorts.stages import first_occurrences, matching_events
 from chartloom.derived.eras import drug_runs
 from chartloom.derived.periods import recorded_periods
+from chartloom.runtime.scratch import scratch_path, stage
 from chartloom.schemas.concepts import EMERGENCY_VISIT
 from chartloom.sources.database import Database
-from chartloom.sources.scratch import scratch_path, stage
 from chartloom.studies import case_series, characterisation, covariates, effect, prediction, propensity, rates
 
 

@@ -16,10 +16,10 @@ from chartloom.functions.literals import ddl, literal
 from chartloom.operators.frames import exprs, literal_table, union_all
 from chartloom.operators.joins import lookup
 from chartloom.operators.regression import fit_logistic, probability
+from chartloom.runtime.scratch import stage
 from chartloom.schemas.cdm import VISIT
 from chartloom.schemas.concepts import FEMALE
 from chartloom.sources.database import Tables
-from chartloom.sources.scratch import stage
 from chartloom.studies.covariates import BASELINE_DAYS, before_index, demographics, history, summarise_history
 from chartloom.vocabulary.hierarchy import with_families
 

@@ -15,8 +15,8 @@ from chartloom.functions.literals import choose, literal
 from chartloom.functions.text import first_given
 from chartloom.operators.frames import exprs
 from chartloom.operators.joins import lookup
+from chartloom.runtime.scratch import stage
 from chartloom.schemas.vocabulary import REQUIRED_TABLES, VOCABULARY_COLUMNS
-from chartloom.sources.scratch import stage
 
 # What a field of each type looks like if it is not empty. Integers have no more digits than always fit.
 _FIELD_PATTERNS = {

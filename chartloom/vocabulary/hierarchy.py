@@ -10,8 +10,8 @@ from chartloom.functions.literals import one_of, stack
 from chartloom.operators.frames import exprs
 from chartloom.operators.graphs import nearest_targets, shortest_paths
 from chartloom.operators.joins import lookup
+from chartloom.runtime.scratch import stage
 from chartloom.sources.database import Tables
-from chartloom.sources.scratch import stage
 
 
 def _below_roots(vocabulary: Tables, roots: Sequence[int]) -> DataFrame:

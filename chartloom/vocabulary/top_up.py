@@ -8,12 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from chartloom.functions.literals import stack
-from chartloom.operators.concurrency import run_together
 from chartloom.operators.frames import exprs
 from chartloom.operators.joins import lookup
+from chartloom.runtime.concurrency import run_together
+from chartloom.runtime.scratch import stage
 from chartloom.schemas.vocabulary import VOCABULARY_COLUMNS, VOCABULARY_KEYS
 from chartloom.sources.database import Tables
-from chartloom.sources.scratch import stage
 from chartloom.vocabulary.downloads import Downloads
 
 

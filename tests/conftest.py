@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from chartloom.session import get_session
+from chartloom.runtime.session import get_session
 from tests.support import Sql
 
 

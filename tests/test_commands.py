@@ -7,8 +7,8 @@ from types import SimpleNamespace
 import pytest
 
 from chartloom.cli import main
+from chartloom.runtime.scratch import scratch_path
 from chartloom.sources.deliveries import Deliveries
-from chartloom.sources.scratch import scratch_path
 from tests import clinic
 from tests.clinic import patient
 from tests.support import Sql, assert_same_rows, tuples

@@ -19,8 +19,8 @@ from chartloom.operators.intervals import (
 )
 from chartloom.operators.joins import lookup, prune
 from chartloom.operators.numbering import number_rows
+from chartloom.runtime.scratch import scratch_path, scratch_scope, stage
 from chartloom.sources.batches import UpsertTable
-from chartloom.sources.scratch import scratch_path, scratch_scope, stage
 from tests.support import day, frame, tuples
 
 
