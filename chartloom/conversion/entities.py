@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chartloom.conversion.records import ORIGIN
 from chartloom.functions.literals import one_of, translate
@@ -76,9 +77,10 @@ def resolve_gender(entities: DataFrame, concept: DataFrame) -> DataFrame:
         WHEN gender_source_value RLIKE r'(?i)^male\z' THEN {MALE}L
         WHEN gender_source_value RLIKE r'(?i)^female\z' THEN {FEMALE}L END"""
     listed = concept.where(one_of("concept_id", (MALE, FEMALE)))
-    genders = listed.selectExpr("concept_id AS named_gender", "true AS is_listed").distinct()
+    at_most_two = listed.selectExpr("concept_id AS named_gender", "true AS is_listed").distinct()
     return (
-        lookup(entities.selectExpr("*", f"{named} AS named_gender"), genders, ["named_gender"])
+        entities.selectExpr("*", f"{named} AS named_gender")
+        .join(F.broadcast(at_most_two), "named_gender", "left")
         .selectExpr("*", "if(is_listed, named_gender, 0L) AS gender_concept_id")
         .drop("is_listed")
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -18,6 +17,11 @@ def replacing(rows: DataFrame, split_by: Sequence[str] = (), keep_others: bool =
     return rows.write.mode("overwrite").option("partitionOverwriteMode", extent).partitionBy(*split_by)
 
 
+def file_name_encoding(spark: SparkSession) -> str:
+    """How the JVM decodes local file names, which the locale it was started in decides."""
+    return spark._jvm.System.getProperty("sun.jnu.encoding")
+
+
 class Location:
     """A path on any file system that the session can read: local, HDFS or an object store."""
 
@@ -42,16 +46,8 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
-    def require_readable_names(self) -> None:
-        """Refuse a local folder of which the JVM would see only a part.
-
-        Started in a locale that is not UTF-8, it passes over names with other than ASCII letters in silence.
-        """
-        encoding = self._spark._jvm.System.getProperty("sun.jnu.encoding")
-        if encoding != "UTF-8" and self.uri().startswith("file:"):
-            for path in Path(self.absolute_path()).rglob("*"):
-                if not path.name.isascii():
-                    raise OSError(f"cannot read {path!s} as {encoding}; start Spark with LC_ALL=C.UTF-8")
+    def is_local(self) -> bool:
+        return self.uri().startswith("file:")
 
     def rename(self, target: str) -> None:
         if not self._system.rename(self._path, Location(self._spark, target)._path):

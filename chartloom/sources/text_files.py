@@ -2,15 +2,31 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.operators.frames import exprs, literal_table, within_range_of
 from chartloom.operators.joins import lookup
-from chartloom.runtime.filesystem import Location
+from chartloom.runtime.filesystem import Location, file_name_encoding
 from chartloom.runtime.scratch import stage
 
+log = logging.getLogger(__name__)
+
+
+def _look_for_invisible_files(folder: Path, pattern: str, encoding: str) -> None:
+    """Speak up about local files that Spark would pass over in silence.
+
+    Hidden names are usually meant to be skipped. Names that the JVM cannot decode never are.
+    """
+    for path in folder.rglob(pattern):
+        if any(name.startswith(("_", ".")) for name in path.relative_to(folder).parts):
+            log.warning("%s is hidden from Spark and will not be read", path)
+        elif encoding != "UTF-8" and not str(path).isascii():
+            raise OSError(f"cannot read {path} as {encoding}; start Spark with LC_ALL=C.UTF-8")
+
 
 class TextFiles:
     """The files at any depth of `folder` whose name matches `pattern`, known by their path below it.
@@ -20,7 +36,8 @@ class TextFiles:
 
     def __init__(self, spark: SparkSession, folder: str, pattern: str, seen: DataFrame | None = None):
         location = Location(spark, folder)
-        location.require_readable_names()
+        if location.is_local():
+            _look_for_invisible_files(Path(location.absolute_path()), pattern, file_name_encoding(spark))
         self._spark = spark
         self._folder = str(folder)
         self._prefix_length = len(location.absolute_path().rstrip("/")) + 1

@@ -54,6 +54,11 @@ def test_file_names_that_the_jvm_could_not_see_stop_the_job(spark, tmp_path):
         spark._jvm.System.setProperty("sun.jnu.encoding", encoding)
 
 
+def test_a_hidden_file_is_not_skipped_in_silence(spark, tmp_path, caplog):
+    Deliveries.from_folder(spark, clinic.write_files(tmp_path, {"_late/ann.json": patient("ann")}))
+    assert "ann.json is hidden" in caplog.text
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
