@@ -31,7 +31,7 @@ _ARGUMENTS = {
     "--download": _folder("the .csv files of a vocabulary download"),
     "--vocabulary": _folder("the stored vocabulary"),
     "--cdm": _folder("the CDM tables"),
-    "--tables": _folder("the input tables"),
+    "--tables": _folder("the tables to work on"),
     "--state": _folder("what the job keeps between runs"),
     "--model": _folder("the saved model"),
     "--results": _folder("where to save the results"),
@@ -68,6 +68,7 @@ _COMMANDS = (
     (commands.merge_vocabulary, "--download --download-id --vocabulary", "--copy-from"),
     (commands.cohorts, "--cdm", "--cohorts --results"),
     (commands.dashboard, "--cdm --results", "--overrides --lifetime-records --exclude --catalogue --today"),
+    (commands.land, "--source --tables", ""),
     (commands.flatten, "--source --output", ""),
     (commands.reconcile, "--source", "--results"),
     (commands.export, "--source --output", "--types --since"),

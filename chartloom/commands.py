@@ -14,7 +14,7 @@ from chartloom.plans import convert as conversion
 from chartloom.plans import vocabulary
 from chartloom.plans.cohorts import write_cohorts
 from chartloom.plans.dashboard import run_catalogue, run_dashboard
-from chartloom.plans.deliveries import reconcile_exports, stage_resources
+from chartloom.plans.deliveries import land_new_files, reconcile_exports, stage_resources
 from chartloom.plans.incremental import IncrementalCdm
 from chartloom.quality.dashboard import LIFETIME_RECORDS, read_overrides, summarise
 from chartloom.queries import all_queries
@@ -120,6 +120,12 @@ def dashboard(spark: SparkSession, args: Namespace) -> bool:
     return troubled.isEmpty()
 
 
+def land(spark: SparkSession, args: Namespace) -> bool:
+    """Append the raw files that are new to the landing tables, which the streaming jobs watch."""
+    print(land_new_files(args.source, Database(spark, args.tables)).count(), "new files")
+    return True
+
+
 def flatten(spark: SparkSession, args: Namespace) -> bool:
     """Flatten deliveries into a table of resources, and quarantine what cannot be read."""
     staged = Database(spark, args.output)

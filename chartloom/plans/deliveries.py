@@ -1,4 +1,4 @@
-"""Take stock of deliveries before converting them."""
+"""Land deliveries and take stock of them before converting."""
 
 from __future__ import annotations
 
@@ -7,10 +7,30 @@ from pyspark.sql import DataFrame
 from chartloom.conversion.records import ORIGIN
 from chartloom.conversion.resources import LOAD_ORDER, parse_resources, resource_texts
 from chartloom.exports import audits
-from chartloom.sources.database import Database
+from chartloom.runtime.scratch import stage
+from chartloom.sources.database import Database, table_or_empty
 from chartloom.sources.deliveries import Deliveries
 
 
+def land_new_files(folder: str, tables: Database) -> DataFrame:
+    """Append the raw files below `folder` that are new to the landing tables, and return their paths.
+
+    A file is noted as landed only after its rows. If a run stops in between, the next adds just the rows
+    that are missing, so the streams that watch these tables see every line once.
+    """
+    spark = tables.spark
+    landed = table_or_empty(spark, tables, "landed_files")
+    raw = Deliveries.from_folder(spark, folder, seen=landed)
+    found = raw.lines.select("file_path").union(raw.files.select("file_path")).distinct()
+    paths = stage(found.join(landed, "file_path", "left_anti"), "paths")
+    if not paths.isEmpty():
+        news, begun = raw.only(paths), Deliveries.from_tables(spark, tables.folder).only(paths)
+        tables.append("export_lines", news.lines.join(begun.lines, ["file_path", "line_no"], "left_anti"))
+        tables.append("json_files", news.files.join(begun.files, "file_path", "left_anti"))
+        tables.append("landed_files", paths)
+    return paths
+
+
 def stage_resources(deliveries: Deliveries, output: Database) -> DataFrame:
     """Replace `resources` with everything delivered and its JSON, and return it.
 

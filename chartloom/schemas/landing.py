@@ -19,6 +19,8 @@ LANDING_COLUMNS = {
         "body": "string",
         "received_at": "timestamp",
     },
+    # The files whose rows are all in the two tables above.
+    "landed_files": {"file_path": "string"},
     # One line of a tab-separated file in a vocabulary download; `download_id` rises with time.
     "vocab_lines": {
         "download_id": "bigint",

@@ -97,6 +97,11 @@ class Database(Tables):
         self._opened[name] = self.spark.read.schema(rows.schema).parquet(self.path(name))
         return self._opened[name]
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a known table, creating it if need be."""
+        conform(rows, DECLARED_COLUMNS[name]).write.parquet(self.path(name), mode="append")
+        self.refresh(name)
+
     def write_all(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> None:
         """Replace several tables side by side. One given as a function is also computed side by side."""
 

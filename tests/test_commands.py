@@ -8,7 +8,9 @@ import pytest
 
 from chartloom.cli import main
 from chartloom.runtime.scratch import scratch_path
+from chartloom.sources.database import Database
 from chartloom.sources.deliveries import Deliveries
+from chartloom.streaming.landing import CurrentResources
 from tests import clinic
 from tests.clinic import patient
 from tests.support import Sql, assert_same_rows, tuples
@@ -30,6 +32,20 @@ def test_flattening_keeps_the_json_and_quarantines_the_rest(spark, tmp_path):
     assert tuples(staged.run("FROM quarantine")) == [("a.ndjson", 2, '{"id')]
 
 
+def test_landing_adds_each_line_once_even_after_a_stop(spark, tmp_path):
+    tables = Database(spark, tmp_path / "tables")
+    first = {"e1/a.ndjson": [patient("ann"), patient("bob")], "e1/manifest.json": {}}
+    tables.append("export_lines", clinic.deliver(spark, first).lines.where("line_no = 1"))
+
+    for files in (first, {"e2/a.ndjson": [patient("ann")]}, {}):
+        source = clinic.write_files(tmp_path / "raw", files)
+        assert main(["land", "--source", source, "--tables", tables.folder], spark) == 0
+
+    assert tuples(tables["json_files"], "file_path", "kind") == [("e1/manifest.json", "manifest")]
+    current = CurrentResources(tables, tmp_path / "state").catch_up()
+    assert tuples(current, "resource_id", "deliveries") == [("ann", 2), ("bob", 1)]
+
+
 def test_watching_again_with_nothing_new_changes_nothing(spark, sample, tmp_path, capsys):
     reports = []
     for _ in range(2):
