@@ -1,4 +1,7 @@
-"""The Spark session that the command line runs jobs in."""
+"""The Spark session that the command line runs jobs in.
+
+No result depends on these settings, so the library also runs in a session made elsewhere.
+"""
 
 from __future__ import annotations
 
@@ -6,18 +9,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these settings, so the library also runs in a session made elsewhere.
-DEFAULT_SETTINGS = {
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # One conversion generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# These apply only where neither the cluster nor the caller has chosen a value.
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM only interprets longer methods, so code generated per operator is then the faster.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # One conversion generates more classes than the default cache of 100 holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # Staged tables split into a handful of partitions, which need no sort to be written.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Sketches are kept per concept, of which a task meets far more than the default 128.
@@ -31,7 +37,10 @@ DEFAULT_SETTINGS = {
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session; without `master`, whatever `spark-submit` names is used."""
-    builder = SparkSession.builder.appName("chartloom").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    builder = SparkSession.builder.appName("chartloom").config(map={**_START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for name, value in _SQL_DEFAULTS.items():
+        if not chosen.contains(name):
+            spark.conf.set(name, value)
+    return spark

@@ -75,6 +75,11 @@ def test_a_hidden_file_is_not_skipped_in_silence(spark, tmp_path, caplog):
     assert "ann.json is hidden" in caplog.text
 
 
+def test_session_defaults_give_way_to_chosen_settings(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") == "Pacific/Auckland"
+    assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == "8000"
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
