@@ -49,6 +49,14 @@ class Location:
     def is_local(self) -> bool:
         return self.uri().startswith("file:")
 
+    def create(self, content: bytes = b"") -> None:
+        """Write a small new file. It is an error if there is one already."""
+        stream = self._system.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def rename(self, target: str) -> None:
         if not self._system.rename(self._path, Location(self._spark, target)._path):
             raise OSError(f"could not rename {self._path.toString()} to {target}")

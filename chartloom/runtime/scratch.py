@@ -25,7 +25,8 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def _run_folder(spark: SparkSession) -> OwnFolder:
+def run_folder(spark: SparkSession) -> OwnFolder:
+    """This application's own part of the shared folder, which lasts until the application ends."""
     parent = _shared_folder(spark)
     key = (spark.sparkContext.applicationId, parent)
     if key not in _run_folders:
@@ -37,13 +38,13 @@ def _run_folder(spark: SparkSession) -> OwnFolder:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, valid until the enclosing `scratch_scope` or the application ends."""
-    return f"{(_scope.get() or _run_folder(spark)).path}/{label}-{uuid4().hex[:12]}"
+    return f"{(_scope.get() or run_folder(spark)).path}/{label}-{uuid4().hex[:12]}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give back the space of everything staged inside the block, so that long-running jobs do not fill up."""
-    folder = OwnFolder(spark, _run_folder(spark).path)
+    folder = OwnFolder(spark, run_folder(spark).path)
     token = _scope.set(folder)
     try:
         yield
