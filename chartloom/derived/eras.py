@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from chartloom.functions.dates import day_bin
 from chartloom.operators.frames import exprs
 from chartloom.operators.intervals import collapse_intervals
-from chartloom.operators.joins import lookup
+from chartloom.operators.joins import in_use, lookup
 from chartloom.operators.numbering import number_rows
 from chartloom.sources.database import Tables
 
@@ -59,10 +59,12 @@ def ingredients_by_product(vocabulary: Tables) -> DataFrame:
 def ingredient_exposures(exposures: DataFrame, ingredients: DataFrame) -> DataFrame:
     """Each exposure once per ingredient (`concept_id`), so a change of brand or dose continues an era.
 
-    A combination product gives several rows, and a product without an ingredient none.
+    A combination product gives several rows, and a product without an ingredient none. Only the products in
+    use are looked up, so that a large vocabulary does not force a shuffle of the exposures.
     """
     mapped = exposures.where("drug_concept_id <> 0")
-    return lookup(mapped, ingredients, ["drug_concept_id"], "inner").selectExpr(
+    of_products_in_use = in_use(ingredients, mapped, ["drug_concept_id"])
+    return lookup(mapped, of_products_in_use, ["drug_concept_id"], "inner").selectExpr(
         "drug_exposure_id",
         "concept_id",
         "person_id",

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.operators.sizes import fits_broadcast, is_plain_scan
 from chartloom.runtime.scratch import stage
 
+# A bitmap of keys has at most this many rows of 64 bits, however many keys there are.
+_BITMAP_WORDS = 2**20
+
 
 def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
     """The table, and whether it may be broadcast.
@@ -52,6 +55,41 @@ def prune(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(F.broadcast(table), list(keys), "left_semi") if is_small else rows
 
 
+def in_use(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The part of `table` that `rows` point at, which can often be broadcast even if the whole cannot."""
+    if fits_broadcast(table):
+        return table
+    return table.join(stage(rows.select(*keys).distinct(), "keys-in-use"), list(keys), "left_semi")
+
+
+def split_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among those of `wanted`, and the rows whose key is surely not.
+
+    They are told apart at the scan, by a hashed bitmap of bounded size. The fuller that is, the larger the
+    first part. Nulls count as equal.
+    """
+
+    def word_and_bit(frame: DataFrame) -> tuple[Column, Column]:
+        hashed = F.xxhash64(*(frame[key].cast("string") for key in keys))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+        return F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS)), bit
+
+    word, bit = word_and_bit(wanted)
+    bitmap = F.broadcast(stage(wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")), "bitmap"))
+    word, bit = word_and_bit(rows)
+    is_set = (bitmap["word"] == word) & (bitmap["bits"].bitwiseAND(bit) != 0)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
+def among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is in `wanted`. Even if that cannot be broadcast, few others are shuffled."""
+    table, is_small = _measured(wanted.select(*keys).dropna().distinct())
+    if is_small:
+        return rows.join(F.broadcast(table), list(keys), "left_semi")
+    likely, _ = split_by_keys(rows, table, keys)
+    return _salted_join(likely, table, keys, "left_semi", _frequent_keys(likely, keys))
+
+
 def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """(key_hash, pieces) of the most frequent keys: at most one row per shuffle partition.
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from chartloom.functions.literals import one_of, stack
 from chartloom.operators.frames import exprs
 from chartloom.operators.graphs import nearest_targets, shortest_paths
-from chartloom.operators.joins import lookup
+from chartloom.operators.joins import in_use, lookup
+from chartloom.operators.sizes import fits_broadcast
 from chartloom.runtime.scratch import stage
 from chartloom.sources.database import Tables
 
@@ -45,11 +46,16 @@ def in_concept_set(events: DataFrame, vocabulary: Tables, roots: Sequence[int])
 
 
 def with_families(rows: DataFrame, concept_ancestor: DataFrame) -> DataFrame:
-    """Repeat each row for its own `concept_id` and for each ancestor of it, once each, as `family_id`."""
-    families = concept_ancestor.selectExpr(
-        "descendant_concept_id AS concept_id",
-        "explode(array(ancestor_concept_id, descendant_concept_id)) AS listed_family",
-    ).distinct()
+    """Repeat each row for its own `concept_id` and for each ancestor of it, once each, as `family_id`.
+
+    A closure that is too large to broadcast is first cut down to the concepts in use. As that takes a look
+    at `rows` of its own, they are then written out rather than computed twice.
+    """
+    pairs = concept_ancestor.selectExpr("descendant_concept_id AS concept_id", "ancestor_concept_id")
+    if not fits_broadcast(pairs):
+        rows = stage(rows, "family-members")
+    both = "explode(array(ancestor_concept_id, concept_id)) AS listed_family"
+    families = in_use(pairs, rows, ["concept_id"]).selectExpr("concept_id", both).distinct()
     joined = lookup(rows, families, ["concept_id"])
     return joined.selectExpr("*", "coalesce(listed_family, concept_id) AS family_id").drop("listed_family")
 

@@ -17,7 +17,7 @@ from chartloom.operators.intervals import (
     count_overlapping_pairs,
     earliest_cover,
 )
-from chartloom.operators.joins import lookup, prune
+from chartloom.operators.joins import among, lookup, prune, split_by_keys
 from chartloom.operators.numbering import number_rows
 from chartloom.runtime.scratch import scratch_path, scratch_scope, stage
 from chartloom.sources.batches import UpsertTable
@@ -147,6 +147,14 @@ def test_pruning_happens_only_where_it_needs_no_shuffle(spark, large_spark):
     assert [prune(s.range(10), s.range(3), ["id"]).count() for s in (spark, large_spark)] == [3, 10]
 
 
+def test_without_a_broadcast_few_but_the_wanted_rows_get_past_the_scan(large_spark):
+    rows = large_spark.range(50_000).selectExpr("id AS word", "'own' AS bits")
+    wanted = frame(large_spark, "word int", [(7,), (7,), (49_999,), (-1,), (None,)])
+    likely, others = split_by_keys(rows, wanted, ["word"])
+    assert (likely.count(), others.count()) == (2, 49_998)
+    assert tuples(among(rows, wanted, ["word"])) == [(7, "own"), (49_999, "own")]
+
+
 def test_rows_repeat_across_chunks(spark):
     repeated = repeat_rows(frame(spark, "key int, n bigint", [(1, 1), (2, 250_001)]), "n", spread_by=["key"])
     counts = repeated.distinct().groupBy("key").agg({"copy": "max", "n": "count"})

@@ -11,9 +11,13 @@ import pytest
 from chartloom.conversion.records import extract_records
 from chartloom.conversion.resources import line_texts
 from chartloom.conversion.run import Conversion
+from chartloom.derived.eras import ingredient_exposures
 from chartloom.queries import all_queries
+from chartloom.runtime.scratch import stage
+from chartloom.schemas.cdm import DRUG
 from chartloom.sources.database import Database
 from chartloom.sources.deliveries import Deliveries
+from tests.research import database, event
 
 # The JVM compiles no method with more bytecode than this, and merely interprets it.
 JIT_LIMIT = 8000
@@ -64,3 +68,16 @@ def test_the_code_generated_for_every_record_is_short_enough_to_be_compiled(spar
     facts = Conversion.of(deliveries, Database(session, sample)).linked_facts
     for rows in (extract_records(line_texts(deliveries.lines)), facts):
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan(rows, "codegen")))) < JIT_LIMIT
+
+
+def test_at_scale_hierarchy_counts_read_the_events_only_for_their_staged_sums(large_spark, sample):
+    assert "measurement" not in plan(all_queries()["concept_hierarchy_counts"](large_spark, sample), "formatted")
+
+
+def test_unused_vocabulary_forces_no_shuffle_of_the_exposures(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    products = session.range(100_000).selectExpr("id AS drug_concept_id", "xxhash64(id) AS concept_id")
+    exposures = database(session, tmp_path, [event(DRUG, 1, 5, 0)])["drug_exposure"]
+    rolled_up = ingredient_exposures(exposures, stage(products, "products"))
+    assert "Exchange hashpartitioning" not in plan(rolled_up) and rolled_up.count() == 1
