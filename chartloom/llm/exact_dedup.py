@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.llm.selection import keep_chosen, split_by_ids
+from chartloom.llm.selection import keep_chosen
 from chartloom.operators.frames import exprs
-from chartloom.operators.joins import lookup
+from chartloom.operators.joins import lookup, split_by_keys
 from chartloom.runtime.scratch import stage
 
 
@@ -41,7 +41,7 @@ def find_copies(
 
     digests = stage(hashed(docs).select("doc_id", "sha256", "hash"), "digests")
     shared = digests.groupBy("hash").count().where("count > 1").select("hash")
-    suspects, _ = split_by_ids(docs, lookup(digests, shared, ["hash"], "left_semi"))
+    suspects, _ = split_by_keys(docs, lookup(digests, shared, ["hash"], "left_semi"), ["doc_id"])
     keep_id = "if(group_size IS NULL, doc_id, best.doc_id)"
     return _with_groups(digests, hashed(suspects)).selectExpr(
         "doc_id",

@@ -1,36 +1,13 @@
-"""Acting on a list of document ids without shuffling the texts of the documents that are not on it."""
+"""Acting on a deduplication without shuffling the texts of the documents that have no copy."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartloom.operators.joins import split_by_keys
 from chartloom.runtime.scratch import stage
 
-# The bitmap has at most this many rows of 64 bits, however many ids there are.
-_BITMAP_WORDS = 2**20
-
-
-def _word(doc_id: Column) -> Column:
-    return F.pmod(F.shiftright(F.xxhash64(doc_id.cast("long")), 6), F.lit(_BITMAP_WORDS))
-
-
-def _bit(doc_id: Column) -> Column:
-    place = F.pmod(F.xxhash64(doc_id.cast("long")), F.lit(64)).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
-
-
-def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents whose `doc_id` may be among `ids`, and those whose `doc_id` is surely not.
-
-    They are told apart at the scan, by a hashed bitmap. The fuller it is, the larger the first part.
-    """
-    words = ids.groupBy(_word(ids["doc_id"]).alias("word")).agg(F.bit_or(_bit(ids["doc_id"])).alias("bits"))
-    bitmap = F.broadcast(stage(words, "id-bitmap"))
-    doc_id = docs["doc_id"]
-    is_set = (bitmap["word"] == _word(doc_id)) & (bitmap["bits"].bitwiseAND(_bit(doc_id)) != 0)
-    return docs.join(bitmap, is_set, "left_semi"), docs.join(bitmap, is_set, "left_anti")
-
 
 def keep_chosen(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents that a deduplication keeps, given its (doc_id, group_size, kept) for every row.
@@ -40,7 +17,7 @@ def keep_chosen(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """
     by_id = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.max("group_size").alias("company"))
     contested = stage(by_id.where("company > 1"), "contested")
-    suspects, others = split_by_ids(docs, contested)
+    suspects, others = split_by_keys(docs, contested, ["doc_id"])
     losers = contested.where("NOT kept")
     winners = suspects.join(losers, docs["doc_id"].eqNullSafe(losers["doc_id"]), "left_anti")
     return others.union(winners.dropDuplicates(["doc_id", "text"]))
