@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.literals import ddl, one_of, stack
 from chartloom.functions.references import has_members, pointer_form, pointer_key, pointer_text
-from chartloom.functions.text import first_given, has_content, may_mention
+from chartloom.functions.text import first_given, has_content, may_mention, seal_numbers, unseal_numbers
 from chartloom.operators.sizes import spread_if_small
 from chartloom.schemas.fhir import ANY_OBJECT
 from chartloom.sources.deliveries import Deliveries
@@ -38,14 +38,15 @@ def parse_objects(rows: DataFrame, column: str, members: Mapping[str, str]) -> D
     `doc` is null unless the text is exactly one JSON object. A member of an unexpected type is null and
     spoils nothing else.
     """
-    # The parser ignores whatever follows a complete value. Inside a wrapper, trailing text such as a
-    # second resource on the same line is a syntax error instead of a silent loss.
-    wrapped = F.expr(f"""concat('{{"parsed":', {column}, ',"is_whole":true}}')""")
-    schema = f"parsed struct<{ddl(members)}>, is_whole boolean, parse_trouble string"
-    is_object = f"is_whole AND (parse_trouble IS NULL OR json_object_keys({column}) IS NOT NULL)"
+    # The parser ignores whatever follows a complete value. So the text goes into an array, in front of an
+    # end mark: anything after its closing brace is then a syntax error, or pushes the mark out of place.
+    wrapped = F.expr(f"""concat('{{"parsed":[', {column}, ',{{"is_end_mark":true}}]}}')""")
+    schema = f"parsed array<struct<{ddl(members)}, is_end_mark boolean>>, parse_trouble string"
+    is_whole = "size(parsed) = 2 AND get(parsed, 1).is_end_mark"
+    is_object = f"{is_whole} AND (parse_trouble IS NULL OR json_object_keys({column}) IS NOT NULL)"
     # No filter can be pushed below a generator, so none gets a parse of its own.
     parsed = rows.select("*", F.inline(F.array(F.from_json(wrapped, schema, _STRICT_JSON))))
-    return parsed.selectExpr(*rows.columns, f"if({is_object}, parsed, NULL) AS doc")
+    return parsed.selectExpr(*rows.columns, f"if({is_object}, parsed[0], NULL) AS doc")
 
 
 def line_texts(lines: DataFrame, *keep: str) -> DataFrame:
@@ -57,15 +58,18 @@ def line_texts(lines: DataFrame, *keep: str) -> DataFrame:
 def file_texts(files: DataFrame) -> DataFrame:
     """(file_path, pos, json) for each entry of a Bundle file, and for any other file as a whole.
 
-    Only the outer Bundle is opened. An entry without a resource gives no row but keeps its place.
+    Only the outer Bundle is opened. An entry without a resource gives no row but keeps its place. Entries
+    lose their spacing but nothing of their value: every number keeps its digits.
     """
     members = {"resourceType": "string", "entry": "array<struct<resource: string>>"}
     # One entry that is no object voids the typed array, and must not take the others with it.
-    entries = "from_json(body, 'entry array<string>').entry"
+    entries = "from_json(sealed, 'entry array<string>').entry"
     one_by_one = f"transform({entries}, entry -> from_json(entry, 'resource string').resource)"
-    contents = f"if(doc.resourceType = 'Bundle', coalesce(doc.entry.resource, {one_by_one}), array(body))"
+    opened = f"transform(coalesce(doc.entry.resource, {one_by_one}), text -> {unseal_numbers('text')})"
+    contents = f"if(doc.resourceType = 'Bundle', {opened}, array(body))"
+    sealed = files.selectExpr("file_path", "body", f"explode(array({seal_numbers('body')})) AS sealed")
     return (
-        parse_objects(files.select("file_path", "body"), "body", members)
+        parse_objects(sealed, "sealed", members)
         .selectExpr("file_path", f"posexplode({contents}) AS (index, json)")
         .where("json IS NOT NULL")
         .selectExpr("file_path", "index + 1L AS pos", "json")

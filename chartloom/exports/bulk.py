@@ -15,7 +15,6 @@ from chartloom.operators.frames import exprs, literal_table
 from chartloom.runtime.filesystem import replacing
 from chartloom.schemas.fhir import MAPPED_TYPES, META
 from chartloom.sources.deliveries import Deliveries
-from chartloom.sources.text_files import name_parts
 
 _COUNTS = {"exported": "is_changed", "unchanged": "NOT is_changed", "undated": "is_changed IS NULL"}
 
@@ -25,6 +24,9 @@ def export_by_type(
 ) -> DataFrame:
     """Replace `<output>/ndjson` with the resources of `types`, in files that a conversion can read.
 
+    The files lie in a folder `resource_type=<type>` each and keep the names that Spark gives them, since on
+    an object store every rename is a copy.
+
     With `since`, only resources last updated after it are written. Returns, per type, how many were
     exported, how many were unchanged, and how many were left out for lack of a readable instant.
     """
@@ -40,9 +42,8 @@ def export_by_type(
     tally = Observation()
     dated = resources.selectExpr("resource_type", "json", f"{is_changed} AS is_changed")
     changed = dated.observe(tally, *exprs(*tallies)).where("is_changed")
-    folder = f"{output}/ndjson"
-    replacing(changed.selectExpr("resource_type", on_one_line("json")), ["resource_type"]).text(folder)
-    name_parts(spark, folder, lambda resource_type, number: f"{resource_type}.{number}.ndjson")
+    lines = changed.selectExpr("resource_type", on_one_line("json"))
+    replacing(lines, ["resource_type"]).text(f"{output}/ndjson")
     counts = tally.get
     rows = [(name, *(counts[f"{count}_{n}"] for count in _COUNTS)) for n, name in enumerate(types)]
     return literal_table(spark, rows, {"resource_type": "string", **dict.fromkeys(_COUNTS, "bigint")})

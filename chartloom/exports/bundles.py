@@ -1,33 +1,31 @@
-"""Regroup a population into one self-contained Bundle per patient."""
+"""Regroup a population into one self-contained Bundle per patient, and read such an export back.
+
+Every Bundle, small or huge, is written the same way: as lines of text, one per entry. All lines are sorted
+into ranges of equal size, and each task writes one range as a part file of `bundles`. Joined in the order of
+their numbers, the parts are the Bundles one after another. `index` says which bytes are whose.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.conversion.resources import LOAD_ORDER, resource_texts, select_resources
-from chartloom.functions.literals import one_of, translate
-from chartloom.functions.references import nested_targets, pointer_key, pointer_text
-from chartloom.functions.text import on_one_line
+from chartloom.conversion.resources import LOAD_ORDER, parse_resources, resource_texts, select_resources
+from chartloom.functions.bundle_lines import CLOSING_LINE, entry_line, entry_of, opens_bundle, resource_of
+from chartloom.functions.literals import literal, one_of, translate
+from chartloom.functions.references import nested_pointers, nested_targets, pointer_key, pointer_text
+from chartloom.functions.text import strip
 from chartloom.operators.frames import exprs, union_all
 from chartloom.operators.joins import lookup
 from chartloom.runtime.concurrency import run_together
 from chartloom.runtime.filesystem import replacing
 from chartloom.runtime.scratch import stage
 from chartloom.schemas.fhir import CLINICAL_TYPES, REFERENCE, RESOURCE_SCHEMAS, SHARED_TYPES
+from chartloom.sources.database import Database
 from chartloom.sources.deliveries import Deliveries
-from chartloom.sources.text_files import name_parts
-
-# A Bundle of up to this size is assembled in memory and written as one line.
-MAX_LINE_BYTES = 16 * 1024 * 1024
 
 _PATIENT, _CLINICAL, _SHARED, _CLOSING = range(4)
-_ENTRY_ORDER = ("section", *LOAD_ORDER)
-_CONTENT = (*LOAD_ORDER, "resource_type", "resource", "bytes")
-
-_OPENING_TEXT = """'{"resourceType":"Bundle","type":"collection","entry":['"""
-_ENTRY_TEXT = f"""concat(
-    if(section = {_PATIENT}, {_OPENING_TEXT}, ','), '{{"resource":', {on_one_line("resource")}, '}}')"""
-_CLOSING_TEXT = "']}'"
+_LINE_ORDER = ("patient_id", "section", *LOAD_ORDER)
+_CONTENT = (*LOAD_ORDER, "resource_type", "resource_id", "resource")
 
 
 def _one_copy(resources: DataFrame, key: str, pick: str, columns: tuple[str, ...]) -> DataFrame:
@@ -51,7 +49,6 @@ def _bundled_resources(deliveries: Deliveries) -> DataFrame:
             "resource_id",
             f"{pointer_key('pointer')} AS patient_id",
             "json AS resource",
-            "octet_length(json) AS bytes",
             f"{nested_targets('json', SHARED_TYPES)} AS targets",
             f"{translate('resource_type', sections, _CLINICAL)} AS section",
         )
@@ -78,72 +75,105 @@ def bundle_entries(deliveries: Deliveries) -> DataFrame:
     return union_all([own, lookup(wanted, available, ["target"])]).select("patient_id", "section", *_CONTENT)
 
 
-def _write_whole(entries: DataFrame, path: str, file_per_patient: bool) -> None:
-    """Assemble each Bundle in memory. Only for patients whose entries are known to be small in all."""
-    ordered = f"sort_array(collect_list(struct({', '.join(_ENTRY_ORDER)}, {_ENTRY_TEXT} AS text)))"
-    whole = f"array_join({ordered}.text, '') || {_CLOSING_TEXT}"
-    bundles = entries.groupBy("patient_id").agg(*exprs(f"{whole} AS bundle"))
-    if file_per_patient:
-        replacing(bundles, ["patient_id"]).text(path)
-        name_parts(entries.sparkSession, path, lambda patient, number: "bundle.json")
-    else:
-        replacing(bundles.select("bundle")).text(path)
-
-
-def _write_pieces(entries: DataFrame, patients: DataFrame, path: str) -> None:
-    """Sort the lines of the Bundles into ranges, and let each task write its range."""
+def _write_parts(entries: DataFrame, output: str, server: str) -> None:
+    full_url = f"{literal(server.rstrip('/'))} || '/' || resource_type || '/' || resource_id AS full_url"
+    line = entry_line(f"section = {_PATIENT}", "full_url", "resource")
+    patients = entries.where(f"section = {_PATIENT}")
     lines = union_all(
         [
-            entries.selectExpr("patient_id", *_ENTRY_ORDER, f"{_ENTRY_TEXT} AS text"),
-            patients.selectExpr("patient_id", f"{_CLOSING} AS section", f"{_CLOSING_TEXT} AS text"),
+            entries.selectExpr("*", full_url).selectExpr(*_LINE_ORDER, f"{line} AS line"),
+            patients.selectExpr("patient_id", f"{_CLOSING} AS section", f"{CLOSING_LINE} AS line"),
         ]
     )
-    order = ("patient_id", *_ENTRY_ORDER)
-    ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order).select("patient_id", "text")
-    replacing(ordered, ["patient_id"]).text(path)
+    replacing(lines.orderBy(*_LINE_ORDER).select("line")).text(f"{output}/bundles")
 
 
-def export_bundles(
-    deliveries: Deliveries, output: str, file_per_patient: bool = False, max_line_bytes: int = MAX_LINE_BYTES
-) -> DataFrame:
-    """Write every patient's Bundle, replacing earlier ones, and return the entry counts per patient.
+def _written_lines(spark: SparkSession, output: str) -> DataFrame:
+    """(patient_id, part, file_name, first_byte, bytes, line), from the part files alone.
 
-    `<output>/bundles` has one Bundle per line, or, for a population small enough to have a file each,
-    one per file that a conversion can read. A record above `max_line_bytes` is never held by one task: its
-    Bundle is written in parallel to `<output>/large_bundles/patient_id=<id>`, as part files that are one
-    JSON document when joined in the order of their numbers.
+    A line belongs to the last Bundle opened before it, in its own part or else in an earlier one. As Bundles
+    are sorted by patient, that is the greatest patient id so far.
     """
-    entries = bundle_entries(deliveries)
-    sizes = stage(
-        entries.groupBy("patient_id").agg(
-            *exprs(
-                f"count_if(section = {_CLINICAL}) AS n_clinical",
-                f"count_if(section = {_SHARED} AND bytes IS NOT NULL) AS n_shared",
-                "count_if(bytes IS NULL) AS n_missing",
-                "count(bytes) AS n_entries",
-                f"sum(bytes) > {int(max_line_bytes)} AS is_large",
-            )
-        ),
-        "bundle-sizes",
+    opener = f"if({opens_bundle('value')}, from_json({resource_of('value')}, 'id string').id, NULL)"
+    lines = spark.read.text(f"{output}/bundles", lineSep="\n").selectExpr(
+        "_metadata.file_name",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+        f"{opener} AS opener",
+        "octet_length(value) + 1L AS bytes",
+        "value AS line",
     )
-    large = sizes.where("is_large").select("patient_id", "is_large")
-    present = entries.where("bytes IS NOT NULL")
-    sized = lookup(present, large, ["patient_id"])
-    census = present.groupBy("resource_type").agg(*exprs("count(*) AS resources"))
-    # Most populations have no large record, and then the entries need not be read a second time.
-    pieces = sized.limit(0) if large.isEmpty() else sized.where("is_large")
-    run_together(
-        entries.sparkSession,
-        [
-            lambda: _write_whole(sized.where("is_large IS NULL"), f"{output}/bundles", file_per_patient),
-            lambda: _write_pieces(pieces, large, f"{output}/large_bundles"),
-            lambda: census.write.json(f"{output}/census", mode="overwrite"),
-        ],
+    # There is one part per task of the export, so a single window can put them in order.
+    in_order = "ORDER BY length(file_name), file_name"
+    parts = (
+        lines.groupBy("file_name")
+        .agg(*exprs("max(opener) AS last"))
+        .selectExpr(
+            "file_name",
+            f"row_number() OVER ({in_order}) AS part",
+            f"max(last) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS carried",
+        )
+    )
+    so_far = "OVER (PARTITION BY file_name ORDER BY place ROWS UNBOUNDED PRECEDING)"
+    placed = lines.selectExpr(
+        "*", f"max(opener) {so_far} AS own", f"sum(bytes) {so_far} - bytes AS first_byte"
     )
-    return sizes.drop("is_large")
+    return placed.join(parts, "file_name").selectExpr(
+        "coalesce(own, carried) AS patient_id", "part", "file_name", "first_byte", "bytes", "line"
+    )
+
+
+def export_bundles(deliveries: Deliveries, output: str, server: str) -> DataFrame:
+    """Write every patient's Bundle, replacing an earlier export, and return the entry counts per patient.
+
+    Each entry with an id gets a `fullUrl` on `server`. The table `index` has (patient_id, part, file_name,
+    first_byte, bytes): a patient's stretches of bytes, joined in the order of `part`, are their Bundle.
+    """
+    entries = bundle_entries(deliveries)
+    spark, written = entries.sparkSession, Database(entries.sparkSession, output)
+    present = entries.where("pos IS NOT NULL")
+    sizes = exprs(
+        f"count_if(section = {_CLINICAL}) AS n_clinical",
+        f"count_if(section = {_SHARED} AND pos IS NOT NULL) AS n_shared",
+        "count_if(pos IS NULL) AS n_missing",
+        "count(pos) AS n_entries",
+    )
+
+    def write_bundles() -> None:
+        _write_parts(present, output, server)
+        stretches = _written_lines(spark, output).groupBy("patient_id", "part", "file_name")
+        written.write("index", stretches.agg(*exprs("min(first_byte) AS first_byte", "sum(bytes) AS bytes")))
+
+    reports = {
+        "sizes": entries.groupBy("patient_id").agg(*sizes),
+        "census": present.groupBy("resource_type").agg(*exprs("count(*) AS resources")),
+    }
+    run_together(spark, [write_bundles, lambda: written.write_all(reports)])
+    return written["sizes"]
 
 
 def read_census(spark: SparkSession, output: str) -> DataFrame:
     """The entries of all Bundles in an export by type, most common first."""
-    census = spark.read.json(f"{output}/census", "resource_type string, resources bigint")
+    census = Database(spark, output)["census"]
     return census.orderBy(census.resources.desc(), "resource_type")
+
+
+def read_entries(spark: SparkSession, output: str) -> DataFrame:
+    """(patient_id, part, first_byte, full_url, json) for every entry of an export."""
+    full_url = f"from_json({entry_of('line')}, 'fullUrl string').fullUrl AS full_url"
+    lines = _written_lines(spark, output).where(f"line <> {CLOSING_LINE}")
+    return lines.selectExpr("patient_id", "part", "first_byte", full_url, f"{resource_of('line')} AS json")
+
+
+def count_references(entries: DataFrame) -> DataFrame:
+    """For each of `read_entries`: its references, and how many of them name no entry of its own Bundle."""
+    pointers = f"transform({nested_pointers('json')}, pointer -> {strip('pointer')})"
+    keys = f"array_compact(transform({pointers}, pointer -> {pointer_key('pointer')})) AS keys"
+    entry = ("part", "first_byte", "patient_id", "resource_type", "resource_id", "full_url")
+    described = stage(parse_resources(entries).selectExpr(*entry, keys), "entries")
+    held = described.selectExpr("patient_id", "resource_id AS key", "true AS is_held").distinct()
+    return (
+        lookup(described.selectExpr(*entry, "explode_outer(keys) AS key"), held, ["patient_id", "key"])
+        .groupBy(*entry)
+        .agg(*exprs("count(key) AS n_references", "count(key) - count(is_held) AS n_unresolved"))
+        .drop("part", "first_byte")
+    )

@@ -1,4 +1,4 @@
-"""Audits and exports over a folder with the landing tables."""
+"""Audits and exports over a folder with the landing tables or with raw files."""
 
 from __future__ import annotations
 
@@ -7,13 +7,15 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.conversion.resources import parse_resources, resource_texts
-from chartloom.exports import audits, bulk, bundles
+from chartloom.exports import audits, bulk, bundles, fields
 from chartloom.plans.deliveries import reconcile_exports
 from chartloom.runtime.scratch import scratch_path
 from chartloom.sources.database import Database
 from chartloom.sources.deliveries import Deliveries
 
 START_OF_2020 = datetime(2020, 1, 1, tzinfo=UTC)
+# Where the exported resources are said to come from, unless the caller names a server.
+EXAMPLE_SERVER = "https://ehr.example/r4"
 
 
 def _resources(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,6 +27,11 @@ def resource_census(spark: SparkSession, folder: str) -> DataFrame:
     return audits.census(_resources(spark, folder))
 
 
+def profile_source_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Every path and JSON type that each resource type uses, how often, and with which strings."""
+    return fields.profile_fields(_resources(spark, folder))
+
+
 def missing_references(spark: SparkSession, folder: str) -> DataFrame:
     """The practitioners, organizations, locations and medications that are pointed at but never came."""
     return audits.undelivered_targets(_resources(spark, folder))
@@ -32,7 +39,7 @@ def missing_references(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_search_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each server search delivered, over all its pages, as many entries as it declared."""
-    return audits.search_completeness(Database(spark, folder)["json_files"])
+    return audits.search_completeness(Deliveries.open(spark, folder).files)
 
 
 def reconcile_manifests(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -51,6 +58,18 @@ def bulk_export_by_type(spark: SparkSession, folder: str, output: str | None = N
     return bulk.export_by_type(deliveries, output or scratch_path(spark, "export"), since=START_OF_2020)
 
 
-def export_patient_bundles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def export_patient_bundles(
+    spark: SparkSession, folder: str, output: str | None = None, server: str = EXAMPLE_SERVER
+) -> DataFrame:
     """Write one self-contained Bundle per patient, and count what each holds and lacks."""
-    return bundles.export_bundles(Deliveries.open(spark, folder), output or scratch_path(spark, "bundles"))
+    output = output or scratch_path(spark, "export")
+    return bundles.export_bundles(Deliveries.open(spark, folder), output, server)
+
+
+def verify_exported_bundles(
+    spark: SparkSession, folder: str, output: str | None = None, server: str = EXAMPLE_SERVER
+) -> DataFrame:
+    """Export the Bundles, read every entry back, and count its references that lead out of its Bundle."""
+    output = output or scratch_path(spark, "export")
+    bundles.export_bundles(Deliveries.open(spark, folder), output, server)
+    return bundles.count_references(bundles.read_entries(spark, output))

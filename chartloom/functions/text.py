@@ -6,6 +6,11 @@ from collections.abc import Iterable
 
 from chartloom.functions.literals import literal
 
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# How a sealed number begins, in patterns and replacements alike. FHIR allows no NUL in a real string.
+_SEAL = r"\\u0000number\\u0000"
+
 
 def first_given(*columns: str) -> str:
     """The first of `columns` that is neither null nor empty."""
@@ -22,6 +27,12 @@ def strip(column: str) -> str:
     return rf"btrim({column}, ' \t\n\r\u000B\u000C')"
 
 
+def integer(column: str, kind: str) -> str:
+    """The text as an integer of type `kind`, or null. A cast alone would forgive surrounding white space."""
+    is_bare = f"ascii({column}) BETWEEN 43 AND 57 AND ascii(right({column}, 1)) BETWEEN 48 AND 57"
+    return f"CASE WHEN {is_bare} THEN try_cast({column} AS {kind}) END"
+
+
 def join_words(words: str) -> str:
     """The non-empty strings of an array joined by single spaces, or null if there are none."""
     return f"nullif(array_join(array_remove({words}, ''), ' '), '')"
@@ -42,6 +53,20 @@ def on_one_line(json: str) -> str:
     return rf"replace(replace({json}, '\r', ''), '\n', '')"
 
 
+def seal_numbers(json: str) -> str:
+    """A JSON text with each number turned into a marked string, which no parser rounds or reformats.
+
+    The outcome is valid JSON exactly if the text was.
+    """
+    up_to_number = rf'\G([^"\d-]*+(?:{_JSON_STRING}[^"\d-]*+)*+)({_JSON_NUMBER})(?!\s*+:)'
+    return f"""regexp_replace({json}, {literal(up_to_number)}, {literal(f'$1"{_SEAL}$2"')})"""
+
+
+def unseal_numbers(json: str) -> str:
+    """Undo `seal_numbers`, in the whole text or in any value taken out of it."""
+    return f"""regexp_replace({json}, {literal(f'"{_SEAL}({_JSON_NUMBER})"')}, '$1')"""
+
+
 def may_mention(json: str, words: Iterable[str]) -> str:
     """False only if a JSON text cannot hold any of the words: it spells none, and it escapes no letter."""
     needles = (*words, "\\u00")

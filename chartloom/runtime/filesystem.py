@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from uuid import uuid4
 
@@ -22,6 +23,14 @@ def file_name_encoding(spark: SparkSession) -> str:
     return spark._jvm.System.getProperty("sun.jnu.encoding")
 
 
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of every file that a scan has listed, empty ones too. The list never leaves the JVM."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, getattr(jvm, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
 class Location:
     """A path on any file system that the session can read: local, HDFS or an object store."""
 
@@ -57,9 +66,17 @@ class Location:
         finally:
             stream.close()
 
-    def rename(self, target: str) -> None:
-        if not self._system.rename(self._path, Location(self._spark, target)._path):
-            raise OSError(f"could not rename {self._path.toString()} to {target}")
+    def find(self, name_pattern: str) -> str | None:
+        """The path of something at any depth of this folder whose name matches a glob, if there is any."""
+        level = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri().rstrip("/"))
+        while self._glob(f"{level}/*"):
+            if found := self._glob(f"{level}/{name_pattern}"):
+                return found[0].getPath().toString()
+            level += "/*"
+        return None
+
+    def _glob(self, pattern: str) -> Sequence:
+        return self._system.globStatus(Location(self._spark, pattern)._path)
 
 
 class OwnFolder(Location):

@@ -7,6 +7,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartloom.functions.bundle_lines import is_part_of_bundle, resource_of
 from chartloom.functions.literals import literal
 from chartloom.functions.text import base_name
 from chartloom.operators.frames import conform, union_all, with_exprs, within_range_of
@@ -17,6 +18,10 @@ from chartloom.sources.text_files import TextFiles
 
 _LANDING_TABLES = ("export_lines", "json_files")
 
+# NDJSON, and the part files of this library's own exports, which Spark always ends in .txt.
+_LINE_FILES = r"(\.ndjson|/(resource_type=[^/]+|bundles)/part-[^/]+\.txt)\z"
+_WHOLE_FILES = r"\.json\z"
+
 # Saved server searches are filed as search/<patient id>/<resource type>-<page number>.json.
 _SEARCH_PAGE = r"r'(?:^|/)search/([^/]+)/([A-Za-z]+)-(\d{1,9})[^/]*\.json\z'"
 
@@ -35,7 +40,10 @@ class Deliveries:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, seen: DataFrame | None = None) -> Deliveries:
-        """Every `.ndjson` and `.json` file at any depth. Manifests and search pages are told by name."""
+        """Every `.ndjson` and `.json` file at any depth, and every export by this library.
+
+        Manifests and search pages are told by name. An empty NDJSON file reads as one blank line.
+        """
         kind = f"""CASE
             WHEN {base_name("file_path")} = 'manifest.json' THEN 'manifest'
             WHEN file_path RLIKE {_SEARCH_PAGE} THEN 'search_page'
@@ -44,8 +52,11 @@ class Deliveries:
             f"nullif(regexp_extract(file_path, {_SEARCH_PAGE}, {group}), '') AS {name}"
             for group, name in enumerate(("search_patient", "search_type", "page_no"), start=1)
         ]
-        files = TextFiles(spark, folder, "*.json", seen).bodies().selectExpr("*", f"{kind} AS kind", *search)
-        lines = TextFiles(spark, folder, "*.ndjson", seen).lines()
+        tree = TextFiles(spark, folder, seen)
+        files = tree.bodies(_WHOLE_FILES).selectExpr("*", f"{kind} AS kind", *search)
+        is_bundle_line = f"endswith(file_path, '.txt') AND {is_part_of_bundle('line_text')}"
+        text = f"if({is_bundle_line}, {resource_of('line_text')}, line_text)"
+        lines = with_exprs(tree.lines(_LINE_FILES), line_text=text)
         return cls(lines, conform(files, LANDING_COLUMNS["json_files"]))
 
     @classmethod

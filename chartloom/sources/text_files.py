@@ -1,75 +1,60 @@
-"""Folder trees of text files as tables. As always in Spark, names starting with `_` or `.` are hidden."""
+"""Folder trees of text files as tables, with no file left out for being empty or for its name."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.operators.frames import exprs, literal_table, within_range_of
+from chartloom.functions.literals import literal
+from chartloom.operators.frames import exprs, within_range_of
 from chartloom.operators.joins import lookup
-from chartloom.runtime.filesystem import Location, file_name_encoding
+from chartloom.runtime.filesystem import file_name_encoding
 from chartloom.runtime.scratch import stage
-
-log = logging.getLogger(__name__)
-
-
-def _look_for_invisible_files(folder: Path, pattern: str, encoding: str) -> None:
-    """Speak up about local files that Spark would pass over in silence.
-
-    Hidden names are usually meant to be skipped. Names that the JVM cannot decode never are.
-    """
-    for path in folder.rglob(pattern):
-        if any(name.startswith(("_", ".")) for name in path.relative_to(folder).parts):
-            log.warning("%s is hidden from Spark and will not be read", path)
-        elif encoding != "UTF-8" and not str(path).isascii():
-            raise OSError(f"cannot read {path} as {encoding}; start Spark with LC_ALL=C.UTF-8")
+from chartloom.sources.listing import IS_HIDDEN, FolderTree
 
 
 class TextFiles:
-    """The files at any depth of `folder` whose name matches `pattern`, known by their path below it.
+    """The files at any depth of `folder`, known by their path below it.
 
     `seen` may list, as `file_path`, files that the caller has no use for. Most of them are then not read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, pattern: str, seen: DataFrame | None = None):
-        location = Location(spark, folder)
-        if location.is_local():
-            _look_for_invisible_files(Path(location.absolute_path()), pattern, file_name_encoding(spark))
-        self._spark = spark
-        self._folder = str(folder)
-        self._prefix_length = len(location.absolute_path().rstrip("/")) + 1
-        self._options = {"pathGlobFilter": pattern, "recursiveFileLookup": True}
-        self._own_path = self._path_of("_metadata.file_path")
+    def __init__(self, spark: SparkSession, folder: str, seen: DataFrame | None = None):
+        self._tree = FolderTree(spark, folder)
+        self._files = self._tree.list_files()
+        self._own_path = self._tree.path_of("_metadata.file_path")
         self._is_wanted = "true"
         if seen is not None:
-            unseen = self._listing().join(seen, "file_path", "left_anti")
-            self._is_wanted = within_range_of(unseen, self._own_path)
+            self._files = self._files.join(seen, "file_path", "left_anti")
+            self._is_wanted = within_range_of(self._files.select("file_path"), "file_path")
 
-    def _path_of(self, uri: str) -> str:
-        """The path below the folder that a file's URI names. In a URI a plus sign is not a space."""
-        decoded = f"url_decode(replace(regexp_replace({uri}, '^[^/]+:(//[^/]*)?', ''), '+', '%2B'))"
-        return f"substr({decoded}, {self._prefix_length + 1})"
+        encoding = file_name_encoding(spark)
+        if self._tree.location.is_local() and encoding != "UTF-8":
+            if odd := self._files.where("length(file_path) < octet_length(file_path)").first():
+                raise OSError(f"cannot read {odd.file_path} as {encoding}; start Spark with LC_ALL=C.UTF-8")
 
-    def _scan(self, file_format: str, **options: str | bool) -> DataFrame:
-        scan = self._spark.read.load(self._folder, file_format, **self._options, **options)
-        return scan.where(self._is_wanted)
+    def _matches(self, pattern: str) -> str:
+        return f"{literal(self._tree.location.absolute_path())} || '/' || file_path RLIKE {literal(pattern)}"
 
-    def _listing(self) -> DataFrame:
-        """The `file_path` of every file that Spark lists, which unlike a scan includes the empty ones."""
-        uris = self._spark.read.load(self._folder, "text", **self._options).inputFiles()
-        listed = literal_table(self._spark, zip(uris), {"uri": "string"})
-        return listed.selectExpr(f"{self._path_of('uri')} AS file_path")
+    def _scan(self, pattern: str, **options: str | bool) -> DataFrame:
+        """What Spark can read of the matching files. The filter is on paths, so the others are not opened."""
+        scan = self._tree.spark.read.load(self._tree.folder, "text", recursiveFileLookup=True, **options)
+        chosen = f"{self._matches(pattern)} AND NOT {IS_HIDDEN} AND {self._is_wanted}"
+        return scan.selectExpr("value", "_metadata", f"{self._own_path} AS file_path").where(chosen)
 
-    def lines(self) -> DataFrame:
-        """(file_path, line_no, line_text, received_at) for every line.
+    def _passed_over(self, pattern: str, by_line: bool) -> DataFrame:
+        """(file_path, line_no, text, received_at) for the other matching files. An empty one is one blank."""
+        files = self._files.where(self._matches(pattern))
+        empty = files.where("is_empty").selectExpr("file_path", "1L AS line_no", "'' AS text", "received_at")
+        hidden = files.where(f"{IS_HIDDEN} AND NOT is_empty")
+        return empty if hidden.isEmpty() else empty.union(self._tree.read_directly(hidden, by_line))
+
+    def lines(self, pattern: str) -> DataFrame:
+        """(file_path, line_no, line_text, received_at) for the files whose whole path `pattern` is found in.
 
         Large files are read in parallel blocks. A line's number is its place in its block plus the lines
         of the file's earlier blocks, so no file passes through one task.
         """
-        placed = self._scan("text", lineSep="\n").selectExpr(
+        placed = self._scan(pattern, lineSep="\n").selectExpr(
             "_metadata.file_path AS uri",
             "_metadata.file_block_start AS block",
             "_metadata.file_modification_time AS received_at",
@@ -81,30 +66,15 @@ class TextFiles:
         blocks = (
             lines.groupBy("uri", "block")
             .agg(*exprs("min(place) AS first_place", "count(*) AS n"))
-            .selectExpr("uri", "block", f"{self._path_of('uri')} AS file_path", f"{shift} AS shift")
+            .selectExpr("uri", "block", f"{self._tree.path_of('uri')} AS file_path", f"{shift} AS shift")
         )
         numbered = lookup(lines, blocks, ["uri", "block"], "inner")
-        return numbered.selectExpr("file_path", "place + shift AS line_no", "line_text", "received_at")
-
-    def bodies(self) -> DataFrame:
-        """(file_path, body, received_at) for every file.
+        scanned = numbered.selectExpr("file_path", "place + shift AS line_no", "line_text", "received_at")
+        return scanned.union(self._passed_over(pattern, by_line=True))
 
-        A scan passes over empty files in silence, but an empty delivery is a fault worth reporting. They are
-        the listed files that a scan of paths alone, which reads no content, does not return.
-        """
-        file_path = f"{self._own_path} AS file_path"
-        filled = self._scan("text", wholetext=True).selectExpr(
-            file_path, "value AS body", "_metadata.file_modification_time AS received_at"
+    def bodies(self, pattern: str) -> DataFrame:
+        """(file_path, body, received_at) for the files whose whole path `pattern` is found in."""
+        scanned = self._scan(pattern, wholetext=True).selectExpr(
+            "file_path", "value AS body", "_metadata.file_modification_time AS received_at"
         )
-        scanned = self._spark.read.load(self._folder, "binaryFile", **self._options).selectExpr(file_path)
-        empty = self._listing().join(scanned, "file_path", "left_anti")
-        return filled.union(empty.selectExpr("file_path", "''", "current_timestamp()"))
-
-
-def name_parts(spark: SparkSession, folder: str, name: Callable[[str, int], str]) -> None:
-    """Rename partitioned text files just written, which Spark always ends in `.txt`, by value and number."""
-    for child in Location(spark, folder).children():
-        _, is_partition, value = child.partition("=")
-        files = Location(spark, f"{folder}/{child}").children() if is_partition else []
-        for number, part in enumerate((file for file in files if file.startswith("part-")), start=1):
-            Location(spark, f"{folder}/{child}/{part}").rename(f"{folder}/{child}/{name(value, number)}")
+        return scanned.union(self._passed_over(pattern, by_line=False).drop("line_no"))

@@ -70,11 +70,6 @@ def test_file_names_that_the_jvm_could_not_see_stop_the_job(spark, tmp_path):
         spark._jvm.System.setProperty("sun.jnu.encoding", encoding)
 
 
-def test_a_hidden_file_is_not_skipped_in_silence(spark, tmp_path, caplog):
-    Deliveries.from_folder(spark, clinic.write_files(tmp_path, {"_late/ann.json": patient("ann")}))
-    assert "ann.json is hidden" in caplog.text
-
-
 def test_session_defaults_give_way_to_chosen_settings(spark):
     assert spark.conf.get("spark.sql.session.timeZone") == "Pacific/Auckland"
     assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == "8000"

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from datetime import UTC, datetime
+from functools import partial
 
 from chartloom.cli import main
-from chartloom.conversion.resources import resource_texts
-from chartloom.exports import audits, bulk, bundles
+from chartloom.conversion.resources import parse_resources, resource_texts
+from chartloom.exports import audits, bulk, bundles, fields, queries
 from chartloom.sources.deliveries import Deliveries
 from tests import clinic
 from tests.clinic import bundle, encounter, fact, patient, ref, resource
-from tests.support import tuples
+from tests.support import Sql, tuples
 
 
 def read_back(spark, folder) -> list[dict]:
     texts = resource_texts(Deliveries.from_folder(spark, str(folder)))
-    return sorted((json.loads(text) for (text,) in tuples(texts, "json")), key=lambda each: each["id"])
+    return sorted((json.loads(text) for (text,) in tuples(texts, "json")), key=lambda each: each["id"] or "")
 
 
 def updated(when):
@@ -59,11 +61,13 @@ VISIT = encounter(
 RESULTS = [
     fact("Observation", f"result-{n}", "test", who="x", subject=ref("urn:uuid:big/one")) for n in range(300)
 ]
+NAMELESS = fact("Device", None, "pump")
 POPULATION = {
     "a.ndjson": [
         patient("ann"),
         VISIT,
         VISIT,
+        NAMELESS,
         DOC,
         resource("Organization", "board"),
         fact("Device", "lost", "pump", who="nobody"),
@@ -75,35 +79,83 @@ POPULATION = {
 }
 
 
-def test_every_patient_gets_one_bundle_and_a_large_one_is_written_in_pieces(large_spark, tmp_path):
-    sizes = bundles.export_bundles(
-        clinic.deliver(large_spark, POPULATION), str(tmp_path), max_line_bytes=5000
-    )
-    assert tuples(sizes) == [("ann", 2, 1, 1, 4), ("big/one", 300, 0, 0, 301)]
+SERVER = "https://ehr.example/r4"
 
-    lines = [
-        json.loads(line) for part in tmp_path.glob("bundles/part-*") for line in part.read_text().splitlines()
-    ]
-    assert lines == [bundle(ANN, VISIT, VISIT, DOC) | {"type": "collection"}]
-    pieces = sorted(tmp_path.glob("large_bundles/*/part-*"))
-    assert len(pieces) > 1
-    assert json.loads("".join(piece.read_text() for piece in pieces)) == bundle(BIG, *RESULTS) | {
-        "type": "collection"
-    }
+
+def exported(*resources: dict) -> dict:
+    def entry(each: dict) -> dict:
+        url = {"fullUrl": f"{SERVER}/{each['resourceType']}/{each['id']}"} if each["id"] else {}
+        return url | {"resource": each}
+
+    return {"resourceType": "Bundle", "type": "collection", "entry": list(map(entry, resources))}
+
+
+def test_a_small_and_a_huge_patient_share_one_layout_and_both_read_back(large_spark, tmp_path):
+    sizes = bundles.export_bundles(clinic.deliver(large_spark, POPULATION), str(tmp_path), SERVER + "/")
+    assert tuples(sizes) == [("ann", 3, 1, 1, 5), ("big/one", 300, 0, 0, 301)]
     census = dict(tuples(bundles.read_census(large_spark, str(tmp_path))))
-    assert census == {"Patient": 2, "Encounter": 2, "Practitioner": 1, "Observation": 300}
+    assert census == {"Patient": 2, "Encounter": 2, "Practitioner": 1, "Observation": 300, "Device": 1}
+
+    stretches = defaultdict(list)
+    for who, _, name, first, size in tuples(Sql(tmp_path).run('FROM "index"')):
+        stretches[who].append((tmp_path / "bundles" / name).read_bytes()[first : first + size])
+    assert len(stretches["big/one"]) > 4
+    assert {who: json.loads(b"".join(parts)) for who, parts in stretches.items()} == {
+        "ann": exported(ANN, VISIT, VISIT, NAMELESS, DOC), "big/one": exported(BIG, *RESULTS)
+    }
 
+    entries = tuples(bundles.count_references(bundles.read_entries(large_spark, str(tmp_path))))
+    assert entries[:5] == [
+        ("ann", "Device", None, None, 1, 0),
+        *[("ann", "Encounter", "visit", f"{SERVER}/Encounter/visit", 3, 1)] * 2,
+        ("ann", "Patient", "ann", f"{SERVER}/Patient/ann", 1, 0),
+        ("ann", "Practitioner", "doc", f"{SERVER}/Practitioner/doc", 1, 1),
+    ]
+    assert [(who, unresolved) for who, *_, unresolved in entries[5:]] == [("big/one", 0)] * 301
 
-def test_bundles_in_files_of_their_own_replace_earlier_ones_and_can_be_converted(spark, tmp_path):
-    bundles.export_bundles(clinic.deliver(spark, POPULATION), str(tmp_path / "out"), max_line_bytes=5000)
-    source = clinic.write_files(tmp_path / "in", POPULATION)
-    folders = ["--source", source, "--output", str(tmp_path / "out")]
-    assert main(["bundles", *folders, "--file-per-patient"], spark) == 0
-    assert not list(tmp_path.glob("out/large_bundles/*/part-*"))
-    expected = sorted([ANN, VISIT, VISIT, DOC, BIG, *RESULTS], key=lambda each: each["id"])
+
+def test_bundles_replace_earlier_ones_and_can_be_converted(spark, tmp_path):
+    earlier = clinic.deliver(spark, {"a.ndjson": [patient("gone")]})
+    bundles.export_bundles(earlier, str(tmp_path / "out"), SERVER)
+    folders = ["--source", clinic.write_files(tmp_path / "in", POPULATION), "--output", str(tmp_path / "out")]
+    assert main(["bundles", *folders, "--server", SERVER], spark) == 0
+    expected = sorted([ANN, VISIT, VISIT, NAMELESS, DOC, BIG, *RESULTS], key=lambda each: each["id"] or "")
     assert read_back(spark, tmp_path / "out" / "bundles") == expected
 
 
+def test_numbers_from_a_bundle_keep_their_digits_through_both_exports(spark, tmp_path):
+    numbers = ["1.50", "12345678.90", "0.12345678901234567890123", "-0", "1E+400", "123456789012345678901234"]
+    note = json.dumps('say "2.50" \\')
+    ann = f'{{"resourceType": "Patient", "id": "ann", "1.0": {note}, "n": [ {" , ".join(numbers)} ]}}'
+    files = {"a.json": f'{{"entry": [{{"resource": {ann}}}], "total": 1.0, "resourceType": "Bundle"}}'}
+    bulk.export_by_type(clinic.deliver(spark, files), str(tmp_path))
+    bundles.export_bundles(clinic.deliver(spark, files), str(tmp_path), SERVER)
+    as_written = partial(json.loads, parse_float=lambda text: [text], parse_int=lambda text: [text])
+    copies = tuples(resource_texts(Deliveries.from_folder(spark, str(tmp_path))), "json")
+    assert [as_written(text) for (text,) in copies] == [as_written(ann)] * 2
+
+
+def test_the_field_profile_counts_every_value_by_its_path(spark):
+    lines = [
+        {"resourceType": "X", "a": [{"b": "z"}, {"b": "é"}, None, {"b": 1.5}], "c": None},
+        '{"a": [{"\\u0062": "\\u00e9"}, {"b": "z"}, [[]]], "resourceType": "X"}',
+        {"resourceType": "X", "a": '{"b": true}'},
+        {"d": False},
+    ]
+    resources = parse_resources(resource_texts(clinic.deliver(spark, {"a.ndjson": lines})))
+    assert tuples(fields.profile_fields(resources)) == [
+        ("?", "d", "boolean", 1, 1, 1.0, None, None),
+        ("X", "a", "array", 2, 2, 2 / 3, None, None),
+        ("X", "a", "string", 1, 1, 1 / 3, 1, '{"b": true}'),
+        ("X", "a[]", "array", 1, 1, 1 / 3, None, None),
+        ("X", "a[]", "object", 5, 2, 2 / 3, None, None),
+        ("X", "a[].b", "number", 1, 1, 1 / 3, None, None),
+        ("X", "a[].b", "string", 4, 2, 2 / 3, 2, "z"),
+        ("X", "a[][]", "array", 1, 1, 1 / 3, None, None),
+        ("X", "resourceType", "string", 3, 3, 1.0, 1, "X"),
+    ]
+
+
 def test_manifests_and_search_totals_expose_what_did_not_arrive(spark, tmp_path):
     def listed(name, count=None):
         return {"url": f"https://bulk.example/files/{name}.ndjson", "count": count}
@@ -117,6 +169,8 @@ def test_manifests_and_search_totals_expose_what_did_not_arrive(spark, tmp_path)
         "e1/b.ndjson": ["{}"],
         "e1/extra.ndjson": ["{}"],
         "e2/manifest.json": {"output": []},
+        "e4/manifest.json": {"output": [listed("none", 0)]},
+        "e4/none.ndjson": "",
         "e3/manifest.json": '{"output": [',
         "e3/a.ndjson": ["{}"],
         "search/ann/Condition-1.json": bundle({}, {}) | {"total": 3},
@@ -135,10 +189,12 @@ def test_manifests_and_search_totals_expose_what_did_not_arrive(spark, tmp_path)
         ("e1/manifest.json", "oops.ndjson", None, None, "error_file"),
         ("e2/manifest.json", None, None, None, "empty"),
         ("e3/manifest.json", None, None, None, "unreadable"),
+        ("e4/manifest.json", "none.ndjson", 0, 0, "ok"),
     ]
-    assert tuples(audits.search_completeness(deliveries.files)) == [
+    assert tuples(queries.reconcile_search_totals(spark, str(tmp_path))) == [
         ("ann", "Condition", 2, 0, 3, 3, True),
         ("ann", "Device", 2, 1, 1, 2, False),
         ("bob", "Device", 1, 0, 1, None, None),
     ]
-    assert main(["reconcile", "--source", str(tmp_path)], spark) == 1
+    assert main(["reconcile", "--source", str(tmp_path), "--results", str(tmp_path / "out")], spark) == 1
+    assert Sql(tmp_path / "out").run("FROM search_completeness").num_rows == 3
