@@ -8,16 +8,11 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
+from chartloom.functions.text import integer
+
 _YEAR = r"(?!0000)\d{4}"
 _TIME_AND_ZONE = r"T\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)"
 
-_DAY_OF_ANY_YEAR = r"(?:0[1-9]|1[0-2])(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])(?:29|30)|(?:0[13578]|1[02])31"
-_MULTIPLE_OF_FOUR = r"(?:0[48]|[2468][048]|[13579][26])"
-_LEAP_DAY = rf"(?:\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)0229"
-
-# Exactly the real dates written as YYYYMMDD.
-COMPACT_DATE_PATTERN = f"(?:{_YEAR}(?:{_DAY_OF_ANY_YEAR})|{_LEAP_DAY})"
-
 
 def written_date(text: str) -> str:
     """The first ten characters as a date; null unless they are a real YYYY-MM-DD."""
@@ -30,9 +25,10 @@ def is_partial_date(text: str) -> str:
 
 
 def compact_date(text: str) -> str:
-    """Text that matches `COMPACT_DATE_PATTERN` as a date."""
+    """The text as a date; null unless it is a real YYYYMMDD."""
+    is_plausible = f"octet_length({text}) = 8 AND ascii({text}) >= 48 AND {integer(text, 'int')} > 9999"
     dashed = f"concat(left({text}, 4), '-', substr({text}, 5, 2), '-', substr({text}, 7))"
-    return f"try_cast({dashed} AS date)"
+    return f"CASE WHEN {is_plausible} THEN try_cast({dashed} AS date) END"
 
 
 def instant(text: str) -> str:

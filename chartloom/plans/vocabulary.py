@@ -1,6 +1,7 @@
 """Load vocabulary downloads into typed tables, and top up a stored vocabulary from later ones.
 
-Stored tables are partitioned by the `download_id` that brought each row.
+Stored tables are partitioned by `batch_id`: 0 for what was loaded or copied, then one more for each merge.
+Every row also has the `download_id` that brought it.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from chartloom.functions.literals import ddl
 from chartloom.operators.frames import conform, exprs, union_all, with_exprs
-from chartloom.operators.joins import lookup
 from chartloom.runtime.concurrency import run_together
 from chartloom.runtime.filesystem import Location, replacing
 from chartloom.schemas.vocabulary import REQUIRED_TABLES, VOCABULARY_COLUMNS
@@ -26,45 +27,43 @@ log = logging.getLogger(__name__)
 # The `download_id` of rows that were there before any download was merged.
 BASE_DOWNLOAD = -1
 
-_REFUSALS_LOGGED = 20
+_BATCH = "batch_id="
 
 _STORED_COLUMNS = {
     table: {**columns, "download_id": "bigint"} for table, columns in VOCABULARY_COLUMNS.items()
 }
 
 
-def _read(target: Database, table: str) -> DataFrame:
-    return conform(table_or_empty(target.spark, target, table), _STORED_COLUMNS[table])
-
-
-def _write(target: Database, table: str, rows: DataFrame, keep_other_downloads: bool = False) -> None:
-    writer = replacing(conform(rows, _STORED_COLUMNS[table]), ["download_id"], keep_other_downloads)
-    writer.parquet(target.path(table))
+def _replace(target: Database, table: str, rows: DataFrame) -> None:
+    first_batch = with_exprs(conform(rows, _STORED_COLUMNS[table]), batch_id="0")
+    replacing(first_batch, ["batch_id"]).parquet(target.path(table))
     target.refresh(table)
 
 
-def _for_every_table(target: Database, action: Callable[[str], None]) -> None:
-    run_together(target.spark, (partial(action, table) for table in VOCABULARY_COLUMNS))
+def _for_every_table(target: Database, action: Callable[[str], DataFrame | None]) -> list[DataFrame | None]:
+    return run_together(target.spark, (partial(action, table) for table in VOCABULARY_COLUMNS))
 
 
-def _any_accepted(downloads: Downloads) -> bool:
-    """Whether there is anything to write. The first refusals are logged; the report has them all."""
-    refusals = downloads.report.where("NOT accepted").select("download_id", "cause").distinct()
-    for download_id, cause in refusals.orderBy("download_id").take(_REFUSALS_LOGGED):
-        log.warning("vocabulary download %s is refused: %s", download_id, cause)
-    return not downloads.accepted_ids().isEmpty()
+def _report_on(downloads: Downloads, target: Database) -> bool:
+    """Save `download_report`, log every refusal, and say whether any download was accepted."""
+    verdicts = target.write("download_report", downloads.report).select("download_id", "cause").distinct()
+    any_accepted = False
+    for download_id, cause in verdicts.toLocalIterator():
+        if cause:
+            log.warning("vocabulary download %s is refused: %s", download_id, cause)
+        any_accepted |= not cause
+    return any_accepted
 
 
 def load(downloads: Downloads, target: Database) -> DataFrame:
     """Replace the tables of `target` with the accepted downloads, and return `Downloads.report`.
 
     The report and a profile of the largest vocabularies are saved beside them. If every download is
-    refused, `target` is left as it is.
+    refused, only the report is written.
     """
-    if _any_accepted(downloads):
-        _for_every_table(target, lambda table: _write(target, table, downloads.accepted_rows(table)))
-        profile = largest_vocabularies(target["concept"])
-        target.write_all({"vocabulary_profile": profile, "download_report": downloads.report})
+    if _report_on(downloads, target):
+        _for_every_table(target, lambda table: _replace(target, table, downloads.accepted_rows(table)))
+        target.write("vocabulary_profile", largest_vocabularies(target["concept"]))
     return downloads.report
 
 
@@ -75,48 +74,58 @@ def copy(stored: Tables, target: Database) -> None:
 
     def copy_table(table: str) -> None:
         rows = table_or_empty(target.spark, stored, table)
-        _write(target, table, with_exprs(rows, download_id=str(BASE_DOWNLOAD)))
+        _replace(target, table, with_exprs(rows, download_id=str(BASE_DOWNLOAD)))
 
     _for_every_table(target, copy_table)
 
 
-def merge(downloads: Downloads, target: Database) -> DataFrame:
-    """Insert the rows of accepted downloads whose key `target` lacks.
+def _commit_mark(target: Database, batch: int) -> Location:
+    return Location(target.spark, f"{target.path('concept')}/{_BATCH}{batch}/_COMMITTED")
 
-    A download's additions are worked out against all other downloads' rows and written as its own
-    partition. Merging it again, or after a stop part way, therefore ends in the very same tables.
-    Returns (download_id, table_name, offered, added, rows_after).
-    """
+
+def _open_batch(target: Database) -> int:
+    """The batch for a merge to write: that which a stopped merge left uncommitted, or else a new one."""
     if not all(table in target for table in REQUIRED_TABLES):
         raise FileNotFoundError(f"no vocabulary to merge into at {target.folder}; load or copy one first")
+    last = 0
     for path in map(target.path, VOCABULARY_COLUMNS):
-        if any(name.endswith(".parquet") for name in Location(target.spark, path).children()):
-            raise ValueError(f"{path} is not split by download; merge into a copy of it")
+        for name in Location(target.spark, path).children():
+            if name.startswith(_BATCH):
+                last = max(last, int(name.removeprefix(_BATCH)))
+            elif not name.startswith(("_", ".")):
+                raise ValueError(f"{path} is not split into batches; merge into a copy of it")
+    return last if last and not _commit_mark(target, last).exists() else last + 1
 
-    def top_up(table: str) -> None:
-        others = lookup(_read(target, table), downloads.accepted_ids(), ["download_id"], "left_anti")
-        added = additions(table, downloads.accepted_rows(table), others)
-        _write(target, table, added, keep_other_downloads=True)
 
-    if _any_accepted(downloads):
-        _for_every_table(target, top_up)
-    return _merge_report(downloads, target)
+def merge(downloads: Downloads, target: Database) -> DataFrame:
+    """Insert the rows of accepted downloads whose key `target` lacks. No stored row is ever touched.
 
+    The additions are worked out against all committed rows and written as a new batch, which a mark commits
+    once every table has it. After a stop, the next merge writes that batch afresh.
+    Returns (download_id, table_name, offered, added, rows_after).
+    """
+    batch = _open_batch(target)
+
+    def top_up(table: str) -> DataFrame:
+        """Write the table's batch. Returns a row for each that it now has, the new ones with a download."""
+        reader = target.spark.read.schema(ddl({**_STORED_COLUMNS[table], "batch_id": "int"}))
+        stored = reader.parquet(target.path(table)).where(f"batch_id < {batch}")
+        added = conform(additions(table, downloads.accepted_rows(table), stored), _STORED_COLUMNS[table])
+        folder = f"{target.path(table)}/{_BATCH}{batch}"
+        replacing(added).parquet(folder)
+        target.refresh(table)
+        counted = union_all([reader.parquet(folder).select("download_id"), stored.select()])
+        return with_exprs(counted, table_name=f"'{table}'")
+
+    rows = []
+    if _report_on(downloads, target):
+        rows = _for_every_table(target, top_up)
+        _commit_mark(target, batch).create()
 
-def _merge_report(downloads: Downloads, target: Database) -> DataFrame:
-    """Count the tables as written. Rows of any other download count as having been there first."""
-    merged = with_exprs(downloads.accepted_ids(), is_merged="true")
-    rows = union_all(
-        _read(target, table).selectExpr("download_id", f"'{table}' AS table_name")
-        for table in _STORED_COLUMNS
-    )
-    written = lookup(rows, merged, ["download_id"]).selectExpr(
-        "if(is_merged, download_id, NULL) AS download_id", "table_name"
-    )
     offers = downloads.report.where("accepted").selectExpr("download_id", "table_name", "n_rows AS offered")
     rows_after = "sum(added) OVER (PARTITION BY table_name ORDER BY download_id NULLS FIRST)"
     return (
-        union_all([written, offers])
+        union_all([offers, *rows])
         .groupBy("download_id", "table_name")
         .agg(*exprs("sum(offered) AS offered", "count_if(offered IS NULL) AS added"))
         .selectExpr("*", f"{rows_after} AS rows_after")

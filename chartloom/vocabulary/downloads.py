@@ -10,40 +10,34 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from chartloom.functions.dates import COMPACT_DATE_PATTERN, compact_date
-from chartloom.functions.literals import choose, literal
-from chartloom.functions.text import first_given
+from chartloom.functions.dates import compact_date
+from chartloom.functions.literals import choose, literal, one_of, translate
+from chartloom.functions.text import first_given, integer
 from chartloom.operators.frames import exprs
 from chartloom.operators.joins import lookup
 from chartloom.runtime.scratch import stage
 from chartloom.schemas.vocabulary import REQUIRED_TABLES, VOCABULARY_COLUMNS
 
-# What a field of each type looks like if it is not empty. Integers have no more digits than always fit.
-_FIELD_PATTERNS = {
-    "string": r"[^\t]++",
-    "bigint": r"[+-]?\d{1,18}+",
-    "int": r"[+-]?\d{1,9}+",
-    "date": COMPACT_DATE_PATTERN,
+# Lines of all tables are parsed into one layout, with a column for each place and type that occurs.
+_SLOTS = {
+    table: {name: f"{kind}_{place}" for place, (name, kind) in enumerate(columns.items())}
+    for table, columns in VOCABULARY_COLUMNS.items()
 }
 
-_IS_DATA = "line_no <> 1 AND line_text <> ''"
-_FIELDS = r"split(line_text, '\t', -1) AS fields"
 
+def _value(slot: str) -> str:
+    """A field as its type, in the tables that have the slot; null if it is empty or of another type."""
+    kind, place = slot.split("_")
+    text = f"get(fields, {place})"
+    typed = {"string": first_given(text), "date": compact_date(text)}.get(kind, integer(text, kind))
+    tables = [table for table, slots in _SLOTS.items() if slot in slots.values()]
+    return f"if({one_of('table_name', tables)}, {typed}, NULL) AS {slot}"
 
-def _is_file_of(table: str) -> str:
-    return rf"(octet_length(file_name) = {len(table) + 4} AND file_name RLIKE r'^(?i:{table})\.csv')"
 
-
-def _is_well_formed(table: str) -> str:
-    """Whether a line has one field for each column of the table, empty or of that column's type."""
-    fields = r"\t".join(f"(?:{_FIELD_PATTERNS[kind]})?" for kind in VOCABULARY_COLUMNS[table].values())
-    return rf"line_text RLIKE r'^{fields}\z'"
-
-
-def _value(index: int, kind: str) -> str:
-    """A field of a well-formed line as its type; null if it is empty."""
-    text = first_given(f"get(fields, {index})")
-    return compact_date(text) if kind == "date" else f"try_cast({text} AS {kind})"
+def _is_sound(table: str) -> str:
+    """Whether a line has one field for each column of the table, and all but the empty ones gave a value."""
+    nulls = " + ".join(f"int({slot} IS NULL)" for slot in _SLOTS[table].values())
+    return f"n_fields = {len(_SLOTS[table])} AND {nulls} = null_fields"
 
 
 class Downloads:
@@ -52,23 +46,38 @@ class Downloads:
     def __init__(self, lines: DataFrame):
         self._lines = lines
 
-    def _line_counts(self) -> DataFrame:
-        table_name = " ".join(f"WHEN {_is_file_of(table)} THEN '{table}'" for table in VOCABULARY_COLUMNS)
-        is_sound = choose("table_name", {table: _is_well_formed(table) for table in VOCABULARY_COLUMNS})
-        return (
-            self._lines.selectExpr("*", f"CASE {table_name} END AS table_name", _FIELDS)
+    @cached_property
+    def _parsed(self) -> DataFrame:
+        """The only pass over the text: typed slots, and `is_sound`, which is null on a line without data."""
+        files = {f"{table}.csv": table for table in _SLOTS}
+        slots = sorted({slot for own in _SLOTS.values() for slot in own.values()})
+        is_sound = choose("table_name", {table: _is_sound(table) for table in _SLOTS})
+        parsed = (
+            self._lines.selectExpr(
+                "download_id",
+                f"{translate('lower(file_name)', files)} AS table_name",
+                "line_no <> 1 AND line_text <> '' AS is_data",
+                r"split(line_text, '\t', -1) AS fields",
+            )
             .selectExpr(
-                "download_id", "table_name", "fields", f"if({_IS_DATA}, {is_sound}, NULL) AS is_sound"
+                "download_id",
+                "table_name",
+                "is_data",
+                "size(fields) AS n_fields",
+                "size(fields) - size(array_remove(fields, '')) AS null_fields",
+                *map(_value, slots),
             )
-            .groupBy("download_id", "table_name")
-            .agg(
-                *exprs(
-                    "count_if(is_sound) AS n_rows",
-                    "sum(if(is_sound, size(fields) - size(array_remove(fields, '')), 0)) AS null_fields",
-                    "count_if(NOT is_sound) AS n_malformed",
-                )
+            .selectExpr("*", f"if(is_data, {is_sound}, NULL) AS is_sound")
+        )
+        return stage(parsed.drop("is_data", "n_fields"), "vocabulary-lines").where("table_name IS NOT NULL")
+
+    def _line_counts(self) -> DataFrame:
+        return self._parsed.groupBy("download_id", "table_name").agg(
+            *exprs(
+                "count_if(is_sound) AS n_rows",
+                "sum(if(is_sound, null_fields, 0)) AS null_fields",
+                "count_if(NOT is_sound) AS n_malformed",
             )
-            .where("table_name IS NOT NULL")
         )
 
     @cached_property
@@ -100,8 +109,7 @@ class Downloads:
 
     def accepted_rows(self, table: str) -> DataFrame:
         """The typed rows that accepted downloads offer for a table, with their `download_id`."""
-        lines = self._lines.where(f"{_is_file_of(table)} AND {_IS_DATA}")
-        columns = enumerate(VOCABULARY_COLUMNS[table].items())
-        values = [f"{_value(index, kind)} AS {name}" for index, (name, kind) in columns]
-        offered = lookup(lines, self.accepted_ids(table), ["download_id"], "left_semi")
-        return offered.selectExpr("download_id", _FIELDS).selectExpr(*values, "download_id")
+        columns = [f"{slot} AS {name}" for name, slot in _SLOTS[table].items()]
+        rows = self._parsed.where(f"table_name = '{table}' AND is_sound")
+        offered = lookup(rows, self.accepted_ids(table), ["download_id"], "left_semi")
+        return offered.selectExpr(*columns, "download_id")

@@ -42,6 +42,8 @@ def test_any_malformed_line_or_missing_file_refuses_the_whole_download(spark):
         concept_line(1) + "\t",
         concept_line("1.0"),
         concept_line(" 1"),
+        concept_line("1 "),
+        concept_line(2**63),
         concept_line(1, start="20200230"),
         " ",
     ]
@@ -55,6 +57,21 @@ def test_any_malformed_line_or_missing_file_refuses_the_whole_download(spark):
     ]
 
 
+def test_every_integer_that_fits_its_type_is_sound(spark):
+    lines = {1: f"{2**63 - 1}\t-{2**63}\t1000000000\t+{2**31 - 1}", 2: f"1\t1\t0\t{2**31}"}
+    downloads = {n: download() | {"CONCEPT_ANCESTOR.csv": ["header", line]} for n, line in lines.items()}
+    accepted = landed(spark, downloads).accepted_rows("concept_ancestor")
+    assert tuples(accepted) == [(2**63 - 1, -(2**63), 1_000_000_000, 2**31 - 1, 1)]
+
+
+def test_every_refusal_is_logged_and_saved_even_if_nothing_loads(spark, tmp_path, caplog):
+    target = Database(spark, tmp_path)
+    vocabulary.load(landed(spark, {n: download("short") for n in range(30)}), target)
+    assert list(target) == ["download_report"]
+    assert target["download_report"].select("download_id").distinct().count() == 30
+    assert caplog.text.count("is refused") == 30
+
+
 def test_only_the_header_is_skipped_when_a_file_is_read_in_blocks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
@@ -138,7 +155,20 @@ def test_merging_adds_new_keys_once_and_survives_a_stop(spark, tmp_path, monkeyp
     ]
 
 
-def test_a_vocabulary_that_is_not_split_by_download_is_not_merged_into(spark, tmp_path):
+def test_no_merge_takes_a_stored_row_away_whatever_id_it_reuses(spark, tmp_path):
+    target = Database(spark, tmp_path)
+    loaded = landed(spark, {1: download(concept_line(1, "a")), 2: download(concept_line(1, "b"))})
+    morning, evening = (landed(spark, {77: download(concept_line(n))}) for n in (2, 3))
+    vocabulary.load(loaded, target)
+    reports = [vocabulary.merge(downloads, target) for downloads in (loaded, morning, evening, morning)]
+    assert [tuples(report.where("offered > 0"), "added", "rows_after") for report in reports] == [
+        [(0, 2), (0, 2)], [(1, 3)], [(1, 4)], [(0, 4)]
+    ]
+    stored = Database(spark, tmp_path, as_stored=True)["concept"]
+    assert tuples(stored, "concept_id", "download_id") == [(1, 1), (1, 2), (2, 77), (3, 77)]
+
+
+def test_a_vocabulary_that_is_not_split_into_batches_is_not_merged_into(spark, tmp_path):
     flat = Database(spark, tmp_path)
     for name in ("concept", "concept_relationship"):
         flat.write(name, clinic.vocabulary(spark)[name])
