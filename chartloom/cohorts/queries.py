@@ -15,8 +15,6 @@ from chartloom.cohorts.definitions import (
     TYPE2_DIABETES,
 )
 from chartloom.conversion.run import Conversion
-from chartloom.derived import periods
-from chartloom.derived.events import pooled_events
 from chartloom.operators.frames import union_all
 from chartloom.operators.intervals import collapse_intervals
 from chartloom.schemas.fhir import CLINICAL_TYPES
@@ -51,12 +49,8 @@ def cohort_order_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_from_source_files(spark: SparkSession, folder: str) -> DataFrame:
     """The adult hypertension cohort straight from raw deliveries, without writing a CDM first."""
-    tables = Database(spark, folder)
-    conversion = Conversion.of(Deliveries.open(spark, folder), tables, CLINICAL_TYPES)
-    cdm = conversion.clinical_preview()
-    spans = periods.event_spans(pooled_events(cdm, periods.PERIOD_SOURCES))
-    cdm["observation_period"] = spans.selectExpr(*periods.PERIOD_COLUMNS)
-    cdm.update({name: tables[name] for name in ("concept", "concept_ancestor")})
+    conversion = Conversion.of(Deliveries.open(spark, folder), Database(spark, folder), CLINICAL_TYPES)
+    cdm = conversion.study_preview()
     patients = cdm["person"].selectExpr("person_id AS subject_id", "person_source_value")
     members = generate.generate(cdm, HYPERTENSION_ADULTS).drop("cohort_definition_id")
     return patients.join(members, "subject_id")

@@ -15,7 +15,8 @@ from chartloom.schemas.concepts import FEMALE, MALE
 
 _TABLES = {"Patient": "person", "Organization": "care_site", "Practitioner": "provider"}
 
-_LINK_KEYS = {
+# The key by which records point at the rows of each table.
+LINK_KEYS = {
     "person": "patient_key",
     "provider": "provider_key",
     "care_site": "care_site_key",
@@ -35,24 +36,20 @@ _COLUMNS = (
 )
 
 
-def triage_entities(records: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+def triage_entities(records: DataFrame) -> DataFrame:
     """The entity records with their `destination` and, if rejected, the `reason`.
 
     Every patient's file repeats the organizations and practitioners it mentions, so only the first
-    copy of each loads and the others are duplicates, as is any copy of an entity `loaded` before.
-    Repeated Patients all load.
+    copy of each loads and the others are duplicates. Repeated Patients all load.
     """
     entities = records.where("kind = 'entity'")
     identity = ["resource_type", "resource_id"]
-    new_copy = "struct(true AS is_new, file_path, pos)"
-    copies = entities.selectExpr(*identity, f"{new_copy} AS copy")
-    if loaded is not None:
-        copies = copies.union(loaded.selectExpr(*identity, "struct(false AS is_new, file_path, pos)"))
-    copies = copies.where("resource_type <> 'Patient'")
+    copy = "struct(file_path, pos)"
+    copies = entities.where("resource_type <> 'Patient'").selectExpr(*identity, f"{copy} AS copy")
     first_copies = copies.groupBy(*identity).agg(*exprs("min(copy) AS first_copy"))
     destination = f"""CASE
         WHEN fault IS NOT NULL THEN 'rejected'
-        WHEN first_copy <> {new_copy} THEN 'duplicate'
+        WHEN first_copy <> {copy} THEN 'duplicate'
         ELSE {translate("resource_type", _TABLES)} END"""
     compared = lookup(entities, first_copies, identity)
     return compared.selectExpr(*_COLUMNS, f"{destination} AS destination", "fault AS reason")
@@ -64,7 +61,7 @@ def crosswalk(numbered: DataFrame, table: str) -> DataFrame:
     Where several rows loaded under one source id, the last one receives the links.
     """
     rows = numbered.where(f"destination = '{table}' AND resource_id IS NOT NULL")
-    by_key = rows.groupBy(*exprs(f"resource_id AS {_LINK_KEYS[table]}"))
+    by_key = rows.groupBy(*exprs(f"resource_id AS {LINK_KEYS[table]}"))
     return by_key.agg(*exprs(f"max(row_id) AS {table}_id"))
 
 

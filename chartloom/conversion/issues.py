@@ -65,11 +65,10 @@ FACT_ISSUES = (
     ),
     Issue("drug_duration_unknown", "resource_type = 'MedicationRequest'"),
     Issue("device_date_is_manufacture", "resource_type = 'Device'"),
+    # A diagnosis dated by when it was written down may have begun long before.
+    Issue("onset_from_recorded_date", "start_is_fallback"),
 )
 
-# A diagnosis dated by when it was written down may have begun long before.
-ONSET_ISSUE = Issue("onset_from_recorded_date", "start_is_fallback")
-
 
 def count_issues(rows: DataFrame, issues: tuple[Issue, ...]) -> DataFrame:
     """(issue, detail, n) over the rows that were not rejected. Details are joined by colons."""

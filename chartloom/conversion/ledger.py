@@ -55,26 +55,41 @@ class Ledger:
             .agg(*exprs("count(*) AS n"))
         )
 
+    def by_file(self, paths: DataFrame) -> DataFrame:
+        """For each of `paths`, even one that held nothing: what it held, and what became of that."""
+        is_resource = "destination IS NOT NULL AND reason IS DISTINCT FROM 'malformed'"
+        counts = {
+            "malformed": "reason = 'malformed'",
+            "resources": is_resource,
+            "loaded": "destination NOT IN ('rejected', 'duplicate', 'ignored')",
+            "rejected": "reason <> 'malformed'",
+            "duplicates": "destination = 'duplicate'",
+            "ignored": "destination = 'ignored'",
+        }
+        files = union_all([self.outcomes(), paths]).groupBy("file_path")
+        return files.agg(*exprs(*(f"count_if({test}) AS {name}" for name, test in counts.items())))
+
+    def row_ids(self) -> DataFrame:
+        """The origin, `destination` and `row_id` of every loaded row."""
+        parts = (self.entities, self.visits, self.facts)
+        numbered = union_all(part.select(*ORIGIN, "destination", "row_id") for part in parts)
+        return numbered.where("destination NOT IN ('rejected', 'duplicate')")
+
     def provenance(self, loaded_at: datetime | None = None) -> DataFrame:
         """For every loaded row, the file and resource that produced it, and the time of loading if given."""
         stamp = [f"{timestamp_literal(loaded_at)} AS loaded_at"] if loaded_at else []
-        parts = (self.entities, self.visits, self.facts)
-        return (
-            union_all(part.select(*ORIGIN, "destination", "row_id") for part in parts)
-            .where("destination NOT IN ('rejected', 'duplicate')")
-            .selectExpr(
-                "destination AS cdm_table",
-                "row_id AS cdm_pk",
-                f"{base_name('file_path')} AS source_file",
-                "resource_type AS source_resource",
-                "coalesce(resource_id, '<no id>') AS source_id",
-                *stamp,
-            )
+        return self.row_ids().selectExpr(
+            "destination AS cdm_table",
+            "row_id AS cdm_pk",
+            f"{base_name('file_path')} AS source_file",
+            "resource_type AS source_resource",
+            "coalesce(resource_id, '<no id>') AS source_id",
+            *stamp,
         )
 
     def issues(self) -> DataFrame:
         """(issue, detail, n) for every note raised on a loaded row."""
-        on_facts = issues.count_issues(self.facts, (*issues.FACT_ISSUES, issues.ONSET_ISSUE))
+        on_facts = issues.count_issues(self.facts, issues.FACT_ISSUES)
         return issues.count_entity_issues(self.entities, self.visits, self.concept).union(on_facts)
 
     def clinical_tables(self) -> dict[str, DataFrame]:

@@ -204,6 +204,12 @@ def routing_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return _conversion(spark, folder).dry_run().routing()
 
 
+def source_file_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered file, empty and unreadable ones too, with what it held and what became of that."""
+    deliveries = Deliveries.open(spark, folder)
+    return Conversion.of(deliveries, Database(spark, folder)).dry_run().by_file(deliveries.source_paths())
+
+
 def unmapped_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The share of converted rows left on concept 0, per concept field."""
     conversion = _conversion(spark, folder, CLINICAL_TYPES)

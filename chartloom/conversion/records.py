@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.conversion.resources import parse_resources, select_resources
 from chartloom.functions.codes import first_code, first_system, plain_system, vocabulary_of
@@ -18,12 +18,13 @@ from chartloom.functions.dates import is_partial_date, written_date
 from chartloom.functions.literals import choose, literal, one_of
 from chartloom.functions.references import has_members, pointer_key, pointer_text
 from chartloom.functions.text import first_given, join_words
-from chartloom.operators.frames import with_exprs
+from chartloom.operators.frames import literal_table, with_exprs
 from chartloom.schemas.fhir import (
     ENTITY_TYPES,
     ETHNICITY_EXTENSIONS,
     FACT_TYPES,
     MAPPED_TYPES,
+    META,
     NPI_SYSTEMS,
     RACE_EXTENSIONS,
     RESOURCE_SCHEMAS,
@@ -37,6 +38,9 @@ _LINKS = ("patient", "visit", "provider", "care_site")
 # Nearly every record has these two. The others stay pointers until the visits, which alone have them.
 _KEYED_LINKS = ("patient", "visit")
 
+# When a resource was last changed, as written. All types keep that in the same place.
+_UPDATED = "updated_text"
+
 _VALUE_TYPES = {
     "is_excluded": "boolean",
     "start_text": "string",
@@ -223,10 +227,12 @@ def _pick(texts: DataFrame, types: Sequence[str] | None, fields: Sequence[str])
         name: {field: source for field, source in _SOURCES[name].items() if field in fields}
         for name in types or MAPPED_TYPES
     }
-    members = _members(sources)
+    members = _members(sources) | ({"meta": META} if _UPDATED in fields else {})
     resources = select_resources(texts, types, members) if types else parse_resources(texts, members)
 
     def value(field: str) -> str:
+        if field == _UPDATED:
+            return "doc.meta.lastUpdated"
         by_type = {name: own[field] for name, own in sources.items() if field in own}
         if field in _LINKS:
             return pointer_text(choose("resource_type", by_type, "CAST(NULL AS variant)"))
@@ -253,7 +259,7 @@ def extract_records(texts: DataFrame, types: Sequence[str] | None = None) -> Dat
     `kind` is entity, visit, fact or other. `fault` is what is wrong with the record taken by itself, if
     anything; whether its patient exists and where its code leads are decided later.
     """
-    typed = _pick(texts, types, (*_LINKS, *_VALUE_TYPES)).selectExpr(
+    typed = _pick(texts, types, (*_LINKS, *_VALUE_TYPES, _UPDATED)).selectExpr(
         "*",
         *(f"{pointer_key(link)} AS {link}_key" for link in _KEYED_LINKS),
         f"{written_date('start_text')} AS start_date",
@@ -267,6 +273,12 @@ def extract_records(texts: DataFrame, types: Sequence[str] | None = None) -> Dat
     )
 
 
+def record_columns(spark: SparkSession) -> dict[str, str]:
+    """The names and types of the columns of `extract_records`."""
+    no_texts = literal_table(spark, [], {"file_path": "string", "pos": "bigint", "json": "string"})
+    return dict(extract_records(no_texts).dtypes)
+
+
 def extract_codes(texts: DataFrame) -> DataFrame:
     """Just `code_system`, `source_value` and `vocabulary_id` of every fact, at far less cost than records."""
     return _with_vocabulary(_pick(texts, FACT_TYPES, ("code_system", "source_value"))).drop("malformed")

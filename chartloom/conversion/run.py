@@ -14,11 +14,14 @@ from chartloom.conversion.ledger import Ledger, triage_others
 from chartloom.conversion.records import extract_records
 from chartloom.conversion.resources import LOAD_ORDER, resource_texts
 from chartloom.conversion.visits import link_staff_and_site, triage_visits
-from chartloom.operators.frames import with_exprs
+from chartloom.derived import periods
+from chartloom.derived.events import pooled_events
+from chartloom.operators.frames import conform, with_exprs
 from chartloom.operators.joins import lookup
 from chartloom.operators.numbering import number_rows
 from chartloom.runtime.concurrency import run_together
 from chartloom.runtime.scratch import stage
+from chartloom.schemas.cdm import CDM_COLUMNS
 from chartloom.schemas.vocabulary import CORE_TABLES
 from chartloom.sources.database import Tables, table_or_empty
 from chartloom.sources.deliveries import Deliveries
@@ -107,6 +110,12 @@ class Conversion:
         facts = stage(ledger.facts, "facts", partition_by=["destination"])
         return replace(ledger, facts=facts).clinical_tables()
 
+    def study_preview(self) -> dict[str, DataFrame]:
+        """`clinical_preview` with periods and the vocabulary: all that cohorts and studies read."""
+        cdm = {name: conform(rows, CDM_COLUMNS[name]) for name, rows in self.clinical_preview().items()}
+        spans = periods.event_spans(pooled_events(cdm, periods.PERIOD_SOURCES))
+        return {**self.vocabulary, **cdm, "observation_period": spans.selectExpr(*periods.PERIOD_COLUMNS)}
+
     def _ledger(self, facts: DataFrame, visits: DataFrame) -> Ledger:
         return Ledger(self.entities, visits, facts, triage_others(self.records), self.vocabulary["concept"])
 

@@ -14,5 +14,7 @@ WITH loaded AS (
     UNION ALL SELECT 'rerouted', cdm_table FROM loaded WHERE left_home AND resource_type <> 'Observation'
     UNION ALL SELECT 'drug_duration_unknown', '' FROM loaded WHERE resource_type = 'MedicationRequest'
     UNION ALL SELECT 'device_date_is_manufacture', '' FROM loaded WHERE resource_type = 'Device'
+    UNION ALL SELECT 'onset_from_recorded_date', ''
+    FROM loaded WHERE resource_type = 'Condition' AND coalesce(doc ->> '$.onsetDateTime', '') = ''
 )
 SELECT issue, detail, count(*) AS n FROM raised GROUP BY ALL

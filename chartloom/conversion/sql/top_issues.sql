@@ -1,9 +1,5 @@
 -- uses: entity_issues, fact_issues
 SELECT * FROM entity_issues
 UNION ALL SELECT * FROM fact_issues
-UNION ALL SELECT 'onset_from_recorded_date', '', count(*)
-FROM triaged_facts
-WHERE resource_type = 'Condition' AND reason IS NULL AND coalesce(doc ->> '$.onsetDateTime', '') = ''
-HAVING count(*) > 0
 ORDER BY n DESC, issue, detail
 LIMIT 10

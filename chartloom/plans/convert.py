@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.conversion.issues import most_frequent
 from chartloom.conversion.ledger import Ledger, earliest_rejects, health_system_tables
+from chartloom.conversion.records import extract_records
+from chartloom.conversion.resources import resource_texts
 from chartloom.conversion.run import Conversion
 from chartloom.derived import eras, periods
 from chartloom.functions.literals import literal, one_of
@@ -51,6 +53,8 @@ class Release:
     abbreviation: str = "FHIR"
     holder: str = "unknown"
     description: str | None = None
+    documentation_reference: str | None = None
+    etl_reference: str | None = None
     loaded_at: datetime = field(default_factory=lambda: datetime.now(UTC))
 
 
@@ -71,6 +75,8 @@ def source_row(spark: SparkSession, vocabulary: Tables, release: Release) -> Dat
         f"{literal(release.abbreviation)} AS cdm_source_abbreviation",
         f"{literal(release.holder)} AS cdm_holder",
         f"string({literal(release.description)}) AS source_description",
+        f"string({literal(release.documentation_reference)}) AS source_documentation_reference",
+        f"string({literal(release.etl_reference)}) AS cdm_etl_reference",
         f"{literal(release.loaded_at.date())} AS source_release_date",
         f"{literal(release.loaded_at.date())} AS cdm_release_date",
         "'CDM v5.4' AS cdm_version",
@@ -95,9 +101,10 @@ def surrounding_tables(output: Database, vocabulary: Tables, release: Release) -
 
 
 def audit_tables(ledger: Ledger, release: Release) -> dict[str, DataFrame]:
-    """The provenance of loaded rows, the rejects with their reasons, and the counts of issues."""
+    """The provenance and ids of loaded rows, the rejects with their reasons, and the counts of issues."""
     return {
         "etl_provenance": ledger.provenance(release.loaded_at),
+        "etl_row_ids": ledger.row_ids(),
         "etl_rejects": ledger.rejects(),
         "etl_issues": ledger.issues(),
     }
@@ -109,11 +116,11 @@ def withdraw_summary(output: Database) -> None:
         output.write("etl_summary", empty_table(output.spark, "etl_summary"))
 
 
-def write_summary(output: Database, resources: DataFrame, paths: DataFrame) -> DataFrame:
+def write_summary(output: Database, resources: DataFrame) -> DataFrame:
     """Write (section, name, n): resources 'seen' per type, rows 'written' per table, and three 'total's."""
     counted = [
         *(("written", name, output[name], "1L") for name in FILLED_TABLES),
-        ("total", "files", paths, "1L"),
+        ("total", "files", output["etl_files"], "1L"),
         ("total", "rejected", output["etl_rejects"], "1L"),
         ("total", "ingredient_pairs", output["drug_era"], "drug_exposure_count"),
     ]
@@ -143,7 +150,8 @@ def _write_clinical(conversion: Conversion, output: Database, release: Release)
 def _write_converted(
     deliveries: Deliveries, vocabulary: Tables, output: Database, release: Release
 ) -> Conversion:
-    conversion = Conversion.of(deliveries, vocabulary)
+    records = output.write("etl_records", extract_records(resource_texts(deliveries)), split_by=["kind"])
+    conversion = Conversion(records, vocabulary)
     entities, concept = conversion.entities, conversion.vocabulary["concept"]
     writes = [
         lambda: _write_clinical(conversion, output, release),
@@ -159,6 +167,7 @@ def convert(
     """Replace every table of `output` with the conversion of `deliveries`, and return its summary.
 
     Besides the CDM's tables and the vocabulary, it writes `etl_provenance`, `etl_rejects` and `etl_issues`.
+    It also keeps what later updates start from: `etl_files`, `etl_records` and `etl_row_ids`.
     `etl_summary` comes last: a database is complete if that has rows.
     """
     release = release or Release()
@@ -166,9 +175,10 @@ def convert(
     writes = [
         partial(_write_converted, deliveries, vocabulary, output, release),
         lambda: output.write_all(surrounding_tables(output, vocabulary, release)),
+        lambda: output.write("etl_files", deliveries.source_paths()),
     ]
-    conversion, _ = run_together(output.spark, writes)
-    return write_summary(output, conversion.records, deliveries.source_paths())
+    conversion, *_ = run_together(output.spark, writes)
+    return write_summary(output, conversion.records)
 
 
 def check(output: Database, today: date) -> dict[str, DataFrame]:

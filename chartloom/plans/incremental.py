@@ -1,9 +1,12 @@
 """Keep a CDM current as new exports land, without converting the old ones again.
 
-An update parses only new files. It then reworks the earlier rows that the news bears on: orphans whose
-patient has come, facts whose visit has come, and visits whose clinician or site has come. Periods and eras
-are derived again for just the persons concerned. The outcome has the rows of a full conversion that read
-the files in the order they were applied, and a person, visit or fact keeps its id for good.
+A resource is known by its type and id, and the CDM holds its newest version. A revision replaces the row and
+keeps its id; a retraction, such as `entered-in-error`, removes it. When a person, visit, clinician or site
+comes or goes, the rows that point at it are linked anew, and periods and eras are derived again for just the
+persons concerned. The outcome has the rows of a full conversion of the newest versions.
+
+An update parses and shuffles only the new export and the rows that it concerns. Those are picked out of the
+stored tables at the scan.
 """
 
 from __future__ import annotations
@@ -13,20 +16,22 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.conversion.entities import crosswalk, triage_entities
-from chartloom.conversion.facts import FACT_ORDER, codes_in_use, triage_facts
+from chartloom.conversion.entities import LINK_KEYS, crosswalk, triage_entities
+from chartloom.conversion.facts import FACT_ORDER, codes_in_use, fact_rows, triage_facts
 from chartloom.conversion.ledger import Ledger, health_system_tables, triage_others
-from chartloom.conversion.records import extract_records
+from chartloom.conversion.records import extract_records, record_columns
 from chartloom.conversion.resources import LOAD_ORDER, resource_texts
+from chartloom.conversion.versions import KEY, LINK_TYPES, mark_current, targets, with_resource_keys
 from chartloom.conversion.visits import link_staff_and_site, triage_visits, with_staff_keys
 from chartloom.derived import eras, periods
-from chartloom.derived.events import pooled_events
-from chartloom.operators.frames import exprs, union_all, with_exprs
-from chartloom.operators.joins import lookup
+from chartloom.functions.literals import one_of
+from chartloom.operators.frames import conform, exprs, literal_table, union_all, with_exprs
+from chartloom.operators.joins import among, lookup
 from chartloom.operators.numbering import number_rows
 from chartloom.plans import convert
 from chartloom.runtime.concurrency import run_together
 from chartloom.runtime.scratch import scratch_scope, stage
+from chartloom.schemas.cdm import CONDITION, DRUG
 from chartloom.schemas.ledger import ENTITY_COLUMNS, FACT_COLUMNS, OUTCOME_COLUMNS, VISIT_COLUMNS
 from chartloom.schemas.vocabulary import CORE_TABLES
 from chartloom.sources.batches import AppendTable, UpsertTable
@@ -34,48 +39,160 @@ from chartloom.sources.database import Database, Tables, table_or_empty
 from chartloom.sources.deliveries import Deliveries
 from chartloom.vocabulary.codes import code_map_for
 
-_EVENT_KEY = ("person_id", *LOAD_ORDER)
-_ERA_KEY = ("destination", *eras.ERA_KEY)
 _ERA_COLUMNS = {"destination": "string", "row_id": "bigint", **eras.RUN_COLUMNS}
+_EVENT_COLUMNS = ("destination", "person_id", "concept_id", "start_date", "end_date")
+
+
+class _State:
+    """The tables that each update adds a batch to."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        keyed, by_person = {KEY: "string"}, ["person_id", KEY]
+        self.files = AppendTable(spark, f"{folder}/files", {"file_path": "string"})
+        self.last_ids = AppendTable(
+            spark, f"{folder}/last_ids", {"destination": "string", "row_id": "bigint"}
+        )
+        # The newest record of every resource, and again the few of them with a link that leads nowhere yet.
+        self.records = UpsertTable(spark, f"{folder}/records", record_columns(spark) | keyed, [KEY])
+        self.waiting = UpsertTable(spark, f"{folder}/waiting", self.records.columns, [KEY])
+        self.others = AppendTable(spark, f"{folder}/others", OUTCOME_COLUMNS)
+        self.entities = UpsertTable(spark, f"{folder}/entities", ENTITY_COLUMNS | keyed, [KEY])
+        self.visits = UpsertTable(spark, f"{folder}/visits", VISIT_COLUMNS | keyed, by_person)
+        self.facts = UpsertTable(spark, f"{folder}/facts", FACT_COLUMNS | keyed, by_person)
+        self.periods = UpsertTable(spark, f"{folder}/periods", periods.SPAN_COLUMNS, ["person_id"])
+        self.eras = UpsertTable(spark, f"{folder}/eras", _ERA_COLUMNS, ["destination", *eras.ERA_KEY])
+
+
+class _Update:
+    """Writes one batch. `first_ids` may give the (resource_key, destination, row_id) to start from."""
+
+    def __init__(self, state: _State, vocabulary: Tables, records: DataFrame, first_ids: DataFrame | None):
+        self._state, self._vocabulary, self._first_ids = state, vocabulary, first_ids
+        self._batch = len(state.files.batches())
+        self._delivered = with_resource_keys(records)
+        given = state.last_ids.read(before=self._batch) if first_ids is None else first_ids
+        self._last_ids = dict(given.groupBy("destination").max("row_id").collect())
+
+    def apply(self, paths: DataFrame) -> None:
+        state, batch = self._state, self._batch
+        marked = mark_current(self._delivered, state.records.read(batch, only=self._delivered))
+        outdated = with_exprs(marked.where("kind <> 'other' AND NOT is_current"), destination="'duplicate'")
+        writes = [
+            partial(state.records.upsert, batch, marked.where("kind <> 'other' AND is_current")),
+            partial(state.others.write, batch, union_all([triage_others(self._delivered), outdated])),
+        ]
+        current, _ = run_together(state.spark, writes)
+
+        self._upsert_keeping_ids(state.entities, triage_entities(current), LOAD_ORDER)
+        encounters = self._with_dependants(current, "visit", [state.entities])
+        visits = self._update_visits(encounters)
+        fact_records = self._with_dependants(current, "fact", [state.entities, state.visits])
+        facts = self._update_facts(fact_records)
+        note_waiting = partial(self._note_waiting, encounters.union(fact_records), union_all([visits, facts]))
+        run_together(state.spark, [note_waiting, self._update_periods_and_eras])
+        self._note_last_ids()
+        state.files.write(batch, paths)
+
+    def _changes(self, *tables: UpsertTable) -> DataFrame:
+        """What this batch has written to the tables, and as `is_removed` the rows that it has replaced."""
+        return union_all(table.changes.read_batches([self._batch]) for table in tables)
+
+    def _upsert_keeping_ids(self, table: UpsertTable, triaged: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Upsert triaged records. One that stays in its table keeps its id; the others get the next ones."""
+        rows, previous, known = with_resource_keys(triaged), None, self._first_ids
+        if self._batch:
+            rows = stage(rows, "triaged")
+            stored = table.read(self._batch, only=rows.select(KEY))
+            known = previous = stage(stored.select(*table.keys, "destination", "row_id"), "previous")
+        if known is None:
+            rows = with_exprs(rows, row_id="bigint(NULL)")
+        else:
+            rows = rows.join(known.select(KEY, "destination", "row_id"), [KEY, "destination"], "left")
+        sourced = with_exprs(rows, id_source="if(row_id IS NULL, destination, 'kept')")
+        numbered = number_rows(sourced, "next_id", order, within="id_source", after=self._last_ids)
+        return table.upsert(self._batch, with_exprs(numbered, row_id="coalesce(row_id, next_id)"), previous)
+
+    def _with_dependants(self, current: DataFrame, kind: str, changed: Sequence[UpsertTable]) -> DataFrame:
+        """The new records of a kind, and the stored ones that point at what has just come or gone."""
+        own = current.where(f"kind = '{kind}'")
+        if not self._batch:
+            return own
+        loaded = self._changes(*changed).where("destination <> 'rejected'")
+        gain = exprs("sum(if(is_removed, -1, 1)) AS gain")
+        moves = stage(loaded.groupBy(*exprs(f"{KEY} AS target")).agg(*gain).where("gain <> 0"), "moves")
+        records = [own]
+        # Only the waiting can gain a link. Any record can lose one, but that is rare.
+        for table, direction in ((self._state.waiting, "gain > 0"), (self._state.records, "gain < 0")):
+            moved = moves.where(direction)
+            if not moved.isEmpty():
+                links = targets(table.history(self._batch).where(f"kind = '{kind}'"), *LINK_TYPES)
+                concerned = among(links, moved, ["target"]).join(union_all(records), KEY, "left_anti")
+                records.append(stage(table.read(self._batch, only=concerned), "dependants"))
+        return union_all(records)
+
+    def _crosswalk(self, stored: UpsertTable, table: str, records: DataFrame) -> DataFrame:
+        """The ids in `table` of just the resources that the records point at."""
+        wanted = targets(records, LINK_KEYS[table]).selectExpr(f"target AS {KEY}")
+        return crosswalk(stored.read(self._batch + 1, only=wanted if self._batch else None), table)
+
+    def _update_visits(self, encounters: DataFrame) -> DataFrame:
+        tables = ("person", "provider", "care_site")
+        lookups = (partial(self._crosswalk, self._state.entities, table, encounters) for table in tables)
+        persons, providers, care_sites = run_together(self._state.spark, lookups)
+        visits = link_staff_and_site(triage_visits(encounters, persons), providers, care_sites)
+        return self._upsert_keeping_ids(self._state.visits, visits, LOAD_ORDER)
+
+    def _update_facts(self, records: DataFrame) -> DataFrame:
+        lookups = [
+            lambda: stage(code_map_for(codes_in_use(records), self._vocabulary), "code-map"),
+            partial(self._crosswalk, self._state.entities, "person", records),
+            partial(self._crosswalk, self._state.visits, "visit_occurrence", records),
+        ]
+        code_map, persons, visits = run_together(self._state.spark, lookups)
+        linked = lookup(triage_facts(records, persons, code_map), visits, ["visit_key"], keys_like=records)
+        return self._upsert_keeping_ids(self._state.facts, linked, FACT_ORDER)
+
+    def _note_waiting(self, records: DataFrame, written: DataFrame) -> None:
+        ids = written.select(KEY, *(f"{table}_id" for table in LINK_KEYS))
+        dangles = " OR ".join(
+            f"({key} IS NOT NULL AND {table}_id IS NULL)" for table, key in LINK_KEYS.items()
+        )
+        waiting = self._state.waiting
+        waited = waiting.read(self._batch, only=records).select(KEY)
+        waiting.upsert(self._batch, with_staff_keys(records).join(ids, KEY).where(dangles), waited)
+
+    def _update_periods_and_eras(self) -> None:
+        """Derive them again for everyone who gained or lost a row, from all the rows they now have."""
+        state, batch = self._state, self._batch
+        persons = stage(self._changes(state.visits, state.facts).select("person_id").distinct(), "persons")
+        theirs = (
+            table.read(batch + 1, only=persons if batch else None) for table in (state.visits, state.facts)
+        )
+        events = conform(stage(union_all(theirs).select(*_EVENT_COLUMNS), "events"), FACT_COLUMNS)
 
+        def update_periods() -> None:
+            bounding = events.where(one_of("destination", (table.name for table in periods.PERIOD_SOURCES)))
+            state.periods.upsert(
+                batch, periods.event_spans(bounding), state.periods.read(batch, only=persons)
+            )
 
-def _last_ids(table: AppendTable, before: int) -> dict[str, int]:
-    """The highest id that earlier batches gave out, for each of the few destinations."""
-    if before == 0:
-        return {}
-    return dict(table.read(before).groupBy("destination").max("row_id").collect())
-
-
-def _to_triage(records: AppendTable, batch: int, kind: str, arrivals: Sequence[DataFrame]) -> DataFrame:
-    """A batch's records of one kind, and the earlier ones that point into a crosswalk of `arrivals`."""
-    own = records.read_batches([batch]).where(f"kind = '{kind}'").select(*records.columns)
-    if batch == 0:
-        return own
-    marked = earlier = with_staff_keys(records.read(before=batch).where(f"kind = '{kind}'"))
-    for arrived in arrivals:
-        marked = lookup(marked, arrived, arrived.columns[:1], keys_like=earlier)
-    is_concerned = " OR ".join(f"{arrived.columns[1]} IS NOT NULL" for arrived in arrivals)
-    return stage(own.union(marked.where(is_concerned).select(*records.columns)), f"{kind}-records")
-
-
-def _upsert_keeping_ids(
-    table: UpsertTable, batch: int, triaged: DataFrame, order: Sequence[str]
-) -> DataFrame:
-    """Upsert triaged records. One that was in its table before keeps its id; the others get the next ones."""
-    if batch == 0:
-        return table.upsert(batch, number_rows(triaged, "row_id", order, within="destination"))
-    triaged = stage(triaged, "triaged")
-    stored = table.read(before=batch, only=triaged.select(*LOAD_ORDER))
-    previous = stage(stored.select(*_EVENT_KEY, "destination", "row_id"), "previous")
-    compared = triaged.join(previous.drop("person_id"), [*LOAD_ORDER, "destination"], "left")
-    numbered = number_rows(
-        with_exprs(compared, id_source="if(row_id IS NULL, destination, 'kept')"),
-        "next_id",
-        order,
-        within="id_source",
-        after=_last_ids(table.changes, batch),
-    )
-    return table.upsert(batch, with_exprs(numbered, row_id="coalesce(row_id, next_id)"), cleared=previous)
+        def update_eras() -> None:
+            runs = {
+                "drug_era": eras.drug_runs(fact_rows(events, DRUG), self._vocabulary),
+                "condition_era": eras.condition_runs(fact_rows(events, CONDITION)),
+            }
+            both = union_all(with_exprs(rows, destination=f"'{table}'") for table, rows in runs.items())
+            numbered = number_rows(both, "row_id", eras.ERA_ORDER, "destination", self._last_ids)
+            state.eras.upsert(batch, numbered, state.eras.read(batch, only=persons))
+
+        run_together(state.spark, [update_periods, update_eras])
+
+    def _note_last_ids(self) -> None:
+        state = self._state
+        before = literal_table(state.spark, self._last_ids.items(), state.last_ids.columns)
+        given = union_all([before, self._changes(state.entities, state.visits, state.facts, state.eras)])
+        state.last_ids.write(self._batch, given.groupBy("destination").agg(*exprs("max(row_id) AS row_id")))
 
 
 class IncrementalCdm:
@@ -87,114 +204,57 @@ class IncrementalCdm:
 
     def __init__(self, spark: SparkSession, folder: str, vocabulary: Tables):
         self.spark = spark
-        self.folder = folder
         self._vocabulary = vocabulary
         self._core_vocabulary = {name: table_or_empty(spark, vocabulary, name) for name in CORE_TABLES}
+        self._state = _State(spark, folder)
+        self.files = self._state.files
 
-        self.files = AppendTable(spark, f"{folder}/files", {"file_path": "string"})
-        self._others = AppendTable(spark, f"{folder}/others", OUTCOME_COLUMNS)
-        self._entities = AppendTable(spark, f"{folder}/entities", ENTITY_COLUMNS)
-        self._visits = UpsertTable(spark, f"{folder}/visits", VISIT_COLUMNS, _EVENT_KEY)
-        self._facts = UpsertTable(spark, f"{folder}/facts", FACT_COLUMNS, _EVENT_KEY)
-        self._periods = UpsertTable(spark, f"{folder}/periods", periods.SPAN_COLUMNS, ["person_id"])
-        self._eras = UpsertTable(spark, f"{folder}/eras", _ERA_COLUMNS, _ERA_KEY)
+    def adopt(self, converted: Database) -> None:
+        """Start from the database of a full conversion, without its deliveries and keeping its ids.
+
+        Of a resource that loaded several times there, the newest version stays, under the id that the
+        links lead to.
+        """
+        if self.files.batches():
+            raise ValueError("only a CDM without any update can start from a converted database")
+        if "etl_records" not in converted or converted["etl_summary"].isEmpty():
+            raise ValueError(f"{converted.folder} holds no complete conversion")
+        with scratch_scope(self.spark):
+            loaded = with_resource_keys(converted["etl_row_ids"]).groupBy(KEY, "destination")
+            ids = stage(loaded.agg(*exprs("max(row_id) AS row_id")), "first-ids")
+            first = _Update(self._state, self._core_vocabulary, converted["etl_records"], ids)
+            first.apply(converted["etl_files"])
 
     def update(self, deliveries: Deliveries) -> bool:
         """Apply the files that have not been applied yet. Returns whether there were any.
 
         Files are known by their path, so deliveries must always be opened at the same root.
         """
-        batch = len(self.files.batches())
         with scratch_scope(self.spark):
             paths = stage(
                 deliveries.source_paths().join(self.files.read(), "file_path", "left_anti"), "paths"
             )
             if paths.isEmpty():
                 return False
-            extracted = extract_records(resource_texts(deliveries.only(paths) if batch else deliveries))
-            records = AppendTable(self.spark, f"{self.folder}/records", dict(extracted.dtypes), ["kind"])
-            fresh = records.write(batch, extracted)
-
-            steps = [partial(self._add_entities, batch, fresh), partial(self._add_others, batch, fresh)]
-            new_entities, _ = run_together(self.spark, steps)
-            new_visits = self._update_visits(batch, records, new_entities)
-            self._update_facts(batch, records, new_entities, new_visits)
-            self._update_periods_and_eras(batch)
-            self.files.write(batch, paths)
+            news = deliveries.only(paths) if self.files.batches() else deliveries
+            records = stage(extract_records(resource_texts(news)), "records")
+            _Update(self._state, self._core_vocabulary, records, None).apply(paths)
         return True
 
-    def _add_others(self, batch: int, fresh: DataFrame) -> DataFrame:
-        return self._others.write(batch, triage_others(fresh))
-
-    def _add_entities(self, batch: int, fresh: DataFrame) -> DataFrame:
-        triaged = triage_entities(fresh, loaded=self._entities.read(before=batch))
-        last_ids = _last_ids(self._entities, batch)
-        return self._entities.write(
-            batch, number_rows(triaged, "row_id", LOAD_ORDER, "destination", last_ids)
-        )
-
-    def _update_visits(self, batch: int, records: AppendTable, new_entities: DataFrame) -> DataFrame:
-        targets = ("person", "provider", "care_site")
-        entities = self._entities.read(before=batch + 1)
-        persons, providers, care_sites = (crosswalk(entities, table) for table in targets)
-        encounters = _to_triage(
-            records, batch, "visit", [crosswalk(new_entities, table) for table in targets]
-        )
-        visits = link_staff_and_site(triage_visits(encounters, persons), providers, care_sites)
-        return _upsert_keeping_ids(self._visits, batch, visits, LOAD_ORDER)
-
-    def _update_facts(
-        self, batch: int, records: AppendTable, new_entities: DataFrame, new_visits: DataFrame
-    ) -> None:
-        arrivals = [crosswalk(new_entities, "person"), crosswalk(new_visits, "visit_occurrence")]
-        facts = _to_triage(records, batch, "fact", arrivals)
-        code_map = stage(code_map_for(codes_in_use(facts), self._core_vocabulary), "code-map")
-        persons = crosswalk(self._entities.read(before=batch + 1), "person")
-        visits = crosswalk(self._visits.read(before=batch + 1), "visit_occurrence")
-        linked = lookup(triage_facts(facts, persons, code_map), visits, ["visit_key"], keys_like=facts)
-        _upsert_keeping_ids(self._facts, batch, linked, FACT_ORDER)
-
-    def _update_periods_and_eras(self, batch: int) -> None:
-        """Derive them again for everyone who gained or lost a row, from all the rows they now have."""
-        changes = (table.changes.read_batches([batch]) for table in (self._visits, self._facts))
-        persons = union_all(rows.select("person_id") for rows in changes)
-        cdm = self._ledger(batch + 1, only=persons if batch else None).clinical_tables()
-
-        def update_periods() -> None:
-            spans = periods.event_spans(pooled_events(cdm, periods.PERIOD_SOURCES))
-            self._periods.upsert(batch, spans, cleared=self._periods.read(before=batch, only=persons))
-
-        def update_eras() -> None:
-            runs = {
-                "drug_era": eras.drug_runs(cdm["drug_exposure"], self._core_vocabulary),
-                "condition_era": eras.condition_runs(cdm["condition_occurrence"]),
-            }
-            both = union_all(with_exprs(rows, destination=f"'{table}'") for table, rows in runs.items())
-            last_ids = _last_ids(self._eras.changes, batch)
-            numbered = number_rows(both, "row_id", eras.ERA_ORDER, "destination", last_ids)
-            self._eras.upsert(batch, numbered, cleared=self._eras.read(before=batch, only=persons))
-
-        run_together(self.spark, [update_periods, update_eras])
-
-    def _ledger(self, before: int, only: DataFrame | None = None) -> Ledger:
-        """The state before a batch; with `only`, the visits and facts of those persons alone, written out."""
-
-        def read(table: UpsertTable) -> DataFrame:
-            return table.read(before) if only is None else stage(table.read(before, only), "concerned")
-
-        visits, facts = run_together(self.spark, [partial(read, self._visits), partial(read, self._facts)])
-        entities, others = self._entities.read(before), self._others.read(before)
-        return Ledger(entities, visits, facts, others, self._core_vocabulary["concept"])
-
     def ledger(self, updates: int | None = None) -> Ledger:
-        """What has become of every resource, now or after the first `updates` updates."""
-        return self._ledger(len(self.files.batches(updates)))
+        """What has become of every resource, now or after the first `updates` updates.
+
+        A copy that was outdated when it came is a duplicate. One that was replaced later is gone.
+        """
+        state, before = self._state, len(self.files.batches(updates))
+        parts = (table.read(before) for table in (state.entities, state.visits, state.facts, state.others))
+        return Ledger(*parts, self._core_vocabulary["concept"])
 
     def tables(self, updates: int | None = None) -> Mapping[str, DataFrame]:
         """The clinical, derived, provenance and vocabulary tables, ready for cohorts, checks and studies."""
         before = len(self.files.batches(updates))
-        ledger, runs = self._ledger(before), self._eras.read(before)
-        period_id = "person_id AS observation_period_id"
+        ledger, runs = self.ledger(before), self._state.eras.read(before)
+        spans = self._state.periods.read(before)
 
         def era_table(name: str, columns: Sequence[str]) -> DataFrame:
             return runs.where(f"destination = '{name}'").selectExpr(f"row_id AS {name}_id", *columns)
@@ -202,7 +262,9 @@ class IncrementalCdm:
         return {
             **self._core_vocabulary,
             **ledger.clinical_tables(),
-            "observation_period": self._periods.read(before).selectExpr(period_id, *periods.PERIOD_COLUMNS),
+            "observation_period": spans.selectExpr(
+                "person_id AS observation_period_id", *periods.PERIOD_COLUMNS
+            ),
             "drug_era": era_table("drug_era", eras.DRUG_ERA_COLUMNS),
             "condition_era": era_table("condition_era", eras.CONDITION_ERA_COLUMNS),
             "etl_provenance": ledger.provenance(),
@@ -211,11 +273,12 @@ class IncrementalCdm:
     def history(self) -> DataFrame:
         """(update, destination, written, replaced, rows_after): what each update did to each table.
 
-        `replaced` counts earlier rows that the update superseded, for instance orphans that now load.
+        `replaced` counts earlier rows that the update superseded: revised, retracted or linked anew.
         """
-        applied = self.files.batches()
-        logs = [self._others, self._entities, self._visits.changes, self._facts.changes, self._eras.changes]
-        spans = with_exprs(self._periods.changes.read_batches(applied), destination="'observation_period'")
+        state, applied = self._state, self.files.batches()
+        upserted = (state.entities, state.visits, state.facts, state.eras)
+        logs = [state.others, *(table.changes for table in upserted)]
+        spans = with_exprs(state.periods.changes.read_batches(applied), destination="'observation_period'")
         rows_after = "sum(written - replaced) OVER (PARTITION BY destination ORDER BY update)"
         return (
             union_all([spans, *(log.read_batches(applied) for log in logs)])
@@ -234,5 +297,6 @@ class IncrementalCdm:
             | health_system_tables(ledger.entities, ledger.concept)
             | converted
             | convert.audit_tables(ledger, release)
+            | {"etl_files": self.files.read(), "etl_records": self._state.records.read().drop(KEY)}
         )
-        convert.write_summary(output, ledger.outcomes(), self.files.read())
+        convert.write_summary(output, ledger.outcomes())

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.functions.literals import ddl
 from chartloom.operators.frames import conform, literal_table, union_all
-from chartloom.operators.joins import lookup
+from chartloom.operators.joins import among
 from chartloom.runtime.filesystem import Location, replacing
 
 # A batch counts once its folder has the success marker, which a cluster may have switched off.
@@ -111,15 +111,24 @@ class UpsertTable:
         finally:
             news.unpersist()
 
-    def _merged(self, snapshot: list[int], before: int | None, only: DataFrame | None = None) -> DataFrame:
+    def history(self, before: int | None = None) -> DataFrame:
+        """All current rows and some outdated ones. Unlike `read`, this needs no shuffle."""
+        rows, _ = self._since(self._snapshots.batches(before)[-1:], before)
+        return rows.where("is_removed IS NULL").select(*self.columns)
+
+    def _since(self, snapshot: list[int], before: int | None) -> tuple[DataFrame, int]:
+        """The rows of a snapshot and of the changes after it, and of how many batches they are."""
         changes = [later for later in self.changes.batches(before) if later > max(snapshot, default=-1)]
         rows = self.changes.read_batches(changes)
         if snapshot:
             rows = rows.unionByName(self._snapshots.read_batches(snapshot))
-        if only is not None and (snapshot or changes):
-            keys = [key for key in self.keys if key in only.columns]
-            rows = lookup(rows, only.select(*keys).distinct(), keys, "left_semi")
-        if len(snapshot) + len(changes) > 1:
+        return rows, len(snapshot) + len(changes)
+
+    def _merged(self, snapshot: list[int], before: int | None, only: DataFrame | None = None) -> DataFrame:
+        rows, batches = self._since(snapshot, before)
+        if only is not None and batches:
+            rows = among(rows, only, [key for key in self.keys if key in only.columns])
+        if batches > 1:
             latest = f"batch_id = max(batch_id) OVER (PARTITION BY {', '.join(self.keys)}) AS is_latest"
             rows = rows.selectExpr("*", latest).where("is_latest")
         return rows.where("is_removed IS NULL").select(*self.columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +15,13 @@ from chartloom.runtime.scratch import scratch_path
 from chartloom.schemas.cdm import CDM_COLUMNS
 from chartloom.schemas.landing import LANDING_COLUMNS
 from chartloom.schemas.reports import REPORT_COLUMNS
+from chartloom.schemas.settings import SETTING_COLUMNS
 from chartloom.schemas.vocabulary import VOCABULARY_COLUMNS
 
 # Jobs take their inputs as tables by name: a `Database`, or a plain dict of DataFrames.
 Tables = Mapping[str, DataFrame]
 
-DECLARED_COLUMNS = {**LANDING_COLUMNS, **VOCABULARY_COLUMNS, **CDM_COLUMNS, **REPORT_COLUMNS}
+DECLARED_COLUMNS = LANDING_COLUMNS | VOCABULARY_COLUMNS | CDM_COLUMNS | REPORT_COLUMNS | SETTING_COLUMNS
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
@@ -86,14 +87,14 @@ class Database(Tables):
         # A stream refuses a plain file but takes a pattern, which matches a file and a folder alike.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table and return it as written.
 
         A known table gets its declared columns, in order, null where not given.
         """
         if name in DECLARED_COLUMNS:
             rows = conform(rows, DECLARED_COLUMNS[name])
-        replacing(rows).parquet(self.path(name))
+        replacing(rows, split_by).parquet(self.path(name))
         self._opened[name] = self.spark.read.schema(rows.schema).parquet(self.path(name))
         return self._opened[name]
 

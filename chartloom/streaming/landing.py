@@ -105,7 +105,8 @@ class AwaitPatients(StreamJob):
     """Holds each fact until its patient has arrived, however long that takes, then releases it once.
 
     Waiting facts are kept in a table rather than in per-patient state, since a single placeholder patient
-    can have more of them than a task could hold.
+    can have more of them than a task could hold. Released facts leave that table, and a batch looks up only
+    the patients that it mentions.
     """
 
     reads_batch_repeatedly = True
@@ -113,7 +114,9 @@ class AwaitPatients(StreamJob):
     def __init__(self, source: Database, folder: str):
         super().__init__(source, folder)
         fact = {**_LINE, "patient_key": "string", "resource": "string"}
-        self.held = AppendTable(self.spark, f"{self.folder}/held", fact)
+        self.held = UpsertTable(
+            self.spark, f"{self.folder}/held", fact, ["patient_key", *_LINE], snapshot_every=8
+        )
         self.released = AppendTable(self.spark, f"{self.folder}/released", fact)
         arrival = {"patient_key": "string", "arrived_at": "timestamp"}
         self.patients = UpsertTable(self.spark, f"{self.folder}/patients", arrival, ["patient_key"])
@@ -128,18 +131,11 @@ class AwaitPatients(StreamJob):
         earliest = exprs("min(arrived_at) AS arrived_at")
         self.patients.fold(batch_id, arrivals, lambda rows: rows.groupBy(key).agg(*earliest))
 
-        # A patient is new in exactly one batch, so whatever waited for them is released exactly once.
-        known = self.patients.read(before=batch_id)
-        newcomers = arrivals.select(key).distinct().join(known, key, "left_anti")
-        woken = lookup(self.held.read(before=batch_id), newcomers, key, "left_semi")
+        woken = stage(self.held.read(before=batch_id, only=arrivals.select(key)), "woken")
         unlinked = batch.where("resource_type <> 'Patient'")
-        facts = lookup(unlinked, self.patients.read(before=batch_id + 1), key)
+        facts = lookup(unlinked, self.patients.read(before=batch_id + 1, only=unlinked), key)
         self.released.write(batch_id, union_all([facts.where("arrived_at IS NOT NULL"), woken]))
-        self.held.write(batch_id, facts.where("arrived_at IS NULL"))
-
-    def waiting(self) -> DataFrame:
-        """The facts whose patient has not arrived yet."""
-        return lookup(self.held.read(), self.patients.read(), ["patient_key"], "left_anti")
+        self.held.upsert(batch_id, facts.where("arrived_at IS NULL"), cleared=woken.select(self.held.keys))
 
     def result(self) -> DataFrame:
         """For every fact, whether it was on time, waited or is still an orphan, and when it could go on."""
@@ -148,7 +144,7 @@ class AwaitPatients(StreamJob):
             "if(arrived_at > received_at, 'waited', 'on_time') AS state",
             "greatest(arrived_at, received_at) AS released_at",
         )
-        facts = union_all([released, self.waiting().selectExpr("*", "'orphan' AS state")])
+        facts = union_all([released, self.held.read().selectExpr("*", "'orphan' AS state")])
         return facts.select("file_path", "line_no", "patient_key", "state", "released_at")
 
 

@@ -9,12 +9,14 @@ from datetime import UTC, date, datetime
 import pytest
 
 from chartloom.cli import main
+from chartloom.conversion.queries import source_file_ledger
 from chartloom.conversion.resources import parse_resources, resource_texts, select_resources
 from chartloom.conversion.run import Conversion
 from chartloom.plans.convert import Release, convert
 from chartloom.schemas.cdm import CDM_FIELDS, FACT_TABLES
 from chartloom.sources.database import Database
 from chartloom.sources.deliveries import Deliveries
+from chartloom.sources.listing import FolderTree
 from chartloom.sources.text_files import TextFiles
 from tests import clinic
 from tests.clinic import bundle, coded, encounter, fact, patient, ref, resource
@@ -171,9 +173,10 @@ FILES = {
 @pytest.fixture(scope="module")
 def cdm(spark, tmp_path_factory):
     output = Database(spark, tmp_path_factory.mktemp("cdm"))
-    convert(
-        clinic.deliver(spark, FILES), clinic.vocabulary(spark), output, Release("O'Test", loaded_at=LOADED_AT)
+    release = Release(
+        "O'Test", documentation_reference="handbook", etl_reference="runbook", loaded_at=LOADED_AT
     )
+    convert(clinic.deliver(spark, FILES), clinic.vocabulary(spark), output, release)
     return output
 
 
@@ -387,6 +390,8 @@ def test_the_database_describes_itself_and_carries_its_vocabulary(select):
     assert select(f"SELECT {columns} FROM cdm_source") == [
         ("O'Test", date(2026, 2, 1), "CDM v5.4", 798878, "v9")
     ]
+    references = "source_documentation_reference, cdm_etl_reference"
+    assert select(f"SELECT {references} FROM cdm_source") == [("handbook", "runbook")]
     assert select("SELECT DISTINCT epoch(loaded_at) FROM etl_provenance") == [(LOADED_AT.timestamp(),)]
     assert select("SELECT count(*) FROM concept_ancestor") == [(4,)]
 
@@ -408,12 +413,59 @@ def test_a_folder_of_files_reads_like_the_landing_tables(spark, tmp_path):
     assert_same_rows(from_folder, from_tables)
 
 
+def test_hidden_and_empty_files_are_accounted_for_like_any_other(spark, tmp_path):
+    # The unreadable line is made up for this test.
+    files = {
+        "_late.ndjson": [patient("ann"), "", "{", resource("Claim", "c"), condition("orphan", who="nobody")],
+        ".old/_in/+ %20.json": bundle(resource("Organization", "o"), resource("Organization", "o")),
+        "a/empty.ndjson": "",
+        "a/_empty.json": "",
+        "a/no-entries.json": bundle(),
+        "a/facts.ndjson": [condition("plain")],
+        "a/_SUCCESS": "",
+    }
+    assert tuples(source_file_ledger(spark, clinic.write_files(tmp_path / "in + put%", files))) == [
+        (".old/_in/+ %20.json", 0, 2, 1, 0, 1, 0),
+        ("_late.ndjson", 1, 3, 1, 1, 0, 1),
+        ("a/_empty.json", 1, 0, 0, 0, 0, 0),
+        ("a/empty.ndjson", 0, 0, 0, 0, 0, 0),
+        ("a/facts.ndjson", 0, 1, 1, 0, 0, 0),
+        ("a/no-entries.json", 0, 0, 0, 0, 0, 0),
+    ]
+
+
+def test_a_tree_too_wide_for_one_task_is_listed_whole(spark, tmp_path):
+    files = {f"{n % 300}/{n}/x.json": {} for n in range(400)}
+    listed = FolderTree(spark, clinic.write_files(tmp_path, files)).list_files()
+    assert tuples(listed, "file_path") == sorted(zip(files))
+
+
+def test_a_store_that_only_spark_can_open_keeps_empty_files_and_refuses_hidden_ones(spark, tmp_path):
+    clinic.write_files(tmp_path, {"a/full.ndjson": ["{}"], "a/b/empty.json": ""})
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.deliveries.link./in", tmp_path.as_uri())
+    paths = Deliveries.open(spark, "viewfs://deliveries/in/a").source_paths()
+    assert tuples(paths) == [("b/empty.json",), ("full.ndjson",)]
+    clinic.write_files(tmp_path, {"a/b/_late.json": {}})
+    with pytest.raises(OSError, match="_late.json is hidden"):
+        Deliveries.open(spark, "viewfs://deliveries/in/a")
+
+
+def test_any_text_after_the_closing_brace_makes_a_line_malformed(spark):
+    # These damaged endings are made up for the test.
+    tails = [
+        " \r", ',"x":1', ',"x":{}', ",{}", "}", "]", "]}", '],"x":[1', "{}", " x", ',{"is_end_mark":true}'
+    ]
+    lines = [json.dumps(patient("a")) + tail for tail in tails]
+    parsed = parse_resources(resource_texts(clinic.deliver(spark, {"a.ndjson": lines})))
+    assert tuples(parsed.where("NOT malformed"), "pos") == [(1,)]
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     lines = ["" if n % 7 == 0 else f"line {n}\r" for n in range(1, 1500)]
     folder = clinic.write_files(tmp_path, {"big.ndjson": lines, "small.ndjson": ["x"]})
-    read = TextFiles(session, folder, "*.ndjson").lines()
+    read = TextFiles(session, folder).lines("ndjson$")
     expected = [("big.ndjson", *numbered) for numbered in enumerate(lines, 1)] + [("small.ndjson", 1, "x")]
     assert tuples(read, "file_path", "line_no", "line_text") == expected
 

@@ -1,4 +1,4 @@
-"""Updates, also interrupted ones, must end where a full conversion does."""
+"""Updates, also interrupted ones, must end where a full conversion of the newest versions does."""
 
 from __future__ import annotations
 
@@ -8,50 +8,91 @@ import pytest
 
 from chartloom.plans.convert import check, convert
 from chartloom.plans.incremental import IncrementalCdm
-from chartloom.schemas.cdm import EVENT_TABLES, VISIT
+from chartloom.runtime.concurrency import run_together
+from chartloom.schemas.cdm import EVENT_TABLES
 from chartloom.sources.database import Database
 from tests import clinic
 from tests.clinic import encounter, fact, patient, ref, resource
 from tests.support import Sql, assert_same_rows, tuples
 
-FIRST = {
-    "e1/all.ndjson": [
-        patient("ann"),
-        patient("resent"),
-        patient("untouched"),
-        resource("Organization", "north", name="First", address=[{"city": "Town"}]),
-        encounter("waits-for-doc", participant=[{"individual": ref("Practitioner/doc")}]),
-        encounter("waits-for-patient", who="late"),
-        fact("Observation", "waits-for-visit", "test", encounter=ref("Encounter/later")),
-        fact("Observation", "waits-for-orphan-visit", "test", encounter=ref("Encounter/waits-for-patient")),
-        fact("Condition", "orphan-for-now", "disease", who="late"),
-        fact("Condition", "orphan-for-good", "disease", who="never"),
-        fact("Condition", "moves", "disease", who="resent"),
-        fact("Condition", "stays", "disease", who="untouched"),
-        fact("MedicationRequest", "january", "007", when="2015-01-01"),
-        fact("MedicationRequest", "march", "007", when="2015-03-01"),
-        # Not JSON, on purpose.
-        "<html>",
-    ]
-}
-SECOND = {
-    "e2/all.ndjson": [
-        patient("late"),
-        patient("resent"),
-        resource("Organization", "north", name="Second"),
-        resource("Organization", "south", address=[{"city": "Town"}]),
-        resource("Practitioner", "doc"),
-        encounter("later"),
-        fact("MedicationRequest", "bridge", "combination", when="2015-01-31"),
-    ]
-}
+
+def version(month: int) -> dict:
+    return {"meta": {"lastUpdated": f"2025-{month:02}-01T00:00:00Z"}}
+
+
+def result(identity, value, **members) -> dict:
+    return fact("Observation", identity, "test", valueQuantity={"value": value}, **members)
+
+
+LASTING = [
+    patient("ann"),
+    patient("untouched"),
+    resource("Organization", "north", name="First", address=[{"city": "Town"}]),
+    encounter("waits-for-doc", participant=[{"individual": ref("Practitioner/doc")}]),
+    encounter("waits-for-patient", who="late"),
+    result("waits-for-visit", 1, encounter=ref("Encounter/later")),
+    result("waits-for-orphan-visit", 2, encounter=ref("Encounter/waits-for-patient")),
+    result("loses-its-visit", 3, encounter=ref("Encounter/called-off")),
+    result("overtaken", 9, **version(6)),
+    result(None, 4),
+    fact("Condition", "orphan-for-now", "disease", who="late"),
+    fact("Condition", "orphan-for-good", "disease", who="never"),
+    fact("Condition", "of-resent", "disease", who="resent"),
+    fact("Condition", "stays", "disease", who="untouched"),
+    fact("MedicationRequest", "january", "007", when="2015-01-01"),
+    fact("MedicationRequest", "march", "007", when="2015-03-01"),
+    # Not JSON, on purpose.
+    "<html>",
+]
+SUPERSEDED = [
+    patient("resent", birthDate="1970"),
+    patient("resent", birthDate="1970-05"),
+    encounter("called-off"),
+    result("revised", 5, **version(1)),
+    result("retracted", 6, when="2019-09-09"),
+    fact("Condition", "misfiled", "disease", when="2016-06-06"),
+]
+NEWS = [
+    patient("late"),
+    patient("resent", birthDate="1971-01-01"),
+    resource("Organization", "south", address=[{"city": "Town"}]),
+    resource("Practitioner", "doc"),
+    encounter("later"),
+    encounter("called-off", status="cancelled"),
+    result("revised", 7, **version(3)),
+    result("retracted", 6, status="entered-in-error"),
+    fact("Condition", "misfiled", "disease", when="2016-06-06", who="late"),
+    fact("MedicationRequest", "bridge", "combination", when="2015-01-31"),
+]
+OUTDATED = [
+    resource("Organization", "north", name="Second"),
+    result("revised", 6, **version(2)),
+    result("overtaken", 8, **version(5)),
+    result("overtaken", 0),
+]
+FIRST = {"e1/all.ndjson": LASTING + SUPERSEDED}
+SECOND = {"e2/all.ndjson": NEWS + OUTDATED}
 
 
 @pytest.fixture(scope="module")
-def updated(spark, tmp_path_factory):
-    cdm = IncrementalCdm(spark, tmp_path_factory.mktemp("state"), clinic.vocabulary(spark))
+def converted(spark, tmp_path_factory):
+    """Full conversions of the first export, and of just the newest versions of both."""
+
+    def full(files):
+        output = Database(spark, tmp_path_factory.mktemp("cdm"))
+        convert(clinic.deliver(spark, files), clinic.vocabulary(spark), output)
+        return output
+
+    newest = {"e1/all.ndjson": LASTING, "e2/all.ndjson": NEWS}
+    tmp_path_factory.getbasetemp()
+    return run_together(spark, [lambda: full(FIRST), lambda: full(newest)])
+
+
+@pytest.fixture(scope="module")
+def updated(spark, converted, tmp_path_factory):
+    cdm = IncrementalCdm(spark, tmp_path_factory.mktemp("state"), converted[0])
     everything = clinic.deliver(spark, FIRST | SECOND)
-    assert cdm.update(clinic.deliver(spark, FIRST))
+    cdm.adopt(converted[0])
 
     def stop(*_):
         raise InterruptedError
@@ -73,56 +114,64 @@ def published(spark, updated, tmp_path_factory):
     return output
 
 
-@pytest.fixture(scope="module")
-def both(spark, published, tmp_path_factory):
-    rebuilt = Database(spark, tmp_path_factory.mktemp("rebuilt"))
-    convert(clinic.deliver(spark, FIRST | SECOND), clinic.vocabulary(spark), rebuilt)
-    return Sql(published.folder), Sql(rebuilt.folder)
-
-
-def by_source_id(table) -> str:
-    """A table's rows with their own and their visit's id replaced by those of the resources."""
-    return f"""
-        SELECT own.source_id, visit.source_id AS visit, event.* EXCLUDE ({", ".join({table.id, VISIT.id})})
-        FROM {table.name} AS event
-        JOIN etl_provenance AS own ON own.cdm_table = '{table.name}' AND own.cdm_pk = {table.id}
-        LEFT JOIN etl_provenance AS visit ON visit.cdm_table = '{VISIT.name}' AND visit.cdm_pk = {VISIT.id}"""
+def by_source_ids(table: str, *linked: str, left_out: tuple[str, ...] = ()) -> str:
+    """A table's rows, with the ids of the `linked` tables replaced by those of their resources."""
+    sources = (
+        f"(SELECT source_id FROM etl_provenance WHERE cdm_table = '{name}' AND cdm_pk = {name}_id) AS {name}"
+        for name in dict.fromkeys(linked)
+    )
+    ids = {*(f"{name}_id" for name in linked), *left_out}
+    return f"SELECT {', '.join(sources)}, * EXCLUDE ({', '.join(ids)}) FROM {table} AS own"
 
 
 COMPARISONS = {
-    **{table.name: by_source_id(table) for table in EVENT_TABLES},
     **{
-        name: f"SELECT * EXCLUDE ({name}_id) FROM {name}"
-        for name in ("observation_period", "drug_era", "condition_era")
+        table.name: by_source_ids(table.name, table.name, "person", "visit_occurrence", "provider")
+        for table in EVENT_TABLES
     },
     **{
-        name: f"FROM {name}"
-        for name in (
-            "person", "provider", "care_site", "location", "etl_rejects", "etl_issues", "etl_summary"
-        )
+        name: by_source_ids(name, "person", left_out=(f"{name}_id",))
+        for name in ("person", "observation_period", "drug_era", "condition_era")
     },
+    **{name: f"FROM {name}" for name in ("provider", "care_site", "location", "etl_rejects", "etl_issues")},
+    "etl_summary": "FROM etl_summary WHERE section <> 'seen'",
 }
 
 
 @pytest.mark.parametrize("table", COMPARISONS)
-def test_updates_end_where_a_full_conversion_does(both, table):
-    assert_same_rows(*(database.run(COMPARISONS[table]) for database in both))
+def test_updates_end_where_a_full_conversion_of_the_newest_versions_does(published, converted, table):
+    assert_same_rows(*(Sql(cdm.folder).run(COMPARISONS[table]) for cdm in (published, converted[1])))
+
+
+def test_a_revised_result_replaces_the_old_one_under_its_id(published, converted):
+    revised = """SELECT measurement_id, value_as_number FROM measurement
+        JOIN etl_provenance ON cdm_table = 'measurement' AND cdm_pk = measurement_id
+        WHERE source_id = 'revised'"""
+    before, after = (tuples(Sql(cdm.folder).run(revised)) for cdm in (converted[0], published))
+    assert (before, after) == ([(6, 5.0)], [(6, 7.0)])
 
 
-def test_ids_once_given_are_kept(updated):
-    before, after = (set(tuples(updated.ledger(updates).provenance())) for updates in (1, 2))
-    assert before < after
-    assert len({row[:2] for row in after}) == len(after)
+def test_only_retracted_rows_and_surplus_copies_lose_their_ids_and_none_is_reused(published, converted):
+    before, after = (
+        set(
+            tuples(cdm["etl_provenance"], "cdm_table", "cdm_pk", "source_id")
+        ) for cdm in (converted[0], published)
+    )
+    gone = {("person", 3, "resent"), ("visit_occurrence", 2, "called-off"), ("measurement", 7, "retracted")}
+    assert before - after == gone
+    assert len({row[:2] for row in before | after}) == len(before | after)
 
 
 def test_an_update_rewrites_only_what_it_concerns(updated):
     second = {row[0]: row[1:] for row in tuples(updated.history().where("update = 2").drop("update"))}
-    assert second["condition_occurrence"] == (2, 1, 3)
+    assert second["person"] == (2, 1, 4)
+    assert second["condition_occurrence"] == (2, 1, 4)
+    assert second["measurement"] == (4, 5, 6)
     assert second["drug_exposure"] == (1, 0, 3)
-    assert second["observation_period"] == (3, 2, 4)
-    assert second["rejected"] == (0, 2, 2)
+    assert second["observation_period"] == (2, 1, 4)
+    assert second["rejected"] == (2, 2, 4)
+    assert second["duplicate"] == (4, 0, 5)
 
 
-def test_only_the_superseded_copy_of_a_patient_fails_a_check(published):
-    failed = check(published, date(2026, 2, 1))["checks"].where("NOT passed")
-    assert tuples(failed, "check_name", "violations") == [("every_person_has_observation_period", 1)]
+def test_all_checks_pass_afterwards(published):
+    assert tuples(check(published, date(2026, 2, 1))["checks"], "passed") == [(True,)] * 36

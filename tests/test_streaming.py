@@ -97,7 +97,7 @@ def test_current_resources_carry_the_json_of_their_winning_line(finished, lines)
 
 def test_some_held_facts_are_released_and_others_wait_on(finished):
     job = finished("stream_link_late_patients")
-    assert job.held.read().count() > job.waiting().count() > 0
+    assert job.held.history().count() > job.held.read().count() > 0
 
 
 def test_reversed_exposures_are_set_aside(finished, sample_sql):
