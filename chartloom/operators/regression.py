@@ -7,8 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from chartloom.runtime.scratch import scratch_path
 
 # Log odds beyond this give a probability of exactly 0 or 1 in double precision.
 _CERTAIN = 1000.0
@@ -25,12 +29,25 @@ def probability(log_odds: str) -> str:
     return f"1 / (1 + exp(-({log_odds})))"
 
 
+def with_sparse_features(rows: DataFrame, width: int) -> DataFrame:
+    """Turn `entries`, an array of (slot, value) in order of slots, into the sparse vector `features`.
+
+    SQL cannot build a vector, but it can write the struct that one is stored as. So this writes the rows
+    out and reads them back as vectors, and none passes through Python.
+    """
+    stored = f"struct(0Y AS type, {width} AS size, entries.slot AS indices, entries.value AS values)"
+    path = scratch_path(rows.sparkSession, "vectors")
+    rows.selectExpr("*", f"{stored} AS features").drop("entries").write.parquet(path)
+    schema = StructType([*rows.drop("entries").schema, StructField("features", VectorUDT())])
+    return rows.sparkSession.read.schema(schema).parquet(path)
+
+
 def fit_logistic(examples: DataFrame, width: int, penalty: float, tolerance: float = 1e-6) -> LogisticFit:
     """Minimise the summed log loss plus `penalty` / 2 times the sum of squared coefficients.
 
-    `examples` has `features` (an array of `width` doubles), a boolean `label`, and as `weight` the number
-    of observations each row stands for. The intercept is free and features are not rescaled. If all labels
-    agree the fit is certain of that label, and without examples it gives even odds.
+    `examples` has `features` (a vector or array of `width` doubles), a boolean `label`, and as `weight` the
+    number of observations each row stands for. The intercept is free and features are not rescaled. If all
+    labels agree the fit is certain of that label, and without examples it gives even odds.
     """
     total, positive = examples.selectExpr("sum(weight)", "sum(if(label, weight, 0))").first()
     if not total:
@@ -47,8 +64,7 @@ def fit_logistic(examples: DataFrame, width: int, penalty: float, tolerance: flo
         tol=tolerance,
         family="binomial",
     )
-    numeric = examples.select(
-        array_to_vector("features").alias("features"), F.expr("double(label) AS label"), "weight"
-    )
-    model = estimator.fit(numeric)
+    if examples.schema["features"].dataType != VectorUDT():
+        examples = examples.withColumn("features", array_to_vector("features"))
+    model = estimator.fit(examples.select("features", F.expr("double(label) AS label"), "weight"))
     return LogisticFit(float(model.intercept), model.coefficients.toArray().tolist())

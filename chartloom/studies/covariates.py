@@ -15,6 +15,9 @@ from chartloom.sources.database import Tables
 
 BASELINE_DAYS = 365
 
+# Whether someone without a row for a feature has none of it, as opposed to an unknown amount.
+ABSENT_MEANS_ZERO = "kind IN ('flag', 'count')"
+
 # A row of a cohort table as an anchor: a person and the date from which to look back.
 MEMBER_AS_ANCHOR = ("subject_id AS person_id", "cohort_start_date AS index_date")
 

@@ -13,10 +13,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.cohorts.stages import matching_events, under_observation
+from chartloom.cohorts.stages import first_occurrences, matching_events, under_observation
 from chartloom.derived.eras import ingredient_exposures, ingredients_by_product
 from chartloom.derived.events import events_of
-from chartloom.functions.literals import one_of
+from chartloom.functions.literals import literal, one_of
 from chartloom.operators.frames import exprs, literal_table, union_all, with_exprs
 from chartloom.operators.joins import lookup, prune
 from chartloom.runtime.concurrency import run_together
@@ -24,40 +24,31 @@ from chartloom.runtime.scratch import stage
 from chartloom.schemas.cdm import CONDITION
 from chartloom.schemas.concepts import HYDROCHLOROTHIAZIDE, HYPERTENSION, TYPE_2_DIABETES
 from chartloom.sources.database import Tables
-from chartloom.studies.matching import ARMS, match_on_score, standardised_differences
+from chartloom.studies.matching import ARMS, BALANCE_LIMIT, match_on_score, standardised_differences
 from chartloom.studies.risk_model import RiskModel, describe_people
 from chartloom.vocabulary.hierarchy import concept_sets
 
 # How many standard errors from the estimate the ends of a 95% interval lie.
 _INTERVAL = {"rate_ratio": 0.0, "ci_low": -1.959964, "ci_high": 1.959964}
 
-_OUTCOME_COLUMNS = {
-    "outcome_concept_id": "bigint",
-    "is_negative_control": "boolean",
-    "drug_concept_id": "bigint",
-    "comparator_concept_id": "bigint",
-}
-
 
 @dataclass(frozen=True)
 class EffectQuestion:
     """Does starting the ingredient `drug`, rather than `comparator`, change the rate of `outcome`?
 
     Attributes:
-        indication: the diagnosis that both drugs treat.
+        indication: the diagnosis that both drugs treat. Only those who have it by their first dose count.
         comparator: by default, the ingredient whose use goes most with the indication.
-        negative_controls: diagnoses that neither drug should cause. A study should name them; by default
-            they are the `control_count` most widespread ones outside the indication and the outcome.
         caliper: the widest distance between partners, in standard deviations of the score's log odds.
+        penalty: how strongly the propensity model shrinks its coefficients.
     """
 
     drug: int
     indication: int
     outcome: int
     comparator: int | None = None
-    negative_controls: tuple[int, ...] | None = None
-    control_count: int = 20
     caliper: float = 0.2
+    penalty: float = 100.0
 
 
 THIAZIDE_AND_DIABETES = EffectQuestion(HYDROCHLOROTHIAZIDE, HYPERTENSION, TYPE_2_DIABETES)
@@ -126,7 +117,11 @@ def with_intervals(estimates: DataFrame) -> DataFrame:
 
 
 class MatchedStudy:
-    """The steps of one study. A step runs when first asked for, and only once."""
+    """The steps of one study. A step runs when first asked for, and only once.
+
+    The negative controls are those that the table `negative_controls` lists for the drug. Without that
+    table, every other recorded diagnosis stands in, which shows the method but proves little.
+    """
 
     def __init__(self, cdm: Tables, question: EffectQuestion):
         self.cdm = cdm
@@ -151,22 +146,19 @@ class MatchedStudy:
         return best and best.concept_id
 
     @cached_property
-    def negative_controls(self) -> tuple[int, ...]:
-        if self.question.negative_controls is not None:
-            return self.question.negative_controls
+    def negative_controls(self) -> DataFrame:
+        """Their distinct `concept_id`, leaving out any that fall under the indication or the outcome."""
+        if "negative_controls" in self.cdm:
+            listed = self.cdm["negative_controls"].where(f"drug_concept_id = {self.question.drug}")
+            candidates = listed.selectExpr("outcome_concept_id AS concept_id")
+        else:
+            candidates = events_of(self.cdm, CONDITION).select("concept_id")
         related = concept_sets(self.cdm, {0: [self.question.indication, self.question.outcome]})
-        widespread = (
-            events_of(self.cdm, CONDITION)
-            .where("concept_id <> 0")
-            .groupBy("concept_id")
-            .agg(*exprs("count(DISTINCT person_id) AS persons"))
-            .join(related, "concept_id", "left_anti")
-            .orderBy(F.desc("persons"), "concept_id")
-        )
-        return tuple(row.concept_id for row in widespread.take(self.question.control_count))
+        unrelated = candidates.where("concept_id <> 0").distinct().join(related, "concept_id", "left_anti")
+        return stage(unrelated, "controls")
 
     @cached_property
-    def new_users(self) -> DataFrame:
+    def _starters(self) -> DataFrame:
         """People at their first-ever dose of either drug, after a year of observation and not of both."""
         drug = self.question.drug
         first_doses = exprs(
@@ -181,8 +173,23 @@ class MatchedStudy:
             .selectExpr("person_id", "start_date", "of_drug <=> start_date AS treated")
         )
         observed = under_observation(starters, self.cdm, prior_days=365)
-        renamed = {"start_date": "index_date", "op_end_date": "end_date"}
-        return stage(observed.withColumnsRenamed(renamed), "new-users")
+        diagnosed = first_occurrences(matching_events(self.cdm, CONDITION, [self.question.indication]))
+        compared = observed.join(
+            diagnosed.selectExpr("person_id", "start_date AS since"), "person_id", "left"
+        )
+        starters = compared.selectExpr(
+            "person_id",
+            "treated",
+            "start_date AS index_date",
+            "op_end_date AS end_date",
+            "coalesce(since <= start_date, false) AS is_indicated",
+        )
+        return stage(starters, "starters")
+
+    @property
+    def new_users(self) -> DataFrame:
+        """The starters of either drug who have the indication by then."""
+        return self._starters.where("is_indicated").drop("is_indicated")
 
     @cached_property
     def features(self) -> DataFrame:
@@ -190,9 +197,9 @@ class MatchedStudy:
 
     @cached_property
     def model(self) -> RiskModel:
-        """The propensity model, which shrinks little: it is to balance these people, not predict others."""
+        """The propensity model. With a weak penalty it would learn who is who, and leave nobody a partner."""
         labels = self.new_users.selectExpr("person_id", "treated AS label")
-        return RiskModel.fit(self.features, labels, penalty=1.0)
+        return RiskModel.fit(self.features, labels, self.question.penalty)
 
     @cached_property
     def people(self) -> DataFrame:
@@ -201,15 +208,15 @@ class MatchedStudy:
         return stage(match_on_score(scored, self.question.caliper), "matched")
 
     def balance(self) -> DataFrame:
-        """`standardised_differences` for the features as the propensity model sees them."""
-        return standardised_differences(self.model.scaled(self.features), self.people)
+        """`standardised_differences` for every covariate that any new user has."""
+        return standardised_differences(self.features, self.people)
 
     def _onsets(self) -> DataFrame:
         """When each new user first had the outcome, and each negative control."""
         outcome = self.question.outcome
         diagnoses = [
             with_exprs(matching_events(self.cdm, CONDITION, [outcome]), concept_id=f"{outcome}L"),
-            events_of(self.cdm, CONDITION).where(one_of("concept_id", self.negative_controls)),
+            lookup(events_of(self.cdm, CONDITION), self.negative_controls, ["concept_id"], "left_semi"),
         ]
         return (
             prune(union_all(diagnoses), self.new_users, ["person_id"])
@@ -218,23 +225,31 @@ class MatchedStudy:
         )
 
     def _outcomes(self) -> DataFrame:
-        drugs = (self.question.drug, self.comparator)
-        rows = [(self.question.outcome, False, *drugs)]
-        rows += [(control, True, *drugs) for control in self.negative_controls]
-        return literal_table(self._spark, rows, _OUTCOME_COLUMNS)
+        studied = literal_table(self._spark, [(self.question.outcome,)], {"concept_id": "bigint"})
+        return studied.union(self.negative_controls).selectExpr(
+            "concept_id AS outcome_concept_id",
+            f"concept_id <> {self.question.outcome} AS is_negative_control",
+            f"{self.question.drug}L AS drug_concept_id",
+            f"bigint({literal(self.comparator)}) AS comparator_concept_id",
+        )
 
     def estimates(self) -> DataFrame:
         """One row for the outcome and one per negative control, each with the study's diagnostics."""
         people, _ = run_together(self._spark, [lambda: self.people, lambda: self.negative_controls])
         matched = people.where("is_matched")
         rates = stage(compare_rates(matched, self._onsets(), self._outcomes()), "rates")
-        worst = """struct(
+        balance = f"""struct(
+            count(*) AS covariates,
+            count_if(abs(difference_before) > {BALANCE_LIMIT}) AS unbalanced_before,
+            count_if(abs(difference_after) > {BALANCE_LIMIT}) AS unbalanced_after,
             max(abs(difference_before)) AS max_difference_before,
             max(abs(difference_after)) AS max_difference_after)"""
+        left_out = self._starters.selectExpr("count_if(NOT is_indicated)")
         return (
             with_intervals(rates)
+            .withColumn("without_indication", left_out.scalar())
             .withColumn("matched_pairs", matched.selectExpr("count_if(treated)").scalar())
-            .withColumn("worst", self.balance().selectExpr(worst).scalar())
-            .selectExpr("*", "worst.*")
-            .drop("worst")
+            .withColumn("balance", self.balance().selectExpr(balance).scalar())
+            .selectExpr("*", "balance.*")
+            .drop("balance")
         )

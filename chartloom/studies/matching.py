@@ -8,10 +8,14 @@ from chartloom.functions.literals import literal
 from chartloom.operators.frames import exprs
 from chartloom.operators.joins import lookup
 from chartloom.operators.numbering import number_rows
+from chartloom.studies.covariates import ABSENT_MEANS_ZERO
 
 # The two arms of a study, and who is in each.
 ARMS = {"treated": "treated", "comparator": "NOT treated"}
 
+# A standardised difference within this of zero counts as balanced.
+BALANCE_LIMIT = 0.1
+
 _PHASES = {"before": "true", "after": "is_matched"}
 
 
@@ -39,28 +43,44 @@ def match_on_score(people: DataFrame, caliper: float) -> DataFrame:
     )
 
 
+def _moments(group: str) -> list[str]:
+    """A group's mean and variance, from those among its members who have the feature."""
+    share = f"if({ABSENT_MEANS_ZERO}, try_divide({group}.n, sizes.{group}), nullif(sign({group}.n), 0))"
+    mean, variance = f"coalesce({group}.mean, 0)", f"coalesce({group}.variance, 0)"
+    return [
+        f"{share} * {mean} AS mean_{group}",
+        f"{share} * ({variance} + (1 - {share}) * power({mean}, 2)) AS variance_{group}",
+    ]
+
+
 def _standardised_difference(phase: str) -> str:
-    groups = [f"{arm}_{phase}" for arm in ARMS]
-    variances = [f"try_divide(squares_{group}, sizes.{group}) - power(mean_{group}, 2)" for group in groups]
-    spread = f"sqrt(greatest({' + '.join(variances)}, 0) / 2)"
-    return f"try_divide(mean_{groups[0]} - mean_{groups[1]}, {spread}) AS difference_{phase}"
+    one, other = (f"{arm}_{phase}" for arm in ARMS)
+    gap, spread = f"(mean_{one} - mean_{other})", f"sqrt((variance_{one} + variance_{other}) / 2)"
+    return f"""CASE
+        WHEN {spread} > 0 THEN {gap} / {spread}
+        WHEN {gap} = 0 THEN 0D
+        WHEN {ABSENT_MEANS_ZERO} THEN sign({gap}) * double('infinity') END AS difference_{phase}"""
 
 
 def standardised_differences(features: DataFrame, people: DataFrame) -> DataFrame:
-    """Per feature: its mean in each arm and their standardised difference, before and after matching.
+    """For every feature: its mean in each arm and their standardised difference, before and after matching.
 
-    A feature that someone lacks is 0 for them. A difference within 0.1 of zero counts as balanced.
+    Means are in the feature's own unit. Those of flags and counts are over everyone, and the others over
+    the `persons` whose value is known; who that is shows in a flag of its own.
     """
     groups = {f"{arm}_{phase}": f"{ARMS[arm]} AND {_PHASES[phase]}" for phase in _PHASES for arm in ARMS}
     sizes = ", ".join(f"count_if({test}) AS {group}" for group, test in groups.items())
-    sums = [f"sum(if({test}, value, 0)) AS sum_{group}" for group, test in groups.items()]
-    squares = [f"sum(if({test}, value * value, 0)) AS squares_{group}" for group, test in groups.items()]
-    means = {f"mean_{group}": f"try_divide(sum_{group}, sizes.{group})" for group in groups}
+    values = {group: f"if({test}, value, NULL)" for group, test in groups.items()}
+    among_holders = (
+        f"struct(count({value}) AS n, avg({value}) AS mean, var_pop({value}) AS variance) AS {group}"
+        for group, value in values.items()
+    )
+    means = (f"mean_{group}" for group in groups)
     return (
         lookup(features, people.select("person_id", "treated", "is_matched"), ["person_id"], "inner")
-        .groupBy("feature")
-        .agg(*exprs(*sums, *squares))
+        .groupBy("feature", "kind")
+        .agg(*exprs("count(*) AS persons", *among_holders))
         .withColumn("sizes", people.selectExpr(f"struct({sizes})").scalar())
-        .selectExpr("*", *(f"{mean} AS {name}" for name, mean in means.items()))
-        .selectExpr("feature", *means, *map(_standardised_difference, _PHASES))
+        .selectExpr("*", *(moment for group in groups for moment in _moments(group)))
+        .selectExpr("feature", "kind", "persons", *means, *map(_standardised_difference, _PHASES))
     )

@@ -12,7 +12,16 @@ from chartloom.derived.periods import recorded_periods
 from chartloom.runtime.scratch import scratch_path, stage
 from chartloom.schemas.concepts import EMERGENCY_VISIT
 from chartloom.sources.database import Database
-from chartloom.studies import case_series, characterisation, covariates, effect, prediction, propensity, rates
+from chartloom.studies import (
+    case_series,
+    characterisation,
+    covariates,
+    effect,
+    prediction,
+    propensity,
+    rates,
+    treatment,
+)
 
 
 def observation_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,6 +81,18 @@ def baseline_covariates(spark: SparkSession, folder: str) -> DataFrame:
     return covariates.baseline(cdm, generate(cdm, *STUDY_COHORTS))
 
 
+def drug_adherence(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each new user's first year that recorded supply of the study drug covers."""
+    cdm = Database(spark, folder)
+    return treatment.days_covered(cdm, generate(cdm, NEW_DRUG_USERS), NEW_DRUG_USERS.roots)
+
+
+def treatment_pathways(spark: SparkSession, folder: str) -> DataFrame:
+    """Per study cohort, the sequences of ingredients that members start after entry, and who follows each."""
+    cdm = Database(spark, folder)
+    return treatment.pathways(cdm, generate(cdm, *STUDY_COHORTS))
+
+
 def self_controlled_case_series(spark: SparkSession, folder: str) -> DataFrame:
     """For every ingredient, the rate of emergency visits on treatment against the same people's off it."""
     cdm = Database(spark, folder)

@@ -1,6 +1,7 @@
 """A linear risk model over whatever a database records about people before their index date.
 
-Features are rows (person_id, feature, value), so a person costs only what they have. The model is a
+Features are rows (person_id, feature, kind, value), so a person costs only what they have. All of them enter
+the fit, as sparse vectors, and the penalty alone keeps the rare ones from overfitting. The model is a
 table too, with one row per feature: it can be read, saved, and applied to another site's data by a join.
 """
 
@@ -8,23 +9,29 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.derived.events import events_of
 from chartloom.functions.literals import ddl, literal
-from chartloom.operators.frames import exprs, literal_table, union_all
+from chartloom.operators.frames import exprs, literal_table, union_all, with_exprs
 from chartloom.operators.joins import lookup
-from chartloom.operators.regression import fit_logistic, probability
+from chartloom.operators.numbering import number_rows
+from chartloom.operators.regression import fit_logistic, probability, with_sparse_features
 from chartloom.runtime.scratch import stage
 from chartloom.schemas.cdm import VISIT
 from chartloom.schemas.concepts import FEMALE
 from chartloom.sources.database import Tables
-from chartloom.studies.covariates import BASELINE_DAYS, before_index, demographics, history, summarise_history
+from chartloom.studies.covariates import (
+    ABSENT_MEANS_ZERO,
+    BASELINE_DAYS,
+    before_index,
+    demographics,
+    history,
+    summarise_history,
+)
 from chartloom.vocabulary.hierarchy import with_families
 
-_SCALE_COLUMNS = {"feature": "string", "centre": "double", "scale": "double"}
-_TERM_COLUMNS = {**_SCALE_COLUMNS, "coefficient": "double"}
+_TERM_COLUMNS = {"feature": "string", "centre": "double", "scale": "double", "coefficient": "double"}
 _INTERCEPT = "(intercept)"
 
 # The interquartile range of a normal distribution, in standard deviations.
@@ -34,15 +41,18 @@ _CLIP = 3
 # Age is known to matter for nearly everything. Stretching it eases the penalty on its coefficient.
 _AGE_STRETCH = 5
 
-_SCALED = f"""greatest(-{_CLIP}, least({_CLIP}, (value - centre) / scale))
+# Counts and results have long tails, so the model sees them on a log-like scale.
+_DAMPED = "if(kind IN ('count', 'result'), asinh(value), value)"
+_SCALED = f"""greatest(-{_CLIP}, least({_CLIP}, ({_DAMPED} - centre) / scale))
     * if(feature = 'age', {_AGE_STRETCH}, 1)"""
 
 
 def describe_people(cdm: Tables, anchors: DataFrame) -> DataFrame:
-    """(person_id, feature, value, is_flag) for `anchors`, which has one `index_date` per person.
+    """(person_id, feature, kind, value), in natural units, for `anchors` with one `index_date` per person.
 
-    Flags are sex and every earlier diagnosis family and ingredient. Quantities are age, the index year,
-    last year's visits, and the latest result of each test in each unit, on a log-like scale.
+    Of kind 'flag' are sex and every earlier diagnosis family, ingredient and test; last year's visits are
+    a 'count'. Whoever has no such row has none of them. Age and the index year are a 'trait', and the latest
+    value of each test in each unit is a 'result'. Without a row, those are unknown.
     """
     anchors = anchors.select("person_id", "index_date")
     visits = events_of(cdm, VISIT).selectExpr("'visit' AS kind", "person_id", "start_date")
@@ -54,63 +64,59 @@ def describe_people(cdm: Tables, anchors: DataFrame) -> DataFrame:
         with_families(past.where("kind = 'condition'"), cdm["concept_ancestor"])
         .select("person_id", "family_id")
         .distinct()
-        .selectExpr("person_id", "'condition ' || family_id AS feature", "1D AS value", "true AS is_flag")
+        .selectExpr("person_id", "'condition ' || family_id AS feature", "'flag' AS kind", "1D AS value")
     )
-    value = "CASE kind WHEN 'measurement' THEN asinh(latest_value) WHEN 'visit' THEN ln(records) ELSE 1D END"
-    other_records = past.where("kind <> 'condition'").selectExpr(
+    named = past.where("kind <> 'condition'").selectExpr(
+        "*", "concat_ws(' ', kind, concept_id, 'in unit ' || unit_concept_id) AS name"
+    )
+    other_records = named.selectExpr(
         "person_id",
-        "concat_ws(' ', kind, concept_id, 'in unit ' || unit_concept_id) AS feature",
-        f"{value} AS value",
-        "kind = 'ingredient' AS is_flag",
+        """stack(4,
+            name, 'flag', if(kind = 'ingredient', 1D, NULL),
+            'visits', 'count', if(kind = 'visit', double(records), NULL),
+            name || ' was measured', 'flag', if(kind = 'measurement', 1D, NULL),
+            name, 'result', latest_value) AS (feature, kind, value)""",
     )
     traits = anchors.join(demographics(cdm), "person_id").selectExpr(
         "person_id",
         f"""stack(3,
-            'age', double(year(index_date) - year_of_birth), false,
-            'index year', double(year(index_date)), false,
-            'female', if(gender_concept_id = {FEMALE}, 1D, NULL), true) AS (feature, value, is_flag)""",
+            'age', 'trait', double(year(index_date) - year_of_birth),
+            'index year', 'trait', double(year(index_date)),
+            'female', 'flag', if(gender_concept_id = {FEMALE}, 1D, NULL)) AS (feature, kind, value)""",
     )
     features = union_all([diagnoses, other_records, traits])
     return stage(features.where("abs(value) < double('infinity')"), "features")
 
 
-def _most_widespread(training: DataFrame, max_features: int, min_persons: int) -> list[Row]:
-    """(feature, centre, scale) for the features that most people have and that vary among them.
+def _scales(training: DataFrame) -> DataFrame:
+    """(feature, centre, scale, slot) for every feature that anyone in training has.
 
-    Quantities are centred on their median and scaled by their interquartile range, both taken exactly over
-    the values cut to two decimals, of which there are few.
+    Traits and results are centred on their median and scaled by their interquartile range, both taken
+    exactly over the values cut to two decimals, of which there are few.
     """
-    quartiles = "percentile(rint(value * 100) / 100, array(0.25, 0.5, 0.75))"
-    return (
-        training.groupBy("feature", "is_flag")
-        .agg(*exprs("count(*) AS persons", f"{quartiles} AS quartiles"))
+    measured = f"if({ABSENT_MEANS_ZERO}, NULL, rint({_DAMPED} * 100) / 100)"
+    spread = f"(quartiles[2] - quartiles[0]) / {_IQR_IN_DEVIATIONS}D"
+    scales = (
+        training.groupBy("feature")
+        .agg(*exprs(f"percentile({measured}, array(0.25, 0.5, 0.75)) AS quartiles"))
         .selectExpr(
-            "feature",
-            "if(is_flag, 0D, quartiles[1]) AS centre",
-            f"if(is_flag, 1D, (quartiles[2] - quartiles[0]) / {_IQR_IN_DEVIATIONS}D) AS scale",
-            "persons",
+            "feature", "coalesce(quartiles[1], 0) AS centre", f"if({spread} > 0, {spread}, 1) AS scale"
         )
-        .where(f"persons >= {int(min_persons)} AND scale > 0")
-        .orderBy(F.desc("persons"), "feature")
-        .select(*_SCALE_COLUMNS)
-        .take(max_features)
     )
+    return with_exprs(number_rows(scales, "slot", ["feature"]), slot="int(slot - 1)")
 
 
-def _examples(training: DataFrame, labels: DataFrame, chosen: list[Row]) -> DataFrame:
-    """One row per labelled person, with the scaled values of the `chosen` features as an array."""
-    numbered = [(*feature, slot) for slot, feature in enumerate(chosen)]
-    slots = literal_table(training.sparkSession, numbered, {**_SCALE_COLUMNS, "slot": "int"})
+def _examples(training: DataFrame, labels: DataFrame, scales: DataFrame) -> DataFrame:
+    """One row per labelled person, with the slots and scaled values of their features as `entries`."""
     filled = (
-        lookup(training, slots, ["feature"], "inner")
+        lookup(training, scales, ["feature"], "inner")
         .groupBy("person_id")
-        .agg(*exprs(f"map_from_entries(collect_list(struct(slot, {_SCALED}))) AS filled"))
+        .agg(*exprs(f"sort_array(collect_list(struct(slot, {_SCALED} AS value))) AS entries"))
     )
-    dense = f"transform(array_repeat(0D, {len(chosen)}), (zero, slot) -> coalesce(filled[slot], zero))"
     return (
         labels.join(filled, "person_id", "left")
         .sortWithinPartitions("person_id")
-        .selectExpr(f"{dense} AS features", "label", "1L AS weight")
+        .selectExpr("coalesce(entries, array()) AS entries", "label", "1L AS weight")
     )
 
 
@@ -121,35 +127,26 @@ class RiskModel:
     terms: DataFrame
 
     @classmethod
-    def fit(
-        cls,
-        features: DataFrame,
-        labels: DataFrame,
-        max_features: int = 200,
-        min_persons: int = 10,
-        penalty: float = 50.0,
-    ) -> RiskModel:
-        """Learn from the people in `labels` (person_id, label) and from no one else.
+    def fit(cls, features: DataFrame, labels: DataFrame, penalty: float = 50.0) -> RiskModel:
+        """Learn from all features of the people in `labels` (person_id, label), and from no one else.
 
         The default penalty expects a single feature to move the log odds by about 0.14.
         """
         training = lookup(features, labels.select("person_id"), ["person_id"], "left_semi")
-        chosen = _most_widespread(training, max_features, min_persons)
-        fit = fit_logistic(stage(_examples(training, labels, chosen), "examples"), len(chosen), penalty)
-        terms = [(_INTERCEPT, 0.0, 1.0, fit.intercept)]
-        terms += [(*feature, weight) for feature, weight in zip(chosen, fit.coefficients, strict=True)]
-        return cls(literal_table(features.sparkSession, terms, _TERM_COLUMNS))
+        scales = _scales(training)
+        width = scales.count()
+        fit = fit_logistic(with_sparse_features(_examples(training, labels, scales), width), width, penalty)
 
-    def scaled(self, features: DataFrame) -> DataFrame:
-        """(person_id, feature, value, coefficient) for the model's features, centred, scaled and clipped."""
-        known = lookup(features, self.terms, ["feature"], "inner")
-        return known.selectExpr("person_id", "feature", f"{_SCALED} AS value", "coefficient")
+        spark = features.sparkSession
+        weights = literal_table(spark, enumerate(fit.coefficients), {"slot": "int", "coefficient": "double"})
+        intercept = literal_table(spark, [(_INTERCEPT, 0.0, 1.0, fit.intercept)], _TERM_COLUMNS)
+        return cls(stage(intercept.unionByName(scales.join(weights, "slot").drop("slot")), "terms"))
 
     def score(self, features: DataFrame, people: DataFrame) -> DataFrame:
         """Add `log_odds` and `risk` to `people`, which has one row per `person_id`."""
         constant = people.selectExpr("person_id", f"{literal(_INTERCEPT)} AS feature", "1D AS value")
-        terms = self.scaled(union_all([features, constant]))
-        log_odds = terms.groupBy("person_id").agg(*exprs("sum(coefficient * value) AS log_odds"))
+        terms = lookup(union_all([features, constant]), self.terms, ["feature"], "inner")
+        log_odds = terms.groupBy("person_id").agg(*exprs(f"sum(coefficient * {_SCALED}) AS log_odds"))
         return people.join(log_odds, "person_id").selectExpr("*", f"{probability('log_odds')} AS risk")
 
     def save(self, folder: str) -> None:

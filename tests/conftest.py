@@ -51,6 +51,8 @@ def large_spark(spark) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample(request) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables", default="sf0.01"))
 
 

@@ -16,7 +16,8 @@ from chartloom.operators.regression import fit_logistic, probability
 from chartloom.schemas.cdm import CONDITION, DRUG, MEASUREMENT
 from chartloom.schemas.concepts import HYDROCHLOROTHIAZIDE, HYPERTENSION, TYPE_2_DIABETES
 from chartloom.studies import case_series, characterisation, effect, prediction, queries
-from chartloom.studies.risk_model import RiskModel
+from chartloom.studies.matching import standardised_differences
+from chartloom.studies.risk_model import RiskModel, describe_people
 from tests.research import below, concept, database, event, period, person
 from tests.support import DAY_ZERO, assert_same_rows, day, frame, table, tuples
 
@@ -218,8 +219,15 @@ def confounded(spark, tmp_path_factory):
         event(DRUG, 5002, OTHER_DRUG, 300),
         event(DRUG, 5002, HYDROCHLOROTHIAZIDE, 400),
     ]
+    diagnosed_later = [
+        person(5003),
+        period(5003, 0, 2000),
+        event(DRUG, 5003, OTHER_DRUG, 400),
+        event(CONDITION, 5003, HYPERTENSION, 401),
+    ]
     unrelated = [event(DRUG, n, UNRELATED_DRUG, 400) for n in range(6000, 9000)]
-    cdm = database(spark, tmp_path_factory.mktemp("confounded"), rows + both_at_once + too_early + unrelated)
+    rows += both_at_once + too_early + diagnosed_later + unrelated
+    cdm = database(spark, tmp_path_factory.mktemp("confounded"), rows)
     return effect.MatchedStudy(cdm, effect.THIAZIDE_AND_DIABETES)
 
 
@@ -241,6 +249,7 @@ def test_partners_come_from_both_arms_and_lie_within_the_caliper(confounded):
 def test_matching_balances_the_confounder_and_recovers_the_true_effect(confounded):
     estimates = {row["outcome_concept_id"]: row for row in confounded.estimates().toArrow().to_pylist()}
     effect = estimates.pop(TYPE_2_DIABETES)
+    assert effect["without_indication"] == 1
     assert effect["max_difference_before"] > 1
     assert effect["max_difference_after"] < 0.1
     assert 1.5 < effect["ci_low"] < 2 < effect["ci_high"] < 2.7
@@ -249,6 +258,45 @@ def test_matching_balances_the_confounder_and_recovers_the_true_effect(confounde
     assert all(row["is_negative_control"] and 0.75 < row["rate_ratio"] < 1.33 for row in estimates.values())
 
 
+def test_balance_is_in_natural_units_and_shows_a_rare_covariate_and_who_was_tested(spark, tmp_path):
+    ages = {1: 40, 2: 60, 3: 50, 4: 50, 5: 30, 6: 50, 7: 40, 8: None}
+    rows = [person(who, age and 2016 - age) for who, age in ages.items()]
+    rows += [event(CONDITION, who, diagnosis, 0) for who in ages for diagnosis in range(1000, 1250)]
+    rows += [event(CONDITION, 1, 7, 0)]
+    rows += [
+        event(MEASUREMENT, who, SUGAR, 0, value_as_number=x) for who, x in {1: 90, 2: 110, 5: 100}.items()
+    ]
+    people = frame(
+        spark,
+        "person_id bigint, index_date date, treated boolean, is_matched boolean",
+        [(who, day(400), who <= 4, who in (3, 6)) for who in ages],
+    )
+    features = describe_people(database(spark, tmp_path, rows), people)
+    balance = {row[0]: row[3:] for row in tuples(standardised_differences(features, people))}
+    assert len(balance) == 256
+    assert balance["age"] == pytest.approx((50, 40, 50, 50, 10 / math.sqrt((50 + 200 / 3) / 2), 0))
+    assert balance["condition 7"] == pytest.approx((0.25, 0, 0, 0, 0.25 / math.sqrt(3 / 32), 0))
+    assert balance[f"measurement {SUGAR}"] == (100, 100, None, None, 0, None)
+    assert balance[f"measurement {SUGAR} was measured"][:2] == (0.5, 0.25)
+
+    terms = RiskModel.fit(features, people.selectExpr("person_id", "treated AS label")).terms
+    coefficients = dict(tuples(terms, "feature", "coefficient"))
+    assert coefficients.keys() > balance.keys() and coefficients["condition 7"] > 0
+
+
+def test_all_negative_controls_count_whether_they_are_listed_or_not(spark, tmp_path):
+    rows = VOCABULARY + [
+        event(CONDITION, 1, diagnosis, 0) for diagnosis in (0, HYPERTENSION, *range(100, 150))
+    ]
+    pairs = [(HYDROCHLOROTHIAZIDE, n) for n in (*range(120, 160), 120, TYPE_2_DIABETES)] + [(OTHER_DRUG, 100)]
+    listed = [("negative_controls", {"drug_concept_id": a, "outcome_concept_id": b}) for a, b in pairs]
+    for name, content, expected in [
+        ("unlisted", rows, range(100, 150)), ("listed", rows + listed, range(120, 160))
+    ]:
+        study = effect.MatchedStudy(database(spark, tmp_path / name, content), effect.THIAZIDE_AND_DIABETES)
+        assert tuples(study.negative_controls) == list(zip(expected))
+
+
 def test_time_at_risk_ends_at_onset_and_a_prior_onset_takes_it_all(spark):
     dated = [(n, n < 5, day(0), day(100)) for n in range(1, 6)]
     people = frame(spark, "person_id int, treated boolean, index_date date, end_date date", dated)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime
 
 import pytest
@@ -9,6 +10,8 @@ import pytest
 from chartloom.queries import all_queries
 from chartloom.schemas.cdm import CONDITION, DRUG, MEASUREMENT, VISIT
 from chartloom.schemas.concepts import FEMALE, HYPERTENSION, INPATIENT_VISIT, TYPE_2_DIABETES
+from chartloom.schemas.concepts import HYDROCHLOROTHIAZIDE as THIAZIDE
+from tests.clinic import SNOMED, coded, encounter, fact, patient
 from tests.research import below, concept, database, event, period, person
 from tests.support import day, tuples
 
@@ -78,3 +81,185 @@ def test_copies_must_agree_in_their_result_and_a_visit_in_its_person(ask):
     rows += [event(DRUG, who, 5, 0, visit_occurrence_id=visit) for who, visit in [(1, 1), (2, 1), (3, 9)]]
     assert ask("repeated_facts", rows) == [("measurement", 1, 5, day(0), 1, 3)]
     assert ask("facts_in_foreign_visits", rows) == [("drug_exposure", 1, 1, 2, 1)]
+
+
+RETIRED_FORM = 7
+# Each person's year of birth, period, and hypertension diagnoses as (concept, day).
+HISTORIES = {
+    1: (1970, (0, 900), [(HYPERTENSION, 365)]),
+    2: (1970, (0, 900), [(HYPERTENSION, 364)]),
+    3: (1970, (0, 900), [(HYPERTENSION, 364), (HYPERTENSION, 374)]),
+    4: (1999, (0, 900), [(HYPERTENSION, 730), (HYPERTENSION, 731)]),
+    5: (1970, (365, 730), [(HYPERTENSION, 730)]),
+    6: (1998, (364, 365), [(RETIRED_FORM, 500)]),
+    7: (None, (0, 900), [(HYPERTENSION, 400)]),
+}
+
+
+def test_testing_before_or_after_taking_the_first_diagnosis_gives_different_members(ask):
+    rows = [concept(HYPERTENSION), concept(RETIRED_FORM, invalid_reason="D")]
+    rows += [below(HYPERTENSION, HYPERTENSION), below(HYPERTENSION, RETIRED_FORM), person(1)]
+    for who, (born, span, diagnoses) in HISTORIES.items():
+        rows += [person(who, born), period(who, *span), *(event(CONDITION, who, *each) for each in diagnoses)]
+    assert ask("cohort_index_first", rows) == [
+        (1, day(365), 46), (2, day(364), 45), (3, day(364), 45), (6, day(500), 18)
+    ]
+    assert ask("cohort_order_comparison", rows) == [
+        (1, day(365), day(365), "both", 0),
+        (2, day(364), None, "neither", None),
+        (3, day(364), day(374), "filter_first_only", 10),
+        (4, day(730), day(731), "filter_first_only", 1),
+        (5, day(730), day(730), "both", 0),
+        (7, day(400), None, "neither", None),
+    ]
+
+
+def enrolled(*people: int) -> list:
+    roots = [
+        concept(HYPERTENSION), concept(TYPE_2_DIABETES), concept(THIAZIDE, "Drug"), below(THIAZIDE, THIAZIDE)
+    ]
+    return roots + [row for who in people for row in (person(who), period(who, 0, 900))]
+
+
+def test_cohorts_overlap_by_member_and_are_concurrent_only_if_they_share_a_day(ask):
+    rows = [*enrolled(1, 2, 3, 4, 5), period(3, 1000, 2000)]
+    rows += [event(CONDITION, who, HYPERTENSION, 500) for who in (1, 2, 3, 4, 5)]
+    rows += [
+        event(CONDITION, who, TYPE_2_DIABETES, start) for who, start in enumerate((500, 900, 1400, 499), 1)
+    ]
+    assert ask("cohort_overlap", rows) == [
+        (1, 2, 1, 0, 4, 2, 1, 1, 3), (1, 3, 5, 0, 0, 0, 0, 0, 0), (2, 3, 4, 0, 0, 0, 0, 0, 0)
+    ]
+
+
+def test_the_baseline_is_the_365_days_before_entry_and_its_value_the_latest_known(ask):
+    results = [(34, 1.0), (35, 2.0), (390, 3.0), (390, 4.0), (399, None), (400, 5.0)]
+    rows = [*enrolled(1), event(CONDITION, 1, HYPERTENSION, 400), event(CONDITION, 1, 0, 399)]
+    rows += [event(MEASUREMENT, 1, 5, start, value_as_number=value) for start, value in results]
+    rows += [below(THIAZIDE, 9), event(DRUG, 1, 9, 35), event(CONDITION, 1, 6, 34, 399)]
+    assert ask("baseline_covariates", rows) == [
+        (1, 1, "ingredient", THIAZIDE, 1, 365, None), (1, 1, "measurement", 5, 4, 1, 4.0)
+    ]
+
+
+def test_supply_counts_each_day_once_and_only_within_the_window(ask):
+    supply = [
+        (400, 409, 99), (405, None, 10), (420, None, None), (430, None, 0), (441, 440, 9), (764, 9000, 1)
+    ]
+    rows = [event(DRUG, 1, THIAZIDE, start, end, days_supply=days) for start, end, days in supply]
+    rows += [event(DRUG, 1, THIAZIDE, 765), event(DRUG, 2, THIAZIDE, 891, days_supply=2**31 - 1)]
+    rows += [event(DRUG, 3, THIAZIDE, 900, 899), *enrolled(1, 2, 3)]
+    assert ask("drug_adherence", rows) == [
+        (1, day(400), 365, 17, 17 / 365), (2, day(891), 10, 10, 1.0), (3, day(900), 1, 0, 0.0)
+    ]
+
+
+def test_a_pathway_has_each_ingredient_at_its_first_start_during_membership(ask):
+    rows = [row for drug in (2, 3, 4, 5, 10) for row in (concept(drug, "Drug"), below(drug, drug))]
+    rows += [*enrolled(1, 2), *(event(CONDITION, who, HYPERTENSION, 400) for who in (1, 2))]
+    exposures = [(10, 400, 400), (2, 400, 410), (2, 600, 610), (3, 399, 420), (3, 900, 999), (4, 901, 901)]
+    rows += [*(event(DRUG, 1, *each) for each in exposures), event(DRUG, 2, 5, 500, 499)]
+    assert ask("treatment_pathways", rows) == [(1, "", 0, 1, 0.5), (1, "2+10>3", 2, 1, 0.5)]
+
+
+def test_an_era_bridges_thirty_days_but_not_one_more(ask):
+    rows = [concept(1, "Drug", concept_name="one"), below(1, 2)]
+    rows += [event(DRUG, 1, 2, *span) for span in [(0, 10), (40, 50), (81, 81)]] + [event(DRUG, 2, 2, 5, 0)]
+    assert ask("era_summary", rows) == [(1, "one", 4, 3, 2, 15.0, 50)]
+
+
+def test_a_year_of_observation_is_one_period_of_365_days(ask):
+    rows = [period(1, 0, 365), period(2, 0, 364), period(2, 300, 302), period(3, 9, 8), period(4, 5, 5)]
+    assert ask("observation_summary", rows) == [(4, 1, 3, pytest.approx(731 / 4 / 365.25), 0, 2)]
+
+
+def test_concepts_in_use_are_described_and_placed_only_as_far_as_the_vocabulary_says(ask):
+    def level(ancestor, descendant, levels):
+        name, pair = below(ancestor, descendant)
+        return name, pair | {"min_levels_of_separation": levels}
+
+    rows = [concept(1, concept_name="top", invalid_reason="D"), concept(2, concept_name="leaf"), concept(3)]
+    rows += [concept(4, "Drug", None), concept(5, "Drug", concept_class_id="Pill", invalid_reason="U")]
+    rows += [level(*pair) for pair in [
+        (1, 2, 3), (2, 2, 0), (99, 2, 1), (1, 3, 1), (1, 0, 1), (4, 5, 1), (4, 98, 1)
+    ]]
+    rows += [event(CONDITION, who, what, 0) for who, what in [(1, 2), (1, 2), (9, 2), (1, 0)]]
+    rows += [event(DRUG, 1, 5, 0)] * 2
+    assert ask("concept_ancestors", rows) == [(2, 1, "top", 3), (2, 2, "leaf", 0)]
+    assert ask("concept_descendants", rows) == [(4, 5, None, "U", 1, 2)]
+    assert ask("describe_concepts", rows) == [
+        ("condition_occurrence", 0, False, None, None, None, 1, 1),
+        ("condition_occurrence", 2, True, "leaf", "Condition", "S", 3, 2),
+        ("drug_exposure", 5, True, None, "Drug", "S", 2, 1),
+    ]
+
+
+def test_unmapped_values_are_listed_as_written_with_their_reach(ask):
+    values = [(1, 0, 5, "x"), (1, 0, 9, "x"), (2, 0, 7, "x"), (2, 0, 7, "X"), (3, 0, 1, None), (3, 8, 0, "x")]
+    rows = [event(DRUG, who, what, start, drug_source_value=value) for who, what, start, value in values]
+    assert ask("unmapped_source_values", rows) == [
+        ("drug_exposure", None, 1, 1, day(1), day(1)),
+        ("drug_exposure", "X", 1, 1, day(7), day(7)),
+        ("drug_exposure", "x", 3, 2, day(5), day(9)),
+    ]
+
+
+def delivered(*resources: dict) -> list:
+    lines = enumerate(map(json.dumps, resources), start=1)
+    return [(
+        "export_lines", {"file_path": "e/all.ndjson", "line_no": no, "line_text": text}
+    ) for no, text in lines]
+
+
+def snomed(concept_id: int, code: str, **columns) -> tuple:
+    return concept(concept_id, vocabulary_id="SNOMED", concept_code=code, **columns)
+
+
+def test_raw_records_enter_the_cohort_a_full_year_after_their_first_event(ask):
+    rows = [snomed(HYPERTENSION, "high")]
+    rows += delivered(
+        *(patient(name, birthDate=born) for name, born in [
+            ("ann", "1998"), ("bob", "1998"), ("kid", "1999")
+        ]),
+        *(encounter(name, who=name) for name in ("ann", "bob", "kid")),
+        fact("Condition", "a", "high", when="2016-01-01", abatementDateTime="2016-02-01"),
+        fact("Condition", "b", "high", who="bob", when="2015-12-31"),
+        fact("Condition", "k", "high", who="kid", when="2016-12-31"),
+    )
+    assert ask("cohort_from_source_files", rows) == [(1, "ann", date(2016, 1, 1), date(2016, 2, 1))]
+
+
+def test_suspect_rows_lead_back_to_their_resource_once_per_problem(ask):
+    rows = delivered(
+        patient("ann"),
+        fact("Condition", "newborn", "any", when="1970-01-01", abatementDateTime="1970-01-01"),
+        fact("Condition", "both", "any", when="1969-12-31", abatementDateTime="1969-12-30"),
+    )
+    assert ask("trace_suspect_rows", rows) == [
+        ("condition_occurrence", 2, problem, "all.ndjson", "Condition", "both", "ann", date(1969, 12, 31))
+        for problem in ("before_birth_year", "end_before_start")
+    ]
+
+
+def test_coverage_and_what_a_top_up_changes_or_ignores(ask):
+    def download(name, *lines):
+        numbered = enumerate(["header", *lines], start=1)
+        return [("vocab_lines", {"download_id": 1, "file_name": name, "line_no": no, "line_text": text})
+                for no, text in numbered]
+
+    revision = "1\tKnown \tCondition\tSNOMED\tOther\tS\tknown\t20200229\t\t"
+    rows = [snomed(1, "known", concept_name="Known"), snomed(2, "stuck", standard=None)]
+    rows += download("CONCEPT.csv", revision, revision, "3\tNew\tCondition\tSNOMED\tOther\tS\tnew\t\t\t")
+    rows += download("CONCEPT_RELATIONSHIP.csv", "2\t3\tMaps to\t\t\t")
+    rows += delivered(
+        *(fact("Condition", None, code) for code in ("known", "stuck", "new", "new", "Known", None)),
+        fact("Condition", None, "", code=coded("known", f"{SNOMED}/")),
+        fact("Condition", None, "", code=coded("known", None)),
+    )
+    assert ask("code_system_coverage", rows) == [("", None, 0, 1, 0, 1, 0), (SNOMED, "SNOMED", 2, 7, 2, 4, 2)]
+    assert ask("remap_after_top_up", rows) == [
+        ("SNOMED", "new", 0, 0, 3, 3, 2), ("SNOMED", "stuck", 2, 0, 2, 3, 1)
+    ]
+    assert ask("vocabulary_conflicts", rows) == [
+        (1, 1, "concept_name", "Known", "Known "), (1, 1, "valid_start_date", None, "2020-02-29")
+    ]
