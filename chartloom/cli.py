@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from chartloom import commands
 from chartloom.cohorts.definitions import COHORTS_BY_NAME, STUDY_COHORTS
 from chartloom.plans.convert import Release
+from chartloom.plans.network import LEAST_COUNT
 from chartloom.queries import all_queries
 from chartloom.runtime.session import get_session
 from chartloom.schemas.fhir import MAPPED_TYPES
@@ -37,12 +38,16 @@ _ARGUMENTS = {
     "--results": _folder("where to save the results"),
     "--output": _folder("where to write"),
     "--publish": _folder("also write the result there as a plain CDM database"),
+    "--start-from": _folder("the output of a full conversion, for the first update to go on from"),
     "--copy-from": _folder("start from a copy of this vocabulary"),
     "--name": {"default": Release.name, "help": "the data source's name, for cdm_source"},
     "--abbreviation": {"default": Release.abbreviation, "help": "its short name"},
     "--holder": {"default": Release.holder, "help": "who holds the data"},
+    "--description": {"help": "what the data are"},
+    "--documentation-reference": {"help": "where the source is documented"},
+    "--etl-reference": {"help": "where this conversion is documented"},
     "--today": {"type": date.fromisoformat, "default": date.today(), "help": "the day to assess dates by"},
-    "--download-id": {"type": int, "help": "a number that only this download has, such as its date"},
+    "--download-id": {"type": int, "help": "a number to mark its rows with, such as its date"},
     "--cohorts": {"nargs": "+", "choices": COHORTS_BY_NAME, "default": [each.name for each in STUDY_COHORTS]},
     "--overrides": {"metavar": "CSV", "help": "check_name, field, tolerance_pct, bound, reason"},
     "--lifetime-records": _switch("accept dates back to 1850"),
@@ -50,32 +55,39 @@ _ARGUMENTS = {
     "--catalogue": _switch("check every table, field and concept"),
     "--types": {"nargs": "+", "default": MAPPED_TYPES, "metavar": "TYPE", "help": "the resource types"},
     "--since": {"type": datetime.fromisoformat, "help": "only what changed after this instant"},
-    "--file-per-patient": _switch("instead of one Bundle per line"),
+    "--server": {"metavar": "URL", "help": "the base of every entry's fullUrl"},
+    "--rules": {"metavar": "PARQUET", "help": "the plausible genders, units and values of concepts"},
+    "--site": {"help": "this site's name in the network"},
+    "--least-count": {"type": int, "default": LEAST_COUNT, "help": "smaller counts are not released exactly"},
     "--every": {"metavar": "INTERVAL", "help": "keep watching, such as '1 minute'; else catch up and stop"},
     "--files-per-batch": {"type": int, "help": "the most files of a table that one batch takes"},
     "job": {"choices": commands.STREAM_JOBS},
     "query": {"choices": all_queries(), "metavar": "query", "help": "one of those listed below"},
 }
 
-_RELEASE = "--name --abbreviation --holder"
+_RELEASE = "--name --abbreviation --holder --description --documentation-reference --etl-reference"
+_THRESHOLDS = "--overrides --lifetime-records"
 
 # Each command with its required and its optional arguments.
 _COMMANDS = (
     (commands.convert, "--source --cdm", f"--vocabulary --today {_RELEASE}"),
     (commands.check, "--cdm", "--today"),
-    (commands.update, "--source --state", f"--vocabulary --publish {_RELEASE}"),
+    (commands.update, "--source --state", f"--vocabulary --start-from --publish {_RELEASE}"),
     (commands.load_vocabulary, "--download --vocabulary", ""),
     (commands.merge_vocabulary, "--download --download-id --vocabulary", "--copy-from"),
     (commands.cohorts, "--cdm", "--cohorts --results"),
-    (commands.dashboard, "--cdm --results", "--overrides --lifetime-records --exclude --catalogue --today"),
+    (commands.dashboard, "--cdm --results", f"--exclude --catalogue --rules --today {_THRESHOLDS}"),
+    (commands.plausibility, "--cdm --rules --results", ""),
     (commands.land, "--source --tables", ""),
     (commands.flatten, "--source --output", ""),
     (commands.reconcile, "--source", "--results"),
     (commands.export, "--source --output", "--types --since"),
-    (commands.bundles, "--source --output", "--file-per-patient"),
+    (commands.bundles, "--source --output --server", ""),
     (commands.watch, "job --tables --state", "--every --files-per-batch"),
     (commands.train, "--cdm --model", ""),
     (commands.score, "--cdm --model --output", ""),
+    (commands.site_study, "--cdm --site --results", "--least-count"),
+    (commands.pool, "--results", ""),
     (commands.query, "query --tables", "--output"),
 )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,14 +11,17 @@ from chartloom.cohorts.definitions import COHORTS_BY_NAME
 from chartloom.exports.audits import census, search_completeness
 from chartloom.exports.bulk import export_by_type
 from chartloom.exports.bundles import export_bundles, read_census
+from chartloom.functions.literals import ddl
 from chartloom.plans import convert as conversion
-from chartloom.plans import vocabulary
+from chartloom.plans import network, vocabulary
 from chartloom.plans.cohorts import write_cohorts
-from chartloom.plans.dashboard import run_catalogue, run_dashboard
+from chartloom.plans.dashboard import run_catalogue, run_dashboard, run_plausibility
 from chartloom.plans.deliveries import land_new_files, reconcile_exports, stage_resources
 from chartloom.plans.incremental import IncrementalCdm
 from chartloom.quality.dashboard import LIFETIME_RECORDS, read_overrides, summarise
+from chartloom.quality.descriptions import DEMANDS
 from chartloom.queries import all_queries
+from chartloom.schemas.settings import SETTING_COLUMNS
 from chartloom.sources.database import Database
 from chartloom.sources.deliveries import Deliveries, read_download
 from chartloom.streaming import derived, landing
@@ -39,12 +43,22 @@ _ROWS_SHOWN = 50
 
 
 def _show(title: str, rows: DataFrame) -> None:
+    """Print the start of a report that is saved in full, or that cannot be any longer."""
     print(f"== {title}")
     rows.show(_ROWS_SHOWN, truncate=False)
 
 
+def _list(title: str, rows: DataFrame) -> None:
+    """Print a whole report, a partition at a time."""
+    print(f"== {title}")
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def _release(args: Namespace) -> conversion.Release:
-    return conversion.Release(args.name, args.abbreviation, args.holder)
+    references = (args.documentation_reference, args.etl_reference)
+    return conversion.Release(args.name, args.abbreviation, args.holder, args.description, *references)
 
 
 def convert(spark: SparkSession, args: Namespace) -> bool:
@@ -59,14 +73,19 @@ def check(spark: SparkSession, args: Namespace) -> bool:
     report = conversion.check(Database(spark, args.cdm), args.today)
     for title, rows in report.items():
         _show(title, rows)
-    failed = report["checks"].where("NOT passed").count()
-    print(f"FAIL: {failed} checks have violations" if failed else "PASS")
+    failed = report["checks"].where("NOT passed").collect()
+    for row in failed:
+        print(f"{row.check_name} has {row.violations} violations. {DEMANDS[row.check_name]}")
+    print(f"FAIL: {len(failed)} checks have violations" if failed else "PASS")
     return not failed
 
 
 def update(spark: SparkSession, args: Namespace) -> bool:
     """Apply newly landed files to a CDM that is kept up to date."""
-    cdm = IncrementalCdm(spark, args.state, conversion.open_vocabulary(spark, args.vocabulary))
+    terms = conversion.open_vocabulary(spark, args.vocabulary or args.start_from)
+    cdm = IncrementalCdm(spark, args.state, terms)
+    if args.start_from and not cdm.files.batches():
+        cdm.adopt(Database(spark, args.start_from))
     if cdm.update(Deliveries.open(spark, args.source, seen=cdm.files.read())):
         latest = cdm.history().where(f"update = {len(cdm.files.batches())}")
         _show("this update", latest.orderBy("destination"))
@@ -107,12 +126,17 @@ def cohorts(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def _rules(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    reader = spark.read.schema(ddl(SETTING_COLUMNS["plausibility_rules"]))
+    return reader.parquet(args.rules) if args.rules else None
+
+
 def dashboard(spark: SparkSession, args: Namespace) -> bool:
     """Run the quality checks that have tolerances, and save their results."""
     cdm = Database(spark, args.cdm, as_stored=True)
     overrides = [LIFETIME_RECORDS] if args.lifetime_records else []
     overrides += read_overrides(spark, args.overrides) if args.overrides else []
-    run = run_catalogue if args.catalogue else run_dashboard
+    run = partial(run_catalogue, rules=_rules(spark, args)) if args.catalogue else run_dashboard
     results = run(spark, cdm, args.results, args.today, overrides, args.exclude)
     troubled = results.where("failed OR error IS NOT NULL").orderBy("check_name", "field")
     _show("failed or errored", troubled.drop("note"))
@@ -120,6 +144,13 @@ def dashboard(spark: SparkSession, args: Namespace) -> bool:
     return troubled.isEmpty()
 
 
+def plausibility(spark: SparkSession, args: Namespace) -> bool:
+    """Check events against per-concept rules for genders, units and values, and save the results."""
+    results = run_plausibility(Database(spark, args.cdm, as_stored=True), _rules(spark, args), args.results)
+    _show("summary", summarise(results))
+    return results.where("failed OR error IS NOT NULL").isEmpty()
+
+
 def land(spark: SparkSession, args: Namespace) -> bool:
     """Append the raw files that are new to the landing tables, which the streaming jobs watch."""
     print(land_new_files(args.source, Database(spark, args.tables)).count(), "new files")
@@ -138,10 +169,12 @@ def reconcile(spark: SparkSession, args: Namespace) -> bool:
     """Check bulk exports against their manifests, and saved searches against their totals."""
     deliveries, report = Deliveries.open(spark, args.source), Database.for_output(spark, args.results)
     findings = reconcile_exports(deliveries, report)
-    short_searches = search_completeness(deliveries.files).where("NOT complete")
-    _show("exports", report["export_completeness"])
-    _show("files in question", findings.where("verdict <> 'ok'"))
-    _show("incomplete searches", short_searches)
+    searches = report.write("search_completeness", search_completeness(deliveries.files))
+    short_searches = searches.where("NOT complete")
+    present = _show if args.results else _list
+    present("exports", report["export_completeness"])
+    present("files in question", findings.where("verdict <> 'ok'"))
+    present("incomplete searches", short_searches)
     return report["export_completeness"].where("NOT complete").isEmpty() and short_searches.isEmpty()
 
 
@@ -153,7 +186,7 @@ def export(spark: SparkSession, args: Namespace) -> bool:
 
 def bundles(spark: SparkSession, args: Namespace) -> bool:
     """Export one self-contained Bundle per patient."""
-    sizes = export_bundles(Deliveries.open(spark, args.source), args.output, args.file_per_patient)
+    sizes = export_bundles(Deliveries.open(spark, args.source), args.output, args.server)
     _show("bundles", sizes.selectExpr("count(*) AS bundles", "sum(n_missing) AS missing_resources"))
     _show("resources written", read_census(spark, args.output))
     return True
@@ -182,8 +215,24 @@ def score(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def site_study(spark: SparkSession, args: Namespace) -> bool:
+    """Run the network study on one site's CDM, and write the package that may leave the site."""
+    network.run_at_site(Database(spark, args.cdm), args.site, args.results, args.least_count)
+    return True
+
+
+def pool(spark: SparkSession, args: Namespace) -> bool:
+    """Pool the packages of all sites of the network study."""
+    pooled = Database(spark, args.results).write("network_study", network.pool(spark, args.results))
+    _show("pooled", pooled.where(f"site = '{network.POOLED}'").orderBy(pooled.share_low.desc()))
+    return True
+
+
 def query(spark: SparkSession, args: Namespace) -> bool:
     """Run one of the ready-made queries over a folder of tables."""
     rows = all_queries()[args.query](spark, args.tables)
-    _show(args.query, Database(spark, args.output).write(args.query, rows) if args.output else rows)
+    if args.output:
+        _show(args.query, Database(spark, args.output).write(args.query, rows))
+    else:
+        _list(args.query, rows)
     return True

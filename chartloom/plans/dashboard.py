@@ -7,7 +7,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.quality import dashboard
+from chartloom.operators.frames import with_exprs
+from chartloom.quality import dashboard, plausibility
 from chartloom.quality.catalogue import Catalogue
 from chartloom.runtime.concurrency import run_together
 from chartloom.runtime.scratch import stage
@@ -51,8 +52,18 @@ def run_catalogue(
     today: date,
     overrides: Sequence[dashboard.Override] = (),
     excluded: Collection[str] = (),
+    rules: DataFrame | None = None,
 ) -> DataFrame:
     """Like `run_dashboard`, but with every kind of check on every table, field and concept."""
-    results = stage(Catalogue(cdm, today, overrides, excluded).run(spark), "catalogue")
+    results = stage(Catalogue(cdm, today, overrides, excluded, rules).run(spark), "catalogue")
+    save_results(results, results_folder)
+    return results
+
+
+def run_plausibility(cdm: Tables, rules: DataFrame, results_folder: str) -> DataFrame:
+    """Evaluate every check that a table of plausibility rules defines, and save the results."""
+    counts = with_exprs(plausibility.measure_rules(cdm, rules), category="string(NULL)")
+    assessed = dashboard.with_verdicts(counts, plausibility.KINDS)
+    results = assessed.select(*plausibility.CHECK_KEY, *dashboard.VERDICT_COLUMNS)
     save_results(results, results_folder)
     return results

@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.cohorts import generate
 from chartloom.cohorts.definitions import SCREENED_HYPERTENSION, STUDY_COHORTS
-from chartloom.plans import cohorts, convert, vocabulary
-from chartloom.plans.dashboard import run_dashboard
+from chartloom.conversion.run import Conversion
+from chartloom.plans import cohorts, convert, network, vocabulary
+from chartloom.plans.dashboard import run_dashboard, run_plausibility
 from chartloom.quality import dashboard
 from chartloom.quality.common import REPORT_DATE
 from chartloom.quality.mapping import mapping_profile
+from chartloom.runtime.concurrency import run_together
 from chartloom.runtime.scratch import scratch_path
+from chartloom.schemas.fhir import CLINICAL_TYPES
 from chartloom.sources.database import Database
 from chartloom.sources.deliveries import Deliveries
 from chartloom.vocabulary.downloads import Downloads
@@ -100,3 +103,22 @@ def quality_summary(
 ) -> DataFrame:
     """The dashboard in a few lines: totals by status, and failures by category and by check."""
     return dashboard.summarise(_dashboard(spark, folder, output, today))
+
+
+def check_concept_plausibility(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Hold all events against the rules for plausible genders, units and values, and save the results."""
+    cdm = Database(spark, folder)
+    results = run_plausibility(cdm, cdm["plausibility_rules"], output or scratch_path(spark, "plausibility"))
+    return results.drop("category", "tolerance_pct", "note", "error")
+
+
+def network_study(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Study the stored tables and the converted deliveries as two sites, and pool only what they release."""
+    stored, results = Database(spark, folder), output or scratch_path(spark, "network")
+
+    def study_deliveries() -> None:
+        conversion = Conversion.of(Deliveries.open(spark, folder), stored, CLINICAL_TYPES)
+        network.run_at_site(conversion.study_preview(), "converted", results)
+
+    run_together(spark, [study_deliveries, lambda: network.run_at_site(stored, "stored", results)])
+    return network.pool(spark, results)

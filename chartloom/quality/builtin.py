@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartloom.derived.periods import recorded_periods
 from chartloom.operators.frames import exprs, union_all
 from chartloom.operators.intervals import boundaries, count_overlapping_pairs
+from chartloom.operators.joins import lookup
 from chartloom.quality.checks import (
     COMPLETENESS,
     CONFORMANCE,
@@ -33,6 +34,7 @@ from chartloom.quality.common import (
     not_an_ingredient,
     outside_domain,
 )
+from chartloom.quality.descriptions import DEMANDS
 from chartloom.schemas.cdm import CONDITION, DRUG, MEASUREMENT, OBSERVATION, PROCEDURE, VISIT, EventTable
 from chartloom.sources.database import Tables
 
@@ -41,7 +43,7 @@ _OLDEST_AGE = 120
 
 def _checks(category: str, **tests: Test | list[Test]) -> list[Check]:
     return [
-        Check(name, category, tuple(test) if isinstance(test, list) else (test,))
+        Check(name, category, tuple(test) if isinstance(test, list) else (test,), description=DEMANDS[name])
         for name, test in tests.items()
     ]
 
@@ -123,11 +125,8 @@ def concept_checks(cdm: Tables) -> list[Check]:
     )
 
 
-def _conditions_outside_periods(cdm: Tables) -> DataFrame:
-    """Pairs of a condition and a period of its person that does not hold it, counted without forming them.
-
-    On any day, that is the person's periods less those open on the day.
-    """
+def _periods_by_day(cdm: Tables) -> DataFrame:
+    """Per person and `day`: the `conditions` that start, all their `periods`, and those it `missed`."""
     periods = recorded_periods(cdm)
     timeline = union_all(
         [
@@ -142,13 +141,25 @@ def _conditions_outside_periods(cdm: Tables) -> DataFrame:
     return (
         timeline.groupBy("person_id", "day")
         .agg(*exprs(*sums))
-        .selectExpr(
-            f"conditions * ({every_period} - {open_periods}) AS violating",
-            f"conditions * {every_period} AS total",
-        )
+        .selectExpr("person_id", "day", "conditions", f"{every_period} AS periods", f"{open_periods} AS open")
+        .selectExpr("*", "periods - open AS missed")
+    )
+
+
+def _pairs_outside_periods(cdm: Tables) -> DataFrame:
+    """Pairs of a condition and a period of its person that does not hold it, counted without forming them."""
+    return _periods_by_day(cdm).selectExpr(
+        "conditions * missed AS violating", "conditions * periods AS total"
     )
 
 
+def _conditions_outside_periods(cdm: Tables) -> DataFrame:
+    days = _periods_by_day(cdm).where("conditions * missed > 0")
+    conditions = cdm[CONDITION.name].withColumnsRenamed({CONDITION.id: "row_id", CONDITION.start: "day"})
+    keys = ["person_id", "day"]
+    return lookup(conditions, days.selectExpr(*keys, "missed AS violations"), keys, "inner")
+
+
 def date_checks() -> list[Check]:
     """Dates are in order, after birth and inside observation."""
     year_start = f"trunc({CONDITION.start}, 'year')"
@@ -166,7 +177,9 @@ def date_checks() -> list[Check]:
             day=year_start,
             weight="parent_rows",
         ),
-        events_within_observation_period=QueryTest(CONDITION.name, _conditions_outside_periods),
+        events_within_observation_period=QueryTest(
+            CONDITION.name, _pairs_outside_periods, _conditions_outside_periods
+        ),
     )
 
 

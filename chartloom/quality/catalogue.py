@@ -6,15 +6,18 @@ layout. Pass the tables as they are stored, so that absent and mistyped fields s
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
+from collections import ChainMap
+from collections.abc import Callable, Collection, Iterator, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.derived.periods import recorded_periods
+from chartloom.functions.literals import translate
 from chartloom.operators.frames import exprs, literal_table, union_all, with_exprs
 from chartloom.operators.intervals import collapse_intervals
-from chartloom.quality import common, dashboard, per_concept
+from chartloom.quality import common, dashboard, per_concept, plausibility
 from chartloom.quality.checks import (
     COMPLETENESS,
     CONFORMANCE,
@@ -29,12 +32,14 @@ from chartloom.quality.checks import (
     ValueTest,
 )
 from chartloom.quality.common import CONCEPT, PERSON, VISIT_SPAN
+from chartloom.runtime.concurrency import run_together
 from chartloom.schemas.cdm import CDM_FIELDS, CONDITION, DRUG, EVENT_TABLES, FACT_TABLES, MEASUREMENT, Field
-from chartloom.sources.database import Tables
+from chartloom.sources.database import Tables, empty_table
 
 # The category of each kind of check, and the percentage of violating rows that it tolerates.
 _KINDS = {
     **dashboard.KINDS,
+    **plausibility.KINDS,
     "cdmTable": (CONFORMANCE, 0),
     "cdmField": (CONFORMANCE, 0),
     "cdmDatatype": (CONFORMANCE, 0),
@@ -54,7 +59,7 @@ _KINDS = {
     "plausibleStartBeforeEnd": (PLAUSIBILITY, 1),
     "plausibleBeforeDeath": (PLAUSIBILITY, 1),
     "measureObservationPeriodOverlap": (PLAUSIBILITY, 0),
-    "plausibleUnitConceptIds": (PLAUSIBILITY, 5),
+    "commonestUnitOfTest": (PLAUSIBILITY, 5),
 }
 
 _STANDARD_TABLES = [table for table in CDM_FIELDS if table != "etl_provenance"]
@@ -118,8 +123,16 @@ def _diagnosed_persons_without_era(cdm: Tables) -> DataFrame:
     return compared.selectExpr("bigint(has_era IS NULL) AS violating", "1L AS total")
 
 
+def _named(kind: str, count: Callable[[], DataFrame]) -> DataFrame:
+    return with_exprs(count(), check_name=f"'{kind}'")
+
+
 class Catalogue:
-    """The checks that apply to a CDM, given which of its tables and fields exist with a fitting type."""
+    """The checks that apply to a CDM, given which of its tables and fields exist with a fitting type.
+
+    With `rules`, a table like `plausibility_rules`, genders, units and values are checked per concept.
+    Without, each test's results are only held against its commonest unit.
+    """
 
     def __init__(
         self,
@@ -127,7 +140,9 @@ class Catalogue:
         today: date,
         overrides: Sequence[dashboard.Override] = (),
         excluded: Collection[str] = (),
+        rules: DataFrame | None = None,
     ):
+        self._rules = rules
         self._cdm = cdm
         self._today = today
         self._overrides = overrides
@@ -207,25 +222,43 @@ class Catalogue:
                 for kind, test in named_tests:
                     yield Check(kind, _KINDS[kind][0], (test,), label)
 
-    def _concept_counts(self) -> Iterator[tuple[str, DataFrame]]:
+    def _concept_counters(self) -> Iterator[tuple[str, Callable[[], DataFrame]]]:
         cdm = self._cdm
         coded = [table for table in FACT_TABLES if self._has(table.name, table.concept, table.source_concept)]
         in_sets = [table for table in coded if table in (CONDITION, DRUG)]
         if coded and "concept_relationship" in cdm:
-            yield "conceptFollowsSourceMapping", per_concept.against_source_mapping(cdm, coded)
+            yield "conceptFollowsSourceMapping", partial(per_concept.against_source_mapping, cdm, coded)
         if in_sets and "concept_ancestor" in cdm:
-            yield "conceptInHierarchy", per_concept.outside_hierarchy(cdm, in_sets)
-        if self._has(MEASUREMENT.name, MEASUREMENT.concept, "unit_concept_id"):
-            yield "plausibleUnitConceptIds", per_concept.in_unusual_units(cdm[MEASUREMENT.name])
+            yield "conceptInHierarchy", partial(per_concept.outside_hierarchy, cdm, in_sets)
+        if self._rules is None and self._has(MEASUREMENT.name, MEASUREMENT.concept, "unit_concept_id"):
+            yield "commonestUnitOfTest", partial(per_concept.in_unusual_units, cdm[MEASUREMENT.name])
+
+    def _rule_counts(self, spark: SparkSession) -> DataFrame:
+        """The checks that the rules define, to which an excluded table adds no event."""
+        blanks = {table.name: empty_table(spark, table.name) for table in EVENT_TABLES}
+        audited = ChainMap(
+            {name: rows for name, rows in blanks.items() if name not in self._tables}, self._cdm
+        )
+        counts = plausibility.measure_rules(audited, self._rules)
+        return with_exprs(counts, field=translate("check_name", plausibility.FIELDS))
 
     def run(self, spark: SparkSession) -> DataFrame:
-        """One row per check, as `dashboard.evaluate` gives it; `concept_id` is set on per-concept checks."""
-        counts = union_all(
-            [
-                with_exprs(self._layout_counts(spark), concept_id="CAST(NULL AS bigint)"),
-                dashboard.measure_what_runs(spark, self._cdm, list(self.checks())),
-                *(with_exprs(rows, check_name=f"'{kind}'") for kind, rows in self._concept_counts()),
-            ]
+        """One row per check, as `dashboard.evaluate` gives it, with the concept and unit that it is about.
+
+        A check that cannot run has an `error` and stops no other.
+        """
+        steps = [partial(dashboard.measure_what_runs, spark, self._cdm, list(self.checks()))]
+        for kind, count in self._concept_counters():
+            described = literal_table(spark, [(kind,)], {"check_name": "string"})
+            steps.append(partial(dashboard.count_or_report, described, partial(_named, kind, count)))
+        if self._rules is not None:
+            steps.append(partial(self._rule_counts, spark))
+        layout = with_exprs(
+            self._layout_counts(spark), concept_id="bigint(NULL)", unit_concept_id="bigint(NULL)"
+        )
+        results = dashboard.with_verdicts(
+            union_all([layout, *run_together(spark, steps)]), _KINDS, self._overrides
+        )
+        return results.select(
+            "check_name", "field", "concept_id", "unit_concept_id", *dashboard.VERDICT_COLUMNS
         )
-        results = dashboard.with_verdicts(counts, _KINDS, self._overrides)
-        return results.select("check_name", "field", "concept_id", *dashboard.VERDICT_COLUMNS)

@@ -177,10 +177,14 @@ class ValueTest:
 
 @dataclass(frozen=True)
 class QueryTest:
-    """Anything else: `query` returns rows of (violating, total), which are summed."""
+    """Anything else: `query` returns rows of (violating, total), which are summed.
+
+    `offenders` may return the (row_id, person_id, violations) of the rows behind that sum.
+    """
 
     table: str
     query: Callable[[Tables], DataFrame]
+    offenders: Callable[[Tables], DataFrame] | None = None
 
     @property
     def batch(self) -> Hashable:
@@ -202,6 +206,7 @@ class Check:
     category: str
     tests: tuple[Test, ...]
     field: str | None = None
+    description: str | None = None
 
 
 _LABELS = {"check_name": "string", "field": "string", "category": "string"}
@@ -213,15 +218,19 @@ def labels(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
     return literal_table(spark, rows, {"check_no": "int", **_LABELS})
 
 
-def measure(spark: SparkSession, cdm: Tables, checks: Sequence[Check]) -> DataFrame:
-    """One row per check: (check_name, field, category, violating, total)."""
-    batches: dict[Hashable, dict[Test, list[int]]] = defaultdict(lambda: defaultdict(list))
+def in_batches(checks: Sequence[Check]) -> dict[tuple[type, Hashable], dict[Test, list[int]]]:
+    """By kind and `batch`, the distinct tests, each with the places in `checks` of those that have it."""
+    batches = defaultdict(lambda: defaultdict(list))
     for check_no, check in enumerate(checks):
         for test in check.tests:
             batches[type(test), test.batch][test].append(check_no)
+    return batches
 
+
+def measure(spark: SparkSession, cdm: Tables, checks: Sequence[Check]) -> DataFrame:
+    """One row per check: (check_name, field, category, violating, total)."""
     counts = [labels(spark, checks).selectExpr("*", "0L AS violating", "0L AS total")]
-    for (kind, _), checks_by_test in batches.items():
+    for (kind, _), checks_by_test in in_batches(checks).items():
         owners = ", ".join(f"array({', '.join(map(str, numbers))})" for numbers in checks_by_test.values())
         owner = f"explode(array({owners})[slot]) AS check_no"
         counts.append(kind.measure(cdm, list(checks_by_test)).selectExpr(owner, "violating", "total"))

@@ -6,7 +6,7 @@ Check names follow those that the OMOP community uses, so that results compare a
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -40,6 +40,8 @@ VERDICT_COLUMNS = ("category", "violating", "total", "pct", "tolerance_pct", "fa
 DEFAULT_DATE_FLOOR = date(1950, 1, 1)
 LIFETIME_DATE_FLOOR = date(1850, 1, 1)
 
+_CHECK_FAILURES = (PySparkException, Py4JJavaError, KeyError)
+
 
 @dataclass(frozen=True)
 class Override:
@@ -133,9 +135,9 @@ def measure_what_runs(spark: SparkSession, cdm: Tables, checks: Sequence[Check])
     """
     try:
         return with_exprs(stage(measure(spark, cdm, checks), "checks"), error="CAST(NULL AS string)")
-    except (PySparkException, Py4JJavaError, KeyError) as failure:
+    except _CHECK_FAILURES as failure:
         if len(checks) == 1:
-            return _errored(spark, checks[0], failure)
+            return _errored(labels(spark, checks).drop("check_no"), failure)
     tables = dict.fromkeys(check.tests[0].table for check in checks)
     parts = [[check for check in checks if check.tests[0].table == table] for table in tables]
     if len(parts) == 1:
@@ -143,12 +145,19 @@ def measure_what_runs(spark: SparkSession, cdm: Tables, checks: Sequence[Check])
     return union_all(measure_what_runs(spark, cdm, part) for part in parts)
 
 
-def _errored(spark: SparkSession, check: Check, failure: Exception) -> DataFrame:
+def count_or_report(described: DataFrame, count: Callable[[], DataFrame]) -> DataFrame:
+    """The rows that `count` gives; or, if it cannot run, the checks in `described` with its `error`."""
+    try:
+        return with_exprs(stage(count(), "checks"), error="CAST(NULL AS string)")
+    except _CHECK_FAILURES as failure:
+        return _errored(described, failure)
+
+
+def _errored(described: DataFrame, failure: Exception) -> DataFrame:
     message = f"{type(failure).__name__}: {failure}".splitlines()[0]
-    log.warning("check %s on %s could not run: %s", check.name, check.field, message)
+    log.warning("a check could not run: %s", message)
     unknown = F.lit(None).cast("bigint")
-    row = labels(spark, [check]).drop("check_no")
-    return row.withColumns({"violating": unknown, "total": unknown, "error": F.lit(message)})
+    return described.withColumns({"violating": unknown, "total": unknown, "error": F.lit(message)})
 
 
 def with_verdicts(

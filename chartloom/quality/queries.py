@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.derived import eras
 from chartloom.operators.frames import exprs
-from chartloom.quality import anomalies, builtin, catalogue, dashboard, tracing
+from chartloom.quality import anomalies, builtin, catalogue, dashboard, offenders, tracing
 from chartloom.quality.checks import PLAUSIBILITY, Check, measure
 from chartloom.quality.common import REPORT_DATE, beyond, date_fields
 from chartloom.runtime.concurrency import run_together
@@ -38,6 +38,13 @@ def check_dates(spark: SparkSession, folder: str) -> DataFrame:
     return builtin.violations(spark, Database(spark, folder), builtin.date_checks())
 
 
+def violating_rows(spark: SparkSession, folder: str, today: date = REPORT_DATE) -> DataFrame:
+    """Every row that breaks a built-in check on persons, references, concepts or dates, and the rule."""
+    cdm = Database(spark, folder)
+    checks = builtin.person_checks(today) + builtin.link_checks() + builtin.concept_checks(cdm)
+    return offenders.offending_rows(spark, cdm, checks + builtin.date_checks())
+
+
 def check_eras(spark: SparkSession, folder: str) -> DataFrame:
     """Derive drug and condition eras, then count their violations of the built-in checks."""
     cdm = Database(spark, folder)
@@ -96,4 +103,5 @@ def unmapped_source_values(spark: SparkSession, folder: str) -> DataFrame:
 def quality_check_catalogue(spark: SparkSession, folder: str, today: date = REPORT_DATE) -> DataFrame:
     """Conformance, completeness and plausibility of every table, field and concept in use."""
     cdm = Database(spark, folder, as_stored=True)
-    return catalogue.Catalogue(cdm, today, [dashboard.LIFETIME_RECORDS]).run(spark)
+    rules = cdm["plausibility_rules"] if "plausibility_rules" in cdm else None
+    return catalogue.Catalogue(cdm, today, [dashboard.LIFETIME_RECORDS], rules=rules).run(spark)

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import csv
 import json
+import math
+from collections import Counter
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from chartloom.cli import main
-from chartloom.quality import builtin, catalogue, dashboard
+from chartloom.quality import builtin, catalogue, dashboard, offenders, queries
 from chartloom.quality.checks import PLAUSIBILITY, Check, RowTest
 from chartloom.schemas.cdm import CONDITION, DRUG, MEASUREMENT, OBSERVATION, PROCEDURE, VISIT
-from chartloom.schemas.concepts import EHR_RECORD, FEMALE, OUTPATIENT_VISIT
+from chartloom.schemas.concepts import EHR_RECORD, FEMALE, MALE, OUTPATIENT_VISIT
 from chartloom.sources.database import Database
 from tests.research import below, concept, database, event, period, person
 from tests.support import day, tuples
@@ -238,7 +240,7 @@ def test_the_catalogue_finds_faults_of_layout_fields_and_concepts(spark, tmp_pat
         ("measurePersonCompleteness", "observation_period", None): 1,
         ("measureObservationPeriodOverlap", "observation_period", None): 1,
         ("measureConditionEraCompleteness", "condition_era", None): 2,
-        ("plausibleUnitConceptIds", "measurement.unit_concept_id", TEST): 1,
+        ("commonestUnitOfTest", "measurement.unit_concept_id", TEST): 1,
         ("conceptFollowsSourceMapping", "condition_occurrence.condition_concept_id", DISEASE): 1,
         ("conceptInHierarchy", "condition_occurrence.condition_concept_id", DISEASE): 0,
         ("conceptInHierarchy", "condition_occurrence.condition_concept_id", RETIRED): 1,
@@ -246,3 +248,89 @@ def test_the_catalogue_finds_faults_of_layout_fields_and_concepts(spark, tmp_pat
     assert {key: found.get(key) for key in expected} == expected
     assert len(found) == len(rows)
     assert not [row for row in rows if row[4] or row[1] == "note"]
+
+
+def test_every_built_in_check_says_what_it_demands(sound):
+    descriptions = {check.description for check in builtin.all_checks(sound, TODAY)}
+    assert len(descriptions) == 36 and all(descriptions)
+
+
+def test_the_work_list_names_each_offending_row_with_its_share_of_the_count(spark, tmp_path):
+    planted = (
+        "person_id_unique", "condition_start_after_birth", "measurement_person_fk", "visit_end_after_start"
+    )
+    rows = [row for name in planted for row in FAULTS[name][0]] + [
+        person(3), period(1, 101, 200), period(1, 9, 99)
+    ]
+    cdm = database(spark, tmp_path, SOUND + rows)
+    checks = builtin.person_checks(TODAY) + builtin.link_checks() + builtin.date_checks()
+    assert tuples(offenders.offending_rows(spark, cdm, checks).drop("category", "description")) == [
+        ("condition_start_after_birth", "condition_occurrence", 3, 2, 3),
+        ("events_within_observation_period", "condition_occurrence", 1, 1, 2),
+        ("events_within_observation_period", "condition_occurrence", 2, 1, 2),
+        ("every_person_has_observation_period", "person", 3, 3, 1),
+        ("measurement_person_fk", "measurement", 5, STRANGER, 1),
+        ("measurement_person_fk", "measurement", 6, STRANGER, 1),
+        ("person_id_unique", "person", 2, 2, 1),
+        ("visit_end_after_start", "visit_occurrence", 2, 1, 1),
+    ]
+
+
+def test_the_work_list_of_the_sample_adds_up_to_its_checks(spark, sample, sample_sql):
+    rows = tuples(queries.violating_rows(spark, sample), "check_name", "cdm_table", "row_id", "violations")
+    assert len({row[:3] for row in rows}) == len(rows)
+    totals = Counter()
+    for name, *_, violations in rows:
+        totals[name] += violations
+    suites = (
+        sample_sql.expected(f"check_{suite}") for suite in ("persons", "references", "concepts", "dates")
+    )
+    assert totals == Counter({name: count for suite in suites for name, _, count in tuples(suite)})
+
+
+def rule(concept_id, **columns):
+    return "plausibility_rules", {"concept_id": concept_id, **columns}
+
+
+IMPLAUSIBLE = [
+    *[rule(FINDING, gender_concept_id=FEMALE)] * 2,
+    rule(TEST, unit_concept_id=GRAM, value_low=1.0, value_high=5.0),
+    rule(TEST, unit_concept_id=GRAM, value_low=2.0, value_high=9.0),
+    rule(TEST, unit_concept_id=OUNCE, value_high=math.nan),
+    rule(777, unit_concept_id=GRAM, value_low=0.0),
+    below(FINDING, DISEASE),
+    *[person(2, gender_concept_id=MALE)] * 2,
+    person(3, gender_concept_id=0),
+    *(event(CONDITION, who, DISEASE, 0) for who in (2, 3, STRANGER)),
+    *(event(MEASUREMENT, 1, TEST, 0, unit_concept_id=unit) for unit in (TABLET, 0, None)),
+    *(event(
+        MEASUREMENT, 1, TEST, 0, unit_concept_id=GRAM, value_as_number=x
+    ) for x in (0.9, 1, 9, 9.1, math.nan)),
+]
+RULE_COUNTS = [
+    ("plausibleGender", FINDING, 0, 1, 2),
+    ("plausibleUnitConceptIds", TEST, 0, 1, 9),
+    ("plausibleUnitConceptIds", 777, 0, 0, 0),
+    ("plausibleValueHigh", TEST, GRAM, 1, 4),
+    ("plausibleValueLow", TEST, GRAM, 1, 4),
+    ("plausibleValueLow", 777, GRAM, 0, 0),
+]
+RULE_COLUMNS = ("check_name", "concept_id", "unit_concept_id", "violating", "total")
+
+
+def test_planted_gender_unit_and_range_faults_fire_and_a_second_unit_does_not(spark, tmp_path):
+    cdm = database(spark, tmp_path / "cdm", SOUND + IMPLAUSIBLE)
+    folders = ["--cdm", cdm.folder, "--rules", cdm.path("plausibility_rules"), "--results", str(tmp_path)]
+    assert main(["plausibility", *folders], spark) == 1
+    assert tuples(spark.read.json(str(tmp_path / "results_json")), *RULE_COLUMNS) == RULE_COUNTS
+
+
+def test_a_per_concept_check_that_cannot_run_stops_no_other_in_the_catalogue(spark, tmp_path):
+    cdm = database(spark, tmp_path, SOUND + IMPLAUSIBLE)
+    kept = ("person", "concept", CONDITION.name, MEASUREMENT.name)
+    damaged = {name: cdm[name] for name in kept} | {"concept_ancestor": spark.range(1)}
+    results = catalogue.Catalogue(damaged, TODAY, rules=cdm["plausibility_rules"]).run(spark)
+    assert tuples(results.where("error IS NOT NULL"), "check_name") == [
+        ("conceptInHierarchy",), ("plausibleGender",)
+    ]
+    assert tuples(results.where("unit_concept_id IS NOT NULL"), *RULE_COLUMNS)[1:] == RULE_COUNTS[1:]
