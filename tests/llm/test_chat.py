@@ -29,14 +29,18 @@ def test_hostile_roles_and_texts_come_back_exactly(spark):
     def noise():
         return "".join(chance.choices(bits, k=chance.randint(0, 5)))
 
-    chats = [[(chance.choice(["assistant", noise()]), [noise(), noise()]) for _ in range(4)] for _ in range(400)]
+    chats = [
+        [(chance.choice(["assistant", noise()]), [noise(), noise()]) for _ in range(4)] for _ in range(400)
+    ]
     rows = [
         (no, turn, role, [{"type": "text", "text": text} for text in texts])
         for no, chat in enumerate(chats)
         for turn, (role, texts) in enumerate(chat)
     ]
     formatted = format_conversations(literal_table(spark, chance.sample(rows, len(rows)), TYPED))
-    read = {"turns": read_turns(F.col("text")), "learned": read_loss_texts(F.col("text"), F.col("loss_spans"))}
+    read = {
+        "turns": read_turns(F.col("text")), "learned": read_loss_texts(F.col("text"), F.col("loss_spans"))
+    }
     results = formatted.withColumns(read).collect()
     assert len(results) == len(chats)
     for row in results:
@@ -56,7 +60,9 @@ def test_attachments_become_numbered_placeholders_with_their_token_counts(spark)
         {"type": "Document", "ref": "c.pdf", "pages": 3},
     ]
     answer = [{"text": "a < b"}, {"type": "image", "width": -1}, None, {"type": "video", "ref": "d.mp4"}]
-    turns = literal_table(spark, [(1, 0, "user", question), (1, 1, "assistant", answer), (1, 2, "x", None)], TYPED)
+    turns = literal_table(
+        spark, [(1, 0, "user", question), (1, 1, "assistant", answer), (1, 2, "x", None)], TYPED
+    )
     row = format_conversations(turns).first()
     assert row.text == (
         "<s><|user|>Où est &#60;|image_1&#124;>? <|image_1|><|audio_1|><|document_1|></s>"

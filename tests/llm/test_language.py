@@ -26,7 +26,9 @@ SENTENCES = {
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(no, text, lang) for no, (lang, text) in enumerate([*SENTENCES.items()] * 3)]
-    return learn_languages(with_clashes(documents(spark, [*rows, (90, None, "xx"), (91, "unlabelled", None)])))
+    return learn_languages(
+        with_clashes(documents(spark, [*rows, (90, None, "xx"), (91, "unlabelled", None)]))
+    )
 
 
 def test_held_out_documents_are_recognised(spark, sample, sample_sql):

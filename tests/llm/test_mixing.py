@@ -28,7 +28,9 @@ def reshared(sizes, weights):
 
 
 def assert_sound(usage, rows):
-    assert Counter(row[:2] for row in usage) == Counter((r[0], len((r[1] or "").encode().split())) for r in rows)
+    assert Counter(row[:2] for row in usage) == Counter(
+        (r[0], len((r[1] or "").encode().split())) for r in rows
+    )
     by_source = defaultdict(list)
     for _, size, source_size, target, taken, source, _ in usage:
         by_source[source].append((size, source_size, target, taken))
@@ -53,7 +55,9 @@ def test_targets_equal_those_of_repeated_resharing():
 @pytest.mark.parametrize("shards", [1, 7, 64])
 def test_the_tree_deals_every_block_once_to_equally_large_shards(shards):
     quotas = np.array([50_000, 0, 3, 20_000, 1])
-    earlier, own = map(np.array, zip(*(shard_quota(quotas, shards, no, 5) for no in range(shards)), strict=True))
+    earlier, own = map(
+        np.array, zip(*(shard_quota(quotas, shards, no, 5) for no in range(shards)), strict=True)
+    )
     assert (own.sum(axis=0) == quotas).all() and (earlier == own.cumsum(axis=0) - own).all()
     assert np.ptp(own.sum(axis=1)) <= 1
     assert own[:, 0] / own.sum(axis=1) == pytest.approx(5 / 7, abs=0.06)

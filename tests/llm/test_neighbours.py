@@ -18,7 +18,9 @@ from tests.support import tuples
 
 def embeddings(spark, rows):
     ids, vectors = zip(*rows, strict=True)
-    table = pa.table({"vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(vectors, pa.list_(pa.float64()))})
+    table = pa.table(
+        {"vec_id": pa.array(ids, pa.int64()), "embedding": pa.array(vectors, pa.list_(pa.float64()))}
+    )
     return spark.createDataFrame(table).coalesce(3)
 
 
@@ -51,7 +53,9 @@ def test_the_footrule_sums_how_far_each_pivot_moves():
 
 
 def test_recall_on_the_sample_embeddings(spark, sample, sample_sql):
-    vectors = dict(tuples(sample_sql.run("SELECT vec_id, embedding FROM embeddings WHERE embedding NOT NULL")))
+    vectors = dict(
+        tuples(sample_sql.run("SELECT vec_id, embedding FROM embeddings WHERE embedding NOT NULL"))
+    )
     assert checked_recall(queries.nearest_neighbours(spark, sample), vectors, 20) >= 0.9
 
 
@@ -69,7 +73,9 @@ def test_recall_with_clusters_uneven_lengths_and_a_hot_vector_in_small_tiles(spa
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
-    sound = [(0, [1.0, 0.0]), (4, [2.0, 1.0]), (4, [2.0, 1.0]), (3, [2.0, -1.0]), (2, [-1.0]), (1, [0.0, 5.0])]
+    sound = [
+        (0, [1.0, 0.0]), (4, [2.0, 1.0]), (4, [2.0, 1.0]), (3, [2.0, -1.0]), (2, [-1.0]), (1, [0.0, 5.0])
+    ]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [*sound, (None, [9.0, 9.0]), *((20 * no, vector) for no, vector in enumerate(unusable, start=1))]
     table = with_clashes(embeddings(spark, rows), ["nearest", "pivot", "score", "rank", "query_id"])
@@ -80,5 +86,7 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
 def test_without_vectors_there_are_no_neighbours(spark):
     table = embeddings(spark, [(0, [1.0])]).limit(0)
     found = search_index(build_index(table), table, 20)
-    assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
+    assert found.dtypes == [
+        ("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")
+    ]
     assert found.isEmpty()

@@ -65,15 +65,21 @@ def test_odd_documents_can_be_read_back_from_the_padded_sequences(spark):
         assert sequences[sequence][filled:] == [7] * (0 if filled.bit_count() == 1 else 100 - filled)
 
     found = Counter()
-    for no, start, length, sequence, at in tuples(placed, "doc_id", "start", "length", "sequence_id", "offset"):
+    for no, start, length, sequence, at in tuples(
+        placed, "doc_id", "start", "length", "sequence_id", "offset"
+    ):
         found.update((no, *token) for token in enumerate(sequences[sequence][at : at + length], start))
     encode = library_encoder(settings.PACKING_TOKENIZER)
-    assert found == Counter((r[0], *token) for r in odd_rows() for token in enumerate([*encode(r[1] or ""), 1]))
+    assert found == Counter(
+        (r[0], *token) for r in odd_rows() for token in enumerate([*encode(r[1] or ""), 1])
+    )
 
 
 def test_places_do_not_depend_on_storage_and_a_much_repeated_piece_fits_too(spark, large_spark):
     rows = [(no, 0, 1 + no % 9, "stale") for no in range(300)] + [(7, 0, 8, "stale")] * 30
     columns = "doc_id bigint, start bigint, length bigint, offset string"
     one = tuples(place_pieces(frame(spark, columns, rows), 20, pool_size=50))
-    assert one == tuples(place_pieces(frame(large_spark, columns, rows[::-1]).repartition(5), 20, pool_size=50))
+    assert one == tuples(
+        place_pieces(frame(large_spark, columns, rows[::-1]).repartition(5), 20, pool_size=50)
+    )
     assert len({(sequence, offset) for *_, sequence, offset in one}) == len(rows)

@@ -24,13 +24,17 @@ def sure_findings(text):
         ("access", 16, [found.span() for found in re.finditer("AKIA[A-Z0-9]+", text)]),
         ("hex", 32, [found.span() for found in re.finditer("[0-9a-f]+", text)]),
     ]
-    found = [(kind, start, end) for kind, least, spans in matches for start, end in spans if end - start >= least]
+    found = [
+        (kind, start, end) for kind, least, spans in matches for start, end in spans if end - start >= least
+    ]
     return sorted(found, key=lambda finding: finding[1])
 
 
 def test_sure_findings_equal_those_of_plain_patterns(spark, tmp_path, sample_sql):
     chance = random.Random(4)
-    bits = ["token", "SECRET", "api_key", "ſecret", ": ", "=", " = '", '"', " ", "\n\n", "🙂", "AKIA", "TESTTEST"]
+    bits = [
+        "token", "SECRET", "api_key", "ſecret", ": ", "=", " = '", '"', " ", "\n\n", "🙂", "AKIA", "TESTTEST"
+    ]
     bits += ["0123456789abcdef", "0123456789abcdef", "abc", "Passwd:"]
     rows = odd_rows() + [(10 + no, "".join(chance.choices(bits, k=40))) for no in range(600)]
     rows += [(1000, "token: secret: abcdefghij"), (1001, f"é {ACCESS} " * 5000), *[(1002, ACCESS)] * 2]
@@ -41,7 +45,9 @@ def test_sure_findings_equal_those_of_plain_patterns(spark, tmp_path, sample_sql
     for no, text, *_ in rows:
         found = sure_findings(text or "")
         kinds = Counter(kind for kind, *_ in found)
-        expected[no] = [kinds["assign"], kinds["access"], kinds["hex"]], [":".join(map(str, f)) for f in found]
+        expected[no] = [kinds["assign"], kinds["access"], kinds["hex"]], [
+            ":".join(map(str, f)) for f in found
+        ]
     report = tuples(queries.secret_spans(spark, str(tmp_path)))
     assert Counter(no for no, *_ in report) == Counter(no for no, *_ in rows)
     for no, *counts, digest, spans in report:

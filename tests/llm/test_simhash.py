@@ -22,7 +22,9 @@ from tests.support import frame, tuples
 def plain_fingerprint(text):
     words = re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     shingles = [" ".join(words[at : at + 4]) for at in range(max(len(words) - 3, 1))] if words else []
-    hashes = np.array([xxhash.xxh64(shingle.encode(), seed=42).intdigest() for shingle in shingles], np.uint64)
+    hashes = np.array(
+        [xxhash.xxh64(shingle.encode(), seed=42).intdigest() for shingle in shingles], np.uint64
+    )
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -41,8 +43,12 @@ def flipped(value, bits, chance):
 
 
 def test_fingerprints_follow_the_definition():
-    texts = [row[1] for row in odd_rows()] + ["One", "É\x0bTwo\x1cthree\x85", "a b c d", "a b c d e", "a " * 9]
-    assert [fingerprint((text or "").encode(), 4) % 2**64 for text in texts] == [*map(plain_fingerprint, texts)]
+    texts = [row[1] for row in odd_rows()] + [
+        "One", "É\x0bTwo\x1cthree\x85", "a b c d", "a b c d e", "a " * 9
+    ]
+    assert [fingerprint((text or "").encode(), 4) % 2**64 for text in texts] == [
+        *map(plain_fingerprint, texts)
+    ]
 
 
 def test_words_within_two_bits_share_a_codeword_whatever_their_syndrome():
@@ -86,8 +92,12 @@ def test_components_of_long_paths_and_a_hub(large_spark):
 def test_the_sample_corpus_is_grouped_as_by_brute_force(spark, sample, sample_sql):
     ids, texts = zip(*tuples(sample_sql.run("SELECT doc_id, text FROM documents")), strict=True)
     prints = [plain_fingerprint(text) for text in texts]
-    expected = zip(ids, (f"{value:016x}" for value in prints), smallest_reachable(ids, prints, 4), strict=True)
-    assert tuples(queries.near_duplicates(spark, sample), "doc_id", "fingerprint", "component_id") == [*expected]
+    expected = zip(
+        ids, (f"{value:016x}" for value in prints), smallest_reachable(ids, prints, 4), strict=True
+    )
+    assert tuples(
+        queries.near_duplicates(spark, sample), "doc_id", "fingerprint", "component_id"
+    ) == [*expected]
 
 
 def test_one_document_of_each_group_stays_among_odd_rows(spark):

@@ -53,7 +53,9 @@ def test_only_proven_strings_take_the_shortcut():
 def test_odd_rows_are_counted_whole(spark):
     encode = library_encoder(settings.COUNTING_TOKENIZER)
     docs = with_clashes(documents(spark, odd_rows()))
-    counted = tuples(count_tokens(docs, load_tokenizer(settings.COUNTING_TOKENIZER)), "text", "n_tokens", "size")
+    counted = tuples(
+        count_tokens(docs, load_tokenizer(settings.COUNTING_TOKENIZER)), "text", "n_tokens", "size"
+    )
     assert counted == [(text, len(encode(text or "")), "own size") for text, in tuples(docs, "text")]
 
 
