@@ -8,7 +8,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartloom.runtime.workers import ship_library
 
@@ -23,6 +24,12 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
+def batch_udf(spark: SparkSession, result_type: str) -> Callable:
+    """The decorator `arrow_udf` for a function that uses this library."""
+    ship_library(spark)
+    return F.arrow_udf(result_type)
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive runs of whole texts, of a few megabytes each, which bounds the memory for work on them."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()

@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chartloom.llm.batches import batch_udf
 from chartloom.llm.sampling import last_ticket, ticket
 from chartloom.llm.svm import Sparse, Tournament, fit_svm
 from chartloom.operators.frames import literal_table
-from chartloom.runtime.workers import ship_library
+from chartloom.runtime.scratch import stage
 
 UNDETERMINED = "und"
+_HAS_LETTER = r"text RLIKE r'\p{L}'"
 
 # Language families by ISO 639-1 code. Labels that are not listed make up one further family.
 FAMILIES = {
@@ -58,15 +60,14 @@ _Duel = tuple[Sequence[str], Sequence[str]]
 
 def _features(text: str) -> Sparse:
     """The square roots of the shares of a text's hashed byte n-grams, a unit vector, and an intercept."""
-    letters = b" " + text.lower().encode().translate(_LETTERS_ONLY) + b"   "
+    letters = b" %b   " % b" ".join(text.lower().encode().translate(_LETTERS_ONLY).split())
     windows = np.ndarray(len(letters) - 3, "<u4", letters, strides=1).copy()
-    windows = windows[windows & 0xFFFF != 0x2020]
     counts = np.zeros(_WIDTH, np.int64)
     for mask in _GRAM_MASKS:
         counts += np.bincount((windows & mask) * _GOLDEN_MULTIPLIER >> 32 - _HASH_BITS, minlength=_WIDTH)
     counts[_INTERCEPT] = 1
     places = np.flatnonzero(counts > 0)
-    values = np.sqrt(counts[places] / max(len(windows) * len(_GRAM_MASKS), 1), dtype=np.float32)
+    values = np.sqrt(counts[places] / (len(windows) * len(_GRAM_MASKS)), dtype=np.float32)
     values[-1] = 0.1
     return places, values
 
@@ -99,17 +100,14 @@ def learn_languages(
     `doc_id` only decides which rows those are. Rows with a null `lang`, or without a letter, teach nothing;
     if no row is left, the model calls every text undetermined.
     """
-    rows = labelled.select(ticket("doc_id").alias("ticket"), "text", "lang").where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-    )
-    counts = dict(rows.groupBy("lang").count().limit(MAX_MACHINES + 2).collect())
-    members = _by_family(sorted(counts), families)
+    sample = _sample(labelled, per_language)
+    members = _by_family(sorted(lang for lang, in sample.select("lang").distinct().collect()), families)
     duels: list[_Duel] = list(combinations(members.values(), 2))
     duels += [([one], [other]) for related in members.values() for one, other in combinations(related, 2)]
     if len(duels) > MAX_MACHINES:
         raise ValueError(f"these labels need over {MAX_MACHINES} machines; sort them into more even families")
 
-    machines = iter(_fit_machines(_sample(rows, counts, per_language), duels, cost) if duels else [])
+    machines = iter(_fit_machines(sample, duels, cost) if duels else [])
 
     def tournament(classes: Sequence[str]) -> Tournament:
         own = np.array(list(islice(machines, math.comb(len(classes), 2))), np.float32)
@@ -126,10 +124,14 @@ def _by_family(languages: Sequence[str], families: Mapping[str, Sequence[str]])
     return dict(members)
 
 
-def _sample(rows: DataFrame, counts: Mapping[str, int], per_language: int) -> DataFrame:
-    """(lang, no, features) of the rows with the lowest tickets in each language."""
+def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
+    """(lang, no, features) of the usable rows with the lowest tickets in each language."""
+    rows = labelled.select(ticket("doc_id").alias("ticket"), "text", "lang").where("lang IS NOT NULL")
+    counts = dict(rows.groupBy("lang").count().limit(MAX_MACHINES + 1).collect())
+    if len(counts) > MAX_MACHINES:
+        raise ValueError(f"there are over {MAX_MACHINES} different labels")
 
-    @F.arrow_udf("places binary, values binary")
+    @batch_udf(rows.sparkSession, "places binary, values binary")
     def features(texts: pa.Array) -> pa.Array:
         vectors = (_features(text.as_py()) for text in texts)
         packed = [(places.astype(np.uint16).tobytes(), values.tobytes()) for places, values in vectors]
@@ -137,12 +139,13 @@ def _sample(rows: DataFrame, counts: Mapping[str, int], per_language: int) -> Da
 
     bounds = [(language, last_ticket(per_language, count)) for language, count in counts.items()]
     bound_table = literal_table(rows.sparkSession, bounds, {"lang": "string", "last_ticket": "double"})
-    drawn = rows.join(F.broadcast(bound_table), "lang").where("ticket <= last_ticket")
-    return (
-        drawn.select("lang", "ticket", features("text").alias("features"))
+    drawn = (
+        rows.join(F.broadcast(bound_table), "lang")
+        .where(f"ticket <= last_ticket AND {_HAS_LETTER}")
+        .select("lang", "ticket", features("text").alias("features"))
         .withColumn("no", F.row_number().over(Window.partitionBy("lang").orderBy("ticket", "features")))
-        .where(F.col("no") <= per_language)
     )
+    return stage(drawn.where(F.col("no") <= per_language), "language-sample")
 
 
 def _fit_machines(sample: DataFrame, duels: Sequence[_Duel], cost: float) -> list[np.ndarray]:
@@ -161,7 +164,6 @@ def _fit_machines(sample: DataFrame, duels: Sequence[_Duel], cost: float) -> lis
         for side, sign in zip(duel, (1, -1), strict=True)
         for language in side
     ]
-    ship_library(sample.sparkSession)
     side_table = literal_table(sample.sparkSession, sides, {"duel": "int", "lang": "string", "sign": "int"})
     entrants = sample.join(F.broadcast(side_table), "lang").select("duel", "sign", "lang", "no", "features.*")
     fitted = entrants.groupBy("duel").applyInArrow(fit, "duel int, weights binary")
@@ -169,10 +171,9 @@ def _fit_machines(sample: DataFrame, duels: Sequence[_Duel], cost: float) -> lis
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
-    ship_library(spark)
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("lang string, score double")
+    @batch_udf(spark, "lang string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         answers = [shared.value.predict(text.as_py()) for text in texts]
         return pa.array(answers, pa.struct([("lang", pa.string()), ("score", pa.float64())]))
@@ -196,6 +197,6 @@ def keep_recognised(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     A model that has learned nothing has no grounds to reject a text, so then only those without a letter go.
     """
     if not model.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
+        return docs.where(_HAS_LETTER)
     answer = _prediction(docs.sparkSession, model)
     return docs.where((answer["lang"] != UNDETERMINED) & (answer["score"] >= min_score))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartloom.llm.batches import Batches, map_batches
+from chartloom.llm.batches import Batches, batch_udf, map_batches
 from chartloom.llm.permutations import (
     as_matrix,
     choose_pivots,
@@ -31,7 +31,6 @@ from chartloom.llm.permutations import (
 )
 from chartloom.llm.sampling import last_ticket, ticket
 from chartloom.runtime.scratch import stage
-from chartloom.runtime.workers import ship_library
 
 _FEWEST_PIVOTS, MAX_PIVOTS = 256, 4096
 _PREFIX = 128
@@ -84,10 +83,9 @@ def _sample(vectors: DataFrame, size: int, total: int) -> pa.Table:
 
 
 def _with_nearest(vectors: DataFrame, pivots: np.ndarray, count: int) -> DataFrame:
-    ship_library(vectors.sparkSession)
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
 
-    @F.arrow_udf("array<smallint>")
+    @batch_udf(vectors.sparkSession, "array<smallint>")
     def nearest(embeddings: pa.Array) -> pa.Array:
         orders = nearest_pivots(as_matrix(embeddings, shared.value.shape[1]), shared.value, count)
         return pa.ListArray.from_arrays(np.arange(len(orders) + 1) * count, orders.ravel())

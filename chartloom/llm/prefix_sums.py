@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartloom.llm.batches import batch_udf
 from chartloom.operators.frames import literal_table
 from chartloom.runtime.scratch import stage
-from chartloom.runtime.workers import ship_library
 
 
 def _totals_within_range(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -30,8 +30,7 @@ def running_totals(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, in
     written out. Only one total per range reaches the driver, which turns them into the ranges' offsets.
     """
     spark = rows.sparkSession
-    ship_library(spark)
-    within = F.arrow_udf(_totals_within_range, "rows bigint, size bigint").asNondeterministic()
+    within = batch_udf(spark, "rows bigint, size bigint")(_totals_within_range).asNondeterministic()
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = stage(ranges.withColumns({"range_no": F.spark_partition_id(), "own": within("size")}), "ranges")
 

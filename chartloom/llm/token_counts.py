@@ -11,11 +11,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from chartloom.llm.batches import text_slices
+from chartloom.llm.batches import batch_udf, text_slices
 from chartloom.llm.tokenizer import ID_TYPE, Tokenizer
-from chartloom.runtime.workers import ship_library
 
 
 def whole_tokens(tokenizer: Tokenizer) -> pa.Array:
@@ -43,12 +41,11 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """
     whole = whole_tokens(tokenizer)
 
-    @F.arrow_udf("bigint")
+    @batch_udf(docs.sparkSession, "bigint")
     def count(texts: pa.Array) -> pa.Array:
         counts = np.zeros(len(texts), np.int64)
         for part in text_slices(texts):
             counts[part] = _counts(texts[part], tokenizer, whole)
         return pa.array(counts)
 
-    ship_library(docs.sparkSession)
     return docs.withColumn("n_tokens", count("text"))
