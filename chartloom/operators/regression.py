@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -17,6 +17,8 @@ from chartloom.runtime.scratch import scratch_path
 # Log odds beyond this give a probability of exactly 0 or 1 in double precision.
 _CERTAIN = 1000.0
 
+_BALLAST_VALUE = 1e7
+
 
 @dataclass(frozen=True)
 class LogisticFit:
@@ -42,6 +44,20 @@ def with_sparse_features(rows: DataFrame, width: int) -> DataFrame:
     return rows.sparkSession.read.schema(schema).parquet(path)
 
 
+def _ballast(spark: SparkSession, width: int, penalty: float) -> DataFrame:
+    """One example with huge values and so little weight that it changes the features' spread, not the fit.
+
+    MLlib divides each feature by its standard deviation. For a rare feature that is nearly 0, the penalty
+    on it becomes a cliff, and the line search gives up at the first step. This row adds to every feature's
+    variance just the curvature that the penalty adds to the loss.
+    """
+    return spark.range(0, 1, 1, 1).select(
+        array_to_vector(F.array_repeat(F.lit(_BALLAST_VALUE), width)).alias("features"),
+        F.lit(False).alias("label"),
+        F.lit(4 * penalty / _BALLAST_VALUE**2).alias("weight"),
+    )
+
+
 def fit_logistic(examples: DataFrame, width: int, penalty: float, tolerance: float = 1e-6) -> LogisticFit:
     """Minimise the summed log loss plus `penalty` / 2 times the sum of squared coefficients.
 
@@ -64,7 +80,9 @@ def fit_logistic(examples: DataFrame, width: int, penalty: float, tolerance: flo
         tol=tolerance,
         family="binomial",
     )
-    if examples.schema["features"].dataType != VectorUDT():
+    if examples.schema["features"].dataType == VectorUDT():
+        examples = examples.unionByName(_ballast(examples.sparkSession, width, penalty))
+    else:
         examples = examples.withColumn("features", array_to_vector("features"))
     model = estimator.fit(examples.select("features", F.expr("double(label) AS label"), "weight"))
     return LogisticFit(float(model.intercept), model.coefficients.toArray().tolist())

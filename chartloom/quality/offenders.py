@@ -16,7 +16,16 @@ from pyspark.sql import functions as F
 from chartloom.functions.literals import choose, stack
 from chartloom.operators.frames import exprs, literal_table, union_all
 from chartloom.operators.joins import lookup
-from chartloom.quality.checks import Check, CoverageTest, LinkTest, QueryTest, RowTest, ValueTest, in_batches
+from chartloom.quality.checks import (
+    Check,
+    CoverageTest,
+    LinkTest,
+    QueryTest,
+    RowTest,
+    Test,
+    ValueTest,
+    in_batches,
+)
 from chartloom.runtime.concurrency import run_together
 from chartloom.sources.database import Tables
 
@@ -101,6 +110,10 @@ _FINDERS = {
 }
 
 
+def _offending_table(test: Test) -> str:
+    return "person" if isinstance(test, CoverageTest) else test.table
+
+
 def offending_rows(spark: SparkSession, cdm: Tables, checks: Sequence[Check]) -> DataFrame:
     """(check_name, cdm_table, row_id, category, person_id, violations, description), uncut.
 
@@ -109,7 +122,7 @@ def offending_rows(spark: SparkSession, cdm: Tables, checks: Sequence[Check]) ->
 
     def find(kind: type, checks_by_test: dict) -> DataFrame:
         labels = [
-            (slot, check.name, "person" if kind is CoverageTest else test.table, check.category, check.description)
+            (slot, check.name, _offending_table(test), check.category, check.description)
             for slot, (test, numbers) in enumerate(checks_by_test.items())
             for check in (checks[no] for no in numbers)
         ]

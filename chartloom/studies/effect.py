@@ -8,7 +8,7 @@ should not affect and whose estimates therefore show the bias that remains.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +24,15 @@ from chartloom.runtime.scratch import stage
 from chartloom.schemas.cdm import CONDITION
 from chartloom.schemas.concepts import HYDROCHLOROTHIAZIDE, HYPERTENSION, TYPE_2_DIABETES
 from chartloom.sources.database import Tables
-from chartloom.studies.matching import ARMS, BALANCE_LIMIT, match_on_score, standardised_differences
+from chartloom.studies.matching import ARMS, match_on_score, standardised_differences, summarise_balance
 from chartloom.studies.risk_model import RiskModel, describe_people
 from chartloom.vocabulary.hierarchy import concept_sets
 
 # How many standard errors from the estimate the ends of a 95% interval lie.
 _INTERVAL = {"rate_ratio": 0.0, "ci_low": -1.959964, "ci_high": 1.959964}
 
+_FOLDS = 4
+
 
 @dataclass(frozen=True)
 class EffectQuestion:
@@ -195,16 +197,21 @@ class MatchedStudy:
     def features(self) -> DataFrame:
         return describe_people(self.cdm, self.new_users)
 
-    @cached_property
-    def model(self) -> RiskModel:
-        """The propensity model. With a weak penalty it would learn who is who, and leave nobody a partner."""
-        labels = self.new_users.selectExpr("person_id", "treated AS label")
-        return RiskModel.fit(self.features, labels, self.question.penalty)
+    def _scores_of(self, features: DataFrame, fold: int) -> DataFrame:
+        in_fold = f"pmod(hash(person_id), {_FOLDS}) = {fold}"
+        labels = self.new_users.where(f"NOT {in_fold}").selectExpr("person_id", "treated AS label")
+        model = RiskModel.fit(features, labels, self.question.penalty)
+        return model.score(features.where(in_fold), self.new_users.where(in_fold))
 
     @cached_property
     def people(self) -> DataFrame:
-        """The new users with their propensity score and whether they found a partner."""
-        scored = stage(self.model.score(self.features, self.new_users), "scored")
+        """The new users with their propensity score and whether they found a partner.
+
+        Everyone is scored by a model that was fitted without them. With thousands of rare covariates, a
+        model remembers who was treated, and matching on that would tip the common covariates the other way.
+        """
+        folds = [partial(self._scores_of, self.features, fold) for fold in range(_FOLDS)]
+        scored = stage(union_all(run_together(self._spark, folds)), "scored")
         return stage(match_on_score(scored, self.question.caliper), "matched")
 
     def balance(self) -> DataFrame:
@@ -238,18 +245,13 @@ class MatchedStudy:
         people, _ = run_together(self._spark, [lambda: self.people, lambda: self.negative_controls])
         matched = people.where("is_matched")
         rates = stage(compare_rates(matched, self._onsets(), self._outcomes()), "rates")
-        balance = f"""struct(
-            count(*) AS covariates,
-            count_if(abs(difference_before) > {BALANCE_LIMIT}) AS unbalanced_before,
-            count_if(abs(difference_after) > {BALANCE_LIMIT}) AS unbalanced_after,
-            max(abs(difference_before)) AS max_difference_before,
-            max(abs(difference_after)) AS max_difference_after)"""
+        balance = stage(summarise_balance(self.balance(), people), "balance")
         left_out = self._starters.selectExpr("count_if(NOT is_indicated)")
         return (
             with_intervals(rates)
             .withColumn("without_indication", left_out.scalar())
             .withColumn("matched_pairs", matched.selectExpr("count_if(treated)").scalar())
-            .withColumn("balance", self.balance().selectExpr(balance).scalar())
+            .withColumn("balance", balance.selectExpr("struct(*)").scalar())
             .selectExpr("*", "balance.*")
             .drop("balance")
         )

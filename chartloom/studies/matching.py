@@ -14,7 +14,7 @@ from chartloom.studies.covariates import ABSENT_MEANS_ZERO
 ARMS = {"treated": "treated", "comparator": "NOT treated"}
 
 # A standardised difference within this of zero counts as balanced.
-BALANCE_LIMIT = 0.1
+_BALANCE_LIMIT = 0.1
 
 _PHASES = {"before": "true", "after": "is_matched"}
 
@@ -44,29 +44,29 @@ def match_on_score(people: DataFrame, caliper: float) -> DataFrame:
 
 
 def _moments(group: str) -> list[str]:
-    """A group's mean and variance, from those among its members who have the feature."""
-    share = f"if({ABSENT_MEANS_ZERO}, try_divide({group}.n, sizes.{group}), nullif(sign({group}.n), 0))"
-    mean, variance = f"coalesce({group}.mean, 0)", f"coalesce({group}.variance, 0)"
+    """A group's mean, its shift from `usual` and its variance, from those of the members with a value."""
+    share, offset = f"try_divide({group}.n, sizes.{group})", f"coalesce({group}.mean - usual, 0)"
     return [
-        f"{share} * {mean} AS mean_{group}",
-        f"{share} * ({variance} + (1 - {share}) * power({mean}, 2)) AS variance_{group}",
+        f"if({ABSENT_MEANS_ZERO}, {share} * {offset}, {group}.mean) AS mean_{group}",
+        f"{share} * {offset} AS shift_{group}",
+        f"{share} * (coalesce({group}.variance, 0) + (1 - {share}) * power({offset}, 2)) AS variance_{group}",
     ]
 
 
 def _standardised_difference(phase: str) -> str:
     one, other = (f"{arm}_{phase}" for arm in ARMS)
-    gap, spread = f"(mean_{one} - mean_{other})", f"sqrt((variance_{one} + variance_{other}) / 2)"
-    return f"""CASE
-        WHEN {spread} > 0 THEN {gap} / {spread}
-        WHEN {gap} = 0 THEN 0D
-        WHEN {ABSENT_MEANS_ZERO} THEN sign({gap}) * double('infinity') END AS difference_{phase}"""
+    gap, spread = f"round(shift_{one} - shift_{other}, 12)", f"sqrt((variance_{one} + variance_{other}) / 2)"
+    without_spread = f"if({gap} = 0, 0D, sign({gap}) * double('infinity'))"
+    return f"coalesce(try_divide({gap}, {spread}), {without_spread}) AS difference_{phase}"
 
 
 def standardised_differences(features: DataFrame, people: DataFrame) -> DataFrame:
     """For every feature: its mean in each arm and their standardised difference, before and after matching.
 
     Means are in the feature's own unit. Those of flags and counts are over everyone, and the others over
-    the `persons` whose value is known; who that is shows in a flag of its own.
+    the `persons` whose value is known. Differences are always over everyone, so that a result of three
+    people cannot swamp the report: an unknown value counts as the overall mean, and who was measured at all
+    shows in a flag of its own.
     """
     groups = {f"{arm}_{phase}": f"{ARMS[arm]} AND {_PHASES[phase]}" for phase in _PHASES for arm in ARMS}
     sizes = ", ".join(f"count_if({test}) AS {group}" for group, test in groups.items())
@@ -75,12 +75,30 @@ def standardised_differences(features: DataFrame, people: DataFrame) -> DataFram
         f"struct(count({value}) AS n, avg({value}) AS mean, var_pop({value}) AS variance) AS {group}"
         for group, value in values.items()
     )
+    known_mean = "if(min(value) = max(value), min(value), avg(value))"
+    usual = f"if({ABSENT_MEANS_ZERO}, 0, {known_mean}) AS usual"
     means = (f"mean_{group}" for group in groups)
     return (
         lookup(features, people.select("person_id", "treated", "is_matched"), ["person_id"], "inner")
         .groupBy("feature", "kind")
-        .agg(*exprs("count(*) AS persons", *among_holders))
+        .agg(*exprs("count(*) AS persons", usual, *among_holders))
         .withColumn("sizes", people.selectExpr(f"struct({sizes})").scalar())
         .selectExpr("*", *(moment for group in groups for moment in _moments(group)))
         .selectExpr("feature", "kind", "persons", *means, *map(_standardised_difference, _PHASES))
     )
+
+
+def summarise_balance(differences: DataFrame, people: DataFrame) -> DataFrame:
+    """One row: the `covariates`, and before and after matching the largest difference and the unbalanced.
+
+    In a small study chance alone takes many differences over the usual limit. So a covariate is unbalanced
+    only if it is also two standard errors from zero.
+    """
+    limits, figures = [], ["count(*) AS covariates"]
+    for phase, is_in in _PHASES.items():
+        variance = " + ".join(f"try_divide(1, count_if({test} AND {is_in}))" for test in ARMS.values())
+        limits.append(f"greatest({_BALANCE_LIMIT}D, 2 * sqrt({variance})) AS {phase}")
+        figures.append(f"count_if(abs(difference_{phase}) > limits.{phase}) AS unbalanced_{phase}")
+        figures.append(f"max(abs(difference_{phase})) AS max_difference_{phase}")
+    by_phase = people.selectExpr(f"struct({', '.join(limits)})")
+    return differences.withColumn("limits", by_phase.scalar()).selectExpr(*figures)

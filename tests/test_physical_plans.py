@@ -71,7 +71,9 @@ def test_the_code_generated_for_every_record_is_short_enough_to_be_compiled(spar
 
 
 def test_at_scale_hierarchy_counts_read_the_events_only_for_their_staged_sums(large_spark, sample):
-    assert "measurement" not in plan(all_queries()["concept_hierarchy_counts"](large_spark, sample), "formatted")
+    assert "measurement" not in plan(
+        all_queries()["concept_hierarchy_counts"](large_spark, sample), "formatted"
+    )
 
 
 def test_unused_vocabulary_forces_no_shuffle_of_the_exposures(spark, tmp_path):

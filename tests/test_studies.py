@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from chartloom.crosscheck import statement
-from chartloom.operators.regression import fit_logistic, probability
+from chartloom.operators.regression import fit_logistic, probability, with_sparse_features
 from chartloom.schemas.cdm import CONDITION, DRUG, MEASUREMENT
 from chartloom.schemas.concepts import HYDROCHLOROTHIAZIDE, HYPERTENSION, TYPE_2_DIABETES
 from chartloom.studies import case_series, characterisation, effect, prediction, queries
@@ -78,6 +78,18 @@ def test_a_fit_on_one_label_is_certain_of_it(spark, label):
     assert spark.range(1).selectExpr(probability(f"{fit.intercept}D")).first()[0] == float(label)
 
 
+def test_a_sparse_fit_converges_although_most_features_are_tiny_and_held_by_one_person(spark):
+    own = "struct(int(id + 1) AS slot, power(10, -(id % 6)) AS value)"
+    entries = f"array(struct(0 AS slot, id % 7 - 3D AS value), {own}) AS entries"
+    examples = spark.range(0, 600, 1, 2).selectExpr(entries, "id % 7 > id % 5 AS label", "1L AS weight")
+    fit = fit_logistic(with_sparse_features(examples, 601), 601, penalty=50.0)
+
+    no = np.arange(600)
+    design = np.column_stack([no % 7 - 3, np.diag(10.0 ** -(no % 6))])
+    errors = 1 / (1 + np.exp(-design @ fit.coefficients - fit.intercept)) - (no % 7 > no % 5)
+    assert design.T @ errors + 50 * np.array(fit.coefficients) == pytest.approx(0, abs=0.05)
+
+
 def test_sketched_counts_are_close_to_exact_ones(spark, sample, sample_sql):
     exact = tuples(
         sample_sql.run(f"""
@@ -259,12 +271,12 @@ def test_matching_balances_the_confounder_and_recovers_the_true_effect(confounde
 
 
 def test_balance_is_in_natural_units_and_shows_a_rare_covariate_and_who_was_tested(spark, tmp_path):
-    ages = {1: 40, 2: 60, 3: 50, 4: 50, 5: 30, 6: 50, 7: 40, 8: None}
-    rows = [person(who, age and 2016 - age) for who, age in ages.items()]
+    ages = {1: 40, 2: 60, 3: 50, 4: 50, 5: 30, 6: 50, 7: 40, 8: 40}
+    rows = [person(who, 2016 - age) for who, age in ages.items()]
     rows += [event(CONDITION, who, diagnosis, 0) for who in ages for diagnosis in range(1000, 1250)]
     rows += [event(CONDITION, 1, 7, 0)]
     rows += [
-        event(MEASUREMENT, who, SUGAR, 0, value_as_number=x) for who, x in {1: 90, 2: 110, 5: 100}.items()
+        event(MEASUREMENT, who, SUGAR, 0, value_as_number=x) for who, x in {1: 90, 2: 110, 5: 130}.items()
     ]
     people = frame(
         spark,
@@ -274,9 +286,9 @@ def test_balance_is_in_natural_units_and_shows_a_rare_covariate_and_who_was_test
     features = describe_people(database(spark, tmp_path, rows), people)
     balance = {row[0]: row[3:] for row in tuples(standardised_differences(features, people))}
     assert len(balance) == 256
-    assert balance["age"] == pytest.approx((50, 40, 50, 50, 10 / math.sqrt((50 + 200 / 3) / 2), 0))
+    assert balance["age"] == pytest.approx((50, 40, 50, 50, 10 / math.sqrt(50), 0))
     assert balance["condition 7"] == pytest.approx((0.25, 0, 0, 0, 0.25 / math.sqrt(3 / 32), 0))
-    assert balance[f"measurement {SUGAR}"] == (100, 100, None, None, 0, None)
+    assert balance[f"measurement {SUGAR}"] == (100, 130, None, None, pytest.approx(-10 / math.sqrt(75)), 0)
     assert balance[f"measurement {SUGAR} was measured"][:2] == (0.5, 0.25)
 
     terms = RiskModel.fit(features, people.selectExpr("person_id", "treated AS label")).terms
