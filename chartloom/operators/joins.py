@@ -105,7 +105,9 @@ def _salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, frequent: DataFrame
 ) -> DataFrame:
     def salted(frame: DataFrame, salt: str) -> DataFrame:
-        hashed = frame.withColumn("key_hash", F.xxhash64(*keys))
+        # Equal keys of different types, such as int and bigint, would hash differently.
+        alike = (F.col(key).try_cast(kind) for key, kind in rows.select(*keys).dtypes)
+        hashed = frame.withColumn("key_hash", F.xxhash64(*alike))
         sized = hashed.join(F.broadcast(frequent), "key_hash", "left")
         return sized.selectExpr("*", f"{salt} AS salt").drop("key_hash", "pieces")
 

@@ -143,6 +143,14 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(large_spark, hot_key)
     assert max(per_task.values()) < 1500
 
 
+def test_a_hot_key_that_fills_a_few_partitions_is_not_gathered_into_one_task(large_spark):
+    rows = large_spark.range(0, 9000, 1, 9).selectExpr("if(id < 3000, 7, id) AS key")
+    joined = lookup(rows, large_spark.range(9000).selectExpr("id AS key", "id AS value"), ["key"])
+    placed = joined.selectExpr("*", "spark_partition_id() AS task").where("key = 7")
+    per_task = Counter(task for task, _ in tuples(placed, "task", "value"))
+    assert per_task.total() == 3000 and max(per_task.values()) < 3000
+
+
 def test_pruning_happens_only_where_it_needs_no_shuffle(spark, large_spark):
     assert [prune(s.range(10), s.range(3), ["id"]).count() for s in (spark, large_spark)] == [3, 10]
 
