@@ -64,7 +64,8 @@ def _features(text: str) -> Sparse:
     windows = np.ndarray(len(letters) - 3, "<u4", letters, strides=1).copy()
     counts = np.zeros(_WIDTH, np.int64)
     for mask in _GRAM_MASKS:
-        counts += np.bincount((windows & mask) * _GOLDEN_MULTIPLIER >> 32 - _HASH_BITS, minlength=_WIDTH)
+        hashes = (windows & mask) * _GOLDEN_MULTIPLIER
+        counts += np.bincount(hashes >> (32 - _HASH_BITS), minlength=_WIDTH)
     counts[_INTERCEPT] = 1
     places = np.flatnonzero(counts > 0)
     values = np.sqrt(counts[places] / (len(windows) * len(_GRAM_MASKS)), dtype=np.float32)

@@ -58,6 +58,11 @@ def cut_documents(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id:
     return map_batches(docs.selectExpr("bigint(doc_id)", "text"), cut, schema)
 
 
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """The pieces of `cut_documents` with `ids_crc32`, by which a reader can verify their ids."""
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
+
+
 def place_pieces(pieces: DataFrame, capacity: int, pool_size: int = 4096) -> DataFrame:
     """Every piece with its `sequence_id` and its `offset` there, gapless from 0 and within `capacity`.
 
@@ -104,10 +109,3 @@ def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFra
         "pieces.length AS piece_lengths",
         f"concat(aggregate(pieces.ids, X'', (so_far, more) -> concat(so_far, more)), {padding}) AS ids",
     )
-
-
-def packing_manifest(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int) -> DataFrame:
-    """The placed pieces with the CRC-32 of their ids instead of the ids, which are then never shuffled."""
-    pieces = cut_documents(docs, tokenizer, capacity, end_id)
-    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return place_pieces(summed, capacity)

@@ -10,7 +10,7 @@ from chartloom.llm.exact_dedup import find_copies
 from chartloom.llm.language import identify_languages, learn_languages
 from chartloom.llm.mixing import mix_sources
 from chartloom.llm.neighbours import build_index, search_index
-from chartloom.llm.packing import packing_manifest
+from chartloom.llm.packing import cut_documents, place_pieces, with_checksums
 from chartloom.llm.secret_scan import RULES, find_secrets
 from chartloom.llm.sharding import assign_shards
 from chartloom.llm.simhash import find_near_copies
@@ -44,10 +44,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Where every piece of every tokenised document lies in the training sequences."""
+    """Where each piece of every document lies in the training sequences, with a checksum of it."""
     tokenizer = load_tokenizer(settings.PACKING_TOKENIZER)
     docs = _documents(spark, folder)
-    return packing_manifest(docs, tokenizer, settings.SEQUENCE_TOKENS, settings.END_OF_DOCUMENT_ID)
+    pieces = cut_documents(docs, tokenizer, settings.SEQUENCE_TOKENS, settings.END_OF_DOCUMENT_ID)
+    return place_pieces(with_checksums(pieces).drop("ids"), settings.SEQUENCE_TOKENS)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
