@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the tables. Its
 result is written as Parquet and read again, so a lost executor costs a part of one stage at most. All stages
-but the last return the columns of their input, whatever these are. An empty table stays empty throughout.
+but the last return the columns of their input, whatever these are. An empty table stays empty throughout,
+and no stage shortens a text.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from chartloom.llm import settings
 from chartloom.llm.exact_dedup import drop_copies
 from chartloom.llm.language import keep_recognised, learn_languages
 from chartloom.llm.mixing import mixed_documents
-from chartloom.llm.packing import packing_manifest
+from chartloom.llm.packing import cut_documents, place_pieces, with_checksums
 from chartloom.llm.simhash import drop_near_copies
 from chartloom.llm.tokenizer import load_tokenizer
 from chartloom.runtime.scratch import stage
@@ -41,9 +42,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece with its place in a sequence. A document that was drawn twice is packed twice."""
+    """A row per piece, with its ids and its place in a sequence. A repeated row is packed again."""
     tokenizer = load_tokenizer(settings.PACKING_TOKENIZER)
-    return packing_manifest(docs, tokenizer, settings.SEQUENCE_TOKENS, settings.END_OF_DOCUMENT_ID)
+    pieces = cut_documents(docs, tokenizer, settings.SEQUENCE_TOKENS, settings.END_OF_DOCUMENT_ID)
+    return place_pieces(with_checksums(pieces), settings.SEQUENCE_TOKENS)
 
 
 STAGES = [
