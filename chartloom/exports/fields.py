@@ -59,7 +59,9 @@ def profile_fields(resources: DataFrame) -> DataFrame:
     A path joins member names with dots and marks array elements with `[]`, as in `code.coding[].system`.
     Strings also get their number of `distinct_values` and the `top_value`, the first in order on a tie.
     """
-    readable = resources.where("NOT malformed").selectExpr("coalesce(resource_type, '?')", "json")
+    readable = resources.where("NOT malformed").selectExpr(
+        "coalesce(resource_type, '?')", "make_valid_utf8(json)"
+    )
     ship_library(resources.sparkSession)
     counts = exprs("sum(occurrences) AS occurrences", "sum(resources) AS resources")
     of_strings = exprs(

@@ -291,12 +291,13 @@ class IncrementalCdm:
         """Write the current state as a plain CDM database, laid out like that of a full conversion."""
         ledger, release = self.ledger(), release or convert.Release()
         converted = {name: rows for name, rows in self.tables().items() if name in convert.FILLED_TABLES}
+        records = self._state.records.read(before=len(self.files.batches()))
         convert.withdraw_summary(output)
         output.write_all(
             convert.surrounding_tables(output, self._vocabulary, release)
             | health_system_tables(ledger.entities, ledger.concept)
             | converted
             | convert.audit_tables(ledger, release)
-            | {"etl_files": self.files.read(), "etl_records": self._state.records.read().drop(KEY)}
+            | {"etl_files": self.files.read(), "etl_records": records.drop(KEY)}
         )
         convert.write_summary(output, ledger.outcomes())
