@@ -29,6 +29,8 @@ from chartloom.runtime.scratch import stage
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 2**16 - 1
 _ROWS_AT_ONCE = 200_000
+_SMALL_GROUP = 128
+_SWEPT_AT_ONCE = 32
 # Bucket sizes are estimated from a sample in which a full block has about this many rows.
 _SAMPLED_PER_BLOCK = 64
 
@@ -83,8 +85,11 @@ def _tiled(fingerprints: DataFrame, max_distance: int, block_rows: int) -> DataF
     own_block = "pmod(hash(fingerprint), blocks)"
     partner = f"({own_block} + step) % blocks"
     tile = f"xxhash64(bucket, least({own_block}, {partner}), greatest({own_block}, {partner}))"
+    # A fingerprint has dozens of keys, so the few tasks that its own size calls for would be too few.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
     return (
-        lookup(_bucketed(fingerprints, max_distance), crowded, ["bucket"], keys_like=sample)
+        lookup(_bucketed(spread, max_distance), crowded, ["bucket"], keys_like=sample)
         .selectExpr("*", "explode_outer(sequence(1L, blocks - 1)) AS step")
         .selectExpr(f"if(blocks IS NULL, bucket, {tile}) AS bucket", "fingerprint")
     )
@@ -100,21 +105,42 @@ def _whole_buckets(batches: Batches) -> Iterator[np.ndarray]:
     yield rest
 
 
-def _close_pairs(groups: np.ndarray, values: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
-    """Places of values within `max_distance` bits of each other, among them all such pairs of one group.
+def _sweep(values: np.ndarray, max_distance: int) -> np.ndarray:
+    """For each value, the place of one that stands for all that it is connected with.
 
-    The groups are laid side by side, largest first, and compared with themselves shifted by 1, 2 and so on.
+    What has been reached is compared only with what has not, so a dense cluster costs about its size.
+    """
+    leaders = np.arange(len(values))
+    reached, waiting = np.arange(0), np.arange(len(values))
+    while len(waiting):
+        if not len(reached):
+            reached, waiting = waiting[:1], waiting[1:]
+        front, reached = reached[:_SWEPT_AT_ONCE], reached[_SWEPT_AT_ONCE:]
+        is_close = np.bitwise_count(values[front, None] ^ values[waiting]).min(axis=0) <= max_distance
+        leaders[waiting[is_close]] = leaders[front[0]]
+        reached, waiting = np.concatenate([reached, waiting[is_close]]), waiting[~is_close]
+    return leaders
+
+
+def _connections(groups: np.ndarray, values: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+    """Pairs of places whose values are connected, enough to connect all close values of each group.
+
+    Large groups are swept one by one. The many small ones are laid side by side, largest first, and compared
+    with themselves shifted by 1, 2 and so on.
     """
     _, group, sizes = np.unique(groups, return_inverse=True, return_counts=True)
     company = np.flatnonzero(sizes[group] > 1)
     order = company[np.lexsort((group[company], -sizes[group[company]]))]
+    while len(order) and (size := sizes[group[order[0]]]) > _SMALL_GROUP:
+        members, order = order[:size], order[size:]
+        yield np.stack([members, members[_sweep(values[members], max_distance)]])
+
     laid_out, negated_sizes = values[order], -sizes[group[order]]
-    for shift in range(1, sizes.max(initial=0)):
+    for shift in range(1, -negated_sizes.min(initial=0)):
         end = np.searchsorted(negated_sizes, -shift)
         distances = np.bitwise_count(laid_out[: end - shift] ^ laid_out[shift:end])
         close = np.flatnonzero(distances <= max_distance)
-        if len(close):
-            yield np.stack([order[close], order[close + shift]])
+        yield np.stack([order[close], order[close + shift]])
 
 
 def _verify(batches: Batches, max_distance: int) -> Batches:
@@ -133,7 +159,7 @@ def _verify(batches: Batches, max_distance: int) -> Batches:
         scattered = buckets[has_company].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         forest = Forest(nodes)
         for stripe in stripes:
-            for pairs in _close_pairs(scattered ^ (values & stripe), values, max_distance):
+            for pairs in _connections(scattered ^ (values & stripe), values, max_distance):
                 forest.unite(*places[pairs])
         yield forest.stars()
 
@@ -142,7 +168,9 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, block_rows: int =
     """(node, other): links that connect just the fingerprints which steps of `max_distance` bits do."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}")
-    met = _tiled(distinct, max_distance, block_rows).repartition("bucket").sortWithinPartitions("bucket")
+    keyed = _tiled(distinct, max_distance, block_rows)
+    # In this total order, a task that is run again picks the same links as before.
+    met = keyed.repartition("bucket").sortWithinPartitions("bucket", "fingerprint")
     return map_batches(met, partial(_verify, max_distance=max_distance), LINK_SCHEMA)
 
 

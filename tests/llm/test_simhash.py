@@ -69,13 +69,13 @@ def test_close_fingerprints_share_a_key(distance):
         assert keys[0] & keys[1]
 
 
-@pytest.mark.parametrize("block_rows", [16_384, 8])
-def test_links_connect_what_brute_force_connects_with_or_without_tiles(spark, block_rows):
+@pytest.mark.parametrize("block_rows, cluster", [(16_384, 2000), (8, 300)])
+def test_links_connect_what_brute_force_connects_with_or_without_tiles(spark, block_rows, cluster):
     chance = random.Random(5)
     values = [0, -1, *(chance.getrandbits(63) for _ in range(100))]
     for _ in range(300):
         values.append(flipped(values[-1], chance.choice([3, 4, 4, 4, 4, 5]), chance))
-    values = sorted({*values, *(flipped(values[2], chance.randint(1, 6), chance) for _ in range(300))})
+    values = sorted({*values, *(flipped(values[2], chance.randint(1, 7), chance) for _ in range(cluster))})
 
     links = link_fingerprints(frame(spark, "fingerprint bigint", zip(values)), 4, block_rows)
     roots = zip(values, smallest_reachable(values, values, 4), strict=True)
