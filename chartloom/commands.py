@@ -160,7 +160,7 @@ def land(spark: SparkSession, args: Namespace) -> bool:
 def flatten(spark: SparkSession, args: Namespace) -> bool:
     """Flatten deliveries into a table of resources, and quarantine what cannot be read."""
     staged = Database(spark, args.output)
-    _show("resources", census(stage_resources(Deliveries.open(spark, args.source), staged)))
+    _list("resources", census(stage_resources(Deliveries.open(spark, args.source), staged)))
     _show("quarantined", staged["quarantine"].drop("text"))
     return True
 

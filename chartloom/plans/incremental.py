@@ -24,7 +24,7 @@ from chartloom.conversion.resources import LOAD_ORDER, resource_texts
 from chartloom.conversion.versions import KEY, LINK_TYPES, mark_current, targets, with_resource_keys
 from chartloom.conversion.visits import link_staff_and_site, triage_visits, with_staff_keys
 from chartloom.derived import eras, periods
-from chartloom.functions.literals import one_of
+from chartloom.functions.literals import one_of, translate
 from chartloom.operators.frames import conform, exprs, literal_table, union_all, with_exprs
 from chartloom.operators.joins import among, lookup
 from chartloom.operators.numbering import number_rows
@@ -40,6 +40,7 @@ from chartloom.sources.deliveries import Deliveries
 from chartloom.vocabulary.codes import code_map_for
 
 _ERA_COLUMNS = {"destination": "string", "row_id": "bigint", **eras.RUN_COLUMNS}
+_ERA_TABLES = {DRUG.name: "drug_era", CONDITION.name: "condition_era"}
 _EVENT_COLUMNS = ("destination", "person_id", "concept_id", "start_date", "end_date")
 
 
@@ -48,7 +49,7 @@ class _State:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        keyed, by_person = {KEY: "string"}, ["person_id", KEY]
+        keyed, by_person = {KEY: "string"}, ["person_id", "destination", KEY]
         self.files = AppendTable(spark, f"{folder}/files", {"file_path": "string"})
         self.last_ids = AppendTable(
             spark, f"{folder}/last_ids", {"destination": "string", "row_id": "bigint"}
@@ -90,7 +91,7 @@ class _Update:
         fact_records = self._with_dependants(current, "fact", [state.entities, state.visits])
         facts = self._update_facts(fact_records)
         note_waiting = partial(self._note_waiting, encounters.union(fact_records), union_all([visits, facts]))
-        run_together(state.spark, [note_waiting, self._update_periods_and_eras])
+        run_together(state.spark, [note_waiting, self._update_periods, self._update_eras])
         self._note_last_ids()
         state.files.write(batch, paths)
 
@@ -104,7 +105,8 @@ class _Update:
         if self._batch:
             rows = stage(rows, "triaged")
             stored = table.read(self._batch, only=rows.select(KEY))
-            known = previous = stage(stored.select(*table.keys, "destination", "row_id"), "previous")
+            traces = [column for column in (KEY, "row_id", *_EVENT_COLUMNS) if column in stored.columns]
+            known = previous = stage(stored.select(traces), "previous")
         if known is None:
             rows = with_exprs(rows, row_id="bigint(NULL)")
         else:
@@ -162,31 +164,39 @@ class _Update:
         waited = waiting.read(self._batch, only=records).select(KEY)
         waiting.upsert(self._batch, with_staff_keys(records).join(ids, KEY).where(dangles), waited)
 
-    def _update_periods_and_eras(self) -> None:
-        """Derive them again for everyone who gained or lost a row, from all the rows they now have."""
+    def _update_periods(self) -> None:
+        """Widen them by the new rows. Only one that lost a row at an end is derived again from all rows."""
         state, batch = self._state, self._batch
-        persons = stage(self._changes(state.visits, state.facts).select("person_id").distinct(), "persons")
-        theirs = (
-            table.read(batch + 1, only=persons if batch else None) for table in (state.visits, state.facts)
-        )
-        events = conform(stage(union_all(theirs).select(*_EVENT_COLUMNS), "events"), FACT_COLUMNS)
-
-        def update_periods() -> None:
-            bounding = events.where(one_of("destination", (table.name for table in periods.PERIOD_SOURCES)))
-            state.periods.upsert(
-                batch, periods.event_spans(bounding), state.periods.read(batch, only=persons)
+        is_bounding = one_of("destination", (table.name for table in periods.PERIOD_SOURCES))
+        changes = self._changes(state.visits, state.facts).where(is_bounding)
+        stored = stage(state.periods.read(batch, only=changes), "periods")
+        at_an_end = "period_start IN (start_date, end_date) OR period_end IN (start_date, end_date)"
+        lost = lookup(changes.where("is_removed"), stored, ["person_id"]).where(at_an_end)
+        shrunk = stage(lost.select("person_id").distinct(), "shrunk")
+
+        sound = stored.join(shrunk, "person_id", "left_anti").toDF("person_id", "start_date", "end_date")
+        events = [sound, changes.where("is_removed IS NULL")]
+        if not shrunk.isEmpty():
+            events += (
+                table.read(batch + 1, only=shrunk).where(is_bounding) for table in (state.visits, state.facts)
             )
+        state.periods.upsert(batch, periods.event_spans(union_all(events)), cleared=stored)
 
-        def update_eras() -> None:
-            runs = {
-                "drug_era": eras.drug_runs(fact_rows(events, DRUG), self._vocabulary),
-                "condition_era": eras.condition_runs(fact_rows(events, CONDITION)),
-            }
-            both = union_all(with_exprs(rows, destination=f"'{table}'") for table, rows in runs.items())
-            numbered = number_rows(both, "row_id", eras.ERA_ORDER, "destination", self._last_ids)
-            state.eras.upsert(batch, numbered, state.eras.read(batch, only=persons))
-
-        run_together(state.spark, [update_periods, update_eras])
+    def _update_eras(self) -> None:
+        """Derive a person's drug or condition eras again if they have gained or lost a row of that table."""
+        state, batch = self._state, self._batch
+        changes = self._changes(state.facts).where(one_of("destination", _ERA_TABLES))
+        touched = stage(changes.select("person_id", "destination").distinct(), "touched")
+        theirs = stage(state.facts.read(batch + 1, only=touched).select(*_EVENT_COLUMNS), "events")
+        events = conform(theirs, FACT_COLUMNS)
+        runs = {
+            "drug_era": eras.drug_runs(fact_rows(events, DRUG), self._vocabulary),
+            "condition_era": eras.condition_runs(fact_rows(events, CONDITION)),
+        }
+        both = union_all(with_exprs(rows, destination=f"'{table}'") for table, rows in runs.items())
+        numbered = number_rows(both, "row_id", eras.ERA_ORDER, "destination", self._last_ids)
+        outdated = with_exprs(touched, destination=translate("destination", _ERA_TABLES))
+        state.eras.upsert(batch, numbered, cleared=state.eras.read(batch, only=outdated))
 
     def _note_last_ids(self) -> None:
         state = self._state

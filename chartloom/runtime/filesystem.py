@@ -66,11 +66,11 @@ class Location:
         finally:
             stream.close()
 
-    def find(self, name_pattern: str) -> str | None:
-        """The path of something at any depth of this folder whose name matches a glob, if there is any."""
+    def find(self, ending: str) -> str | None:
+        """A path at any depth of this folder whose last names match a glob, if there is any."""
         level = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri().rstrip("/"))
         while self._glob(f"{level}/*"):
-            if found := self._glob(f"{level}/{name_pattern}"):
+            if found := self._glob(f"{level}/{ending}"):
                 return found[0].getPath().toString()
             level += "/*"
         return None

@@ -94,8 +94,8 @@ class FolderTree:
             folders = unvisited.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
 
     def _list_by_scan(self) -> DataFrame:
-        """The files of a store that only Spark can open. There, a hidden name stops the job."""
-        if hidden := self.location.find("[_.]*"):
+        """The files of a store that only Spark can open. There, a hidden delivery stops the job."""
+        if hidden := self.location.find("{[_.]*json,[_.]*/*}"):
             raise OSError(f"{hidden} is hidden from Spark, and nothing else can read this store; rename it")
         scan = self.spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True)
         filled = scan.selectExpr(f"{self.path_of('_metadata.file_path')} AS file_path", "modificationTime")

@@ -441,7 +441,7 @@ def test_a_tree_too_wide_for_one_task_is_listed_whole(spark, tmp_path):
 
 
 def test_a_store_that_only_spark_can_open_keeps_empty_files_and_refuses_hidden_ones(spark, tmp_path):
-    clinic.write_files(tmp_path, {"a/full.ndjson": ["{}"], "a/b/empty.json": ""})
+    clinic.write_files(tmp_path, {"a/full.ndjson": ["{}"], "a/b/empty.json": "", "a/_SUCCESS": ""})
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.deliveries.link./in", tmp_path.as_uri())
     paths = Deliveries.open(spark, "viewfs://deliveries/in/a").source_paths()
     assert tuples(paths) == [("b/empty.json",), ("full.ndjson",)]
