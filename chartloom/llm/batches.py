@@ -15,7 +15,7 @@ from chartloom.runtime.workers import ship_library
 
 Batches = Iterable[pa.RecordBatch]
 
-_SLICE_BYTES = 4 * 1024 * 1024
+_SLICE_BYTES = 2 * 1024 * 1024
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -30,12 +30,19 @@ def batch_udf(spark: SparkSession, result_type: str) -> Callable:
     return F.arrow_udf(result_type)
 
 
+def _return_memory() -> None:
+    """Arrow keeps what it has freed. A worker outlives its task, so the executor would keep paying for it."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive runs of whole texts, of a few megabytes each, which bounds the memory for work on them."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     run = np.cumsum(sizes, dtype=np.int64) // _SLICE_BYTES
     starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
-    return (slice(start, stop) for start, stop in pairwise([*starts, len(texts)]))
+    for start, stop in pairwise([*starts, len(texts)]):
+        yield slice(start, stop)
+        _return_memory()
 
 
 def gathered(batches: Batches, rows: int) -> Iterator[pa.Table]:
@@ -50,3 +57,4 @@ def gathered(batches: Batches, rows: int) -> Iterator[pa.Table]:
             held, count = [], 0
     if count:
         yield pa.Table.from_batches(held)
+    _return_memory()

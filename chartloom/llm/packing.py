@@ -19,24 +19,25 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from chartloom.llm.batches import Batches, gathered, map_batches, text_slices
 from chartloom.llm.differencing import fill_windows
-from chartloom.llm.tokenizer import ID_TYPE, Tokenizer
+from chartloom.llm.tokenizer import Tokenizer
 from chartloom.operators.frames import exprs
 from chartloom.runtime.scratch import stage
 from chartloom.runtime.workers import ship_library
 
+_ID_TYPE = np.dtype("<u4")
 _PLACE_COLUMNS = ("sequence_id", "offset")
 
 
 def _pieces(docs: pa.RecordBatch, tokenizer: Tokenizer, capacity: int, end_id: int) -> pa.RecordBatch:
     ids, bounds = tokenizer.encode(docs["text"])
-    ids = np.insert(ids, bounds[1:], end_id)
+    ids = np.insert(ids, bounds[1:], end_id).astype(_ID_TYPE, copy=False)
     doc_tokens = np.diff(bounds) + 1
 
     counts = -(-doc_tokens // capacity)
     owner = np.repeat(np.arange(len(docs)), counts)
     start = (np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]) * capacity
     length = np.minimum(doc_tokens[owner] - start, capacity)
-    offsets = np.cumulative_sum(length, include_initial=True) * ID_TYPE.itemsize
+    offsets = np.cumulative_sum(length, include_initial=True) * _ID_TYPE.itemsize
     spelled = pa.Array.from_buffers(pa.large_binary(), len(owner), [None, *map(pa.py_buffer, (offsets, ids))])
     columns = [docs["doc_id"].take(owner), start, length, doc_tokens[owner], spelled.cast(pa.binary())]
     return pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
@@ -63,7 +64,7 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
-def place_pieces(pieces: DataFrame, capacity: int, pool_size: int = 4096) -> DataFrame:
+def place_pieces(pieces: DataFrame, capacity: int, pool_size: int = 2048) -> DataFrame:
     """Every piece with its `sequence_id` and its `offset` there, gapless from 0 and within `capacity`.
 
     Pieces are known by `doc_id`, `start` and `length`, which also break ties, so the result does not depend
@@ -100,7 +101,7 @@ def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFra
 
     A sequence is padded to `capacity`, unless its length is a power of two and it can be batched as it is.
     """
-    pad = f"'{np.array(pad_id, ID_TYPE).tobytes().hex()}'"
+    pad = f"'{np.array(pad_id, _ID_TYPE).tobytes().hex()}'"
     padding = f"unhex(repeat({pad}, if(bit_count(n_tokens) = 1, 0, int({capacity} - n_tokens))))"
     pieces = "sort_array(collect_list(struct(offset, length, ids))) AS pieces"
     return placed.groupBy("sequence_id").agg(*exprs("sum(length) AS n_tokens", pieces)).selectExpr(

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from chartloom.llm.batches import batch_udf, text_slices
-from chartloom.llm.tokenizer import ID_TYPE, Tokenizer
+from chartloom.llm.tokenizer import Tokenizer
 
 
 def whole_tokens(tokenizer: Tokenizer) -> pa.Array:
@@ -27,7 +27,7 @@ def _counts(texts: pa.Array, tokenizer: Tokenizer, whole: pa.Array) -> np.ndarra
     needs_merging = ~pc.is_in(pre_tokens.distinct, whole).to_numpy(zero_copy_only=False)
     merged = tokenizer.ids_of(pre_tokens.distinct.filter(needs_merging))
     counts = np.ones(len(pre_tokens.distinct), np.int64)
-    counts[needs_merging] = pc.binary_length(merged).to_numpy() // ID_TYPE.itemsize
+    counts[needs_merging] = merged.value_lengths().to_numpy()
     running = np.cumulative_sum(counts[pre_tokens.occurrences.to_numpy()], include_initial=True)
     return np.diff(running[pre_tokens.bounds])
 

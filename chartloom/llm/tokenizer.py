@@ -16,7 +16,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import accumulate, batched, chain, pairwise, product
+from itertools import pairwise, product
 from pathlib import Path
 
 import numpy as np
@@ -25,13 +25,10 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer as JsonModel
 
-# Ids are held as little-endian unsigned 32-bit integers.
-ID_TYPE = np.dtype("<u4")
-
-# Each Python worker remembers the ids of this many short pre-tokens, in about 70 MB.
-_REMEMBERED = 450_000
-_LONGEST_REMEMBERED = 32
+# Each Python worker remembers the ids of the first pre-tokens that it meets, which include the frequent ones.
+_REMEMBERED_BYTES = 20 * 1024 * 1024
 _MERGED_AT_ONCE = 10_000
+_IDS = pa.large_list(pa.uint32())
 
 # Byte-level BPE writes a visible byte as itself, and the others, in order, as the characters from 256 on.
 _VISIBLE_FORMS = {byte: 256 + no for no, byte in enumerate([*range(33), *range(127, 161), 173])}
@@ -72,7 +69,7 @@ class Tokenizer(ABC):
 
     def __init__(self, content: bytes):
         self._content = content
-        self._remembered: dict[str, bytes] = {}
+        self._remembered = pa.array([], pa.large_string()), pa.array([], _IDS)
         self._cut_between = _pair_table([])
         self._never_cut_after = _pair_table([])
 
@@ -110,27 +107,23 @@ class Tokenizer(ABC):
         return PreTokens(coded.dictionary, coded.indices, np.searchsorted(starts, text_starts))
 
     def ids_of(self, pre_tokens: pa.Array) -> pa.Array:
-        """The ids of each of these distinct pre-tokens, as bytes."""
-        strings = pre_tokens.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._remembered.get, strings))
-        for unknown in batched([no for no, ids in enumerate(found) if ids is None], _MERGED_AT_ONCE):
-            merged = self.merge([strings[no] for no in unknown])
-            content = np.fromiter(chain.from_iterable(merged), ID_TYPE).tobytes()
-            bounds = accumulate((len(ids) * ID_TYPE.itemsize for ids in merged), initial=0)
-            has_room = len(self._remembered) < _REMEMBERED
-            for no, (start, end) in zip(unknown, pairwise(bounds), strict=True):
-                found[no] = content[start:end]
-                if has_room and len(strings[no]) <= _LONGEST_REMEMBERED:
-                    self._remembered[strings[no]] = found[no]
-        return pa.array(found, pa.large_binary())
+        """The list of ids of each of these distinct pre-tokens."""
+        known, known_ids = self._remembered
+        places = pc.index_in(pre_tokens, known).fill_null(-1).to_numpy(zero_copy_only=False, writable=True)
+        new = pre_tokens.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+
+        runs = (new.slice(start, _MERGED_AT_ONCE) for start in range(0, len(new), _MERGED_AT_ONCE))
+        ids = pa.concat_arrays([known_ids, *(pa.array(self.merge(run.to_pylist()), _IDS) for run in runs)])
+        if known.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._remembered = pa.concat_arrays([known, new]), ids
+        return ids.take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds between which those of each text lie."""
         pre_tokens = self.split(texts)
         spelled = self.ids_of(pre_tokens.distinct).take(pre_tokens.occurrences)
-        _, offsets, content = spelled.buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(spelled) + 1)[pre_tokens.bounds] // ID_TYPE.itemsize
-        return np.frombuffer(content or b"", ID_TYPE, bounds[-1]), bounds
+        return spelled.values.to_numpy(), spelled.offsets.to_numpy()[pre_tokens.bounds]
 
 
 class JsonTokenizer(Tokenizer):
