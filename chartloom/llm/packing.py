@@ -92,8 +92,10 @@ def place_pieces(pieces: DataFrame, capacity: int, pool_size: int = 2048) -> Dat
 
     ship_library(pieces.sparkSession)
     schema = StructType([*written.schema, *(StructField(name, LongType()) for name in _PLACE_COLUMNS)])
-    pooled = written.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "start"), F.lit(pools)))
-    return pooled.groupBy("sequence_id").applyInArrow(place, schema)
+    pooled = written.withColumn("sequence_id", F.pmod(F.hash("doc_id", "start"), F.lit(pools)))
+    # Pools are dealt out in turn, since hashing a few of them would load the tasks unevenly.
+    tasks = min(pools, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return pooled.repartitionById(tasks, "sequence_id").groupBy("sequence_id").applyInArrow(place, schema)
 
 
 def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
