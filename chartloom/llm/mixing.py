@@ -32,11 +32,12 @@ Source = str | None
 # Weights by source, or a rule that gives them for the sources in order of code points, with null last.
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
 
-# One row per source is planned on the driver and broadcast. More sources than this are refused.
+# One row per source is collected and broadcast. More sources than this are refused.
 MAX_SOURCES = 200_000
 # numpy draws from urns of fewer than a billion items, so a vast mix gets larger blocks.
 _MAX_BLOCKS = 2**29
 
+_KEY_TYPE = "struct<doc_id: bigint, content: bigint>"
 _PLAN_COLUMNS = {
     "source_no": "int",
     "source": "string",
@@ -121,7 +122,8 @@ def shard_quota(quotas: np.ndarray, shards: int, shard: int, seed: int) -> tuple
 
 def _key() -> Column:
     """What finds a document again, even if its id is null or also names another text."""
-    return F.struct("doc_id", F.xxhash64("source", "text").alias("content")).alias("key")
+    # With just the type that it has once written, a join on it needs no cast and so no further shuffle.
+    return F.struct("doc_id", F.xxhash64("source", "text")).cast(_KEY_TYPE).alias("key")
 
 
 def _plan(
