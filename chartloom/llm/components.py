@@ -36,7 +36,7 @@ class Forest:
         return pa.record_batch([self._nodes[hangs], self._nodes[self._roots[hangs]]], ["node", "other"])
 
 
-def _contract(batches: Batches) -> Batches:
+def _reduce_to_stars(batches: Batches) -> Batches:
     for links in gathered(batches, _LINKS_AT_ONCE):
         ends = np.stack([links["node"].to_numpy(), links["other"].to_numpy()])
         nodes, places = np.unique(ends, return_inverse=True)
@@ -49,7 +49,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """(node, root): the smallest node that each node of (node, other) can reach, unless that is itself.
 
     Links point from the larger node to the smaller. Each pass lets them skip a step, which halves long
-    paths, and then has every task contract the links that it is dealt into stars. Links are dealt by their
+    paths, and then has every task reduce the links that it is dealt to stars. Links are dealt by their
     larger end, so the hub of a huge component is spread over all tasks. Every pass is written out.
     """
     oriented = links.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
@@ -62,4 +62,4 @@ def connected_components(links: DataFrame) -> DataFrame:
             return parents.select("node", "root")
         shortened = onward.selectExpr("node", "coalesce(root, other) AS other")
         dealt = shortened.repartition("node").sortWithinPartitions("node")
-        links = stage(map_batches(dealt, _contract, LINK_SCHEMA), "links")
+        links = stage(map_batches(dealt, _reduce_to_stars, LINK_SCHEMA), "links")
