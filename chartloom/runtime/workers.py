@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import os
 from pathlib import Path
 from threading import Lock
 from zipfile import ZIP_DEFLATED, ZipFile
@@ -12,26 +13,36 @@ from pyspark.sql import SparkSession
 from chartloom.runtime.filesystem import Location
 from chartloom.runtime.scratch import run_folder
 
-_PACKAGE = Path(__file__).parents[1]
+_PACKAGE = Path(__file__).resolve().parents[1]
 
 _served_applications: set[str] = set()
 _lock = Lock()
 
 
+def _archive(spark: SparkSession) -> str:
+    """Write the library's modules as a zip file to the shared folder, and return its URI."""
+    content = io.BytesIO()
+    with ZipFile(content, "w", ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for module in _PACKAGE.rglob("*.py"):
+            archive.write(module, module.relative_to(_PACKAGE.parent))
+    shared = Location(spark, f"{run_folder(spark).path}/{_PACKAGE.name}-modules.zip")
+    shared.create(content.getvalue())
+    return shared.uri()
+
+
 def ship_library(spark: SparkSession) -> None:
-    """Hand the library's modules to all present and future executors, once per application.
+    """Let all present and future executors import the library. Call it before a UDF is made.
 
-    A library that was itself imported from an archive came with `--py-files`, and is there already.
+    In local mode the workers need only its path. A library that was itself imported from an archive came
+    with `--py-files`, and is there already.
     """
     context = spark.sparkContext
     with _lock:
         if context.applicationId in _served_applications or not _PACKAGE.is_dir():
             return
-        content = io.BytesIO()
-        with ZipFile(content, "w", ZIP_DEFLATED, strict_timestamps=False) as archive:
-            for module in _PACKAGE.rglob("*.py"):
-                archive.write(module, module.relative_to(_PACKAGE.parent))
-        shared = Location(spark, f"{run_folder(spark).path}/{_PACKAGE.name}-modules.zip")
-        shared.create(content.getvalue())
-        context.addPyFile(shared.uri())
+        if context.master.partition("[")[0] == "local":
+            paths = [context.environment.get("PYTHONPATH"), str(_PACKAGE.parent)]
+            context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, paths))
+        else:
+            context.addPyFile(_archive(spark))
         _served_applications.add(context.applicationId)
