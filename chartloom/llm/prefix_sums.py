@@ -27,7 +27,7 @@ def running_totals(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, in
     """The rows with `rows_before` and `size_before` in the given order, and the sum of all their `size`.
 
     `size` is a bigint that is never null. The rows are sorted into ranges, summed up within each range and
-    written out. Only one total per range reaches the driver, which turns them into the ranges' offsets.
+    written out. Only one total per range is collected, to work out where each range starts.
     """
     spark = rows.sparkSession
     within = batch_udf(spark, "rows bigint, size bigint")(_totals_within_range).asNondeterministic()
