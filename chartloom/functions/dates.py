@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from chartloom.functions.text import integer
+from chartloom.functions.text import ends_in_digit
 
 _YEAR = r"(?!0000)\d{4}"
 _TIME_AND_ZONE = r"T\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)"
@@ -26,7 +26,7 @@ def is_partial_date(text: str) -> str:
 
 def compact_date(text: str) -> str:
     """The text as a date; null unless it is a real YYYYMMDD."""
-    is_plausible = f"octet_length({text}) = 8 AND ascii({text}) >= 48 AND {integer(text, 'int')} > 9999"
+    is_plausible = f"octet_length({text}) = 8 AND {text} >= '0001' AND {ends_in_digit(text)}"
     dashed = f"concat(left({text}, 4), '-', substr({text}, 5, 2), '-', substr({text}, 7))"
     return f"CASE WHEN {is_plausible} THEN try_cast({dashed} AS date) END"
 

@@ -27,9 +27,13 @@ def strip(column: str) -> str:
     return rf"btrim({column}, ' \t\n\r\u000B\u000C')"
 
 
+def ends_in_digit(column: str) -> str:
+    return f"contains('0123456789', substr({column}, -1))"
+
+
 def integer(column: str, kind: str) -> str:
     """The text as an integer of type `kind`, or null. A cast alone would forgive surrounding white space."""
-    is_bare = f"ascii({column}) BETWEEN 43 AND 57 AND ascii(right({column}, 1)) BETWEEN 48 AND 57"
+    is_bare = f"{column} >= '+' AND {column} < ':' AND {ends_in_digit(column)}"
     return f"CASE WHEN {is_bare} THEN try_cast({column} AS {kind}) END"
 
 

@@ -11,33 +11,48 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from chartloom.functions.dates import compact_date
-from chartloom.functions.literals import choose, literal, one_of, translate
+from chartloom.functions.literals import literal
 from chartloom.functions.text import first_given, integer
-from chartloom.operators.frames import exprs
+from chartloom.operators.frames import exprs, union_all
 from chartloom.operators.joins import lookup
 from chartloom.runtime.scratch import stage
 from chartloom.schemas.vocabulary import REQUIRED_TABLES, VOCABULARY_COLUMNS
 
-# Lines of all tables are parsed into one layout, with a column for each place and type that occurs.
-_SLOTS = {
-    table: {name: f"{kind}_{place}" for place, (name, kind) in enumerate(columns.items())}
-    for table, columns in VOCABULARY_COLUMNS.items()
-}
 
-
-def _value(slot: str) -> str:
-    """A field as its type, in the tables that have the slot; null if it is empty or of another type."""
-    kind, place = slot.split("_")
-    text = f"get(fields, {place})"
-    typed = {"string": first_given(text), "date": compact_date(text)}.get(kind, integer(text, kind))
-    tables = [table for table, slots in _SLOTS.items() if slot in slots.values()]
-    return f"if({one_of('table_name', tables)}, {typed}, NULL) AS {slot}"
+def _slots(table: str) -> dict[str, str]:
+    """Where a table's columns go in the layout that the lines of all tables share: its n-th of each type."""
+    kinds = list(VOCABULARY_COLUMNS[table].values())
+    columns = enumerate(VOCABULARY_COLUMNS[table].items())
+    return {name: f"{kind}_{kinds[:place].count(kind)}" for place, (name, kind) in columns}
 
 
-def _is_sound(table: str) -> str:
-    """Whether a line has one field for each column of the table, and all but the empty ones gave a value."""
-    nulls = " + ".join(f"int({slot} IS NULL)" for slot in _SLOTS[table].values())
-    return f"n_fields = {len(_SLOTS[table])} AND {nulls} = null_fields"
+def _value(place: int, kind: str) -> str:
+    """A field as its type; null if it is empty or of another type."""
+    text = f"get(fields, {place})"
+    return {"string": first_given(text), "date": compact_date(text)}.get(kind, integer(text, kind))
+
+
+def _parse(lines: DataFrame, table: str) -> DataFrame:
+    """The lines of a table's files in its slots. `is_sound` is null on a header or an empty line.
+
+    A line is sound if it has one field for each column, and all but the empty ones gave a value.
+    """
+    slots, kinds = list(_slots(table).values()), list(VOCABULARY_COLUMNS[table].values())
+    nulls = " + ".join(f"int({slot} IS NULL)" for slot in slots)
+    empties = " + ".join(f"int(get(fields, {place}) = '')" for place in range(len(slots)))
+    is_sound = f"if(is_data, n_fields = {len(slots)} AND {nulls} = null_fields, NULL) AS is_sound"
+    return (
+        lines.where(rf"octet_length(file_name) = {len(table) + 4} AND file_name RLIKE r'^(?i:{table})\.csv'")
+        .selectExpr("*", r"split(line_text, '\t', -1) AS fields")
+        .selectExpr(
+            "download_id",
+            "line_no <> 1 AND line_text <> '' AS is_data",
+            "size(fields) AS n_fields",
+            f"{empties} AS null_fields",
+            *(f"{_value(place, kinds[place])} AS {slot}" for place, slot in enumerate(slots)),
+        )
+        .selectExpr("download_id", f"'{table}' AS table_name", is_sound, "null_fields", *slots)
+    )
 
 
 class Downloads:
@@ -48,28 +63,8 @@ class Downloads:
 
     @cached_property
     def _parsed(self) -> DataFrame:
-        """The only pass over the text: typed slots, and `is_sound`, which is null on a line without data."""
-        files = {f"{table}.csv": table for table in _SLOTS}
-        slots = sorted({slot for own in _SLOTS.values() for slot in own.values()})
-        is_sound = choose("table_name", {table: _is_sound(table) for table in _SLOTS})
-        parsed = (
-            self._lines.selectExpr(
-                "download_id",
-                f"{translate('lower(file_name)', files)} AS table_name",
-                "line_no <> 1 AND line_text <> '' AS is_data",
-                r"split(line_text, '\t', -1) AS fields",
-            )
-            .selectExpr(
-                "download_id",
-                "table_name",
-                "is_data",
-                "size(fields) AS n_fields",
-                "size(fields) - size(array_remove(fields, '')) AS null_fields",
-                *map(_value, slots),
-            )
-            .selectExpr("*", f"if(is_data, {is_sound}, NULL) AS is_sound")
-        )
-        return stage(parsed.drop("is_data", "n_fields"), "vocabulary-lines").where("table_name IS NOT NULL")
+        """Every line, split and typed once. Both the report and the tables are read from this."""
+        return stage(union_all(_parse(self._lines, table) for table in VOCABULARY_COLUMNS), "typed-lines")
 
     def _line_counts(self) -> DataFrame:
         return self._parsed.groupBy("download_id", "table_name").agg(
@@ -109,7 +104,7 @@ class Downloads:
 
     def accepted_rows(self, table: str) -> DataFrame:
         """The typed rows that accepted downloads offer for a table, with their `download_id`."""
-        columns = [f"{slot} AS {name}" for name, slot in _SLOTS[table].items()]
+        columns = [f"{slot} AS {name}" for name, slot in _slots(table).items()]
         rows = self._parsed.where(f"table_name = '{table}' AND is_sound")
         offered = lookup(rows, self.accepted_ids(table), ["download_id"], "left_semi")
         return offered.selectExpr(*columns, "download_id")

@@ -50,7 +50,9 @@ def test_compact_dates_are_exactly_the_days_of_the_calendar(spark):
 
     days = product((0, 1900, 1996, 2000, 2024, 2099), range(14), range(33))
     cases = {f"{year:04}{month:02}{day:02}": real(year, month, day) for year, month, day in days}
-    cases |= dict.fromkeys(["2025-01-31", "2025013", "202501311", "2025011 ", "+2020101", "202501T1"])
+    cases |= dict.fromkeys(
+        ["2025-01-31", "2025013", "202501311", "2025011 ", "+2020101", "202501T1", "2025011T"]
+    )
     assert evaluate(spark, dates.compact_date("text"), cases) == cases
 
 
