@@ -31,7 +31,8 @@ _MERGED_AT_ONCE = 10_000
 _IDS = pa.large_list(pa.uint32())
 
 # Byte-level BPE writes a visible byte as itself, and the others, in order, as the characters from 256 on.
-_VISIBLE_FORMS = {byte: 256 + no for no, byte in enumerate([*range(33), *range(127, 161), 173])}
+_INVISIBLE = [*range(33), *range(127, 161), 173]
+_VISIBLE_FORMS = [256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)]
 _LATIN_WORD = re.compile(" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+")
 
 _SPACE_MARK = "\u2581"
@@ -109,7 +110,10 @@ class Tokenizer(ABC):
     def ids_of(self, pre_tokens: pa.Array) -> pa.Array:
         """The list of ids of each of these distinct pre-tokens."""
         known, known_ids = self._remembered
-        places = pc.index_in(pre_tokens, known).fill_null(-1).to_numpy(zero_copy_only=False, writable=True)
+        # Looking the many up among the few keeps the hash table small.
+        matches = pc.index_in(known, pre_tokens).fill_null(-1).to_numpy()
+        places = np.full(len(pre_tokens), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
         new = pre_tokens.filter(places < 0)
         places[places < 0] = len(known) + np.arange(len(new))
 
