@@ -55,6 +55,12 @@ def test_watching_again_with_nothing_new_changes_nothing(spark, sample, tmp_path
     assert [batch.name for batch in tmp_path.glob("eras/changes/*")] == ["batch_id=0"]
 
 
+def test_an_update_refuses_to_start_from_a_folder_without_a_conversion(spark, tmp_path):
+    folders = ["--source", str(tmp_path), "--state", str(tmp_path / "state"), "--start-from", str(tmp_path)]
+    with pytest.raises(ValueError, match="no complete conversion"):
+        main(["update", *folders], spark)
+
+
 def test_a_missing_argument_is_a_usage_error():
     with pytest.raises(SystemExit, match="2"):
         main(["convert", "--source", "somewhere"])
