@@ -40,12 +40,13 @@ def read_resources(spark: SparkSession, folder: str, output: str | None = None)
 
 def reference_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The join key and the written form of every link to a patient, visit or site."""
-    return link_keys(resource_texts(Deliveries.open(spark, folder)))
+    return link_keys(resource_texts(Deliveries.open(spark, folder), keep_digits=False))
 
 
 def resolve_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The source and standard concept of every fact's code, whether or not the fact can load."""
-    facts = stage(extract_codes(resource_texts(Deliveries.open(spark, folder))).drop("resource_id"), "codes")
+    texts = resource_texts(Deliveries.open(spark, folder), keep_digits=False)
+    facts = stage(extract_codes(texts).drop("resource_id"), "codes")
     in_use = facts.selectExpr("vocabulary_id", "source_value AS concept_code").distinct()
     return codes.resolve_codes(facts, codes.code_map_for(in_use, Database(spark, folder))).select(
         *LOAD_ORDER, "resource_type", "code_system", "source_value", "vocabulary_id", *codes.RESOLUTION

@@ -55,19 +55,22 @@ def line_texts(lines: DataFrame, *keep: str) -> DataFrame:
     return filled.selectExpr("file_path", "line_no AS pos", "line_text AS json", *keep)
 
 
-def file_texts(files: DataFrame) -> DataFrame:
+def file_texts(files: DataFrame, keep_digits: bool = True) -> DataFrame:
     """(file_path, pos, json) for each entry of a Bundle file, and for any other file as a whole.
 
     Only the outer Bundle is opened. An entry without a resource gives no row but keeps its place. Entries
-    lose their spacing but nothing of their value: every number keeps its digits.
+    lose their spacing but nothing of their value: every number keeps its digits. A job that reads numbers
+    only as doubles can do without `keep_digits`, which spares a pass over the text.
     """
     members = {"resourceType": "string", "entry": "array<struct<resource: string>>"}
     # One entry that is no object voids the typed array, and must not take the others with it.
     entries = "from_json(sealed, 'entry array<string>').entry"
     one_by_one = f"transform({entries}, entry -> from_json(entry, 'resource string').resource)"
-    opened = f"transform(coalesce(doc.entry.resource, {one_by_one}), text -> {unseal_numbers('text')})"
+    body, opened = "body", f"coalesce(doc.entry.resource, {one_by_one})"
+    if keep_digits:
+        body, opened = seal_numbers(body), f"transform({opened}, text -> {unseal_numbers('text')})"
     contents = f"if(doc.resourceType = 'Bundle', {opened}, array(body))"
-    sealed = files.selectExpr("file_path", "body", f"explode(array({seal_numbers('body')})) AS sealed")
+    sealed = files.selectExpr("file_path", "body", f"explode(array({body})) AS sealed")
     return (
         parse_objects(sealed, "sealed", members)
         .selectExpr("file_path", f"posexplode({contents}) AS (index, json)")
@@ -76,9 +79,9 @@ def file_texts(files: DataFrame) -> DataFrame:
     )
 
 
-def resource_texts(deliveries: Deliveries) -> DataFrame:
+def resource_texts(deliveries: Deliveries, keep_digits: bool = True) -> DataFrame:
     """(file_path, pos, json) for everything delivered, however it was packed."""
-    texts = line_texts(deliveries.lines).union(file_texts(deliveries.source_files))
+    texts = line_texts(deliveries.lines).union(file_texts(deliveries.source_files, keep_digits))
     return spread_if_small(texts, LOAD_ORDER)
 
 

@@ -43,7 +43,7 @@ class Conversion:
     @classmethod
     def of(cls, deliveries: Deliveries, vocabulary: Tables, types: Sequence[str] | None = None) -> Conversion:
         """Parse the deliveries, or just their resources of some `types`. This is the only pass over JSON."""
-        records = extract_records(resource_texts(deliveries), types)
+        records = extract_records(resource_texts(deliveries, keep_digits=False), types)
         return cls(stage(records, "records", partition_by=["kind"]), vocabulary)
 
     @cached_property

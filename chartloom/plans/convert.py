@@ -150,8 +150,8 @@ def _write_clinical(conversion: Conversion, output: Database, release: Release)
 def _write_converted(
     deliveries: Deliveries, vocabulary: Tables, output: Database, release: Release
 ) -> Conversion:
-    records = output.write("etl_records", extract_records(resource_texts(deliveries)), split_by=["kind"])
-    conversion = Conversion(records, vocabulary)
+    records = extract_records(resource_texts(deliveries, keep_digits=False))
+    conversion = Conversion(output.write("etl_records", records, split_by=["kind"]), vocabulary)
     entities, concept = conversion.entities, conversion.vocabulary["concept"]
     writes = [
         lambda: _write_clinical(conversion, output, release),

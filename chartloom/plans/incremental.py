@@ -247,7 +247,7 @@ class IncrementalCdm:
             if paths.isEmpty():
                 return False
             news = deliveries.only(paths) if self.files.batches() else deliveries
-            records = stage(extract_records(resource_texts(news)), "records")
+            records = stage(extract_records(resource_texts(news, keep_digits=False)), "records")
             _Update(self._state, self._core_vocabulary, records, None).apply(paths)
         return True
 

@@ -16,7 +16,7 @@ from chartloom.vocabulary.downloads import Downloads
 
 
 def _delivered_facts(spark: SparkSession, folder: str) -> DataFrame:
-    return extract_codes(resource_texts(Deliveries.open(spark, folder)))
+    return extract_codes(resource_texts(Deliveries.open(spark, folder), keep_digits=False))
 
 
 def _topped_up(tables: Database, *names: str) -> dict[str, DataFrame]:
