@@ -6,17 +6,19 @@ of its own nearest pivots, ranks their entries by footrule distance, and reranks
 
 How many files a query must read depends on the data, so it is measured: a bounded sample of the queries is
 answered by brute force, and the depth is chosen at which the wanted share of those answers is reached.
+
+Short files of close pivots share a shelf, to which a vector travels once for all of its files there. A long
+file, or a long queue of queries, is cut into blocks of bounded memory, and each pair of blocks is a tile.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from chartloom.llm.batches import Batches, batch_udf, map_batches
@@ -24,18 +26,20 @@ from chartloom.llm.permutations import (
     as_matrix,
     choose_pivots,
     footrule,
+    invert,
     lengths,
     nearest_pivots,
     row_blocks,
+    shelve,
     unrelated_footrule,
 )
+from chartloom.llm.reranking import FOUND, FOUND_COLUMNS, Leaders, Vectors
 from chartloom.llm.sampling import last_ticket, ticket
 from chartloom.runtime.scratch import stage
 
 _FEWEST_PIVOTS, MAX_PIVOTS = 256, 4096
 _PREFIX = 128
-_FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
-_FOUND_COLUMNS = "query_id bigint, vec_id bigint, score double"
+_BLOCK_BYTES = 64 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -55,19 +59,25 @@ class PermutationIndex:
     def width(self) -> int:
         return self.pivots.shape[1]
 
+    @property
+    def entry_bytes(self) -> int:
+        """What a vector in double precision and its order take in a task."""
+        return 8 * self.width + 2 * self.prefix
+
 
 @dataclass(frozen=True)
 class Effort:
     """How hard a search tries.
 
-    Queries read as many files as hold `reach` of the true neighbours of `sample_size` of them. Of each block
-    of `block_rows` entries, the best `rerank_share` by footrule get their true score, and never under 2k.
+    Queries read as many files as hold `reach` of the true neighbours of `sample_size` of them. Of a file's
+    entries in each block, the best `rerank_share` by footrule get their true score, and never under 2k.
+    A block has about `block_rows` vectors, by default as many as take 64 MB.
     """
 
     reach: float = 0.98
     sample_size: int = 256
     rerank_share: float = 0.1
-    block_rows: int = 8192
+    block_rows: int | None = None
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -110,35 +120,6 @@ def build_index(
     return PermutationIndex(chosen, entries, size, min(postings, len(chosen)))
 
 
-class _Block:
-    """Some vectors in memory."""
-
-    def __init__(self, rows: pa.Table | pa.RecordBatch, width: int):
-        self.ids = rows["vec_id"].to_numpy()
-        self.vectors = as_matrix(rows["embedding"], width)
-
-
-def _reranked(asked: _Block, held: _Block, promise: np.ndarray, depth: int, k: int) -> pa.RecordBatch:
-    """Each query's `k` best by true score, among its `depth` most promising entries and their ties."""
-    is_other = asked.ids[:, None] != held.ids
-    place = max(0, len(held.ids) - depth)
-    bar = np.partition(np.where(is_other, promise, -np.inf), place, axis=1)[:, place, None]
-    query, entry = np.nonzero((promise >= bar) & is_other)
-
-    # Unlike a matrix product, this gives a pair the very same score in whichever block it meets.
-    scores = np.empty(len(query))
-    for pairs in row_blocks(len(query), held.vectors.shape[1]):
-        scores[pairs] = np.einsum("ij,ij->i", asked.vectors[query[pairs]], held.vectors[entry[pairs]])
-    order = np.lexsort((held.ids[entry], -scores, query))
-    query, vec_ids, scores = query[order], held.ids[entry[order]], scores[order]
-
-    is_new = np.ones(len(query), bool)
-    is_new[1:] = (query[1:] != query[:-1]) | (vec_ids[1:] != vec_ids[:-1])
-    query, vec_ids, scores = query[is_new], vec_ids[is_new], scores[is_new]
-    best = np.arange(len(query)) - np.searchsorted(query, query) < k
-    return pa.record_batch([asked.ids[query[best]], vec_ids[best], scores[best]], _FOUND)
-
-
 def _top(found: DataFrame, k: int) -> DataFrame:
     """(query_id, rank, vec_id, score). A pair that was found several times takes one rank."""
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -152,69 +133,98 @@ def _asked(index: PermutationIndex, queries: DataFrame) -> DataFrame:
 def _brute_force(index: PermutationIndex, sample: pa.Table, k: int) -> DataFrame:
     """The true neighbours of a bounded sample of queries, from one pass over the index."""
     width = index.width
-    asked = _Block(sample, width)
+    asked = Vectors.of(sample, width)
 
     def scan(batches: Batches) -> Batches:
+        leaders = Leaders(asked, k)
         for batch in batches:
             for rows in row_blocks(len(batch), len(asked.ids)):
-                held = _Block(batch[rows], width)
-                repeats = len(held.ids) - len(np.unique(held.ids))
-                yield _reranked(asked, held, asked.vectors @ held.vectors.T, 2 * k + repeats, k)
+                held = Vectors.of(batch[rows], width)
+                held = held[held.can_rank(k)]
+                leaders.rerank(np.arange(len(asked.ids)), held, asked.matrix @ held.matrix.T, 2 * k)
+        yield leaders.found()
 
-    return _top(map_batches(index.entries.select("vec_id", "embedding"), scan, _FOUND_COLUMNS), k)
+    return _top(map_batches(index.entries.select("vec_id", "embedding"), scan, FOUND_COLUMNS), k)
 
 
 def _files_to_read(index: PermutationIndex, sample: pa.Table, k: int, reach: float) -> int:
     """How many of its nearest pivots a query must follow to meet the share `reach` of its true neighbours."""
     truth = index.entries.join(F.broadcast(_brute_force(index, sample, k)), "vec_id")
     posted = truth.select("query_id", F.slice("nearest", 1, index.postings))
-    asked = _Block(sample, index.width)
-    places = np.argsort(nearest_pivots(asked.vectors, index.pivots, len(index.pivots)), axis=1)
+    asked = Vectors.of(sample, index.width)
+    places = np.argsort(nearest_pivots(asked.matrix, index.pivots, len(index.pivots)), axis=1)
     places_by_query = dict(zip(asked.ids.tolist(), places, strict=True))
     depths = [places_by_query[query_id][files].min() + 1 for query_id, files in posted.collect()]
     return max(index.postings, int(np.quantile(depths or [0], reach, method="higher")))
 
 
-def _scan_files(index: PermutationIndex, asked: DataFrame, files: int, k: int, effort: Effort) -> DataFrame:
-    """Search the nearest `files` of each query. A long file, or a long queue for one, is cut into blocks."""
-    pivots, prefix, width = len(index.pivots), index.prefix, index.width
-    unrelated = max(unrelated_footrule(prefix, pivots), 1.0)
+def _file_sizes(vectors: DataFrame, pivots: int) -> np.ndarray:
+    """How many of the vectors have each pivot among their `files`. One row per pivot is collected."""
+    sizes = np.zeros(pivots, np.int64)
+    for pivot, count in vectors.select(F.explode("files").alias("pivot")).groupBy("pivot").count().collect():
+        sizes[pivot] = count
+    return sizes
 
-    def search(visitors: pa.Table, entries: pa.Table) -> Iterator[pa.RecordBatch]:
-        held = _Block(entries, width)
-        held_orders, held_lengths = as_matrix(entries["nearest"], prefix, np.int16), lengths(held.vectors)
-        repeats = len(held.ids) - len(np.unique(held.ids))
-        depth = max(2 * k, math.ceil(effort.rerank_share * len(entries))) + repeats
-        for rows in row_blocks(len(visitors), max(len(entries), pivots)):
-            distances = footrule(as_matrix(visitors["nearest"][rows], prefix, np.int16), held_orders, pivots)
-            # The footrule grows like the distance between directions. Lengths turn that into inner products.
-            promise = held_lengths * (1 - (distances / unrelated) ** 2)
-            yield _reranked(_Block(visitors[rows], width), held, promise, depth, k)
 
-    def search_tile(visitors: pa.Table, entries: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(search(visitors, entries) if len(entries) else [], _FOUND)
+def _tiles(
+    index: PermutationIndex, asked: DataFrame, files: int, block_rows: int
+) -> tuple[GroupedData, GroupedData]:
+    """The queries and the entries by tile, each with those of its `files` that lie on the tile's shelf."""
 
     def filed(vectors: DataFrame, count: int) -> DataFrame:
-        orders = f"slice(nearest, 1, {prefix}) AS nearest", f"explode(slice(nearest, 1, {count})) AS pivot"
+        orders = f"slice(nearest, 1, {index.prefix}) AS nearest", f"slice(nearest, 1, {count}) AS files"
         return vectors.selectExpr("vec_id", "embedding", *orders)
 
-    def blocks(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy("pivot").agg(F.ceil(F.count("*") / effort.block_rows).alias(f"{side}_blocks"))
-
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.join(F.broadcast(layout), "pivot").selectExpr(
-            *rows.columns,
-            f"pmod(hash(vec_id), {own}_blocks) AS {own}_block",
-            f"explode(sequence(0L, {other}_blocks - 1)) AS {other}_block",
+    visits = filed(stage(_with_nearest(asked, index.pivots, max(index.prefix, files)), "queries"), files)
+    postings = filed(index.entries, index.postings)
+    posted = _file_sizes(postings, len(index.pivots))
+    shelves = shelve(index.pivots, posted, block_rows)
+    queued = np.minimum(np.bincount(shelves, _file_sizes(visits, len(index.pivots))), visits.count())
+    rows_by_shelf = {"query": queued, "entry": np.bincount(shelves, posted)}
+
+    def shelf_of(pivot: Column) -> Column:
+        return F.lit(shelves)[pivot]
+
+    def blocks(side: str) -> Column:
+        return F.lit(np.ceil(rows_by_shelf[side] / block_rows).astype(np.int32))[F.col("shelf")]
+
+    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
+        return (
+            rows.withColumn("shelf", F.explode(F.array_distinct(F.transform("files", shelf_of))))
+            .where(blocks(other) > 0)
+            .withColumn("files", F.filter("files", lambda pivot: shelf_of(pivot) == F.col("shelf")))
+            .withColumn(f"{own}_block", F.pmod(F.hash("vec_id"), blocks(own)))
+            .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), blocks(other) - 1)))
+            .groupBy("shelf", "query_block", "entry_block")
         )
 
-    visits = filed(stage(_with_nearest(asked, index.pivots, max(prefix, files)), "queries"), files)
-    postings = filed(index.entries, index.postings)
-    layout = stage(blocks(visits, "query").join(blocks(postings, "entry"), "pivot"), "file-sizes")
-    tile = ("pivot", "query_block", "entry_block")
-    queues = tiled(visits, "query", "entry").groupBy(*tile)
-    met = queues.cogroup(tiled(postings, "entry", "query").groupBy(*tile))
-    return _top(met.applyInArrow(search_tile, _FOUND_COLUMNS), k)
+    return tiled(visits, "query", "entry"), tiled(postings, "entry", "query")
+
+
+def _scan_files(index: PermutationIndex, asked: DataFrame, files: int, k: int, effort: Effort) -> DataFrame:
+    """Search the nearest `files` of each query. A tile passes on only each query's `k` best."""
+    pivots, prefix, width = len(index.pivots), index.prefix, index.width
+    unrelated = max(unrelated_footrule(prefix, pivots), 1.0)
+
+    def search(visitors: pa.Table, entries: pa.Table) -> pa.Table:
+        if not len(visitors) or not len(entries):
+            return FOUND.empty_table()
+        entries = entries.filter(Vectors.of(entries, width).can_rank(k))
+        shelved, leaders = Vectors.of(entries, width), Leaders(Vectors.of(visitors, width), k)
+        asked_orders, orders = (as_matrix(side["nearest"], prefix, np.int16) for side in (visitors, entries))
+        queues, postings = invert(visitors["files"]), invert(entries["files"])
+        for pivot in queues.keys() & postings.keys():
+            queue, held, held_orders = queues[pivot], shelved[postings[pivot]], orders[postings[pivot]]
+            held_lengths = lengths(held.matrix)
+            depth = max(2 * k, math.ceil(effort.rerank_share * len(held.ids)))
+            for rows in row_blocks(len(queue), max(len(held.ids), pivots)):
+                distances = footrule(asked_orders[queue[rows]], held_orders, pivots)
+                # The footrule grows like the distance between directions. Lengths make that an inner product.
+                leaders.rerank(queue[rows], held, held_lengths * (1 - (distances / unrelated) ** 2), depth)
+        return pa.table(leaders.found())
+
+    visits, postings = _tiles(index, asked, files, effort.block_rows or _BLOCK_BYTES // index.entry_bytes)
+    return _top(visits.cogroup(postings).applyInArrow(search, FOUND_COLUMNS), k)
 
 
 def search_index(

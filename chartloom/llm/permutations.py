@@ -17,9 +17,9 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int, kind: type = np.flo
     return matrix
 
 
-def row_blocks(rows: int, width: int) -> list[slice]:
-    """Runs of rows for which a matrix with `width` columns stays within a few megabytes."""
-    step = max(1, _CELLS_AT_ONCE // max(width, 1))
+def row_blocks(rows: int, width: int, cells: int = _CELLS_AT_ONCE) -> list[slice]:
+    """Runs of rows for which a matrix with `width` columns stays within `cells`, or a few megabytes."""
+    step = max(1, cells // max(width, 1))
     return [slice(start, start + step) for start in range(0, rows, step)]
 
 
@@ -50,6 +50,36 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, count: int) -> np.nd
     return nearest
 
 
+def shelve(pivots: np.ndarray, sizes: np.ndarray, capacity: int) -> np.ndarray:
+    """A shelf number for each pivot, such that close pivots share a shelf while their `sizes` fit on it.
+
+    A pivot that is too large for any shelf gets one to itself.
+    """
+    shelves = np.full(len(pivots), -1, np.int32)
+    for first in np.argsort(-sizes, kind="stable"):
+        if shelves[first] >= 0:
+            continue
+        shelf, room, closeness, pivot = shelves.max() + 1, capacity, np.zeros(len(pivots)), first
+        while True:
+            shelves[pivot], room = shelf, room - sizes[pivot]
+            fitting = np.flatnonzero((shelves < 0) & (sizes <= room))
+            if not len(fitting):
+                break
+            closeness += pivots @ pivots[pivot]
+            pivot = fitting[closeness[fitting].argmax()]
+    return shelves
+
+
+def invert(lists: pa.ChunkedArray) -> dict[int, np.ndarray]:
+    """For each pivot in a column of lists of pivots, the rows that name it."""
+    lists = lists.combine_chunks()
+    pivots = lists.flatten().to_numpy()
+    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    order = np.argsort(pivots, kind="stable")
+    named, starts = np.unique(pivots[order], return_index=True)
+    return dict(zip(named.tolist(), np.split(rows[order], starts)[1:], strict=True))
+
+
 def footrule(left: np.ndarray, right: np.ndarray, pivots: int) -> np.ndarray:
     """Spearman's footrule between each left and each right order: by how many places the pivots move in all.
 
@@ -63,7 +93,7 @@ def footrule(left: np.ndarray, right: np.ndarray, pivots: int) -> np.ndarray:
     for place in range(prefix):
         weights -= weights > prefix - place
         shared += weights.take(right[:, place], axis=0)
-    return prefix * (prefix + 1) - 2 * shared.T
+    return prefix * (prefix + 1) - 2 * np.ascontiguousarray(shared.T)
 
 
 def unrelated_footrule(prefix: int, pivots: int) -> float:

@@ -11,7 +11,8 @@ import pytest
 
 from chartloom.llm import queries
 from chartloom.llm.neighbours import Effort, build_index, measure_recall, search_index
-from chartloom.llm.permutations import footrule
+from chartloom.llm.permutations import footrule, shelve
+from chartloom.llm.reranking import Vectors
 from tests.llm.corpus import with_clashes
 from tests.support import tuples
 
@@ -52,6 +53,28 @@ def test_the_footrule_sums_how_far_each_pivot_moves():
     assert footrule(left, right, 12).tolist() == expected
 
 
+def test_close_pivots_share_a_shelf_and_a_long_file_has_its_own():
+    angles = np.radians([0, 180, 10, 170, 5])
+    pivots = np.stack([np.cos(angles), np.sin(angles)], axis=1)
+    assert shelve(pivots, np.array([5, 5, 5, 5, 30]), capacity=10).tolist() == [1, 2, 1, 2, 0]
+
+
+def test_of_equal_vectors_only_the_smallest_ids_can_rank():
+    ids = np.array([9, 3, 3, 7, 5, 8])
+    vectors = Vectors(ids, np.array([[1.0, 2.0]] * 5 + [[2.0, 1.0]]))
+    assert sorted(ids[vectors.can_rank(2)]) == [3, 5, 7, 8]
+
+
+@pytest.mark.parametrize("block_rows", [None, 40])
+def test_copies_of_a_query_are_found_smallest_id_first(spark, block_rows):
+    table = embeddings(spark, [(no, [3.0, 4.0] if no % 2 == 0 else [no / 300, -1.0]) for no in range(300)])
+    asked = table.where("vec_id IN (2, 200)")
+    found = search_index(build_index(table), asked, 3, Effort(block_rows=block_rows))
+    assert tuples(found, "query_id", "rank", "vec_id") == [
+        (2, 1, 0), (2, 2, 4), (2, 3, 6), (200, 1, 0), (200, 2, 2), (200, 3, 4)
+    ]
+
+
 def test_recall_on_the_sample_embeddings(spark, sample, sample_sql):
     vectors = dict(
         tuples(sample_sql.run("SELECT vec_id, embedding FROM embeddings WHERE embedding NOT NULL"))
