@@ -63,9 +63,11 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder)
     rule_no = translate("kind", {rule.kind: no for no, rule in enumerate(RULES)})
     finding = f"struct(start, {rule_no} AS rule_no, kind, is_weak, concat_ws(':', kind, start, end) AS span)"
-    found = find_secrets(docs).groupBy("doc_id").agg(*exprs(f"sort_array(collect_list({finding})) AS found"))
-    listed = docs.select("doc_id").join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left")
-    return listed.select(docs["doc_id"], *exprs("coalesce(found, array()) AS found")).selectExpr(
+    by_text = find_secrets(docs).groupBy("doc_id", "text_hash")
+    found = by_text.agg(*exprs(f"sort_array(collect_list({finding})) AS found"))
+    texts = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash")
+    listed = texts.join(found, [texts[key].eqNullSafe(found[key]) for key in texts.columns], "left")
+    return listed.select(texts["doc_id"], *exprs("coalesce(found, array()) AS found")).selectExpr(
         "doc_id",
         *(
             f"bigint(size(filter(found, f -> f.kind = '{rule.kind}'))) AS n_{rule.kind}"

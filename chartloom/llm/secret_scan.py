@@ -163,15 +163,17 @@ def _with_partners(parts: DataFrame, reach: int) -> DataFrame:
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = 200) -> DataFrame:
-    """(doc_id, kind, role, start, end, is_weak, linked_to): a row per finding, in code points from 0.
+    """A row (doc_id, text_hash, kind, role, start, end, is_weak, linked_to) per finding.
 
-    `end` is exclusive, and `linked_to` lists the roles of the complementary parts at most `reach` characters
-    away in the same scope. Sure findings are always reported. Weak ones are if they are linked, and do not
-    merely repeat a sure one. Findings of different kinds may overlap or start at the same place.
+    Places are code points from 0, `end` is exclusive, and `linked_to` lists the roles of the complementary
+    parts at most `reach` characters away in the same scope. Sure findings are always reported. Weak ones are
+    if they are linked, and do not merely repeat a sure one. Findings of different kinds may overlap or start
+    at the same place. `text_hash` is the text's `xxhash64`, which tells apart texts with one id or none.
 
     Texts of any length are searched whole. Null and empty texts have no findings, nor has an empty table.
     A repeated row gives its findings once, and a null id is reported as null. Other columns are ignored.
     """
     parts = stage(_candidates(docs, rules), "credential-parts")
     reported = _with_partners(parts, reach).where("NOT is_weak OR (size(linked_to) > 0 AND NOT is_covered)")
-    return reported.select("doc_id", "kind", "role", "start", "end", "is_weak", "linked_to")
+    finding = ("kind", "role", "start", "end", "is_weak", "linked_to")
+    return reported.select("doc_id", "scope.text_hash", *finding)

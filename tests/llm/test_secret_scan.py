@@ -56,6 +56,15 @@ def test_sure_findings_equal_those_of_plain_patterns(spark, tmp_path, sample_sql
         assert set(expected[no][1]) <= set(spans.split(",")) and bool(spans) == any(counts)
 
 
+def test_texts_that_share_an_id_or_have_none_keep_their_own_findings(spark, tmp_path):
+    rows = [(no, text) for no in (None, 1) for text in (ACCESS, f"see {ACCESS}", "clean", None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    report = queries.secret_spans(spark, str(tmp_path))
+    assert tuples(report, "doc_id", "spans") == [
+        (no, spans) for no in (None, 1) for spans in ("", "", "access:0:20", "access:4:24")
+    ]
+
+
 def test_weak_candidates_need_a_complementary_part_nearby_in_their_scope(spark):
     cases = {
         f"🙂 {ACCESS} and {BARE}": [("access", ACCESS), ("bare_key", BARE)],
