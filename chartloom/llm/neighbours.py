@@ -6,6 +6,8 @@ of its own nearest pivots, ranks their entries by footrule distance, and reranks
 
 How many files a query must read depends on the data, so it is measured: a bounded sample of the queries is
 answered by brute force, and the depth is chosen at which the wanted share of those answers is reached.
+The result is held against the same answers. If the footrule has lost too many of them, the search is done
+again without it, by the true score of every entry in the files that are read.
 
 Short files of close pivots share a shelf, to which a vector travels once for all of its files there. A long
 file, or a long queue of queries, is cut into blocks of bounded memory, and each pair of blocks is a tile.
@@ -14,7 +16,7 @@ file, or a long queue of queries, is cut into blocks of bounded memory, and each
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,7 @@ from chartloom.runtime.scratch import stage
 
 _FEWEST_PIVOTS, MAX_PIVOTS = 256, 4096
 _PREFIX = 128
+_ALIKE_COSINE = 0.9
 _BLOCK_BYTES = 64 * 1024 * 1024
 
 
@@ -71,6 +74,7 @@ class Effort:
 
     Queries read as many files as hold `reach` of the true neighbours of `sample_size` of them. Of a file's
     entries in each block, the best `rerank_share` by footrule get their true score, and never under 2k.
+    Unless that finds safely over `recall` of the sample's true neighbours, the share is raised to 1.
     A block has about `block_rows` vectors, by default as many as take 64 MB.
     """
 
@@ -78,6 +82,7 @@ class Effort:
     sample_size: int = 256
     rerank_share: float = 0.1
     block_rows: int | None = None
+    recall: float = 0.95
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -147,10 +152,10 @@ def _brute_force(index: PermutationIndex, sample: pa.Table, k: int) -> DataFrame
     return _top(map_batches(index.entries.select("vec_id", "embedding"), scan, FOUND_COLUMNS), k)
 
 
-def _files_to_read(index: PermutationIndex, sample: pa.Table, k: int, reach: float) -> int:
+def _files_to_read(index: PermutationIndex, sample: pa.Table, truth: DataFrame, reach: float) -> int:
     """How many of its nearest pivots a query must follow to meet the share `reach` of its true neighbours."""
-    truth = index.entries.join(F.broadcast(_brute_force(index, sample, k)), "vec_id")
-    posted = truth.select("query_id", F.slice("nearest", 1, index.postings))
+    neighbours = index.entries.join(F.broadcast(truth), "vec_id")
+    posted = neighbours.select("query_id", F.slice("nearest", 1, index.postings))
     asked = Vectors.of(sample, index.width)
     places = np.argsort(nearest_pivots(asked.matrix, index.pivots, len(index.pivots)), axis=1)
     places_by_query = dict(zip(asked.ids.tolist(), places, strict=True))
@@ -158,6 +163,14 @@ def _files_to_read(index: PermutationIndex, sample: pa.Table, k: int, reach: flo
     return max(index.postings, int(np.quantile(depths or [0], reach, method="higher")))
 
 
+def _assured_recall(truth: DataFrame, found: DataFrame) -> float:
+    """The mean recall of the sampled queries less three standard errors, which all queries should reach."""
+    pair = ["query_id", "vec_id"]
+    hits = found.join(F.broadcast(truth), pair, "left_semi").selectExpr(*pair, "true AS is_hit")
+    recalls = truth.join(hits, pair, "left").groupBy("query_id").agg(F.expr("count(is_hit) / count(*) AS r"))
+    return recalls.selectExpr("coalesce(avg(r) - 3 * stddev_pop(r) / sqrt(count(*)), 1)").first()[0]
+
+
 def _file_sizes(vectors: DataFrame, pivots: int) -> np.ndarray:
     """How many of the vectors have each pivot among their `files`. One row per pivot is collected."""
     sizes = np.zeros(pivots, np.int64)
@@ -206,11 +219,16 @@ def _scan_files(index: PermutationIndex, asked: DataFrame, files: int, k: int, e
     pivots, prefix, width = len(index.pivots), index.prefix, index.width
     unrelated = max(unrelated_footrule(prefix, pivots), 1.0)
 
+    def true_scores(queries: np.ndarray, held: Vectors) -> np.ndarray:
+        # A product that overflows to NaN comes first, as it does in Spark's order.
+        return np.fmin(queries @ held.matrix.T, np.inf)
+
     def search(visitors: pa.Table, entries: pa.Table) -> pa.Table:
         if not len(visitors) or not len(entries):
             return FOUND.empty_table()
         entries = entries.filter(Vectors.of(entries, width).can_rank(k))
-        shelved, leaders = Vectors.of(entries, width), Leaders(Vectors.of(visitors, width), k)
+        shelved, visiting = Vectors.of(entries, width), Vectors.of(visitors, width)
+        leaders = Leaders(visiting, k)
         asked_orders, orders = (as_matrix(side["nearest"], prefix, np.int16) for side in (visitors, entries))
         queues, postings = invert(visitors["files"]), invert(entries["files"])
         for pivot in queues.keys() & postings.keys():
@@ -218,9 +236,15 @@ def _scan_files(index: PermutationIndex, asked: DataFrame, files: int, k: int, e
             held_lengths = lengths(held.matrix)
             depth = max(2 * k, math.ceil(effort.rerank_share * len(held.ids)))
             for rows in row_blocks(len(queue), max(len(held.ids), pivots)):
-                distances = footrule(asked_orders[queue[rows]], held_orders, pivots)
-                # The footrule grows like the distance between directions. Lengths make that an inner product.
-                leaders.rerank(queue[rows], held, held_lengths * (1 - (distances / unrelated) ** 2), depth)
+                waiting = queue[rows]
+                if depth < len(held.ids):
+                    # The footrule grows like the distance between directions. Lengths make that a score.
+                    cosines = 1 - (footrule(asked_orders[waiting], held_orders, pivots) / unrelated) ** 2
+                    # It cannot rank a crowd of entries that all see the pivots much as the query does.
+                    in_crowd = np.count_nonzero(cosines >= _ALIKE_COSINE, axis=1) > k
+                    leaders.rerank(waiting[~in_crowd], held, held_lengths * cosines[~in_crowd], depth)
+                    waiting = waiting[in_crowd]
+                leaders.rerank(waiting, held, true_scores(visiting.matrix[waiting], held), 2 * k)
         return pa.table(leaders.found())
 
     visits, postings = _tiles(index, asked, files, effort.block_rows or _BLOCK_BYTES // index.entry_bytes)
@@ -233,7 +257,7 @@ def search_index(
     """(query_id, rank, vec_id, score): for each row of (vec_id, embedding), the `k` best other entries found.
 
     The score is the inner product of the vectors as given, in double precision; ties go to the smaller id.
-    A query whose files hold fewer than `k` entries reads all files, so it gets `k` rows or all there are.
+    A query whose files hold fewer than `k` entries scores all files, so it gets `k` rows or all there are.
 
     Rows with a null id, and vectors that are null, empty, zero or hold a null or non-finite number, take no
     part. A repeated row counts once. Other columns are ignored, and without vectors there are no rows.
@@ -242,15 +266,20 @@ def search_index(
     asked = _asked(index, queries)
     if not index.size:
         return asked.limit(0).selectExpr("vec_id AS query_id", "1 AS rank", "vec_id", "0D AS score")
-    files = _files_to_read(index, _sample(asked, effort.sample_size, asked.count()), k, effort.reach)
+    sample = _sample(asked, effort.sample_size, asked.count())
+    truth = stage(_brute_force(index, sample, k), "true-neighbours")
+    files = _files_to_read(index, sample, truth, effort.reach)
+    in_full = replace(effort, rerank_share=1.0)
     found = stage(_scan_files(index, asked, files, k, effort), "neighbours")
+    if effort.rerank_share < 1 and _assured_recall(truth, found) < effort.recall:
+        found = stage(_scan_files(index, asked, files, k, in_full), "neighbours")
 
     served = found.where(f"rank = {min(k, index.size)}").selectExpr("query_id AS vec_id")
     starved = stage(asked.join(served, "vec_id", "left_anti"), "starved-queries")
     if starved.isEmpty():
         return found
     others = found.join(starved.selectExpr("vec_id AS query_id"), "query_id", "left_anti")
-    return others.union(_scan_files(index, starved, len(index.pivots), k, effort))
+    return others.union(_scan_files(index, starved, len(index.pivots), k, in_full))
 
 
 def measure_recall(

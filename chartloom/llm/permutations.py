@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 _REFINEMENTS = 4
+_NEAR_COPY_COSINE = 0.99
 _CELLS_AT_ONCE = 2**20
 
 
@@ -29,17 +30,30 @@ def lengths(vectors: np.ndarray) -> np.ndarray:
     return scale * np.linalg.norm(vectors / scale[:, None], axis=1)
 
 
+def _apart(directions: np.ndarray, count: int) -> np.ndarray:
+    """The first `count` of some unit vectors, passing over near copies of those taken before."""
+    taken, size = np.empty_like(directions[:count]), 0
+    for direction in directions:
+        if size < count and (taken[:size] @ direction < _NEAR_COPY_COSINE).all():
+            taken[size] = direction
+            size += 1
+    return taken[:size]
+
+
 def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
-    """At most `count` unit vectors that follow the sample's directions, by spherical k-means."""
+    """At most `count` unit vectors that follow the sample's directions, by spherical k-means.
+
+    Near copies share a pivot. Several would move as one block in every order, and swamp the footrule.
+    """
     directions = np.random.default_rng(0).permutation(np.unique(sample / lengths(sample)[:, None], axis=0))
-    pivots = directions[:count].copy()
+    pivots = _apart(directions, count)
     for _ in range(_REFINEMENTS):
         sums = np.zeros_like(pivots)
         for block in row_blocks(len(directions), len(pivots)):
             np.add.at(sums, (directions[block] @ pivots.T).argmax(axis=1), directions[block])
         moved = sums.any(axis=1)
         pivots[moved] = sums[moved] / lengths(sums[moved])[:, None]
-    return pivots
+    return _apart(pivots, count)
 
 
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:

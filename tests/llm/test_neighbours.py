@@ -11,7 +11,7 @@ import pytest
 
 from chartloom.llm import queries
 from chartloom.llm.neighbours import Effort, build_index, measure_recall, search_index
-from chartloom.llm.permutations import footrule, shelve
+from chartloom.llm.permutations import choose_pivots, footrule, shelve
 from chartloom.llm.reranking import Vectors
 from tests.llm.corpus import with_clashes
 from tests.support import tuples
@@ -25,6 +25,14 @@ def embeddings(spark, rows):
     return spark.createDataFrame(table).coalesce(3)
 
 
+def with_near_copies(rows, every, spread):
+    """Unit vectors in all directions, but for one in `every`, which lies within about `spread` of one."""
+    chance = np.random.default_rng(2)
+    matrix = chance.normal(size=(rows, 64))
+    matrix[::every] = matrix[0] + spread * chance.normal(size=matrix[::every].shape)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def checked_recall(found, vectors, k):
     """Recall against brute force, after asserting full, ordered answers with true scores."""
     answers = defaultdict(list)
@@ -59,6 +67,12 @@ def test_close_pivots_share_a_shelf_and_a_long_file_has_its_own():
     assert shelve(pivots, np.array([5, 5, 5, 5, 30]), capacity=10).tolist() == [1, 2, 1, 2, 0]
 
 
+def test_near_copies_share_one_pivot():
+    sample = with_near_copies(2048, every=3, spread=0.01)
+    pivots = choose_pivots(sample, 256)
+    assert len(pivots) == 256 and np.count_nonzero(pivots @ sample[0] > 0.99) == 1
+
+
 def test_of_equal_vectors_only_the_smallest_ids_can_rank():
     ids = np.array([9, 3, 3, 7, 5, 8])
     vectors = Vectors(ids, np.array([[1.0, 2.0]] * 5 + [[2.0, 1.0]]))
@@ -95,6 +109,21 @@ def test_recall_with_clusters_uneven_lengths_and_a_hot_vector_in_small_tiles(spa
     assert recall >= 0.9 and measure_recall(index, asked, found, 10) == pytest.approx(recall)
 
 
+@pytest.mark.parametrize("spread", [0.001, 0.3])
+def test_recall_when_a_third_of_the_vectors_are_near_copies(spark, spread):
+    vectors = dict(enumerate(with_near_copies(21000, every=3, spread=spread).tolist()))
+    table = embeddings(spark, vectors.items())
+    found = search_index(build_index(table), table.where("vec_id % 20 = 0"), 20)
+    assert checked_recall(found, vectors, 20) >= 0.95
+
+
+def test_near_copies_find_their_true_neighbours_without_a_second_search(spark):
+    vectors = dict(enumerate(with_near_copies(4000, every=20, spread=0.01).tolist()))
+    table = embeddings(spark, vectors.items())
+    found = search_index(build_index(table, pivots=32), table.where("vec_id % 20 = 0"), 5, Effort(recall=0))
+    assert checked_recall(found, vectors, 5) == 1
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     sound = [
         (0, [1.0, 0.0]), (4, [2.0, 1.0]), (4, [2.0, 1.0]), (3, [2.0, -1.0]), (2, [-1.0]), (1, [0.0, 5.0])
