@@ -137,28 +137,33 @@ def _candidates(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def _with_partners(parts: DataFrame, reach: int) -> DataFrame:
     """Each part with the roles that complement it within `reach`, and whether a sure finding covers it.
 
-    This is an interval join on stretches of `reach` characters. Parts of one kind do not overlap, so a
-    stretch holds a bounded number of them, and a scope full of matches costs no more than in proportion.
+    A part's `place` counts only the characters before it that lie in no part, so a long value separates
+    nothing. The nearest part of each role on either side is found by a sweep over the parts' edges, so a
+    scope full of matches costs no more than sorting them. Parts that overlap are no partners.
     """
+    by_start = "PARTITION BY scope ORDER BY start"
+    covered_to = f"max(end) OVER ({by_start} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    edges = (
+        parts.selectExpr(
+            "*",
+            f"greatest(start - {covered_to}, 0) AS gap",
+            f"end <= max(if(is_weak, -1, end)) OVER ({by_start}) AS is_covered",
+        )
+        .selectExpr("*", f"sum(gap) OVER ({by_start}) AS place")
+        .selectExpr("*", "stack(2, start, true, end, false) AS (edge, opens)")
+    )
 
-    def in_stretches(first: str, last: str) -> DataFrame:
-        stretches = f"sequence(({first}) div {reach}, ({last}) div {reach})"
-        return parts.selectExpr("*", f"explode({stretches}) AS stretch")
+    def linked(role: str) -> str:
+        sweep = "OVER (PARTITION BY scope ORDER BY edge {0}, opens {0})".format
+        before = f"max(if(role = '{role}' AND NOT opens, place, NULL)) {sweep('ASC')}"
+        after = f"min(if(role = '{role}' AND opens, place, NULL)) {sweep('DESC')}"
+        is_near = f"if(opens, place - {before}, {after} - place) <= {reach}"
+        return f"if((role = '{SECRET}') <> {role == SECRET} AND {is_near}, '{role}', NULL)"
 
-    other = "struct(role, is_weak, start, end) AS other"
-    others = in_stretches("start", "end").selectExpr("scope", "stretch", other)
-    is_near = f"greatest(other.start - end, start - other.end) BETWEEN 0 AND {reach}"
-    complements = f"(role = '{SECRET}') <> (other.role = '{SECRET}') AND {is_near}"
     return (
-        in_stretches(f"start - {reach}", f"end + {reach}")
-        .join(others, ["scope", "stretch"])
-        .groupBy(*parts.columns)
-        .agg(
-            *exprs(
-                f"sort_array(collect_set(if({complements}, other.role, NULL))) AS linked_to",
-                "any(NOT other.is_weak AND other.start <= start AND end <= other.end) AS is_covered",
-            )
-        )
+        edges.selectExpr("*", f"array({', '.join(map(linked, (IDENTIFIER, SECRET, ENDPOINT)))}) AS roles")
+        .groupBy(*parts.columns, "is_covered")
+        .agg(*exprs("sort_array(array_distinct(array_compact(flatten(collect_list(roles))))) AS linked_to"))
     )
 
 
@@ -166,9 +171,10 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = 20
     """A row (doc_id, text_hash, kind, role, start, end, is_weak, linked_to) per finding.
 
     Places are code points from 0, `end` is exclusive, and `linked_to` lists the roles of the complementary
-    parts at most `reach` characters away in the same scope. Sure findings are always reported. Weak ones are
-    if they are linked, and do not merely repeat a sure one. Findings of different kinds may overlap or start
-    at the same place. `text_hash` is the text's `xxhash64`, which tells apart texts with one id or none.
+    parts at most `reach` characters away in the same scope, not counting those of the parts in between.
+    Sure findings are always reported. Weak ones are if they are linked, and do not merely repeat a sure one.
+    Findings of different kinds may overlap or start at the same place. `text_hash` is the text's `xxhash64`,
+    which tells apart texts with one id or none.
 
     Texts of any length are searched whole. Null and empty texts have no findings, nor has an empty table.
     A repeated row gives its findings once, and a null id is reported as null. Other columns are ignored.

@@ -89,3 +89,20 @@ def test_weak_candidates_need_a_complementary_part_nearby_in_their_scope(spark):
     for no, start, end, kind in tuples(findings, "doc_id", "start", "end", "kind"):
         found[no].append((kind, texts[no][start:end]))
     assert {text: found[no] for no, text in enumerate(texts)} == cases
+
+
+def test_long_values_between_the_parts_of_a_credential_do_not_separate_them(spark):
+    # These keys and tokens are made up for the test.
+    token = "aws_session_token=" + "Zz9/" * 100
+    lines = [f"aws_access_key_id={ACCESS}", token, f"aws_secret_access_key={BARE}"]
+    texts = [
+        "\n".join(lines),
+        "\n".join(reversed(lines)),
+        "\n".join([lines[0], *[token] * 5, lines[2]]),
+        f"user=tess token={'a' * 5000}{' ' * 189}pwd=1234",
+        f"user=tess token={'a' * 5000}{' ' * 190}pwd=1234",
+        "\n\n".join(lines),
+    ]
+    passwords = find_secrets(documents(spark, enumerate(texts))).where("kind = 'password'")
+    found = {p.doc_id: (texts[p.doc_id][p.start : p.end], p.linked_to) for p in passwords.collect()}
+    assert found == {no: (value, ["identifier"]) for no, value in enumerate([BARE, BARE, BARE, "1234"])}
