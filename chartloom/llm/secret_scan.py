@@ -42,8 +42,9 @@ def _assigned(names: str, value: str) -> str:
 
 
 _ASSIGNMENT = (":", "=")
-_URL_USER = r"[^\s:/@]{1,128}"
-_URL_PASSWORD = r"[^\s/@]{1,256}"
+# Neither can pass a slash, so none runs beyond the next "://" and the search stays linear without a bound.
+_URL_USER = r"[^\s:/@]++"
+_URL_PASSWORD = r"[^\s/@]++"
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]{1,5})?"
 _BASE64 = "[A-Za-z0-9+/]"
 

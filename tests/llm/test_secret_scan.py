@@ -106,3 +106,15 @@ def test_long_values_between_the_parts_of_a_credential_do_not_separate_them(spar
     passwords = find_secrets(documents(spark, enumerate(texts))).where("kind = 'password'")
     found = {p.doc_id: (texts[p.doc_id][p.start : p.end], p.linked_to) for p in passwords.collect()}
     assert found == {no: (value, ["identifier"]) for no, value in enumerate([BARE, BARE, BARE, "1234"])}
+
+
+def test_users_and_passwords_in_urls_may_have_any_length(spark):
+    # These users and passwords are made up for the test.
+    logins = [("tess", "Z" * 257), ("t" * 129, "n0t-real"), ("t" * 50_000, "Zz9." * 50_000)]
+    texts = [f"https://{user}:{password}@pkg.example/simple" for user, password in logins]
+    found = defaultdict(list)
+    findings = find_secrets(documents(spark, enumerate(texts)))
+    for no, start, end, kind in tuples(findings, "doc_id", "start", "end", "kind"):
+        found[no].append((kind, texts[no][start:end]))
+    for no, (user, password) in enumerate(logins):
+        assert found[no] == [("url_user", user), ("url_password", password), ("url_host", "pkg.example")]
