@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chartloom.functions.literals import translate
+from chartloom.functions.literals import literal, translate
 from chartloom.llm import settings
+from chartloom.llm.collocations import frequent_phrases, score_collocations, strongest
 from chartloom.llm.exact_dedup import find_copies
 from chartloom.llm.language import identify_languages, learn_languages
 from chartloom.llm.mixing import mix_sources
@@ -14,9 +16,13 @@ from chartloom.llm.packing import cut_documents, place_pieces, with_checksums
 from chartloom.llm.secret_scan import RULES, find_secrets
 from chartloom.llm.sharding import assign_shards
 from chartloom.llm.simhash import find_near_copies
+from chartloom.llm.substring_dedup import remove_repeats
+from chartloom.llm.text import single_spaced, text_or_empty
 from chartloom.llm.token_counts import count_tokens
 from chartloom.llm.tokenizer import load_tokenizer
+from chartloom.llm.whitening import Whitening, on_grid
 from chartloom.operators.frames import exprs
+from chartloom.runtime.scratch import stage
 from chartloom.sources.database import Database
 
 
@@ -108,3 +114,41 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         "int(NULL) AS grown_shard",
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the words it loses to passages of earlier ones, and a digest of those it keeps."""
+    shortened = remove_repeats(_documents(spark, folder).select("doc_id", "text"), settings.PASSAGE_WINDOWS)
+    n_kept = "octet_length(kept) - octet_length(replace(kept, ' ', '')) + int(kept <> '')"
+    return shortened.select(
+        "doc_id",
+        single_spaced(text_or_empty()).alias("kept"),
+        F.expr("aggregate(removed_spans, 0L, (n, span) -> n + span.stop - span.start) AS n_removed"),
+    ).selectExpr("doc_id", f"n_removed + {n_kept} AS n_words", "n_removed", "sha2(kept, 256) AS kept_sha256")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's strongest phrases, with their count a, those of their parts l and r, and all words n."""
+    scored = score_collocations(frequent_phrases(_documents(spark, folder), settings.PHRASE_MINING))
+    counts = ("count AS a", "left_count AS l", "right_count AS r", "words AS n")
+    top = strongest(scored, settings.PHRASES_PER_LANGUAGE)
+    return top.selectExpr("lang", "bigint(rank) AS rank", "phrase", *counts, "score")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four leading components of the distinct ones; null on one without variance."""
+    points = on_grid(Database(spark, folder)["embeddings"], settings.GRID_STEPS)
+    distinct = stage(points.select("x").distinct(), "distinct-points")
+    model = Whitening.fit(distinct, settings.COMPONENTS)
+    numbers = range(1, min(settings.COMPONENTS, len(model.sums)) + 1)
+    explained = f"CAST(array({', '.join(map(literal, model.explained))}) AS array<double>)"
+    rows = model.transform(points).withColumn("component", F.explode(F.lit(list(numbers)).cast("array<int>")))
+    return rows.selectExpr(
+        "vec_id",
+        "component",
+        f"{model.n}L AS n",
+        "deviation",
+        "get(whitened, component - 1) AS whitened",
+        f"coalesce(get({explained}, component - 1), 0D) AS explained",
+        f"{literal(model.identity_error(distinct))} AS identity_error",
+    )

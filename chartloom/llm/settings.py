@@ -8,7 +8,9 @@ from itertools import cycle, islice
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chartloom.llm.collocations import Mining
 from chartloom.llm.mixing import Recipe, Source
+from chartloom.llm.substring_dedup import Windows
 from chartloom.llm.text import text_or_empty, without_white_space
 
 SHINGLE_WORDS = 4
@@ -26,6 +28,14 @@ SHARDS = 16
 NEIGHBOURS = 20
 QUERY_EVERY = 20
 
+PASSAGE_WINDOWS = Windows(words=50)
+
+PHRASE_MINING = Mining(support=100, max_words=5)
+PHRASES_PER_LANGUAGE = 2000
+
+GRID_STEPS = 256
+COMPONENTS = 4
+
 
 def _five_two_one(sources: Sequence[Source]) -> list[int]:
     return list(islice(cycle((5, 2, 1)), len(sources)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,3 +22,16 @@ def without_white_space(text: Column) -> Column:
 
 def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(f"[^{WHITE_SPACE}]+")).cast("long")
+
+
+def single_spaced(text: Column) -> Column:
+    """The words of a text joined by one space."""
+    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]{{2,}}|[{WHITE_SPACE.strip(' ')}]", " "))
+
+
+def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The byte at which each word starts, and the byte after its end."""
+    codes = np.frombuffer(text, np.uint8)
+    is_space = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
+    edges = np.flatnonzero(np.diff(is_space, prepend=True, append=True))
+    return edges[::2], edges[1::2]
