@@ -145,8 +145,8 @@ def _exact_counts(shards: DataFrame, candidates: DataFrame) -> DataFrame:
 def frequent_phrases(docs: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """(lang, phrase, count) for every phrase and every single word with the support, counted exactly.
 
-    Texts have A to Z lowered and are cut into pieces at `PIECE_ENDS`, and those into words at spaces and tabs.
-    Occurrences may overlap. One more row per language, with a null phrase, counts all its words.
+    Texts have A to Z lowered and are cut into pieces at `PIECE_ENDS`, and those into words at spaces and
+    tabs. Occurrences may overlap. One more row per language, with a null phrase, counts all its words.
 
     A null text is empty and a null `lang` is 'und'. Long texts are read whole, and a repeated row counts as
     often as it occurs. Ids and other columns are ignored. An empty table gives no rows.
@@ -191,19 +191,21 @@ def score_collocations(frequent: DataFrame, absorb_percent: int = 100) -> DataFr
         "max(part_count) FILTER (WHERE taken > 0) AS left_count",
         "max(part_count) FILTER (WHERE taken < 0) AS right_count",
     )
-    paired = lookup(cuts, parts, ["lang", "part"], "inner").groupBy("lang", "phrase", "count", "cut").agg(*sides)
-    above, below = "CAST(count AS decimal(38)) * words * 1000", "CAST(left_count AS decimal(38)) * right_count"
+    sided = lookup(cuts, parts, ["lang", "part"], "inner")
+    paired = sided.groupBy("lang", "phrase", "count", "cut").agg(*sides)
+    above, below = "count::decimal(38) * words * 1000", "left_count::decimal(38) * right_count"
     weakest = f"min(struct(({above}) div ({below}) AS score, cut, left_count, right_count)) AS weakest"
     scored = lookup(paired, stage(totals, "totals"), ["lang"], "inner", keys_like=frequent)
 
     # No longer phrase is more frequent than its parts, so it is enough to look one word further.
-    holders = cuts.where("abs(taken) = length - 1").groupBy("lang", "part").agg(*exprs("max(count) AS longer"))
+    held = cuts.where("abs(taken) = length - 1").groupBy(*exprs("lang", "part AS phrase"))
     return (
         scored.groupBy("lang", "phrase", "count", "words")
         .agg(*exprs(weakest))
-        .join(holders.withColumnRenamed("part", "phrase"), ["lang", "phrase"], "left")
+        .join(held.agg(*exprs("max(count) AS longer")), ["lang", "phrase"], "left")
         .where(f"longer IS NULL OR 100 * longer < {int(absorb_percent)} * count")
-        .select("lang", "phrase", "count", "weakest.left_count", "weakest.right_count", "words", "weakest.score")
+        .select("*", "weakest.*")
+        .select("lang", "phrase", "count", "left_count", "right_count", "words", "score")
     )
 
 

@@ -1,7 +1,7 @@
 """A count-min sketch that grows with its input, and so is never held in one place.
 
-The sketch is cut into stripes, and all counters of a key lie in one of them. Each partition of the input makes
-a sketch of its own, in which only the counters above zero are stored. One task per stripe adds these up, and
+The sketch is cut into stripes, and all counters of a key lie in one of them. Each partition of the input
+makes a sketch of its own, which stores only the counters above zero. One task per stripe adds these up, and
 tells each partition which of its counters have reached two. A key that fills a third of the input therefore
 travels once per partition, and nothing is broadcast or collected.
 """
@@ -26,7 +26,7 @@ _KEYS_PER_PARTITION = 2**19
 
 @dataclass(frozen=True)
 class SketchShape:
-    """A stripe has `depth` rows of `width` counters, and there is one stripe for every `keys_per_stripe` keys.
+    """A stripe has `depth` rows of `width` counters, and there is one for every `keys_per_stripe` keys.
 
     By default about one in 4,000 keys that occur once is taken for repeated, at any size of input.
     """
@@ -103,8 +103,8 @@ def estimate_repeats(rows: DataFrame, shape: SketchShape) -> DataFrame:
     `keys` is an array of bigints without nulls. A key is flagged if the least of its counters is two or more.
     Counters only ever count too much, so every repeated key is flagged, along with a few others.
     """
-    others = rows.drop("keys").schema
-    numbered = stage(map_batches(rows, _number_partitions, f"{rows.schema.toDDL()}, partition bigint"), "keys")
+    others, schema = rows.drop("keys").schema, f"{rows.schema.toDDL()}, partition bigint"
+    numbered = stage(map_batches(rows, _number_partitions, schema), "keys")
     total = numbered.selectExpr("coalesce(sum(size(keys)), 0)").first()[0]
     stripes = max(1, math.ceil(total / shape.keys_per_stripe))
 

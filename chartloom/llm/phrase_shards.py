@@ -71,7 +71,8 @@ class Lines:
         starts, lengths, band = self.stubs(max_words, bands)
         order = np.argsort(band * len(self.vocabulary) + self.ids[starts])
         firsts = np.flatnonzero(np.diff(band[order], prepend=-1))
-        lines = pa.ListArray.from_arrays(np.append(firsts, len(order)), self.spell(starts[order], lengths[order]))
+        stubs = self.spell(starts[order], lengths[order])
+        lines = pa.ListArray.from_arrays(np.append(firsts, len(order)), stubs)
         return band[order[firsts]], pc.binary_join(lines, b"\n")
 
     def beginnings(
@@ -101,7 +102,8 @@ def mine(shard: Lines, support: int) -> pa.Table:
         example = np.zeros(len(counts), np.int64)
         example[phrase] = shard.starts[lines]
         starts = example[counts > 0]
-        found.append(pa.table([shard.spell(starts, np.full(len(starts), length)), counts[counts > 0]], _COUNTS))
+        phrases = shard.spell(starts, np.full(len(starts), length))
+        found.append(pa.table([phrases, counts[counts > 0]], schema=_COUNTS))
     return pa.concat_tables(found)
 
 
@@ -116,4 +118,4 @@ def count(stubs: list[bytes], candidates: list[bytes]) -> pa.Table:
     for length, lines, phrase in both.beginnings(begins_a_candidate):
         is_whole = (lines < n) & (both.lengths[lines] == length)
         counts[lines[is_whole]] = np.bincount(phrase, lines >= n)[phrase[is_whole]]
-    return pa.table([candidates, counts], _COUNTS).filter(counts > 0)
+    return pa.table([candidates, counts], schema=_COUNTS).filter(counts > 0)

@@ -128,7 +128,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
-    """Each language's strongest phrases, with their count a, those of their parts l and r, and all words n."""
+    """Each language's strongest phrases, with their count a, their parts' l and r, and all words n."""
     scored = score_collocations(frequent_phrases(_documents(spark, folder), settings.PHRASE_MINING))
     counts = ("count AS a", "left_count AS l", "right_count AS r", "words AS n")
     top = strongest(scored, settings.PHRASES_PER_LANGUAGE)
@@ -136,7 +136,10 @@ def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """Every embedding on the four leading components of the distinct ones; null on one without variance."""
+    """Every embedding on the four leading components of the distinct ones; null on one without variance.
+
+    Vectors of different lengths are distinct, even if the longer merely goes on with zeros.
+    """
     points = on_grid(Database(spark, folder)["embeddings"], settings.GRID_STEPS)
     distinct = stage(points.select("x").distinct(), "distinct-points")
     model = Whitening.fit(distinct, settings.COMPONENTS)

@@ -65,7 +65,7 @@ def _hessenberg(matrix: np.ndarray, prime: int) -> np.ndarray:
 
 
 def _polynomial_modulo(matrix: np.ndarray, prime: int) -> list[int]:
-    """Expand the leading minors of the Hessenberg form along their last columns, each from the earlier ones."""
+    """Each leading minor of the Hessenberg form follows from the earlier ones, along its last column."""
     h = _hessenberg(matrix, prime)
     minors = np.zeros((len(h) + 1, len(h) + 1), np.int64)
     minors[0, -1] = 1
@@ -73,7 +73,8 @@ def _polynomial_modulo(matrix: np.ndarray, prime: int) -> list[int]:
     for k in range(len(h)):
         chains[:k] = chains[:k] * h[k, k - 1] % prime
         weights = h[: k + 1, k] * chains[: k + 1] % prime
-        minors[k + 1] = (np.roll(minors[k], -1) - (weights[:, None] * minors[: k + 1] % prime).sum(axis=0)) % prime
+        earlier = (weights[:, None] * minors[: k + 1] % prime).sum(axis=0)
+        minors[k + 1] = (np.roll(minors[k], -1) - earlier) % prime
     return minors[-1].tolist()
 
 
@@ -115,7 +116,7 @@ def roots_above(polynomial: Sequence[int], point: Fraction) -> int:
 def positive_root(polynomial: Sequence[int], rank: int) -> Fraction:
     """A point very close to the `rank`-th largest root, but never on a root, as it is no integer.
 
-    Bisection counts roots until the interval holds just this one. From then on, the sign alone tells the side.
+    Bisection counts roots until the interval holds just this one. After that, the sign tells the side.
     """
     low, high = Fraction(0), Fraction(2 ** polynomial[1].bit_length())
     above_low, above_high = roots_above(polynomial, low), 0

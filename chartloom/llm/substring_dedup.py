@@ -106,14 +106,15 @@ def _group_locally(suspects: pa.RecordBatch, windows: Windows) -> pa.Table:
     names = {name: suspects[name] for name in _DOCUMENT}
     high, low = digest[~is_later].view(np.int64).reshape(-1, 2).T
     owners = {name: column.take(owner[~is_later]) for name, column in names.items()}
-    later = pa.ListArray.from_arrays(np.searchsorted(owner[is_later], range(len(starts) + 1)), start[is_later])
+    bounds = np.searchsorted(owner[is_later], range(len(starts) + 1))
+    later = pa.ListArray.from_arrays(bounds, start[is_later])
     undecided = pa.table({**owners, "high": high, "low": low, "start": start[~is_later]})
     settled = pa.table({**names, "high": names["rank"], "low": names["text_hash"], "later": later})
-    return pa.concat_tables([undecided, settled.filter(np.diff(later.offsets) > 0)], promote_options="default")
+    return pa.concat_tables([undecided, settled.filter(np.diff(bounds) > 0)], promote_options="default")
 
 
 def _repeated_spans(texts: DataFrame, windows: Windows) -> DataFrame:
-    """(rank, text_hash, spans) for the documents that lose words: disjoint ranges of word numbers, in order."""
+    """(rank, text_hash, spans) for the documents that lose words: sorted, disjoint ranges of words."""
     suspects = _suspects(texts, windows)
     likely, _ = split_by_keys(texts, suspects, ["rank"])
 

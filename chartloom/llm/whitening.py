@@ -1,8 +1,8 @@
 """Embedding whitening: project vectors on their principal components, and scale each to unit variance.
 
 Vectors are put on an integer grid, where their sums and products add up exactly in any order. So the model
-does not depend on the partitioning, and `spectrum` can solve the scatter matrix without rounding it. Only that
-matrix, of the dimension squared, reaches the driver.
+does not depend on the partitioning, and `spectrum` can solve the scatter matrix without rounding it. Only
+that matrix, of the dimension squared, reaches the driver.
 """
 
 from __future__ import annotations
@@ -114,7 +114,7 @@ class Whitening:
         reach = sum(max(int(part.max(initial=0)), -int(part.min(initial=0))) for part in (x, whole))
         kind = np.int64 if len(whole) * reach * max(reach, n) < 2**63 else object
         offsets = x.astype(kind) - whole.astype(kind)
-        squares, crossed = ((offsets * other).sum(axis=1).astype(object) for other in (offsets, rest.astype(kind)))
+        squares, crossed = ((offsets * other).sum(axis=1).astype(object) for other in (offsets, rest))
         deviations = self.n**2 * squares - 2 * self.n * crossed + math.sumprod(rest.tolist(), rest.tolist())
         return (offsets.astype(float) - rest / n) @ self.components / np.sqrt(self.variances), deviations
 

@@ -30,8 +30,9 @@ def brute_force(rows, support, k, absorb_percent=100):
         n = sum(a for phrase, a in f.items() if len(phrase) == 1)
         candidates = {phrase for phrase, a in f.items() if len(phrase) > 1 and a >= support}
         inside = ((part, longer) for longer in candidates for part in runs(longer, len(longer) - 1))
+        absorbed = {part for part, longer in inside if 100 * f[longer] >= absorb_percent * f[part]}
         scored = []
-        for phrase in candidates - {part for part, longer in inside if 100 * f[longer] >= absorb_percent * f[part]}:
+        for phrase in candidates - absorbed:
             cuts = [(cut, f[phrase[:cut]], f[phrase[cut:]]) for cut in range(1, len(phrase))]
             score, _, *sides = min((1000 * f[phrase] * n // (a * b), cut, a, b) for cut, a, b in cuts)
             scored.append((" ".join(phrase), f[phrase], *sides, n, score))
@@ -41,7 +42,8 @@ def brute_force(rows, support, k, absorb_percent=100):
 
 def chatter(documents_wanted):
     chance = random.Random(3)
-    tokens = ["New York City", "new york", "ÉTÉ", "été", "la la la", "\U0001f642", "～", "a\xa0b", *"bcd.!\r\t"]
+    tokens = ["New York City", "new york", "ÉTÉ", "été", "la la la", "\U0001f642", "～", "a\xa0b"]
+    tokens += "bcd.!\r\t"
     langs = ["en", "en", "fr", None, "und"]
     return [
         (100 + no, " ".join(chance.choices(tokens, k=chance.randrange(40))), chance.choice(langs))

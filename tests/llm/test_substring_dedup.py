@@ -81,7 +81,7 @@ def test_planted_passages_go_from_all_but_the_earliest_document(large_spark):
 )
 def test_no_anchor_and_no_sketch_however_crowded_changes_the_result(spark, windows):
     chance = random.Random(5)
-    rows = [(chance.randrange(50), " ".join(chance.choices("abcd", k=chance.randrange(60)))) for _ in range(60)]
+    rows = [(chance.randrange(50), " ".join(chance.choices("abcd", k=length))) for length in range(60)]
     shortened = remove_repeats(documents(spark, rows).repartition(4), windows).toArrow()
     assert Counter(outcomes(shortened)) == Counter(brute_force(rows, windows.words))
 
