@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from chartloom.conversion.resources import parse_resources, select_resources
 from chartloom.functions.codes import first_code, first_system, plain_system, vocabulary_of
 from chartloom.functions.dates import is_partial_date, written_date
-from chartloom.functions.literals import choose, literal, one_of
+from chartloom.functions.literals import choose, one_of
 from chartloom.functions.references import has_members, pointer_key, pointer_text
-from chartloom.functions.text import first_given, join_words
+from chartloom.functions.text import first_given, join_words, read_json
 from chartloom.operators.frames import literal_table, with_exprs
 from chartloom.schemas.fhir import (
     ENTITY_TYPES,
@@ -68,7 +68,7 @@ _VALUE_TYPES = {
 
 def _typed(resource_type: str, member: str) -> str:
     """An ambiguous member, read as one resource type declares it."""
-    return f"from_json(doc.{member}, {literal(RESOURCE_SCHEMAS[resource_type][member])})"
+    return read_json(f"doc.{member}", RESOURCE_SCHEMAS[resource_type][member])
 
 
 def _coded(member: str) -> dict[str, str]:

@@ -7,13 +7,22 @@ copy of a repeated resource counts.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from secrets import randbits
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.literals import ddl, one_of, stack
 from chartloom.functions.references import has_members, pointer_form, pointer_key, pointer_text
-from chartloom.functions.text import first_given, has_content, may_mention, seal_numbers, unseal_numbers
+from chartloom.functions.text import (
+    ANY_LENGTH,
+    first_given,
+    has_content,
+    may_mention,
+    read_json,
+    seal_numbers,
+    unseal_numbers,
+)
 from chartloom.operators.sizes import spread_if_small
 from chartloom.schemas.fhir import ANY_OBJECT
 from chartloom.sources.deliveries import Deliveries
@@ -21,11 +30,15 @@ from chartloom.sources.deliveries import Deliveries
 LOAD_ORDER = ("file_path", "pos")
 
 _STRICT_JSON = {
+    **ANY_LENGTH,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "parse_trouble",
 }
 
+# Drawn afresh in every run, so that no delivered text can imitate it.
+_END_MARK = randbits(63)
+
 # Beyond this many types, searching the text for their names costs more than the parsing it saves.
 _MAX_PREFILTERED_TYPES = 5
 
@@ -36,13 +49,14 @@ def parse_objects(rows: DataFrame, column: str, members: Mapping[str, str]) -> D
     """Parse a column of JSON text once, into the struct `doc` with the given members.
 
     `doc` is null unless the text is exactly one JSON object. A member of an unexpected type is null and
-    spoils nothing else.
+    spoils nothing else. Values may be of any length, but a text that nests about a thousand levels deep, or
+    has a name of over 50,000 characters, does not count as JSON.
     """
     # The parser ignores whatever follows a complete value. So the text goes into an array, in front of an
     # end mark: anything after its closing brace is then a syntax error, or pushes the mark out of place.
-    wrapped = F.expr(f"""concat('{{"parsed":[', {column}, ',{{"is_end_mark":true}}]}}')""")
-    schema = f"parsed array<struct<{ddl(members)}, is_end_mark boolean>>, parse_trouble string"
-    is_whole = "size(parsed) = 2 AND get(parsed, 1).is_end_mark"
+    wrapped = F.expr(f"""concat('{{"parsed":[', {column}, ',{{"end_mark":{_END_MARK}}}]}}')""")
+    schema = f"parsed array<struct<{ddl(members)}, end_mark bigint>>, parse_trouble string"
+    is_whole = f"size(parsed) = 2 AND get(parsed, 1).end_mark = {_END_MARK}L"
     is_object = f"{is_whole} AND (parse_trouble IS NULL OR json_object_keys({column}) IS NOT NULL)"
     # No filter can be pushed below a generator, so none gets a parse of its own.
     parsed = rows.select("*", F.inline(F.array(F.from_json(wrapped, schema, _STRICT_JSON))))
@@ -64,8 +78,8 @@ def file_texts(files: DataFrame, keep_digits: bool = True) -> DataFrame:
     """
     members = {"resourceType": "string", "entry": "array<struct<resource: string>>"}
     # One entry that is no object voids the typed array, and must not take the others with it.
-    entries = "from_json(sealed, 'entry array<string>').entry"
-    one_by_one = f"transform({entries}, entry -> from_json(entry, 'resource string').resource)"
+    entries = f"{read_json('sealed', 'entry array<string>')}.entry"
+    one_by_one = f"transform({entries}, entry -> {read_json('entry', 'resource string')}.resource)"
     body, opened = "body", f"coalesce(doc.entry.resource, {one_by_one})"
     if keep_digits:
         body, opened = seal_numbers(body), f"transform({opened}, text -> {unseal_numbers('text')})"

@@ -99,7 +99,8 @@ def manifest_findings(deliveries: Deliveries) -> DataFrame:
     )
     contents = parse_objects(manifests, "body", _MANIFEST)
     landed = (
-        deliveries.lines.groupBy("file_path")
+        deliveries.lines.where("NOT endswith(file_path, '.json')")
+        .groupBy("file_path")
         .agg(*exprs(f"count_if({has_content('line_text')}) AS received"))
         .selectExpr(
             f"{folder_name('file_path')} AS folder", f"{base_name('file_path')} AS file_name", "received"

@@ -12,9 +12,9 @@ from chartloom.functions.dates import is_after
 from chartloom.functions.literals import literal
 from chartloom.functions.text import on_one_line
 from chartloom.operators.frames import exprs, literal_table
-from chartloom.runtime.filesystem import replacing
+from chartloom.runtime.filesystem import replacing, with_part_names
 from chartloom.schemas.fhir import MAPPED_TYPES, META
-from chartloom.sources.deliveries import Deliveries
+from chartloom.sources.deliveries import NDJSON_PARTS, Deliveries
 
 _COUNTS = {"exported": "is_changed", "unchanged": "NOT is_changed", "undated": "is_changed IS NULL"}
 
@@ -43,7 +43,7 @@ def export_by_type(
     dated = resources.selectExpr("resource_type", "json", f"{is_changed} AS is_changed")
     changed = dated.observe(tally, *exprs(*tallies)).where("is_changed")
     lines = changed.selectExpr("resource_type", on_one_line("json"))
-    replacing(lines, ["resource_type"]).text(f"{output}/ndjson")
+    with_part_names(replacing(lines, ["resource_type"]), NDJSON_PARTS).text(f"{output}/ndjson")
     counts = tally.get
     rows = [(name, *(counts[f"{count}_{n}"] for count in _COUNTS)) for n, name in enumerate(types)]
     return literal_table(spark, rows, {"resource_type": "string", **dict.fromkeys(_COUNTS, "bigint")})

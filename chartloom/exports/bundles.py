@@ -13,15 +13,15 @@ from chartloom.conversion.resources import LOAD_ORDER, parse_resources, resource
 from chartloom.functions.bundle_lines import CLOSING_LINE, entry_line, entry_of, opens_bundle, resource_of
 from chartloom.functions.literals import literal, one_of, translate
 from chartloom.functions.references import nested_pointers, nested_targets, pointer_key, pointer_text
-from chartloom.functions.text import strip
+from chartloom.functions.text import read_json, strip
 from chartloom.operators.frames import exprs, union_all
 from chartloom.operators.joins import lookup
 from chartloom.runtime.concurrency import run_together
-from chartloom.runtime.filesystem import replacing
+from chartloom.runtime.filesystem import replacing, with_part_names
 from chartloom.runtime.scratch import stage
 from chartloom.schemas.fhir import CLINICAL_TYPES, REFERENCE, RESOURCE_SCHEMAS, SHARED_TYPES
 from chartloom.sources.database import Database
-from chartloom.sources.deliveries import Deliveries
+from chartloom.sources.deliveries import BUNDLE_PARTS, Deliveries
 
 _PATIENT, _CLINICAL, _SHARED, _CLOSING = range(4)
 _LINE_ORDER = ("patient_id", "section", *LOAD_ORDER)
@@ -85,7 +85,8 @@ def _write_parts(entries: DataFrame, output: str, server: str) -> None:
             patients.selectExpr("patient_id", f"{_CLOSING} AS section", f"{CLOSING_LINE} AS line"),
         ]
     )
-    replacing(lines.orderBy(*_LINE_ORDER).select("line")).text(f"{output}/bundles")
+    in_order = lines.orderBy(*_LINE_ORDER).selectExpr("make_valid_utf8(line)")
+    with_part_names(replacing(in_order), BUNDLE_PARTS).text(f"{output}/bundles")
 
 
 def _written_lines(spark: SparkSession, output: str) -> DataFrame:
@@ -94,7 +95,7 @@ def _written_lines(spark: SparkSession, output: str) -> DataFrame:
     A line belongs to the last Bundle opened before it, in its own part or else in an earlier one. As Bundles
     are sorted by patient, that is the greatest patient id so far.
     """
-    opener = f"if({opens_bundle('value')}, from_json({resource_of('value')}, 'id string').id, NULL)"
+    opener = f"if({opens_bundle('value')}, {read_json(resource_of('value'), 'id string')}.id, NULL)"
     lines = spark.read.text(f"{output}/bundles", lineSep="\n").selectExpr(
         "_metadata.file_name",
         "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
@@ -159,7 +160,7 @@ def read_census(spark: SparkSession, output: str) -> DataFrame:
 
 def read_entries(spark: SparkSession, output: str) -> DataFrame:
     """(patient_id, part, first_byte, full_url, json) for every entry of an export."""
-    full_url = f"from_json({entry_of('line')}, 'fullUrl string').fullUrl AS full_url"
+    full_url = f"{read_json(entry_of('line'), 'fullUrl string')}.fullUrl AS full_url"
     lines = _written_lines(spark, output).where(f"line <> {CLOSING_LINE}")
     return lines.selectExpr("patient_id", "part", "first_byte", full_url, f"{resource_of('line')} AS json")
 

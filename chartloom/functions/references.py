@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from chartloom.functions.literals import literal, one_of
-from chartloom.functions.text import base_name, may_mention, strip
+from chartloom.functions.text import base_name, may_mention, read_json, strip
 
 _URN_PREFIXES = ("urn:uuid:", "urn:oid:")
 
@@ -61,7 +61,7 @@ def nested_pointers(json: str) -> str:
     """
     name = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in "reference")
     member = rf'[{{,]\s*+"{name}"\s*+:\s*+"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
-    unescaped = """from_json(concat('["', raw, '"]'), 'array<string>')[0]"""
+    unescaped = read_json("""concat('["', raw, '"]')""", "array<string>") + "[0]"
     return rf"""transform(
         regexp_extract_all({json}, {literal(member)}), raw -> if(contains(raw, '\\'), {unescaped}, raw))"""
 

@@ -11,6 +11,15 @@ _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 # How a sealed number begins, in patterns and replacements alike. FHIR allows no NUL in a real string.
 _SEAL = r"\\u0000number\\u0000"
 
+# By default the parser gives up on a long value, such as an attachment, and with it on the whole text.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
+
+
+def read_json(json: str, schema: str) -> str:
+    """A JSON text as a value of the given schema, however long its strings and numbers are."""
+    options = ", ".join(f"'{name}', '{limit}'" for name, limit in ANY_LENGTH.items())
+    return f"from_json({json}, {literal(schema)}, map({options}))"
+
 
 def first_given(*columns: str) -> str:
     """The first of `columns` that is neither null nor empty."""

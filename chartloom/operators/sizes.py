@@ -41,3 +41,12 @@ def spread_if_small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_small = _scanned_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES // 2
     return rows.hint("rebalance", *keys) if is_small else rows
+
+
+def of_unknown_size(rows: DataFrame) -> DataFrame:
+    """The same rows in the same partitions, but counting as too large for anything.
+
+    A list of files is small. Without this, so would be all that is read from them, and it might be broadcast.
+    """
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.javaRDD(), rows._jdf.schema()), spark)

@@ -21,8 +21,7 @@ def land_new_files(folder: str, tables: Database) -> DataFrame:
     spark = tables.spark
     landed = table_or_empty(spark, tables, "landed_files")
     raw = Deliveries.from_folder(spark, folder, seen=landed)
-    found = raw.lines.select("file_path").union(raw.files.select("file_path")).distinct()
-    paths = stage(found.join(landed, "file_path", "left_anti"), "paths")
+    paths = stage(raw.all_paths().join(landed, "file_path", "left_anti"), "paths")
     if not paths.isEmpty():
         news, begun = raw.only(paths), Deliveries.from_tables(spark, tables.folder).only(paths)
         tables.append("export_lines", news.lines.join(begun.lines, ["file_path", "line_no"], "left_anti"))

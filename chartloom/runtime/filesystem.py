@@ -18,9 +18,13 @@ def replacing(rows: DataFrame, split_by: Sequence[str] = (), keep_others: bool =
     return rows.write.mode("overwrite").option("partitionOverwriteMode", extent).partitionBy(*split_by)
 
 
-def file_name_encoding(spark: SparkSession) -> str:
-    """How the JVM decodes local file names, which the locale it was started in decides."""
-    return spark._jvm.System.getProperty("sun.jnu.encoding")
+def for_lookups(writer: DataFrameWriter) -> DataFrameWriter:
+    """Write small row groups and pages, of which a filter on sorted columns then reads only a few."""
+    return writer.option("parquet.block.row.count.limit", 2**16).option("parquet.page.row.count.limit", 2**9)
+
+
+def with_part_names(writer: DataFrameWriter, beginning: str) -> DataFrameWriter:
+    return writer.option("mapreduce.output.basename", beginning)
 
 
 def scanned_files(scan: DataFrame) -> DataFrame:
@@ -55,8 +59,27 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
-    def is_local(self) -> bool:
-        return self.uri().startswith("file:")
+    def size(self) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def read(self) -> bytes:
+        """The whole of a small file."""
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def move_to(self, target: Location) -> None:
+        """Give a file a name that nothing has yet."""
+        if target.exists():
+            raise FileExistsError(target.uri())
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"cannot rename {self.uri()} to {target.uri()}")
+
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
 
     def create(self, content: bytes = b"") -> None:
         """Write a small new file. It is an error if there is one already."""
@@ -82,13 +105,15 @@ class Location:
 class OwnFolder(Location):
     """A folder that this run creates under a new random name. Only such a folder can be removed."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent.rstrip('/')}/chartloom-{uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, label: str = "chartloom"):
+        self.name = f"{label}-{uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         super().__init__(spark, self.path)
-        self._system.mkdirs(self._path)
+        self.make_folder()
 
-    def remove(self) -> None:
-        self._system.delete(self._path, True)
+    def remove(self, *part: str) -> None:
+        """Remove the folder, or just the part of it that these names lead to."""
+        self._system.delete(Location(self._spark, "/".join([self.path, *part]))._path, True)
 
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._path)

@@ -2,71 +2,75 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from datetime import datetime
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.functions.bundle_lines import is_part_of_bundle, resource_of
+from chartloom.functions.bundle_lines import is_part_of_bundle, opens_bundle, resource_of
+from chartloom.functions.dates import timestamp_literal
 from chartloom.functions.literals import literal
 from chartloom.functions.text import base_name
 from chartloom.operators.frames import conform, union_all, with_exprs, within_range_of
 from chartloom.operators.joins import lookup
 from chartloom.schemas.landing import LANDING_COLUMNS
+from chartloom.sources.byte_ranges import read_entries
 from chartloom.sources.database import Database, empty_table, table_or_empty
 from chartloom.sources.text_files import TextFiles
 
-_LANDING_TABLES = ("export_lines", "json_files")
+# Spark ends every text file that it writes in .txt, so this library's exports are told by how they begin.
+NDJSON_PARTS = "part-fhir-ndjson"
+BUNDLE_PARTS = "part-fhir-bundles"
+
+# A JSON file of up to this many bytes is one value to Spark. A larger one is read resource by resource.
+LARGEST_BODY = 2**23
 
-# NDJSON, and the part files of this library's own exports, which Spark always ends in .txt.
-_LINE_FILES = r"(\.ndjson|/(resource_type=[^/]+|bundles)/part-[^/]+\.txt)\z"
-_WHOLE_FILES = r"\.json\z"
+_LANDING_TABLES = ("export_lines", "json_files")
 
 # Saved server searches are filed as search/<patient id>/<resource type>-<page number>.json.
 _SEARCH_PAGE = r"r'(?:^|/)search/([^/]+)/([A-Za-z]+)-(\d{1,9})[^/]*\.json\z'"
+_IS_SEARCH_PAGE = f"file_path RLIKE {_SEARCH_PAGE}"
+_IS_NAMED_MANIFEST = f"{base_name('file_path')} = 'manifest.json'"
+_IS_JSON = "endswith(file_path, '.json')"
+_IS_JSON_SOURCE = f"{_IS_JSON} AND NOT {_IS_SEARCH_PAGE} AND NOT {_IS_NAMED_MANIFEST}"
+_HAS_LINES = rf"file_path RLIKE r'(\.ndjson|(^|/)({NDJSON_PARTS}|{BUNDLE_PARTS})-\d+-[^/]+\.txt)\z'"
 
 
-@dataclass(frozen=True)
 class Deliveries:
-    """Raw input in the layout of the landing tables `export_lines` and `json_files`."""
+    """Raw input in the layout of the landing tables: `lines` as `export_lines`, `files` as `json_files`."""
 
-    lines: DataFrame
-    files: DataFrame
+    def __init__(self, lines: DataFrame, files: DataFrame):
+        self.lines = lines
+        self.files = files
 
-    @classmethod
-    def from_tables(cls, spark: SparkSession, folder: str) -> Deliveries:
+    @staticmethod
+    def from_tables(spark: SparkSession, folder: str) -> Deliveries:
         landed = Database(spark, folder)
-        return cls(*(table_or_empty(spark, landed, name) for name in _LANDING_TABLES))
+        return Deliveries(*(table_or_empty(spark, landed, name) for name in _LANDING_TABLES))
 
-    @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, seen: DataFrame | None = None) -> Deliveries:
+    @staticmethod
+    def from_folder(
+        spark: SparkSession, folder: str, seen: DataFrame | None = None, largest_body: int = LARGEST_BODY
+    ) -> Deliveries:
         """Every `.ndjson` and `.json` file at any depth, and every export by this library.
 
-        Manifests and search pages are told by name. An empty NDJSON file reads as one blank line.
+        Manifests and search pages are told by name. An empty NDJSON file reads as one blank line. The
+        resources of a JSON file of more than `largest_body` bytes come as lines, numbered by their entry.
         """
-        kind = f"""CASE
-            WHEN {base_name("file_path")} = 'manifest.json' THEN 'manifest'
-            WHEN file_path RLIKE {_SEARCH_PAGE} THEN 'search_page'
-            ELSE 'source' END"""
-        search = [
-            f"nullif(regexp_extract(file_path, {_SEARCH_PAGE}, {group}), '') AS {name}"
-            for group, name in enumerate(("search_patient", "search_type", "page_no"), start=1)
-        ]
-        tree = TextFiles(spark, folder, seen)
-        files = tree.bodies(_WHOLE_FILES).selectExpr("*", f"{kind} AS kind", *search)
-        is_bundle_line = f"endswith(file_path, '.txt') AND {is_part_of_bundle('line_text')}"
-        text = f"if({is_bundle_line}, {resource_of('line_text')}, line_text)"
-        lines = with_exprs(tree.lines(_LINE_FILES), line_text=text)
-        return cls(lines, conform(files, LANDING_COLUMNS["json_files"]))
-
-    @classmethod
-    def open(cls, spark: SparkSession, folder: str, seen: DataFrame | None = None) -> Deliveries:
+        files = TextFiles.below(spark, folder)
+        return _RawDeliveries(files if seen is None else files.without(seen), largest_body)
+
+    @staticmethod
+    def open(spark: SparkSession, folder: str, seen: DataFrame | None = None) -> Deliveries:
         """The landing tables in `folder` if it has them, else its raw files.
 
         Files whose `file_path` is in `seen` may be left out, to save reading them.
         """
-        has_tables = any(name in Database(spark, folder) for name in _LANDING_TABLES)
-        return cls.from_tables(spark, folder) if has_tables else cls.from_folder(spark, folder, seen)
+        landed = Database(spark, folder)
+        if any(name in landed for name in _LANDING_TABLES):
+            return Deliveries.from_tables(spark, folder)
+        return Deliveries.from_folder(spark, folder, seen)
 
     @property
     def source_files(self) -> DataFrame:
@@ -79,10 +83,68 @@ class Deliveries:
         lines, files = (rows.where(in_range) for rows in (self.lines, self.files))
         return Deliveries(*(lookup(rows, paths, ["file_path"], "left_semi") for rows in (lines, files)))
 
+    def received_before(self, moment: datetime) -> Deliveries:
+        """Just what had landed by then."""
+        return self._where(f"received_at < {timestamp_literal(moment)}")
+
+    def _where(self, condition: str) -> Deliveries:
+        return Deliveries(self.lines.where(condition), self.files.where(condition))
+
     def source_paths(self) -> DataFrame:
         """The distinct `file_path` of every file with records, readable or not."""
         return self.lines.select("file_path").union(self.source_files.select("file_path")).distinct()
 
+    def all_paths(self) -> DataFrame:
+        """The `source_paths`, and those of manifests and search pages."""
+        return self.lines.select("file_path").union(self.files.select("file_path")).distinct()
+
+
+def _json_files(files: TextFiles) -> DataFrame:
+    """Whole files as `json_files`. The extracted Bundle of a patient called 'manifest' is no manifest."""
+    kind = f"""CASE
+        WHEN {_IS_NAMED_MANIFEST} AND NOT {opens_bundle("body")} THEN 'manifest'
+        WHEN {_IS_SEARCH_PAGE} THEN 'search_page'
+        ELSE 'source' END"""
+    search = [
+        f"nullif(regexp_extract(file_path, {_SEARCH_PAGE}, {group}), '') AS {name}"
+        for group, name in enumerate(("search_patient", "search_type", "page_no"), start=1)
+    ]
+    return conform(files.bodies().selectExpr("*", f"{kind} AS kind", *search), LANDING_COLUMNS["json_files"])
+
+
+class _RawDeliveries(Deliveries):
+    """Files in a folder tree. They are chosen in its listing, so those left out are never opened."""
+
+    def __init__(self, found: TextFiles, largest_body: int):
+        self._found, self._largest_body = found, largest_body
+        self._is_large = f"({_IS_JSON_SOURCE} AND size > {int(largest_body)} AND {found.tree.is_open})"
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        in_export = f"startswith({base_name('file_path')}, '{BUNDLE_PARTS}') AND endswith(file_path, '.txt')"
+        text = f"if({in_export} AND {is_part_of_bundle('line_text')}, {resource_of('line_text')}, line_text)"
+        lines = with_exprs(self._found.where(_HAS_LINES).lines(), line_text=text)
+        large = self._found.where(self._is_large)
+        return lines if large.listed.isEmpty() else lines.union(read_entries(large.tree, large.listed))
+
+    @cached_property
+    def files(self) -> DataFrame:
+        return _json_files(self._found.where(f"{_IS_JSON} AND NOT {self._is_large}"))
+
+    def only(self, paths: DataFrame) -> Deliveries:
+        return _RawDeliveries(self._found.only(paths), self._largest_body)
+
+    def _where(self, condition: str) -> Deliveries:
+        return _RawDeliveries(self._found.where(condition), self._largest_body)
+
+    def source_paths(self) -> DataFrame:
+        by_name = self._found.listed.where(f"{_HAS_LINES} OR {_IS_JSON_SOURCE}")
+        by_content = _json_files(self._found.where(_IS_NAMED_MANIFEST)).where("kind = 'source'")
+        return by_name.select("file_path").union(by_content.select("file_path"))
+
+    def all_paths(self) -> DataFrame:
+        return self._found.listed.where(f"{_HAS_LINES} OR {_IS_JSON}").select("file_path")
+
 
 def read_download(spark: SparkSession, folder: str, download_id: int) -> DataFrame:
     """The handful of files of an unpacked vocabulary download, in the layout of `vocab_lines`.

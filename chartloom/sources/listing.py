@@ -1,15 +1,13 @@
-"""Listing a folder tree as a table, and reading the files that Spark's own readers pass over.
+"""Listing a folder tree as a table.
 
-Spark skips empty files, and every file or folder whose name starts with `_` or `.`. A delivery must be
-accounted for whatever it is called, so the executors walk the tree themselves, through Arrow's file systems.
+Spark's own listing is held by the driver, and skips every file or folder whose name starts with `_` or `.`.
+A delivery must be accounted for whatever it is called, so the executors walk the tree themselves.
 """
 
 from __future__ import annotations
 
-import re
 from collections import deque
 from collections.abc import Iterable, Iterator
-from io import BufferedReader
 from itertools import batched
 
 import pyarrow as pa
@@ -20,47 +18,38 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from chartloom.operators.frames import literal_table, union_all
 from chartloom.runtime.filesystem import Location, scanned_files
 from chartloom.runtime.scratch import stage
+from chartloom.runtime.stores import can_open, open_store
 from chartloom.runtime.workers import ship_library
 
-IS_HIDDEN = "file_path RLIKE '(^|/)[_.]'"
-
 # After this many folders a task hands back those that it has not reached, to be dealt out afresh.
 _FOLDERS_PER_VISIT = 256
-_LINES_PER_BATCH = 1000
+_FILES_PER_BATCH = 1000
 
-_INSTANT = pa.timestamp("us", "UTC")
-_LISTED = pa.schema({"file_path": pa.string(), "is_empty": pa.bool_(), "received_at": _INSTANT})
-_READ = pa.schema([*_LISTED, ("line_no", pa.int64()), ("content", pa.binary())])
+_LISTED = pa.schema({"file_path": pa.string(), "size": pa.int64(), "received_at": pa.timestamp("us", "UTC")})
 
 Batches = Iterable[pa.RecordBatch]
 
 
-def _opened(uri: str) -> fs.FileSystem:
-    """The tree below a folder, given by Hadoop's name for it."""
-    scheme, host, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups()
-    store, top = fs.FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}://{host or ''}/")
-    return fs.SubTreeFileSystem(top.rstrip("/") + path, store)
-
-
 def _walk(tree: fs.FileSystem, folder: str) -> Iterator[dict]:
-    """The files below a folder, and then, without `is_empty`, the folders that are still to be visited."""
+    """The files below a folder, and then, without a `size`, the folders that are still to be visited."""
     waiting = deque([folder])
     for _ in range(_FOLDERS_PER_VISIT):
         for entry in tree.get_file_info(fs.FileSelector(waiting.popleft())) if waiting else ():
             if entry.is_file:
-                yield {"file_path": entry.path, "is_empty": not entry.size, "received_at": entry.mtime}
+                yield {"file_path": entry.path, "size": entry.size, "received_at": entry.mtime}
             elif entry.type == fs.FileType.Directory:
                 waiting.append(entry.path)
     yield from ({"file_path": path} for path in waiting)
 
 
 class FolderTree:
-    """A folder whose files are known by their path below it."""
+    """A folder whose files are known by their path below it. `is_open` unless only Spark can read it."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
         self.location = Location(spark, folder)
+        self.is_open = can_open(self.location.uri())
 
     def path_of(self, uri: str) -> str:
         """The path below the folder that a file's URI names, as SQL. In a URI a plus sign is not a space."""
@@ -68,27 +57,25 @@ class FolderTree:
         return f"substr({decoded}, {len(self.location.absolute_path().rstrip('/')) + 2})"
 
     def list_files(self) -> DataFrame:
-        """(file_path, is_empty, received_at) for every file at any depth."""
+        """(file_path, size, received_at) for every file at any depth."""
         uri = self.location.uri()
         if not self.location.exists():
             raise FileNotFoundError(uri)
-        try:
-            _opened(uri)
-        except (OSError, pa.ArrowException):
+        if not self.is_open:
             return self._list_by_scan()
 
         def visit(batches: Batches) -> Batches:
-            tree = _opened(uri)
+            tree = open_store(uri)
             folders = (folder for batch in batches for folder in batch["file_path"].to_pylist())
-            for rows in batched((row for folder in folders for row in _walk(tree, folder)), _LINES_PER_BATCH):
+            for rows in batched((row for folder in folders for row in _walk(tree, folder)), _FILES_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(rows, _LISTED)
 
         ship_library(self.spark)
         folders, files = literal_table(self.spark, [("",)], {"file_path": "string"}), []
         while True:
             found = stage(folders.mapInArrow(visit, from_arrow_schema(_LISTED)), "listing")
-            files.append(found.where("is_empty IS NOT NULL"))
-            unvisited = found.where("is_empty IS NULL")
+            files.append(found.where("size IS NOT NULL"))
+            unvisited = found.where("size IS NULL")
             if unvisited.isEmpty():
                 return union_all(files)
             folders = unvisited.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
@@ -97,32 +84,12 @@ class FolderTree:
         """The files of a store that only Spark can open. There, a hidden delivery stops the job."""
         if hidden := self.location.find("{[_.]*json,[_.]*/*}"):
             raise OSError(f"{hidden} is hidden from Spark, and nothing else can read this store; rename it")
-        scan = self.spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True)
-        filled = scan.selectExpr(f"{self.path_of('_metadata.file_path')} AS file_path", "modificationTime")
+        scan = self.spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True).drop("content")
+        filled = scan.selectExpr("*", f"{self.path_of('_metadata.file_path')} AS file_path")
         listed = scanned_files(scan).selectExpr(f"{self.path_of('uri')} AS file_path")
         described = listed.join(filled, "file_path", "left").selectExpr(
             "file_path",
-            "modificationTime IS NULL AS is_empty",
+            "coalesce(length, 0) AS size",
             "coalesce(modificationTime, current_timestamp()) AS received_at",
         )
         return stage(described, "listing")
-
-    def read_directly(self, files: DataFrame, by_line: bool) -> DataFrame:
-        """(file_path, line_no, text, received_at) for listed files, streamed by line or taken whole."""
-        uri = self.location.uri()
-
-        def read(batches: Batches) -> Batches:
-            for file in (row for batch in batches for row in batch.to_pylist()):
-                with _opened(uri).open_input_stream(file["file_path"], compression=None) as stream:
-                    lines = (line.removesuffix(b"\n") for line in BufferedReader(stream))
-                    texts = enumerate(lines if by_line else [stream.read()], start=1)
-                    for some in batched(texts, _LINES_PER_BATCH):
-                        rows = [file | {"line_no": no, "content": content} for no, content in some]
-                        yield pa.RecordBatch.from_pylist(rows, _READ)
-
-        # Like Spark's reader of lines, this drops a byte order mark.
-        text = r"regexp_replace(string(content), r'^﻿', '')" if by_line else "string(content)"
-        dealt = files.repartition(self.spark.sparkContext.defaultParallelism, "file_path")
-        return dealt.mapInArrow(read, from_arrow_schema(_READ)).selectExpr(
-            "file_path", "line_no", f"if(line_no = 1, {text}, string(content)) AS text", "received_at"
-        )

@@ -2,79 +2,71 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.functions.literals import literal
 from chartloom.operators.frames import exprs, within_range_of
 from chartloom.operators.joins import lookup
-from chartloom.runtime.filesystem import file_name_encoding
 from chartloom.runtime.scratch import stage
-from chartloom.sources.listing import IS_HIDDEN, FolderTree
+from chartloom.sources import byte_ranges
+from chartloom.sources.listing import FolderTree
 
 
+@dataclass(frozen=True)
 class TextFiles:
-    """The files at any depth of `folder`, known by their path below it.
+    """The files of a `tree` that are `listed` as (file_path, size, received_at).
 
-    `seen` may list, as `file_path`, files that the caller has no use for. Most of them are then not read.
+    They are read by byte ranges. On a store that only Spark can open, its own text scan stands in.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, seen: DataFrame | None = None):
-        self._tree = FolderTree(spark, folder)
-        self._files = self._tree.list_files()
-        self._own_path = self._tree.path_of("_metadata.file_path")
-        self._is_wanted = "true"
-        if seen is not None:
-            self._files = self._files.join(seen, "file_path", "left_anti")
-            self._is_wanted = within_range_of(self._files.select("file_path"), "file_path")
-
-        encoding = file_name_encoding(spark)
-        if self._tree.location.is_local() and encoding != "UTF-8":
-            if odd := self._files.where("length(file_path) < octet_length(file_path)").first():
-                raise OSError(f"cannot read {odd.file_path} as {encoding}; start Spark with LC_ALL=C.UTF-8")
+    tree: FolderTree
+    listed: DataFrame
 
-    def _matches(self, pattern: str) -> str:
-        return f"{literal(self._tree.location.absolute_path())} || '/' || file_path RLIKE {literal(pattern)}"
+    @classmethod
+    def below(cls, spark: SparkSession, folder: str) -> TextFiles:
+        tree = FolderTree(spark, folder)
+        return cls(tree, tree.list_files())
 
-    def _scan(self, pattern: str, **options: str | bool) -> DataFrame:
-        """What Spark can read of the matching files. The filter is on paths, so the others are not opened."""
-        scan = self._tree.spark.read.load(self._tree.folder, "text", recursiveFileLookup=True, **options)
-        chosen = f"{self._matches(pattern)} AND NOT {IS_HIDDEN} AND {self._is_wanted}"
-        return scan.selectExpr("value", "_metadata", f"{self._own_path} AS file_path").where(chosen)
+    def where(self, condition: str) -> TextFiles:
+        return replace(self, listed=self.listed.where(condition))
 
-    def _passed_over(self, pattern: str, by_line: bool) -> DataFrame:
-        """(file_path, line_no, text, received_at) for the other matching files. An empty one is one blank."""
-        files = self._files.where(self._matches(pattern))
-        empty = files.where("is_empty").selectExpr("file_path", "1L AS line_no", "'' AS text", "received_at")
-        hidden = files.where(f"{IS_HIDDEN} AND NOT is_empty")
-        return empty if hidden.isEmpty() else empty.union(self._tree.read_directly(hidden, by_line))
+    def only(self, paths: DataFrame) -> TextFiles:
+        return replace(self, listed=stage(self.listed.join(paths, "file_path", "left_semi"), "listing"))
 
-    def lines(self, pattern: str) -> DataFrame:
-        """(file_path, line_no, line_text, received_at) for the files whose whole path `pattern` is found in.
+    def without(self, paths: DataFrame) -> TextFiles:
+        return replace(self, listed=stage(self.listed.join(paths, "file_path", "left_anti"), "listing"))
 
-        Large files are read in parallel blocks. A line's number is its place in its block plus the lines
-        of the file's earlier blocks, so no file passes through one task.
-        """
-        placed = self._scan(pattern, lineSep="\n").selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_block_start AS block",
-            "_metadata.file_modification_time AS received_at",
-            "monotonically_increasing_id() AS place",
-            "value AS line_text",
-        )
+    def lines(self) -> DataFrame:
+        """(file_path, line_no, line_text, received_at). No large file passes through one task."""
+        if self.tree.is_open:
+            return byte_ranges.read_lines(self.tree, self.listed)
+        placed = self._scan(lineSep="\n").selectExpr("*", "monotonically_increasing_id() AS place")
         lines = stage(placed, "lines")
-        shift = "sum(n) OVER (PARTITION BY uri ORDER BY block) - n - first_place + 1"
+        shift = "sum(n) OVER (PARTITION BY file_path ORDER BY block) - n - first_place + 1"
         blocks = (
-            lines.groupBy("uri", "block")
+            lines.groupBy("file_path", "block")
             .agg(*exprs("min(place) AS first_place", "count(*) AS n"))
-            .selectExpr("uri", "block", f"{self._tree.path_of('uri')} AS file_path", f"{shift} AS shift")
+            .join(self.listed, "file_path")
+            .selectExpr("file_path", "block", "received_at", f"{shift} AS shift")
         )
-        numbered = lookup(lines, blocks, ["uri", "block"], "inner")
-        scanned = numbered.selectExpr("file_path", "place + shift AS line_no", "line_text", "received_at")
-        return scanned.union(self._passed_over(pattern, by_line=True))
+        numbered = lookup(lines, blocks, ["file_path", "block"], "inner")
+        filled = numbered.selectExpr("file_path", "place + shift line_no", "value line_text", "received_at")
+        return filled.union(self.listed.where("size = 0").selectExpr("file_path", "1L", "''", "received_at"))
 
-    def bodies(self, pattern: str) -> DataFrame:
-        """(file_path, body, received_at) for the files whose whole path `pattern` is found in."""
-        scanned = self._scan(pattern, wholetext=True).selectExpr(
-            "file_path", "value AS body", "_metadata.file_modification_time AS received_at"
-        )
-        return scanned.union(self._passed_over(pattern, by_line=False).drop("line_no"))
+    def bodies(self) -> DataFrame:
+        """(file_path, body, received_at)."""
+        if self.tree.is_open:
+            return byte_ranges.read_bodies(self.tree, self.listed)
+        scanned = lookup(self._scan(wholetext=True), self.listed, ["file_path"], "inner", self.listed)
+        filled = scanned.selectExpr("file_path", "value AS body", "received_at")
+        return filled.union(self.listed.where("size = 0").selectExpr("file_path", "''", "received_at"))
+
+    def _scan(self, **options: str | bool) -> DataFrame:
+        """(file_path, block, value) for the listed files, and for others that paths alone cannot rule out."""
+        scan = self.tree.spark.read.load(self.tree.folder, "text", recursiveFileLookup=True, **options)
+        own_path = f"{self.tree.path_of('_metadata.file_path')} AS file_path"
+        rows = scan.selectExpr(own_path, "_metadata.file_block_start AS block", "value")
+        for part in ("file_path", "substring_index(file_path, '.', -1)"):
+            rows = rows.where(within_range_of(self.listed.selectExpr(part), part))
+        return rows

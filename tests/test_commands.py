@@ -66,12 +66,11 @@ def test_a_missing_argument_is_a_usage_error():
         main(["convert", "--source", "somewhere"])
 
 
-def test_file_names_that_the_jvm_could_not_see_stop_the_job(spark, tmp_path):
+def test_file_names_that_the_jvm_could_not_see_are_read_all_the_same(spark, tmp_path):
     source = clinic.write_files(tmp_path, {"zoë.json": patient("zoe")})
     encoding = spark._jvm.System.setProperty("sun.jnu.encoding", "US-ASCII")
     try:
-        with pytest.raises(OSError, match="LC_ALL"):
-            Deliveries.from_folder(spark, source)
+        assert tuples(Deliveries.from_folder(spark, source).files, "file_path") == [("zoë.json",)]
     finally:
         spark._jvm.System.setProperty("sun.jnu.encoding", encoding)
 

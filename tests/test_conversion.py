@@ -441,10 +441,14 @@ def test_a_tree_too_wide_for_one_task_is_listed_whole(spark, tmp_path):
 
 
 def test_a_store_that_only_spark_can_open_keeps_empty_files_and_refuses_hidden_ones(spark, tmp_path):
-    clinic.write_files(tmp_path, {"a/full.ndjson": ["{}"], "a/b/empty.json": "", "a/_SUCCESS": ""})
+    files = {"a/full.ndjson": ["", "{}"], "a/b/empty.json": "", "a/c.json": {}, "a/_SUCCESS": ""}
+    clinic.write_files(tmp_path, files)
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.deliveries.link./in", tmp_path.as_uri())
-    paths = Deliveries.open(spark, "viewfs://deliveries/in/a").source_paths()
-    assert tuples(paths) == [("b/empty.json",), ("full.ndjson",)]
+    deliveries = Deliveries.open(spark, "viewfs://deliveries/in/a")
+    assert tuples(deliveries.source_paths()) == [("b/empty.json",), ("c.json",), ("full.ndjson",)]
+    assert tuples(resource_texts(deliveries)) == [
+        ("b/empty.json", 1, ""), ("c.json", 1, "{}"), ("full.ndjson", 2, "{}")
+    ]
     clinic.write_files(tmp_path, {"a/b/_late.json": {}})
     with pytest.raises(OSError, match="_late.json is hidden"):
         Deliveries.open(spark, "viewfs://deliveries/in/a")
@@ -465,7 +469,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     lines = ["" if n % 7 == 0 else f"line {n}\r" for n in range(1, 1500)]
     folder = clinic.write_files(tmp_path, {"big.ndjson": lines, "small.ndjson": ["x"]})
-    read = TextFiles(session, folder).lines("ndjson$")
+    read = TextFiles.below(session, folder).lines()
     expected = [("big.ndjson", *numbered) for numbered in enumerate(lines, 1)] + [("small.ndjson", 1, "x")]
     assert tuples(read, "file_path", "line_no", "line_text") == expected
 
