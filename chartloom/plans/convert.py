@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from functools import partial
@@ -25,7 +26,7 @@ from chartloom.schemas.concepts import CDM_VERSION_5_4
 from chartloom.schemas.fhir import MAPPED_TYPES
 from chartloom.schemas.reports import FINDING_COLUMNS, LOAD_COLUMNS, STATISTICS_COLUMNS
 from chartloom.schemas.vocabulary import CORE_TABLES, VOCABULARY_COLUMNS
-from chartloom.sources.database import Database, Tables, empty_table, table_or_empty
+from chartloom.sources.database import Database, Draft, Tables, empty_table, table_or_empty
 from chartloom.sources.deliveries import Deliveries
 
 log = logging.getLogger(__name__)
@@ -85,14 +86,14 @@ def source_row(spark: SparkSession, vocabulary: Tables, release: Release) -> Dat
     )
 
 
-def surrounding_tables(output: Database, vocabulary: Tables, release: Release) -> dict[str, DataFrame]:
-    """Everything in a CDM that does not come from the deliveries.
+def _surrounding_tables(output: Database, vocabulary: Tables, release: Release) -> dict[str, DataFrame]:
+    """Everything in the next release of a CDM that does not come from the deliveries.
 
-    Tables without a source are written empty, since tools take a missing one for an error. So is whatever
-    an earlier run left that no longer holds: its vocabulary, check results and cohort statistics.
+    Tables without a source are written empty, since tools take a missing one for an error. So are those of an
+    earlier vocabulary that this one lacks.
     """
     given = [name for name in _COPIED_TABLES if name in vocabulary]
-    leftovers = [name for name in (*_COPIED_TABLES, *STATISTICS_COLUMNS, *FINDING_COLUMNS) if name in output]
+    leftovers = [name for name in _COPIED_TABLES if name in output]
     blank = {*CDM_COLUMNS, *CORE_TABLES, *leftovers} - {*FILLED_TABLES, *given, "cdm_source"}
     tables = {name: empty_table(output.spark, name) for name in sorted(blank)}
     if not output.is_same_as(vocabulary):
@@ -110,13 +111,7 @@ def audit_tables(ledger: Ledger, release: Release) -> dict[str, DataFrame]:
     }
 
 
-def withdraw_summary(output: Database) -> None:
-    """Empty the summary of an earlier run, so that a half-replaced database never looks complete."""
-    if "etl_summary" in output:
-        output.write("etl_summary", empty_table(output.spark, "etl_summary"))
-
-
-def write_summary(output: Database, resources: DataFrame) -> DataFrame:
+def _write_summary(output: Database, resources: DataFrame) -> DataFrame:
     """Write (section, name, n): resources 'seen' per type, rows 'written' per table, and three 'total's."""
     counted = [
         *(("written", name, output[name], "1L") for name in FILLED_TABLES),
@@ -147,38 +142,49 @@ def _write_clinical(conversion: Conversion, output: Database, release: Release)
     output.write_all(derived | audit_tables(ledger, release) | cdm)
 
 
-def _write_converted(
-    deliveries: Deliveries, vocabulary: Tables, output: Database, release: Release
-) -> Conversion:
+def _write_converted(deliveries: Deliveries, vocabulary: Tables, release: Release, draft: Draft) -> DataFrame:
     records = extract_records(resource_texts(deliveries, keep_digits=False))
-    conversion = Conversion(output.write("etl_records", records, split_by=["kind"]), vocabulary)
+    conversion = Conversion(draft.write("etl_records", records, split_by=["kind"]), vocabulary)
     entities, concept = conversion.entities, conversion.vocabulary["concept"]
     writes = [
-        lambda: _write_clinical(conversion, output, release),
-        lambda: output.write_all(health_system_tables(entities, concept)),
+        lambda: _write_clinical(conversion, draft, release),
+        lambda: draft.write_all(health_system_tables(entities, concept)),
+        lambda: draft.write("etl_files", deliveries.source_paths()),
     ]
-    run_together(output.spark, writes)
-    return conversion
+    run_together(draft.spark, writes)
+    return conversion.records
+
+
+def publish_release(
+    output: Database, vocabulary: Tables, release: Release, write_records: Callable[[Draft], DataFrame]
+) -> DataFrame:
+    """Write a complete CDM beside the last release of `output`, switch readers to it, and return its summary.
+
+    `write_records` writes the tables that come from deliveries, and returns a row for each resource seen.
+    Until the switch, and for good if the job fails, readers have the last release as it was.
+    """
+    with Draft(output) as draft:
+        writes = [
+            partial(write_records, draft),
+            lambda: draft.write_all(_surrounding_tables(output, vocabulary, release)),
+        ]
+        resources, _ = run_together(output.spark, writes)
+        summary = _write_summary(draft, resources)
+        draft.publish(release.name, outdated=(*STATISTICS_COLUMNS, *FINDING_COLUMNS))
+    return summary
 
 
 def convert(
     deliveries: Deliveries, vocabulary: Tables, output: Database, release: Release | None = None
 ) -> DataFrame:
-    """Replace every table of `output` with the conversion of `deliveries`, and return its summary.
+    """Publish the conversion of `deliveries` as the next release of `output`, and return its summary.
 
-    Besides the CDM's tables and the vocabulary, it writes `etl_provenance`, `etl_rejects` and `etl_issues`.
-    It also keeps what later updates start from: `etl_files`, `etl_records` and `etl_row_ids`.
-    `etl_summary` comes last: a database is complete if that has rows.
+    Besides the CDM's tables and the vocabulary, it has `etl_provenance`, `etl_rejects`, `etl_issues` and
+    `etl_summary`. It also keeps what later updates start from: `etl_files`, `etl_records` and `etl_row_ids`.
     """
     release = release or Release()
-    withdraw_summary(output)
-    writes = [
-        partial(_write_converted, deliveries, vocabulary, output, release),
-        lambda: output.write_all(surrounding_tables(output, vocabulary, release)),
-        lambda: output.write("etl_files", deliveries.source_paths()),
-    ]
-    conversion, *_ = run_together(output.spark, writes)
-    return write_summary(output, conversion.records)
+    write_records = partial(_write_converted, deliveries, vocabulary, release)
+    return publish_release(output, vocabulary, release, write_records)
 
 
 def check(output: Database, today: date) -> dict[str, DataFrame]:

@@ -5,12 +5,13 @@ keeps its id; a retraction, such as `entered-in-error`, removes it. When a perso
 comes or goes, the rows that point at it are linked anew, and periods and eras are derived again for just the
 persons concerned. The outcome has the rows of a full conversion of the newest versions.
 
-An update parses and shuffles only the new export and the rows that it concerns. Those are picked out of the
-stored tables at the scan.
+An update parses only the new export, and reads only the buckets of the state that it concerns. For that, each
+thing that it must look up has a table in buckets of that key: resources, who points at them, and persons.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -22,11 +23,11 @@ from chartloom.conversion.ledger import Ledger, health_system_tables, triage_oth
 from chartloom.conversion.records import extract_records, record_columns
 from chartloom.conversion.resources import LOAD_ORDER, resource_texts
 from chartloom.conversion.versions import KEY, LINK_TYPES, mark_current, targets, with_resource_keys
-from chartloom.conversion.visits import link_staff_and_site, triage_visits, with_staff_keys
+from chartloom.conversion.visits import link_staff_and_site, triage_visits
 from chartloom.derived import eras, periods
 from chartloom.functions.literals import one_of, translate
 from chartloom.operators.frames import conform, exprs, literal_table, union_all, with_exprs
-from chartloom.operators.joins import among, lookup
+from chartloom.operators.joins import lookup
 from chartloom.operators.numbering import number_rows
 from chartloom.plans import convert
 from chartloom.runtime.concurrency import run_together
@@ -34,7 +35,8 @@ from chartloom.runtime.scratch import scratch_scope, stage
 from chartloom.schemas.cdm import CONDITION, DRUG
 from chartloom.schemas.ledger import ENTITY_COLUMNS, FACT_COLUMNS, OUTCOME_COLUMNS, VISIT_COLUMNS
 from chartloom.schemas.vocabulary import CORE_TABLES
-from chartloom.sources.batches import AppendTable, UpsertTable
+from chartloom.sources.batches import AppendTable
+from chartloom.sources.buckets import BucketedTable
 from chartloom.sources.database import Database, Tables, table_or_empty
 from chartloom.sources.deliveries import Deliveries
 from chartloom.vocabulary.codes import code_map_for
@@ -42,27 +44,35 @@ from chartloom.vocabulary.codes import code_map_for
 _ERA_COLUMNS = {"destination": "string", "row_id": "bigint", **eras.RUN_COLUMNS}
 _ERA_TABLES = {DRUG.name: "drug_era", CONDITION.name: "condition_era"}
 _EVENT_COLUMNS = ("destination", "person_id", "concept_id", "start_date", "end_date")
+_RECORDS_PER_SHELF = 2_000_000
 
 
 class _State:
     """The tables that each update adds a batch to."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, shelves: int = 1):
         self.spark = spark
-        keyed, by_person = {KEY: "string"}, ["person_id", "destination", KEY]
         self.files = AppendTable(spark, f"{folder}/files", {"file_path": "string"})
         self.last_ids = AppendTable(
             spark, f"{folder}/last_ids", {"destination": "string", "row_id": "bigint"}
         )
-        # The newest record of every resource, and again the few of them with a link that leads nowhere yet.
-        self.records = UpsertTable(spark, f"{folder}/records", record_columns(spark) | keyed, [KEY])
-        self.waiting = UpsertTable(spark, f"{folder}/waiting", self.records.columns, [KEY])
         self.others = AppendTable(spark, f"{folder}/others", OUTCOME_COLUMNS)
-        self.entities = UpsertTable(spark, f"{folder}/entities", ENTITY_COLUMNS | keyed, [KEY])
-        self.visits = UpsertTable(spark, f"{folder}/visits", VISIT_COLUMNS | keyed, by_person)
-        self.facts = UpsertTable(spark, f"{folder}/facts", FACT_COLUMNS | keyed, by_person)
-        self.periods = UpsertTable(spark, f"{folder}/periods", periods.SPAN_COLUMNS, ["person_id"])
-        self.eras = UpsertTable(spark, f"{folder}/eras", _ERA_COLUMNS, ["destination", *eras.ERA_KEY])
+
+        def table(name: str, columns: Mapping[str, str], *keys: str) -> BucketedTable:
+            return BucketedTable(spark, f"{folder}/{name}", columns, keys, shelves)
+
+        keyed = {KEY: "string"}
+        # The newest record of every resource, and what became of it. The latter are also the crosswalks.
+        self.records = table("records", record_columns(spark) | keyed, KEY)
+        self.entities = table("entities", ENTITY_COLUMNS | keyed, KEY)
+        self.visits = table("visits", VISIT_COLUMNS | keyed, KEY)
+        self.facts = table("facts", FACT_COLUMNS | keyed, KEY)
+        # Which resources point at a target, or did so in an earlier version.
+        self.links = table("links", {"target": "string", **keyed}, "target", KEY)
+        events = {column: FACT_COLUMNS[column] for column in _EVENT_COLUMNS}
+        self.events = table("events", events | keyed, "person_id", "destination", KEY)
+        self.periods = table("periods", periods.SPAN_COLUMNS, "person_id")
+        self.eras = table("eras", _ERA_COLUMNS, "person_id", "destination", "concept_id")
 
 
 class _Update:
@@ -85,21 +95,25 @@ class _Update:
         ]
         current, _ = run_together(state.spark, writes)
 
+        note_links = partial(state.links.upsert, batch, targets(current, *LINK_TYPES))
+        run_together(state.spark, [note_links, partial(self._convert, current)])
+        state.files.write(batch, paths)
+
+    def _convert(self, current: DataFrame) -> None:
+        state = self._state
         self._upsert_keeping_ids(state.entities, triage_entities(current), LOAD_ORDER)
-        encounters = self._with_dependants(current, "visit", [state.entities])
-        visits = self._update_visits(encounters)
-        fact_records = self._with_dependants(current, "fact", [state.entities, state.visits])
-        facts = self._update_facts(fact_records)
-        note_waiting = partial(self._note_waiting, encounters.union(fact_records), union_all([visits, facts]))
-        run_together(state.spark, [note_waiting, self._update_periods, self._update_eras])
+        self._update_visits(self._with_dependants(current, "visit", [state.entities]))
+        self._update_facts(self._with_dependants(current, "fact", [state.entities, state.visits]))
+        loaded = self._changes(state.visits, state.facts).where("destination <> 'rejected'")
+        state.events.upsert(self._batch, loaded)
+        run_together(state.spark, [self._update_periods, self._update_eras])
         self._note_last_ids()
-        state.files.write(batch, paths)
 
-    def _changes(self, *tables: UpsertTable) -> DataFrame:
+    def _changes(self, *tables: BucketedTable) -> DataFrame:
         """What this batch has written to the tables, and as `is_removed` the rows that it has replaced."""
-        return union_all(table.changes.read_batches([self._batch]) for table in tables)
+        return union_all(table.changes([self._batch]) for table in tables)
 
-    def _upsert_keeping_ids(self, table: UpsertTable, triaged: DataFrame, order: Sequence[str]) -> DataFrame:
+    def _upsert_keeping_ids(self, table: BucketedTable, triaged: DataFrame, order: Sequence[str]) -> None:
         """Upsert triaged records. One that stays in its table keeps its id; the others get the next ones."""
         rows, previous, known = with_resource_keys(triaged), None, self._first_ids
         if self._batch:
@@ -113,9 +127,9 @@ class _Update:
             rows = rows.join(known.select(KEY, "destination", "row_id"), [KEY, "destination"], "left")
         sourced = with_exprs(rows, id_source="if(row_id IS NULL, destination, 'kept')")
         numbered = number_rows(sourced, "next_id", order, within="id_source", after=self._last_ids)
-        return table.upsert(self._batch, with_exprs(numbered, row_id="coalesce(row_id, next_id)"), previous)
+        table.upsert(self._batch, with_exprs(numbered, row_id="coalesce(row_id, next_id)"), previous)
 
-    def _with_dependants(self, current: DataFrame, kind: str, changed: Sequence[UpsertTable]) -> DataFrame:
+    def _with_dependants(self, current: DataFrame, kind: str, changed: Sequence[BucketedTable]) -> DataFrame:
         """The new records of a kind, and the stored ones that point at what has just come or gone."""
         own = current.where(f"kind = '{kind}'")
         if not self._batch:
@@ -123,29 +137,25 @@ class _Update:
         loaded = self._changes(*changed).where("destination <> 'rejected'")
         gain = exprs("sum(if(is_removed, -1, 1)) AS gain")
         moves = stage(loaded.groupBy(*exprs(f"{KEY} AS target")).agg(*gain).where("gain <> 0"), "moves")
-        records = [own]
-        # Only the waiting can gain a link. Any record can lose one, but that is rare.
-        for table, direction in ((self._state.waiting, "gain > 0"), (self._state.records, "gain < 0")):
-            moved = moves.where(direction)
-            if not moved.isEmpty():
-                links = targets(table.history(self._batch).where(f"kind = '{kind}'"), *LINK_TYPES)
-                concerned = among(links, moved, ["target"]).join(union_all(records), KEY, "left_anti")
-                records.append(stage(table.read(self._batch, only=concerned), "dependants"))
-        return union_all(records)
-
-    def _crosswalk(self, stored: UpsertTable, table: str, records: DataFrame) -> DataFrame:
+        if moves.isEmpty():
+            return own
+        concerned = self._state.links.read(self._batch, only=moves).join(current, KEY, "left_anti")
+        stored = self._state.records.read(self._batch, only=stage(concerned, "concerned"))
+        return union_all([own, stage(stored.where(f"kind = '{kind}'"), "dependants")])
+
+    def _crosswalk(self, stored: BucketedTable, table: str, records: DataFrame) -> DataFrame:
         """The ids in `table` of just the resources that the records point at."""
         wanted = targets(records, LINK_KEYS[table]).selectExpr(f"target AS {KEY}")
         return crosswalk(stored.read(self._batch + 1, only=wanted if self._batch else None), table)
 
-    def _update_visits(self, encounters: DataFrame) -> DataFrame:
+    def _update_visits(self, encounters: DataFrame) -> None:
         tables = ("person", "provider", "care_site")
         lookups = (partial(self._crosswalk, self._state.entities, table, encounters) for table in tables)
         persons, providers, care_sites = run_together(self._state.spark, lookups)
         visits = link_staff_and_site(triage_visits(encounters, persons), providers, care_sites)
-        return self._upsert_keeping_ids(self._state.visits, visits, LOAD_ORDER)
+        self._upsert_keeping_ids(self._state.visits, visits, LOAD_ORDER)
 
-    def _update_facts(self, records: DataFrame) -> DataFrame:
+    def _update_facts(self, records: DataFrame) -> None:
         lookups = [
             lambda: stage(code_map_for(codes_in_use(records), self._vocabulary), "code-map"),
             partial(self._crosswalk, self._state.entities, "person", records),
@@ -153,22 +163,13 @@ class _Update:
         ]
         code_map, persons, visits = run_together(self._state.spark, lookups)
         linked = lookup(triage_facts(records, persons, code_map), visits, ["visit_key"], keys_like=records)
-        return self._upsert_keeping_ids(self._state.facts, linked, FACT_ORDER)
-
-    def _note_waiting(self, records: DataFrame, written: DataFrame) -> None:
-        ids = written.select(KEY, *(f"{table}_id" for table in LINK_KEYS))
-        dangles = " OR ".join(
-            f"({key} IS NOT NULL AND {table}_id IS NULL)" for table, key in LINK_KEYS.items()
-        )
-        waiting = self._state.waiting
-        waited = waiting.read(self._batch, only=records).select(KEY)
-        waiting.upsert(self._batch, with_staff_keys(records).join(ids, KEY).where(dangles), waited)
+        self._upsert_keeping_ids(self._state.facts, linked, FACT_ORDER)
 
     def _update_periods(self) -> None:
         """Widen them by the new rows. Only one that lost a row at an end is derived again from all rows."""
         state, batch = self._state, self._batch
         is_bounding = one_of("destination", (table.name for table in periods.PERIOD_SOURCES))
-        changes = self._changes(state.visits, state.facts).where(is_bounding)
+        changes = self._changes(state.events).where(is_bounding)
         stored = stage(state.periods.read(batch, only=changes), "periods")
         at_an_end = "period_start IN (start_date, end_date) OR period_end IN (start_date, end_date)"
         lost = lookup(changes.where("is_removed"), stored, ["person_id"]).where(at_an_end)
@@ -177,17 +178,17 @@ class _Update:
         sound = stored.join(shrunk, "person_id", "left_anti").toDF("person_id", "start_date", "end_date")
         events = [sound, changes.where("is_removed IS NULL")]
         if not shrunk.isEmpty():
-            events += (
-                table.read(batch + 1, only=shrunk).where(is_bounding) for table in (state.visits, state.facts)
-            )
+            events.append(state.events.read(batch + 1, only=shrunk).where(is_bounding))
         state.periods.upsert(batch, periods.event_spans(union_all(events)), cleared=stored)
 
     def _update_eras(self) -> None:
         """Derive a person's drug or condition eras again if they have gained or lost a row of that table."""
         state, batch = self._state, self._batch
-        changes = self._changes(state.facts).where(one_of("destination", _ERA_TABLES))
-        touched = stage(changes.select("person_id", "destination").distinct(), "touched")
-        theirs = stage(state.facts.read(batch + 1, only=touched).select(*_EVENT_COLUMNS), "events")
+        has_eras = one_of("destination", _ERA_TABLES)
+        theirs = touched = self._changes(state.events).where(has_eras)
+        if batch:
+            touched = stage(touched.select("person_id", "destination").distinct(), "touched")
+            theirs = stage(state.events.read(batch + 1, only=touched).where(has_eras), "events")
         events = conform(theirs, FACT_COLUMNS)
         runs = {
             "drug_era": eras.drug_runs(fact_rows(events, DRUG), self._vocabulary),
@@ -210,14 +211,28 @@ class IncrementalCdm:
 
     The list of applied files is written last and commits the batch. Until then readers see the state
     before it, and an update that was stopped simply runs again.
+
+    The first batch divides the state among `shelves` folders of key buckets, by default one for every two
+    million resources in it. Name more if the CDM will grow to many times that.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, vocabulary: Tables):
+    def __init__(self, spark: SparkSession, folder: str, vocabulary: Tables, shelves: int | None = None):
         self.spark = spark
+        self._folder, self._shelves = folder, shelves
         self._vocabulary = vocabulary
         self._core_vocabulary = {name: table_or_empty(spark, vocabulary, name) for name in CORE_TABLES}
         self._state = _State(spark, folder)
-        self.files = self._state.files
+
+    @property
+    def files(self) -> AppendTable:
+        """The `file_path` of every file that was applied, in a batch per update."""
+        return self._state.files
+
+    def _apply(self, records: DataFrame, paths: DataFrame, first_ids: DataFrame | None = None) -> None:
+        if not self.files.batches():
+            shelves = self._shelves or math.ceil(records.count() / _RECORDS_PER_SHELF) or 1
+            self._state = _State(self.spark, self._folder, shelves)
+        _Update(self._state, self._core_vocabulary, records, first_ids).apply(paths)
 
     def adopt(self, converted: Database) -> None:
         """Start from the database of a full conversion, without its deliveries and keeping its ids.
@@ -232,8 +247,7 @@ class IncrementalCdm:
         with scratch_scope(self.spark):
             loaded = with_resource_keys(converted["etl_row_ids"]).groupBy(KEY, "destination")
             ids = stage(loaded.agg(*exprs("max(row_id) AS row_id")), "first-ids")
-            first = _Update(self._state, self._core_vocabulary, converted["etl_records"], ids)
-            first.apply(converted["etl_files"])
+            self._apply(converted["etl_records"], converted["etl_files"], ids)
 
     def update(self, deliveries: Deliveries) -> bool:
         """Apply the files that have not been applied yet. Returns whether there were any.
@@ -248,7 +262,7 @@ class IncrementalCdm:
                 return False
             news = deliveries.only(paths) if self.files.batches() else deliveries
             records = stage(extract_records(resource_texts(news, keep_digits=False)), "records")
-            _Update(self._state, self._core_vocabulary, records, None).apply(paths)
+            self._apply(records, paths)
         return True
 
     def ledger(self, updates: int | None = None) -> Ledger:
@@ -286,28 +300,29 @@ class IncrementalCdm:
         `replaced` counts earlier rows that the update superseded: revised, retracted or linked anew.
         """
         state, applied = self._state, self.files.batches()
-        upserted = (state.entities, state.visits, state.facts, state.eras)
-        logs = [state.others, *(table.changes for table in upserted)]
-        spans = with_exprs(state.periods.changes.read_batches(applied), destination="'observation_period'")
+        logs = [table.changes(applied) for table in (state.entities, state.visits, state.facts, state.eras)]
+        spans = with_exprs(state.periods.changes(applied), destination="'observation_period'")
         rows_after = "sum(written - replaced) OVER (PARTITION BY destination ORDER BY update)"
         return (
-            union_all([spans, *(log.read_batches(applied) for log in logs)])
+            union_all([spans, state.others.read_batches(applied), *logs])
             .groupBy(*exprs("int(batch_id + 1) AS update", "destination"))
             .agg(*exprs("count_if(is_removed IS NULL) AS written", "count(is_removed) AS replaced"))
             .selectExpr("*", f"{rows_after} AS rows_after")
         )
 
     def publish(self, output: Database, release: convert.Release | None = None) -> None:
-        """Write the current state as a plain CDM database, laid out like that of a full conversion."""
+        """Publish the current state as the next release of a CDM database, like that of a full conversion."""
         ledger, release = self.ledger(), release or convert.Release()
         converted = {name: rows for name, rows in self.tables().items() if name in convert.FILLED_TABLES}
         records = self._state.records.read(before=len(self.files.batches()))
-        convert.withdraw_summary(output)
-        output.write_all(
-            convert.surrounding_tables(output, self._vocabulary, release)
-            | health_system_tables(ledger.entities, ledger.concept)
-            | converted
-            | convert.audit_tables(ledger, release)
-            | {"etl_files": self.files.read(), "etl_records": records.drop(KEY)}
-        )
-        convert.write_summary(output, ledger.outcomes())
+
+        def write_records(draft: Database) -> DataFrame:
+            draft.write_all(
+                health_system_tables(ledger.entities, ledger.concept)
+                | converted
+                | convert.audit_tables(ledger, release)
+                | {"etl_files": self.files.read(), "etl_records": records.drop(KEY)}
+            )
+            return ledger.outcomes()
+
+        convert.publish_release(output, self._vocabulary, release, write_records)

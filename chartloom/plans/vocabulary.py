@@ -1,24 +1,22 @@
 """Load vocabulary downloads into typed tables, and top up a stored vocabulary from later ones.
 
-Stored tables are partitioned by `batch_id`: 0 for what was loaded or copied, then one more for each merge.
-Every row also has the `download_id` that brought it.
+Each load, copy and merge is one release of the vocabulary's database. Readers see it whole or not at all, and
+earlier releases stay as they were, so a conversion can be repeated with the vocabulary that it had.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from chartloom.functions.literals import ddl
 from chartloom.operators.frames import conform, exprs, union_all, with_exprs
 from chartloom.runtime.concurrency import run_together
-from chartloom.runtime.filesystem import Location, replacing
+from chartloom.runtime.filesystem import replacing
 from chartloom.schemas.vocabulary import REQUIRED_TABLES, VOCABULARY_COLUMNS
-from chartloom.sources.database import Database, Tables, table_or_empty
-from chartloom.vocabulary.downloads import Downloads
+from chartloom.sources.database import Database, Draft, Tables, empty_table, table_or_empty
+from chartloom.vocabulary.downloads import STORED_COLUMNS, Downloads, partition_of
 from chartloom.vocabulary.profile import largest_vocabularies
 from chartloom.vocabulary.top_up import additions
 
@@ -27,102 +25,92 @@ log = logging.getLogger(__name__)
 # The `download_id` of rows that were there before any download was merged.
 BASE_DOWNLOAD = -1
 
-_BATCH = "batch_id="
 
-_STORED_COLUMNS = {
-    table: {**columns, "download_id": "bigint"} for table, columns in VOCABULARY_COLUMNS.items()
-}
+def _store(draft: Draft, table: str, rows: DataFrame) -> DataFrame:
+    rows = conform(rows, STORED_COLUMNS[table])
+    replacing(rows).parquet(draft.path(table))
+    return draft.spark.read.schema(rows.schema).parquet(draft.path(table))
 
 
-def _replace(target: Database, table: str, rows: DataFrame) -> None:
-    first_batch = with_exprs(conform(rows, _STORED_COLUMNS[table]), batch_id="0")
-    replacing(first_batch, ["batch_id"]).parquet(target.path(table))
-    target.refresh(table)
+def _report_on(downloads: Downloads, target: Database) -> None:
+    """Log every refusal. Save `download_report`, and the lines at fault as `malformed_lines`."""
+    for download_id, cause in downloads.refusals.items():
+        log.warning("vocabulary download %s is refused: %s", download_id, cause)
+    target.write_all({"download_report": downloads.report, "malformed_lines": downloads.malformed_lines()})
 
 
-def _for_every_table(target: Database, action: Callable[[str], DataFrame | None]) -> list[DataFrame | None]:
-    return run_together(target.spark, (partial(action, table) for table in VOCABULARY_COLUMNS))
+def load(downloads: Downloads, target: Database) -> DataFrame:
+    """Publish the accepted downloads in place of the tables of `target`, and return `Downloads.report`.
 
+    Lines are parsed straight into the draft of that release, from which refused downloads are taken back.
+    It also gets a profile of the largest vocabularies. If every download is refused, nothing is published.
+    """
+    with Draft(target) as draft:
+        parsed = Downloads(downloads.lines, store=draft)
 
-def _report_on(downloads: Downloads, target: Database) -> bool:
-    """Save `download_report`, log every refusal, and say whether any download was accepted."""
-    verdicts = target.write("download_report", downloads.report).select("download_id", "cause").distinct()
-    any_accepted = False
-    for download_id, cause in verdicts.toLocalIterator():
-        if cause:
-            log.warning("vocabulary download %s is refused: %s", download_id, cause)
-        any_accepted |= not cause
-    return any_accepted
+        def finish(table: str) -> None:
+            for download_id in parsed.refusals:
+                draft.discard(table, partition_of(download_id))
+            if not parsed.offers(table):
+                _store(draft, table, empty_table(draft.spark, table))
 
+        def profile() -> None:
+            draft.write("vocabulary_profile", largest_vocabularies(parsed.accepted_rows("concept")))
 
-def load(downloads: Downloads, target: Database) -> DataFrame:
-    """Replace the tables of `target` with the accepted downloads, and return `Downloads.report`.
-
-    The report and a profile of the largest vocabularies are saved beside them. If every download is
-    refused, only the report is written.
-    """
-    if _report_on(downloads, target):
-        _for_every_table(target, lambda table: _replace(target, table, downloads.accepted_rows(table)))
-        target.write("vocabulary_profile", largest_vocabularies(target["concept"]))
-    return downloads.report
+        is_wanted = bool(parsed.accepted_ids)
+        run_together(target.spark, [partial(_report_on, parsed, target), profile])
+        if is_wanted:
+            run_together(target.spark, (partial(finish, table) for table in VOCABULARY_COLUMNS))
+            draft.publish(f"vocabulary downloads {parsed.accepted_ids} loaded")
+    return parsed.report
 
 
 def copy(stored: Tables, target: Database) -> None:
-    """Make `target` a copy of a vocabulary that was written elsewhere, so that it can be topped up."""
-    if target.is_same_as(stored):
-        raise ValueError(f"{target.folder} cannot be a copy of itself")
+    """Publish in `target` a copy of a vocabulary that was written by other means, so it can be topped up."""
 
-    def copy_table(table: str) -> None:
+    def copy_table(draft: Draft, table: str) -> None:
         rows = table_or_empty(target.spark, stored, table)
-        _replace(target, table, with_exprs(rows, download_id=str(BASE_DOWNLOAD)))
+        _store(draft, table, with_exprs(rows, download_id=str(BASE_DOWNLOAD)))
 
-    _for_every_table(target, copy_table)
+    with Draft(target) as draft:
+        run_together(target.spark, (partial(copy_table, draft, table) for table in VOCABULARY_COLUMNS))
+        draft.publish("vocabulary copied", outdated=["vocabulary_profile"])
 
 
-def _commit_mark(target: Database, batch: int) -> Location:
-    return Location(target.spark, f"{target.path('concept')}/{_BATCH}{batch}/_COMMITTED")
-
-
-def _open_batch(target: Database) -> int:
-    """The batch for a merge to write: that which a stopped merge left uncommitted, or else a new one."""
+def _require_releases(target: Database) -> None:
     if not all(table in target for table in REQUIRED_TABLES):
         raise FileNotFoundError(f"no vocabulary to merge into at {target.folder}; load or copy one first")
-    last = 0
-    for path in map(target.path, VOCABULARY_COLUMNS):
-        for name in Location(target.spark, path).children():
-            if name.startswith(_BATCH):
-                last = max(last, int(name.removeprefix(_BATCH)))
-            elif not name.startswith(("_", ".")):
-                raise ValueError(f"{path} is not split into batches; merge into a copy of it")
-    return last if last and not _commit_mark(target, last).exists() else last + 1
+    for table in VOCABULARY_COLUMNS:
+        if table not in target.snapshot.tables and table in target:
+            raise ValueError(f"{target.path(table)} belongs to no release; merge into a copy of it")
 
 
 def merge(downloads: Downloads, target: Database) -> DataFrame:
-    """Insert the rows of accepted downloads whose key `target` lacks. No stored row is ever touched.
+    """Insert the rows of accepted downloads whose key the latest release of `target` lacks.
 
-    The additions are worked out against all committed rows and written as a new batch, which a mark commits
-    once every table has it. After a stop, the next merge writes that batch afresh.
+    Only the additions are written. The next release lists their folders after those of the last, so no stored
+    row is touched, and nobody ever sees a row of a merge that stopped.
     Returns (download_id, table_name, offered, added, rows_after).
     """
-    batch = _open_batch(target)
-
-    def top_up(table: str) -> DataFrame:
-        """Write the table's batch. Returns a row for each that it now has, the new ones with a download."""
-        reader = target.spark.read.schema(ddl({**_STORED_COLUMNS[table], "batch_id": "int"}))
-        stored = reader.parquet(target.path(table)).where(f"batch_id < {batch}")
-        added = conform(additions(table, downloads.accepted_rows(table), stored), _STORED_COLUMNS[table])
-        folder = f"{target.path(table)}/{_BATCH}{batch}"
-        replacing(added).parquet(folder)
-        target.refresh(table)
-        counted = union_all([reader.parquet(folder).select("download_id"), stored.select()])
-        return with_exprs(counted, table_name=f"'{table}'")
-
-    rows = []
-    if _report_on(downloads, target):
-        rows = _for_every_table(target, top_up)
-        _commit_mark(target, batch).create()
-
+    target.move_on()
+    _require_releases(target)
     offers = downloads.report.where("accepted").selectExpr("download_id", "table_name", "n_rows AS offered")
+
+    def top_up(draft: Draft, table: str) -> DataFrame:
+        """Write the table's additions. Returns a row for each it now has, the new ones with a download."""
+        stored = table_or_empty(target.spark, target, table)
+        rows = [stored.select()]
+        if downloads.offers(table):
+            added = additions(table, downloads.accepted_rows(table), stored)
+            rows.append(_store(draft, table, added).select("download_id"))
+        return with_exprs(union_all(rows), table_name=f"'{table}'")
+
+    with Draft(target) as draft:
+        top_ups = [partial(top_up, draft, table) for table in VOCABULARY_COLUMNS]
+        *rows, _ = run_together(target.spark, [*top_ups, partial(_report_on, downloads, target)])
+        if downloads.accepted_ids:
+            draft.publish(f"vocabulary downloads {downloads.accepted_ids} merged", extend=True)
+
     rows_after = "sum(added) OVER (PARTITION BY table_name ORDER BY download_id NULLS FIRST)"
     return (
         union_all([offers, *rows])

@@ -1,8 +1,9 @@
-"""A folder of Parquet tables, each stored as `<name>.parquet`."""
+"""A folder of Parquet tables, each stored as `<name>.parquet`, either in it or in one of its releases."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from chartloom.functions.literals import ddl
 from chartloom.operators.frames import conform, literal_table
 from chartloom.runtime.concurrency import run_together
-from chartloom.runtime.filesystem import Location, replacing
+from chartloom.runtime.filesystem import Location, OwnFolder, for_lookups, replacing
 from chartloom.runtime.scratch import scratch_path
 from chartloom.schemas.cdm import CDM_COLUMNS
 from chartloom.schemas.landing import LANDING_COLUMNS
 from chartloom.schemas.reports import REPORT_COLUMNS
 from chartloom.schemas.settings import SETTING_COLUMNS
 from chartloom.schemas.vocabulary import VOCABULARY_COLUMNS
+from chartloom.sources.releases import ReleaseLog, Snapshot
 
 # Jobs take their inputs as tables by name: a `Database`, or a plain dict of DataFrames.
 Tables = Mapping[str, DataFrame]
 
 DECLARED_COLUMNS = LANDING_COLUMNS | VOCABULARY_COLUMNS | CDM_COLUMNS | REPORT_COLUMNS | SETTING_COLUMNS
 
+# The tables in which single rows are looked up, and by what.
+_LOOKUP_KEYS = {"etl_provenance": ("cdm_table", "cdm_pk"), "etl_row_ids": ("destination", "row_id")}
+
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """A table with its declared columns and no rows."""
@@ -38,34 +43,53 @@ class Database(Tables):
 
     Known tables are read with their declared schema, so an extract that leaves columns out reads them
     as null. Audits pass `as_stored=True` to see exactly the columns and types that the files have.
+
+    If the folder has releases, this is one of them: `release`, or else the latest at the time of opening,
+    whatever is published afterwards. Tables that it does not name lie in the folder itself.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, as_stored: bool = False):
+    def __init__(self, spark: SparkSession, folder: str, as_stored: bool = False, release: int | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.releases = ReleaseLog(spark, self.folder)
+        self.snapshot = self.releases.read(release)
         self._as_stored = as_stored
         self._opened: dict[str, DataFrame] = {}
 
-    @classmethod
-    def for_output(cls, spark: SparkSession, folder: str | None) -> Database:
+    @staticmethod
+    def for_output(spark: SparkSession, folder: str | None) -> Database:
         """The tables in `folder`, or, for a trial run without one, in new scratch space."""
-        return cls(spark, folder or scratch_path(spark, "output"))
+        return Database(spark, folder or scratch_path(spark, "output"))
+
+    def move_on(self, release: int | None = None) -> None:
+        """From now on be another release, by default the latest."""
+        self.snapshot, self._opened = self.releases.read(release), {}
+
+    def paths(self, name: str) -> list[str]:
+        """The folders with a table's rows. One that was topped up has several."""
+        folders = [f"{self.releases.folder}/{own}" for own in self.snapshot.tables.get(name, ())]
+        return [f"{folder}/{name}.parquet" for folder in folders or [self.folder]]
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        path, *others = self.paths(name)
+        if others:
+            raise ValueError(f"{name} lies in several releases of {self.folder}; only a new one changes it")
+        return path
 
     def is_same_as(self, other: Tables) -> bool:
-        """Whether `other` is this very folder, so that writing here would destroy what it reads."""
-        if not isinstance(other, Database):
+        """Whether `other` is this very release of this very folder."""
+        if not isinstance(other, Database) or other.snapshot != self.snapshot:
             return False
         return Location(self.spark, self.folder).uri() == Location(self.spark, other.folder).uri()
 
     def __contains__(self, name: object) -> bool:
-        return name in self._opened or Location(self.spark, self.path(str(name))).exists()
+        return name in self._opened or Location(self.spark, self.paths(str(name))[0]).exists()
 
     def __iter__(self) -> Iterator[str]:
         entries = Location(self.spark, self.folder).children()
-        return (entry.removesuffix(".parquet") for entry in entries if entry.endswith(".parquet"))
+        loose = (entry.removesuffix(".parquet") for entry in entries if entry.endswith(".parquet"))
+        released = self.snapshot.tables
+        return (name for name in sorted({*loose, *released}) if name not in released or name in self)
 
     def __len__(self) -> int:
         return sum(1 for _ in self)
@@ -75,7 +99,9 @@ class Database(Tables):
             reader = self.spark.read
             if name in DECLARED_COLUMNS and not self._as_stored:
                 reader = reader.schema(ddl(DECLARED_COLUMNS[name]))
-            self._opened[name] = reader.parquet(self.path(name))
+            if name in VOCABULARY_COLUMNS and name in self.snapshot.tables:
+                reader = reader.option("recursiveFileLookup", True)
+            self._opened[name] = reader.parquet(*self.paths(name))
         return self._opened[name]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -85,16 +111,21 @@ class Database(Tables):
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream refuses a plain file but takes a pattern, which matches a file and a folder alike.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        folder, _, own_name = self.path(name).rpartition("/")
+        return reader.parquet(f"{folder}/{{{own_name}}}")
 
     def write(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table and return it as written.
+        """Replace a table where it lies, and return it as written. To replace several at once, see `Draft`.
 
         A known table gets its declared columns, in order, null where not given.
         """
         if name in DECLARED_COLUMNS:
             rows = conform(rows, DECLARED_COLUMNS[name])
-        replacing(rows, split_by).parquet(self.path(name))
+        if name in _LOOKUP_KEYS:
+            writer = for_lookups(replacing(rows.sortWithinPartitions(*_LOOKUP_KEYS[name]), split_by))
+        else:
+            writer = replacing(rows, split_by)
+        writer.parquet(self.path(name))
         self._opened[name] = self.spark.read.schema(rows.schema).parquet(self.path(name))
         return self._opened[name]
 
@@ -115,3 +146,47 @@ class Database(Tables):
     def refresh(self, name: str) -> None:
         """Forget what was known about the files of a table that was written by other means than `write`."""
         self._opened.pop(name, None)
+
+
+class Draft(Database):
+    """The next release of a database while it is written, for use in a `with` block.
+
+    It is a new, empty folder that no reader knows of. If the block ends before `publish`, that is removed.
+    """
+
+    def __init__(self, target: Database):
+        target.move_on()
+        self._target, self._base, self._number = target, target.snapshot, target.snapshot.number + 1
+        self._own = OwnFolder(target.spark, target.releases.folder, f"{self._number:06}")
+        self._may_be_published = False
+        super().__init__(target.spark, self._own.path)
+
+    def __enter__(self) -> Draft:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if not self._may_be_published:
+            self._own.remove()
+
+    def discard(self, name: str, partition: str) -> None:
+        """Take back a partition of a table that was written to this draft."""
+        self._own.remove(f"{name}.parquet", partition)
+        self.refresh(name)
+
+    def publish(self, note: str, extend: bool = False, outdated: Iterable[str] = ()) -> None:
+        """Switch readers to the draft's tables, which replace those of their names or else `extend` them.
+
+        Other tables stay, but for the `outdated`: these are absent until someone writes them for the new
+        release. Raises FileExistsError if another job has published since the draft was begun.
+        """
+        tables = dict(self._base.tables)
+        for name in (*self, *outdated):
+            tables[name] = [*(tables.get(name, ()) if extend else ()), self._own.name]
+        snapshot = Snapshot(self._number, datetime.now(UTC).isoformat(timespec="seconds"), note, tables)
+        self._may_be_published = True
+        try:
+            self._target.releases.append(snapshot, self.folder)
+        except FileExistsError:
+            self._may_be_published = False
+            raise
+        self._target.move_on(self._number)

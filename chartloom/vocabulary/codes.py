@@ -40,13 +40,16 @@ def code_map_for(codes: DataFrame, vocabulary: Tables) -> DataFrame:
 
 
 def _map_to_standard(sources: DataFrame, vocabulary: Tables) -> DataFrame:
-    standard = vocabulary["concept"].where("standard_concept = 'S'")
+    """A download may bring a concept twice. If its rows disagree on the domain, the first in order counts."""
+    concept = vocabulary["concept"]
+    standard = concept.where("standard_concept = 'S'").selectExpr("concept_id AS concept_id_2")
+    domains = concept.where("concept_id <> 0").groupBy("concept_id").agg(*exprs("min(domain_id) domain_id"))
     targets = (
         vocabulary["concept_relationship"]
         .where("relationship_id = 'Maps to'")
-        .join(standard.selectExpr("concept_id AS concept_id_2", "domain_id"), "concept_id_2")
+        .join(standard, "concept_id_2", "left_semi")
         .groupBy(*exprs("concept_id_1 AS concept_id"))
-        .agg(*exprs("min(struct(concept_id_2 AS concept_id, domain_id)) AS target"))
+        .agg(*exprs("min(concept_id_2) AS target"))
     )
     outcome = """CASE
         WHEN is_standard THEN 'standard'
@@ -54,14 +57,14 @@ def _map_to_standard(sources: DataFrame, vocabulary: Tables) -> DataFrame:
         ELSE 'no_standard_target' END"""
     return (
         sources.join(targets, "concept_id", "left")
-        .selectExpr("*", "if(is_standard, struct(concept_id, domain_id), target) AS chosen")
         .selectExpr(
             *CODE_KEY,
             "concept_id AS source_concept_id",
-            "coalesce(chosen.concept_id, 0) AS concept_id",
-            "if(chosen.concept_id <> 0, chosen.domain_id, NULL) AS domain_id",
+            "coalesce(if(is_standard, concept_id, target), 0) AS concept_id",
             f"{outcome} AS outcome",
         )
+        .join(domains, "concept_id", "left")
+        .select(*CODE_KEY, *RESOLUTION)
     )
 
 

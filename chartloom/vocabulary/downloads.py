@@ -6,24 +6,31 @@ stay text, so that leading zeros survive.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from chartloom.functions.dates import compact_date
-from chartloom.functions.literals import literal
+from chartloom.functions.literals import one_of
 from chartloom.functions.text import first_given, integer
-from chartloom.operators.frames import exprs, union_all
-from chartloom.operators.joins import lookup
-from chartloom.runtime.scratch import stage
+from chartloom.operators.frames import exprs, literal_table, union_all
+from chartloom.runtime.concurrency import run_together
+from chartloom.runtime.filesystem import replacing
 from chartloom.schemas.vocabulary import REQUIRED_TABLES, VOCABULARY_COLUMNS
+from chartloom.sources.database import Database
 
+# Every stored row has the download that brought it.
+STORED_COLUMNS = {table: own | {"download_id": "bigint"} for table, own in VOCABULARY_COLUMNS.items()}
 
-def _slots(table: str) -> dict[str, str]:
-    """Where a table's columns go in the layout that the lines of all tables share: its n-th of each type."""
-    kinds = list(VOCABULARY_COLUMNS[table].values())
-    columns = enumerate(VOCABULARY_COLUMNS[table].items())
-    return {name: f"{kind}_{kinds[:place].count(kind)}" for place, (name, kind) in columns}
+_REPORT_COLUMNS = {
+    "download_id": "bigint",
+    "table_name": "string",
+    "n_rows": "bigint",
+    "null_fields": "bigint",
+    "n_malformed": "bigint",
+    "accepted": "boolean",
+    "cause": "string",
+}
 
 
 def _value(place: int, kind: str) -> str:
@@ -32,79 +39,134 @@ def _value(place: int, kind: str) -> str:
     return {"string": first_given(text), "date": compact_date(text)}.get(kind, integer(text, kind))
 
 
+def _null_fields(table: str) -> str:
+    return " + ".join(f"int({name} IS NULL)" for name in VOCABULARY_COLUMNS[table])
+
+
 def _parse(lines: DataFrame, table: str) -> DataFrame:
-    """The lines of a table's files in its slots. `is_sound` is null on a header or an empty line.
+    """The lines of a table's files as its columns, with their text as `corrupt_record` unless they are sound.
 
     A line is sound if it has one field for each column, and all but the empty ones gave a value.
     """
-    slots, kinds = list(_slots(table).values()), list(VOCABULARY_COLUMNS[table].values())
-    nulls = " + ".join(f"int({slot} IS NULL)" for slot in slots)
-    empties = " + ".join(f"int(get(fields, {place}) = '')" for place in range(len(slots)))
-    is_sound = f"if(is_data, n_fields = {len(slots)} AND {nulls} = null_fields, NULL) AS is_sound"
+    columns = VOCABULARY_COLUMNS[table]
+    empties = " + ".join(f"int(get(fields, {place}) = '')" for place in range(len(columns)))
+    is_sound = f"n_fields = {len(columns)} AND {_null_fields(table)} = empties"
     return (
-        lines.where(rf"octet_length(file_name) = {len(table) + 4} AND file_name RLIKE r'^(?i:{table})\.csv'")
-        .selectExpr("*", r"split(line_text, '\t', -1) AS fields")
+        lines.where("line_no <> 1 AND line_text <> ''")
+        .selectExpr("*", "split(line_text, '\t', -1) AS fields")
         .selectExpr(
             "download_id",
-            "line_no <> 1 AND line_text <> '' AS is_data",
+            "line_text",
             "size(fields) AS n_fields",
-            f"{empties} AS null_fields",
-            *(f"{_value(place, kinds[place])} AS {slot}" for place, slot in enumerate(slots)),
+            f"{empties} AS empties",
+            *(f"{_value(place, kind)} AS {name}" for place, (name, kind) in enumerate(columns.items())),
         )
-        .selectExpr("download_id", f"'{table}' AS table_name", is_sound, "null_fields", *slots)
+        .selectExpr(*STORED_COLUMNS[table], f"if({is_sound}, NULL, line_text) AS corrupt_record")
     )
 
 
+def partition_of(download_id: int) -> str:
+    """The folder, within each parsed table, that holds the rows of one download."""
+    return f"download={download_id}"
+
+
 class Downloads:
-    """Vocabulary downloads, given as their lines in the layout of the landing table `vocab_lines`."""
+    """Vocabulary downloads, given as their lines in the layout of the landing table `vocab_lines`.
+
+    On first use, each line is parsed and written once, to the tables of `store` or else to scratch space.
+    The driver learns a few counts per file, and nothing else.
+    """
+
+    def __init__(self, lines: DataFrame, store: Database | None = None):
+        self.lines = lines
+        self._spark = lines.sparkSession
+        self._store = Database.for_output(self._spark, None) if store is None else store
 
-    def __init__(self, lines: DataFrame):
-        self._lines = lines
+    @cached_property
+    def _files(self) -> list[tuple[int, str, str]]:
+        """The download, table and name of every file that counts."""
+        counts = rf"file_name RLIKE r'^(?i:{'|'.join(VOCABULARY_COLUMNS)})\.csv\z'"
+        files = self.lines.select("download_id", "file_name").where(counts).distinct().collect()
+        return [(download_id, name.removesuffix(".csv").lower(), name) for download_id, name in files]
+
+    def _write(self, table: str, file_names: set[str]) -> DataFrame:
+        # Unlike a pattern, a list of names reaches the scan, which then skips the other tables' lines.
+        parsed = _parse(self.lines.where(one_of("file_name", sorted(file_names))), table)
+        if not file_names:
+            return parsed
+        path, split = self._store.path(table), parsed.selectExpr("*", "download_id AS download")
+        replacing(split, ["download"]).parquet(path)
+        return self._spark.read.schema(split.schema).parquet(path)
+
+    @cached_property
+    def _parsed(self) -> dict[str, DataFrame]:
+        names = {table: set() for table in VOCABULARY_COLUMNS}
+        for _, table, name in self._files:
+            names[table].add(name)
+        tables = run_together(self._spark, (partial(self._write, *files) for files in names.items()))
+        return dict(zip(names, tables, strict=True))
 
     @cached_property
-    def _parsed(self) -> DataFrame:
-        """Every line, split and typed once. Both the report and the tables are read from this."""
-        return stage(union_all(_parse(self._lines, table) for table in VOCABULARY_COLUMNS), "typed-lines")
-
-    def _line_counts(self) -> DataFrame:
-        return self._parsed.groupBy("download_id", "table_name").agg(
-            *exprs(
-                "count_if(is_sound) AS n_rows",
-                "sum(if(is_sound, null_fields, 0)) AS null_fields",
-                "count_if(NOT is_sound) AS n_malformed",
+    def _counts(self) -> dict[int, dict[str, tuple[int, int, int]]]:
+        """Per download and table that has a file: the sound rows, their null fields, and the other lines."""
+        lines = union_all(
+            rows.selectExpr(
+                "download_id",
+                f"'{table}' AS table_name",
+                f"if(corrupt_record IS NULL, {_null_fields(table)}, NULL) AS nulls",
             )
+            for table, rows in self._parsed.items()
         )
+        tallies = exprs("count(nulls)", "coalesce(sum(nulls), 0)", "count_if(nulls IS NULL)")
+        counts = {download_id: {} for download_id, *_ in sorted(self._files)}
+        for download_id, table, _ in self._files:
+            counts[download_id][table] = (0, 0, 0)
+        for download_id, table, *found in lines.groupBy("download_id", "table_name").agg(*tallies).collect():
+            counts[download_id][table] = tuple(found)
+        return counts
 
     @cached_property
-    def report(self) -> DataFrame:
-        """Per download and table: its rows, null fields and malformed lines, and the download's verdict.
+    def refusals(self) -> dict[int, str]:
+        """The downloads that are refused, and why.
 
-        A download is `accepted` as a whole or not at all, because half a vocabulary maps codes to
-        concept 0 without any error. `cause` says why one was refused.
+        A download counts as a whole or not at all, because half a vocabulary maps codes to concept 0 without
+        any error.
         """
-        of_download = "OVER (PARTITION BY download_id)"
-        required = f"array({', '.join(map(literal, REQUIRED_TABLES))})"
-        cause = """CASE
-            WHEN size(absent) > 0 THEN 'no file for ' || array_join(absent, ', ')
-            WHEN size(damaged) > 0 THEN 'malformed lines in ' || array_join(sort_array(damaged), ', ') END"""
-        report = (
-            self._line_counts()
-            .selectExpr(
-                "*",
-                f"array_except({required}, collect_list(table_name) {of_download}) AS absent",
-                f"collect_list(if(n_malformed > 0, table_name, NULL)) {of_download} AS damaged",
-            )
-            .selectExpr("*", "size(absent) + size(damaged) = 0 AS accepted", f"{cause} AS cause")
+        causes = {}
+        for download_id, tables in self._counts.items():
+            if absent := [table for table in REQUIRED_TABLES if table not in tables]:
+                causes[download_id] = f"no file for {', '.join(absent)}"
+            elif damaged := sorted(table for table, (*_, malformed) in tables.items() if malformed):
+                causes[download_id] = f"malformed lines in {', '.join(damaged)}"
+        return causes
+
+    @property
+    def accepted_ids(self) -> list[int]:
+        return [download_id for download_id in self._counts if download_id not in self.refusals]
+
+    @property
+    def report(self) -> DataFrame:
+        """Per download and table: its rows, null fields and malformed lines, and the download's verdict."""
+        rows = (
+            (download_id, table, *counts, download_id not in self.refusals, self.refusals.get(download_id))
+            for download_id, tables in self._counts.items()
+            for table, counts in tables.items()
         )
-        return stage(report.drop("absent", "damaged"), "download-report")
+        return literal_table(self._spark, rows, _REPORT_COLUMNS)
 
-    def accepted_ids(self, table: str = "concept") -> DataFrame:
-        """The `download_id` of each accepted download with a file for `table`. All have one for concepts."""
-        return self.report.where(f"accepted AND table_name = '{table}'").select("download_id")
+    def offers(self, table: str) -> bool:
+        """Whether any accepted download has a row for a table."""
+        return any(any(self._counts[download_id].get(table, ())) for download_id in self.accepted_ids)
 
     def accepted_rows(self, table: str) -> DataFrame:
         """The typed rows that accepted downloads offer for a table, with their `download_id`."""
-        columns = [f"{slot} AS {name}" for name, slot in _slots(table).items()]
-        rows = self._parsed.where(f"table_name = '{table}' AND is_sound")
-        offered = lookup(rows, self.accepted_ids(table), ["download_id"], "left_semi")
-        return offered.selectExpr(*columns, "download_id")
+        rows = self._parsed[table].select(*STORED_COLUMNS[table])
+        return rows.where(one_of("download_id", self.accepted_ids))
+
+    def malformed_lines(self) -> DataFrame:
+        """(download_id, table_name, line_text) for every line that gets its download refused."""
+        lines = (
+            rows.selectExpr("download_id", f"'{table}' AS table_name", "corrupt_record AS line_text")
+            for table, rows in self._parsed.items()
+        )
+        return union_all(lines).where(f"{one_of('download_id', self.refusals)} AND line_text IS NOT NULL")

@@ -15,7 +15,7 @@ from chartloom.runtime.scratch import stage
 from chartloom.sources.database import Tables
 
 
-def _below_roots(vocabulary: Tables, roots: Sequence[int]) -> DataFrame:
+def _below_roots(vocabulary: Tables, roots: Sequence[int] | None = None) -> DataFrame:
     """(concept_id, root), with repeats: each root that exists, and its descendants that are not retired."""
     concept = vocabulary["concept"]
     descendants = (
@@ -24,7 +24,12 @@ def _below_roots(vocabulary: Tables, roots: Sequence[int]) -> DataFrame:
         .join(concept.where("invalid_reason IS NULL"), "concept_id", "left_semi")
     )
     themselves = concept.selectExpr("concept_id", "concept_id AS root")
-    return descendants.union(themselves).where(one_of("root", roots))
+    return descendants.union(themselves).where("true" if roots is None else one_of("root", roots))
+
+
+def sets_below(vocabulary: Tables, roots: DataFrame) -> DataFrame:
+    """(root, concept_id): the concept set of each `root` in a table of any length."""
+    return lookup(_below_roots(vocabulary), roots, ["root"], "left_semi").distinct()
 
 
 def concept_sets(vocabulary: Tables, roots: Mapping[int, Sequence[int]]) -> DataFrame:

@@ -12,6 +12,6 @@ SELECT
     mapped.concept_code,
     mapped.concept_id AS source_concept_id,
     coalesce(target, 0) AS concept_id,
-    concept.domain_id,
+    (SELECT min(domain_id) FROM concept WHERE concept.concept_id = nullif(target, 0)) AS domain_id,
     if(is_standard, 'standard', if(target IS NULL, 'no_standard_target', 'mapped_to_standard')) AS outcome
-FROM mapped LEFT JOIN concept ON concept.concept_id = nullif(target, 0)
+FROM mapped

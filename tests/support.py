@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -59,14 +62,38 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(is_close), f"{got} != {wanted}"
 
 
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function that tells how many rows the tasks of the block's jobs have read from storage."""
+    context, group = spark.sparkContext, uuid4().hex
+
+    def total() -> int:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+        stages = {stage for job in jobs for stage in job.stageIds}
+        return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield total
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 class Sql:
-    """DuckDB over a folder of tables."""
+    """DuckDB over a folder of tables, or over its latest release."""
 
     def __init__(self, folder: str | Path):
         self._connection = duckdb.connect()
-        for path in Path(folder).glob("*.parquet"):
-            files = path / "**" / "*.parquet" if path.is_dir() else path
-            self._connection.execute(f"""CREATE VIEW "{path.stem}" AS FROM read_parquet('{files}')""")
+        tables = {path.stem: [path] for path in Path(folder).glob("*.parquet")}
+        for pointer in sorted(Path(folder).glob("releases/*.release"))[-1:]:
+            for name, owners in json.loads(pointer.read_text())["tables"].items():
+                tables[name] = [pointer.parent / owner / f"{name}.parquet" for owner in owners]
+        for name, paths in tables.items():
+            found = (file for path in paths for file in (path, *path.rglob("*.parquet")))
+            files = [str(file) for file in found if file.is_file()]
+            if files:
+                self._connection.execute(f"""CREATE VIEW "{name}" AS FROM read_parquet({files})""")
 
     def run(self, text: str) -> pa.Table:
         return self._connection.sql(text).to_arrow_table()

@@ -90,7 +90,7 @@ def converted(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def updated(spark, converted, tmp_path_factory):
-    cdm = IncrementalCdm(spark, tmp_path_factory.mktemp("state"), converted[0])
+    cdm = IncrementalCdm(spark, tmp_path_factory.mktemp("state"), converted[0], shelves=2)
     everything = clinic.deliver(spark, FIRST | SECOND)
     cdm.adopt(converted[0])
 

@@ -8,12 +8,12 @@ import pytest
 
 from chartloom.cli import main
 from chartloom.plans import vocabulary
-from chartloom.sources.database import Database
+from chartloom.sources.database import Database, Draft
 from chartloom.sources.deliveries import read_download
 from chartloom.vocabulary.downloads import Downloads
 from chartloom.vocabulary.hierarchy import concept_sets
 from tests import clinic
-from tests.support import table, tuples
+from tests.support import Sql, table, tuples
 
 
 def concept_line(concept_id, name="name", code="1", start="20200101"):
@@ -67,7 +67,8 @@ def test_every_integer_that_fits_its_type_is_sound(spark):
 def test_every_refusal_is_logged_and_saved_even_if_nothing_loads(spark, tmp_path, caplog):
     target = Database(spark, tmp_path)
     vocabulary.load(landed(spark, {n: download("short") for n in range(30)}), target)
-    assert list(target) == ["download_report"]
+    assert list(target) == ["download_report", "malformed_lines"] and not any(tmp_path.glob("releases/*"))
+    assert tuples(target["malformed_lines"]) == [(n, "concept", "short") for n in range(30)]
     assert target["download_report"].select("download_id").distinct().count() == 30
     assert caplog.text.count("is refused") == 30
 
@@ -141,7 +142,11 @@ def test_merging_adds_new_keys_once_and_survives_a_stop(spark, tmp_path, monkeyp
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(vocabulary, "additions", stop_at_domain)
+        # A job that is killed has no time to tidy up.
+        patch.setattr(Draft, "__exit__", lambda *_: None)
         vocabulary.merge(downloads, target)
+    assert len(list(tmp_path.glob("releases/*/concept.parquet"))) == 2
+    during = Database(spark, tmp_path)
 
     assert tuples(vocabulary.merge(downloads, target).where("offered > 0")) == [
         (5, "concept", 4, 3, 4),
@@ -153,6 +158,16 @@ def test_merging_adds_new_keys_once_and_survives_a_stop(spark, tmp_path, monkeyp
     assert tuples(vocabulary.merge(landed(spark, {7: first}), target).where("offered > 0")) == [
         (7, "concept", 4, 1, 7)
     ]
+    assert tuples(during["concept"], "concept_name") == [("stored",)] and during["domain"].isEmpty()
+
+
+def test_a_load_keeps_no_file_of_a_refused_download(spark, tmp_path):
+    target = Database(spark, tmp_path)
+    refused = download(concept_line(2), "short") | {"DOMAIN.csv": ["header", "Drug\tDrug\t13"]}
+    vocabulary.load(landed(spark, {1: download(concept_line(1)), 2: refused}), target)
+    files = Sql(tmp_path)
+    assert tuples(files.run("SELECT concept_id FROM concept")) == [(1,)]
+    assert files.run("FROM domain").num_rows == files.run("FROM concept_relationship").num_rows == 0
 
 
 def test_no_merge_takes_a_stored_row_away_whatever_id_it_reuses(spark, tmp_path):
