@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.conversion.resources import parse_resources, resource_texts
-from chartloom.exports import audits, bulk, bundles, fields
+from chartloom.exports import audits, bulk, bundles, extraction, fields
 from chartloom.plans.deliveries import reconcile_exports
 from chartloom.runtime.scratch import scratch_path
 from chartloom.sources.database import Database
@@ -73,3 +73,14 @@ def verify_exported_bundles(
     output = output or scratch_path(spark, "export")
     bundles.export_bundles(Deliveries.open(spark, folder), output, server)
     return bundles.count_references(bundles.read_entries(spark, output))
+
+
+def extract_patient_bundles(
+    spark: SparkSession, folder: str, output: str | None = None, server: str = EXAMPLE_SERVER
+) -> DataFrame:
+    """Unpack the export into one .json file per patient, and count by type what reads back from each."""
+    export, output = scratch_path(spark, "export"), output or scratch_path(spark, "patients")
+    bundles.export_bundles(Deliveries.open(spark, folder), export, server)
+    extraction.extract_bundles(spark, export, output)
+    read_back = resource_texts(Deliveries.from_folder(spark, output), keep_digits=False)
+    return extraction.file_contents(parse_resources(read_back))
