@@ -18,3 +18,5 @@ CDM_VERSION_5_4 = 798878
 HYPERTENSION = 316866
 TYPE_2_DIABETES = 201826
 HYDROCHLOROTHIAZIDE = 974166
+# The ingredient that the hypertension study compares it with.
+COMPARATOR_DRUG = 2285333

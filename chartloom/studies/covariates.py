@@ -69,3 +69,26 @@ def baseline(cdm: Tables, members: DataFrame) -> DataFrame:
     anchors = members.selectExpr("cohort_definition_id", *MEMBER_AS_ANCHOR)
     recent = before_index(history(cdm), anchors).withColumnRenamed("person_id", "subject_id")
     return summarise_history(recent, ["cohort_definition_id", "subject_id", "kind", "concept_id"])
+
+
+def baseline_features(cdm: Tables, people: DataFrame) -> DataFrame:
+    """(person_id, feature, kind, value) for people with an `index_date`, `age`, `female` and `prior_visits`.
+
+    Besides these, each concept recorded in the year before is a 'flag', and the latest value of each test a
+    'result'. Someone who was not measured has no row for that, rather than a zero.
+    """
+    recent = before_index(history(cdm), people.select("person_id", "index_date"))
+    recorded = summarise_history(recent, ["person_id", "kind", "concept_id"]).selectExpr(
+        "person_id",
+        """stack(2,
+            concat(kind, ' ', concept_id, if(kind = 'measurement', ' was measured', '')), 'flag', 1D,
+            concat(kind, ' ', concept_id), 'result', latest_value) AS (feature, kind, value)""",
+    )
+    own = people.selectExpr(
+        "person_id",
+        """stack(3,
+            'age', 'trait', double(age),
+            'female', 'flag', double(female),
+            'prior visits', 'count', double(prior_visits)) AS (feature, kind, value)""",
+    )
+    return recorded.union(own).where("abs(value) < double('infinity')")

@@ -11,191 +11,186 @@ from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from chartloom.cohorts.stages import first_occurrences, matching_events, under_observation
-from chartloom.derived.eras import ingredient_exposures, ingredients_by_product
+from chartloom.cohorts.stages import under_observation
 from chartloom.derived.events import events_of
-from chartloom.functions.literals import literal, one_of
 from chartloom.operators.frames import exprs, literal_table, union_all, with_exprs
 from chartloom.operators.joins import lookup, prune
+from chartloom.operators.regression import probability
 from chartloom.runtime.concurrency import run_together
 from chartloom.runtime.scratch import stage
-from chartloom.schemas.cdm import CONDITION
-from chartloom.schemas.concepts import HYDROCHLOROTHIAZIDE, HYPERTENSION, TYPE_2_DIABETES
-from chartloom.sources.database import Tables
+from chartloom.schemas.cdm import CONDITION, DRUG, VISIT
+from chartloom.schemas.concepts import COMPARATOR_DRUG, FEMALE, HYDROCHLOROTHIAZIDE, TYPE_2_DIABETES
+from chartloom.sources.database import Database, Tables, table_or_empty
+from chartloom.studies.covariates import baseline_features, before_index, demographics
 from chartloom.studies.matching import ARMS, match_on_score, standardised_differences, summarise_balance
-from chartloom.studies.risk_model import RiskModel, describe_people
-from chartloom.vocabulary.hierarchy import concept_sets
+from chartloom.studies.risk_model import RiskModel
+from chartloom.vocabulary.hierarchy import concept_sets, sets_below
 
 # How many standard errors from the estimate the ends of a 95% interval lie.
-_INTERVAL = {"rate_ratio": 0.0, "ci_low": -1.959964, "ci_high": 1.959964}
+_INTERVAL = {"rate_ratio": 0.0, "ci_low": -1.96, "ci_high": 1.96}
+
+# The people whose rates are compared: each arm as a whole, and its matched part.
+_GROUPS = {
+    "target": ARMS["treated"],
+    "comparator": ARMS["comparator"],
+    "matched_target": f"is_matched AND {ARMS['treated']}",
+    "matched_comparator": f"is_matched AND {ARMS['comparator']}",
+}
+_VARIANCE = "(try_divide(1, matched_target_cases) + try_divide(1, matched_comparator_cases))"
 
 _FOLDS = 4
+# Even where one arm is all but empty, nobody's score is 0 or 1.
+_MOST_LOG_ODDS = 15
 
 
 @dataclass(frozen=True)
 class EffectQuestion:
-    """Does starting the ingredient `drug`, rather than `comparator`, change the rate of `outcome`?
+    """Does starting `drug`, rather than `comparator`, change the rate of `outcome`?
+
+    Each concept stands for its concept set: itself and all below it that are not retired.
 
     Attributes:
-        indication: the diagnosis that both drugs treat. Only those who have it by their first dose count.
-        comparator: by default, the ingredient whose use goes most with the indication.
+        negative_controls: by default, the outcomes that the table of that name lists for the drug.
+        prior_days: how long people must have been observed before their first dose.
         caliper: the widest distance between partners, in standard deviations of the score's log odds.
         penalty: how strongly the propensity model shrinks its coefficients.
     """
 
     drug: int
-    indication: int
+    comparator: int
     outcome: int
-    comparator: int | None = None
+    negative_controls: tuple[int, ...] | None = None
+    prior_days: int = 365
     caliper: float = 0.2
-    penalty: float = 100.0
+    penalty: float = 30.0
+
 
+THIAZIDE_AND_DIABETES = EffectQuestion(HYDROCHLOROTHIAZIDE, COMPARATOR_DRUG, TYPE_2_DIABETES)
 
-THIAZIDE_AND_DIABETES = EffectQuestion(HYDROCHLOROTHIAZIDE, HYPERTENSION, TYPE_2_DIABETES)
+
+def _rate_ratio(prefix: str) -> str:
+    groups = (f"{prefix}target", f"{prefix}comparator")
+    return " / ".join(f"try_divide(nullif({group}_cases, 0), {group}_days)" for group in groups)
 
 
 def compare_rates(people: DataFrame, onsets: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Per row of `outcomes`: cases and days at risk in each arm, and the log rate ratio with its variance.
+    """Per row of `outcomes`: persons, cases and days at risk in each arm, and their rate ratio.
 
-    `onsets` has the first `onset_date` of each person and `outcome_concept_id`. Everyone is at risk from
-    the index date to the end of observation, less the time after an onset; an onset by the index date
-    takes all of it. So only those with an onset are joined, not everyone with every outcome.
+    That is given for everyone, and then for the matched, with a 95% interval. A ratio is null if an arm has
+    no case. `onsets` has the first `onset_date` of each person and `outcome_concept_id`. Everyone is at risk
+    from the index date to the end of observation, less the time after an onset; an onset by the index date
+    leaves them out, though not their partner. So only those with an onset are joined with the outcomes.
     """
     followed, lost = "datediff(end_date, index_date)", "datediff(end_date, greatest(onset_date, index_date))"
-    follow_up = ", ".join(f"sum(if({test}, {followed}, 0)) AS {arm}" for arm, test in ARMS.items())
-    cases = [f"count_if({test} AND onset_date > index_date) AS {arm}_cases" for arm, test in ARMS.items()]
-    days_lost = [f"sum(if({test}, {lost}, 0)) AS {arm}_lost" for arm, test in ARMS.items()]
-    affected = (
-        lookup(onsets, people, ["person_id"], "inner")
-        .where("onset_date <= end_date")
-        .groupBy("outcome_concept_id")
-        .agg(*exprs(*cases, *days_lost))
-    )
-    counts = (
-        outcomes.join(affected, "outcome_concept_id", "left")
-        .withColumn("follow_up", people.selectExpr(f"struct({follow_up})").scalar())
-        .selectExpr(
-            *outcomes.columns,
-            *(f"coalesce({arm}_cases, 0) AS {arm}_cases" for arm in ARMS),
-            *(f"coalesce(follow_up.{arm}, 0) - coalesce({arm}_lost, 0) AS {arm}_days" for arm in ARMS),
-        )
-    )
-    return with_exprs(
-        counts,
-        log_ratio="ln(treated_cases) - ln(treated_days) - ln(comparator_cases) + ln(comparator_days)",
-        variance="try_divide(1, treated_cases) + try_divide(1, comparator_cases)",
+    totals, changes, counts = [], [], []
+    for group, test in _GROUPS.items():
+        totals += [f"count_if({test}) AS {group}_persons", f"sum(if({test}, {followed}, 0)) AS {group}_days"]
+        changes += [
+            f"count_if({test} AND onset_date <= index_date) AS {group}_earlier",
+            f"count_if({test} AND onset_date > index_date) AS {group}_cases",
+            f"sum(if({test}, {lost}, 0)) AS {group}_lost",
+        ]
+        counts += [
+            f"totals.{group}_persons - coalesce({group}_earlier, 0) AS {group}_persons",
+            f"coalesce({group}_cases, 0) AS {group}_cases",
+            f"coalesce(totals.{group}_days, 0) - coalesce({group}_lost, 0) AS {group}_days",
+        ]
+    affected = lookup(onsets, people, ["person_id"], "inner").where("onset_date <= end_date")
+    counts.insert(len(counts) // 2, f"{_rate_ratio('')} AS crude_rate_ratio")
+    ratio = _rate_ratio("matched_")
+    interval = (f"{ratio} * exp({z}D * sqrt({_VARIANCE})) AS {name}" for name, z in _INTERVAL.items())
+    by_outcome = affected.groupBy("outcome_concept_id").agg(*exprs(*changes))
+    return (
+        outcomes.join(by_outcome, "outcome_concept_id", "left")
+        .withColumn("totals", people.selectExpr(f"struct({', '.join(totals)})").scalar())
+        .selectExpr(*outcomes.columns, *counts)
+        .selectExpr("*", *interval)
     )
 
 
-def _interval(prefix: str, centre: str, variance: str) -> list[str]:
-    return [f"exp({centre} + {z}D * sqrt({variance})) AS {prefix}{name}" for name, z in _INTERVAL.items()]
-
-
-def with_intervals(estimates: DataFrame) -> DataFrame:
-    """Turn `compare_rates` into rate ratios with 95% intervals, plain and calibrated.
+def residual_bias(estimates: DataFrame) -> DataFrame:
+    """One row on the negative `controls` of `compare_rates` that have a ratio, whose true value is 1.
 
-    The negative controls' weighted mean is taken as the study's bias, and their scatter beyond chance (the
-    moment estimate of a random-effects meta-analysis) as its systematic error. Calibration removes the one
-    and widens the interval by the other.
+    `significant` of them have an interval that leaves out 1. `log_bias` is the weighted mean of their log
+    ratios. `bias_variance` is its own variance plus their scatter beyond chance, by the moment estimate of a
+    random-effects meta-analysis.
     """
     excess = "sum(w * y * y) - power(sum(w * y), 2) / sum(w) - (count(*) - 1)"
     scatter = f"if(count(*) > 1, greatest(0, ({excess}) / (sum(w) - sum(w * w) / sum(w))), 0)"
-    bias = (
-        estimates.where("is_negative_control AND log_ratio IS NOT NULL")
-        .selectExpr("log_ratio AS y", "1 / variance AS w")
-        .selectExpr(f"struct(sum(w * y) / sum(w) AS mean, {scatter} + 1 / sum(w) AS variance)")
-    )
-    return (
-        estimates.withColumn("bias", bias.scalar())
-        .selectExpr(
-            "*",
-            *_interval("", "log_ratio", "variance"),
-            *_interval("calibrated_", "log_ratio - bias.mean", "variance + bias.variance"),
-        )
-        .drop("bias", "log_ratio", "variance")
+    controls = estimates.where("negative_control AND rate_ratio IS NOT NULL")
+    return controls.selectExpr("*", "ln(rate_ratio) AS y", f"1 / {_VARIANCE} AS w").selectExpr(
+        "count(*) AS controls",
+        "count_if(ci_low > 1 OR ci_high < 1) AS significant",
+        "sum(w * y) / sum(w) AS log_bias",
+        f"{scatter} + 1 / sum(w) AS bias_variance",
     )
 
 
-class MatchedStudy:
-    """The steps of one study. A step runs when first asked for, and only once.
+def calibrate(estimates: DataFrame) -> DataFrame:
+    """Add to `compare_rates` a ratio that is freed of the `residual_bias`, with an interval widened by it."""
+    error = f"sqrt({_VARIANCE} + bias.bias_variance)"
+    centre = "rate_ratio / exp(bias.log_bias)"
+    ends = (f"{centre} * exp({z}D * {error}) AS calibrated_{name}" for name, z in _INTERVAL.items())
+    bias = residual_bias(estimates).selectExpr("struct(*)").scalar()
+    return estimates.withColumn("bias", bias).selectExpr(*estimates.columns, *ends)
 
-    The negative controls are those that the table `negative_controls` lists for the drug. Without that
-    table, every other recorded diagnosis stands in, which shows the method but proves little.
-    """
+
+class MatchedStudy:
+    """The steps of one study. A step runs when first asked for, and only once for all outcomes."""
 
     def __init__(self, cdm: Tables, question: EffectQuestion):
         self.cdm = cdm
         self.question = question
-        self._exposures = ingredient_exposures(cdm["drug_exposure"], ingredients_by_product(cdm))
-        self._spark = self._exposures.sparkSession
+        self._spark = cdm["person"].sparkSession
 
     @cached_property
-    def comparator(self) -> int | None:
-        """Unless named, the ingredient with the greatest surplus of users with the indication over others."""
-        if self.question.comparator is not None:
-            return self.question.comparator
-        indicated = matching_events(self.cdm, CONDITION, [self.question.indication])
-        users = self._exposures.select("person_id", "concept_id").where(f"concept_id <> {self.question.drug}")
-        best = (
-            lookup(users.distinct(), indicated.selectExpr("person_id", "1 AS vote").distinct(), ["person_id"])
-            .groupBy("concept_id")
-            .agg(*exprs("sum(coalesce(vote, -1)) AS surplus"))
-            .orderBy(F.desc("surplus"), "concept_id")
-            .first()
-        )
-        return best and best.concept_id
+    def outcomes(self) -> DataFrame:
+        """(outcome_concept_id, negative_control): the outcome and every other control, once each."""
+        question = self.question
+        named = zip((question.outcome, *(question.negative_controls or ())))
+        ids = literal_table(self._spark, named, {"outcome_concept_id": "bigint"})
+        if question.negative_controls is None:
+            listed = table_or_empty(self._spark, self.cdm, "negative_controls")
+            ids = ids.union(listed.where(f"drug_concept_id = {question.drug}").select(ids.columns).dropna())
+        is_control = f"outcome_concept_id <> {question.outcome} AS negative_control"
+        return stage(ids.distinct().selectExpr("*", is_control), "outcomes")
 
-    @cached_property
-    def negative_controls(self) -> DataFrame:
-        """Their distinct `concept_id`, leaving out any that fall under the indication or the outcome."""
-        if "negative_controls" in self.cdm:
-            listed = self.cdm["negative_controls"].where(f"drug_concept_id = {self.question.drug}")
-            candidates = listed.selectExpr("outcome_concept_id AS concept_id")
-        else:
-            candidates = events_of(self.cdm, CONDITION).select("concept_id")
-        related = concept_sets(self.cdm, {0: [self.question.indication, self.question.outcome]})
-        unrelated = candidates.where("concept_id <> 0").distinct().join(related, "concept_id", "left_anti")
-        return stage(unrelated, "controls")
-
-    @cached_property
     def _starters(self) -> DataFrame:
-        """People at their first-ever dose of either drug, after a year of observation and not of both."""
-        drug = self.question.drug
+        """People at their first-ever dose of either drug, if that is under observation and not of both."""
+        products = concept_sets(self.cdm, {1: [self.question.drug], 0: [self.question.comparator]})
         first_doses = exprs(
-            f"min(start_date) FILTER (WHERE concept_id = {drug}) AS of_drug",
-            f"min(start_date) FILTER (WHERE concept_id <> {drug}) AS of_comparator",
+            "min(start_date) AS start_date",
+            "min(start_date) FILTER (WHERE codeset_id = 1) AS of_drug",
+            "min(start_date) FILTER (WHERE codeset_id = 0) AS of_comparator",
         )
         starters = (
-            self._exposures.where(one_of("concept_id", [drug, self.comparator]))
+            lookup(events_of(self.cdm, DRUG), products, ["concept_id"], "inner")
             .groupBy("person_id")
-            .agg(F.min("start_date").alias("start_date"), *first_doses)
+            .agg(*first_doses)
             .where("of_drug IS DISTINCT FROM of_comparator")
             .selectExpr("person_id", "start_date", "of_drug <=> start_date AS treated")
         )
-        observed = under_observation(starters, self.cdm, prior_days=365)
-        diagnosed = first_occurrences(matching_events(self.cdm, CONDITION, [self.question.indication]))
-        compared = observed.join(
-            diagnosed.selectExpr("person_id", "start_date AS since"), "person_id", "left"
-        )
-        starters = compared.selectExpr(
-            "person_id",
-            "treated",
-            "start_date AS index_date",
-            "op_end_date AS end_date",
-            "coalesce(since <= start_date, false) AS is_indicated",
-        )
-        return stage(starters, "starters")
+        observed = under_observation(starters, self.cdm, self.question.prior_days)
+        return observed.withColumnsRenamed({"start_date": "index_date", "op_end_date": "end_date"})
 
-    @property
+    @cached_property
     def new_users(self) -> DataFrame:
-        """The starters of either drug who have the indication by then."""
-        return self._starters.where("is_indicated").drop("is_indicated")
+        """The starters whose year of birth is known, with their `age`, `female` and `prior_visits`."""
+        known = self._starters().join(demographics(self.cdm), "person_id").where("year_of_birth IS NOT NULL")
+        starters = stage(known, "starters")
+        visits = before_index(events_of(self.cdm, VISIT), starters.select("person_id", "index_date"))
+        described = starters.join(visits.groupBy("person_id").count(), "person_id", "left").selectExpr(
+            "* EXCEPT (year_of_birth, gender_concept_id, count)",
+            "year(index_date) - year_of_birth AS age",
+            f"gender_concept_id <=> {FEMALE} AS female",
+            "coalesce(count, 0) AS prior_visits",
+        )
+        return stage(described, "new-users")
 
     @cached_property
     def features(self) -> DataFrame:
-        return describe_people(self.cdm, self.new_users)
+        return stage(baseline_features(self.cdm, self.new_users), "features")
 
     def _scores_of(self, features: DataFrame, fold: int) -> DataFrame:
         in_fold = f"pmod(hash(person_id), {_FOLDS}) = {fold}"
@@ -205,14 +200,30 @@ class MatchedStudy:
 
     @cached_property
     def people(self) -> DataFrame:
-        """The new users with their propensity score and whether they found a partner.
+        """The new users with the `log_odds` of their getting the drug, and their partner if they found one.
 
         Everyone is scored by a model that was fitted without them. With thousands of rare covariates, a
         model remembers who was treated, and matching on that would tip the common covariates the other way.
+        The last digits of a fit depend on the order of its sums, and are dropped so that the pairs do not.
         """
         folds = [partial(self._scores_of, self.features, fold) for fold in range(_FOLDS)]
-        scored = stage(union_all(run_together(self._spark, folds)), "scored")
-        return stage(match_on_score(scored, self.question.caliper), "matched")
+        steady = f"round(greatest(-{_MOST_LOG_ODDS}, least({_MOST_LOG_ODDS}, log_odds)), 4)"
+        scored = with_exprs(union_all(run_together(self._spark, folds)).drop("risk"), log_odds=steady)
+        return stage(match_on_score(stage(scored, "scored"), self.question.caliper), "matched")
+
+    def members(self) -> DataFrame:
+        """The study population as a cohort, with each one's arm, main covariates, score and partner."""
+        return self.people.selectExpr(
+            "person_id AS subject_id",
+            "if(treated, 'target', 'comparator') AS arm",
+            "index_date AS cohort_start_date",
+            "end_date AS cohort_end_date",
+            "age",
+            "female",
+            "prior_visits",
+            f"{probability('log_odds')} AS score",
+            "partner_id",
+        )
 
     def balance(self) -> DataFrame:
         """`standardised_differences` for every covariate that any new user has."""
@@ -220,38 +231,25 @@ class MatchedStudy:
 
     def _onsets(self) -> DataFrame:
         """When each new user first had the outcome, and each negative control."""
-        outcome = self.question.outcome
-        diagnoses = [
-            with_exprs(matching_events(self.cdm, CONDITION, [outcome]), concept_id=f"{outcome}L"),
-            lookup(events_of(self.cdm, CONDITION), self.negative_controls, ["concept_id"], "left_semi"),
-        ]
-        return (
-            prune(union_all(diagnoses), self.new_users, ["person_id"])
-            .groupBy(*exprs("person_id", "concept_id AS outcome_concept_id"))
-            .agg(*exprs("min(start_date) AS onset_date"))
-        )
-
-    def _outcomes(self) -> DataFrame:
-        studied = literal_table(self._spark, [(self.question.outcome,)], {"concept_id": "bigint"})
-        return studied.union(self.negative_controls).selectExpr(
-            "concept_id AS outcome_concept_id",
-            f"concept_id <> {self.question.outcome} AS is_negative_control",
-            f"{self.question.drug}L AS drug_concept_id",
-            f"bigint({literal(self.comparator)}) AS comparator_concept_id",
-        )
+        sets = sets_below(self.cdm, self.outcomes.selectExpr("outcome_concept_id AS root"))
+        diagnoses = prune(events_of(self.cdm, CONDITION), self.new_users, ["person_id"])
+        by_outcome = lookup(diagnoses, sets, ["concept_id"], "inner").groupBy("person_id", "root")
+        return by_outcome.agg({"start_date": "min"}).toDF("person_id", "outcome_concept_id", "onset_date")
 
     def estimates(self) -> DataFrame:
-        """One row for the outcome and one per negative control, each with the study's diagnostics."""
-        people, _ = run_together(self._spark, [lambda: self.people, lambda: self.negative_controls])
-        matched = people.where("is_matched")
-        rates = stage(compare_rates(matched, self._onsets(), self._outcomes()), "rates")
-        balance = stage(summarise_balance(self.balance(), people), "balance")
-        left_out = self._starters.selectExpr("count_if(NOT is_indicated)")
-        return (
-            with_intervals(rates)
-            .withColumn("without_indication", left_out.scalar())
-            .withColumn("matched_pairs", matched.selectExpr("count_if(treated)").scalar())
-            .withColumn("balance", balance.selectExpr("struct(*)").scalar())
-            .selectExpr("*", "balance.*")
-            .drop("balance")
-        )
+        """`compare_rates` for the outcome and for each negative control."""
+        return compare_rates(self.people, self._onsets(), self.outcomes)
+
+    def save(self, results: Database) -> DataFrame:
+        """Write the study's tables, and return its `estimates`.
+
+        They are `matched_members`, `covariate_balance`, `effect_estimates` with calibrated ratios too, and
+        the one row of `study_diagnostics`, which sums up the balance and the residual bias.
+        """
+        estimates = stage(self.estimates(), "estimates")
+        tables = {"matched_members": self.members(), "effect_estimates": calibrate(estimates)}
+        results.write_all(tables | {"covariate_balance": self.balance})
+        bias = residual_bias(estimates).selectExpr("struct(*)").scalar()
+        summary = summarise_balance(results["covariate_balance"], self.people)
+        results.write("study_diagnostics", summary.withColumn("b", bias).select(*summary.columns, "b.*"))
+        return estimates

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from chartloom.functions.literals import literal
-from chartloom.operators.frames import exprs
+from chartloom.operators.frames import exprs, union_all
 from chartloom.operators.joins import lookup
 from chartloom.operators.numbering import number_rows
+from chartloom.runtime.scratch import stage
 from chartloom.studies.covariates import ABSENT_MEANS_ZERO
 
 # The two arms of a study, and who is in each.
@@ -19,28 +20,43 @@ _BALANCE_LIMIT = 0.1
 _PHASES = {"before": "true", "after": "is_matched"}
 
 
-def match_on_score(people: DataFrame, caliper: float) -> DataFrame:
-    """Add `is_matched`, `stratum` and `pair` to people with `treated` and `log_odds`.
+def _pair_off(people: DataFrame, pool: str, order: str, width: float) -> DataFrame:
+    """(person_id, partner_id), both ways: in each pool the n-th of both arms, if they are within `width`.
 
-    The scale is cut into strata that are `caliper` standard deviations wide. In each, both arms are lined
-    up in an order that is repeatable but unrelated to anything about them, and the n-th of one is paired
-    with the n-th of the other. Positions come from one distributed sort, so a stratum may be of any size.
+    Positions come from one distributed sort, so a pool may be of any size.
     """
-    width = people.selectExpr(f"nullif({literal(caliper)} * stddev_pop(log_odds), 0)").scalar()
-    stratified = (
-        people.withColumn("width", width)
-        .selectExpr("*", "coalesce(floor(log_odds / width), 0) AS stratum")
-        .drop("width")
-    )
-    lined_up = number_rows(stratified, "position", ["stratum", "treated", "xxhash64(person_id)", "person_id"])
-    strata = lined_up.groupBy("stratum").agg(
-        *exprs("min(position) AS first", "count_if(NOT treated) AS comparators", "count_if(treated) AS users")
-    )
-    return (
-        lookup(lined_up, strata, ["stratum"], "inner")
-        .selectExpr("*", "position - first - if(treated, comparators, 0) + 1 AS pair")
-        .selectExpr(*people.columns, "stratum", "pair", "pair <= least(comparators, users) AS is_matched")
+    pooled = people.selectExpr("person_id", "treated", "log_odds", f"{pool} AS pool", f"{order} AS turn")
+    lined_up = number_rows(pooled, "position", ["pool", "treated", "turn", "person_id"])
+    firsts = lined_up.groupBy("pool", "treated").agg(*exprs("min(position) AS first"))
+    pairs = (
+        lookup(lined_up, firsts, ["pool", "treated"], "inner")
+        .groupBy(*exprs("pool", "position - first"))
+        .agg(*exprs("min(person_id) AS a", "max(person_id) AS b", "max(log_odds) - min(log_odds) AS gap"))
+        .where(f"a < b AND gap <= {literal(width)}")
     )
+    return stage(pairs.selectExpr("stack(2, a, b, b, a) AS (person_id, partner_id)"), "pairs")
+
+
+def match_on_score(people: DataFrame, caliper: float) -> DataFrame:
+    """Add `partner_id` and `is_matched` to people with `treated` and `log_odds`.
+
+    Partners are at most `caliper` standard deviations apart, and no two who are left over could be partners.
+    The scale is cut into strata of that width. In each, people are paired in an order that is repeatable but
+    unrelated to anything about them, which leaves people of one arm only. Those are then paired across every
+    other border, and then across the rest, working outwards from the border until the next two are too far.
+    """
+    width = caliper * (people.selectExpr("stddev_samp(log_odds)").first()[0] or 0.0)
+    waiting = people.selectExpr("*", f"floor(log_odds / {literal(width or 1.0)}) AS stratum")
+    passes = [("stratum", "xxhash64(person_id)")]
+    for shift in (0, 1):
+        is_above = f"pmod(stratum + {shift}, 2) = 1"
+        passes.append((f"shiftright(stratum + {shift}, 1)", f"if({is_above}, log_odds, -log_odds)"))
+    pairs = []
+    for pool, order in passes:
+        pairs.append(_pair_off(waiting, pool, order, width))
+        waiting = waiting.join(pairs[-1], "person_id", "left_anti")
+    matched = people.join(union_all(pairs), "person_id", "left")
+    return matched.selectExpr("*", "partner_id IS NOT NULL AS is_matched")
 
 
 def _moments(group: str) -> list[str]:

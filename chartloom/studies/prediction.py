@@ -5,9 +5,10 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
+from urllib.parse import quote
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.cohorts.stages import first_occurrences, matching_events
 from chartloom.derived.periods import recorded_periods
@@ -21,8 +22,8 @@ from chartloom.studies.risk_model import RiskModel, describe_people
 
 log = logging.getLogger(__name__)
 
-# One person in this many is held out of training, so that the model is assessed on people it never saw.
-_HOLD_OUT_EVERY = 3
+# One person in three is held out of training, so that the model is assessed on people it never saw.
+_IS_HELD_OUT = "person_id % 3 = 0"
 
 
 @dataclass(frozen=True)
@@ -68,10 +69,15 @@ def assess(scored: DataFrame) -> dict[str, float | None]:
     return quality
 
 
+def _save_quality(spark: SparkSession, quality: dict[str, float | None], folder: str) -> None:
+    report = literal_table(spark, [quality.values()], dict.fromkeys(quality, "double"))
+    report.write.json(folder, mode="overwrite", ignoreNullFields=False)
+
+
 def train(cdm: Tables, question: OnsetQuestion, model_folder: str) -> DataFrame:
     """Fit and save a model with its held-out quality; return (person_id, outcome, held_out, risk)."""
     at_risk = people_at_risk(cdm, question)
-    people = stage(at_risk.selectExpr("*", f"person_id % {_HOLD_OUT_EVERY} = 0 AS held_out"), "people")
+    people = stage(at_risk.selectExpr("*", f"{_IS_HELD_OUT} AS held_out"), "people")
     features = describe_people(cdm, people)
     model = RiskModel.fit(features, people.where("NOT held_out").selectExpr("person_id", "outcome AS label"))
     model.save(model_folder)
@@ -79,12 +85,34 @@ def train(cdm: Tables, question: OnsetQuestion, model_folder: str) -> DataFrame:
     scored = stage(model.score(features, people).select("person_id", "outcome", "held_out", "risk"), "scored")
     quality = assess(scored.where("held_out"))
     log.info("held-out quality of the model in %s: %s", model_folder, quality)
-    report = literal_table(scored.sparkSession, [quality.values()], dict.fromkeys(quality, "double"))
-    report.write.json(f"{model_folder}/held_out_quality", mode="overwrite", ignoreNullFields=False)
+    _save_quality(scored.sparkSession, quality, f"{model_folder}/held_out_quality")
     return scored
 
 
-def apply_model(cdm: Tables, question: OnsetQuestion, model: RiskModel) -> DataFrame:
-    """(person_id, outcome, risk) for the people at risk in another site's tables."""
-    people = stage(people_at_risk(cdm, question), "people")
+def apply_model(
+    cdm: Tables, question: OnsetQuestion, model: RiskModel, held_out_only: bool = False
+) -> DataFrame:
+    """(person_id, outcome, risk) for the people at risk in a site's tables. Nothing is learned from these.
+
+    At the site that the model was trained at, only those who were `held_out` say how good it is.
+    """
+    at_risk = people_at_risk(cdm, question)
+    people = stage(at_risk.where(_IS_HELD_OUT) if held_out_only else at_risk, "people")
     return model.score(describe_people(cdm, people), people).select("person_id", "outcome", "risk")
+
+
+def validate(
+    cdm: Tables, question: OnsetQuestion, model_folder: str, site: str, results: str, at_home: bool = False
+) -> DataFrame:
+    """Score a site's people with a saved model, and write to `<results>/validation/site=<site>` how it did.
+
+    That report has only the figures of `assess`, so it may leave the site. The returned rows may not:
+    (site, person_id, outcome, risk) with the site's `auc`, `observed_share` and `mean_risk`.
+    """
+    spark = cdm["person"].sparkSession
+    scored = stage(apply_model(cdm, question, RiskModel.load(spark, model_folder), at_home), "risks")
+    quality = assess(scored)
+    _save_quality(spark, quality, f"{results}/validation/site={quote(site, safe='')}")
+    names = {"area_under_roc": "auc", "outcome_share": "observed_share", "mean_risk": "mean_risk"}
+    figures = (f"double({literal(quality[figure])}) AS {name}" for figure, name in names.items())
+    return scored.selectExpr(f"{literal(site)} AS site", "*", *figures)

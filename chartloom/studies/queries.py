@@ -16,6 +16,7 @@ from chartloom.studies import (
     case_series,
     characterisation,
     covariates,
+    distributions,
     effect,
     prediction,
     propensity,
@@ -54,6 +55,12 @@ def population_profile(spark: SparkSession, folder: str) -> DataFrame:
     return characterisation.population_by_year(Database(spark, folder))
 
 
+def characterise_database(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Exact distributions of monthly records, age at first record, durations and concepts per person."""
+    profile = distributions.characterise(Database(spark, folder))
+    return Database.for_output(spark, output).write("characterisation", profile)
+
+
 def _at_risk_of_diabetes(spark: SparkSession, folder: str) -> DataFrame:
     cdm = Database(spark, folder)
     onsets = first_occurrences(matching_events(cdm, TYPE2_DIABETES.table, TYPE2_DIABETES.roots))
@@ -118,9 +125,15 @@ def predict_diabetes_onset(spark: SparkSession, folder: str, model_folder: str |
     return prediction.train(Database(spark, folder), prediction.DIABETES_IN_FIVE_YEARS, model_folder)
 
 
-def matched_effect_estimate(spark: SparkSession, folder: str) -> DataFrame:
-    """The study drug's effect on new diabetes in matched new users, beside negative controls."""
-    return effect.MatchedStudy(Database(spark, folder), effect.THIAZIDE_AND_DIABETES).estimates()
+def match_new_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The new users of the study drug and of its comparator, with their propensity scores and partners."""
+    return effect.MatchedStudy(Database(spark, folder), effect.THIAZIDE_AND_DIABETES).members()
+
+
+def matched_effect_estimate(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The study drug's effect on new diabetes and on negative controls, crude and in matched new users."""
+    study = effect.MatchedStudy(Database(spark, folder), effect.THIAZIDE_AND_DIABETES)
+    return study.save(Database.for_output(spark, output))
 
 
 def covariate_balance(spark: SparkSession, folder: str) -> DataFrame:
