@@ -27,6 +27,10 @@ def _switch(purpose: str) -> dict:
     return {"action": "store_true", "help": purpose}
 
 
+def _numbers(purpose: str, nargs: str | None = None) -> dict:
+    return {"type": int, "nargs": nargs, "metavar": "N", "help": purpose}
+
+
 _ARGUMENTS = {
     "--source": _folder("raw .json and .ndjson files, or the landing tables"),
     "--download": _folder("the .csv files of a vocabulary download"),
@@ -37,7 +41,8 @@ _ARGUMENTS = {
     "--model": _folder("the saved model"),
     "--results": _folder("where to save the results"),
     "--output": _folder("where to write"),
-    "--publish": _folder("also write the result there as a plain CDM database"),
+    "--export": _folder("the output of the command bundles"),
+    "--publish": _folder("also publish the result there as a release of a CDM database"),
     "--start-from": _folder("the output of a full conversion, for the first update to go on from"),
     "--copy-from": _folder("start from a copy of this vocabulary"),
     "--name": {"default": Release.name, "help": "the data source's name, for cdm_source"},
@@ -57,6 +62,17 @@ _ARGUMENTS = {
     "--since": {"type": datetime.fromisoformat, "help": "only what changed after this instant"},
     "--server": {"metavar": "URL", "help": "the base of every entry's fullUrl"},
     "--rules": {"metavar": "PARQUET", "help": "the plausible genders, units and values of concepts"},
+    "--patients": {"nargs": "+", "metavar": "ID", "help": "the patients' resource ids; by default everyone"},
+    "--shelves": _numbers("the folders to divide a new state among; by default one per 2 million resources"),
+    "--old": _numbers("the earlier release"),
+    "--new": _numbers("the later release"),
+    "--table": {"help": "the CDM table that the rows are in"},
+    "--ids": _numbers("the rows' ids", "+"),
+    "--drug": _numbers("the concept of the study drug"),
+    "--comparator": _numbers("the concept of the drug to compare it with"),
+    "--outcome": _numbers("the concept of the diagnosis to count"),
+    "--controls": _numbers("the negative control outcomes; by default those in negative_controls", "*"),
+    "--at-home": _switch("the model was trained here, so assess it on the held-out people only"),
     "--site": {"help": "this site's name in the network"},
     "--least-count": {"type": int, "default": LEAST_COUNT, "help": "smaller counts are not released exactly"},
     "--every": {"metavar": "INTERVAL", "help": "keep watching, such as '1 minute'; else catch up and stop"},
@@ -72,7 +88,10 @@ _THRESHOLDS = "--overrides --lifetime-records"
 _COMMANDS = (
     (commands.convert, "--source --cdm", f"--vocabulary --today {_RELEASE}"),
     (commands.check, "--cdm", "--today"),
-    (commands.update, "--source --state", f"--vocabulary --start-from --publish {_RELEASE}"),
+    (commands.update, "--source --state", f"--vocabulary --start-from --shelves --publish {_RELEASE}"),
+    (commands.releases, "--tables", ""),
+    (commands.compare, "--cdm --old --results", "--new"),
+    (commands.trace, "--cdm --table --ids", "--source"),
     (commands.load_vocabulary, "--download --vocabulary", ""),
     (commands.merge_vocabulary, "--download --download-id --vocabulary", "--copy-from"),
     (commands.cohorts, "--cdm", "--cohorts --results"),
@@ -83,9 +102,13 @@ _COMMANDS = (
     (commands.reconcile, "--source", "--results"),
     (commands.export, "--source --output", "--types --since"),
     (commands.bundles, "--source --output --server", ""),
+    (commands.extract, "--export --output", "--patients"),
     (commands.watch, "job --tables --state", "--every --files-per-batch"),
     (commands.train, "--cdm --model", ""),
     (commands.score, "--cdm --model --output", ""),
+    (commands.validate, "--cdm --model --site --results", "--at-home"),
+    (commands.characterise, "--cdm --results", ""),
+    (commands.effect, "--cdm --drug --comparator --outcome --results", "--controls"),
     (commands.site_study, "--cdm --site --results", "--least-count"),
     (commands.pool, "--results", ""),
     (commands.query, "query --tables", "--output"),

@@ -11,13 +11,17 @@ from chartloom.cohorts.definitions import COHORTS_BY_NAME
 from chartloom.exports.audits import census, search_completeness
 from chartloom.exports.bulk import export_by_type
 from chartloom.exports.bundles import export_bundles, read_census
+from chartloom.exports.extraction import extract_bundles
 from chartloom.functions.literals import ddl
+from chartloom.operators.frames import literal_table
 from chartloom.plans import convert as conversion
 from chartloom.plans import network, vocabulary
 from chartloom.plans.cohorts import write_cohorts
 from chartloom.plans.dashboard import run_catalogue, run_dashboard, run_plausibility
 from chartloom.plans.deliveries import land_new_files, reconcile_exports, stage_resources
 from chartloom.plans.incremental import IncrementalCdm
+from chartloom.plans.releases import compare_releases, release_folders, summarise_changes
+from chartloom.quality import tracing
 from chartloom.quality.dashboard import LIFETIME_RECORDS, read_overrides, summarise
 from chartloom.quality.descriptions import DEMANDS
 from chartloom.queries import all_queries
@@ -25,7 +29,8 @@ from chartloom.schemas.settings import SETTING_COLUMNS
 from chartloom.sources.database import Database
 from chartloom.sources.deliveries import Deliveries, read_download
 from chartloom.streaming import derived, landing
-from chartloom.studies import prediction
+from chartloom.studies import distributions, prediction
+from chartloom.studies.effect import EffectQuestion, MatchedStudy
 from chartloom.studies.risk_model import RiskModel
 from chartloom.vocabulary.downloads import Downloads
 from chartloom.vocabulary.profile import largest_vocabularies
@@ -62,7 +67,7 @@ def _release(args: Namespace) -> conversion.Release:
 
 
 def convert(spark: SparkSession, args: Namespace) -> bool:
-    """Convert deliveries into a CDM database, then check it."""
+    """Convert deliveries into the next release of a CDM database, then check it."""
     terms = conversion.open_vocabulary(spark, args.vocabulary)
     conversion.convert(Deliveries.open(spark, args.source), terms, Database(spark, args.cdm), _release(args))
     return check(spark, args)
@@ -83,7 +88,7 @@ def check(spark: SparkSession, args: Namespace) -> bool:
 def update(spark: SparkSession, args: Namespace) -> bool:
     """Apply newly landed files to a CDM that is kept up to date."""
     terms = conversion.open_vocabulary(spark, args.vocabulary or args.start_from)
-    cdm = IncrementalCdm(spark, args.state, terms)
+    cdm = IncrementalCdm(spark, args.state, terms, args.shelves)
     if args.start_from and not cdm.files.batches():
         cdm.adopt(Database(spark, args.start_from))
     if cdm.update(Deliveries.open(spark, args.source, seen=cdm.files.read())):
@@ -96,6 +101,32 @@ def update(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def releases(spark: SparkSession, args: Namespace) -> bool:
+    """List the releases of a CDM or vocabulary, and which of their folders the latest one needs."""
+    _list("releases", release_folders(Database(spark, args.tables)))
+    return True
+
+
+def compare(spark: SparkSession, args: Namespace) -> bool:
+    """Save what became of every resource from one release of a CDM to another, by default the latest."""
+    old, new = (Database(spark, args.cdm, release=number) for number in (args.old, args.new))
+    changes = Database(spark, args.results).write("release_changes", compare_releases(old, new))
+    _list("changes", summarise_changes(changes).orderBy("change", "old_table", "new_table"))
+    return True
+
+
+def trace(spark: SparkSession, args: Namespace) -> bool:
+    """Show which resources some rows of a CDM came from; with their source, also the JSON as delivered."""
+    cdm, keys = Database(spark, args.cdm), {(args.table, row_id) for row_id in args.ids}
+    rows = literal_table(spark, keys, {"cdm_table": "string", "cdm_pk": "bigint"})
+    if args.source:
+        traced = tracing.fetch_sources(rows, cdm, Deliveries.open(spark, args.source))
+    else:
+        traced = tracing.trace(rows, cdm["etl_provenance"])
+    _list("sources", traced.orderBy("cdm_pk"))
+    return traced.select("cdm_pk").distinct().count() == len(keys)
+
+
 def load_vocabulary(spark: SparkSession, args: Namespace) -> bool:
     """Load an unpacked vocabulary download, replacing the stored vocabulary."""
     target = Database(spark, args.vocabulary)
@@ -192,6 +223,16 @@ def bundles(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def extract(spark: SparkSession, args: Namespace) -> bool:
+    """Write the exported Bundles of some patients, or of all, as one .json file each."""
+    patients = args.patients and literal_table(spark, zip(args.patients), {"patient_id": "string"})
+    files = extract_bundles(spark, args.export, args.output, patients)
+    _show("extracted", files.selectExpr("count(file_name) AS files", "sum(size) AS bytes"))
+    lacking = files.where("file_name IS NULL").select("patient_id")
+    _list("not in the export", lacking)
+    return lacking.isEmpty()
+
+
 def watch(spark: SparkSession, args: Namespace) -> bool:
     """Run a streaming job over a folder of tables."""
     job = STREAM_JOBS[args.job](Database(spark, args.tables), args.state)
@@ -215,6 +256,34 @@ def score(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def validate(spark: SparkSession, args: Namespace) -> bool:
+    """Assess a saved diabetes model at a site, and write a report that holds only aggregate figures."""
+    cdm, question = Database(spark, args.cdm), prediction.DIABETES_IN_FIVE_YEARS
+    risks = prediction.validate(cdm, question, args.model, args.site, args.results, args.at_home)
+    _show("validation", risks.drop("person_id", "outcome", "risk").limit(1))
+    return True
+
+
+def characterise(spark: SparkSession, args: Namespace) -> bool:
+    """Profile the event tables of a CDM, and save the distributions."""
+    profile = distributions.characterise(Database(spark, args.cdm))
+    saved = Database(spark, args.results).write("characterisation", profile)
+    _show("concepts per person", saved.where("analysis = 'concepts_per_person'").orderBy("cdm_table"))
+    return True
+
+
+def effect(spark: SparkSession, args: Namespace) -> bool:
+    """Compare matched new users of two drugs, and save the estimates with their diagnostics."""
+    controls = None if args.controls is None else tuple(args.controls)
+    question = EffectQuestion(args.drug, args.comparator, args.outcome, controls)
+    results = Database(spark, args.results)
+    MatchedStudy(Database(spark, args.cdm), question).save(results)
+    estimate = results["effect_estimates"].where("NOT negative_control")
+    _show("estimate", estimate.select(estimate.colRegex("`.*(rate_ratio|ci_).*`")))
+    _show("diagnostics", results["study_diagnostics"])
+    return True
+
+
 def site_study(spark: SparkSession, args: Namespace) -> bool:
     """Run the network study on one site's CDM, and write the package that may leave the site."""
     network.run_at_site(Database(spark, args.cdm), args.site, args.results, args.least_count)

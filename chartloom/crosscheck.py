@@ -2,6 +2,7 @@
 
 Each lies in the `sql` folder beside its query and is written for clarity rather than scale, so it checks
 the Spark job by a different method. A line `-- uses: a, b` names other statements that it reads as tables.
+A line `-- c is d with: a as t` gives it as `c` what the statement `d` returns if `a` stands in for table `t`.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import re
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_VARIANTS = re.compile(r"^-- (\w+) is (\w+) with: (.+)$", re.MULTILINE)
 
 
 def statement_files() -> dict[str, Path]:
@@ -27,6 +29,9 @@ def statement(name: str) -> str:
             for line in _USES.findall(text):
                 for used in line.split(","):
                     add(used.strip())
+            for variant, original, swaps in _VARIANTS.findall(text):
+                stand_ins = re.sub(r"(\w+) as (\w+)", r"\2 AS (FROM \1)", swaps)
+                parts[variant] = f"WITH {stand_ins} FROM ({statement(original)})"
             parts[part] = text
 
     add(name)

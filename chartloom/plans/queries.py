@@ -5,16 +5,18 @@ Without an `output` folder they write to scratch space, which suits a trial run.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.cohorts import generate
 from chartloom.cohorts.definitions import SCREENED_HYPERTENSION, STUDY_COHORTS
 from chartloom.conversion.run import Conversion
-from chartloom.plans import cohorts, convert, network, vocabulary
+from chartloom.operators.frames import union_all
+from chartloom.plans import cohorts, convert, network, releases, vocabulary
 from chartloom.plans.dashboard import run_dashboard, run_plausibility
-from chartloom.quality import dashboard
+from chartloom.quality import dashboard, tracing
 from chartloom.quality.common import REPORT_DATE
 from chartloom.quality.mapping import mapping_profile
 from chartloom.runtime.concurrency import run_together
@@ -22,8 +24,11 @@ from chartloom.runtime.scratch import scratch_path
 from chartloom.schemas.fhir import CLINICAL_TYPES
 from chartloom.sources.database import Database
 from chartloom.sources.deliveries import Deliveries
+from chartloom.studies import prediction
 from chartloom.vocabulary.downloads import Downloads
 
+MID_JANUARY = datetime(2026, 1, 20, tzinfo=UTC)
+
 
 def convert_to_cdm(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Convert all deliveries into a complete CDM, and report what was read, written and rejected."""
@@ -47,6 +52,30 @@ def convert_without_vocabulary(spark: SparkSession, folder: str, output: str | N
     return mapping_profile(spark, cdm)
 
 
+def publish_cdm_releases(
+    spark: SparkSession, folder: str, output: str | None = None, first_cut: datetime = MID_JANUARY
+) -> DataFrame:
+    """Publish what came early, then all with a topped-up vocabulary, and show how each resource changed."""
+    stored, deliveries = Database(spark, folder), Deliveries.open(spark, folder)
+    cdm, topped_up = Database.for_output(spark, output), Database.for_output(spark, None)
+
+    def top_up() -> None:
+        vocabulary.copy(stored, topped_up)
+        vocabulary.merge(Downloads(stored["vocab_lines"]), topped_up)
+
+    run_together(spark, [top_up, lambda: convert.convert(deliveries.received_before(first_cut), stored, cdm)])
+    old = cdm.snapshot.number
+    convert.convert(deliveries, topped_up, cdm)
+    return releases.compare_releases(Database(spark, cdm.folder, release=old), cdm)
+
+
+def trace_latest_events(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Convert, and look up the ten events with the latest dates in the provenance as it was written."""
+    cdm = Database.for_output(spark, output)
+    convert.convert(Deliveries.open(spark, folder), Database(spark, folder), cdm)
+    return tracing.trace(tracing.latest_events(cdm), cdm["etl_provenance"])
+
+
 def load_vocabulary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Validate the vocabulary downloads and write the sound ones as typed tables."""
     downloads = Downloads(Database(spark, folder)["vocab_lines"])
@@ -56,8 +85,9 @@ def load_vocabulary(spark: SparkSession, folder: str, output: str | None = None)
 def merge_vocabulary(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Top up a copy of the stored vocabulary from the downloads, and count what each added."""
     stored, target = Database(spark, folder), Database.for_output(spark, output)
-    vocabulary.copy(stored, target)
-    return vocabulary.merge(Downloads(stored["vocab_lines"]), target)
+    downloads = Downloads(stored["vocab_lines"])
+    run_together(spark, [partial(vocabulary.copy, stored, target), lambda: downloads.report])
+    return vocabulary.merge(downloads, target)
 
 
 def build_cohorts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -122,3 +152,20 @@ def network_study(spark: SparkSession, folder: str, output: str | None = None) -
 
     run_together(spark, [study_deliveries, lambda: network.run_at_site(stored, "stored", results)])
     return network.pool(spark, results)
+
+
+def validate_model_externally(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """How the saved diabetes model does on its held-out people, and unchanged on the converted deliveries."""
+    stored, converted = Database(spark, folder), Database.for_output(spark, None)
+    question, results = prediction.DIABETES_IN_FIVE_YEARS, output or scratch_path(spark, "validation")
+    model = f"{results}/model"
+    preparations = [
+        partial(prediction.train, stored, question, model),
+        partial(convert.convert, Deliveries.open(spark, folder), stored, converted),
+    ]
+    run_together(spark, preparations)
+    sites = [
+        partial(prediction.validate, stored, question, model, "stored", results, at_home=True),
+        partial(prediction.validate, converted, question, model, "converted", results),
+    ]
+    return union_all(run_together(spark, sites))

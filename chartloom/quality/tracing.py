@@ -6,14 +6,20 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+from chartloom.conversion.resources import LOAD_ORDER, resource_texts
 from chartloom.derived.events import pooled_events
-from chartloom.operators.joins import lookup
+from chartloom.operators.joins import among, lookup
+from chartloom.operators.skipping import MOST_EQUALITIES, equals_any, few_rows
 from chartloom.quality.common import BIRTH_DATE
+from chartloom.runtime.scratch import stage
 from chartloom.schemas.cdm import CORE_EVENT_TABLES, EVENT_TABLES, EventTable
 from chartloom.sources.database import Tables
+from chartloom.sources.deliveries import Deliveries
 
 SOURCE_COLUMNS = ("source_file", "source_resource", "source_id")
 
+_ROW = ["cdm_table", "cdm_pk"]
+
 
 def dated_before_birth(cdm: Tables, tables: Iterable[EventTable] = CORE_EVENT_TABLES) -> DataFrame:
     """The events that start before their person's birth; `birth_assumed` if only its year is relied on."""
@@ -42,6 +48,31 @@ def suspect_rows(cdm: Tables) -> DataFrame:
     )
 
 
+def _look_up(rows: DataFrame, trail: DataFrame) -> DataFrame:
+    """Join with a table that is stored in order of (cdm_table, cdm_pk). Few rows read few of its pages."""
+    rows = stage(rows, "traced")
+    few = few_rows(rows.select(_ROW), MOST_EQUALITIES)
+    return rows.join(among(trail, rows, _ROW) if few is None else trail.where(equals_any(_ROW, few)), _ROW)
+
+
 def trace(rows: DataFrame, provenance: DataFrame) -> DataFrame:
-    """Add the `SOURCE_COLUMNS` to rows that name a CDM row by (cdm_table, cdm_pk)."""
-    return rows.join(provenance.select("cdm_table", "cdm_pk", *SOURCE_COLUMNS), ["cdm_table", "cdm_pk"])
+    """Add the `SOURCE_COLUMNS` to rows that name a CDM row by (cdm_table, cdm_pk). Unknown ones drop out."""
+    return _look_up(rows, provenance.select(*_ROW, *SOURCE_COLUMNS))
+
+
+def fetch_sources(rows: DataFrame, cdm: Tables, deliveries: Deliveries) -> DataFrame:
+    """Like `trace`, but add each resource's place and its `json` as delivered, or null if the file is gone.
+
+    Only the files that hold these resources are read.
+    """
+    places = cdm["etl_row_ids"].withColumnsRenamed({"destination": "cdm_table", "row_id": "cdm_pk"})
+    placed = stage(_look_up(rows, places), "places")
+    texts = resource_texts(deliveries.only(placed.select("file_path").distinct()))
+    wanted = among(texts, placed, LOAD_ORDER)
+    return placed.join(wanted, list(LOAD_ORDER), "left").select(*placed.columns, "json")
+
+
+def latest_events(cdm: Tables, k: int = 10) -> DataFrame:
+    """(cdm_table, cdm_pk, start_date) of the `k` events that start last, where mistyped years show first."""
+    events = pooled_events(cdm, EVENT_TABLES).selectExpr("cdm_table", "row_id AS cdm_pk", "start_date")
+    return events.orderBy(events["start_date"].desc(), *_ROW).limit(k)

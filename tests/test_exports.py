@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections import defaultdict
 from datetime import UTC, datetime
@@ -9,7 +10,7 @@ from functools import partial
 
 from chartloom.cli import main
 from chartloom.conversion.resources import parse_resources, resource_texts
-from chartloom.exports import audits, bulk, bundles, fields, queries
+from chartloom.exports import audits, bulk, bundles, extraction, fields, queries
 from chartloom.sources.deliveries import Deliveries
 from tests import clinic
 from tests.clinic import bundle, encounter, fact, patient, ref, resource
@@ -123,6 +124,35 @@ def test_bundles_replace_earlier_ones_and_can_be_converted(spark, tmp_path):
     assert read_back(spark, tmp_path / "out" / "bundles") == expected
 
 
+def test_chosen_patients_come_out_as_json_files_from_their_own_stretches_alone(large_spark, tmp_path, capsys):
+    export, output = tmp_path / "export", tmp_path / "patients"
+    bundles.export_bundles(clinic.deliver(large_spark, POPULATION), str(export), SERVER)
+    extraction.extract_bundles(large_spark, str(export), str(output))
+    expected = {"ann.json": exported(ANN, VISIT, VISIT, NAMELESS, DOC)}
+    expected["big%2Fone.json"] = exported(BIG, *RESULTS)
+    assert {path.name: json.loads(path.read_bytes()) for path in output.iterdir()} == expected
+
+    others = """SELECT file_name FROM "index" GROUP BY ALL HAVING min(patient_id) <> 'ann' """
+    for (name,) in tuples(Sql(export).run(others)):
+        (export / "bundles" / name).write_bytes(b"")
+    (output / "ann.json").write_text("outdated")
+    folders = ["--export", str(export), "--output", str(output)]
+    assert main(["extract", *folders, "--patients", "ann", "nobody", "ann"], large_spark) == 1
+    assert capsys.readouterr().out.endswith("patient_id\nnobody\n")
+    assert {path.name: json.loads(path.read_bytes()) for path in output.iterdir()} == expected
+
+
+def test_any_id_gets_a_safe_name_and_a_huge_attachment_reads_back_whole(spark, tmp_path):
+    long_id = "é" * 34
+    names = {"../a b_*~+": "..%2Fa%20b%5F%2A%7E%2B"} | {own: own for own in ("manifest", "A-1." + "x" * 196)}
+    names[long_id] = hashlib.sha256(long_id.encode()).hexdigest()
+    people = [patient(name, photo=[{"data": "A" * 25_000_000 * (name == long_id)}]) for name in sorted(names)]
+    source = clinic.write_files(tmp_path / "in", {"all.json": bundle(*people)})
+    found = queries.extract_patient_bundles(spark, source, str(tmp_path / "out"))
+    assert tuples(found) == [(name, "Patient", f"{names[name]}.json", 1, 1) for name in sorted(names)]
+    assert read_back(spark, tmp_path / "out") == people
+
+
 def test_numbers_from_a_bundle_keep_their_digits_through_both_exports(spark, tmp_path):
     numbers = ["1.50", "12345678.90", "0.12345678901234567890123", "-0", "1E+400", "123456789012345678901234"]
     note = json.dumps('say "2.50" \\')

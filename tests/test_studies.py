@@ -6,17 +6,22 @@ import json
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import date
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
+from chartloom.cli import main
 from chartloom.crosscheck import statement
 from chartloom.operators.regression import fit_logistic, probability, with_sparse_features
+from chartloom.plans.queries import validate_model_externally
 from chartloom.schemas.cdm import CONDITION, DRUG, MEASUREMENT
 from chartloom.schemas.concepts import HYDROCHLOROTHIAZIDE, HYPERTENSION, TYPE_2_DIABETES
+from chartloom.sources.database import Database
 from chartloom.studies import case_series, characterisation, effect, prediction, queries
-from chartloom.studies.matching import standardised_differences
+from chartloom.studies.matching import match_on_score, standardised_differences
 from chartloom.studies.risk_model import RiskModel, describe_people
 from tests.research import below, concept, database, event, period, person
 from tests.support import DAY_ZERO, assert_same_rows, day, frame, table, tuples
@@ -131,6 +136,7 @@ def test_quantiles_are_values_of_about_the_right_rank(spark):
 INDEX = (date(2018, 1, 1) - DAY_ZERO).days
 SUGAR, OTHER_DRUG, UNRELATED_DRUG = 50, 60, 61
 CONTROLS = (70, 71, 72, 73)
+QUESTION = effect.EffectQuestion(HYDROCHLOROTHIAZIDE, OTHER_DRUG, TYPE_2_DIABETES)
 VOCABULARY = [
     row
     for concept_id in (HYPERTENSION, TYPE_2_DIABETES, HYDROCHLOROTHIAZIDE, OTHER_DRUG, UNRELATED_DRUG)
@@ -206,6 +212,27 @@ def test_a_saved_model_scores_another_site(spark, trained, tmp_path):
     assert area_under_roc(tuples(scored, "outcome", "risk")) > 0.72
 
 
+def test_a_validation_report_holds_only_figures_and_at_home_those_of_training(spark, trained, tmp_path):
+    model = trained[1]
+    folders = ["--cdm", str(model.parent / "cdm"), "--model", str(model), "--results", str(tmp_path)]
+    assert main(["validate", *folders, "--site", "a/b", "--at-home"], spark) == 0
+    (report,), (at_training,) = tmp_path.glob("validation/*/*.json"), model.glob("held_out_quality/*.json")
+    assert json.loads(report.read_text()) == pytest.approx(json.loads(at_training.read_text()))
+
+
+def test_both_sites_get_the_figures_of_their_own_rows(spark, sample):
+    sites = defaultdict(list)
+    for site, *row in tuples(validate_model_externally(spark, sample)):
+        sites[site].append(row)
+    assert sites.keys() == {"stored", "converted"} and all(row[0] % 3 == 0 for row in sites["stored"])
+    for rows in sites.values():
+        ids, outcomes, risks, *figures = zip(*rows, strict=True)
+        area = area_under_roc([row[1:3] for row in rows]) if len(set(outcomes)) == 2 else None
+        assert len(set(ids)) == len(ids) and 0 <= min(risks) <= max(risks) <= 1
+        for given, expected in zip(figures, (area, np.mean(outcomes), np.mean(risks)), strict=True):
+            assert list(set(given)) == [pytest.approx(expected)]
+
+
 @pytest.fixture(scope="module")
 def confounded(spark, tmp_path_factory):
     """The drug doubles the outcome's rate, but goes to the old, who have more of every diagnosis anyway."""
@@ -231,43 +258,69 @@ def confounded(spark, tmp_path_factory):
         event(DRUG, 5002, OTHER_DRUG, 300),
         event(DRUG, 5002, HYDROCHLOROTHIAZIDE, 400),
     ]
-    diagnosed_later = [
-        person(5003),
-        period(5003, 0, 2000),
-        event(DRUG, 5003, OTHER_DRUG, 400),
-        event(CONDITION, 5003, HYPERTENSION, 401),
-    ]
-    unrelated = [event(DRUG, n, UNRELATED_DRUG, 400) for n in range(6000, 9000)]
-    rows += both_at_once + too_early + diagnosed_later + unrelated
+    of_unknown_age = [person(5003, None), period(5003, 0, 2000), event(DRUG, 5003, OTHER_DRUG, 400)]
+    unrelated = [event(DRUG, n, UNRELATED_DRUG, 300) for n in range(1, 100)]
+    rows += both_at_once + too_early + of_unknown_age + unrelated
+    rows += [concept(control, "Condition") for control in CONTROLS]
     cdm = database(spark, tmp_path_factory.mktemp("confounded"), rows)
-    return effect.MatchedStudy(cdm, effect.THIAZIDE_AND_DIABETES)
-
-
-def test_partners_come_from_both_arms_and_lie_within_the_caliper(confounded):
-    people = confounded.people.toArrow().to_pylist()
-    assert (confounded.comparator, len(people)) == (OTHER_DRUG, 4000)
-    pairs, sizes = defaultdict(dict), Counter((row["stratum"], row["treated"]) for row in people)
-    for row in people:
-        if row["is_matched"]:
-            pairs[row["stratum"], row["pair"]][row["treated"]] = row["log_odds"]
-    assert sum(row["is_matched"] for row in people) == 2 * len(pairs)
-    assert len(pairs) == sum(
-        min(n, sizes[stratum, False]) for (stratum, treated), n in sizes.items() if treated
-    )
-    caliper = 0.2 * np.std([row["log_odds"] for row in people])
-    assert all(abs(pair[True] - pair[False]) <= caliper for pair in pairs.values())
-
-
-def test_matching_balances_the_confounder_and_recovers_the_true_effect(confounded):
-    estimates = {row["outcome_concept_id"]: row for row in confounded.estimates().toArrow().to_pylist()}
-    effect = estimates.pop(TYPE_2_DIABETES)
-    assert effect["without_indication"] == 1
-    assert effect["max_difference_before"] > 1
-    assert effect["max_difference_after"] < 0.1
-    assert 1.5 < effect["ci_low"] < 2 < effect["ci_high"] < 2.7
-    assert effect["calibrated_ci_low"] < 2 < effect["calibrated_ci_high"]
+    return effect.MatchedStudy(cdm, replace(QUESTION, negative_controls=CONTROLS))
+
+
+def assert_matching_is_maximal(rows):
+    """The rows are (id, arm, log odds, partner's id)."""
+    people = {who: rest for who, *rest in rows}
+    caliper = 0.2 * np.std([log_odds for _, log_odds, _ in people.values()], ddof=1)
+    left_over = []
+    for who, (arm, log_odds, partner) in people.items():
+        if partner is None:
+            left_over.append((log_odds, arm))
+        else:
+            assert people[partner][0] != arm and people[partner][2] == who
+            assert abs(people[partner][1] - log_odds) <= caliper
+    assert all(b[0] - a[0] > caliper for a, b in pairwise(sorted(left_over)) if a[1] != b[1])
+
+
+def test_partners_come_from_both_arms_within_the_caliper_and_none_is_left_who_could_be_one(spark, confounded):
+    rows = tuples(confounded.people, "person_id", "treated", "log_odds", "partner_id")
+    assert [row[0] for row in rows] == list(range(1, 4001))
+    assert_matching_is_maximal(rows)
+
+    chance = random.Random(8)
+    sparse = [(n, chance.random() < 0.5, round(chance.gauss(0, 1), 1)) for n in range(70)]
+    for people in (sparse, [(n, n < 3, 0.5) for n in range(8)]):
+        scored = frame(spark, "person_id bigint, treated boolean, log_odds double", people)
+        assert_matching_is_maximal(tuples(match_on_score(scored, 0.2).drop("is_matched")))
+
+
+def test_matching_balances_the_confounder_and_recovers_the_true_effect(spark, confounded, tmp_path):
+    results = Database(spark, tmp_path)
+    confounded.save(results)
+    estimates = {row.outcome_concept_id: row for row in results["effect_estimates"].collect()}
+    effect, diagnostics = estimates.pop(TYPE_2_DIABETES), results["study_diagnostics"].first()
+    assert diagnostics.max_difference_before > 1
+    assert diagnostics.max_difference_after < 0.1
+    assert diagnostics.controls == len(CONTROLS) and abs(diagnostics.log_bias) < 0.15
+    assert 1.5 < effect.ci_low < 2 < effect.ci_high < 2.7 < effect.crude_rate_ratio
+    assert effect.calibrated_ci_low < 2 < effect.calibrated_ci_high
     assert tuple(sorted(estimates)) == CONTROLS
-    assert all(row["is_negative_control"] and 0.75 < row["rate_ratio"] < 1.33 for row in estimates.values())
+    assert all(row.negative_control and 0.75 < row.rate_ratio < 1.33 for row in estimates.values())
+
+
+def test_the_sample_study_has_the_members_and_counts_that_sql_gives(spark, sample, sample_sql):
+    study = effect.MatchedStudy(Database(spark, sample), effect.THIAZIDE_AND_DIABETES)
+    assert_same_rows(study.members().drop("score", "partner_id"), sample_sql.expected("compared_new_users"))
+    members = tuples(study.members().selectExpr("subject_id", "arm", "ln(score / (1 - score))", "partner_id"))
+    assert_matching_is_maximal(members)
+
+    expected, matched = Counter(), {who for who, *_, partner in members if partner is not None}
+    for outcome, who, arm, is_case, days in tuples(sample_sql.expected("follow_up_by_outcome")):
+        for group in (arm, f"matched_{arm}")[: 1 + (who in matched)]:
+            counts = {"persons": 1, "cases": is_case, "days": days}
+            expected.update({(outcome, f"{group}_{name}"): n for name, n in counts.items()})
+    estimates = study.estimates()
+    counts = [name for name in estimates.columns if name.endswith(("persons", "cases", "days"))]
+    found = tuples(estimates.unpivot("outcome_concept_id", counts, "name", "n"))
+    assert Counter({(outcome, name): n for outcome, name, n in found}) == expected
 
 
 def test_balance_is_in_natural_units_and_shows_a_rare_covariate_and_who_was_tested(spark, tmp_path):
@@ -296,28 +349,25 @@ def test_balance_is_in_natural_units_and_shows_a_rare_covariate_and_who_was_test
     assert coefficients.keys() > balance.keys() and coefficients["condition 7"] > 0
 
 
-def test_all_negative_controls_count_whether_they_are_listed_or_not(spark, tmp_path):
-    rows = VOCABULARY + [
-        event(CONDITION, 1, diagnosis, 0) for diagnosis in (0, HYPERTENSION, *range(100, 150))
-    ]
+def test_every_listed_control_counts_once_however_many_there_are(spark, tmp_path):
+    rows = [*VOCABULARY, person(1)]
     pairs = [(HYDROCHLOROTHIAZIDE, n) for n in (*range(120, 160), 120, TYPE_2_DIABETES)] + [(OTHER_DRUG, 100)]
     listed = [("negative_controls", {"drug_concept_id": a, "outcome_concept_id": b}) for a, b in pairs]
-    for name, content, expected in [
-        ("unlisted", rows, range(100, 150)), ("listed", rows + listed, range(120, 160))
-    ]:
-        study = effect.MatchedStudy(database(spark, tmp_path / name, content), effect.THIAZIDE_AND_DIABETES)
-        assert tuples(study.negative_controls) == list(zip(expected))
+    for name, content, controls in [("unlisted", rows, ()), ("listed", rows + listed, range(120, 160))]:
+        study = effect.MatchedStudy(database(spark, tmp_path / name, content), QUESTION)
+        assert tuples(study.outcomes) == [*((n, True) for n in controls), (TYPE_2_DIABETES, False)]
 
 
 def test_time_at_risk_ends_at_onset_and_a_prior_onset_takes_it_all(spark):
-    dated = [(n, n < 5, day(0), day(100)) for n in range(1, 6)]
-    people = frame(spark, "person_id int, treated boolean, index_date date, end_date date", dated)
+    dated = [(n, n < 5, n in (1, 5), day(0), day(100)) for n in range(1, 6)]
+    columns = "person_id int, treated boolean, is_matched boolean, index_date date, end_date date"
     onsets = [(1, 7, day(0)), (2, 7, day(40)), (3, 7, day(101)), (5, 7, day(100)), (9, 7, day(5))]
     rates = effect.compare_rates(
-        people,
+        frame(spark, columns, dated),
         frame(spark, "person_id int, outcome_concept_id int, onset_date date", onsets),
         frame(spark, "outcome_concept_id int", [(7,), (8,)]),
     )
     assert tuples(rates) == [
-        (7, 1, 1, 240, 100, pytest.approx(math.log(100 / 240)), 2.0), (8, 0, 0, 400, 100, None, None)
+        (7, 3, 1, 240, 1, 1, 100, pytest.approx(100 / 240), 0, 0, 0, 1, 1, 100, None, None, None),
+        (8, 4, 0, 400, 1, 0, 100, None, 1, 0, 100, 1, 0, 100, None, None, None),
     ]
