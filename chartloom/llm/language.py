@@ -8,6 +8,7 @@ fitted side by side, one task each, on a bounded sample. Prediction reads whole
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -27,7 +28,7 @@ from chartloom.runtime.scratch import stage
 UNDETERMINED = "und"
 _HAS_LETTER = r"text RLIKE r'\p{L}'"
 
-# Language families by ISO 639-1 code. Labels that are not listed make up one further family.
+# Language families by ISO 639-1 code. The families of labels that are not listed are learned.
 FAMILIES = {
     "baltic": ("lt", "lv"),
     "celtic": ("br", "cy", "ga", "gd"),
@@ -41,6 +42,7 @@ FAMILIES = {
     "uralic": ("et", "fi", "hu"),
 }
 _OTHER_FAMILY = "other"
+_LEARNED_FAMILY_SIZE = 8
 
 _HASH_BITS = 14
 _INTERCEPT = 2**_HASH_BITS
@@ -99,10 +101,14 @@ def learn_languages(
     """Fit a model on the `text` and `lang` of at most `per_language` rows of each language.
 
     `doc_id` only decides which rows those are. Rows with a null `lang`, or without a letter, teach nothing;
-    if no row is left, the model calls every text undetermined.
+    if no row is left, the model calls every text undetermined. Long texts count whole, a repeated row counts
+    as often as it occurs, and other columns are ignored.
+
+    A label finds its family by the letters it starts with, so `pt-BR` is Romance. Labels of no listed family
+    are grouped by how alike their texts are. `MAX_MACHINES` then allows for about 330 labels.
     """
     sample = _sample(labelled, per_language)
-    members = _by_family(sorted(lang for lang, in sample.select("lang").distinct().collect()), families)
+    members = _by_family(sample, families)
     duels: list[_Duel] = list(combinations(members.values(), 2))
     duels += [([one], [other]) for related in members.values() for one, other in combinations(related, 2)]
     if len(duels) > MAX_MACHINES:
@@ -117,18 +123,50 @@ def learn_languages(
     return LanguageModel(tournament(list(members)), {name: tournament(own) for name, own in members.items()})
 
 
-def _by_family(languages: Sequence[str], families: Mapping[str, Sequence[str]]) -> dict[str, list[str]]:
+def _centroids(sample: DataFrame) -> dict[str, np.ndarray]:
+    """The mean feature vector of each language."""
+
+    def mean(rows: pa.Table) -> pa.Table:
+        total = np.zeros(_WIDTH, np.float32)
+        for features in rows.sort_by("no")["features"].to_pylist():
+            places = np.frombuffer(features["places"], np.uint16)
+            total[places] += np.frombuffer(features["values"], np.float32)
+        return pa.table({"lang": rows["lang"][:1], "mean": [(total / len(rows)).tobytes()]})
+
+    means = sample.groupBy("lang").applyInArrow(mean, "lang string, mean binary")
+    return {lang: np.frombuffer(mean, np.float32) for lang, mean in means.collect()}
+
+
+def _similar_groups(languages: list[str], centroids: Mapping[str, np.ndarray]) -> list[list[str]]:
+    """Groups of even size, by parting the languages again and again where they differ most."""
+    count = math.ceil(len(languages) / _LEARNED_FAMILY_SIZE)
+    if count <= 1:
+        return [sorted(languages)] * count
+    points = np.array([centroids[language] for language in languages])
+    points -= points.mean(axis=0)
+    along_main_axis = np.linalg.eigh(points @ points.T).eigenvectors[:, -1]
+    in_order = [languages[no] for no in np.argsort(along_main_axis, kind="stable")]
+    cut = len(languages) * (count // 2) // count
+    return _similar_groups(in_order[:cut], centroids) + _similar_groups(in_order[cut:], centroids)
+
+
+def _by_family(sample: DataFrame, families: Mapping[str, Sequence[str]]) -> dict[str, list[str]]:
     family_of = {language: name for name, related in families.items() for language in related}
     members = defaultdict(list)
-    for language in languages:
-        members[family_of.get(language, _OTHER_FAMILY)].append(language)
+    for (label,) in sorted(sample.select("lang").distinct().collect()):
+        members[family_of.get(label) or family_of.get(re.match("[a-z]*", label.lower())[0])].append(label)
+    unlisted = members.pop(None, [])
+    are_many = len(unlisted) > _LEARNED_FAMILY_SIZE
+    centroids = _centroids(sample.where(F.col("lang").isin(unlisted))) if are_many else {}
+    for no, group in enumerate(_similar_groups(unlisted, centroids)):
+        members[f"{_OTHER_FAMILY} {no + 1}" if no else _OTHER_FAMILY] += group
     return dict(members)
 
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     """(lang, no, features) of the usable rows with the lowest tickets in each language."""
     rows = labelled.select(ticket("doc_id").alias("ticket"), "text", "lang").where("lang IS NOT NULL")
-    counts = dict(rows.groupBy("lang").count().limit(MAX_MACHINES + 1).collect())
+    counts = dict(rows.where(_HAS_LETTER).groupBy("lang").count().limit(MAX_MACHINES + 1).collect())
     if len(counts) > MAX_MACHINES:
         raise ValueError(f"there are over {MAX_MACHINES} different labels")
 
@@ -187,6 +225,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null, empty or without a letter is `und` with score 0. An exact tie goes to the label that
     sorts first. Repeated rows and other columns stay, except that columns of those two names are replaced.
+    An empty table gives no rows.
     """
     answer = _prediction(docs.sparkSession, model)
     return docs.withColumns({"lang_pred": answer["lang"], "score": answer["score"]})

@@ -37,7 +37,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     A null or empty text has 0, and a long one is never truncated. Special strings inside a text count as
     the library counts them by default. Repeated rows and other columns stay, except that a column of that
-    name is replaced. Nothing is shuffled.
+    name is replaced. An empty table gives no rows. Nothing is shuffled.
     """
     whole = whole_tokens(tokenizer)
 

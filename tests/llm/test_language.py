@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 
 import numpy as np
@@ -48,6 +49,29 @@ def test_the_family_is_chosen_first_and_then_the_language(model):
     assert [model.predict(text.upper())[0] for text in SENTENCES.values()] == list(SENTENCES)
 
 
+def test_a_language_whose_rows_are_mostly_without_text_is_still_learned(spark):
+    rows = [(no, SENTENCES["de"] if no < 30 else None, "de-AT") for no in range(100_000)]
+    learned = learn_languages(documents(spark, [*rows, (-1, SENTENCES["en"], "EN")]), per_language=20)
+    assert learned.languages["germanic"].classes == ("EN", "de-AT")
+    assert learned.predict(SENTENCES["de"])[0] == "de-AT"
+
+
+def test_a_hundred_unlisted_labels_are_sorted_into_families_of_like_texts(spark):
+    chance, scripts = random.Random(1), ["abcdefghijkl", "абвгдежзиклм"]
+    words = {
+        f"x{no:03}_{no % 2}": ["".join(chance.choices(scripts[no % 2], k=5)) for _ in range(12)]
+        for no in range(112)
+    }
+
+    def text(label):
+        return " ".join(chance.choices(words[label], k=60))
+
+    learned = learn_languages(documents(spark, [(0, text(label), label) for label in [*words] * 2]))
+    families = [tournament.classes for tournament in learned.languages.values()]
+    assert [(len(own), len({label[-1] for label in own})) for own in families] == [(8, 1)] * 14
+    assert [learned.predict(text(label))[0] for label in words] == list(words)
+
+
 def test_the_whole_text_counts(model):
     assert model.predict(f"{SENTENCES['en']} " * 500 + f"{SENTENCES['fr']} " * 20_000)[0] == "fr"
 
