@@ -1,22 +1,24 @@
 """Approximate search for the largest inner products, with a permutation index.
 
 Vectors that point the same way see a set of pivots in much the same order. Each vector is stored with the
-beginning of its order, and is posted in the inverted files of its first few pivots. A query reads the files
-of its own nearest pivots, ranks their entries by footrule distance, and reranks the best by their true score.
+beginning of its order, and is posted in the inverted file of its nearest pivot. A query reads the files of
+its own nearest pivots, ranks their entries together by footrule distance, and reranks the best by score.
 
-How many files a query must read depends on the data, so it is measured: a bounded sample of the queries is
-answered by brute force, and the depth is chosen at which the wanted share of those answers is reached.
-The result is held against the same answers. If the footrule has lost too many of them, the search is done
-again without it, by the true score of every entry in the files that are read.
+Long vectors have the large inner products, so each band of lengths has files of its own. How many of them a
+query must read depends on the data, so it is measured: a bounded sample of the queries is answered by brute
+force, and each band is read as far as it yields these answers. The result is held against the same answers.
+While it has too few of them, the search is done again with more files and a deeper reranking.
 
-Short files of close pivots share a shelf, to which a vector travels once for all of its files there. A long
+Short files of close pivots share a shelf, to which a query travels once for all of its files there. A long
 file, or a long queue of queries, is cut into blocks of bounded memory, and each pair of blocks is a tile.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -39,15 +41,23 @@ from chartloom.llm.reranking import FOUND, FOUND_COLUMNS, Leaders, Vectors
 from chartloom.llm.sampling import last_ticket, ticket
 from chartloom.runtime.scratch import stage
 
+log = logging.getLogger(__name__)
+
 _FEWEST_PIVOTS, MAX_PIVOTS = 256, 4096
 _PREFIX = 128
 _ALIKE_COSINE = 0.9
-_BLOCK_BYTES = 64 * 1024 * 1024
+_BLOCK_BYTES, _FEWEST_BLOCK_ROWS = 64 * 1024 * 1024, 2048
+_BANDS, _BANDS_PER_DOUBLING = 8, 3
+_PAIRS_AT_ONCE = 2**22
+
+_TILE = ("shelf", "query_block", "entry_block")
+# Tiles are small to store but long to search, so few should have to share a task.
+_TASKS_PER_TILE, _MOST_TASKS = 2, 100_000
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """`entries` has (vec_id, embedding, nearest) for all `size` vectors, each posted in `postings` files."""
+    """`entries` has (vec_id, embedding, nearest, band) for `size` vectors, each in `postings` files."""
 
     pivots: np.ndarray
     entries: DataFrame
@@ -67,15 +77,23 @@ class PermutationIndex:
         """What a vector in double precision and its order take in a task."""
         return 8 * self.width + 2 * self.prefix
 
+    @property
+    def posted(self) -> DataFrame:
+        return _filed(self.entries, self, _files_of(self, "band", self.postings))
+
+    @cached_property
+    def file_sizes(self) -> np.ndarray:
+        return _file_sizes(self.posted, self)
+
 
 @dataclass(frozen=True)
 class Effort:
     """How hard a search tries.
 
-    Queries read as many files as hold `reach` of the true neighbours of `sample_size` of them. Of a file's
-    entries in each block, the best `rerank_share` by footrule get their true score, and never under 2k.
-    Unless that finds safely over `recall` of the sample's true neighbours, the share is raised to 1.
-    A block has about `block_rows` vectors, by default as many as take 64 MB.
+    Queries read as many files as hold `reach` of the true neighbours of `sample_size` of them. Of a query's
+    candidates in a tile, the best `rerank_share` by footrule get their true score, and never under 5k. Both
+    are raised, if need be to everything, until safely over `recall` of the sample's neighbours are found.
+    A block has about `block_rows` vectors, by default a core's share of them but no more than take 64 MB.
     """
 
     reach: float = 0.98
@@ -109,7 +127,7 @@ def _with_nearest(vectors: DataFrame, pivots: np.ndarray, count: int) -> DataFra
 
 
 def build_index(
-    vectors: DataFrame, pivots: int | None = None, postings: int = 4, sample_per_pivot: int = 8
+    vectors: DataFrame, pivots: int | None = None, postings: int = 1, sample_per_pivot: int = 8
 ) -> PermutationIndex:
     """Index every usable row of (vec_id, embedding).
 
@@ -120,8 +138,16 @@ def build_index(
     size, width = usable.selectExpr("count(*)", "coalesce(max(size(embedding)), 0)").first()
     count = min(pivots or max(_FEWEST_PIVOTS, math.isqrt(size)), MAX_PIVOTS)
     sample = _sample(usable, count * sample_per_pivot, size)
-    chosen = choose_pivots(as_matrix(sample["embedding"], width), count)
-    entries = stage(_with_nearest(usable, chosen, min(_PREFIX, len(chosen))), "permutations")
+    sampled = as_matrix(sample["embedding"], width)
+    chosen, longest = choose_pivots(sampled, count), np.quantile(lengths(sampled), 0.995) if size else 1.0
+
+    @batch_udf(vectors.sparkSession, "int")
+    def band(embeddings: pa.Array) -> pa.Array:
+        halvings = np.nan_to_num(np.log2(longest) - np.log2(lengths(as_matrix(embeddings, width))))
+        return pa.array(np.clip(halvings * _BANDS_PER_DOUBLING, 0, _BANDS - 1).astype(np.int32))
+
+    ordered = _with_nearest(usable, chosen, min(_PREFIX, len(chosen)))
+    entries = stage(ordered.withColumn("band", band("embedding")), "permutations")
     return PermutationIndex(chosen, entries, size, min(postings, len(chosen)))
 
 
@@ -152,15 +178,28 @@ def _brute_force(index: PermutationIndex, sample: pa.Table, k: int) -> DataFrame
     return _top(map_batches(index.entries.select("vec_id", "embedding"), scan, FOUND_COLUMNS), k)
 
 
-def _files_to_read(index: PermutationIndex, sample: pa.Table, truth: DataFrame, reach: float) -> int:
-    """How many of its nearest pivots a query must follow to meet the share `reach` of its true neighbours."""
-    neighbours = index.entries.join(F.broadcast(truth), "vec_id")
-    posted = neighbours.select("query_id", F.slice("nearest", 1, index.postings))
+def _files_to_read(index: PermutationIndex, sample: pa.Table, truth: DataFrame, reach: float) -> np.ndarray:
+    """Per band, how many of its nearest pivots a query must follow to meet `reach` of its true neighbours.
+
+    Step by step, the band is read further that yields the most neighbours per entry.
+    """
+    pivots, neighbours = len(index.pivots), index.entries.join(F.broadcast(truth), "vec_id")
+    posted = neighbours.select("query_id", "band", F.slice("nearest", 1, index.postings))
     asked = Vectors.of(sample, index.width)
-    places = np.argsort(nearest_pivots(asked.matrix, index.pivots, len(index.pivots)), axis=1)
+    places = np.argsort(nearest_pivots(asked.matrix, index.pivots, pivots), axis=1)
     places_by_query = dict(zip(asked.ids.tolist(), places, strict=True))
-    depths = [places_by_query[query_id][files].min() + 1 for query_id, files in posted.collect()]
-    return max(index.postings, int(np.quantile(depths or [0], reach, method="higher")))
+    met = np.zeros((_BANDS, pivots))
+    for query_id, band, nearest in posted.collect():
+        met[band, places_by_query[query_id][nearest].min() :] += 1
+
+    bands, last = np.arange(_BANDS), np.zeros(_BANDS, np.int64)
+    sizes = index.file_sizes.reshape(_BANDS, pivots).sum(axis=1, keepdims=True)
+    while (missing := reach * met[:, -1].sum() - met[bands, last].sum()) > 0:
+        gains = np.clip(met - met[bands, last, None], 0, missing)
+        yields = gains / np.maximum(sizes * (np.arange(pivots) - last[:, None]), 1)
+        band, place = np.unravel_index(yields.argmax(), yields.shape)
+        last[band] = place
+    return last + 1
 
 
 def _assured_recall(truth: DataFrame, found: DataFrame) -> float:
@@ -171,84 +210,98 @@ def _assured_recall(truth: DataFrame, found: DataFrame) -> float:
     return recalls.selectExpr("coalesce(avg(r) - 3 * stddev_pop(r) / sqrt(count(*)), 1)").first()[0]
 
 
-def _file_sizes(vectors: DataFrame, pivots: int) -> np.ndarray:
-    """How many of the vectors have each pivot among their `files`. One row per pivot is collected."""
-    sizes = np.zeros(pivots, np.int64)
-    for pivot, count in vectors.select(F.explode("files").alias("pivot")).groupBy("pivot").count().collect():
-        sizes[pivot] = count
+def _filed(vectors: DataFrame, index: PermutationIndex, files: str) -> DataFrame:
+    order = f"slice(nearest, 1, {index.prefix}) AS nearest"
+    return vectors.selectExpr("vec_id", "embedding", order, f"{files} AS files")
+
+
+def _files_of(index: PermutationIndex, band: int | str, count: int) -> str:
+    """The numbers of the files that a row's nearest pivots have in a band, as SQL."""
+    return f"transform(slice(nearest, 1, {count}), pivot -> {band} * {len(index.pivots)} + pivot)"
+
+
+def _file_sizes(vectors: DataFrame, index: PermutationIndex) -> np.ndarray:
+    """How many of the vectors have each file among their `files`. One row per file is collected."""
+    sizes = np.zeros(_BANDS * len(index.pivots), np.int64)
+    for file, count in vectors.select(F.explode("files").alias("file")).groupBy("file").count().collect():
+        sizes[file] = count
     return sizes
 
 
 def _tiles(
-    index: PermutationIndex, asked: DataFrame, files: int, block_rows: int
+    index: PermutationIndex, asked: DataFrame, files: np.ndarray, block_rows: int
 ) -> tuple[GroupedData, GroupedData]:
     """The queries and the entries by tile, each with those of its `files` that lie on the tile's shelf."""
-
-    def filed(vectors: DataFrame, count: int) -> DataFrame:
-        orders = f"slice(nearest, 1, {index.prefix}) AS nearest", f"slice(nearest, 1, {count}) AS files"
-        return vectors.selectExpr("vec_id", "embedding", *orders)
-
-    visits = filed(stage(_with_nearest(asked, index.pivots, max(index.prefix, files)), "queries"), files)
-    postings = filed(index.entries, index.postings)
-    posted = _file_sizes(postings, len(index.pivots))
-    shelves = shelve(index.pivots, posted, block_rows)
-    queued = np.minimum(np.bincount(shelves, _file_sizes(visits, len(index.pivots))), visits.count())
-    rows_by_shelf = {"query": queued, "entry": np.bincount(shelves, posted)}
-
-    def shelf_of(pivot: Column) -> Column:
-        return F.lit(shelves)[pivot]
+    ordered = stage(_with_nearest(asked, index.pivots, max(index.prefix, *files.tolist())), "queries")
+    visited = ", ".join(_files_of(index, band, count) for band, count in enumerate(files))
+    visits, shelves = _filed(ordered, index, f"concat({visited})"), np.empty(0, np.int32)
+    for sizes in index.file_sizes.reshape(_BANDS, -1):
+        own = shelve(index.pivots, sizes, block_rows) if sizes.any() else np.zeros(len(sizes), np.int32)
+        shelves = np.append(shelves, shelves.max(initial=-1) + 1 + own)
+    queries, readers, posted = visits.count(), _file_sizes(visits, index), index.file_sizes
+    log.info("a query meets %.2f postings per entry", readers / max(queries, 1) @ posted / index.size)
+    rows = {"query": np.bincount(shelves, readers).clip(max=queries), "entry": np.bincount(shelves, posted)}
+    counts = {side: np.ceil(by_shelf / block_rows).astype(np.int32) for side, by_shelf in rows.items()}
+    tasks = int(np.clip(counts["query"].astype(float) @ counts["entry"] * _TASKS_PER_TILE, 1, _MOST_TASKS))
+
+    def shelf_of(file: Column) -> Column:
+        return F.lit(shelves)[file]
 
     def blocks(side: str) -> Column:
-        return F.lit(np.ceil(rows_by_shelf[side] / block_rows).astype(np.int32))[F.col("shelf")]
+        return F.lit(counts[side])[F.col("shelf")]
 
     def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
         return (
             rows.withColumn("shelf", F.explode(F.array_distinct(F.transform("files", shelf_of))))
             .where(blocks(other) > 0)
-            .withColumn("files", F.filter("files", lambda pivot: shelf_of(pivot) == F.col("shelf")))
+            .withColumn("files", F.filter("files", lambda file: shelf_of(file) == F.col("shelf")))
             .withColumn(f"{own}_block", F.pmod(F.hash("vec_id"), blocks(own)))
             .withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), blocks(other) - 1)))
-            .groupBy("shelf", "query_block", "entry_block")
+            .repartition(tasks, *_TILE)
+            .groupBy(*_TILE)
         )
 
-    return tiled(visits, "query", "entry"), tiled(postings, "entry", "query")
-
-
-def _scan_files(index: PermutationIndex, asked: DataFrame, files: int, k: int, effort: Effort) -> DataFrame:
-    """Search the nearest `files` of each query. A tile passes on only each query's `k` best."""
-    pivots, prefix, width = len(index.pivots), index.prefix, index.width
-    unrelated = max(unrelated_footrule(prefix, pivots), 1.0)
-
-    def true_scores(queries: np.ndarray, held: Vectors) -> np.ndarray:
-        # A product that overflows to NaN comes first, as it does in Spark's order.
-        return np.fmin(queries @ held.matrix.T, np.inf)
+    return tiled(visits, "query", "entry"), tiled(index.posted, "entry", "query")
+
+
+def _search_tile(
+    visitors: pa.Table, entries: pa.Table, pivots: int, prefix: int, width: int, k: int, rerank_share: float
+) -> pa.Table:
+    """Rank each query's candidates from all its files in a tile by footrule, and rerank the best."""
+    if not len(visitors) or not len(entries):
+        return FOUND.empty_table()
+    entries = entries.filter(Vectors.of(entries, width).can_rank(k))
+    held, leaders = Vectors.of(entries, width), Leaders(Vectors.of(visitors, width), k)
+    asked_orders, orders = (as_matrix(side["nearest"], prefix, np.int16) for side in (visitors, entries))
+    postings, held_lengths = invert(entries["files"]), lengths(held.matrix)
+    unrelated = np.float32(max(unrelated_footrule(prefix, pivots), 1.0))
+    for block in row_blocks(len(visitors), max(len(entries), pivots), _PAIRS_AT_ONCE):
+        rows, queues = np.arange(len(visitors))[block], invert(visitors["files"][block])
+        # The footrule grows like the distance between directions. Lengths make that a score.
+        cosines = np.full((len(rows), len(entries)), -np.inf, np.float32)
+        for file in queues.keys() & postings.keys():
+            distances = footrule(asked_orders[rows[queues[file]]], orders[postings[file]], pivots)
+            cosines[np.ix_(queues[file], postings[file])] = 1 - (distances / unrelated) ** 2
+        for some in row_blocks(len(rows), len(entries)):
+            depths = np.maximum(5 * k, np.ceil(rerank_share * np.isfinite(cosines[some]).sum(axis=1)))
+            # Orders that are nearly the query's own say no more than that. They all tie for the first place.
+            is_alike = cosines[some] >= _ALIKE_COSINE
+            promise = np.where(is_alike, np.inf, cosines[some] * held_lengths)
+            leaders.rerank(rows[some], held, promise, depths.astype(int) + is_alike.sum(axis=1))
+    return pa.table(leaders.found())
+
+
+def _scan_files(
+    index: PermutationIndex, asked: DataFrame, k: int, files: np.ndarray, rerank_share: float, block_rows: int
+) -> DataFrame:
+    """Search the nearest `files` of each band for each query. A tile passes on only each query's `k` best."""
+    settings = (len(index.pivots), index.prefix, index.width, k, rerank_share)
 
     def search(visitors: pa.Table, entries: pa.Table) -> pa.Table:
-        if not len(visitors) or not len(entries):
-            return FOUND.empty_table()
-        entries = entries.filter(Vectors.of(entries, width).can_rank(k))
-        shelved, visiting = Vectors.of(entries, width), Vectors.of(visitors, width)
-        leaders = Leaders(visiting, k)
-        asked_orders, orders = (as_matrix(side["nearest"], prefix, np.int16) for side in (visitors, entries))
-        queues, postings = invert(visitors["files"]), invert(entries["files"])
-        for pivot in queues.keys() & postings.keys():
-            queue, held, held_orders = queues[pivot], shelved[postings[pivot]], orders[postings[pivot]]
-            held_lengths = lengths(held.matrix)
-            depth = max(2 * k, math.ceil(effort.rerank_share * len(held.ids)))
-            for rows in row_blocks(len(queue), max(len(held.ids), pivots)):
-                waiting = queue[rows]
-                if depth < len(held.ids):
-                    # The footrule grows like the distance between directions. Lengths make that a score.
-                    cosines = 1 - (footrule(asked_orders[waiting], held_orders, pivots) / unrelated) ** 2
-                    # It cannot rank a crowd of entries that all see the pivots much as the query does.
-                    in_crowd = np.count_nonzero(cosines >= _ALIKE_COSINE, axis=1) > k
-                    leaders.rerank(waiting[~in_crowd], held, held_lengths * cosines[~in_crowd], depth)
-                    waiting = waiting[in_crowd]
-                leaders.rerank(waiting, held, true_scores(visiting.matrix[waiting], held), 2 * k)
-        return pa.table(leaders.found())
-
-    visits, postings = _tiles(index, asked, files, effort.block_rows or _BLOCK_BYTES // index.entry_bytes)
-    return _top(visits.cogroup(postings).applyInArrow(search, FOUND_COLUMNS), k)
+        return _search_tile(visitors, entries, *settings)
+
+    visits, postings = _tiles(index, asked, files, block_rows)
+    return stage(_top(visits.cogroup(postings).applyInArrow(search, FOUND_COLUMNS), k), "neighbours")
 
 
 def search_index(
@@ -257,7 +310,7 @@ def search_index(
     """(query_id, rank, vec_id, score): for each row of (vec_id, embedding), the `k` best other entries found.
 
     The score is the inner product of the vectors as given, in double precision; ties go to the smaller id.
-    A query whose files hold fewer than `k` entries scores all files, so it gets `k` rows or all there are.
+    A query whose files hold fewer than `k` entries reads all files, so it gets `k` rows or all there are.
 
     Rows with a null id, and vectors that are null, empty, zero or hold a null or non-finite number, take no
     part. A repeated row counts once. Other columns are ignored, and without vectors there are no rows.
@@ -268,18 +321,22 @@ def search_index(
         return asked.limit(0).selectExpr("vec_id AS query_id", "1 AS rank", "vec_id", "0D AS score")
     sample = _sample(asked, effort.sample_size, asked.count())
     truth = stage(_brute_force(index, sample, k), "true-neighbours")
-    files = _files_to_read(index, sample, truth, effort.reach)
-    in_full = replace(effort, rerank_share=1.0)
-    found = stage(_scan_files(index, asked, files, k, effort), "neighbours")
-    if effort.rerank_share < 1 and _assured_recall(truth, found) < effort.recall:
-        found = stage(_scan_files(index, asked, files, k, in_full), "neighbours")
+    per_core = max(_FEWEST_BLOCK_ROWS, index.size // queries.sparkSession.sparkContext.defaultParallelism)
+    block_rows = effort.block_rows or min(per_core, _BLOCK_BYTES // index.entry_bytes)
+
+    all_files = np.full(_BANDS, len(index.pivots))
+    files, share = _files_to_read(index, sample, truth, min(effort.reach, 1)), effort.rerank_share
+    found = _scan_files(index, asked, k, files, share, block_rows)
+    while (share < 1 or any(files < all_files)) and _assured_recall(truth, found) < effort.recall:
+        files, share = np.minimum(files + files // 2 + 1, all_files), min(4 * share + 0.01, 1)
+        found = _scan_files(index, asked, k, files, share, block_rows)
 
     served = found.where(f"rank = {min(k, index.size)}").selectExpr("query_id AS vec_id")
     starved = stage(asked.join(served, "vec_id", "left_anti"), "starved-queries")
     if starved.isEmpty():
         return found
     others = found.join(starved.selectExpr("vec_id AS query_id"), "query_id", "left_anti")
-    return others.union(_scan_files(index, starved, len(index.pivots), k, in_full))
+    return others.union(_scan_files(index, starved, k, all_files, share, block_rows))
 
 
 def measure_recall(

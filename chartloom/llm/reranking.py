@@ -61,13 +61,16 @@ class Leaders:
         self._met = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         self._unsorted = 0
 
-    def rerank(self, rows: np.ndarray, held: Vectors, promise: np.ndarray, depth: int) -> None:
-        """Let the queries in `rows` meet their `depth` most promising entries, and any that tie with them."""
+    def rerank(self, rows: np.ndarray, held: Vectors, promise: np.ndarray, depth: int | np.ndarray) -> None:
+        """Let the queries in `rows` meet their `depth` most promising entries, and any that tie with them.
+
+        A promise of minus infinity marks an entry that is no candidate of a query.
+        """
         asked = self._queries[rows]
-        is_other = asked.ids[:, None] != held.ids
-        place = max(0, len(held.ids) - depth)
-        bar = np.partition(np.where(is_other, promise, -np.inf), place, axis=1)[:, place, None]
-        query, entry = np.nonzero((promise >= bar) & is_other)
+        promise = np.where(asked.ids[:, None] != held.ids, promise, -np.inf)
+        places = np.broadcast_to(np.maximum(0, len(held.ids) - depth), len(rows))
+        bars = [np.partition(own, place)[place] for own, place in zip(promise, places, strict=True)]
+        query, entry = np.nonzero(promise >= np.maximum(bars, np.finfo(float).min)[:, None])
 
         # Unlike a matrix product, this gives a pair the very same score in whichever block it meets.
         scores = np.empty(len(query))

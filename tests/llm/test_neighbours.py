@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,7 @@ from chartloom.llm import queries
 from chartloom.llm.neighbours import Effort, build_index, measure_recall, search_index
 from chartloom.llm.permutations import choose_pivots, footrule, shelve
 from chartloom.llm.reranking import Vectors
+from chartloom.operators.frames import with_exprs
 from tests.llm.corpus import with_clashes
 from tests.support import tuples
 
@@ -96,6 +99,28 @@ def test_recall_on_the_sample_embeddings(spark, sample, sample_sql):
     assert checked_recall(queries.nearest_neighbours(spark, sample), vectors, 20) >= 0.9
 
 
+def test_even_on_a_small_table_the_footrule_decides_what_is_reranked(spark, sample):
+    table = spark.read.parquet(f"{sample}/embeddings.parquet")
+    index, asked = build_index(table), table.where("vec_id % 20 = 0")
+    jumbled = "array_sort(sequence(0S, 255S), (a, b) -> int(sign(hash(vec_id, a) - 1D * hash(vec_id, b))))"
+    same_file = f"slice(array_distinct(concat(slice(nearest, 1, 1), {jumbled})), 1, {index.prefix})"
+    blind = replace(index, entries=with_exprs(index.entries, nearest=same_file))
+    answers = (search_index(own, asked, 20, Effort(recall=0)) for own in (index, blind))
+    recalls = [measure_recall(index, asked, found, 20) for found in answers]
+    assert recalls[0] > 0.9 and recalls[1] < 0.5
+
+
+def test_with_uneven_lengths_a_query_meets_few_of_the_short_vectors(spark, caplog):
+    chance = np.random.default_rng(5)
+    matrix = chance.normal(size=(8000, 64)) * chance.lognormal(sigma=0.5, size=(8000, 1))
+    vectors = dict(enumerate(matrix.tolist()))
+    table = embeddings(spark, vectors.items())
+    with caplog.at_level(logging.INFO, "chartloom.llm.neighbours"):
+        found = search_index(build_index(table), table.where("vec_id % 20 = 0"), 20)
+    assert checked_recall(found, vectors, 20) >= 0.95
+    assert 0 < sum(record.args[0] for record in caplog.records if "postings" in record.msg) < 0.7
+
+
 def test_recall_with_clusters_uneven_lengths_and_a_hot_vector_in_small_tiles(spark):
     chance = np.random.default_rng(1)
     matrix = chance.normal(size=(30, 24))[chance.integers(30, size=4500)] + chance.normal(size=(4500, 24))
