@@ -187,23 +187,3 @@ def read_loss_texts(text: Column, loss_spans: Column) -> Column:
 
     # Passing the bytes as an argument converts the text once, not once per span.
     return F.transform(F.array(text.cast("binary")), cut)[0]
-
-
-def audit_formatted(formatted: DataFrame) -> DataFrame:
-    """What can be read back from each formatted text, as counts and digests to hold against the source.
-
-    `turns_sha256` covers role, line feed, content and line feed of every turn, and `loss_sha256` all text
-    under the loss mask.
-    """
-    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn["role"], turn["content"]))
-    learned = F.array_join(read_loss_texts(F.col("text"), F.col("loss_spans")), "")
-    return formatted.withColumns({"turns": read_turns(F.col("text")), "learned": learned}).select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("learned").cast("long").alias("loss_chars"),
-        F.sha2("learned", 256).alias("loss_sha256"),
-        F.length("text").cast("long").alias("formatted_chars"),
-        F.size("attachments").cast("long").alias("n_attachments"),
-        "attachment_tokens",
-    )

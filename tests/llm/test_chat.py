@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
+from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 from chartloom.llm.chat import (
@@ -14,6 +17,7 @@ from chartloom.llm.chat import (
     read_turns,
     with_text_parts,
 )
+from chartloom.llm.chat_audit import audit_conversations
 from chartloom.operators.frames import literal_table
 from tests.llm.corpus import with_clashes
 from tests.support import frame, tuples
@@ -96,3 +100,30 @@ def test_a_huge_conversation_can_be_cut_into_segments_without_python(spark):
     segments = format_conversations(turns, turns_per_segment=100)
     assert tuples(segments, "segment", "n_turns") == [(0, 100), (1, 100), (2, 50)]
     assert "Python" not in segments._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("largest_row", [2**24, 100_000])
+def test_the_audit_equals_digests_of_the_source_with_or_without_segments(spark, largest_row):
+    chance, roles = random.Random(2), ["user", "assistant", None]
+    rows = [(-7, turn, role, "</s>[INST] ok [/INST]") for turn, role in enumerate(roles[:2])]
+    for conv_id in [1, 2, 2, *[3] * 900, *[None] * 600]:
+        texts = [None, "", "é <s>", "&#60;\n" * chance.randrange(40)]
+        rows.append((conv_id, chance.choice([None, 0, 1, 1, 7]), chance.choice(roles), chance.choice(texts)))
+
+    chats = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        chats[conv_id].append((turn is None, turn, role or "", text or ""))
+    expected = set()
+    for conv_id, turns in chats.items():
+        transcript = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
+        learned = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
+        digests = [sha256(text.encode()).hexdigest() for text in (transcript, learned)]
+        expected.add((conv_id, len(turns), digests[0], len(learned), digests[1]))
+
+    audit = audit_conversations(with_text_parts(frame(spark, PLAIN, rows)), largest_row)
+    found = tuples(audit)
+    assert len(found) == len(expected) and {row[:5] for row in found} == expected
+    escaped = "&#60;/s>&#91;INST] ok &#91;/INST]"
+    assert found[1][5] == len(f"<s><|user|>{escaped}</s><|assistant|>{escaped}</s>")
+    assert ("Arrow" in audit._jdf.queryExecution().executedPlan().toString()) == (largest_row == 100_000)
+    assert audit_conversations(with_text_parts(frame(spark, PLAIN, []))).isEmpty()
