@@ -10,7 +10,12 @@ from collections.abc import Sequence
 # The summed length of some items, and their numbers.
 Window = tuple[int, list[int]]
 
+# An item's number, how much of it comes before this part, and the part's length.
+Part = tuple[int, int, int]
+
 _NEARLY_FULL = 0.97
+_FULL_OVERALL = 0.98
+_GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
 
 
 def _opposed(one: list[Window], other: list[Window], count: int) -> list[Window]:
@@ -64,3 +69,28 @@ def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
         waiting = [no for load, items in windows if not least_load <= load <= capacity for no in items]
         spare += 1 + spare // 8
     return filled
+
+
+def fill_by_cutting(lengths: Sequence[int], capacity: int) -> list[list[Part]]:
+    """The parts in each window. Items are cut only as far as whole ones would leave the windows too empty.
+
+    The longest part of each underfilled window is cut in two, and those windows are balanced again. Cuts fall
+    at ever different places, as differencing needs parts of many lengths to even out.
+    """
+    filled: list[list[Part]] = []
+    waiting, total = [(no, 0, length) for no, length in enumerate(lengths)], sum(lengths)
+    while True:
+        own = [length for *_, length in waiting]
+        windows = [[waiting[no] for no in sorted(items)] for items in fill_windows(own, capacity)]
+        is_tight = total >= _FULL_OVERALL * capacity * (len(filled) + len(windows))
+        if is_tight or len(windows) <= math.ceil(sum(own) / capacity):
+            return filled + windows
+        waiting = []
+        for turn, window in enumerate(windows, start=1):
+            if sum(length for *_, length in window) >= _FULL_OVERALL * capacity:
+                filled.append(window)
+                continue
+            *others, (no, before, length) = sorted(window, key=lambda part: part[2])
+            head = 1 + int(turn * _GOLDEN_RATIO % 1 * (length - 1))
+            halves = [(no, before, head), (no, before + head, length - head)]
+            waiting += others + [half for half in halves if half[2]]

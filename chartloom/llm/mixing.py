@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from chartloom.llm.batches import Batches, map_batches
 from chartloom.llm.prefix_sums import running_totals
-from chartloom.llm.text import text_or_empty, word_count
+from chartloom.llm.selection import tie_breaker
+from chartloom.llm.text import first_words, text_or_empty, word_count
 from chartloom.operators.frames import exprs, literal_table
 from chartloom.runtime.scratch import stage
 
@@ -36,6 +37,9 @@ Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
 MAX_SOURCES = 200_000
 # numpy draws from urns of fewer than a billion items, so a vast mix gets larger blocks.
 _MAX_BLOCKS = 2**29
+_FEWEST_SHARDS, _WORDS_PER_SHARD = 4, 2**25
+# A shard is written by several tasks only if each then has at least this many words.
+_WORDS_PER_FILE = 2**20
 
 _KEY_TYPE = "struct<doc_id: bigint, content: bigint>"
 _PLAN_COLUMNS = {
@@ -44,8 +48,7 @@ _PLAN_COLUMNS = {
     "source_size": "bigint",
     "source_start": "bigint",
     "target": "double",
-    "epochs": "bigint",
-    "rest": "bigint",
+    "quota": "bigint",
     "blocks": "bigint",
     "stride": "bigint",
     "shift": "bigint",
@@ -54,12 +57,15 @@ _PLAN_COLUMNS = {
 
 @dataclass(frozen=True)
 class Recipe:
-    """What to mix: `share` times the words of the corpus, dealt to `shards` in blocks of `block_words`."""
+    """What to mix: `share` times the words of the corpus, dealt to `shards` in blocks of `block_words`.
+
+    By default there is a shard for every 32 million words, and at least four.
+    """
 
     weights: Weights
     share: float = 1.0
     max_epochs: int = 3
-    shards: int = 64
+    shards: int | None = None
     block_words: int = 8192
     seed: int = 0
 
@@ -71,22 +77,32 @@ class Recipe:
 
 @dataclass(frozen=True)
 class Mix:
-    """`documents` has a row for every input row, and `draws` one for each time that the mix takes one."""
+    """`documents` has a row for every input row, and `draws` one for each stretch of one in a block.
+
+    The mix has `words` words in `shards` shards.
+    """
 
     documents: DataFrame
     draws: DataFrame
+    words: int
+    shards: int
 
     def usage(self) -> DataFrame:
-        """(doc_id, size, source_size, target, taken, source, times): what the mix takes of every document."""
-        times = self.draws.groupBy("row_no").count()
-        return self.documents.join(times, "row_no", "left").selectExpr(
+        """(doc_id, size, source_size, target, taken, source, times, draws) for every document.
+
+        `draws` lists the (shard, position, block, first_word, words) that add up to what is `taken` of it.
+        """
+        draws = "sort_array(collect_list(struct(shard, position, block, first_word, words))) AS draws"
+        totals = exprs("sum(words) AS taken", "count_if(first_word = 0) AS times", draws)
+        return self.documents.join(self.draws.groupBy("row_no").agg(*totals), "row_no", "left").selectExpr(
             "key.doc_id",
             "size",
             "source_size",
             "target",
-            "coalesce(count, 0) * size AS taken",
+            "coalesce(taken, 0) AS taken",
             "source",
-            "coalesce(count, 0) AS times",
+            "coalesce(times, 0) AS times",
+            "coalesce(draws, array()) AS draws",
         )
 
 
@@ -135,14 +151,13 @@ def _plan(
     budget = Fraction(recipe.share) * sum(sizes)
     targets = capped_targets(sizes, recipe.weights_of(sources), budget, recipe.max_epochs)
     block_words = max(recipe.block_words, math.ceil(budget / _MAX_BLOCKS))
-    quotas = [math.ceil(target / block_words) for target in targets]
+    quotas = [-(-round(target) // block_words) for target in targets]
 
     chance = random.Random(recipe.seed)
     rows, start = [], 0
     for no, (source, size, target, blocks) in enumerate(zip(sources, sizes, targets, quotas, strict=True)):
-        epochs, rest = divmod(round(target), max(size, 1))
         stride, shift = _permutation(blocks, chance)
-        rows.append((no, source, size, start, float(target), epochs, rest, blocks, stride, shift))
+        rows.append((no, source, size, start, float(target), round(target), blocks, stride, shift))
         start += size
     return literal_table(spark, rows, _PLAN_COLUMNS), quotas, block_words
 
@@ -177,34 +192,26 @@ def _dealt_blocks(plan: DataFrame, quotas: Sequence[int], shards: int, seed: int
     )
 
 
-def _passes(documents: DataFrame) -> DataFrame:
-    """Each document once for every `epoch` that takes it.
-
-    The last, partial pass stops short of the first document that would overshoot the target. Of the
-    documents from there on, the one that best closes the gap is added, if any brings the total closer.
-    """
-    filled = documents.where("size > 0").selectExpr("*", "start + size <= rest AS fits")
-    gaps = filled.where("start < rest AND NOT fits").selectExpr("source_no", "rest - start AS gap")
-    closers = (
-        filled.join(F.broadcast(gaps), "source_no")
-        .where("NOT fits AND size < 2 * gap")
-        .groupBy("source_no")
-        .agg(*exprs("min(struct(abs(gap - size), row_no)).row_no AS closer"))
-    )
+def _stretches(documents: DataFrame, block_words: int) -> DataFrame:
+    """What each block has of each document, in each pass over its source, up to the source's quota."""
+    blocks = f"sequence(begin div {block_words}, (begin + length - 1) div {block_words})"
     return (
-        filled.join(F.broadcast(closers), "source_no", "left")
-        .selectExpr("*", "epochs + int(fits OR row_no <=> closer) AS times")
-        .where("times > 0")
-        .selectExpr("*", "explode(sequence(0L, times - 1)) AS epoch")
+        documents.where("size > 0 AND start < quota")
+        .selectExpr("*", "posexplode(sequence(start, quota - 1, source_size)) AS (epoch, begin)")
+        .selectExpr("*", "least(size, quota - begin) AS length")
+        .selectExpr("*", f"explode({blocks}) AS block")
+        .selectExpr("*", f"greatest(block * {block_words} - begin, 0) AS first_word")
+        .selectExpr("*", f"least((block + 1) * {block_words} - begin, length) - first_word AS words")
     )
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
     """Decide from `doc_id`, `source` and the words of `text` what the mix takes, and where it goes.
 
-    `draws` has (row_no, key, source, size, epoch, shard, position); a shard is read in order of position.
-    Documents of any length are taken whole, so a source misses its target by at most half its longest one,
-    and usually by a few words. The result depends on the rows and the recipe, not on how they are stored.
+    `draws` has (row_no, key, source, size, epoch, length, block, first_word, words, shard, position); a shard
+    is read in order of position. A pass takes documents of any size whole. Only of a source's last one does
+    it take a smaller `length`, so that every source gets its target to the word. The result depends on the
+    rows and the recipe, not on how they are stored.
 
     A null source is a source like any other, and one without a weight is left out. A null or blank text has
     no words and is never drawn. Repeated rows and rows with a null id are documents of their own. Other
@@ -222,24 +229,35 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mix:
     documents = lined_up.join(F.broadcast(plan), "source_no").selectExpr(
         "*", "rows_before AS row_no", "size_before - source_start AS start"
     )
-    block = f"least((epoch * source_size + start) div {block_words}, blocks - 1) AS block"
+    words = sum(quotas) * block_words
+    shards = recipe.shards or max(_FEWEST_SHARDS, math.ceil(words / _WORDS_PER_SHARD))
+    stretch = ("epoch", "length", "block", "first_word", "words")
     draws = (
-        _passes(documents)
-        .selectExpr("*", block)
-        .join(_dealt_blocks(plan, quotas, recipe.shards, recipe.seed).hint("merge"), ["source_no", "block"])
-        .withColumn("position", F.xxhash64("lot", "row_no", "epoch"))
-        .select("row_no", "key", "source", "size", "epoch", "shard", "position")
+        _stretches(documents, block_words)
+        .join(_dealt_blocks(plan, quotas, shards, recipe.seed).hint("merge"), ["source_no", "block"])
+        .withColumn("position", F.xxhash64("lot", "row_no", "epoch", "block"))
+        .select("row_no", "key", "source", "size", *stretch, "shard", "position")
     )
-    return Mix(documents, draws)
+    return Mix(documents, draws, words, shards)
 
 
 def mixed_documents(docs: DataFrame, recipe: Recipe, shard_column: str | None = None) -> DataFrame:
     """The mix itself: the rows of `docs` as often as they are drawn, shard after shard, in shuffled order.
 
-    All columns stay as they are. With `shard_column`, each row's shard is added under that name.
+    A document stays in one piece, in the shard of its first word, and no partition has rows of two shards.
+    All columns stay as they are, except that the `text` that fills a source's target ends there. Of rows that
+    differ only in other columns than id, source and text, the first in the order of its JSON stands for all.
+    With `shard_column`, each row's shard is added under that name.
     """
-    rows = docs.select(_key(), F.struct("*").alias("row")).dropDuplicates(["key"])
-    mixed = mix_sources(docs, recipe).draws.join(rows, "key").orderBy("shard", "position")
+    mix = mix_sources(docs, recipe)
+    rows = docs.groupBy(_key()).agg(F.min_by(F.struct("*"), tie_breaker(docs)).alias("row"))
+    text = F.when(F.col("length") < F.col("size"), first_words(F.col("row.text"), F.col("length")))
+    row = F.col("row").withField("text", text.otherwise(F.col("row.text")))
     if shard_column:
-        mixed = mixed.withColumn("row", F.col("row").withField(shard_column, F.col("shard")))
-    return mixed.select("row.*")
+        row = row.withField(shard_column, F.col("shard"))
+
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    files = max(1, min(tasks, mix.words // _WORDS_PER_FILE) // mix.shards)
+    file = F.expr(f"int(shard * {files} + shiftright((shiftright(position, 32) + {2**31}L) * {files}, 32))")
+    mixed = mix.draws.where("first_word = 0").join(rows, "key").select("shard", "position", row.alias("row"))
+    return mixed.repartitionById(mix.shards * files, file).sortWithinPartitions("position").select("row.*")

@@ -1,30 +1,36 @@
 """Packing tokenised documents into training sequences with little padding.
 
-`cut_documents` tokenises once and cuts only what is longer than a sequence. `place_pieces` deals the pieces
-into pools by a hash, and Karmarkar-Karp differencing divides each pool into near-equal sequences.
-`assemble_sequences` joins and pads their ids.
+Documents are tokenised once, and those longer than a sequence are cut. Karmarkar-Karp differencing then
+divides each pool of pieces into near-equal sequences, and cuts more of them if these would be too empty.
+
+`pack_documents` pools neighbouring rows, so it keeps the order of a mix and shuffles nothing. `cut_documents`
+and `place_pieces` pool by a hash instead, which makes the result independent of how the rows are stored.
+`assemble_sequences` joins and pads the ids.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, count, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from chartloom.llm.batches import Batches, gathered, map_batches, text_slices
-from chartloom.llm.differencing import fill_windows
+from chartloom.llm.differencing import fill_by_cutting, fill_windows
 from chartloom.llm.tokenizer import Tokenizer
 from chartloom.operators.frames import exprs
 from chartloom.runtime.scratch import stage
 from chartloom.runtime.workers import ship_library
 
 _ID_TYPE = np.dtype("<u4")
+_PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _PLACE_COLUMNS = ("sequence_id", "offset")
 
 
@@ -55,13 +61,59 @@ def cut_documents(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id:
             for part in text_slices(batch["text"]):
                 yield _pieces(batch[part], tokenizer, capacity, end_id)
 
-    schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-    return map_batches(docs.selectExpr("bigint(doc_id)", "text"), cut, schema)
+    return map_batches(docs.selectExpr("bigint(doc_id)", "text"), cut, _PIECE_SCHEMA)
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
-    """The pieces of `cut_documents` with `ids_crc32`, by which a reader can verify their ids."""
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
+    """Placed pieces with `ids_crc32` after their `length`, by which a reader can verify their ids."""
+    at = pieces.columns.index("length") + 1
+    return pieces.select(*pieces.columns[:at], F.crc32("ids").alias("ids_crc32"), *pieces.columns[at:])
+
+
+def _place(pool: pa.Table, capacity: int, sequence_ids: Iterator[int]) -> list[pa.RecordBatch]:
+    """The pieces of a pool with their places. Only those that carry their `ids` can be cut further."""
+    lengths, has_ids = pool["length"].to_pylist(), "ids" in pool.column_names
+    if has_ids:
+        windows = fill_by_cutting(lengths, capacity)
+    else:
+        windows = [[(no, 0, lengths[no]) for no in items] for items in fill_windows(lengths, capacity)]
+    places = [
+        (*part, sequence_id, offset)
+        for window, sequence_id in zip(sorted(map(sorted, windows)), sequence_ids, strict=False)
+        for part, offset in zip(window, accumulate((part[2] for part in window), initial=0), strict=False)
+    ]
+    no, before, length, *place = np.array(places).T
+    columns = dict(zip(pool.column_names, pool.take(no).columns, strict=True))
+    columns |= {"start": pc.add(columns["start"], before), "length": length}
+    if has_ids and len(no) > len(pool):
+        ids = (np.frombuffer(whole.as_buffer(), _ID_TYPE) for whole in columns["ids"])
+        columns["ids"] = [own[at : at + n].tobytes() for own, at, n in zip(ids, before, length, strict=True)]
+    return pa.table(columns | dict(zip(_PLACE_COLUMNS, place, strict=True))).to_batches()
+
+
+def pack_documents(
+    docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int, pool_size: int = 1024
+) -> DataFrame:
+    """The pieces of `cut_documents`, some cut further, with their `sequence_id` and gapless `offset` there.
+
+    A pool has about `pool_size` pieces of consecutive rows of one file, so a sequence never joins two shards
+    of a stored mix. Sequence ids are unique, and rise with the rows of a task. Null, empty and long texts,
+    repeated rows and other columns fare as in `cut_documents`, and an empty table gives no rows.
+    """
+
+    def cut_by_file(batches: Batches) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:
+        for some in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+            for file in some["file"].unique():
+                yield file, _pieces(some.filter(pc.equal(some["file"], file)), tokenizer, capacity, end_id)
+
+    def pack(batches: Batches) -> Batches:
+        sequence_ids = count(TaskContext.get().partitionId() << 32)
+        for _, of_file in groupby(cut_by_file(batches), key=lambda found: found[0]):
+            for pool in gathered((pieces for _, pieces in of_file), pool_size):
+                yield from _place(pool, capacity, sequence_ids)
+
+    texts = docs.selectExpr("bigint(doc_id)", "text", "xxhash64(input_file_name()) AS file")
+    return map_batches(texts, pack, f"{_PIECE_SCHEMA}, sequence_id bigint, offset bigint")
 
 
 def place_pieces(pieces: DataFrame, capacity: int, pool_size: int = 2048) -> DataFrame:
@@ -69,7 +121,7 @@ def place_pieces(pieces: DataFrame, capacity: int, pool_size: int = 2048) -> Dat
 
     Pieces are known by `doc_id`, `start` and `length`, which also break ties, so the result does not depend
     on how they are stored. Repeated pieces each get a place, and no pieces give no rows. Other columns are
-    carried along, except that those of the two new names are replaced.
+    carried along, except that those of the two new names are replaced. Pieces with `ids` may be cut further.
 
     A task holds one pool of about `pool_size` pieces at a time. Sequence ids are unique, with some gaps.
     """
@@ -77,18 +129,11 @@ def place_pieces(pieces: DataFrame, capacity: int, pool_size: int = 2048) -> Dat
     pools = max(1, math.ceil(written.count() / pool_size))
 
     def place(pool: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequence_id = pool[0].as_py()
+        sequence_ids = count(pool[0].as_py(), pools)
         for table in gathered(batches, 2 * pool_size):
             rows = table.drop_columns("sequence_id")
             rows = rows.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
-            lengths = rows["length"].to_pylist()
-            sequence_ids, offsets = np.zeros((2, len(lengths)), np.int64)
-            for window in map(sorted, fill_windows(lengths, capacity)):
-                sequence_ids[window] = sequence_id
-                offsets[window] = list(accumulate((lengths[no] for no in window[:-1]), initial=0))
-                sequence_id += pools
-            placed = rows.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
-            yield from placed.to_batches()
+            yield from _place(rows, capacity, sequence_ids)
 
     ship_library(pieces.sparkSession)
     schema = StructType([*written.schema, *(StructField(name, LongType()) for name in _PLACE_COLUMNS)])

@@ -12,7 +12,7 @@ from chartloom.llm.exact_dedup import find_copies
 from chartloom.llm.language import identify_languages, learn_languages
 from chartloom.llm.mixing import mix_sources
 from chartloom.llm.neighbours import build_index, search_index
-from chartloom.llm.packing import cut_documents, place_pieces, with_checksums
+from chartloom.llm.packing import pack_documents, with_checksums
 from chartloom.llm.secret_scan import RULES, find_secrets
 from chartloom.llm.sharding import assign_shards
 from chartloom.llm.simhash import find_near_copies
@@ -45,7 +45,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document a mix takes in which the sources weigh 5, 2 and 1 in turn."""
+    """What a mix takes of every document, and into which shards, if sources weigh 5, 2 and 1 in turn."""
     return mix_sources(_documents(spark, folder), settings.RECIPE).usage()
 
 
@@ -53,8 +53,8 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in the training sequences, with a checksum of it."""
     tokenizer = load_tokenizer(settings.PACKING_TOKENIZER)
     docs = _documents(spark, folder)
-    pieces = cut_documents(docs, tokenizer, settings.SEQUENCE_TOKENS, settings.END_OF_DOCUMENT_ID)
-    return place_pieces(with_checksums(pieces).drop("ids"), settings.SEQUENCE_TOKENS)
+    pieces = pack_documents(docs, tokenizer, settings.SEQUENCE_TOKENS, settings.END_OF_DOCUMENT_ID)
+    return with_checksums(pieces).drop("ids")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,11 +65,19 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """For every document, counts and a digest of its sure findings, and all findings as kind:start:end."""
+    """For every document, counts and a digest of its sure findings, and all findings as kind:start:end.
+
+    A sure finding spans its whole match. Where that is more than the secret, the secret is listed as well.
+    """
     docs = _documents(spark, folder)
     rule_no = translate("kind", {rule.kind: no for no, rule in enumerate(RULES)})
-    finding = f"struct(start, {rule_no} AS rule_no, kind, is_weak, concat_ws(':', kind, start, end) AS span)"
-    by_text = find_secrets(docs).groupBy("doc_id", "text_hash")
+    finding = "struct(start, rule_no, kind, is_sure, concat_ws(':', kind, start, end) AS span)"
+    match_and_part = """stack(2,
+        kind, if(is_weak, NULL, match_start), true,
+        if(is_weak, kind, kind || '_value'), if(is_weak OR start > match_start, start, NULL), false
+    ) AS (kind, start, is_sure)"""
+    spans = find_secrets(docs).selectExpr("doc_id", "text_hash", f"{rule_no} rule_no", "end", match_and_part)
+    by_text = spans.where("start IS NOT NULL").groupBy("doc_id", "text_hash")
     found = by_text.agg(*exprs(f"sort_array(collect_list({finding})) AS found"))
     texts = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash")
     listed = texts.join(found, [texts[key].eqNullSafe(found[key]) for key in texts.columns], "left")
@@ -80,7 +88,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
             for rule in RULES
             if not rule.is_weak
         ),
-        "sha2(array_join(filter(found, f -> NOT f.is_weak).span, ','), 256) AS base_sha256",
+        "sha2(array_join(filter(found, f -> f.is_sure).span, ','), 256) AS base_sha256",
         "array_join(found.span, ',') AS spans",
     )
 
@@ -132,7 +140,7 @@ def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_collocations(frequent_phrases(_documents(spark, folder), settings.PHRASE_MINING))
     counts = ("count AS a", "left_count AS l", "right_count AS r", "words AS n")
     top = strongest(scored, settings.PHRASES_PER_LANGUAGE)
-    return top.selectExpr("lang", "bigint(rank) AS rank", "phrase", *counts, "score")
+    return top.selectExpr("lang", "rank", "phrase", *counts, "score")
 
 
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:

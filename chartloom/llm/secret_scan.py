@@ -1,8 +1,8 @@
 """Finding credentials in texts, by patterns and by linking the parts that a credential consists of.
 
 Some strings are secrets on their own looks. Others, such as a user name, a short password, 40 random letters
-or a host, mean nothing alone. Such weak candidates are reported only if a complementary part lies close by
-in the same scope: a secret needs an identifier or an endpoint, and those need a secret.
+or a host, mean nothing alone. Such weak candidates are reported only if a complementary part lies in the
+same scope: a secret needs an identifier or an endpoint, and those need a secret.
 
 Everything here is built-in Spark SQL. Texts are read once, and only the places of matches are shuffled.
 """
@@ -92,24 +92,24 @@ RULES = (
 )
 
 # A scope ends at a blank line, at a line of dashes, or where a [section] begins.
-_SCOPE_END = Rule("scope_end", "", r"(\n)(?=[ \t]*(?:\r?\n|---|\[[^\]\n]{1,80}\][ \t]*\r?\n))")
+_SCOPE_END = Rule("scope_end", "", r"(\n)(?=[ \t]*(?:\r?\n|---|\[[^\]\n]++\][ \t]*\r?\n))")
 
 _TEXT_KEY = "doc_id, text_hash"
 
 
 def _matches(rule: Rule) -> str:
-    """An array with each match's number, how far it ends after the one before, and its part's length."""
+    """An array with each match's number, how far it ends after the last, its length and its part's."""
     pattern = literal(rule.pattern)
     hinted = " OR ".join(f"contains(text, {literal(hint)})" for hint in rule.hints) or "true"
     hits, parts = (f"regexp_extract_all(text, {pattern}, {group})" for group in (0, 1))
-    steps = f"zip_with(split(text, {pattern}), {hits}, (gap, hit) -> length(gap) + length(hit))"
-    measured = f"zip_with({steps}, {parts}, (step, part) -> struct(step, length(part) AS length))"
-    numbered = f"transform({measured}, (m, no) -> struct({literal(rule.kind)} AS kind, no, m.step, m.length))"
+    sizes = f"zip_with({hits}, {parts}, (hit, part) -> struct(length(hit) AS hit, length(part) AS part))"
+    measured = f"zip_with(split(text, {pattern}), {sizes}, (gap, n) -> struct(length(gap) + n.hit step, n))"
+    numbered = f"transform({measured}, (m, no) -> struct({literal(rule.kind)} AS kind, no, m.step, m.n))"
     return f"if(({hinted}) AND text RLIKE {pattern}, {numbered}, array())"
 
 
 def _candidates(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """(scope, doc_id, kind, role, is_weak, start, end) of every match that is long enough."""
+    """(scope, doc_id, kind, role, is_weak, match_start, start, end) of every match that is long enough."""
     found = docs.selectExpr("doc_id", "text", f"concat({', '.join(map(_matches, rules))}) AS found")
     with_scopes = f"if(size(found) > 0, concat(found, {_matches(_SCOPE_END)}), found)"
     min_length = translate("kind", {rule.kind: rule.min_length for rule in rules})
@@ -122,20 +122,21 @@ def _candidates(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         .repartition("doc_id", "text_hash")
         .selectExpr("*", f"sum(step) OVER (PARTITION BY {_TEXT_KEY}, kind ORDER BY no) AS end")
         .selectExpr("*", f"{scope_no} AS scope_no")
-        .where(f"length >= {min_length}")
+        .where(f"length.part >= {min_length}")
         .selectExpr(
             f"struct({_TEXT_KEY}, scope_no) AS scope",
             "doc_id",
             "kind",
             f"{translate('kind', {rule.kind: rule.role for rule in rules})} AS role",
             f"{one_of('kind', [rule.kind for rule in rules if rule.is_weak])} AS is_weak",
-            "end - length AS start",
+            "end - length.hit AS match_start",
+            "end - length.part AS start",
             "end",
         )
     )
 
 
-def _with_partners(parts: DataFrame, reach: int) -> DataFrame:
+def _with_partners(parts: DataFrame, reach: int | None) -> DataFrame:
     """Each part with the roles that complement it within `reach`, and whether a sure finding covers it.
 
     A part's `place` counts only the characters before it that lie in no part, so a long value separates
@@ -158,7 +159,8 @@ def _with_partners(parts: DataFrame, reach: int) -> DataFrame:
         sweep = "OVER (PARTITION BY scope ORDER BY edge {0}, opens {0})".format
         before = f"max(if(role = '{role}' AND NOT opens, place, NULL)) {sweep('ASC')}"
         after = f"min(if(role = '{role}' AND opens, place, NULL)) {sweep('DESC')}"
-        is_near = f"if(opens, place - {before}, {after} - place) <= {reach}"
+        distance = f"if(opens, place - {before}, {after} - place)"
+        is_near = f"{distance} IS NOT NULL" if reach is None else f"{distance} <= {int(reach)}"
         return f"if((role = '{SECRET}') <> {role == SECRET} AND {is_near}, '{role}', NULL)"
 
     return (
@@ -168,11 +170,12 @@ def _with_partners(parts: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = 200) -> DataFrame:
-    """A row (doc_id, text_hash, kind, role, start, end, is_weak, linked_to) per finding.
+def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int | None = None) -> DataFrame:
+    """A row (doc_id, text_hash, kind, role, match_start, start, end, is_weak, linked_to) per finding.
 
-    Places are code points from 0, `end` is exclusive, and `linked_to` lists the roles of the complementary
-    parts at most `reach` characters away in the same scope, not counting those of the parts in between.
+    Places are code points from 0 and `end` is exclusive. The part itself begins at `start`, and what led up
+    to it, such as the name it is assigned to, at `match_start`. `linked_to` lists the roles of complementary
+    parts anywhere in its scope; with `reach`, of those with at most so many unmatched characters in between.
     Sure findings are always reported. Weak ones are if they are linked, and do not merely repeat a sure one.
     Findings of different kinds may overlap or start at the same place. `text_hash` is the text's `xxhash64`,
     which tells apart texts with one id or none.
@@ -182,5 +185,5 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: int = 20
     """
     parts = stage(_candidates(docs, rules), "credential-parts")
     reported = _with_partners(parts, reach).where("NOT is_weak OR (size(linked_to) > 0 AND NOT is_covered)")
-    finding = ("kind", "role", "start", "end", "is_weak", "linked_to")
+    finding = ("kind", "role", "match_start", "start", "end", "is_weak", "linked_to")
     return reported.select("doc_id", "scope.text_hash", *finding)

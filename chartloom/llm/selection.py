@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.operators.joins import split_by_keys
 from chartloom.runtime.scratch import stage
 
 
+def tie_breaker(docs: DataFrame) -> Column:
+    """What decides between rows with the same id and text: their other columns, written as JSON."""
+    return F.to_json(F.struct(*(f"`{name}`" for name in docs.drop("text").columns)))
+
+
 def keep_chosen(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents that a deduplication keeps, given its (doc_id, group_size, kept) for every row.
 
-    All columns stay as they are. Rows that repeat an id and text become one. An id that names several
-    texts stays if any of them does, so no text is lost to a clash of ids.
+    All columns stay as they are. Rows that repeat an id and text become one, the first by `tie_breaker`. An
+    id that names several texts stays if any of them does, so no text is lost to a clash of ids.
     """
     by_id = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.max("group_size").alias("company"))
     contested = stage(by_id.where("company > 1"), "contested")
     suspects, others = split_by_keys(docs, contested, ["doc_id"])
     losers = contested.where("NOT kept")
     winners = suspects.join(losers, docs["doc_id"].eqNullSafe(losers["doc_id"]), "left_anti")
-    return others.union(winners.dropDuplicates(["doc_id", "text"]))
+    first = F.min_by(F.struct("*"), tie_breaker(docs)).alias("row")
+    return others.union(winners.groupBy("doc_id", F.sha2("text", 256)).agg(first).select("row.*"))

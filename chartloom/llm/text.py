@@ -24,6 +24,12 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(f"[^{WHITE_SPACE}]+")).cast("long")
 
 
+def first_words(text: Column, count: Column) -> Column:
+    """A text up to the end of its `count`-th word."""
+    pattern = F.format_string(f"^(?:[{WHITE_SPACE}]*+[^{WHITE_SPACE}]++){{%d}}+", count)
+    return F.regexp_substr(text, pattern)
+
+
 def single_spaced(text: Column) -> Column:
     """The words of a text joined by one space."""
     return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]{{2,}}|[{WHITE_SPACE.strip(' ')}]", " "))

@@ -3,7 +3,7 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the tables. Its
 result is written as Parquet and read again, so a lost executor costs a part of one stage at most. All stages
 but the last return the columns of their input, whatever these are. An empty table stays empty throughout,
-and no stage shortens a text.
+and texts of any length are read whole.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from chartloom.llm import settings
 from chartloom.llm.exact_dedup import drop_copies
 from chartloom.llm.language import keep_recognised, learn_languages
 from chartloom.llm.mixing import mixed_documents
-from chartloom.llm.packing import cut_documents, place_pieces, with_checksums
+from chartloom.llm.packing import pack_documents, with_checksums
 from chartloom.llm.simhash import drop_near_copies
 from chartloom.llm.tokenizer import load_tokenizer
 from chartloom.runtime.scratch import stage
@@ -22,7 +22,10 @@ from chartloom.sources.database import Database
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or whose language is a toss-up. A null `lang` is no fault."""
+    """Drop texts that are null, have no letter, or whose language is a toss-up. A null `lang` is no fault.
+
+    A tie between languages is a toss-up, and repeated rows all stay or all go.
+    """
     return keep_recognised(docs, learn_languages(docs.where(~settings.is_held_out())))
 
 
@@ -37,15 +40,19 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each whole document as often as the mix draws it, under its own id. One without words is not drawn."""
+    """Each document as often as the mix draws it, under its own id. One without words is not drawn.
+
+    The last one drawn from a source ends at the word that fills its target. Repeated rows are documents of
+    their own, and a seeded hash of each row, not its size or place, decides the order of drawing.
+    """
     return mixed_documents(docs, settings.RECIPE)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece, with its ids and its place in a sequence. A repeated row is packed again."""
+    """A row per piece, with its ids and its place in a sequence of its shard. Repeats are packed again."""
     tokenizer = load_tokenizer(settings.PACKING_TOKENIZER)
-    pieces = cut_documents(docs, tokenizer, settings.SEQUENCE_TOKENS, settings.END_OF_DOCUMENT_ID)
-    return place_pieces(with_checksums(pieces), settings.SEQUENCE_TOKENS)
+    pieces = pack_documents(docs, tokenizer, settings.SEQUENCE_TOKENS, settings.END_OF_DOCUMENT_ID)
+    return with_checksums(pieces)
 
 
 STAGES = [

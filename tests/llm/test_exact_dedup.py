@@ -47,5 +47,11 @@ def test_an_id_with_two_texts_loses_neither_to_the_other(spark):
     assert {text for text, in tuples(kept, "text")} == {"x", "only here"}
 
 
+def test_of_rows_that_differ_only_in_other_columns_the_same_one_stays_in_any_order(spark):
+    rows = [(1, "x", "fr", "b"), (1, "x", "en", "z"), (1, "x", "en", "c")]
+    for stored in (rows, rows[::-1]):
+        assert tuples(drop_copies(documents(spark, stored))) == [(1, "x", "en", "c")]
+
+
 def test_the_query_matches_its_statement(spark, sample, sample_sql):
     assert_same_rows(queries.exact_duplicates(spark, sample), sample_sql.expected("exact_duplicates"))

@@ -32,7 +32,7 @@ def assert_sound(usage, rows):
         (r[0], len((r[1] or "").encode().split())) for r in rows
     )
     by_source = defaultdict(list)
-    for _, size, source_size, target, taken, source, _ in usage:
+    for _, size, source_size, target, taken, source, *_ in usage:
         by_source[source].append((size, source_size, target, taken))
     groups = [by_source[source] for source in sorted(by_source, key=lambda name: (name is None, name))]
     totals = [sum(size for size, *_ in group) for group in groups]
@@ -41,7 +41,7 @@ def assert_sound(usage, rows):
         sizes, source_sizes, targets, taken = zip(*group, strict=True)
         assert set(source_sizes) == {total} and targets == pytest.approx([wanted] * len(group))
         assert all(0 <= words <= 3 * size for words, size in zip(taken, sizes, strict=True))
-        assert abs(sum(taken) - wanted) <= max(sizes) / 2 + 0.5
+        assert abs(sum(taken) - wanted) <= 0.5 + 1e-6
 
 
 def test_targets_equal_those_of_repeated_resharing():
@@ -63,14 +63,31 @@ def test_the_tree_deals_every_block_once_to_equally_large_shards(shards):
     assert own[:, 0] / own.sum(axis=1) == pytest.approx(5 / 7, abs=0.06)
 
 
-def test_the_sample_corpus_meets_its_targets(spark, sample, sample_sql):
-    rows = tuples(sample_sql.run("SELECT doc_id, text FROM documents"))
-    assert_sound(tuples(queries.source_mix(spark, sample)), rows)
+def test_the_sample_corpus_meets_its_targets_with_the_blocks_that_the_tree_deals(spark, sample, sample_sql):
+    usage = queries.source_mix(spark, sample).collect()
+    assert_sound(usage, tuples(sample_sql.run("SELECT doc_id, text FROM documents")))
+    assert all(row.taken == sum(draw.words for draw in row.draws) for row in usage)
+
+    sources = sorted({row.source for row in usage}, key=lambda name: (name is None, name))
+    blocks, dealt = Counter(), np.zeros((4, len(sources)), np.int64)
+    for row in usage:
+        for draw in row.draws:
+            blocks[draw.shard, sources.index(row.source), draw.block] += draw.words
+    for shard, source_no, _ in blocks:
+        dealt[shard, source_no] += 1
+    assert sum(words != settings.RECIPE.block_words for words in blocks.values()) <= len(sources)
+    assert dealt.tolist() == [shard_quota(dealt.sum(axis=0), 4, no, seed=0)[1].tolist() for no in range(4)]
+
+
+def test_a_source_of_one_long_document_gives_just_the_words_of_its_target(spark):
+    rows = [(1, " " + "\n ".join(map(str, range(30_000))), "en", "long"), (2, "a " * 30_000, "en", "b")]
+    mixed = mixed_documents(documents(spark, rows), Recipe({"long": 1, "b": 2}))
+    assert tuples(mixed.where("doc_id = 1"), "text") == [(" " + "\n ".join(map(str, range(20_000))),)]
 
 
 def test_odd_rows_are_mixed_alike_however_they_are_stored(spark, large_spark):
     rows = odd_rows() + [(100 + no, prose(no, no), "en", "hot") for no in range(60)]
-    usage = tuples(mix_sources(documents(spark, rows), settings.RECIPE).usage())
+    usage = tuples(mix_sources(documents(spark, rows), settings.RECIPE).usage().drop("draws"))
     assert_sound(usage, rows)
 
     docs = with_clashes(documents(large_spark, rows[::-1], partitions=1))

@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 
 from chartloom.llm import queries, settings
-from chartloom.llm.differencing import balance, fill_windows
-from chartloom.llm.packing import assemble_sequences, cut_documents, place_pieces
+from chartloom.llm.differencing import balance, fill_by_cutting, fill_windows
+from chartloom.llm.packing import assemble_sequences, cut_documents, pack_documents, place_pieces
 from chartloom.llm.tokenizer import load_tokenizer
 from tests.llm.corpus import documents, odd_rows, with_clashes
 from tests.llm.test_tokens import library_encoder
@@ -38,6 +38,37 @@ def test_the_window_count_rises_until_nothing_overflows():
         assert all(sum(lengths[no] for no in window) <= 100 for window in windows)
 
 
+@pytest.mark.parametrize(("low", "high"), [(1100, 1100), (1025, 1500), (700, 700), (1950, 2000), (1, 400)])
+def test_items_that_pack_badly_are_cut_until_little_padding_is_left(low, high):
+    chance = random.Random(3)
+    lengths = [chance.randint(low, high) for _ in range(1000)]
+    windows = fill_by_cutting(lengths, 2048)
+    assert all(sum(length for *_, length in window) <= 2048 for window in windows)
+    assert sum(lengths) / (2048 * len(windows)) > 0.975
+
+    covered, parts = [0] * len(lengths), sorted(part for window in windows for part in window)
+    for no, before, length in parts:
+        assert before == covered[no] and length > 0
+        covered[no] += length
+    assert covered == lengths and len(parts) <= len(lengths) * (1 if low == 1 else 3)
+
+
+def test_documents_of_one_awkward_length_fill_their_sequences_and_stay_with_their_file(spark, tmp_path):
+    text = " ".join(["the", "of", "and", "to", "in"] * 11)
+    for shard in (0, 1):
+        rows = documents(spark, [(1000 * shard + no, text) for no in range(200)], partitions=1)
+        with_clashes(rows, ["file", "ids", "offset"]).write.parquet(str(tmp_path), mode="append")
+    tokenizer = load_tokenizer(settings.PACKING_TOKENIZER)
+    placed = pack_documents(spark.read.parquet(str(tmp_path)).coalesce(1), tokenizer, 100, 1)
+
+    ids, shards = defaultdict(list), defaultdict(set)
+    for no, _, piece, sequence in tuples(placed, "doc_id", "start", "ids", "sequence_id"):
+        ids[no] += np.frombuffer(piece, "<u4").tolist()
+        shards[sequence].add(no // 1000)
+    assert list(ids.values()) == [[*library_encoder(settings.PACKING_TOKENIZER)(text), 1]] * 400
+    assert 400 * 56 / (100 * len(shards)) > 0.97 and {len(own) for own in shards.values()} == {1}
+
+
 def test_the_sample_corpus_is_packed_whole_and_tightly(spark, sample, sample_sql):
     encode = library_encoder(settings.PACKING_TOKENIZER)
     texts = tuples(sample_sql.run("SELECT doc_id, text FROM documents"))
@@ -55,9 +86,10 @@ def test_the_sample_corpus_is_packed_whole_and_tightly(spark, sample, sample_sql
     assert covered.total() / (2048 * len(places)) > 0.97
 
 
-def test_odd_documents_can_be_read_back_from_the_padded_sequences(spark):
+@pytest.mark.parametrize("pack", [pack_documents, lambda *given: place_pieces(cut_documents(*given), 100)])
+def test_odd_documents_can_be_read_back_from_the_padded_sequences(spark, pack):
     docs = with_clashes(documents(spark, odd_rows()))
-    placed = place_pieces(cut_documents(docs, load_tokenizer(settings.PACKING_TOKENIZER), 100, 1), 100)
+    placed = pack(docs, load_tokenizer(settings.PACKING_TOKENIZER), 100, 1)
     sequences = {}
     for sequence, filled, lengths, ids in tuples(assemble_sequences(placed, 100, pad_id=7)):
         sequences[sequence] = np.frombuffer(ids, "<u4").tolist()

@@ -8,7 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 from chartloom.llm import queries
-from chartloom.llm.secret_scan import find_secrets
+from chartloom.llm.secret_scan import RULES, SECRET, find_secrets
 from tests.llm.corpus import documents, odd_rows, with_clashes
 from tests.support import tuples
 
@@ -19,13 +19,12 @@ FILLER = "nothing to see here " * 15
 
 def sure_findings(text):
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    matches = [
-        ("assign", 8, [found.span(2) for found in re.finditer(assignment, text, re.I | re.A)]),
-        ("access", 16, [found.span() for found in re.finditer("AKIA[A-Z0-9]+", text)]),
-        ("hex", 32, [found.span() for found in re.finditer("[0-9a-f]+", text)]),
-    ]
+    kinds = [("assign", assignment, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     found = [
-        (kind, start, end) for kind, least, spans in matches for start, end in spans if end - start >= least
+        (kind, *match.span())
+        for kind, pattern, measured_group, least in kinds
+        for match in re.finditer(pattern, text, re.I | re.A if kind == "assign" else 0)
+        if len(match[measured_group]) >= least
     ]
     return sorted(found, key=lambda finding: finding[1])
 
@@ -85,12 +84,38 @@ def test_weak_candidates_need_a_complementary_part_nearby_in_their_scope(spark):
     }
     texts = list(cases)
     found = defaultdict(list)
-    findings = find_secrets(documents(spark, enumerate(texts)))
+    findings = find_secrets(documents(spark, enumerate(texts)), reach=200)
     for no, start, end, kind in tuples(findings, "doc_id", "start", "end", "kind"):
         found[no].append((kind, texts[no][start:end]))
     assert {text: found[no] for no, text in enumerate(texts)} == cases
 
 
+def linked_by_all_pairs(text):
+    scope_ends = [found.end() for found in re.finditer(r"\n(?=\n|\[[^\]\n]+\]\n)", text)]
+    parts = [
+        (rule, *found.span(1), sum(at <= found.end() for at in scope_ends))
+        for rule in RULES
+        for found in re.finditer(rule.pattern, text, re.A)
+        if len(found[1]) >= rule.min_length
+    ]
+    for rule, start, end, scope in parts:
+        apart = (other for other, a, b, own in parts if own == scope and (b <= start or a >= end))
+        roles = sorted({other.role for other in apart if (other.role == SECRET) != (rule.role == SECRET)})
+        is_covered = any(not other.is_weak and a <= start and end <= b for other, a, b, _ in parts)
+        if not rule.is_weak or (roles and not is_covered):
+            yield rule.kind, start, end, roles
+
+
+def test_parts_link_at_any_distance_within_their_scope_as_if_all_pairs_were_compared(spark):
+    chance = random.Random(9)
+    bits = [ACCESS, BARE, "user=tess", "pwd=1234", "host: db.example", "token=not-a-real-one", FILLER * 9]
+    bits += ["db://tess:n0t-real@db.example", "\n\n", f"\n[{'long name ' * 12}]\n"]
+    texts = [" ".join(chance.choices(bits, k=chance.randrange(9))) for _ in range(400)]
+    found = find_secrets(documents(spark, enumerate(texts)))
+    expected = [(no, *finding) for no, text in enumerate(texts) for finding in linked_by_all_pairs(text)]
+    assert tuples(found, "doc_id", "kind", "start", "end", "linked_to") == sorted(expected)
+
+
 def test_long_values_between_the_parts_of_a_credential_do_not_separate_them(spark):
     # These keys and tokens are made up for the test.
     token = "aws_session_token=" + "Zz9/" * 100
@@ -103,7 +128,7 @@ def test_long_values_between_the_parts_of_a_credential_do_not_separate_them(spar
         f"user=tess token={'a' * 5000}{' ' * 190}pwd=1234",
         "\n\n".join(lines),
     ]
-    passwords = find_secrets(documents(spark, enumerate(texts))).where("kind = 'password'")
+    passwords = find_secrets(documents(spark, enumerate(texts)), reach=200).where("kind = 'password'")
     found = {p.doc_id: (texts[p.doc_id][p.start : p.end], p.linked_to) for p in passwords.collect()}
     assert found == {no: (value, ["identifier"]) for no, value in enumerate([BARE, BARE, BARE, "1234"])}
 
