@@ -24,11 +24,19 @@ def is_partial_date(text: str) -> str:
     return rf"({text} RLIKE r'^{_YEAR}(-\d\d){{0,2}}\z' AND try_cast({text} AS date) IS NOT NULL)"
 
 
-def compact_date(text: str) -> str:
-    """The text as a date; null unless it is a real YYYYMMDD."""
-    is_plausible = f"octet_length({text}) = 8 AND {text} >= '0001' AND {ends_in_digit(text)}"
-    dashed = f"concat(left({text}, 4), '-', substr({text}, 5, 2), '-', substr({text}, 7))"
-    return f"CASE WHEN {is_plausible} THEN try_cast({dashed} AS date) END"
+def eight_digits(text: str) -> str:
+    """The text as a number; null unless it is eight digits that start with a year."""
+    is_plausible = f"octet_length({text}) = 8 AND {text} >= '0001' AND {text} < ':' AND {ends_in_digit(text)}"
+    return f"CASE WHEN {is_plausible} THEN try_cast({text} AS int) END"
+
+
+def compact_date(number: str) -> str:
+    """`eight_digits` as a date; null unless they are a real YYYYMMDD. This is faster than parsing a date."""
+    year, month, day = f"int({number} div 10000)", f"int({number} div 100 % 100)", f"{number} % 100"
+    is_leap = f"{year} % 4 = 0 AND ({year} % 100 <> 0 OR {year} % 400 = 0)"
+    days = f"if({month} = 2, 28 + int({is_leap}), 30 + ({month} + {month} div 8) % 2)"
+    is_real = f"{month} >= 1 AND {month} <= 12 AND {day} >= 1 AND {day} <= {days}"
+    return f"CASE WHEN {is_real} THEN make_date({year}, {month}, {day}) END"
 
 
 def instant(text: str) -> str:

@@ -7,6 +7,7 @@ earlier releases stay as they were, so a conversion can be repeated with the voc
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -46,7 +47,7 @@ def load(downloads: Downloads, target: Database) -> DataFrame:
     It also gets a profile of the largest vocabularies. If every download is refused, nothing is published.
     """
     with Draft(target) as draft:
-        parsed = Downloads(downloads.lines, store=draft)
+        parsed = replace(downloads, store=draft)
 
         def finish(table: str) -> None:
             for download_id in parsed.refusals:

@@ -14,6 +14,7 @@ from chartloom.functions.literals import literal
 from chartloom.functions.text import base_name
 from chartloom.operators.frames import conform, union_all, with_exprs, within_range_of
 from chartloom.operators.joins import lookup
+from chartloom.runtime.filesystem import Location
 from chartloom.schemas.landing import LANDING_COLUMNS
 from chartloom.sources.byte_ranges import read_entries
 from chartloom.sources.database import Database, empty_table, table_or_empty
@@ -146,6 +147,12 @@ class _RawDeliveries(Deliveries):
         return self._found.listed.where(f"{_HAS_LINES} OR {_IS_JSON}").select("file_path")
 
 
+def download_files(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the `.csv` files in an unpacked vocabulary download, but for empty ones."""
+    uris = spark.read.text(str(folder), pathGlobFilter="*.csv", recursiveFileLookup=True).inputFiles()
+    return [path for path in map(unquote, uris) if Location(spark, path).size()]
+
+
 def read_download(spark: SparkSession, folder: str, download_id: int) -> DataFrame:
     """The handful of files of an unpacked vocabulary download, in the layout of `vocab_lines`.
 
@@ -154,8 +161,7 @@ def read_download(spark: SparkSession, folder: str, download_id: int) -> DataFra
     """
     line_no = "if(monotonically_increasing_id() = 0 AND _metadata.file_block_start = 0, 1L, 2L)"
     files = [empty_table(spark, "vocab_lines")]
-    for uri in spark.read.text(str(folder), pathGlobFilter="*.csv", recursiveFileLookup=True).inputFiles():
-        path = unquote(uri)
+    for path in download_files(spark, folder):
         lines = spark.read.text(path).selectExpr(f"{line_no} AS line_no", "value AS line_text")
         files.append(with_exprs(lines, file_name=base_name(literal(path))))
     return with_exprs(union_all(files), download_id=f"{int(download_id)}L")

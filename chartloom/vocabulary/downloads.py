@@ -6,18 +6,24 @@ stay text, so that leading zeros survive.
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from chartloom.functions.dates import compact_date
+from chartloom.functions.dates import compact_date, eight_digits
 from chartloom.functions.literals import one_of
 from chartloom.functions.text import first_given, integer
-from chartloom.operators.frames import exprs, literal_table, union_all
+from chartloom.operators.frames import exprs, literal_table, union_all, with_exprs
 from chartloom.runtime.concurrency import run_together
 from chartloom.runtime.filesystem import replacing
 from chartloom.schemas.vocabulary import REQUIRED_TABLES, VOCABULARY_COLUMNS
 from chartloom.sources.database import Database
+from chartloom.sources.deliveries import download_files, read_download
 
 # Every stored row has the download that brought it.
 STORED_COLUMNS = {table: own | {"download_id": "bigint"} for table, own in VOCABULARY_COLUMNS.items()}
@@ -34,13 +40,9 @@ _REPORT_COLUMNS = {
 
 
 def _value(place: int, kind: str) -> str:
-    """A field as its type; null if it is empty or of another type."""
+    """A field as its type, but a date as a number; null if it is empty or of another type."""
     text = f"get(fields, {place})"
-    return {"string": first_given(text), "date": compact_date(text)}.get(kind, integer(text, kind))
-
-
-def _null_fields(table: str) -> str:
-    return " + ".join(f"int({name} IS NULL)" for name in VOCABULARY_COLUMNS[table])
+    return {"string": first_given(text), "date": eight_digits(text)}.get(kind, integer(text, kind))
 
 
 def _parse(lines: DataFrame, table: str) -> DataFrame:
@@ -50,19 +52,22 @@ def _parse(lines: DataFrame, table: str) -> DataFrame:
     """
     columns = VOCABULARY_COLUMNS[table]
     empties = " + ".join(f"int(get(fields, {place}) = '')" for place in range(len(columns)))
-    is_sound = f"n_fields = {len(columns)} AND {_null_fields(table)} = empties"
-    return (
+    nulls = " + ".join(f"int({name} IS NULL)" for name in columns)
+    is_sound = f"n_fields = {len(columns)} AND {nulls} = null_fields"
+    values = (
         lines.where("line_no <> 1 AND line_text <> ''")
-        .selectExpr("*", "split(line_text, '\t', -1) AS fields")
+        .selectExpr("*", r"split(line_text, '\t', -1) AS fields")
         .selectExpr(
             "download_id",
             "line_text",
             "size(fields) AS n_fields",
-            f"{empties} AS empties",
+            f"{empties} AS null_fields",
             *(f"{_value(place, kind)} AS {name}" for place, (name, kind) in enumerate(columns.items())),
         )
-        .selectExpr(*STORED_COLUMNS[table], f"if({is_sound}, NULL, line_text) AS corrupt_record")
     )
+    dates = {name: compact_date(name) for name, kind in columns.items() if kind == "date"}
+    verdict = f"if({is_sound}, NULL, line_text) AS corrupt_record"
+    return with_exprs(values, **dates).selectExpr(*STORED_COLUMNS[table], verdict, "null_fields")
 
 
 def partition_of(download_id: int) -> str:
@@ -70,60 +75,71 @@ def partition_of(download_id: int) -> str:
     return f"download={download_id}"
 
 
+class _Tally(NamedTuple):
+    n_rows: int
+    null_fields: int
+    n_malformed: int
+
+
+class _Parsed(NamedTuple):
+    rows: DataFrame
+    by_download: dict[int, _Tally]
+
+
+@dataclass(frozen=True)
 class Downloads:
-    """Vocabulary downloads, given as their lines in the layout of the landing table `vocab_lines`.
+    """Vocabulary downloads, given as their `lines` in the layout of the landing table `vocab_lines`.
 
-    On first use, each line is parsed and written once, to the tables of `store` or else to scratch space.
-    The driver learns a few counts per file, and nothing else.
+    On first use, each line is parsed, counted and written once, to the tables of `store` or else to scratch
+    space. If the download id and name of all `files` with a line are known, that is the only pass over them.
     """
 
-    def __init__(self, lines: DataFrame, store: Database | None = None):
-        self.lines = lines
-        self._spark = lines.sparkSession
-        self._store = Database.for_output(self._spark, None) if store is None else store
+    lines: DataFrame
+    files: Sequence[tuple[int, str]] | None = None
+    store: Database | None = None
 
-    @cached_property
-    def _files(self) -> list[tuple[int, str, str]]:
-        """The download, table and name of every file that counts."""
-        counts = rf"file_name RLIKE r'^(?i:{'|'.join(VOCABULARY_COLUMNS)})\.csv\z'"
-        files = self.lines.select("download_id", "file_name").where(counts).distinct().collect()
-        return [(download_id, name.removesuffix(".csv").lower(), name) for download_id, name in files]
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str, download_id: int) -> Downloads:
+        files = [(download_id, path.rpartition("/")[2]) for path in download_files(spark, folder)]
+        return cls(read_download(spark, folder, download_id), files)
 
-    def _write(self, table: str, file_names: set[str]) -> DataFrame:
+    def _write(self, table: str, files: Sequence[tuple[int, str]], store: Database) -> _Parsed:
+        own = [(n, name) for n, name in files if re.fullmatch(rf"(?ai:{table})\.csv", name)]
         # Unlike a pattern, a list of names reaches the scan, which then skips the other tables' lines.
-        parsed = _parse(self.lines.where(one_of("file_name", sorted(file_names))), table)
-        if not file_names:
-            return parsed
-        path, split = self._store.path(table), parsed.selectExpr("*", "download_id AS download")
-        replacing(split, ["download"]).parquet(path)
-        return self._spark.read.schema(split.schema).parquet(path)
+        parsed = _parse(self.lines.where(one_of("file_name", sorted({name for _, name in own}))), table)
+        if not own:
+            return _Parsed(parsed, {})
+
+        def tally(n: int) -> str:
+            is_own, is_sound = f"download_id = {n}", f"download_id = {n} AND corrupt_record IS NULL"
+            nulls = f"coalesce(sum(if({is_sound}, null_fields, 0)), 0)"
+            return f"array(count_if({is_sound}), {nulls}, count_if({is_own}) - count_if({is_sound})) AS `{n}`"
+
+        counts = Observation()
+        counted = parsed.observe(counts, *exprs(*map(tally, {n for n, _ in own})))
+        split = counted.drop("null_fields").selectExpr("*", "download_id AS download")
+        replacing(split, ["download"]).parquet(store.path(table))
+        written = store.spark.read.schema(split.schema).parquet(store.path(table))
+        return _Parsed(written, {int(n): _Tally(*found) for n, found in counts.get.items()})
 
     @cached_property
-    def _parsed(self) -> dict[str, DataFrame]:
-        names = {table: set() for table in VOCABULARY_COLUMNS}
-        for _, table, name in self._files:
-            names[table].add(name)
-        tables = run_together(self._spark, (partial(self._write, *files) for files in names.items()))
-        return dict(zip(names, tables, strict=True))
+    def _tables(self) -> dict[str, _Parsed]:
+        spark, files = self.lines.sparkSession, self.files
+        if files is None:
+            is_table = one_of("lower(file_name)", (f"{table}.csv" for table in VOCABULARY_COLUMNS))
+            files = self.lines.select("download_id", "file_name").where(is_table).distinct().collect()
+        store = Database.for_output(spark, None) if self.store is None else self.store
+        writes = (partial(self._write, table, files, store) for table in VOCABULARY_COLUMNS)
+        return dict(zip(VOCABULARY_COLUMNS, run_together(spark, writes), strict=True))
 
     @cached_property
-    def _counts(self) -> dict[int, dict[str, tuple[int, int, int]]]:
-        """Per download and table that has a file: the sound rows, their null fields, and the other lines."""
-        lines = union_all(
-            rows.selectExpr(
-                "download_id",
-                f"'{table}' AS table_name",
-                f"if(corrupt_record IS NULL, {_null_fields(table)}, NULL) AS nulls",
-            )
-            for table, rows in self._parsed.items()
-        )
-        tallies = exprs("count(nulls)", "coalesce(sum(nulls), 0)", "count_if(nulls IS NULL)")
-        counts = {download_id: {} for download_id, *_ in sorted(self._files)}
-        for download_id, table, _ in self._files:
-            counts[download_id][table] = (0, 0, 0)
-        for download_id, table, *found in lines.groupBy("download_id", "table_name").agg(*tallies).collect():
-            counts[download_id][table] = tuple(found)
-        return counts
+    def _counts(self) -> dict[int, dict[str, _Tally]]:
+        """Per download, the tables that it has a file for."""
+        counts = defaultdict(dict)
+        for table, parsed in self._tables.items():
+            for download_id, tally in parsed.by_download.items():
+                counts[download_id][table] = tally
+        return dict(sorted(counts.items()))
 
     @cached_property
     def refusals(self) -> dict[int, str]:
@@ -136,7 +152,7 @@ class Downloads:
         for download_id, tables in self._counts.items():
             if absent := [table for table in REQUIRED_TABLES if table not in tables]:
                 causes[download_id] = f"no file for {', '.join(absent)}"
-            elif damaged := sorted(table for table, (*_, malformed) in tables.items() if malformed):
+            elif damaged := sorted(table for table, tally in tables.items() if tally.n_malformed):
                 causes[download_id] = f"malformed lines in {', '.join(damaged)}"
         return causes
 
@@ -152,7 +168,7 @@ class Downloads:
             for download_id, tables in self._counts.items()
             for table, counts in tables.items()
         )
-        return literal_table(self._spark, rows, _REPORT_COLUMNS)
+        return literal_table(self.lines.sparkSession, rows, _REPORT_COLUMNS)
 
     def offers(self, table: str) -> bool:
         """Whether any accepted download has a row for a table."""
@@ -160,13 +176,13 @@ class Downloads:
 
     def accepted_rows(self, table: str) -> DataFrame:
         """The typed rows that accepted downloads offer for a table, with their `download_id`."""
-        rows = self._parsed[table].select(*STORED_COLUMNS[table])
+        rows = self._tables[table].rows.select(*STORED_COLUMNS[table])
         return rows.where(one_of("download_id", self.accepted_ids))
 
     def malformed_lines(self) -> DataFrame:
         """(download_id, table_name, line_text) for every line that gets its download refused."""
         lines = (
             rows.selectExpr("download_id", f"'{table}' AS table_name", "corrupt_record AS line_text")
-            for table, rows in self._parsed.items()
+            for table, (rows, _) in self._tables.items()
         )
         return union_all(lines).where(f"{one_of('download_id', self.refusals)} AND line_text IS NOT NULL")

@@ -53,7 +53,7 @@ def test_compact_dates_are_exactly_the_days_of_the_calendar(spark):
     cases |= dict.fromkeys(
         ["2025-01-31", "2025013", "202501311", "2025011 ", "+2020101", "202501T1", "2025011T"]
     )
-    assert evaluate(spark, dates.compact_date("text"), cases) == cases
+    assert evaluate(spark, dates.compact_date(dates.eight_digits("text")), cases) == cases
 
 
 def test_instants_compare_with_their_offset_and_every_fraction(spark):
