@@ -90,6 +90,7 @@ _COMMANDS = (
     (commands.check, "--cdm", "--today"),
     (commands.update, "--source --state", f"--vocabulary --start-from --shelves --publish {_RELEASE}"),
     (commands.releases, "--tables", ""),
+    (commands.restore, "--tables --old", ""),
     (commands.compare, "--cdm --old --results", "--new"),
     (commands.trace, "--cdm --table --ids", "--source"),
     (commands.load_vocabulary, "--download --vocabulary", ""),

@@ -20,14 +20,14 @@ from chartloom.plans.cohorts import write_cohorts
 from chartloom.plans.dashboard import run_catalogue, run_dashboard, run_plausibility
 from chartloom.plans.deliveries import land_new_files, reconcile_exports, stage_resources
 from chartloom.plans.incremental import IncrementalCdm
-from chartloom.plans.releases import compare_releases, release_folders, summarise_changes
+from chartloom.plans.releases import compare_releases, release_folders, restore_release, summarise_changes
 from chartloom.quality import tracing
 from chartloom.quality.dashboard import LIFETIME_RECORDS, read_overrides, summarise
 from chartloom.quality.descriptions import DEMANDS
 from chartloom.queries import all_queries
 from chartloom.schemas.settings import SETTING_COLUMNS
 from chartloom.sources.database import Database
-from chartloom.sources.deliveries import Deliveries, read_download
+from chartloom.sources.deliveries import Deliveries
 from chartloom.streaming import derived, landing
 from chartloom.studies import distributions, prediction
 from chartloom.studies.effect import EffectQuestion, MatchedStudy
@@ -107,6 +107,12 @@ def releases(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def restore(spark: SparkSession, args: Namespace) -> bool:
+    """Switch the readers of a CDM or vocabulary back to an earlier release."""
+    restore_release(Database(spark, args.tables), args.old)
+    return releases(spark, args)
+
+
 def compare(spark: SparkSession, args: Namespace) -> bool:
     """Save what became of every resource from one release of a CDM to another, by default the latest."""
     old, new = (Database(spark, args.cdm, release=number) for number in (args.old, args.new))
@@ -130,7 +136,7 @@ def trace(spark: SparkSession, args: Namespace) -> bool:
 def load_vocabulary(spark: SparkSession, args: Namespace) -> bool:
     """Load an unpacked vocabulary download, replacing the stored vocabulary."""
     target = Database(spark, args.vocabulary)
-    report = vocabulary.load(Downloads(read_download(spark, args.download, vocabulary.BASE_DOWNLOAD)), target)
+    report = vocabulary.load(Downloads.from_folder(spark, args.download, vocabulary.BASE_DOWNLOAD), target)
     _show("files", report.drop("download_id").orderBy("table_name"))
     accepted = not report.where("accepted").isEmpty()
     if accepted:
@@ -143,7 +149,7 @@ def merge_vocabulary(spark: SparkSession, args: Namespace) -> bool:
     target = Database(spark, args.vocabulary)
     if args.copy_from:
         vocabulary.copy(Database(spark, args.copy_from), target)
-    merged = vocabulary.merge(Downloads(read_download(spark, args.download, args.download_id)), target)
+    merged = vocabulary.merge(Downloads.from_folder(spark, args.download, args.download_id), target)
     _show("merged", merged.orderBy("table_name"))
     _show("largest vocabularies", largest_vocabularies(target["concept"]))
     return not merged.isEmpty()

@@ -155,6 +155,12 @@ def _write_converted(deliveries: Deliveries, vocabulary: Tables, release: Releas
     return conversion.records
 
 
+def _origin_of(vocabulary: Tables) -> str:
+    if not isinstance(vocabulary, Database):
+        return ""
+    return f", with release {vocabulary.snapshot.number} of the vocabulary {vocabulary.folder}"
+
+
 def publish_release(
     output: Database, vocabulary: Tables, release: Release, write_records: Callable[[Draft], DataFrame]
 ) -> DataFrame:
@@ -170,7 +176,7 @@ def publish_release(
         ]
         resources, _ = run_together(output.spark, writes)
         summary = _write_summary(draft, resources)
-        draft.publish(release.name, outdated=(*STATISTICS_COLUMNS, *FINDING_COLUMNS))
+        draft.publish(release.name + _origin_of(vocabulary), outdated=(*STATISTICS_COLUMNS, *FINDING_COLUMNS))
     return summary
 
 

@@ -9,7 +9,7 @@ from chartloom.derived.events import pooled_events
 from chartloom.operators.frames import exprs, literal_table
 from chartloom.runtime.filesystem import Location
 from chartloom.schemas.cdm import FACT_TABLES
-from chartloom.sources.database import Database, Tables
+from chartloom.sources.database import Database, Draft, Tables
 
 _CHANGE = """CASE
     WHEN old_table IS NULL THEN 'added'
@@ -40,6 +40,12 @@ def release_folders(database: Database) -> DataFrame:
     return literal_table(database.spark, rows, {"release": "int", **texts, "in_use": "boolean"})
 
 
+def restore_release(database: Database, number: int) -> None:
+    """Publish an earlier release again, which undoes all later ones for readers and copies nothing."""
+    with Draft(database, base=number) as draft:
+        draft.publish(f"release {number} restored")
+
+
 def _loaded(cdm: Tables, side: str) -> DataFrame:
     """The place of each resource that a release loaded, with its table, id and, for a fact, its concept."""
     concepts = pooled_events(cdm, FACT_TABLES).select(*_SIDE.values())

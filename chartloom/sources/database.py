@@ -152,20 +152,22 @@ class Draft(Database):
     """The next release of a database while it is written, for use in a `with` block.
 
     It is a new, empty folder that no reader knows of. If the block ends before `publish`, that is removed.
+    The tables that it does not write come from the release `base`, by default the latest.
     """
 
-    def __init__(self, target: Database):
+    def __init__(self, target: Database, base: int | None = None):
         target.move_on()
-        self._target, self._base, self._number = target, target.snapshot, target.snapshot.number + 1
+        self._target, self._number = target, target.snapshot.number + 1
+        self._base = target.snapshot if base is None else target.releases.read(base)
         self._own = OwnFolder(target.spark, target.releases.folder, f"{self._number:06}")
-        self._may_be_published = False
+        self._may_be_in_use = False
         super().__init__(target.spark, self._own.path)
 
     def __enter__(self) -> Draft:
         return self
 
     def __exit__(self, *_: object) -> None:
-        if not self._may_be_published:
+        if not self._may_be_in_use:
             self._own.remove()
 
     def discard(self, name: str, partition: str) -> None:
@@ -183,10 +185,10 @@ class Draft(Database):
         for name in (*self, *outdated):
             tables[name] = [*(tables.get(name, ()) if extend else ()), self._own.name]
         snapshot = Snapshot(self._number, datetime.now(UTC).isoformat(timespec="seconds"), note, tables)
-        self._may_be_published = True
+        self._may_be_in_use = tables != self._base.tables
         try:
             self._target.releases.append(snapshot, self.folder)
         except FileExistsError:
-            self._may_be_published = False
+            self._may_be_in_use = False
             raise
         self._target.move_on(self._number)

@@ -46,6 +46,11 @@ def test_a_reader_keeps_the_release_it_opened_and_other_tables_carry_over(spark,
     with pytest.raises(FileNotFoundError, match="no release 3"):
         Database(spark, tmp_path, release=3)
 
+    assert main(["restore", "--tables", str(tmp_path), "--old", "1"], spark) == 0
+    restored = Database(spark, tmp_path)
+    assert restored.snapshot.number == 3 and contents(restored) == contents(reader)
+    assert tuples(release_folders(restored), "release", "in_use") == [(1, True), (2, False)]
+
 
 def test_of_two_jobs_at_once_one_publishes_and_a_killed_one_leaves_only_an_unread_folder(spark, tmp_path):
     killed = Draft(Database(spark, tmp_path))
