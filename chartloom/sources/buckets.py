@@ -131,21 +131,24 @@ class BucketedTable:
         folders = (self._folder(_Run("changes", batch_id)) for batch_id in batch_ids)
         return self._scan(folders).select(*self._stored, "batch_id")
 
-    def _scan_for(self, wanted: DataFrame, layout: Sequence[Sequence[_Run]]) -> DataFrame:
-        """At least the stored rows with the buckets of `wanted`. For very many, their whole shelves."""
-        buckets = wanted.where(f"{self.keys[0]} IS NOT NULL").selectExpr(self._bucket)
-        few = few_rows(buckets, MOST_EQUALITIES * min(len(layout), _MOST_SCANS))
-        if few is None and len(layout) == 1:
-            return self._scan_runs({0: layout[0]})
+    def _matching(self, only: DataFrame, layout: Sequence[Sequence[_Run]]) -> DataFrame:
+        """All versions of the rows that match `only`. For very many keys, their whole shelves are scanned."""
+        first, *others = (key for key in self.keys if key in only.columns)
+        wanted, shelves = only.selectExpr(self._bucket, first).dropna(), len(layout)
+        few = few_rows(wanted, MOST_EQUALITIES * min(shelves, _MOST_SCANS))
         if few is None:
-            touched = few_rows(buckets.selectExpr(f"bucket * {len(layout)}L div {_BUCKETS}"), len(layout))
-            return self._scan_runs({shelf: layout[shelf] for (shelf,) in touched})
+            of_keys = wanted.selectExpr(f"bucket * {shelves}L div {_BUCKETS}")
+            touched = few_rows(of_keys, shelves) if shelves > 1 else [(0,)]
+            rows = self._scan_runs({shelf: layout[shelf] for (shelf,) in touched})
+            return among(rows, only, [first, *others])
+
         scans = [self._scan([])]
         for some in batched(few, MOST_EQUALITIES):
-            touched = {bucket * len(layout) // _BUCKETS for (bucket,) in some}
+            buckets, keys = zip(*some, strict=True)
+            touched = {bucket * shelves // _BUCKETS for bucket in buckets}
             rows = self._scan_runs({shelf: layout[shelf] for shelf in touched})
-            scans.append(rows.where(equals_any(["bucket"], some)))
-        return union_all(scans)
+            scans.append(rows.where(equals_any(["bucket"], zip(buckets))).where(rows[first].isin(*keys)))
+        return among(union_all(scans), only, [first, *others]) if others else union_all(scans)
 
     def read(self, before: int, only: DataFrame | None = None) -> DataFrame:
         """The rows that are current `before` a batch.
@@ -156,8 +159,7 @@ class BucketedTable:
         if only is None or not any(layout):
             rows = self._scan_runs(dict(enumerate(layout)))
         else:
-            keys = [key for key in self.keys if key in only.columns]
-            rows = among(self._scan_for(only, layout), only, keys)
+            rows = self._matching(only, layout)
         if max(map(len, layout)) > 1:
             rows = self._latest(rows)
         return rows.where("is_removed IS NULL").select(*self.columns)
