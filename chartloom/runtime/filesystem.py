@@ -20,7 +20,8 @@ def replacing(rows: DataFrame, split_by: Sequence[str] = (), keep_others: bool =
 
 def for_lookups(writer: DataFrameWriter) -> DataFrameWriter:
     """Write small row groups and pages, of which a filter on sorted columns then reads only a few."""
-    return writer.option("parquet.block.row.count.limit", 2**16).option("parquet.page.row.count.limit", 2**9)
+    limits = {"block.row.count.limit": 2**16, "page.row.count.limit": 2**9, "dictionary.page.size": 2**14}
+    return writer.options(**{f"parquet.{name}": limit for name, limit in limits.items()})
 
 
 def with_part_names(writer: DataFrameWriter, beginning: str) -> DataFrameWriter:

@@ -83,9 +83,8 @@ class BucketedTable:
         """Write a run, and return the shelves that it has rows of."""
         shelf, share = (f"int(bucket * {n}L div {_BUCKETS})" for n in (shelves, shelves * _WRITERS_PER_SHELF))
         placed = conform(rows, self._stored).selectExpr("*", self._bucket, f"{shelf} AS shelf")
-        if shelves > 1:
-            placed = placed.selectExpr("*", f"{share} AS share").hint("rebalance", "share").drop("share")
-        in_order = placed.sortWithinPartitions("shelf", "bucket", *self.keys[:-1])
+        dealt = placed.selectExpr("*", f"{share} AS share").hint("rebalance", "share").drop("share")
+        in_order = dealt.sortWithinPartitions("shelf", "bucket", *self.keys[:-1])
         for_lookups(replacing(in_order, ["shelf"])).parquet(self._folder(run))
         names = Location(self.spark, self._folder(run)).children()
         return [int(name.removeprefix("shelf=")) for name in names if name.startswith("shelf=")]
