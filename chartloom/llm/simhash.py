@@ -2,7 +2,7 @@
 
 Equal fingerprints are merged first, so copies cost nothing further. The distinct ones meet in buckets by
 their fuzzy keys, where their true distance is checked. A task passes on only as many links as connect what
-it found, never all pairs. No link is missed: a crowded bucket is tiled over tasks, not cut short.
+it found, never all pairs. No link is missed: a crowded bucket is split over tasks, not cut short.
 """
 
 from __future__ import annotations
@@ -73,26 +73,46 @@ def _bucketed(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     return map_batches(fingerprints.select("fingerprint"), expand, "bucket bigint, fingerprint bigint")
 
 
-def _tiled(fingerprints: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
-    """(bucket, fingerprint), where a crowded bucket is cut into blocks and each pair of blocks is a bucket.
+def _stripes(max_distance: int) -> np.ndarray:
+    """Masks of interleaved bits, one more than the distance, so close fingerprints agree on at least one."""
+    step = max_distance + 1
+    return np.array([sum(1 << bit for bit in range(first, 64, step)) for first in range(step)], np.uint64)
 
-    A wrong estimate of a bucket's size changes how evenly tasks are loaded, but not what they find.
-    """
-    rate = min(1.0, _SAMPLED_PER_BLOCK / block_rows)
-    sample = _bucketed(fingerprints.where(ticket("fingerprint") < rate), max_distance)
-    sizes = sample.groupBy("bucket").agg(F.ceil(F.count("*") / (rate * block_rows)).alias("blocks"))
-    crowded = stage(sizes.where("blocks > 2"), "crowded")
+
+def _by_stripes(rows: DataFrame, max_distance: int) -> DataFrame:
+    masks = _stripes(max_distance).view(np.int64)
+    parts = ", ".join(f"xxhash64(bucket, {mask}L, fingerprint & {mask}L)" for mask in masks)
+    buckets = f"if(blocks IS NULL, array(bucket), array({parts}))"
+    return rows.selectExpr(f"explode({buckets}) AS bucket", "fingerprint")
+
+
+def _by_tiles(rows: DataFrame) -> DataFrame:
     own_block = "pmod(hash(fingerprint), blocks)"
     partner = f"({own_block} + step) % blocks"
     tile = f"xxhash64(bucket, least({own_block}, {partner}), greatest({own_block}, {partner}))"
+    paired = rows.selectExpr("*", "explode_outer(sequence(1L, blocks - 1)) AS step")
+    return paired.selectExpr(f"if(blocks IS NULL, bucket, {tile}) AS bucket", "fingerprint")
+
+
+def bounded_buckets(fingerprints: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
+    """(bucket, fingerprint), such that close fingerprints share a bucket and none has many `block_rows`.
+
+    A crowded bucket is parted by each stripe of bits, which takes a fixed number of copies. One that stays
+    crowded is cut into blocks, and each pair of blocks is a bucket. A wrong estimate of a bucket's size
+    changes how evenly tasks are loaded, but not what they find.
+    """
+    rate = min(1.0, _SAMPLED_PER_BLOCK / block_rows)
+    sample = _bucketed(fingerprints.where(ticket("fingerprint") < rate), max_distance)
     # A fingerprint has dozens of keys, so the few tasks that its own size calls for would be too few.
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
-    return (
-        lookup(_bucketed(spread, max_distance), crowded, ["bucket"], keys_like=sample)
-        .selectExpr("*", "explode_outer(sequence(1L, blocks - 1)) AS step")
-        .selectExpr(f"if(blocks IS NULL, bucket, {tile}) AS bucket", "fingerprint")
-    )
+    keyed = _bucketed(fingerprints.select("fingerprint").repartition(tasks, "fingerprint"), max_distance)
+    for split in (partial(_by_stripes, max_distance=max_distance), _by_tiles):
+        sizes = sample.groupBy("bucket").agg(F.ceil(F.count("*") / (rate * block_rows)).alias("blocks"))
+        crowded = stage(sizes.where("blocks > 2"), "crowded")
+        if crowded.isEmpty():
+            break
+        keyed, sample = [split(lookup(rows, crowded, ["bucket"], "left", sample)) for rows in (keyed, sample)]
+    return keyed
 
 
 def _whole_buckets(batches: Batches) -> Iterator[np.ndarray]:
@@ -144,13 +164,8 @@ def _connections(groups: np.ndarray, values: np.ndarray, max_distance: int) -> I
 
 
 def _verify(batches: Batches, max_distance: int) -> Batches:
-    """The links within buckets.
-
-    Of `max_distance` + 1 interleaved stripes of bits, close fingerprints agree on at least one. Comparing
-    only those that do keeps even a full block cheap.
-    """
-    step = max_distance + 1
-    stripes = [np.uint64(sum(1 << bit for bit in range(first, 64, step))) for first in range(step)]
+    """The links within buckets. Comparing only those that agree on a stripe keeps a full block cheap."""
+    stripes = _stripes(max_distance)
     for buckets, fingerprints in _whole_buckets(batches):
         _, bucket, sizes = np.unique(buckets, return_inverse=True, return_counts=True)
         has_company = sizes[bucket] > 1
@@ -168,7 +183,7 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, block_rows: int =
     """(node, other): links that connect just the fingerprints which steps of `max_distance` bits do."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}")
-    keyed = _tiled(distinct, max_distance, block_rows)
+    keyed = bounded_buckets(distinct, max_distance, block_rows)
     # In this total order, a task that is run again picks the same links as before.
     met = keyed.repartition("bucket").sortWithinPartitions("bucket", "fingerprint")
     return map_batches(met, partial(_verify, max_distance=max_distance), LINK_SCHEMA)

@@ -14,7 +14,7 @@ import xxhash
 from chartloom.llm import queries
 from chartloom.llm.components import connected_components
 from chartloom.llm.golay import MAX_DISTANCE, fuzzy_keys, nearby_codewords
-from chartloom.llm.simhash import drop_near_copies, fingerprint, link_fingerprints
+from chartloom.llm.simhash import bounded_buckets, drop_near_copies, fingerprint, link_fingerprints
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 from tests.support import frame, tuples
 
@@ -82,6 +82,14 @@ def test_links_connect_what_brute_force_connects_with_or_without_tiles(spark, bl
     assert tuples(connected_components(links)) == [(node, root) for node, root in roots if node != root]
 
 
+def test_a_crowded_bucket_of_unlike_fingerprints_takes_five_copies_not_one_per_block(spark):
+    crowd = spark.range(4000).selectExpr("shiftleft(xxhash64(id), 46) AS fingerprint")
+    buckets = (bounded_buckets(crowd, 4, rows).groupBy("bucket").count() for rows in (4000, 400))
+    whole, parted = (sizes.toArrow()["count"].to_numpy() for sizes in buckets)
+    assert whole.max() == 4000 and parted.max() < 1300
+    assert parted.sum() <= whole.sum() + 4 * whole[whole > 400].sum()
+
+
 def test_components_of_long_paths_and_a_hub(large_spark):
     path = random.Random(1).sample(range(400), 400)
     links = [*pairwise(path), *pairwise(range(500, 700)), *((9000, no) for no in range(1000, 1500)), (5, 5)]
