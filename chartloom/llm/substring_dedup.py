@@ -22,7 +22,7 @@ from chartloom.llm.count_min import SketchShape, estimate_repeats
 from chartloom.llm.hashing import scramble, word_hashes
 from chartloom.llm.text import word_bounds
 from chartloom.operators.frames import exprs, with_exprs
-from chartloom.operators.joins import lookup, split_by_keys
+from chartloom.operators.joins import split_by_keys
 from chartloom.runtime.scratch import stage
 
 # A document is known by its id, and by its text as well in case that id is repeated or null.
@@ -81,57 +81,70 @@ def _suspects(texts: DataFrame, windows: Windows) -> DataFrame:
     return stage(estimate_repeats(keys, windows.sketch).distinct(), "suspects")
 
 
-def _group_locally(suspects: pa.RecordBatch, windows: Windows) -> pa.Table:
-    """The suspect windows of some documents, but for those that an earlier one of these already has.
-
-    Those are settled, and come as one row per document, whose `later` lists their starts. So a passage that
-    a third of the corpus shares is shuffled once per batch.
-    """
-    names = zip(*(suspects[name].to_pylist() for name in _DOCUMENT), strict=True)
-    suspects = suspects.take(list({name: row for row, name in enumerate(names)}.values()))
+def _list_windows(suspects: pa.RecordBatch, windows: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the first word and the digest of every window that the sketch takes for repeated."""
     starts, digests = [], []
     for words, flags in zip(_word_lists(suspects["text"]), suspects["is_repeated"], strict=True):
         _, anchor = np.unique(windows.sketch_keys(words), return_inverse=True)
         starts.append(np.flatnonzero(flags.values.to_numpy(zero_copy_only=False)[anchor]))
         digests.append(windows.digests(words, starts[-1]))
-
     owner = np.repeat(np.arange(len(starts)), list(map(len, starts)))
-    start, rank = np.concatenate(starts).astype(np.int32), suspects["rank"].to_numpy()[owner]
-    digest = np.frombuffer(b"".join(digests), "V16")
-    _, group = np.unique(digest, return_inverse=True)
+    return owner, np.concatenate(starts).astype(np.int32), np.frombuffer(b"".join(digests), "V16")
+
+
+def _lists(values: np.ndarray, belongs_to: np.ndarray, heads: np.ndarray) -> pa.Array:
+    """For each of the rising `heads`, the values that belong to it, or null if there are none."""
+    order = np.argsort(belongs_to, kind="stable")
+    bounds = np.append(np.searchsorted(belongs_to[order], heads), len(order))
+    return pa.ListArray.from_arrays(bounds, values[order], mask=pa.array(np.diff(bounds) == 0))
+
+
+def _group_locally(suspects: pa.RecordBatch, windows: Windows) -> pa.Table:
+    """The distinct suspect windows of some documents, each with its earliest one, its `start` and `more`.
+
+    The windows of the later documents are settled, and come as one row per document that has only `more`
+    starts. So a passage that a third of the corpus shares, or repeats, is shuffled once per batch.
+    """
+    names = zip(*(suspects[name].to_pylist() for name in _DOCUMENT), strict=True)
+    suspects = suspects.take(list({name: row for row, name in enumerate(names)}.values()))
+    owner, start, digest = _list_windows(suspects, windows)
+    as_bytes = pa.Array.from_buffers(pa.binary(digest.itemsize), len(digest), [None, pa.py_buffer(digest)])
+    rank, group = suspects["rank"].to_numpy()[owner], as_bytes.dictionary_encode().indices.to_numpy()
     earliest = np.full(len(digest), np.iinfo(np.int64).max)
     np.minimum.at(earliest, group, rank)
     is_later = rank > earliest[group]
 
     names = {name: suspects[name] for name in _DOCUMENT}
-    high, low = digest[~is_later].view(np.int64).reshape(-1, 2).T
-    owners = {name: column.take(owner[~is_later]) for name, column in names.items()}
-    bounds = np.searchsorted(owner[is_later], range(len(starts) + 1))
-    later = pa.ListArray.from_arrays(bounds, start[is_later])
-    undecided = pa.table({**owners, "high": high, "low": low, "start": start[~is_later]})
-    settled = pa.table({**names, "high": names["rank"], "low": names["text_hash"], "later": later})
-    return pa.concat_tables([undecided, settled.filter(np.diff(bounds) > 0)], promote_options="default")
+    later = _lists(start[is_later], owner[is_later], np.arange(len(suspects)))
+    settled = pa.table({**names, "high": names["rank"], "low": names["text_hash"], "more": later}).drop_null()
 
+    owner, start, digest, group = (values[~is_later] for values in (owner, start, digest, group))
+    _, firsts, kind = np.unique(owner * len(is_later) + group, return_index=True, return_inverse=True)
+    heads, is_repeat = np.sort(firsts), firsts[kind] != np.arange(len(kind))
+    high, low = digest[heads].view(np.int64).reshape(-1, 2).T
+    owners = {name: column.take(owner[heads]) for name, column in names.items()}
+    repeats = _lists(start[is_repeat], firsts[kind[is_repeat]], heads)
+    undecided = pa.table({**owners, "high": high, "low": low, "start": start[heads], "more": repeats})
+    return pa.concat_tables([undecided, settled], promote_options="default")
 
-def _repeated_spans(texts: DataFrame, windows: Windows) -> DataFrame:
+
+def _repeated_spans(suspects: DataFrame, windows: Windows) -> DataFrame:
     """(rank, text_hash, spans) for the documents that lose words: sorted, disjoint ranges of words."""
-    suspects = _suspects(texts, windows)
-    likely, _ = split_by_keys(texts, suspects, ["rank"])
 
     def list_windows(batches: Batches) -> Batches:
         for some in (batch[part] for batch in batches for part in text_slices(batch["text"])):
             yield from _group_locally(some, windows).to_batches()
 
-    schema = f"{_DOCUMENT_SCHEMA}, high bigint, low bigint, start int, later array<int>"
+    schema = f"{_DOCUMENT_SCHEMA}, high bigint, low bigint, start int, more array<int>"
     opens = f"filter(starts, (start, i) -> coalesce(start - get(starts, i - 1) > {windows.words}, true))"
     closes = f"filter(starts, (start, i) -> coalesce(get(starts, i + 1) - start > {windows.words}, true))"
     spans = f"zip_with({opens}, {closes}, (a, b) -> struct(a AS start, b + {windows.words} AS stop))"
     return (
-        map_batches(lookup(likely, suspects, list(_DOCUMENT), "inner"), list_windows, schema)
+        map_batches(suspects, list_windows, schema)
         .selectExpr("*", "min(rank) OVER (PARTITION BY high, low) AS earliest")
-        .where("later IS NOT NULL OR rank > earliest")
+        .where("start IS NULL OR rank > earliest")
         .groupBy(*_DOCUMENT)
-        .agg(*exprs("sort_array(concat(collect_set(start), flatten(collect_set(later)))) AS starts"))
+        .agg(*exprs("sort_array(concat(collect_set(start), flatten(collect_set(more)))) AS starts"))
         .selectExpr(*_DOCUMENT, f"{spans} AS spans")
     )
 
@@ -163,11 +176,14 @@ def remove_repeats(docs: DataFrame, windows: Windows = Windows()) -> DataFrame:
     others = ", ".join(f"`{name}`" for name in docs.drop("text").columns)
     names = (f"{value} AS {name}" for name, value in _DOCUMENT.items())
     named = docs.selectExpr(*names, "text", f"struct({others}) AS own")
-    spans = stage(_repeated_spans(named.drop("own"), windows), "spans")
-
-    likely, clean = split_by_keys(named, spans, ["rank"])
-    cut = batch_udf(docs.sparkSession, "binary")(_cut)
-    shortened = lookup(likely, spans, list(_DOCUMENT)).withColumn("text", cut("text", "spans").cast("string"))
+    suspects = _suspects(named.drop("own"), windows)
+
+    # Only suspect texts are shuffled, once for both joins. Being sorted, they form the same batches if a task
+    # runs again.
+    likely, clean = split_by_keys(named, suspects, ["rank"])
+    spans = _repeated_spans(likely.join(suspects.hint("merge"), list(_DOCUMENT)), windows)
+    cut = batch_udf(docs.sparkSession, "binary")(_cut)("text", "spans").cast("string")
+    shortened = likely.join(spans.hint("merge"), list(_DOCUMENT), "left").withColumn("text", cut)
     rows = shortened.unionByName(with_exprs(clean, spans=f"CAST(NULL AS {_SPANS})"))
     kept = ("text" if name == "text" else f"own.`{name}`" for name in docs.drop("removed_spans").columns)
     return rows.selectExpr(*kept, "coalesce(spans, array()) AS removed_spans")
