@@ -40,6 +40,8 @@ _GROUPS = {
 _VARIANCE = "(try_divide(1, matched_target_cases) + try_divide(1, matched_comparator_cases))"
 
 _FOLDS = 4
+# Partners of the same sex and about the same age are sought first.
+_ALIKE = ("struct(female, age div 10)", "struct(female, age div 30)")
 # Even where one arm is all but empty, nobody's score is 0 or 1.
 _MOST_LOG_ODDS = 15
 
@@ -209,7 +211,7 @@ class MatchedStudy:
         folds = [partial(self._scores_of, self.features, fold) for fold in range(_FOLDS)]
         steady = f"round(greatest(-{_MOST_LOG_ODDS}, least({_MOST_LOG_ODDS}, log_odds)), 4)"
         scored = with_exprs(union_all(run_together(self._spark, folds)).drop("risk"), log_odds=steady)
-        return stage(match_on_score(stage(scored, "scored"), self.question.caliper), "matched")
+        return stage(match_on_score(stage(scored, "scored"), self.question.caliper, _ALIKE), "matched")
 
     def members(self) -> DataFrame:
         """The study population as a cohort, with each one's arm, main covariates, score and partner."""

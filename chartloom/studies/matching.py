@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from chartloom.functions.literals import literal
@@ -37,17 +39,21 @@ def _pair_off(people: DataFrame, pool: str, order: str, width: float) -> DataFra
     return stage(pairs.selectExpr("stack(2, a, b, b, a) AS (person_id, partner_id)"), "pairs")
 
 
-def match_on_score(people: DataFrame, caliper: float) -> DataFrame:
+def match_on_score(people: DataFrame, caliper: float, alike: Sequence[str] = ()) -> DataFrame:
     """Add `partner_id` and `is_matched` to people with `treated` and `log_odds`.
 
     Partners are at most `caliper` standard deviations apart, and no two who are left over could be partners.
     The scale is cut into strata of that width. In each, people are paired in an order that is repeatable but
     unrelated to anything about them, which leaves people of one arm only. Those are then paired across every
     other border, and then across the rest, working outwards from the border until the next two are too far.
+
+    Before that, each SQL expression in `alike` pairs the people of a stratum who agree on it. In a small
+    study that balances the most important covariates better than the score alone does.
     """
     width = caliper * (people.selectExpr("stddev_samp(log_odds)").first()[0] or 0.0)
     waiting = people.selectExpr("*", f"floor(log_odds / {literal(width or 1.0)}) AS stratum")
-    passes = [("stratum", "xxhash64(person_id)")]
+    pools = [*(f"xxhash64(stratum, {trait})" for trait in alike), "stratum"]
+    passes = [(pool, "xxhash64(person_id)") for pool in pools]
     for shift in (0, 1):
         is_above = f"pmod(stratum + {shift}, 2) = 1"
         passes.append((f"shiftright(stratum + {shift}, 1)", f"if({is_above}, log_odds, -log_odds)"))
