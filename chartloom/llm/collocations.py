@@ -11,19 +11,24 @@ Bands grow in number with the corpus, while the local support and the candidates
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, GroupedData
 
 from chartloom.llm import phrase_shards
 from chartloom.llm.batches import Batches, gathered, map_batches, text_slices
+from chartloom.llm.hashing import WordSieve
 from chartloom.llm.phrase_shards import Lines
 from chartloom.operators.frames import exprs
 from chartloom.operators.joins import lookup
+from chartloom.operators.numbering import number_rows
 from chartloom.operators.sizes import is_plain_scan
 from chartloom.runtime.scratch import stage
 
@@ -34,9 +39,12 @@ _LEAST_SHARDS = 2
 _CROWDED_SHARDS = 24
 # About what a word and its space take, from which the number of bands is estimated.
 _BYTES_PER_WORD = 6
-_TALLIES_HELD = 500_000
+_TALLIES_HELD = 1_000_000
+_TASKS_PER_BAND = 3
+# Tasks start dealing a prime number of turns apart, which loads a few shards as evenly as a great many.
+_TURNS_APART = 10_007
 
-_SHARD = ("lang", "band", "shard")
+_SHARD = ("task", "lang", "band", "shard")
 
 
 @dataclass(frozen=True)
@@ -73,7 +81,7 @@ def _census(texts: DataFrame, bands: int) -> DataFrame:
 
     def tallies(batches: Batches) -> Batches:
         for lang, pieces in _pieces(batches):
-            used, stubs = np.unique(pieces.stubs(2, bands)[2], return_counts=True)
+            used, stubs = np.unique(pieces.pairs(bands)[1], return_counts=True)
             words = pieces.vocabulary
             yield pa.record_batch(
                 {
@@ -93,52 +101,58 @@ def _census(texts: DataFrame, bands: int) -> DataFrame:
     return partial.groupBy("lang", "word", "band").agg(*exprs("sum(count_sum) AS count"))
 
 
-def _shards(texts: DataFrame, band_sizes: DataFrame, bands: int, mining: Mining) -> DataFrame:
-    """Texts of `stubs`, dealt to the `shards` of their band, which has `band_stubs` in all."""
+def _chunks(texts: DataFrame, frequent: WordSieve, bands: int, max_words: int) -> DataFrame:
+    """`Lines.stubs_by_band` for every slice of texts, with its `turn` among the shards of each band."""
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
-    def chunks(batches: Batches) -> Batches:
+    def cut(batches: Batches) -> Batches:
+        turns = defaultdict(lambda: itertools.count(TaskContext.get().partitionId() * _TURNS_APART))
         for lang, pieces in _pieces(batches):
-            used, stubs = pieces.stubs_by_band(mining.max_words, bands)
-            yield pa.record_batch({"lang": pa.repeat(lang, len(used)), "band": used, "stubs": stubs})
+            by_band = pieces.stubs_by_band(max_words, bands, shared.value)
+            langs, turn = (pa.repeat(own, len(by_band["band"])) for own in (lang, next(turns[lang])))
+            yield pa.record_batch({"lang": langs, "turn": turn, **by_band})
 
-    chunked = map_batches(texts, chunks, "lang string, band bigint, stubs binary")
-    sized = lookup(chunked, band_sizes, ["lang", "band"], "inner", keys_like=_each_shard(band_sizes))
-    tasks = max(bands * 2, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return sized.selectExpr("*", "pmod(xxhash64(stubs), shards) AS shard").repartition(tasks, *_SHARD)
+    return map_batches(texts, cut, "lang string, turn bigint, band bigint, pairs bigint, stubs binary")
 
 
 def _each_shard(of_bands: DataFrame) -> DataFrame:
     return of_bands.selectExpr("*", "explode(sequence(0L, shards - 1)) AS shard")
 
 
+def _by_shard(rows: DataFrame, bands: int) -> GroupedData:
+    """Shards are dealt out in turn, since hashing a few of them would load the tasks unevenly."""
+    tasks = max(bands * _TASKS_PER_BAND, rows.sparkSession.sparkContext.defaultParallelism)
+    dealt = rows.selectExpr("*", f"int(pmod(hash(lang) + band + shard * {bands}, {tasks})) AS task")
+    return dealt.repartitionById(tasks, "task").groupBy(*_SHARD)
+
+
 def _labelled(found: pa.Table, shard: pa.Table, *names: str) -> pa.Table:
     for name in names:
         found = found.append_column(name, pa.repeat(shard[name][0], len(found)))
     return found
 
 
-def _candidates(shards: DataFrame, mining: Mining) -> DataFrame:
+def _candidates(shards: GroupedData, mining: Mining) -> DataFrame:
     """The distinct phrases that are frequent in any shard, with their `lang`, `band` and its `shards`."""
 
     def mine(shard: pa.Table) -> pa.Table:
         is_crowded = shard["shards"][0].as_py() >= _CROWDED_SHARDS
         stubs = Lines.parse(b"" if is_crowded else b"\n".join(shard["stubs"].to_pylist()))
-        support = mining.local_support(len(stubs.starts), shard["band_stubs"][0].as_py())
+        support = mining.local_support(sum(shard["pairs"].to_pylist()), shard["band_stubs"][0].as_py())
         return _labelled(phrase_shards.mine(stubs, support).drop("count"), shard, "lang", "band", "shards")
 
     schema = "phrase binary, lang string, band bigint, shards bigint"
-    return shards.groupBy(*_SHARD).applyInArrow(mine, schema).distinct()
+    return shards.applyInArrow(mine, schema).distinct()
 
 
-def _exact_counts(shards: DataFrame, candidates: DataFrame) -> DataFrame:
+def _exact_counts(shards: GroupedData, candidates: GroupedData) -> DataFrame:
     def count(shard: pa.Table, wanted: pa.Table) -> pa.Table:
         stubs = shard["stubs"].to_pylist()
         if stubs and shard["shards"][0].as_py() >= _CROWDED_SHARDS:
             return _labelled(phrase_shards.mine(Lines.parse(b"\n".join(stubs)), 1), shard, "lang")
         return _labelled(phrase_shards.count(stubs, wanted["phrase"].to_pylist()), shard or wanted, "lang")
 
-    both = shards.groupBy(*_SHARD).cogroup(_each_shard(candidates).groupBy(*_SHARD))
-    counted = both.applyInArrow(count, "phrase binary, count bigint, lang string")
+    counted = shards.cogroup(candidates).applyInArrow(count, "phrase binary, count bigint, lang string")
     return counted.groupBy("lang", "phrase").agg(*exprs("sum(count) AS count"))
 
 
@@ -165,9 +179,12 @@ def frequent_phrases(docs: DataFrame, mining: Mining = Mining()) -> DataFrame:
     n_shards = f"greatest({_LEAST_SHARDS}, ceil(count / {mining.shard_stubs})) AS shards"
     band_sizes = census.where("band IS NOT NULL").selectExpr("lang", "band", "count AS band_stubs", n_shards)
 
-    shards = _shards(texts, stage(band_sizes, "bands"), bands, mining)
-    phrases = _exact_counts(shards, _candidates(shards, mining)).where(is_listed)
-    everything = phrases.union(of_words.where("phrase IS NOT NULL")).union(totals)
+    frequent_words = of_words.where("phrase IS NOT NULL")
+    chunks = _chunks(texts, WordSieve.of(frequent_words.select("phrase")), bands, mining.max_words)
+    sized = lookup(chunks, stage(band_sizes, "bands"), ["lang", "band"], "inner", _each_shard(band_sizes))
+    shards = _by_shard(sized.selectExpr("*", "turn % shards AS shard"), bands)
+    candidates = _by_shard(_each_shard(_candidates(shards, mining)), bands)
+    everything = _exact_counts(shards, candidates).where(is_listed).union(frequent_words).union(totals)
     return stage(everything.selectExpr("lang", "string(phrase) AS phrase", "count"), "phrases")
 
 
@@ -212,10 +229,9 @@ def score_collocations(frequent: DataFrame, absorb_percent: int = 100) -> DataFr
 def strongest(collocations: DataFrame, k: int) -> DataFrame:
     """Each language's first `k` by falling score, falling count and the phrase's bytes, with their `rank`.
 
-    They are picked within lots first, so that no task has to sort a whole language.
+    Places come from one distributed sort, so that no task has to order a whole language.
     """
-    lots = int(collocations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    for group in (f"lang, pmod(hash(phrase), {lots})", "lang"):
-        rank = f"row_number() OVER (PARTITION BY {group} ORDER BY score DESC, count DESC, phrase) AS rank"
-        collocations = collocations.drop("rank").selectExpr("*", rank).where(f"rank <= {int(k)}")
-    return collocations
+    lined_up = number_rows(stage(collocations, "scored"), "position", ["lang", "-score", "-count", "phrase"])
+    earlier = lined_up.groupBy("lang").agg(*exprs("min(position) - 1 AS earlier"))
+    ranked = lookup(lined_up, earlier, ["lang"], "inner")
+    return ranked.selectExpr(*collocations.columns, "position - earlier AS rank").where(f"rank <= {int(k)}")

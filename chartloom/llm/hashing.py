@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
+from pyspark.sql import DataFrame
+from xxhash import xxh64_intdigest
+
+from chartloom.operators.frames import exprs
 
 # The shifts and multipliers of the SplitMix64 finaliser.
 _STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
+_SPARK_SEED = 42
+_MOST_SIEVE_CELLS = 2**21
 
 
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    """What Spark's `xxhash64` gives for each word."""
+    return np.fromiter(map(xxh64_intdigest, words, repeat(_SPARK_SEED)), np.uint64, len(words))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -20,3 +28,22 @@ def scramble(values: np.ndarray) -> np.ndarray:
     for shift, multiplier in _STEPS:
         values = (values ^ (values >> np.uint64(shift))) * np.uint64(multiplier)
     return values
+
+
+@dataclass(frozen=True)
+class WordSieve:
+    """A bitmap of at most 16 MB that lets some words pass, and the more others the more those are."""
+
+    cells: np.ndarray
+
+    @classmethod
+    def of(cls, words: DataFrame) -> WordSieve:
+        cells = np.zeros(min(2 ** words.count().bit_length(), _MOST_SIEVE_CELLS), np.int64)
+        hashed = words.toDF("word").selectExpr("xxhash64(word) AS hash")
+        by_cell = hashed.groupBy(*exprs(f"shiftright(hash, 6) & {len(cells) - 1} AS cell"))
+        filled = by_cell.agg(*exprs("bit_or(shiftleft(1L, int(hash & 63))) AS bits")).toArrow()
+        cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+        return cls(cells.view(np.uint64))
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        return self.cells[(hashes >> 6) % len(self.cells)] >> (hashes & 63) & 1 == 1

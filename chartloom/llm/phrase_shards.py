@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from chartloom.llm.hashing import scramble, word_hashes
+from chartloom.llm.hashing import WordSieve, scramble, word_hashes
 from chartloom.llm.text import word_bounds
 
 # No phrase reaches across any of these.
@@ -52,13 +53,15 @@ class Lines:
         """The pieces of documents, with A to Z in lower case."""
         return cls.parse(b"\n".join(texts).translate(_ONE_PIECE_PER_LINE))
 
-    def stubs(self, max_words: int, bands: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The start, length and band of each stub of two or more words. Its first two decide the band."""
-        room = np.repeat(self.starts + self.lengths, self.lengths) - np.arange(len(self.ids))
-        starts = np.flatnonzero(room >= 2)
-        hashes = word_hashes(self.vocabulary.to_pylist())
-        band = (scramble(hashes)[self.ids[starts]] + hashes[self.ids[starts + 1]]) % np.uint64(bands)
-        return starts, np.minimum(room[starts], max_words), band.astype(np.int64)
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return word_hashes(self.vocabulary.to_pylist())
+
+    def pairs(self, bands: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words that another follows on their line, and the band that these two decide."""
+        starts = np.delete(np.arange(len(self.ids)), self.starts + self.lengths - 1)
+        mixed = scramble(self.hashes)[self.ids[starts]] + self.hashes[self.ids[starts + 1]]
+        return starts, ((mixed >> 32) * bands >> 32).astype(np.int64)
 
     def spell(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
         """Runs of words, each joined by single spaces."""
@@ -66,14 +69,23 @@ class Lines:
         places = np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
         return pc.binary_join(pa.ListArray.from_arrays(bounds, self.vocabulary.take(self.ids[places])), b" ")
 
-    def stubs_by_band(self, max_words: int, bands: int) -> tuple[np.ndarray, pa.Array]:
-        """The bands in use and a text of stubs for each. Like stubs are neighbours, so they compress well."""
-        starts, lengths, band = self.stubs(max_words, bands)
-        order = np.argsort(band * len(self.vocabulary) + self.ids[starts])
-        firsts = np.flatnonzero(np.diff(band[order], prepend=-1))
-        stubs = self.spell(starts[order], lengths[order])
-        lines = pa.ListArray.from_arrays(np.append(firsts, len(order)), stubs)
-        return band[order[firsts]], pc.binary_join(lines, b"\n")
+    def stubs_by_band(self, max_words: int, bands: int, frequent: WordSieve) -> dict[str, pa.Array]:
+        """Each `band` with the number of its `pairs`, and a text of the `stubs` that they begin.
+
+        Stubs stop short of a word that is not frequent, and one of a single word is left out. Like stubs are
+        neighbours, so that they compress well.
+        """
+        starts, band = self.pairs(bands)
+        used, pairs = np.unique(band, return_counts=True)
+        line_ends = np.repeat(self.starts + self.lengths, self.lengths)
+        ends = np.where(frequent.passes(self.hashes)[self.ids], line_ends, np.arange(len(self.ids)))
+        lengths = np.minimum(np.minimum.accumulate(ends[::-1])[::-1][starts] - starts, max_words)
+
+        kept = np.flatnonzero(lengths >= 2)
+        kept = kept[np.argsort(band[kept] * len(self.vocabulary) + self.ids[starts[kept]])]
+        bounds = np.append(np.searchsorted(band[kept], used), len(kept))
+        lines = pa.ListArray.from_arrays(bounds, self.spell(starts[kept], lengths[kept]))
+        return {"band": pa.array(used), "pairs": pa.array(pairs), "stubs": pc.binary_join(lines, b"\n")}
 
     def beginnings(
         self, is_wanted: Callable[[np.ndarray, np.ndarray], np.ndarray]
