@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, GroupedData
 from chartloom.llm import phrase_shards
 from chartloom.llm.batches import Batches, gathered, map_batches, text_slices
 from chartloom.llm.hashing import WordSieve
-from chartloom.llm.phrase_shards import Lines
+from chartloom.llm.phrase_shards import Lines, unpack
 from chartloom.operators.frames import exprs
 from chartloom.operators.joins import lookup
 from chartloom.operators.numbering import number_rows
@@ -112,7 +112,8 @@ def _chunks(texts: DataFrame, frequent: WordSieve, bands: int, max_words: int) -
             langs, turn = (pa.repeat(own, len(by_band["band"])) for own in (lang, next(turns[lang])))
             yield pa.record_batch({"lang": langs, "turn": turn, **by_band})
 
-    return map_batches(texts, cut, "lang string, turn bigint, band bigint, pairs bigint, stubs binary")
+    schema = "lang string, turn bigint, band bigint, pairs bigint, stubs binary, text_bytes int"
+    return map_batches(texts, cut, schema)
 
 
 def _each_shard(of_bands: DataFrame) -> DataFrame:
@@ -137,7 +138,7 @@ def _candidates(shards: GroupedData, mining: Mining) -> DataFrame:
 
     def mine(shard: pa.Table) -> pa.Table:
         is_crowded = shard["shards"][0].as_py() >= _CROWDED_SHARDS
-        stubs = Lines.parse(b"" if is_crowded else b"\n".join(shard["stubs"].to_pylist()))
+        stubs = Lines.parse(b"" if is_crowded else b"\n".join(unpack(shard)))
         support = mining.local_support(sum(shard["pairs"].to_pylist()), shard["band_stubs"][0].as_py())
         return _labelled(phrase_shards.mine(stubs, support).drop("count"), shard, "lang", "band", "shards")
 
@@ -147,7 +148,7 @@ def _candidates(shards: GroupedData, mining: Mining) -> DataFrame:
 
 def _exact_counts(shards: GroupedData, candidates: GroupedData) -> DataFrame:
     def count(shard: pa.Table, wanted: pa.Table) -> pa.Table:
-        stubs = shard["stubs"].to_pylist()
+        stubs = unpack(shard)
         if stubs and shard["shards"][0].as_py() >= _CROWDED_SHARDS:
             return _labelled(phrase_shards.mine(Lines.parse(b"\n".join(stubs)), 1), shard, "lang")
         return _labelled(phrase_shards.count(stubs, wanted["phrase"].to_pylist()), shard or wanted, "lang")

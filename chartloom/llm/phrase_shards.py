@@ -6,7 +6,7 @@ piece, as many as the longest phrase has. Each occurrence of a phrase is thus th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from string import ascii_lowercase, ascii_uppercase
@@ -24,9 +24,21 @@ PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 _ONE_PIECE_PER_LINE = bytes.maketrans(
     (ascii_uppercase + PIECE_ENDS).encode(), (ascii_lowercase + "\n" * len(PIECE_ENDS)).encode()
 )
+# Stubs overlap, and Zstandard makes more of that than a shuffle's own compression, except in short texts.
+_CODEC, _LEAST_COMPRESSED = "zstd", 512
 _COUNTS = pa.schema({"phrase": pa.binary(), "count": pa.int64()})
 
 
+def _pack(text: bytes) -> bytes:
+    return text if len(text) < _LEAST_COMPRESSED else pa.compress(text, _CODEC, asbytes=True)
+
+
+def unpack(shard: pa.Table) -> list[bytes]:
+    """The texts of stubs in rows of `Lines.stubs_by_band`."""
+    rows = zip(shard["stubs"].to_pylist(), shard["text_bytes"].to_pylist(), strict=True)
+    return [own if n < _LEAST_COMPRESSED else pa.decompress(own, n, _CODEC, asbytes=True) for own, n in rows]
+
+
 @dataclass(frozen=True)
 class Lines:
     """Lines of words: the `ids` of all words in the `vocabulary`, and where each line `starts` among them."""
@@ -69,8 +81,8 @@ class Lines:
         places = np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
         return pc.binary_join(pa.ListArray.from_arrays(bounds, self.vocabulary.take(self.ids[places])), b" ")
 
-    def stubs_by_band(self, max_words: int, bands: int, frequent: WordSieve) -> dict[str, pa.Array]:
-        """Each `band` with the number of its `pairs`, and a text of the `stubs` that they begin.
+    def stubs_by_band(self, max_words: int, bands: int, frequent: WordSieve) -> dict[str, Sequence]:
+        """Each `band` with the number of its `pairs`, and the `stubs` that they begin, for `unpack`.
 
         Stubs stop short of a word that is not frequent, and one of a single word is left out. Like stubs are
         neighbours, so that they compress well.
@@ -85,7 +97,9 @@ class Lines:
         kept = kept[np.argsort(band[kept] * len(self.vocabulary) + self.ids[starts[kept]])]
         bounds = np.append(np.searchsorted(band[kept], used), len(kept))
         lines = pa.ListArray.from_arrays(bounds, self.spell(starts[kept], lengths[kept]))
-        return {"band": pa.array(used), "pairs": pa.array(pairs), "stubs": pc.binary_join(lines, b"\n")}
+        texts = pc.binary_join(lines, b"\n")
+        packed = pa.array(map(_pack, texts.to_pylist()), pa.binary())
+        return {"band": used, "pairs": pairs, "stubs": packed, "text_bytes": pc.binary_length(texts)}
 
     def beginnings(
         self, is_wanted: Callable[[np.ndarray, np.ndarray], np.ndarray]
