@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -104,3 +107,42 @@ def test_a_machine_finds_the_widest_margin():
 
 def test_a_tie_goes_to_the_earlier_class():
     assert Tournament(("a", "b", "c"), np.zeros((1, 3))).decide((np.array([0]), np.ones(1))) == ("a", 0.0)
+
+
+def dense_features(text):
+    letters = b" " + b" ".join(re.findall(rb"[a-z\x80-\xff]+", text.lower().encode())) + b"   "
+    grams = [letters[start : start + n] for start in range(len(letters) - 3) for n in (2, 3, 4)]
+    places = [int.from_bytes(gram, "little") * 0x9E3779B1 % 2**32 >> 18 for gram in grams]
+    return np.append(np.sqrt(np.bincount(places, minlength=2**14) / len(grams)), 0.1)
+
+
+def dense_machine(positive, negative):
+    """By projected gradient ascent on the whole dual problem."""
+    signed = np.array([*map(dense_features, positive), *(-dense_features(text) for text in negative)])
+    kernel, multipliers = signed @ signed.T, np.zeros(len(signed))
+    for _ in range(3000):
+        multipliers = np.clip(multipliers + (1 - kernel @ multipliers) / kernel.trace(), 0, 1)
+    return multipliers @ signed
+
+
+def dense_winner(classes, text):
+    margins = {name: [math.inf] for name in classes}
+    for one, other in combinations(classes, 2):
+        margin = dense_machine(classes[one], classes[other]) @ dense_features(text)
+        margins[one].append(margin)
+        margins[other].append(-margin)
+    best = max(classes, key=lambda name: (sum(margin > 0 for margin in margins[name]), min(margins[name])))
+    return best, min(margins[best])
+
+
+def test_predictions_match_a_plain_dense_version(spark, model):
+    related = {"germanic": ("de", "en", "nl"), "romance": ("fr",), "other": ("zz",)}
+    by_family = {name: [SENTENCES[lang] for lang in own] * 3 for name, own in related.items()}
+    halves = (half for text in SENTENCES.values() for half in (text[:25], f"{text[20:].upper()}, 42!"))
+    texts = [*SENTENCES.values(), *halves]
+    predicted = identify_languages(documents(spark, [(no, text, None) for no, text in enumerate(texts)]), model)
+    for no, lang, score in tuples(predicted, "doc_id", "lang_pred", "score"):
+        family, family_margin = dense_winner(by_family, texts[no])
+        expected, margin = dense_winner({own: [SENTENCES[own]] * 3 for own in related[family]}, texts[no])
+        assert lang == expected
+        assert score == pytest.approx(math.tanh(2 * max(0, min(family_margin, margin))), abs=0.02)
