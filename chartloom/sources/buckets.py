@@ -2,6 +2,9 @@
 
 A row's first key column hashes to one of a million buckets. Neighbouring buckets share a folder, a shelf, and
 files are sorted by bucket. A lookup opens only the shelves of its keys, and skips in them by page statistics.
+
+As a table grows, its shelves are halved. That moves no row: both halves go on reading the files that they
+share, until each has merged its own part of them.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.functions.literals import ddl
-from chartloom.operators.frames import conform, literal_table, union_all
+from chartloom.operators.frames import conform, literal_table, union_all, with_exprs
 from chartloom.operators.joins import among
 from chartloom.operators.skipping import MOST_EQUALITIES, equals_any, few_rows
 from chartloom.runtime.filesystem import Location, for_lookups, replacing
@@ -26,18 +29,43 @@ _MOST_SCANS = 32
 
 
 class _Run(NamedTuple):
-    """The rows of one shelf that one batch wrote: its `changes`, or those of several batches `merged`."""
+    """The rows of one shelf that one batch wrote: its `changes`, or those of several batches `merged`.
+
+    They take about `size` bytes. After `halvings` of the shelf, their folder holds its neighbours' rows too.
+    """
 
     log: str
     batch_id: int
+    size: float = 0
+    halvings: int = 0
+
+
+# The runs of every shelf, oldest first.
+_Layout = list[list[_Run]]
+
+
+def _halved(layout: _Layout) -> _Layout:
+    halves = (runs for runs in layout for _ in range(2))
+    return [[run._replace(size=run.size / 2, halvings=run.halvings + 1) for run in runs] for runs in halves]
+
+
+def _in_shared_folders(layout: _Layout) -> set[int]:
+    """The shelves with rows, current or outdated, in a folder from before a halving that is still read."""
+    shared = {(no >> run.halvings, run.halvings) for no, runs in enumerate(layout) for run in runs}
+    return {shelf for no, times in shared if times for shelf in range(no << times, (no + 1) << times)}
+
+
+def _shelf_of_bucket(shelves: int) -> str:
+    return f"int(bucket * {shelves}L div {_BUCKETS})"
 
 
 class BucketedTable:
     """A table in which each batch replaces all rows of the keys that it writes.
 
-    Batches count from 0 without gaps, and the first decides the number of `shelves`. Each ends by noting
-    which runs make up every shelf, so one that runs again starts from the same state. A shelf that reaches
-    `most_runs` has its small runs merged, while the others are left alone.
+    Batches count from 0 without gaps. Each ends by noting which runs make up every shelf, so one that runs
+    again starts from the same state. A shelf that reaches `most_runs` has its small runs merged, while the
+    others are left alone. The first batch is written to `shelves`, which are halved whenever they hold more
+    than `shelf_bytes` on average.
     """
 
     def __init__(
@@ -48,6 +76,7 @@ class BucketedTable:
         keys: Sequence[str],
         shelves: int = 1,
         most_runs: int = 16,
+        shelf_bytes: int = 2**29,
     ):
         self.spark = spark
         self.path = path
@@ -55,6 +84,7 @@ class BucketedTable:
         self.keys = list(keys)
         self._first_shelves = shelves
         self._most_runs = most_runs
+        self._shelf_bytes = shelf_bytes
         self._stored = {**columns, "is_removed": "boolean"}
         self._bucket = f"int(pmod(xxhash64(CAST({keys[0]} AS {columns[keys[0]]})), {_BUCKETS})) AS bucket"
 
@@ -64,8 +94,7 @@ class BucketedTable:
     def _layout_file(self, batch_id: int) -> Location:
         return Location(self.spark, f"{self._folder(_Run('changes', batch_id))}/_layout")
 
-    def _layout(self, before: int) -> list[list[_Run]]:
-        """The runs of every shelf, oldest first."""
+    def _layout(self, before: int) -> _Layout:
         if not before:
             return [[] for _ in range(self._first_shelves)]
         return [[_Run(*run) for run in runs] for runs in json.loads(self._layout_file(before - 1).read())]
@@ -77,17 +106,19 @@ class BucketedTable:
         return reader.parquet(*folders) if folders else literal_table(self.spark, [], columns)
 
     def _scan_runs(self, runs: Mapping[int, Sequence[_Run]]) -> DataFrame:
-        return self._scan(f"{self._folder(run)}/shelf={shelf}" for shelf in runs for run in runs[shelf])
+        folders = {f"{self._folder(run)}/shelf={no >> run.halvings}" for no in runs for run in runs[no]}
+        return self._scan(sorted(folders))
 
-    def _write(self, run: _Run, rows: DataFrame, shelves: int) -> list[int]:
-        """Write a run, and return the shelves that it has rows of."""
-        shelf, share = (f"int(bucket * {n}L div {_BUCKETS})" for n in (shelves, shelves * _WRITERS_PER_SHELF))
+    def _write(self, run: _Run, rows: DataFrame, shelves: int) -> dict[int, _Run]:
+        """Write a run, and return it for each shelf that it has rows of."""
+        shelf, share = map(_shelf_of_bucket, (shelves, shelves * _WRITERS_PER_SHELF))
         placed = conform(rows, self._stored).selectExpr("*", self._bucket, f"{shelf} AS shelf")
         dealt = placed.selectExpr("*", f"{share} AS share").hint("rebalance", "share").drop("share")
         in_order = dealt.sortWithinPartitions("shelf", "bucket", *self.keys[:-1])
         for_lookups(replacing(in_order, ["shelf"])).parquet(self._folder(run))
-        names = Location(self.spark, self._folder(run)).children()
-        return [int(name.removeprefix("shelf=")) for name in names if name.startswith("shelf=")]
+        folder = Location(self.spark, self._folder(run))
+        filled = [int(name.removeprefix("shelf=")) for name in folder.children() if name.startswith("shelf=")]
+        return dict.fromkeys(filled, run._replace(size=folder.size() / max(len(filled), 1)))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         is_latest = f"batch_id = max(batch_id) OVER (PARTITION BY {', '.join(self.keys)}) AS is_latest"
@@ -95,21 +126,35 @@ class BucketedTable:
 
     def _settled_runs(self, shelf: int, runs: Sequence[_Run]) -> int:
         """How many of the oldest runs each outweigh all later ones, and so are not worth writing again."""
-        sizes = [Location(self.spark, f"{self._folder(run)}/shelf={shelf}").size() for run in runs]
+        folders = (Location(self.spark, f"{self._folder(run)}/shelf={shelf >> run.halvings}") for run in runs)
+        sizes = [folder.size() >> run.halvings for folder, run in zip(folders, runs, strict=True)]
         return next((no for no in range(len(runs) - 2) if sizes[no] <= sum(sizes[no + 1 :])), len(runs) - 2)
 
-    def _merge_crowded(self, batch_id: int, layout: list[list[_Run]]) -> None:
+    def _merge_crowded(self, batch_id: int, layout: _Layout) -> None:
         crowded = [shelf for shelf, runs in enumerate(layout) if len(runs) >= self._most_runs]
         if not crowded:
             return
         settled = {shelf: self._settled_runs(shelf, layout[shelf]) for shelf in crowded}
-        rows = self._latest(self._scan_runs({shelf: layout[shelf][n:] for shelf, n in settled.items()}))
-        # The mark of a removal must stay as long as any older run does.
-        hides_older = rows["shelf"].isin([shelf for shelf, n in settled.items() if n])
-        merged = _Run("merged", batch_id)
-        filled = self._write(merged, rows.where(rows["is_removed"].isNull() | hides_older), len(layout))
+        merging = {shelf: layout[shelf][n:] for shelf, n in settled.items()}
         for shelf, n in settled.items():
-            layout[shelf][n:] = [merged] if shelf in filled else []
+            del layout[shelf][n:]
+
+        # The mark of a removal must stay as long as any older row can be read.
+        shared = _in_shared_folders(layout)
+        terms = [(no, runs[0].batch_id, bool(layout[no]) or no in shared) for no, runs in merging.items()]
+        by_shelf = literal_table(self.spark, terms, {"shelf": "int", "since": "long", "has_older": "boolean"})
+        scanned = with_exprs(self._scan_runs(merging), shelf=_shelf_of_bucket(len(layout)))
+        # A shared folder also brings rows of other shelves, and rows that a settled run has replaced.
+        own = scanned.join(by_shelf.hint("broadcast"), "shelf").where("batch_id >= since")
+        kept = self._latest(own).where("is_removed IS NULL OR has_older")
+        for shelf, run in self._write(_Run("merged", batch_id), kept, len(layout)).items():
+            layout[shelf].append(run)
+
+    def _with_room(self, layout: _Layout) -> _Layout:
+        size = sum(run.size for runs in layout for run in runs)
+        while size > len(layout) * self._shelf_bytes and 2 * len(layout) <= _BUCKETS:
+            layout = _halved(layout)
+        return layout
 
     def upsert(self, batch_id: int, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
         """Write the new rows of their keys, and return them.
@@ -118,25 +163,28 @@ class BucketedTable:
         """
         if cleared is not None:
             rows = union_all([rows, cleared.selectExpr("*", "true AS is_removed")])
-        layout, run = self._layout(batch_id), _Run("changes", batch_id)
-        for shelf in self._write(run, rows, len(layout)):
+        layout = self._layout(batch_id)
+        for shelf, run in self._write(_Run("changes", batch_id), rows, len(layout)).items():
             layout[shelf].append(run)
         self._merge_crowded(batch_id, layout)
-        self._layout_file(batch_id).create(json.dumps(layout).encode())
+        self._layout_file(batch_id).create(json.dumps(self._with_room(layout)).encode())
         return self.changes([batch_id]).where("is_removed IS NULL").select(*self.columns)
 
+    def shelves(self, before: int) -> int:
+        return len(self._layout(before))
+
     def changes(self, batch_ids: Iterable[int]) -> DataFrame:
         """What these batches wrote, with their `batch_id`, and as `is_removed` the rows that they cleared."""
         folders = (self._folder(_Run("changes", batch_id)) for batch_id in batch_ids)
         return self._scan(folders).select(*self._stored, "batch_id")
 
-    def _matching(self, only: DataFrame, layout: Sequence[Sequence[_Run]]) -> DataFrame:
+    def _matching(self, only: DataFrame, layout: _Layout) -> DataFrame:
         """All versions of the rows that match `only`. For very many keys, their whole shelves are scanned."""
         first, *others = (key for key in self.keys if key in only.columns)
         wanted, shelves = only.selectExpr(self._bucket, first).dropna(), len(layout)
         few = few_rows(wanted, MOST_EQUALITIES * min(shelves, _MOST_SCANS))
         if few is None:
-            of_keys = wanted.selectExpr(f"bucket * {shelves}L div {_BUCKETS}")
+            of_keys = wanted.selectExpr(_shelf_of_bucket(shelves))
             touched = few_rows(of_keys, shelves) if shelves > 1 else [(0,)]
             rows = self._scan_runs({shelf: layout[shelf] for (shelf,) in touched})
             return among(rows, only, [first, *others])
@@ -159,6 +207,6 @@ class BucketedTable:
             rows = self._scan_runs(dict(enumerate(layout)))
         else:
             rows = self._matching(only, layout)
-        if max(map(len, layout)) > 1:
+        if max(map(len, layout)) > 1 or _in_shared_folders(layout):
             rows = self._latest(rows)
         return rows.where("is_removed IS NULL").select(*self.columns)

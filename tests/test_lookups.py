@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from chartloom.operators.frames import exprs
 from chartloom.quality.tracing import trace
 from chartloom.sources.buckets import BucketedTable
 from chartloom.sources.database import Database
@@ -50,6 +51,44 @@ def test_a_small_batch_reads_few_rows_and_merges_only_the_small_runs_of_its_shel
     assert len({name.split("/")[-2] for name in found.inputFiles()}) <= 2
 
 
+def test_a_growing_table_halves_its_shelves_without_moving_a_row(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), COLUMNS, ["key"], shelf_bytes=100_000)
+    table.upsert(0, frame(spark, "key int, value int", [(-1, 0)]))
+    table.upsert(1, spark.range(100_000).selectExpr("id AS key", "1 AS value"))
+    table.upsert(2, frame(spark, "key int, value int", [(7, 2)]))
+    assert table.shelves(1) == 1 and table.shelves(2) == table.shelves(3) >= 8
+    assert not list(tmp_path.glob("log=merged"))
+
+    with rows_read(spark) as read:
+        found = table.read(3, only=frame(spark, "key int", [(-1,), (7,), (8,)]))
+        assert tuples(found) == [(-1, 0), (7, 2), (8, 1)]
+    assert read() < 5000
+    assert table.read(3).count() == 100_001
+
+
+def test_a_folder_that_halves_share_brings_back_nothing_that_one_of_them_replaced(spark, tmp_path):
+    keys = spark.range(40).selectExpr(f"CAST(id AS {COLUMNS['key']}) AS key")
+    by_bucket = [key for (key,) in keys.orderBy(*exprs("pmod(xxhash64(key), 1048576)")).collect()]
+    (revised, removed, *left), right = by_bucket[:10], by_bucket[-10:]
+    first = BucketedTable(spark, str(tmp_path), COLUMNS, ["key"], shelf_bytes=1200)
+    first.upsert(0, keys.selectExpr("key", "0 AS value"))
+    assert first.shelves(1) == 2
+
+    table = BucketedTable(spark, str(tmp_path), COLUMNS, ["key"], most_runs=3)
+    # The left half merges the shared folder first. Later it keeps that result, while the right half merges.
+    table._settled_runs = lambda shelf, runs: int(runs[0].log == "merged")
+    batches = [([revised], []), (left[:1], [removed]), ([left[1], right[0]], []), (left[2:], right[1:])]
+    expected = dict.fromkeys(range(40), 0)
+    for batch, (written, cleared) in enumerate(batches, start=1):
+        rows = frame(spark, "key int, value int", [(key, batch) for key in written])
+        table.upsert(batch, rows, frame(spark, "key int", zip(cleared)))
+        expected = {key: expected[key] for key in expected.keys() - cleared} | dict.fromkeys(written, batch)
+        assert tuples(table.read(batch + 1)) == sorted(expected.items())
+    assert len(list(tmp_path.glob("log=merged/*/shelf=*"))) == 3
+    asked = frame(spark, "key int", zip([revised, removed, right[1]]))
+    assert tuples(table.read(3, only=asked)) == sorted([(revised, 1), (right[1], 0)])
+
+
 def test_tracing_ten_rows_reads_a_few_pages_of_the_provenance_and_many_rows_lose_none(spark, tmp_path):
     named = spark.range(200_000).selectExpr("explode(array('person', 'note')) AS cdm_table", "id AS cdm_pk")
     jumbled = named.selectExpr("*", "cdm_table || cdm_pk AS source_id").repartition(2, "source_id")
