@@ -7,18 +7,20 @@ that matrix, of the dimension squared, reaches the driver.
 
 from __future__ import annotations
 
+import json
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.llm.batches import Batches, batch_udf, map_batches
 from chartloom.llm.spectrum import leading_eigenpairs
 from chartloom.operators.frames import exprs
+from chartloom.runtime.filesystem import Location
 
 # Doubles add up this many products of two such limbs without rounding.
 _LIMB_BITS = 20
@@ -32,7 +34,8 @@ def on_grid(vectors: DataFrame, steps: int = 256) -> DataFrame:
     Vectors that are null or hold a null or non-finite entry are left out. Null and repeated ids stay as they
     are, and other columns are ignored.
     """
-    is_finite = "forall(embedding, c -> abs(double(c)) < double('infinity'))"
+    # Unlike a lambda, this is compiled. Searching a vector with a null entry in vain gives null, not false.
+    is_finite = " AND ".join(f"NOT array_contains(embedding, float('{c}'))" for c in ("nan", "inf", "-inf"))
     x = f"transform(embedding, c -> floor({int(steps)}D * double(c))) AS x"
     return vectors.where(is_finite).selectExpr("vec_id", x)
 
@@ -40,6 +43,8 @@ def on_grid(vectors: DataFrame, steps: int = 256) -> DataFrame:
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """A row per vector. Missing entries are zero, and those beyond `width` are left out."""
     lengths = pc.list_value_length(vectors).to_numpy()
+    if (lengths == width).all():
+        return vectors.flatten().to_numpy().reshape(len(vectors), width)
     filled = np.arange(lengths.max(initial=width)) < lengths[:, None]
     rows = np.zeros(filled.shape, np.int64)
     rows[filled] = vectors.flatten().to_numpy()
@@ -55,27 +60,35 @@ def _digits(values: np.ndarray, bits: int) -> list[np.ndarray]:
     return [*digits, values]
 
 
-def _moments(points: DataFrame, width: int) -> np.ndarray:
-    """The exact sum of the outer products of (1, x) with itself: the count, the sums and the products."""
+def _moments(points: DataFrame) -> np.ndarray:
+    """The exact sum of the outer products of (1, x) with itself: the count, the sums and the products.
+
+    Each task widens its matrix as it meets longer vectors, so no pass is needed to learn the dimension.
+    """
 
     def accumulate(batches: Batches) -> Batches:
-        total = np.zeros((width + 1) ** 2, object)
+        total = np.zeros((1, 1), object)
         for batch in batches:
+            width = max(len(total) - 1, pc.max(pc.list_value_length(batch["x"])).as_py() or 0)
+            if width >= len(total):
+                narrow, total = total, np.zeros((width + 1, width + 1), object)
+                total[: len(narrow), : len(narrow)] = narrow
             for first in range(0, len(batch), _ROWS_PER_PRODUCT):
                 rows = np.insert(_matrix(batch["x"].slice(first, _ROWS_PER_PRODUCT), width), 0, 1, axis=1)
                 limbs = enumerate(limb.astype(float) for limb in _digits(rows, _LIMB_BITS))
                 for (i, left), (j, right) in product(limbs, repeat=2):
-                    total += (left.T @ right).astype(np.int64).ravel().astype(object) << _LIMB_BITS * (i + j)
+                    total += (left.T @ right).astype(np.int64).astype(object) << _LIMB_BITS * (i + j)
         for place, digit in enumerate(_digits(total, _DIGIT_BITS)):
-            cells = np.flatnonzero(np.triu(digit.reshape(width + 1, -1)))
-            digit = digit[cells].astype(np.int64)
-            yield pa.record_batch({"cell": cells, "place": np.full(len(cells), place), "digit": digit})
-
-    partial = map_batches(points.select("x"), accumulate, "cell bigint, place bigint, digit bigint")
-    sums = partial.groupBy("cell", "place").agg(*exprs("sum(CAST(digit AS decimal(28)))"))
-    upper = np.zeros((width + 1, width + 1), object)
-    for cell, place, digit in sums.collect():
-        upper.flat[cell] += int(digit) << _DIGIT_BITS * place
+            i, j = np.triu_indices(len(total))
+            cells = {"i": i, "j": j, "place": np.full(len(i), place), "digit": digit[i, j].astype(np.int64)}
+            yield pa.record_batch(cells)
+
+    partial = map_batches(points.select("x"), accumulate, "i bigint, j bigint, place bigint, digit bigint")
+    sums = partial.groupBy("i", "j", "place").agg(*exprs("sum(CAST(digit AS decimal(28)))")).collect()
+    size = 1 + max((cell.j for cell in sums), default=0)
+    upper = np.zeros((size, size), object)
+    for i, j, place, digit in sums:
+        upper[i, j] += int(digit) << _DIGIT_BITS * place
     return upper + np.triu(upper, 1).T
 
 
@@ -100,23 +113,38 @@ class Whitening:
         Shorter vectors are filled up with zeros. Directions without variance cannot be whitened, so there may
         be fewer components than asked for; of an empty table or a single point there are none.
         """
-        moments = _moments(points, points.selectExpr("coalesce(max(size(x)), 0)").first()[0])
+        moments = _moments(points)
         n, sums = moments[0, 0], moments[0, 1:]
         scatter = n * moments[1:, 1:] - np.outer(sums, sums)
         roots, vectors = leading_eigenpairs(points.sparkSession, scatter, components)
         shares = (tuple(float(root / whole) for root in roots) for whole in (n * n, scatter.trace()))
         return cls(n, tuple(sums), vectors, *shares)
 
-    def _project(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The whitened rows and their deviations. The mean's whole part is taken off before any rounding."""
-        n = max(self.n, 1)
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new JSON file, so that vectors that come later are whitened just the same."""
+        Location(spark, path).create(json.dumps(asdict(self), default=np.ndarray.tolist).encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        saved = json.loads(Location(spark, path).read())
+        sums, variances, explained = (tuple(saved[name]) for name in ("sums", "variances", "explained"))
+        components = np.array(saved["components"], float).reshape(len(sums), len(variances))
+        return cls(saved["n"], sums, components, variances, explained)
+
+    def _centre(self, vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The exact offsets of the vectors from the whole part of the mean, and n times the rest of it."""
+        x, n = _matrix(vectors, len(self.sums)), max(self.n, 1)
         whole, rest = np.array([divmod(total, n) for total in self.sums], np.int64).reshape(-1, 2).T
         reach = sum(max(int(part.max(initial=0)), -int(part.min(initial=0))) for part in (x, whole))
         kind = np.int64 if len(whole) * reach * max(reach, n) < 2**63 else object
-        offsets = x.astype(kind) - whole.astype(kind)
+        return x.astype(kind, copy=False) - whole.astype(kind), rest
+
+    def _whiten(self, offsets: np.ndarray, rest: np.ndarray) -> np.ndarray:
+        return (offsets.astype(float) - rest / max(self.n, 1)) @ self.components / np.sqrt(self.variances)
+
+    def _deviations(self, offsets: np.ndarray, rest: np.ndarray) -> np.ndarray:
         squares, crossed = ((offsets * other).sum(axis=1).astype(object) for other in (offsets, rest))
-        deviations = self.n**2 * squares - 2 * self.n * crossed + math.sumprod(rest.tolist(), rest.tolist())
-        return (offsets.astype(float) - rest / n) @ self.components / np.sqrt(self.variances), deviations
+        return self.n**2 * squares - 2 * self.n * crossed + math.sumprod(rest.tolist(), rest.tolist())
 
     def transform(self, points: DataFrame) -> DataFrame:
         """Add to rows of `on_grid` the array `whitened`, and the exact `deviation`: the sum of (n*x - sums)².
@@ -125,7 +153,8 @@ class Whitening:
         """
 
         def project(vectors: pa.Array) -> pa.Array:
-            whitened, deviations = self._project(_matrix(vectors, len(self.sums)))
+            centred = self._centre(vectors)
+            whitened, deviations = self._whiten(*centred), self._deviations(*centred)
             bounds = np.arange(len(vectors) + 1) * len(self.variances)
             fitting = pa.array([value if value < 2**63 else None for value in deviations], pa.int64())
             members = [pa.ListArray.from_arrays(bounds, whitened.ravel()), fitting]
@@ -141,11 +170,11 @@ class Whitening:
         def moments(batches: Batches) -> Batches:
             total = np.zeros((k + 1, k + 1))
             for batch in batches:
-                rows = np.insert(batch["whitened"].flatten().to_numpy().reshape(len(batch), k), 0, 1, axis=1)
+                rows = np.insert(self._whiten(*self._centre(batch["x"])), 0, 1, axis=1)
                 total += rows.T @ rows
             yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
-        partial = map_batches(self.transform(points).select("whitened"), moments, "cell bigint, value double")
+        partial = map_batches(points.select("x"), moments, "cell bigint, value double")
         sums = np.zeros((k + 1, k + 1))
         for cell, value in partial.groupBy("cell").sum("value").collect():
             sums.flat[cell] = value

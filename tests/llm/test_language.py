@@ -140,8 +140,8 @@ def test_predictions_match_a_plain_dense_version(spark, model):
     by_family = {name: [SENTENCES[lang] for lang in own] * 3 for name, own in related.items()}
     halves = (half for text in SENTENCES.values() for half in (text[:25], f"{text[20:].upper()}, 42!"))
     texts = [*SENTENCES.values(), *halves]
-    predicted = identify_languages(documents(spark, [(no, text, None) for no, text in enumerate(texts)]), model)
-    for no, lang, score in tuples(predicted, "doc_id", "lang_pred", "score"):
+    docs = documents(spark, [(no, text, None) for no, text in enumerate(texts)])
+    for no, lang, score in tuples(identify_languages(docs, model), "doc_id", "lang_pred", "score"):
         family, family_margin = dense_winner(by_family, texts[no])
         expected, margin = dense_winner({own: [SENTENCES[own]] * 3 for own in related[family]}, texts[no])
         assert lang == expected

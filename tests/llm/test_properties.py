@@ -1,4 +1,4 @@
-"""What tasks compute for substring dedup, phrase mining and whitening, on generated input against brute force."""
+"""What tasks compute for substring dedup, phrase mining and whitening, on generated input."""
 
 from __future__ import annotations
 
@@ -23,11 +23,11 @@ from tests.llm.test_whitening import plain_polynomial
 repeatable = settings(max_examples=80, deadline=None, derandomize=True, database=None)
 
 # Few words, so that runs of them repeat. A no-break space and a unit separator do not part words.
-WORDS = st.sampled_from(["a", "a", "A", "b", "b", "É", "x y", "\x1f", "\x00"])
+WORDS = st.sampled_from(["a", "a", "A", "b", "b", "É", "x\xa0y", "\x1f", "\x00"])
 GAPS = st.sampled_from([" ", " ", " ", " ", "\t", "  ", ". ", "\n", "\x0b", "\r\n"])
 TEXTS = st.lists(st.tuples(WORDS, GAPS).map("".join), max_size=25).map("".join)
 FACTORS = st.integers(1, 5).flatmap(
-    lambda width: st.lists(st.lists(st.integers(-3, 3), min_size=width, max_size=width), min_size=1, max_size=6)
+    lambda n: st.lists(st.lists(st.integers(-3, 3), min_size=n, max_size=n), min_size=1, max_size=6)
 )
 
 
@@ -58,7 +58,8 @@ def test_a_batch_settles_exactly_the_windows_that_an_earlier_document_in_it_has(
 @repeatable
 @given(st.lists(TEXTS, min_size=1, max_size=4), st.integers(1, 4))
 def test_mining_shards_at_their_local_support_loses_no_frequent_phrase(texts, support):
-    pieces = [re.findall("[^ \t]+", piece) for piece in re.split("[.\n-\r]", ".".join(texts).replace("A", "a"))]
+    lowered = ".".join(texts).replace("A", "a")
+    pieces = [re.findall("[^ \t]+", piece) for piece in re.split("[.\n-\r]", lowered)]
     runs = (words[no : no + n] for words in pieces for n in range(2, 6) for no in range(len(words) - n + 1))
     expected = Counter(" ".join(run).encode() for run in runs)
 
@@ -68,7 +69,8 @@ def test_mining_shards_at_their_local_support_loses_no_frequent_phrase(texts, su
     candidates, counts = set(), Counter()
     for shard, size in zip(shards, sizes, strict=True):
         local = mining.local_support(size, max(sum(sizes), 1))
-        candidates.update(phrase_shards.mine(Lines.parse(b"".join(unpack(shard))), local)["phrase"].to_pylist())
+        stubs = Lines.parse(b"".join(unpack(shard)))
+        candidates.update(phrase_shards.mine(stubs, local)["phrase"].to_pylist())
     for shard in shards:
         found = phrase_shards.count(unpack(shard), sorted(candidates))
         counts.update(dict(zip(*found.to_pydict().values(), strict=True)))

@@ -119,6 +119,20 @@ def test_an_empty_table_gives_no_rows_and_one_point_has_no_direction(spark, tmp_
     assert tuples(run_query(spark, tmp_path / "one", [(1, [0.5])] * 2)) == [(1, 1, 1, 0, None, 0.0, 0.0)] * 2
 
 
+def test_a_saved_model_whitens_later_vectors_as_the_fitted_one_does(spark, tmp_path):
+    vectors = np.random.default_rng(4).standard_normal((30, 5)).tolist()
+    ever_longer = [(no, vector[: 2 + no // 8] + [0.0]) for no, vector in enumerate(vectors)]
+    model = Whitening.fit(on_grid(embeddings(spark, ever_longer)), 3)
+    model.save(spark, str(tmp_path / "model.json"))
+    loaded = Whitening.load(spark, str(tmp_path / "model.json"))
+    assert len(loaded.sums) == 6 and loaded.explained == model.explained
+
+    later = on_grid(embeddings(spark, [(1, [0.25] * 9), (2, [-1.0])]))
+    again, first = (tuples(m.transform(later), "vec_id", "deviation", "whitened") for m in (loaded, model))
+    assert [row[:2] for row in again] == [row[:2] for row in first]
+    assert np.allclose([row[2] for row in again], [row[2] for row in first], rtol=1e-14, atol=0)
+
+
 def test_the_query_matches_numpy(spark, sample, sample_sql):
     rows = sample_sql.run("SELECT vec_id, embedding FROM embeddings").to_pylist()
     assert_matches_numpy(queries.whitened_embeddings(spark, sample), [tuple(row.values()) for row in rows])
