@@ -2,55 +2,12 @@
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from chartloom.operators.frames import exprs
 from chartloom.operators.joins import lookup
+from chartloom.operators.json_values import count_values
 from chartloom.runtime.scratch import stage
-from chartloom.runtime.workers import ship_library
-
-_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
-_FIELD = ("resource_type", "path", "json_type")
-_TALLY = pa.schema(
-    dict.fromkeys((*_FIELD, "value"), pa.string()) | dict.fromkeys(("occurrences", "resources"), pa.int64())
-)
-
-
-def _values(resource: dict) -> Iterator[tuple[str | None, str, str | None]]:
-    """(path, JSON type, text if it is a string) of every value but null. The resource itself has no path."""
-    waiting = [(None, resource)]
-    while waiting:
-        path, value = waiting.pop()
-        if isinstance(value, dict):
-            waiting += ((name if path is None else f"{path}.{name}", each) for name, each in value.items())
-        elif isinstance(value, list):
-            waiting += ((f"{path}[]", each) for each in value)
-        if value is not None:
-            yield path, _JSON_TYPES[type(value)], value if isinstance(value, str) else None
-
-
-def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count a batch's values before the shuffle. A resource counts at each field's first value in it."""
-    for batch in batches:
-        occurrences, resources = Counter(), Counter()
-        for resource_type, text in zip(*batch.to_pydict().values(), strict=True):
-            firsts = {}
-            for path, json_type, value in _values(json.loads(text, parse_int=float)):
-                key = (resource_type, path, json_type, value)
-                occurrences[key] += 1
-                firsts.setdefault((path, json_type), key)
-            resources.update(firsts.values())
-        rows = [
-            (*(text and text.encode(errors="replace") for text in key), count, resources[key])
-            for key, count in occurrences.items()
-        ]
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_TALLY)))
 
 
 def profile_fields(resources: DataFrame) -> DataFrame:
@@ -59,17 +16,22 @@ def profile_fields(resources: DataFrame) -> DataFrame:
     A path joins member names with dots and marks array elements with `[]`, as in `code.coding[].system`.
     Strings also get their number of `distinct_values` and the `top_value`, the first in order on a tie.
     """
-    readable = resources.where("NOT malformed").selectExpr(
-        "coalesce(resource_type, '?')", "make_valid_utf8(json)"
-    )
-    ship_library(resources.sparkSession)
-    counts = exprs("sum(occurrences) AS occurrences", "sum(resources) AS resources")
-    of_strings = exprs(
-        "nullif(count(value), 0) AS distinct_values", "min(struct(-occurrences, value)).value AS top_value"
+    readable = resources.where("NOT malformed").selectExpr("coalesce(resource_type, '?') AS kind", "json")
+    figures = exprs(
+        "sum(occurrences) AS occurrences",
+        "sum(objects) AS resources",
+        "nullif(count(value), 0) AS distinct_values",
+        "min(struct(-occurrences, value)).value AS top_value",
     )
-    values = readable.mapInArrow(_tally, from_arrow_schema(_TALLY)).groupBy(*_FIELD, "value").agg(*counts)
-    fields = stage(values.groupBy(*_FIELD).agg(*counts, *of_strings), "fields")
-    totals = fields.where("path IS NULL").selectExpr("resource_type", "resources AS total")
-    return lookup(fields.where("path IS NOT NULL"), totals, ["resource_type"]).selectExpr(
-        *_FIELD, "occurrences", "resources", "resources / total AS share", "distinct_values", "top_value"
+    fields = stage(count_values(readable).groupBy("kind", "path", "json_type").agg(*figures), "fields")
+    totals = fields.where("path IS NULL").selectExpr("kind", "resources AS total")
+    return lookup(fields.where("path IS NOT NULL"), totals, ["kind"]).selectExpr(
+        "kind AS resource_type",
+        "path",
+        "json_type",
+        "occurrences",
+        "resources",
+        "resources / total AS share",
+        "distinct_values",
+        "top_value",
     )
