@@ -170,6 +170,9 @@ class _Update:
         state, batch = self._state, self._batch
         is_bounding = one_of("destination", (table.name for table in periods.PERIOD_SOURCES))
         changes = self._changes(state.events).where(is_bounding)
+        if not batch:
+            state.periods.upsert(batch, periods.event_spans(changes))
+            return
         stored = stage(state.periods.read(batch, only=changes), "periods")
         at_an_end = "period_start IN (start_date, end_date) OR period_end IN (start_date, end_date)"
         lost = lookup(changes.where("is_removed"), stored, ["person_id"]).where(at_an_end)
@@ -213,7 +216,7 @@ class IncrementalCdm:
     before it, and an update that was stopped simply runs again.
 
     The first batch divides the state among `shelves` folders of key buckets, by default one for every two
-    million resources in it. Name more if the CDM will grow to many times that.
+    million resources in it. They are halved as the CDM grows, without any row being written again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, vocabulary: Tables, shelves: int | None = None):
