@@ -76,5 +76,12 @@ def test_objects_that_repeat_a_name_count_alike(spark, rows):
     assert_counted(count_values(frame(spark, "kind string, json string", odd)), odd)
 
 
+def test_a_string_too_long_for_a_variant_is_counted_whole(spark):
+    text = """'{"id": "x", "data": "' || repeat('A', 21000000 + id) || '"}' AS json"""
+    counts = count_values(spark.range(1).selectExpr("'x' AS kind", text))
+    found = counts.where("occurrences > 0").selectExpr("path", "length(value) AS n")
+    assert tuples(found) == [(None, None), ("data", 21_000_000), ("id", 1)]
+
+
 def test_no_objects_give_no_counts(spark):
     assert tuples(count_values(frame(spark, "kind string, json string", []))) == []
