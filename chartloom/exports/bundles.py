@@ -61,7 +61,7 @@ def bundle_entries(deliveries: Deliveries) -> DataFrame:
     A Bundle holds the Patient's last copy, all their encounters and facts whatever their status, and the
     first copy of each shared resource that those point at. Pointers in shared resources are not followed.
     """
-    resources = stage(_bundled_resources(deliveries), "resources", partition_by=["section"])
+    resources = stage(_bundled_resources(deliveries), "resources", partition_by=["section"], compact=True)
     patients, clinical, shared = (resources.where(f"section = {n}") for n in (_PATIENT, _CLINICAL, _SHARED))
     known = patients.selectExpr("resource_id AS patient_id").distinct()
     own = union_all(
@@ -93,10 +93,11 @@ def _written_lines(spark: SparkSession, output: str) -> DataFrame:
     """(patient_id, part, file_name, first_byte, bytes, line), from the part files alone.
 
     A line belongs to the last Bundle opened before it, in its own part or else in an earlier one. As Bundles
-    are sorted by patient, that is the greatest patient id so far.
+    are sorted by patient, that is the greatest patient id so far. The rows come partitioned by `part`.
     """
     opener = f"if({opens_bundle('value')}, {read_json(resource_of('value'), 'id string')}.id, NULL)"
-    lines = spark.read.text(f"{output}/bundles", lineSep="\n").selectExpr(
+    text = spark.read.text(f"{output}/bundles", lineSep="\n")
+    lines = text.selectExpr(
         "_metadata.file_name",
         "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
         f"{opener} AS opener",
@@ -114,11 +115,14 @@ def _written_lines(spark: SparkSession, output: str) -> DataFrame:
             f"max(last) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS carried",
         )
     )
-    so_far = "OVER (PARTITION BY file_name ORDER BY place ROWS UNBOUNDED PRECEDING)"
-    placed = lines.selectExpr(
+    so_far = "OVER (PARTITION BY part ORDER BY place ROWS UNBOUNDED PRECEDING)"
+    # Hashing would leave some tasks without a part, and give others more than they can sort in memory.
+    tasks = len(text.inputFiles()) or 1
+    dealt = lines.join(parts.hint("broadcast"), "file_name").repartitionById(tasks, "part")
+    placed = dealt.selectExpr(
         "*", f"max(opener) {so_far} AS own", f"sum(bytes) {so_far} - bytes AS first_byte"
     )
-    return placed.join(parts, "file_name").selectExpr(
+    return placed.selectExpr(
         "coalesce(own, carried) AS patient_id", "part", "file_name", "first_byte", "bytes", "line"
     )
 
@@ -165,16 +169,54 @@ def read_entries(spark: SparkSession, output: str) -> DataFrame:
     return lines.selectExpr("patient_id", "part", "first_byte", full_url, f"{resource_of('line')} AS json")
 
 
-def count_references(entries: DataFrame) -> DataFrame:
-    """For each of `read_entries`: its references, and how many of them name no entry of its own Bundle."""
+def _resolve_within_parts(entries: DataFrame) -> DataFrame:
+    """A row per entry, with its id as `key`, and one per reference whose `key` the same part does not hold.
+
+    Only the former have `details`. An entry that has rows of the latter kind `is_open`, and so are they. Both
+    windows lie within a part, so the rows of `read_entries` need no further shuffle.
+    """
     pointers = f"transform({nested_pointers('json')}, pointer -> {strip('pointer')})"
     keys = f"array_compact(transform({pointers}, pointer -> {pointer_key('pointer')})) AS keys"
-    entry = ("part", "first_byte", "patient_id", "resource_type", "resource_id", "full_url")
-    described = stage(parse_resources(entries).selectExpr(*entry, keys), "entries")
-    held = described.selectExpr("patient_id", "resource_id AS key", "true AS is_held").distinct()
+    details = "if(nth = 0, struct(resource_type, full_url, n_references), NULL) AS details"
+    place = ("part", "first_byte", "patient_id")
     return (
-        lookup(described.selectExpr(*entry, "explode_outer(keys) AS key"), held, ["patient_id", "key"])
-        .groupBy(*entry)
-        .agg(*exprs("count(key) AS n_references", "count(key) - count(is_held) AS n_unresolved"))
-        .drop("part", "first_byte")
+        parse_resources(entries)
+        .selectExpr(*place, "resource_type", "resource_id", "full_url", keys)
+        .selectExpr("*", "bigint(size(keys)) AS n_references")
+        .selectExpr("*", "posexplode_outer(concat(array(resource_id), keys)) AS (nth, key)")
+        .selectExpr(*place, "key", details)
+        .selectExpr("*", "count(details) OVER (PARTITION BY key, patient_id, part) AS holders")
+        .where("details IS NOT NULL OR holders = 0")
+        .selectExpr(*place, "key", "details", "count(*) OVER (PARTITION BY first_byte, part) > 1 AS is_open")
+    )
+
+
+def count_references(entries: DataFrame) -> DataFrame:
+    """For each of `read_entries`: its references, and how many of them name no entry of its own Bundle.
+
+    Most references find their entry in the same part. Only the others are joined, and only with the entries
+    of Bundles that run over several parts. There are fewer such Bundles than parts.
+    """
+    mentions = stage(_resolve_within_parts(entries), "entries", compact=True)
+    described = mentions.where("details IS NOT NULL")
+    spans = described.groupBy("patient_id").agg(*exprs("min(part) < max(part) AS is_cut"))
+    of_cut_bundles = described.join(spans.where("is_cut").hint("broadcast"), "patient_id", "left_semi")
+    held = of_cut_bundles.selectExpr("patient_id", "key", "true AS is_held").distinct()
+    per_entry = exprs(
+        "max(key) FILTER (WHERE details IS NOT NULL) AS key",
+        "max(details) AS details",
+        "count_if(details IS NULL AND is_held IS NULL) AS n_unresolved",
+    )
+    looked_up = lookup(mentions.where("is_open"), held, ["patient_id", "key"])
+    counted = [
+        looked_up.groupBy("first_byte", "part", "patient_id").agg(*per_entry),
+        mentions.where("NOT is_open").selectExpr("*", "0L AS n_unresolved"),
+    ]
+    return union_all(counted).selectExpr(
+        "patient_id",
+        "details.resource_type",
+        "key AS resource_id",
+        "details.full_url",
+        "details.n_references",
+        "n_unresolved",
     )

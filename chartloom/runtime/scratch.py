@@ -53,13 +53,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def stage(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def stage(rows: DataFrame, label: str, partition_by: Sequence[str] = (), compact: bool = False) -> DataFrame:
     """Compute `rows` once and return them as a written table.
 
     Besides cutting the lineage, Parquet lets each later reader skip the columns it does not need and
-    tells the optimiser the true size.
+    tells the optimiser the true size. A `compact` table is compressed with Zstandard, which suits much text.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None, compression="zstd" if compact else None)
     return spark.read.schema(rows.schema).parquet(path)

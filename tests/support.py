@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date, timedelta
 from pathlib import Path
 from uuid import uuid4
@@ -63,15 +63,16 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 @contextmanager
-def rows_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
-    """Gives a function that tells how many rows the tasks of the block's jobs have read from storage."""
+def stage_total(spark: SparkSession, metric: str) -> Iterator[Callable[[], int]]:
+    """Gives a function that sums a metric over the stages of the block's jobs."""
     context, group = spark.sparkContext, uuid4().hex
 
     def total() -> int:
         context._jsc.sc().listenerBus().waitUntilEmpty()
         jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
         stages = {stage for job in jobs for stage in job.stageIds}
-        return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+        attempts = map(context._jsc.sc().statusStore().lastStageAttempt, stages)
+        return sum(getattr(attempt, metric)() for attempt in attempts)
 
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -80,6 +81,11 @@ def rows_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
         context.setLocalProperty("spark.jobGroup.id", None)
 
 
+def rows_read(spark: SparkSession) -> AbstractContextManager[Callable[[], int]]:
+    """Gives a function that tells how many rows the tasks of the block's jobs have read from storage."""
+    return stage_total(spark, "inputRecords")
+
+
 class Sql:
     """DuckDB over a folder of tables, or over its latest release."""
 

@@ -14,7 +14,7 @@ from chartloom.exports import audits, bulk, bundles, extraction, fields, queries
 from chartloom.sources.deliveries import Deliveries
 from tests import clinic
 from tests.clinic import bundle, encounter, fact, patient, ref, resource
-from tests.support import Sql, tuples
+from tests.support import Sql, stage_total, tuples
 
 
 def read_back(spark, folder) -> list[dict]:
@@ -115,6 +115,33 @@ def test_a_small_and_a_huge_patient_share_one_layout_and_both_read_back(large_sp
     assert [(who, unresolved) for who, *_, unresolved in entries[5:]] == [("big/one", 0)] * 301
 
 
+def test_references_resolve_across_parts_but_not_bundles_with_one_shuffle_of_the_entries(
+    large_spark, tmp_path
+):
+    lines, expected = [], []
+    for who, size in [("big", 400), *((f"p{n}", 20) for n in range(100))]:
+        lines.append(patient(who))
+        expected.append((who, who, 0, 0))
+        for n in range(size):
+            pointers = [f"Observation/{who}-{size - 1 - n}", f"urn:uuid:{who}-0", "#inside"]
+            strays = ["Observation/p7-1", "Observation/gone", "Observation/gone"] if n == 3 else []
+            sources = list(map(ref, pointers + strays))
+            lines.append(fact("Observation", f"{who}-{n}", "test", who=who, derivedFrom=sources))
+            expected.append((who, f"{who}-{n}", 3 + len(strays), len(strays[who == "p7" :])))
+    bundles.export_bundles(clinic.deliver(large_spark, {"a.ndjson": lines}), str(tmp_path), SERVER)
+
+    with stage_total(large_spark, "shuffleWriteRecords") as shuffled:
+        counted = bundles.count_references(bundles.read_entries(large_spark, str(tmp_path)))
+        found = tuples(counted, "patient_id", "resource_id", "n_references", "n_unresolved")
+    assert found == sorted(expected)
+    assert shuffled() < 4 * len(lines)
+
+
+def test_an_export_without_patients_has_no_entries_to_verify(spark, tmp_path):
+    bundles.export_bundles(clinic.deliver(spark, {"a.ndjson": [DOC]}), str(tmp_path), SERVER)
+    assert tuples(bundles.count_references(bundles.read_entries(spark, str(tmp_path)))) == []
+
+
 def test_bundles_replace_earlier_ones_and_can_be_converted(spark, tmp_path):
     earlier = clinic.deliver(spark, {"a.ndjson": [patient("gone")]})
     bundles.export_bundles(earlier, str(tmp_path / "out"), SERVER)
