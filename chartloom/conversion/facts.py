@@ -140,7 +140,7 @@ def triage_facts(records: DataFrame, persons: DataFrame, code_map: DataFrame) ->
     """The fact records with their person, concepts, `destination` and, if rejected, the `reason`."""
     facts = fact_records(records)
     translated = resolve_units(resolve_codes(facts, code_map), code_map, keys_like=facts)
-    return route_by_domain(lookup(translated, persons, ["patient_key"], keys_like=facts))
+    return route_by_domain(lookup(translated, persons, ["patient_key"], keys_like=facts, prefer_hash=True))
 
 
 def fact_rows(facts: DataFrame, table: EventTable) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartloom.conversion.resources import parse_resources, select_resources
 from chartloom.functions.codes import first_code, first_system, plain_system, vocabulary_of
 from chartloom.functions.dates import is_partial_date, written_date
-from chartloom.functions.literals import choose, one_of
+from chartloom.functions.literals import choose, one_of, translate
 from chartloom.functions.references import has_members, pointer_key, pointer_text
 from chartloom.functions.text import first_given, join_words, read_json
 from chartloom.operators.frames import literal_table, with_exprs
@@ -229,17 +229,20 @@ def _pick(texts: DataFrame, types: Sequence[str] | None, fields: Sequence[str])
     }
     members = _members(sources) | ({"meta": META} if _UPDATED in fields else {})
     resources = select_resources(texts, types, members) if types else parse_resources(texts, members)
+    # Every field branches on the type, and a number is compared far faster than a name.
+    type_numbers = {name: number for number, name in enumerate(sources)}
+    numbered = resources.selectExpr("*", f"{translate('resource_type', type_numbers, -1)} AS type_no")
 
     def value(field: str) -> str:
         if field == _UPDATED:
             return "doc.meta.lastUpdated"
-        by_type = {name: own[field] for name, own in sources.items() if field in own}
+        by_type = {type_numbers[name]: own[field] for name, own in sources.items() if field in own}
         if field in _LINKS:
-            return pointer_text(choose("resource_type", by_type, "CAST(NULL AS variant)"))
-        return choose("resource_type", by_type, f"CAST(NULL AS {_VALUE_TYPES[field]})")
+            return pointer_text(choose("type_no", by_type, "CAST(NULL AS variant)"))
+        return choose("type_no", by_type, f"CAST(NULL AS {_VALUE_TYPES[field]})")
 
     kept = [column for column in resources.columns if column not in ("json", "doc")]
-    return resources.selectExpr(*kept, *(f"{value(field)} AS {field}" for field in fields))
+    return numbered.selectExpr(*kept, *(f"{value(field)} AS {field}" for field in fields))
 
 
 def _with_vocabulary(rows: DataFrame) -> DataFrame:

@@ -77,7 +77,8 @@ class Conversion:
     def link_visits(self, facts: DataFrame) -> DataFrame:
         """Add `visit_occurrence_id`. A fact whose visit did not load is still a fact, so that is null."""
         visit_keys = crosswalk(self.visits, "visit_occurrence")
-        return lookup(facts, visit_keys, ["visit_key"], keys_like=fact_records(self.records))
+        unlinked = fact_records(self.records)
+        return lookup(facts, visit_keys, ["visit_key"], keys_like=unlinked, prefer_hash=True)
 
     @cached_property
     def triaged_facts(self) -> DataFrame:

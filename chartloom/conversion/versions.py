@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from chartloom.conversion.visits import with_staff_keys
 from chartloom.functions.dates import instant
-from chartloom.operators.frames import exprs, with_exprs
-from chartloom.operators.joins import lookup
+from chartloom.functions.literals import one_of
+from chartloom.operators.frames import exprs, union_all, with_exprs
+from chartloom.operators.joins import lookup, split_by_keys
+from chartloom.runtime.scratch import stage
 
 KEY = "resource_key"
 
@@ -27,6 +31,12 @@ def with_resource_keys(rows: DataFrame) -> DataFrame:
     return with_exprs(rows, **{KEY: "coalesce(resource_type || '/' || resource_id, pos || '#' || file_path)"})
 
 
+def may_be_of(types: Sequence[str]) -> str:
+    """Whether the key can be that of a resource of these types. One without an id does not tell its type."""
+    own_type = f"substring_index({KEY}, '/', 1)"
+    return f"({one_of(own_type, types)} OR contains({own_type}, '#'))"
+
+
 def targets(records: DataFrame, *links: str) -> DataFrame:
     """(resource_key, target): each record with the key of every resource that it points at by these links."""
     keys = ", ".join(f"'{LINK_TYPES[link]}/' || {link}" for link in links)
@@ -38,7 +48,19 @@ def mark_current(delivered: DataFrame, stored: DataFrame) -> DataFrame:
 
     The latest `meta.lastUpdated` counts, and any date beats none. Among equals the last to arrive counts,
     except that of an organization or practitioner it is the first, as in a full conversion.
+
+    Most resources come only once. Just the hashes of the keys are shuffled to find those that may not, and
+    only their records are compared.
     """
+    versions = stage(stored.select(KEY, "updated_text", "file_path", "pos"), "versions")
+    new, old = (with_exprs(rows, key_hash=f"xxhash64({KEY})") for rows in (delivered, versions))
+    copies = new.select("key_hash").union(old.select("key_hash")).groupBy("key_hash").count()
+    repeated, single = split_by_keys(new, copies.where("count > 1"), ["key_hash"])
+    compared = _compare_copies(stage(repeated.drop("key_hash"), "repeated"), versions)
+    return union_all([with_exprs(single.drop("key_hash"), is_current="true"), stage(compared, "compared")])
+
+
+def _compare_copies(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     updated = f"coalesce(unix_micros({instant('updated_text')}), {_UNDATED}L) AS updated"
     new, old = (f"struct({is_new} AS is_new, file_path, pos)" for is_new in ("true", "false"))
     copies = delivered.selectExpr(KEY, updated, f"{new} AS place").union(stored.selectExpr(KEY, updated, old))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.operators.sizes import fits_broadcast, is_plain_scan
+from chartloom.operators.sizes import fits_broadcast, fits_hash_join, is_plain_scan
 from chartloom.runtime.scratch import stage
 
 # A bitmap of keys has at most this many rows of 64 bits, however many keys there are.
@@ -32,18 +32,20 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     keys_like: DataFrame | None = None,
+    prefer_hash: bool = False,
 ) -> DataFrame:
     """Join `rows` with `table` without sending all rows of a frequent key to one task.
 
     A table of proven small size is broadcast, and `rows` are not shuffled at all. Otherwise the
     frequent keys are salted. `how` is inner, left, left_semi or left_anti. `keys_like` may name a frame
-    that has about the same keys as `rows` and is cheaper to count.
+    that has about the same keys as `rows` and is cheaper to count. `prefer_hash` is for a narrow table with
+    one row per key: if it `fits_hash_join`, the shuffled `rows` need not be sorted.
     """
     table, is_small = _measured(table)
     if is_small:
         return rows.join(F.broadcast(table), list(keys), how)
     frequent = _frequent_keys(rows if keys_like is None else keys_like, keys)
-    return _salted_join(rows, table, keys, how, frequent)
+    return _salted_join(rows, table, keys, how, frequent, by_hash=prefer_hash and fits_hash_join(table))
 
 
 def prune(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -102,7 +104,12 @@ def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, frequent: DataFrame
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    frequent: DataFrame,
+    by_hash: bool = False,
 ) -> DataFrame:
     def salted(frame: DataFrame, salt: str) -> DataFrame:
         # Equal keys of different types, such as int and bigint, would hash differently.
@@ -115,4 +122,4 @@ def _salted_join(
     # same when a lost task runs again.
     split = salted(rows, "pmod(spark_partition_id(), coalesce(pieces, 1))")
     copied = salted(table, "explode(sequence(0, coalesce(pieces, 1) - 1))")
-    return split.join(copied, [*keys, "salt"], how).drop("salt")
+    return split.join(copied.hint("shuffle_hash") if by_hash else copied, [*keys, "salt"], how).drop("salt")

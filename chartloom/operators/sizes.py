@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 # By default a scan gives no task less than this much of a file.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# The values that one task may hash. With its keys and slots, the hash table is about three times as large.
+_MOST_HASHED_BYTES = 32 * 1024 * 1024
 
 
 def _scanned_bytes(rows: DataFrame) -> int:
@@ -33,6 +35,17 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def fits_hash_join(table: DataFrame) -> bool:
+    """Whether each task of a join can hash its share of a table of strings and numbers with distinct keys.
+
+    Unlike a sort, a hash table cannot spill. So this measures the values, which files may have compressed.
+    """
+    texts = (f"coalesce(octet_length(`{name}`), 0L)" for name, kind in table.dtypes if kind == "string")
+    row_bytes = " + ".join([f"{16 * len(table.columns)}L", *texts])
+    (size,) = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+    return size <= _MOST_HASHED_BYTES * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_if_small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal rows that are costly to process out to all cores, if their scan would leave most cores idle.
 

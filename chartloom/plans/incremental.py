@@ -22,7 +22,14 @@ from chartloom.conversion.facts import FACT_ORDER, codes_in_use, fact_rows, tria
 from chartloom.conversion.ledger import Ledger, health_system_tables, triage_others
 from chartloom.conversion.records import extract_records, record_columns
 from chartloom.conversion.resources import LOAD_ORDER, resource_texts
-from chartloom.conversion.versions import KEY, LINK_TYPES, mark_current, targets, with_resource_keys
+from chartloom.conversion.versions import (
+    KEY,
+    LINK_TYPES,
+    mark_current,
+    may_be_of,
+    targets,
+    with_resource_keys,
+)
 from chartloom.conversion.visits import link_staff_and_site, triage_visits
 from chartloom.derived import eras, periods
 from chartloom.functions.literals import one_of, translate
@@ -33,6 +40,7 @@ from chartloom.plans import convert
 from chartloom.runtime.concurrency import run_together
 from chartloom.runtime.scratch import scratch_scope, stage
 from chartloom.schemas.cdm import CONDITION, DRUG
+from chartloom.schemas.fhir import FACT_TYPES
 from chartloom.schemas.ledger import ENTITY_COLUMNS, FACT_COLUMNS, OUTCOME_COLUMNS, VISIT_COLUMNS
 from chartloom.schemas.vocabulary import CORE_TABLES
 from chartloom.sources.batches import AppendTable
@@ -44,6 +52,7 @@ from chartloom.vocabulary.codes import code_map_for
 _ERA_COLUMNS = {"destination": "string", "row_id": "bigint", **eras.RUN_COLUMNS}
 _ERA_TABLES = {DRUG.name: "drug_era", CONDITION.name: "condition_era"}
 _EVENT_COLUMNS = ("destination", "person_id", "concept_id", "start_date", "end_date")
+_LINKED_TYPES = {"visit": ("Encounter",), "fact": FACT_TYPES}
 _RECORDS_PER_SHELF = 2_000_000
 
 
@@ -89,14 +98,15 @@ class _Update:
         state, batch = self._state, self._batch
         marked = mark_current(self._delivered, state.records.read(batch, only=self._delivered))
         outdated = with_exprs(marked.where("kind <> 'other' AND NOT is_current"), destination="'duplicate'")
-        writes = [
-            partial(state.records.upsert, batch, marked.where("kind <> 'other' AND is_current")),
+        # All steps read the records as delivered. In buckets they are jumbled, and several times as large.
+        current = marked.where("kind <> 'other' AND is_current").select(*state.records.columns)
+        steps = [
+            partial(self._convert, current),
+            partial(state.records.upsert, batch, current),
+            partial(state.links.upsert, batch, targets(current, *LINK_TYPES)),
             partial(state.others.write, batch, union_all([triage_others(self._delivered), outdated])),
         ]
-        current, _ = run_together(state.spark, writes)
-
-        note_links = partial(state.links.upsert, batch, targets(current, *LINK_TYPES))
-        run_together(state.spark, [note_links, partial(self._convert, current)])
+        run_together(state.spark, steps)
         state.files.write(batch, paths)
 
     def _convert(self, current: DataFrame) -> None:
@@ -139,7 +149,8 @@ class _Update:
         moves = stage(loaded.groupBy(*exprs(f"{KEY} AS target")).agg(*gain).where("gain <> 0"), "moves")
         if moves.isEmpty():
             return own
-        concerned = self._state.links.read(self._batch, only=moves).join(current, KEY, "left_anti")
+        pointing = self._state.links.read(self._batch, only=moves).where(may_be_of(_LINKED_TYPES[kind]))
+        concerned = pointing.join(current, KEY, "left_anti")
         stored = self._state.records.read(self._batch, only=stage(concerned, "concerned"))
         return union_all([own, stage(stored.where(f"kind = '{kind}'"), "dependants")])
 
@@ -162,7 +173,8 @@ class _Update:
             partial(self._crosswalk, self._state.visits, "visit_occurrence", records),
         ]
         code_map, persons, visits = run_together(self._state.spark, lookups)
-        linked = lookup(triage_facts(records, persons, code_map), visits, ["visit_key"], keys_like=records)
+        triaged = triage_facts(records, persons, code_map)
+        linked = lookup(triaged, visits, ["visit_key"], keys_like=records, prefer_hash=True)
         self._upsert_keeping_ids(self._state.facts, linked, FACT_ORDER)
 
     def _update_periods(self) -> None:

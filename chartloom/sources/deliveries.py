@@ -13,7 +13,7 @@ from chartloom.functions.dates import timestamp_literal
 from chartloom.functions.literals import literal
 from chartloom.functions.text import base_name
 from chartloom.operators.frames import conform, union_all, with_exprs, within_range_of
-from chartloom.operators.joins import lookup
+from chartloom.operators.joins import among, in_use
 from chartloom.runtime.filesystem import Location
 from chartloom.schemas.landing import LANDING_COLUMNS
 from chartloom.sources.byte_ranges import read_entries
@@ -82,7 +82,9 @@ class Deliveries:
         """Just the files that `paths` names as `file_path`."""
         in_range = within_range_of(paths, "file_path")
         lines, files = (rows.where(in_range) for rows in (self.lines, self.files))
-        return Deliveries(*(lookup(rows, paths, ["file_path"], "left_semi") for rows in (lines, files)))
+        # Files of lines are few and large, so their paths can often be broadcast even if all paths cannot.
+        key = ["file_path"]
+        return Deliveries(among(lines, in_use(paths, lines, key), key), among(files, paths, key))
 
     def received_before(self, moment: datetime) -> Deliveries:
         """Just what had landed by then."""
