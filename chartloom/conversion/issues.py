@@ -79,6 +79,7 @@ def count_issues(rows: DataFrame, issues: tuple[Issue, ...]) -> DataFrame:
 
     return (
         rows.where("reason IS NULL")
+        .where(" OR ".join(f"({issue.condition})" for issue in issues))
         .selectExpr(stack([raised(issue) for issue in issues], "issue, detail"))
         .where("detail IS NOT NULL")
         .groupBy("issue", "detail")

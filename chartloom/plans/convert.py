@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.conversion.issues import most_frequent
 from chartloom.conversion.ledger import Ledger, earliest_rejects, health_system_tables
-from chartloom.conversion.records import extract_records
-from chartloom.conversion.resources import resource_texts
+from chartloom.conversion.refresh import FINGERPRINTS, all_records, fingerprints
 from chartloom.conversion.run import Conversion
 from chartloom.derived import eras, periods
 from chartloom.functions.literals import literal, one_of
@@ -126,7 +125,7 @@ def _write_summary(output: Database, resources: DataFrame) -> DataFrame:
         mapped.selectExpr("'seen' AS section", "resource_type AS name", "1L AS n"),
     ]
     for section, name, rows, weight in counted:
-        parts.append(rows.selectExpr(f"'{section}' AS section", f"'{name}' AS name", f"{weight} AS n"))
+        parts.append(rows.selectExpr(f"'{section}' AS section", f"'{name}' AS name", f"sum({weight}) AS n"))
     return output.write("etl_summary", union_all(parts).groupBy("section", "name").agg(*exprs("sum(n) AS n")))
 
 
@@ -142,8 +141,10 @@ def _write_clinical(conversion: Conversion, output: Database, release: Release)
     output.write_all(derived | audit_tables(ledger, release) | cdm)
 
 
-def _write_converted(deliveries: Deliveries, vocabulary: Tables, release: Release, draft: Draft) -> DataFrame:
-    records = extract_records(resource_texts(deliveries, keep_digits=False))
+def _write_converted(
+    deliveries: Deliveries, vocabulary: Tables, release: Release, earlier: Database, draft: Draft
+) -> DataFrame:
+    records = all_records(deliveries, draft.write(FINGERPRINTS, fingerprints(deliveries)), earlier)
     conversion = Conversion(draft.write("etl_records", records, split_by=["kind"]), vocabulary)
     entities, concept = conversion.entities, conversion.vocabulary["concept"]
     writes = [
@@ -176,7 +177,8 @@ def publish_release(
         ]
         resources, _ = run_together(output.spark, writes)
         summary = _write_summary(draft, resources)
-        draft.publish(release.name + _origin_of(vocabulary), outdated=(*STATISTICS_COLUMNS, *FINDING_COLUMNS))
+        outdated = (*STATISTICS_COLUMNS, *FINDING_COLUMNS, FINGERPRINTS)
+        draft.publish(release.name + _origin_of(vocabulary), outdated=outdated)
     return summary
 
 
@@ -187,9 +189,11 @@ def convert(
 
     Besides the CDM's tables and the vocabulary, it has `etl_provenance`, `etl_rejects`, `etl_issues` and
     `etl_summary`. It also keeps what later updates start from: `etl_files`, `etl_records` and `etl_row_ids`.
+    By `etl_fingerprints` the next release tells which files it need not parse again. Their records are still
+    linked, translated and numbered anew.
     """
     release = release or Release()
-    write_records = partial(_write_converted, deliveries, vocabulary, release)
+    write_records = partial(_write_converted, deliveries, vocabulary, release, output)
     return publish_release(output, vocabulary, release, write_records)
 
 
