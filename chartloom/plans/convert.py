@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from chartloom.conversion.issues import most_frequent
 from chartloom.conversion.ledger import Ledger, earliest_rejects, health_system_tables
@@ -44,6 +44,17 @@ FILLED_TABLES = (
 )
 _COPIED_TABLES = (*VOCABULARY_COLUMNS, "drug_strength")
 
+# The aggregates that count resources per mapped type.
+SEEN_COUNTS = tuple(f"count_if({one_of('resource_type', [name])}) AS {name}" for name in MAPPED_TYPES)
+
+# The other lines of the summary, as (section, name, table, aggregate over that table).
+_TABLE_COUNTS = (
+    *(("written", name, name, "count(*)") for name in FILLED_TABLES),
+    ("total", "files", "etl_files", "count(*)"),
+    ("total", "rejected", "etl_rejects", "count(*)"),
+    ("total", "ingredient_pairs", "drug_era", "coalesce(sum(drug_exposure_count), 0)"),
+)
+
 
 @dataclass(frozen=True)
 class Release:
@@ -110,23 +121,30 @@ def audit_tables(ledger: Ledger, release: Release) -> dict[str, DataFrame]:
     }
 
 
-def _write_summary(output: Database, resources: DataFrame) -> DataFrame:
+class _CountingDraft(Draft):
+    """A draft that takes the summary's `counts` from the rows as it writes them, and so reads none back."""
+
+    def __init__(self, target: Database):
+        super().__init__(target)
+        self.counts: dict[str, int] = {}
+
+    def write(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
+        wanted = [f"{aggregate} AS {line}" for _, line, table, aggregate in _TABLE_COUNTS if table == name]
+        if not wanted:
+            return super().write(name, rows, split_by)
+        counts = Observation()
+        written = super().write(name, rows.observe(counts, *exprs(*wanted)), split_by)
+        self.counts.update(counts.get)
+        return written
+
+
+def _write_summary(draft: _CountingDraft, seen: Mapping[str, int]) -> DataFrame:
     """Write (section, name, n): resources 'seen' per type, rows 'written' per table, and three 'total's."""
-    counted = [
-        *(("written", name, output[name], "1L") for name in FILLED_TABLES),
-        ("total", "files", output["etl_files"], "1L"),
-        ("total", "rejected", output["etl_rejects"], "1L"),
-        ("total", "ingredient_pairs", output["drug_era"], "drug_exposure_count"),
+    lines = [
+        *(("seen", name, seen[name]) for name in MAPPED_TYPES),
+        *((section, name, draft.counts[name]) for section, name, *_ in _TABLE_COUNTS),
     ]
-    zeros = [("seen", name, 0) for name in MAPPED_TYPES] + [(*line[:2], 0) for line in counted]
-    mapped = resources.where(one_of("resource_type", MAPPED_TYPES))
-    parts = [
-        literal_table(output.spark, zeros, LOAD_COLUMNS["etl_summary"]),
-        mapped.selectExpr("'seen' AS section", "resource_type AS name", "1L AS n"),
-    ]
-    for section, name, rows, weight in counted:
-        parts.append(rows.selectExpr(f"'{section}' AS section", f"'{name}' AS name", f"sum({weight}) AS n"))
-    return output.write("etl_summary", union_all(parts).groupBy("section", "name").agg(*exprs("sum(n) AS n")))
+    return draft.write("etl_summary", literal_table(draft.spark, lines, LOAD_COLUMNS["etl_summary"]))
 
 
 def _write_clinical(conversion: Conversion, output: Database, release: Release) -> None:
@@ -143,9 +161,11 @@ def _write_clinical(conversion: Conversion, output: Database, release: Release)
 
 def _write_converted(
     deliveries: Deliveries, vocabulary: Tables, release: Release, earlier: Database, draft: Draft
-) -> DataFrame:
+) -> Mapping[str, int]:
     records = all_records(deliveries, draft.write(FINGERPRINTS, fingerprints(deliveries)), earlier)
-    conversion = Conversion(draft.write("etl_records", records, split_by=["kind"]), vocabulary)
+    seen = Observation()
+    counted = records.observe(seen, *exprs(*SEEN_COUNTS))
+    conversion = Conversion(draft.write("etl_records", counted, split_by=["kind"]), vocabulary)
     entities, concept = conversion.entities, conversion.vocabulary["concept"]
     writes = [
         lambda: _write_clinical(conversion, draft, release),
@@ -153,7 +173,7 @@ def _write_converted(
         lambda: draft.write("etl_files", deliveries.source_paths()),
     ]
     run_together(draft.spark, writes)
-    return conversion.records
+    return seen.get
 
 
 def _origin_of(vocabulary: Tables) -> str:
@@ -163,20 +183,23 @@ def _origin_of(vocabulary: Tables) -> str:
 
 
 def publish_release(
-    output: Database, vocabulary: Tables, release: Release, write_records: Callable[[Draft], DataFrame]
+    output: Database,
+    vocabulary: Tables,
+    release: Release,
+    write_records: Callable[[Draft], Mapping[str, int]],
 ) -> DataFrame:
     """Write a complete CDM beside the last release of `output`, switch readers to it, and return its summary.
 
-    `write_records` writes the tables that come from deliveries, and returns a row for each resource seen.
+    `write_records` writes the tables that come from deliveries, and returns the resources' `SEEN_COUNTS`.
     Until the switch, and for good if the job fails, readers have the last release as it was.
     """
-    with Draft(output) as draft:
+    with _CountingDraft(output) as draft:
         writes = [
             partial(write_records, draft),
             lambda: draft.write_all(_surrounding_tables(output, vocabulary, release)),
         ]
-        resources, _ = run_together(output.spark, writes)
-        summary = _write_summary(draft, resources)
+        seen, _ = run_together(output.spark, writes)
+        summary = _write_summary(draft, seen)
         outdated = (*STATISTICS_COLUMNS, *FINDING_COLUMNS, FINGERPRINTS)
         draft.publish(release.name + _origin_of(vocabulary), outdated=outdated)
     return summary

@@ -331,13 +331,13 @@ class IncrementalCdm:
         converted = {name: rows for name, rows in self.tables().items() if name in convert.FILLED_TABLES}
         records = self._state.records.read(before=len(self.files.batches()))
 
-        def write_records(draft: Database) -> DataFrame:
+        def write_records(draft: Database) -> Mapping[str, int]:
             draft.write_all(
                 health_system_tables(ledger.entities, ledger.concept)
                 | converted
                 | convert.audit_tables(ledger, release)
                 | {"etl_files": self.files.read(), "etl_records": records.drop(KEY)}
             )
-            return ledger.outcomes()
+            return ledger.outcomes().selectExpr(*convert.SEEN_COUNTS).first().asDict()
 
         convert.publish_release(output, self._vocabulary, release, write_records)

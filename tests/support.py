@@ -71,7 +71,9 @@ def stage_total(spark: SparkSession, metric: str) -> Iterator[Callable[[], int]]
         context._jsc.sc().listenerBus().waitUntilEmpty()
         jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
         stages = {stage for job in jobs for stage in job.stageIds}
-        attempts = map(context._jsc.sc().statusStore().lastStageAttempt, stages)
+        # In a long session, Spark forgets skipped stages at any time. They have done nothing to count.
+        known = filter(context.statusTracker().getStageInfo, stages)
+        attempts = map(context._jsc.sc().statusStore().lastStageAttempt, known)
         return sum(getattr(attempt, metric)() for attempt in attempts)
 
     context.setLocalProperty("spark.jobGroup.id", group)

@@ -7,10 +7,11 @@ import pytest
 from chartloom.cli import main
 from chartloom.plans import convert
 from chartloom.plans.releases import release_folders
+from chartloom.schemas.fhir import MAPPED_TYPES
 from chartloom.sources.database import Database, Draft
 from tests import clinic
-from tests.clinic import encounter, fact, patient
-from tests.support import Sql, tuples
+from tests.clinic import encounter, fact, patient, resource
+from tests.support import Sql, rows_read, tuples
 
 OLD_FILES = {
     "b.ndjson": [
@@ -89,6 +90,49 @@ def test_a_failed_refresh_leaves_no_trace_and_findings_stay_with_their_release(s
     assert "etl_checks" in Database(spark, refreshed.folder, release=1) and "etl_checks" not in refreshed
 
 
+# Made up for the test: repeats, a missing id and type, an orphan, an unmapped type and a broken line.
+ODD_FILES = OLD_FILES | {
+    "d.ndjson": [
+        patient("ann"),
+        patient(None),
+        *[fact("MedicationRequest", "dose", "combination")] * 2,
+        fact("Device", None, "pump", who="nobody"),
+        resource("Claim", "claim"),
+        {"id": "untyped"},
+        '{"resourceType": "Patient"',
+    ],
+    "e.ndjson": [""],
+}
+
+
+@pytest.mark.parametrize("files", [ODD_FILES, {}], ids=["odd", "empty"])
+def test_the_summary_equals_the_written_tables_without_reading_them(spark, tmp_path, monkeypatch, files):
+    reads, write_summary = [], convert._write_summary
+
+    def measured(*arguments):
+        with rows_read(spark) as read:
+            summary = write_summary(*arguments)
+        reads.append(read())
+        return summary
+
+    monkeypatch.setattr(convert, "_write_summary", measured)
+    cdm = Database(spark, tmp_path)
+    summary = convert.convert(clinic.deliver(spark, files), clinic.vocabulary(spark), cdm)
+
+    types = [name for (name,) in tuples(cdm["etl_records"], "resource_type")] if files else []
+    pairs = sum(n for (n,) in tuples(cdm["drug_era"], "drug_exposure_count"))
+    expected = [
+        *(("seen", name, types.count(name)) for name in MAPPED_TYPES),
+        *(("written", name, cdm[name].count()) for name in convert.FILLED_TABLES),
+        ("total", "files", len(files)),
+        ("total", "rejected", cdm["etl_rejects"].count()),
+        ("total", "ingredient_pairs", pairs),
+    ]
+    assert tuples(summary) == sorted(expected) and bool(pairs) == bool(files)
+    # A table of literals is made from one row.
+    assert reads == [1]
+
+
 def test_two_releases_are_compared_by_the_places_of_their_resources(spark, refreshed, tmp_path):
     assert main(["compare", "--cdm", refreshed.folder, "--old", "1", "--results", str(tmp_path)], spark) == 0
     columns = "file_path pos change old_id old_concept_id new_table new_id new_concept_id".split()
