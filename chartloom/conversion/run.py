@@ -92,7 +92,8 @@ class Conversion:
 
     @cached_property
     def facts(self) -> DataFrame:
-        return number_rows(self.linked_facts, "row_id", FACT_ORDER, within="destination")
+        """The facts with their ids, stored by `destination`, since most readers want those of one table."""
+        return number_rows(self.linked_facts, "row_id", FACT_ORDER, within="destination", split=True)
 
     def ledger(self) -> Ledger:
         """The full result, with all ids and links."""

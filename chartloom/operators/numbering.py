@@ -17,11 +17,14 @@ def number_rows(
     order: Sequence[str],
     within: str | None = None,
     after: Mapping[str, int] | None = None,
+    split: bool = False,
 ) -> DataFrame:
     """Add the column `name`, counting 1..N in the given order.
 
     `within` names a string column with a handful of values, such as a table name; each value then has
-    a sequence of its own, which continues from `after[value]` if that is given.
+    a sequence of its own, which continues from `after[value]` if that is given. With `split`, each also has
+    a folder of its own, so that a filter on `within` reads no other rows. That column then comes last, and
+    its values must not be empty.
 
     The rows are sorted into ranges of about equal size and written out, which fixes the place of each.
     Only the size of each range is collected, to turn places within ranges into places overall.
@@ -32,6 +35,7 @@ def number_rows(
         .sortWithinPartitions(*sort_keys)
         .selectExpr("*", "spark_partition_id() AS range_no", "monotonically_increasing_id() AS place"),
         "numbered",
+        partition_by=[within] if within and split else (),
     )
     sequence = within or "''"
     runs = (
