Find where Bundles are cut without extra passes

Symptom: verify_exported_bundles read the exported text four times and its parsed entries four times.
Evidence: At sf0.1, indexing and reading back each scanned the 71,599 lines twice, once only to learn which Bundle runs on into each part. One scan and aggregation of the entries worked that out again.
Fix: The index settles this from the ends of each part in its single pass. Reading back takes each part's first patient from the index, and marks the Bundles that may be cut as it goes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1101 -> 1148 s, shuffle 3.04 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 20.71 -> 11.61 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 705 -> 721 MB; at 6 GB of input CPU 4847 -> 5261 s, shuffle 27.23 -> 25.30 GB, spill 0.16 -> 0.00 GB, read 121.30 -> 66.03 GB, longest task 40 -> 66 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1267 -> 1142 s, shuffle 3.04 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 20.71 -> 11.61 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -14,7 +14,7 @@ from chartloom.functions.bundle_lines import CLOSING_LINE, entry_line, entry_of,
 from chartloom.functions.literals import literal, one_of, translate
 from chartloom.functions.references import nested_pointers, nested_targets, pointer_key, pointer_text
 from chartloom.functions.text import read_json, strip
-from chartloom.operators.frames import exprs, union_all
+from chartloom.operators.frames import exprs, literal_table, union_all
 from chartloom.operators.joins import lookup
 from chartloom.runtime.concurrency import run_together
 from chartloom.runtime.filesystem import replacing, with_part_names
@@ -26,6 +26,7 @@ from chartloom.sources.deliveries import BUNDLE_PARTS, Deliveries
 _PATIENT, _CLINICAL, _SHARED, _CLOSING = range(4)
 _LINE_ORDER = ("patient_id", "section", *LOAD_ORDER)
 _CONTENT = (*LOAD_ORDER, "resource_type", "resource_id", "resource")
+_ALONG_PART = "PARTITION BY part ORDER BY place"
 
 
 def _one_copy(resources: DataFrame, key: str, pick: str, columns: tuple[str, ...]) -> DataFrame:
@@ -89,41 +90,54 @@ def _write_parts(entries: DataFrame, output: str, server: str) -> None:
     with_part_names(replacing(in_order), BUNDLE_PARTS).text(f"{output}/bundles")
 
 
-def _written_lines(spark: SparkSession, output: str) -> DataFrame:
-    """(patient_id, part, file_name, first_byte, bytes, line), from the part files alone.
+def _read_parts(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.text(f"{output}/bundles", lineSep="\n")
 
-    A line belongs to the last Bundle opened before it, in its own part or else in an earlier one. As Bundles
-    are sorted by patient, that is the greatest patient id so far. The rows come partitioned by `part`.
+
+def _written_lines(text: DataFrame, parts: DataFrame) -> DataFrame:
+    """Each `line` of the part files with its `first_byte`, and the row of `parts` for its `file_name`.
+
+    `own` is the patient of the last Bundle opened so far in the line's part, if any. As Bundles are sorted by
+    patient, that is the greatest patient id so far. The rows come partitioned by `part`.
     """
     opener = f"if({opens_bundle('value')}, {read_json(resource_of('value'), 'id string')}.id, NULL)"
-    text = spark.read.text(f"{output}/bundles", lineSep="\n")
     lines = text.selectExpr(
         "_metadata.file_name",
+        "_metadata.file_size",
         "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
         f"{opener} AS opener",
         "octet_length(value) + 1L AS bytes",
         "value AS line",
     )
-    # There is one part per task of the export, so a single window can put them in order.
-    in_order = "ORDER BY length(file_name), file_name"
-    parts = (
-        lines.groupBy("file_name")
-        .agg(*exprs("max(opener) AS last"))
-        .selectExpr(
-            "file_name",
-            f"row_number() OVER ({in_order}) AS part",
-            f"max(last) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS carried",
-        )
-    )
-    so_far = "OVER (PARTITION BY part ORDER BY place ROWS UNBOUNDED PRECEDING)"
+    so_far = f"OVER ({_ALONG_PART} ROWS UNBOUNDED PRECEDING)"
+    whole_part = f"OVER ({_ALONG_PART} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     # Hashing would leave some tasks without a part, and give others more than they can sort in memory.
     tasks = len(text.inputFiles()) or 1
     dealt = lines.join(parts.hint("broadcast"), "file_name").repartitionById(tasks, "part")
-    placed = dealt.selectExpr(
-        "*", f"max(opener) {so_far} AS own", f"sum(bytes) {so_far} - bytes AS first_byte"
+    return dealt.selectExpr(
+        "*",
+        f"max(opener) {so_far} AS own",
+        f"max(opener) {whole_part} AS last_opener",
+        f"sum(bytes) {so_far} - bytes AS first_byte",
     )
-    return placed.selectExpr(
-        "coalesce(own, carried) AS patient_id", "part", "file_name", "first_byte", "bytes", "line"
+
+
+def _stretches(text: DataFrame) -> DataFrame:
+    """The rows of `index`, from one pass over the part files."""
+    names = sorted((uri.rpartition("/")[2] for uri in text.inputFiles()), key=lambda name: (len(name), name))
+    parts = literal_table(text.sparkSession, enumerate(names, 1), {"part": "int", "file_name": "string"})
+    starts = _written_lines(text, parts).where("opener = own OR first_byte = 0")
+    spans = starts.selectExpr("*", f"lead(first_byte) OVER ({_ALONG_PART}) AS next_byte")
+    # A stretch that opens no Bundle goes on from the last stretch of an earlier part. There is one part per
+    # task of the export, so a single window can put all stretches of these two kinds in order.
+    group = "if(own IS NULL OR next_byte IS NULL, 0, part)"
+    carried = f"max(own) OVER (PARTITION BY {group} ORDER BY part, first_byte ROWS UNBOUNDED PRECEDING)"
+    return spans.selectExpr(
+        f"coalesce(own, {carried}) AS patient_id",
+        "part",
+        "file_name",
+        "first_byte",
+        "coalesce(next_byte, file_size) - first_byte AS bytes",
     )
 
 
@@ -145,8 +159,7 @@ def export_bundles(deliveries: Deliveries, output: str, server: str) -> DataFram
 
     def write_bundles() -> None:
         _write_parts(present, output, server)
-        stretches = _written_lines(spark, output).groupBy("patient_id", "part", "file_name")
-        written.write("index", stretches.agg(*exprs("min(first_byte) AS first_byte", "sum(bytes) AS bytes")))
+        written.write("index", _stretches(_read_parts(spark, output)))
 
     reports = {
         "sizes": entries.groupBy("patient_id").agg(*sizes),
@@ -163,10 +176,22 @@ def read_census(spark: SparkSession, output: str) -> DataFrame:
 
 
 def read_entries(spark: SparkSession, output: str) -> DataFrame:
-    """(patient_id, part, first_byte, full_url, json) for every entry of an export."""
-    full_url = f"{read_json(entry_of('line'), 'fullUrl string')}.fullUrl AS full_url"
-    lines = _written_lines(spark, output).where(f"line <> {CLOSING_LINE}")
-    return lines.selectExpr("patient_id", "part", "first_byte", full_url, f"{resource_of('line')} AS json")
+    """(patient_id, part, first_byte, full_url, json, at_edge) for every entry of an export.
+
+    The index says whose Bundle each part begins with. A Bundle is `at_edge` if it is the last that some part
+    opens. No other can run over several parts.
+    """
+    heads = Database(spark, output)["index"].where("first_byte = 0")
+    parts = heads.selectExpr("file_name", "part", "patient_id AS carried")
+    lines = _written_lines(_read_parts(spark, output), parts).where(f"line <> {CLOSING_LINE}")
+    return lines.selectExpr(
+        "coalesce(own, carried) AS patient_id",
+        "part",
+        "first_byte",
+        f"{read_json(entry_of('line'), 'fullUrl string')}.fullUrl AS full_url",
+        f"{resource_of('line')} AS json",
+        "own IS NULL OR own = last_opener AS at_edge",
+    )
 
 
 def _resolve_within_parts(entries: DataFrame) -> DataFrame:
@@ -177,11 +202,11 @@ def _resolve_within_parts(entries: DataFrame) -> DataFrame:
     """
     pointers = f"transform({nested_pointers('json')}, pointer -> {strip('pointer')})"
     keys = f"array_compact(transform({pointers}, pointer -> {pointer_key('pointer')})) AS keys"
-    details = "if(nth = 0, struct(resource_type, full_url, n_references), NULL) AS details"
+    details = "if(nth = 0, struct(resource_type, full_url, n_references, at_edge), NULL) AS details"
     place = ("part", "first_byte", "patient_id")
     return (
         parse_resources(entries)
-        .selectExpr(*place, "resource_type", "resource_id", "full_url", keys)
+        .selectExpr(*place, "resource_type", "resource_id", "full_url", "at_edge", keys)
         .selectExpr("*", "bigint(size(keys)) AS n_references")
         .selectExpr("*", "posexplode_outer(concat(array(resource_id), keys)) AS (nth, key)")
         .selectExpr(*place, "key", details)
@@ -195,13 +220,10 @@ def count_references(entries: DataFrame) -> DataFrame:
     """For each of `read_entries`: its references, and how many of them name no entry of its own Bundle.
 
     Most references find their entry in the same part. Only the others are joined, and only with the entries
-    of Bundles that run over several parts. There are fewer such Bundles than parts.
+    of Bundles that may run over several parts. There are no more such Bundles than parts.
     """
     mentions = stage(_resolve_within_parts(entries), "entries", compact=True)
-    described = mentions.where("details IS NOT NULL")
-    spans = described.groupBy("patient_id").agg(*exprs("min(part) < max(part) AS is_cut"))
-    of_cut_bundles = described.join(spans.where("is_cut").hint("broadcast"), "patient_id", "left_semi")
-    held = of_cut_bundles.selectExpr("patient_id", "key", "true AS is_held").distinct()
+    held = mentions.where("details.at_edge").selectExpr("patient_id", "key", "true AS is_held").distinct()
     per_entry = exprs(
         "max(key) FILTER (WHERE details IS NOT NULL) AS key",
         "max(details) AS details",
