@@ -71,7 +71,8 @@ def bundle_entries(deliveries: Deliveries) -> DataFrame:
             lookup(clinical, known, ["patient_id"], "left_semi"),
         ]
     )
-    wanted = own.selectExpr("patient_id", "explode(targets) AS target", f"{_SHARED} AS section").distinct()
+    targets = stage(own.selectExpr("patient_id", "explode(targets) AS target").distinct(), "targets")
+    wanted = targets.selectExpr("*", f"{_SHARED} AS section")
     available = _one_copy(shared, "resource_type || '/' || resource_id AS target", "min_by", _CONTENT)
     return union_all([own, lookup(wanted, available, ["target"])]).select("patient_id", "section", *_CONTENT)
 
@@ -141,6 +142,24 @@ def _stretches(text: DataFrame) -> DataFrame:
     )
 
 
+def _count_entries(entries: DataFrame) -> dict[str, DataFrame]:
+    """The `sizes` per patient and the `census` per type, from one pass over the entries."""
+    aggregates = exprs(
+        f"count_if(section = {_CLINICAL}) AS n_clinical",
+        f"count_if(section = {_SHARED} AND pos IS NOT NULL) AS n_shared",
+        "count_if(pos IS NULL) AS n_missing",
+        "count(pos) AS n_entries",
+        "grouping(patient_id) = 1 AS per_type",
+    )
+    groups = entries.groupingSets([["patient_id"], ["resource_type"]], "patient_id", "resource_type")
+    counts = stage(groups.agg(*aggregates), "counts")
+    written_types = counts.where("per_type AND n_entries > 0")
+    return {
+        "sizes": counts.where("NOT per_type").drop("resource_type", "per_type"),
+        "census": written_types.selectExpr("resource_type", "n_entries AS resources"),
+    }
+
+
 def export_bundles(deliveries: Deliveries, output: str, server: str) -> DataFrame:
     """Write every patient's Bundle, replacing an earlier export, and return the entry counts per patient.
 
@@ -149,23 +168,12 @@ def export_bundles(deliveries: Deliveries, output: str, server: str) -> DataFram
     """
     entries = bundle_entries(deliveries)
     spark, written = entries.sparkSession, Database(entries.sparkSession, output)
-    present = entries.where("pos IS NOT NULL")
-    sizes = exprs(
-        f"count_if(section = {_CLINICAL}) AS n_clinical",
-        f"count_if(section = {_SHARED} AND pos IS NOT NULL) AS n_shared",
-        "count_if(pos IS NULL) AS n_missing",
-        "count(pos) AS n_entries",
-    )
 
     def write_bundles() -> None:
-        _write_parts(present, output, server)
+        _write_parts(entries.where("pos IS NOT NULL"), output, server)
         written.write("index", _stretches(_read_parts(spark, output)))
 
-    reports = {
-        "sizes": entries.groupBy("patient_id").agg(*sizes),
-        "census": present.groupBy("resource_type").agg(*exprs("count(*) AS resources")),
-    }
-    run_together(spark, [write_bundles, lambda: written.write_all(reports)])
+    run_together(spark, [write_bundles, lambda: written.write_all(_count_entries(entries))])
     return written["sizes"]
 
 

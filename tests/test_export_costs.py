@@ -54,3 +54,26 @@ def test_odd_entries_are_indexed_byte_for_byte_and_verified_within_their_bundle(
         ("bob", "bob", 0, 0),
         ("cy", "cy", 0, 0),
     ]
+
+
+def test_the_reports_of_an_export_share_one_pass_and_targets_are_gathered_once(spark, tmp_path):
+    visits = [encounter(f"visit-{n}", location=[ref("Location/ward")]) for n in range(500)]
+    files = {"a.ndjson": [patient("ann"), resource("Location", "ward"), *visits]}
+    with rows_read(spark) as read:
+        sizes = bundles.export_bundles(clinic.deliver(spark, files), str(tmp_path), SERVER)
+    assert tuples(sizes) == [("ann", 500, 1, 0, 502)]
+    # One pass each for the targets, the reports, the bounds of the parts, the parts and the index.
+    assert read() < 6 * len(visits)
+
+
+def test_odd_entries_are_counted_per_patient_but_only_written_ones_per_type(large_spark, tmp_path):
+    sizes = bundles.export_bundles(odd_deliveries(large_spark), str(tmp_path), SERVER)
+    assert sizes.columns == ["patient_id", "n_clinical", "n_shared", "n_missing", "n_entries"]
+    assert tuples(sizes) == [("ann", 3, 1, 3, 4), ("bob", 60, 0, 0, 61), ("cy", 0, 0, 0, 1)]
+    census = tuples(bundles.read_census(large_spark, str(tmp_path)))
+    assert census == [("Encounter", 2), ("Location", 1), ("Observation", 60), ("Patient", 3)]
+
+
+def test_an_export_of_nothing_has_empty_reports(spark, tmp_path):
+    assert tuples(bundles.export_bundles(clinic.deliver(spark, {}), str(tmp_path), SERVER)) == []
+    assert tuples(bundles.read_census(spark, str(tmp_path))) == []
